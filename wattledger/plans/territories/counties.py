@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.functions import named
+from wattledger.functions.numbers import finite
 from wattledger.functions.text import code, folded
 from wattledger.jobs import Source, job, saved, saved_together, step
 from wattledger.operators.joins import attach, classify_by_membership, for_every_period, nearest_period_join, stack
@@ -86,8 +87,8 @@ def served_counties(spark: SparkSession, source: Source, *, limit_by_state: bool
 
 
 def _with_county_facts(spark: SparkSession, source: Source, rows: DataFrame) -> DataFrame:
-    counties = source.read(spark, "county_shapes").select("county_fips", "state", "population", "area_km2")
-    return rows.join(counties, "county_fips")
+    counties = source.read(spark, "county_shapes").withColumn("area_km2", finite("area_km2"))
+    return rows.join(counties.select("county_fips", "state", "population", "area_km2"), "county_fips")
 
 
 @step
