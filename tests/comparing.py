@@ -1,10 +1,11 @@
 """Comparing result tables regardless of row order and of rounding in the last digits."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from wattledger.catalog import expected_sql
 from wattledger.sources.raw import RAW_SCHEMAS
@@ -39,3 +40,17 @@ def assert_same_rows(found: pa.Table, expected: pa.Table, key: Sequence[str] = (
             f"{name} differs in {wrong.size} rows: {found.take(wrong[:1]).to_pylist()}, "
             f"expected {expected.take(wrong[:1]).to_pylist()}"
         )
+
+
+def rows_of(df: DataFrame) -> list[tuple]:
+    """Collect a small frame as sorted tuples, nulls first."""
+    return sorted(map(tuple, df.collect()), key=lambda row: [(value is not None, value) for value in row])
+
+
+def smallest_reachable(edges: Iterable[tuple]) -> dict:
+    """Map each node of an edge list to the smallest node of its component."""
+    groups: dict = {}
+    for first, second in edges:
+        merged = groups.get(first, {first}) | groups.get(second, {second})
+        groups.update(dict.fromkeys(merged, merged))
+    return {node: min(group) for node, group in groups.items()}

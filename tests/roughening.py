@@ -26,6 +26,7 @@ NEVER_NULL = {
     "county_shapes": {"county_name", "state"},
 }
 REDELIVERED = {"stack_hours", "demand_days", "generator_filings", "generator_links", "monthly_sheets"}
+RARELY_DAMAGED = {("demand_days", column) for column in ("respondent_id", "report_year", "plan_date")}
 CROWDED_COLUMNS = ("plant_id", "monitor_plant_id", "utility_id", "filer_id")
 
 
@@ -48,7 +49,8 @@ def _roughen(name: str, table: pa.Table, chance: random.Random, rate: float) ->
         values = [row[column] for row in rows]
         crowded = min((value for value in values if value), default=None) if column in CROWDED_COLUMNS else None
         for row in rows:
-            draw = chance.random()
+            # A single day under the wrong year makes a whole year of demand unusable, so that is rarer.
+            draw = chance.random() * (20 if (name, column) in RARELY_DAMAGED else 1)
             if draw < rate:
                 row[column] = chance.choice(values)
             elif draw < 2 * rate and column not in NEVER_NULL.get(name, ()):

@@ -1,13 +1,14 @@
 """Filling gaps from neighbouring periods, from the rest of a group, and from rolling means."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.functions import ColumnOrName, as_column
 from wattledger.functions.aggregates import only_value
-from wattledger.operators.joins import with_group_values
+from wattledger.operators.joins import attach
+from wattledger.operators.voting import vote
 
 
 def first_known(df: DataFrame, value: str, rule: str, candidates: Mapping[str, ColumnOrName]) -> DataFrame:
@@ -33,9 +34,12 @@ def fill_directional(
     return first_known(df, column, rule, candidates)
 
 
-def with_only_values(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Add `only_<column>`: the one value on which the group agrees, from which its gaps can be filled."""
-    return with_group_values(df, keys, **{f"only_{column}": only_value(column) for column in columns})
+def fill_from_group(
+    df: DataFrame, keys: Sequence[str], column: str, choose: Callable[[str], Column] = only_value, default=None
+) -> DataFrame:
+    """Fill gaps with the value that a voting rule picks in the row's group, and failing that with `default`."""
+    filled = attach(df, vote(df, keys, [column], _chosen=choose(column)), keys)
+    return filled.withColumn(column, F.coalesce(column, "_chosen", F.lit(default))).drop("_chosen")
 
 
 def triangular_weights(width: int) -> list[int]:

@@ -11,12 +11,12 @@ from wattledger.functions.dates import MONTH_NAMES
 
 def _unpivot(df: DataFrame, name: str, labels: Mapping[str, str], measures: Sequence[str], layout: str) -> DataFrame:
     """Emit one row per label. `labels` maps the text in column names to a SQL value for column `name`."""
-    columns = df.columns
+    columns = dict(df.dtypes)
     cells = {(label, measure): layout.format(label=label, measure=measure) for label in labels for measure in measures}
     values = []
     for label, value in labels.items():
         row = (cells[label, measure] for measure in measures)
-        values += [value, *(f"`{cell}`" if cell in columns else "NULL" for cell in row)]
+        values += [value, *("NULL" if columns.get(cell, "void") == "void" else f"`{cell}`" for cell in row)]
     kept = [f"`{column}`" for column in columns if column not in cells.values()]
     return df.selectExpr(*kept, f"stack({len(labels)}, {', '.join(values)}) AS ({', '.join([name, *measures])})")
 

@@ -16,7 +16,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.functions import named
 from wattledger.operators.dedupe import top_per_key
 from wattledger.operators.joins import attach, stack, with_group_values
 from wattledger.scratch import materialize

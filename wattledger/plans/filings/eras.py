@@ -9,6 +9,7 @@ from wattledger.functions.dates import spans_year, year_start
 from wattledger.functions.numbers import archived_number, number
 from wattledger.functions.text import record_id
 from wattledger.jobs import Source, job, step
+from wattledger.operators.cleaning import EachColumn
 from wattledger.operators.dedupe import top_per_key
 from wattledger.operators.reshape import pivot_greatest
 from wattledger.operators.rules import apply_fixes, compound_key
@@ -23,13 +24,21 @@ from wattledger.sources.filings import (
 from wattledger.sources.raw import SCHEDULE_MEASURES, columns_of, read_file_folder
 from wattledger.sources.warehouse import Warehouse, select_partitions
 
-LEGACY_KEY = ["schedule", "report_year", "report_period", "filer_id", "supplement", "row_no"]
+ROW_KEY = ["report_year", "report_period", "filer_id", "supplement", "row_no"]
+LEGACY_KEY = ["schedule", *ROW_KEY]
 PATCH_KEY = ["schedule", "filer_id", "report_year", "supplement", "row_no"]
 ACCOUNT_SCHEDULES = ("plant_in_service", "balance_sheet", "income", "cash_flow")
 SCHEDULES = ("respondent", "steam", "fuel", "small", *ACCOUNT_SCHEDULES)
 FULL_YEAR_PERIOD = 12
 
 
+def consolidate_rows(rows: DataFrame, rules: DataFrame, caption: str, numbers: Sequence[str]) -> DataFrame:
+    """Keep the last delivered of each legacy row, give it a `record_id`, patch its caption and read its numbers."""
+    latest = top_per_key(rows, LEGACY_KEY, F.desc("row_id")).withColumn("record_id", record_id(*LEGACY_KEY))
+    patched = apply_fixes(latest, rules, "patch", compound_key(*PATCH_KEY), caption)
+    return patched.transform(EachColumn(numbers, archived_number))
+
+
 @job(
     f"""record_id string, row_id bigint, schedule string, filer_id bigint, report_year int, report_period int,
     supplement int, row_no int, row_text string, plant_kind string, construction_kind string, fuel_kind string,
@@ -53,10 +62,7 @@ def convert_legacy_archives(
     table = convert_legacy_archives.table
     rows = select_partitions(source.read(spark, "schedule_rows"), {"report_year": years})
     is_keyed = F.expr(" AND ".join(f"{column} IS NOT NULL" for column in LEGACY_KEY))
-    latest = top_per_key(rows.where(is_keyed), LEGACY_KEY, F.desc("row_id"))
-    records = apply_fixes(latest, source.rules(spark), "patch", compound_key(*PATCH_KEY), "row_text").withColumns(
-        {"record_id": record_id(*LEGACY_KEY), **{name: archived_number(name) for name in SCHEDULE_MEASURES}}
-    )
+    records = consolidate_rows(rows.where(is_keyed), source.rules(spark), "row_text", SCHEDULE_MEASURES)
     if warehouse is None:
         return records
 

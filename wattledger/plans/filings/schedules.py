@@ -8,19 +8,24 @@ from pyspark.sql import functions as F
 
 from wattledger.functions import named
 from wattledger.functions.dates import PLAUSIBLE_YEARS
-from wattledger.functions.numbers import archived_number, is_close, null_out_of_range
+from wattledger.functions.numbers import is_close, null_out_of_range
 from wattledger.functions.text import folded
 from wattledger.functions.units import KWH_TO_MWH, PER_KW_TO_PER_MW, PER_KWH_TO_PER_MWH
 from wattledger.operators.cleaning import ConvertUnits, DropInvalidRows, EachColumn, Step, apply_transforms
-from wattledger.operators.dedupe import top_per_key
 from wattledger.operators.joins import stack
 from wattledger.operators.reshape import unpivot_classes
 from wattledger.operators.rules import decode
-from wattledger.plans.filings.eras import FULL_YEAR_PERIOD, closes_report_year, fact_records, unify_eras
+from wattledger.plans.filings.eras import (
+    FULL_YEAR_PERIOD,
+    ROW_KEY,
+    closes_report_year,
+    consolidate_rows,
+    fact_records,
+    unify_eras,
+)
 from wattledger.plans.filings.steam import FILLER_NAMES
 from wattledger.sources.filings import FILING_KEY
 
-ROW_KEY = ["report_year", "report_period", "filer_id", "supplement", "row_no"]
 PLANT_FUNCTIONS = ("steam", "nuclear", "hydro", "other_production", "transmission", "distribution", "general")
 _HYDRO_COSTS = ("capex_land", "capex_structures", "capex_dams", "capex_equipment", "capex_per_kw", "opex_total", "opex_per_kwh")
 
@@ -105,8 +110,7 @@ def clean_schedule(name: str, legacy: DataFrame, facts: DataFrame, rules: DataFr
     fold_subject = EachColumn([schedule.subject], folded)
 
     annual = legacy.dropna(subset=ROW_KEY).where(F.col("report_period") == FULL_YEAR_PERIOD)
-    rows = top_per_key(annual, ROW_KEY, F.desc("row_id")).withColumn("record_id", F.concat_ws("_", F.lit(name), *ROW_KEY))
-    rows = apply_transforms(rows, [fold_subject, EachColumn(numbers, archived_number)])
+    rows = fold_subject(consolidate_rows(annual.withColumn("schedule", F.lit(name)), rules, schedule.subject, numbers))
     xml = fact_records(fold_subject(facts.where(closes_report_year())), [schedule.subject], texts, numbers)
     records = unify_eras(rows, xml, [schedule.subject, *texts, *numbers])
     for kind in schedule.kinds:

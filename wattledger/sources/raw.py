@@ -115,6 +115,7 @@ def read_file_folder(spark: SparkSession, folder: str, kind: str) -> DataFrame:
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(str(folder))
     numbers = number_rows(files.select("path", "modificationTime"), [], ["modificationTime", "path"], "file_id")
     is_binary = F.lit(kind == "archive")
+    without_byte_order_mark = F.regexp_replace(F.make_valid_utf8(F.col("content").cast("string")), r"^\ufeff", "")
     return files.join(numbers.drop("modificationTime"), "path").select(
         "file_id",
         F.lit(kind).alias("kind"),
@@ -122,6 +123,6 @@ def read_file_folder(spark: SparkSession, folder: str, kind: str) -> DataFrame:
         F.regexp_extract("path", r"/(\d+)[^/]*\z", 1).try_cast("bigint").alias("filer_id"),
         F.regexp_extract("path", r".*/(\d{4})/", 1).try_cast("int").alias("report_year"),
         F.expr("timestampadd(SECOND, unix_seconds(modificationTime), TIMESTAMP_NTZ '1970-01-01') AS published_at"),
-        F.when(~is_binary, F.make_valid_utf8(F.col("content").cast("string"))).alias("content"),
+        F.when(~is_binary, without_byte_order_mark).alias("content"),
         F.when(is_binary, F.col("content")).alias("payload"),
     )
