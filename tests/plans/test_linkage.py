@@ -10,7 +10,7 @@ from tests.comparing import rows_of, smallest_reachable
 from wattledger import DataCheckError, Source
 from wattledger.operators import similarity
 from wattledger.operators.matching import train_matcher
-from wattledger.plans.filings.steam import FUELS, load_steam_plants, steam_fuel_shares
+from wattledger.plans.filings.steam import FILED_PLANT_YEAR, FUELS, load_steam_plants, steam_fuel_shares
 from wattledger.plans.linkage.across_years import link_plants_across_years, score_plant_grouping, similar_steam_records
 from wattledger.plans.linkage.to_parts import (
     MAIN_SCORES,
@@ -53,10 +53,14 @@ def _pairs(groups: dict) -> set[tuple]:
     return {pair for pair in combinations(sorted(groups), 2) if groups[pair[0]] == groups[pair[1]]}
 
 
+def with_fuel_shares(spark, source: Source) -> pd.DataFrame:
+    records = load_steam_plants(spark, source).join(steam_fuel_shares(spark, source), FILED_PLANT_YEAR, "left")
+    return records.toArrow().to_pandas()
+
+
 @pytest.fixture(scope="module")
 def true_matches(spark, dataset) -> dict[tuple, tuple]:
-    records = load_steam_plants(spark, dataset).join(steam_fuel_shares(spark, dataset), ["filer_id", "report_year", "plant_name"], "left")
-    return all_pair_matches(records.toArrow().to_pandas())
+    return all_pair_matches(with_fuel_shares(spark, dataset))
 
 
 @pytest.mark.parametrize("rows_per_tile", [2000, 3], ids=["plain", "tiled"])
@@ -68,6 +72,20 @@ def test_similar_records_agree_with_comparing_all_pairs(spark, dataset, true_mat
     assert [found[key][1] for key in right] == pytest.approx([true_matches[key][1] for key in right], abs=1.1e-6)
 
 
+def test_copies_one_letter_names_and_null_categories_are_matched_exactly(spark, made_up):
+    names = ["a", "b", "mill", "mill", "mill 2", "ab"]
+    plants = [
+        {"record_id": f"{year}-{place}", "report_year": year, "plant_name": name, "filer_id": 1, "capacity_mw": place}
+        | ({"year_built": 1950} if (year + place) % 4 == 0 else {})
+        for year in range(2010, 2014)
+        for place, name in enumerate(names[year % 2 * 2 :])
+    ]
+    source = made_up(load_steam_plants=plants, steam_fuel_shares=[])
+    expected = all_pair_matches(with_fuel_shares(spark, source))
+    found = {row[:2]: row[2:] for row in similar_steam_records(spark, source).collect()}
+    assert found == {key: (match, pytest.approx(score, abs=1.1e-6)) for key, (match, score) in expected.items()}
+
+
 def test_plants_across_years_agree_with_mutual_picks(spark, dataset, true_matches, warehouse):
     picks = {(record, match) for (record, _), (match, _) in true_matches.items()}
     doubted = {record for pick in picks if pick[::-1] not in picks for record in pick}

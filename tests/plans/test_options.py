@@ -11,6 +11,7 @@ from wattledger.operators.validation import QuantileCase, frequency_ratio
 from wattledger.operators.voting import FieldRule, most_frequent
 from wattledger.plans.allocation.generators import allocate_to_generators
 from wattledger.plans.economics.costs import generator_marginal_cost
+from wattledger.plans.filings.steam import load_steam_plants
 from wattledger.plans.operations.monthly import load_fuel_totals, load_generator_output
 from wattledger.plans.operations.receipts import apply_column_transforms
 from wattledger.plans.parts.hierarchy import canonical_plant_parts
@@ -73,6 +74,14 @@ def test_plants_that_do_not_resolve_fail_on_request(spark, made_up):
         harvest_plants(spark, made_up(plant_filings=reports), strict=True)
 
 
+def test_a_patch_can_rescue_a_filed_plant(spark, made_up, frame):
+    key = {"schedule": "steam", "filer_id": 1, "report_year": 2015, "report_period": 12, "supplement": 0}
+    rows = [{**key, "row_no": row_no, "row_text": "-", "net_kwh": "5000"} for row_no in (1, 2)]
+    patches = frame("record_id string, plant_name string", [("steam_2015_12_1_0_2", "mill")])
+    plants = load_steam_plants(spark, made_up(schedule_rows=rows, source_files=[]), patches=patches)
+    assert rows_of(plants.select("plant_name", "net_mwh")) == [("mill", 5)]
+
+
 def test_a_cleaning_specification_can_be_continued(spark, small):
     withheld = apply_column_transforms(spark, small, extra_steps=[lambda df: df.where("is_withheld")])
     assert rows_of(withheld) == rows_of(apply_column_transforms(spark, small).where("is_withheld"))
@@ -90,6 +99,7 @@ def test_a_column_that_was_never_delivered_is_noticed(spark, small):
         ("check_allocation_conservation", {"strict": True}),
         ("check_completeness", {"strict": True}),
         ("check_constraints", {"strict": True}),
+        ("check_cost_bounds", {"strict": True}),
         ("check_demand_calendar", {"strict": True}),
         ("check_foreign_keys", {"strict": True}),
         ("check_keys", {"strict": True}),

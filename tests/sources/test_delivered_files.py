@@ -18,7 +18,7 @@ from wattledger.plans.filings.accounts import flatten_taxonomy
 from wattledger.plans.filings.eras import extract_filing_facts
 from wattledger.plans.operations.prices import load_bulk_fuel_series
 from wattledger.plans.utilities.distributed import load_distributed_capacity
-from wattledger.sources.delimited import csv_fields, unquoted
+from wattledger.sources.delimited import csv_fields
 
 
 def files(kind: str, *rows: dict) -> list[dict]:
@@ -47,7 +47,7 @@ def test_csv_fields_round_trip(frame, records):
     buffer = io.StringIO()
     csv.writer(buffer).writerows(records)
     lines = frame("place int, line string", enumerate(buffer.getvalue().splitlines()))
-    assert [fields for _, fields in rows_of(lines.select("place", F.transform(csv_fields("line"), unquoted)))] == records
+    assert [fields for _, fields in rows_of(lines.select("place", csv_fields("line")))] == records
 
 
 def test_archives_are_read_whole_or_not_at_all(spark, made_up, warehouse):

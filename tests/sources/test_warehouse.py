@@ -64,7 +64,7 @@ def test_csv_exports_round_trip(spark, frame, tmp_path):
 
 def test_scratch_tables_lie_in_the_checkpoint_folder_and_only_a_scopes_own_are_removed(spark):
     earlier = materialize(spark.range(3), "numbers")
-    with scratch_scope(spark):
+    with scratch_scope():
         file = Path(urlparse(materialize(earlier, "numbers").inputFiles()[0]).path)
         assert file.exists() and file.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
     assert not file.exists() and earlier.count() == 3

@@ -109,7 +109,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
     spark = build_session()
     try:
-        with scratch_scope(spark):
+        with scratch_scope():
             if command == "export_view":
                 view = options.pop("view")
                 print(Analysis(spark, source, **options).export_csv(view))

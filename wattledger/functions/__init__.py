@@ -1,5 +1,7 @@
 """Column expressions. They give null for bad input, whether or not the session is in ANSI mode."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,6 +12,14 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Return `use(value)` without copying a costly `value` to each place where it is used.
+
+    Many such copies in one projection also make its generated method too long for the JVM to compile.
+    """
+    return F.get(F.transform(F.array(value), lambda bound: use(bound)), 0)
+
+
 def named(**columns: Column | str) -> list[Column]:
     """Give each expression its keyword as a name. Text is read as a SQL expression."""
     return [

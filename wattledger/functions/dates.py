@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wattledger.functions import ColumnOrName, as_column
 from wattledger.functions.numbers import null_out_of_range
-from wattledger.functions.text import trimmed, without_float_ending
+from wattledger.functions.text import matching
 
 MONTH_NAMES = (
     "january", "february", "march", "april", "may", "june",
@@ -13,7 +13,7 @@ MONTH_NAMES = (
 )
 PLAUSIBLE_YEARS = (1850, 2100)
 
-_YEAR = r"((?!0000)\d{4})"
+_YEAR = r"(?!0000)\d{4}"
 
 
 def month_start(year: ColumnOrName, month: ColumnOrName) -> Column:
@@ -34,35 +34,33 @@ def year_end(year: ColumnOrName) -> Column:
     return F.make_date(year, F.lit(12), F.lit(31))
 
 
-def _rewritten_date(column: ColumnOrName, pattern: str, as_iso: str) -> Column:
-    """Read text that matches `pattern` in full by rewriting it; anything else rewrites to no date."""
-    return F.regexp_replace(column, rf"(?s)^(?:{pattern}\z|.+)", as_iso).try_cast("date")
-
-
 def iso_date(column: ColumnOrName) -> Column:
     """Read a real date written exactly YYYY-MM-DD."""
-    return _rewritten_date(column, rf"{_YEAR}-(\d\d)-(\d\d)", "$1-$2-$3")
+    return matching(column, rf"{_YEAR}-\d\d-\d\d").try_cast("date")
 
 
 def dashed_date(column: ColumnOrName) -> Column:
     """Read a real date written exactly MM-DD-YYYY."""
-    return _rewritten_date(column, rf"(\d\d)-(\d\d)-{_YEAR}", "$3-$1-$2")
+    column = as_column(column)
+    year_first = F.concat(F.substring(column, 7, 4), F.lit("-"), F.substring(column, 1, 5))
+    return F.when(column.rlike(rf"^\d\d-\d\d-{_YEAR}\z"), year_first).try_cast("date")
 
 
 def slashed_date(column: ColumnOrName) -> Column:
-    """Read a real date written M/D/YYYY, ignoring a time of day after it."""
-    return _rewritten_date(trimmed(column), rf"(\d\d?)/(\d\d?)/{_YEAR}(?: .*)?", "$3-$1-$2")
+    """Read a real date written M/D/YYYY, ignoring outer white space and a time of day after it."""
+    pattern = rf"(?s)\s*+(\d\d?)/(\d\d?)/({_YEAR})(?: .*|\s*)"
+    return F.regexp_replace(matching(column, pattern), pattern, "$3-$1-$2").try_cast("date")
 
 
 def contract_month(column: ColumnOrName) -> Column:
-    """Read a month of this century written MYY or MMYY."""
-    return _rewritten_date(without_float_ending(column), r"(\d\d?)(\d\d)", "20$2-$1-01")
+    """Read a month of this century written MYY or MMYY, perhaps with the `.0` of a spreadsheet number."""
+    digits = matching(column, r"\s*+\d{3,4}(?:\.0)?\s*+").cast("double").cast("int")
+    return month_start(digits % 100 + 2000, (digits / 100).cast("int"))
 
 
 def period_label_start(column: ColumnOrName) -> Column:
     """Return the first day of a period labelled YYYY, YYYYQn or YYYYMM."""
-    column = as_column(column)
-    label = F.when(column.rlike(rf"^{_YEAR}(?:Q\d|\d\d)?\z"), column)
+    label = matching(column, rf"{_YEAR}(?:Q\d|\d\d)?")
     first_month = (
         F.when(F.length(label) == 4, 1)
         .when(label.contains("Q"), F.substring(label, 6, 1).try_cast("int") * 3 - 2)

@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wattledger.functions import ColumnOrName, as_column
+from wattledger.functions import ColumnOrName, as_column, computed_once
+from wattledger.functions.text import matching
 
 DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
 ABSOLUTE_TOLERANCE = 1e-8
@@ -16,31 +17,29 @@ def finite(column: ColumnOrName) -> Column:
     return F.when(F.abs(column) < float("inf"), column)
 
 
-def _matching(column: ColumnOrName, pattern: str) -> Column:
-    """Null text that a cast would refuse, since each refusal costs the JVM an exception."""
-    column = as_column(column)
-    return F.when(column.rlike(rf"^\s*+{pattern}\s*+\z"), column)
+def _padded(column: ColumnOrName, pattern: str) -> Column:
+    return matching(column, rf"\s*+{pattern}\s*+")
 
 
 def number(column: ColumnOrName) -> Column:
     """Read text that is a plain decimal and nothing else."""
     # More than 308 significant digits before the point would be read as infinity.
-    return _matching(column, rf"(?![+-]?0*+\d{{309}}){DECIMAL}").try_cast("double")
+    return _padded(column, rf"(?![+-]?0*+\d{{309}}){DECIMAL}").try_cast("double")
 
 
 def json_number(column: ColumnOrName) -> Column:
     """Read a decimal that may carry an exponent."""
-    return finite(_matching(column, rf"{DECIMAL}(?:[eE][+-]?\d+)?").try_cast("double"))
+    return finite(_padded(column, rf"{DECIMAL}(?:[eE][+-]?\d+)?").try_cast("double"))
 
 
 def whole_number(column: ColumnOrName, data_type: str = "bigint") -> Column:
     """Read text that is a decimal without a fractional part, such as `12` or `12.0`."""
-    return F.substring_index(_matching(column, r"[+-]?\d++(?:\.0*+)?"), ".", 1).try_cast(data_type)
+    return F.substring_index(_padded(column, r"[+-]?\d++(?:\.0*+)?"), ".", 1).try_cast(data_type)
 
 
 def extract_number(column: ColumnOrName) -> Column:
     """Return the first decimal in free text: `about -1.5 MW` is -1.5."""
-    return finite(F.regexp_substr(column, F.lit(DECIMAL)).try_cast("double"))
+    return computed_once(F.regexp_substr(column, F.lit(DECIMAL)).try_cast("double"), finite)
 
 
 def archived_number(column: ColumnOrName) -> Column:

@@ -26,6 +26,12 @@ def null_sentinels(column: ColumnOrName, sentinels: Collection) -> Column:
     return F.when(~column.isin(*sentinels), column)
 
 
+def matching(column: ColumnOrName, pattern: str) -> Column:
+    """Null text that does not match a pattern in full. Cheaper than leaving it to a cast, which throws."""
+    column = as_column(column)
+    return F.when(column.rlike(rf"^(?:{pattern})\z"), column)
+
+
 def trimmed(column: ColumnOrName) -> Column:
     """Strip outer white space; null if only a mark for a missing value remains."""
     return null_sentinels(F.btrim(column, F.lit(WHITE_SPACE)), MISSING_MARKS)
@@ -101,8 +107,7 @@ def without_float_ending(column: ColumnOrName) -> Column:
 
 def pad_code(column: ColumnOrName, digits: int) -> Column:
     """Restore the leading zeros of a numeric code; null if it is too long, not digits, or all zeros."""
-    column = as_column(column)
-    return F.when(column.rlike(rf"^(?!0+\z)\d{{1,{digits}}}\z"), F.lpad(column, digits, "0"))
+    return F.lpad(matching(column, rf"(?!0+\z)\d{{1,{digits}}}"), digits, "0")
 
 
 def postal_code(column: ColumnOrName) -> Column:
@@ -113,8 +118,7 @@ def postal_code(column: ColumnOrName) -> Column:
 def assemble_phone(area: ColumnOrName, exchange: ColumnOrName, line: ColumnOrName) -> Column:
     """Join the parts of a phone number; null unless they have three, three and four digits."""
     dash = F.lit("-")
-    phone = F.concat(trimmed(area), dash, trimmed(exchange), dash, trimmed(line))
-    return F.when(phone.rlike(r"^\d{3}-\d{3}-\d{4}\z"), phone)
+    return matching(F.concat(trimmed(area), dash, trimmed(exchange), dash, trimmed(line)), r"\d{3}-\d{3}-\d{4}")
 
 
 def parse_flag(column: ColumnOrName, yes: Collection[str] = ("Y",), no: Collection[str] = ("N", "X")) -> Column:

@@ -57,11 +57,11 @@ def number_linked_groups(
     with equal ids. Gives the scope, `member` and the number under `name`.
 
     Nearly every scope has a handful of links, and is solved in a single shuffle. Any larger than
-    `links_per_row` goes through `connected_components`, with the same result.
+    `links_per_row` goes through `connected_components`, with the same result. `links` is read more
+    than once, so it should be stored.
     """
     # The prefixes keep the two kinds apart and sort the members of a group first.
-    ends = links.selectExpr(*scope, f"'a' || {member} AS member", f"'b' || {partner} AS partner").dropna()
-    ends = materialize(ends.distinct(), "distinct_links")
+    ends = links.selectExpr(*scope, f"'a' || {member} AS member", f"'b' || {partner} AS partner").dropna().distinct()
     large_scopes = ends.groupBy(*scope).count().where(F.col("count") > links_per_row)
     has_large = not large_scopes.isEmpty()
 

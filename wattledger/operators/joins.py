@@ -32,6 +32,26 @@ def with_group_values(df: DataFrame, keys: Sequence[str], **aggregates: Column |
     return attach(df, df.groupBy(*keys).agg(*named(**aggregates)), keys)
 
 
+def over_all_cores(df: DataFrame, *keys: str) -> DataFrame:
+    """Partition for a step that does much work per byte, which Spark would otherwise leave to few tasks."""
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_tile: int) -> DataFrame:
+    """Join many to many, splitting the left rows of a crowded key into tiles that run in separate tasks.
+
+    Spark judges skew by the size of a join's input, and so misses a key whose output is what is large.
+    """
+    tiles = left.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_tile).alias("_tiles")).where("_tiles > 1")
+    if tiles.isEmpty():
+        return left.join(right, list(keys))
+    row = F.xxhash64(*left.columns)
+    left, right = (attach(side, tiles, keys).fillna({"_tiles": 1}) for side in (left, right))
+    left = left.withColumn("_tile", F.pmod(row, "_tiles")).drop("_tiles")
+    right = right.withColumn("_tile", F.expr("explode(sequence(0, _tiles - 1))")).drop("_tiles")
+    return over_all_cores(left, *keys, "_tile").join(over_all_cores(right, *keys, "_tile"), [*keys, "_tile"]).drop("_tile")
+
+
 def checked_join(
     left: DataFrame,
     right: DataFrame,

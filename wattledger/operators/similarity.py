@@ -7,7 +7,7 @@ records. Profiles meet through locality-sensitive hashing; every reported simila
 """
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -16,41 +16,47 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattledger.functions import named
 from wattledger.operators.dedupe import top_per_key
-from wattledger.operators.joins import attach, stack, with_group_values
+from wattledger.operators.joins import attach, over_all_cores, stack, tiled_join, with_group_values
 from wattledger.scratch import materialize
 
 # The chance of finding a pair that only just reaches the threshold; closer pairs are all but certain.
 RECALL_AT_THRESHOLD = 0.9
-ROWS_PER_TILE = 2000
+ROWS_PER_TILE = 1000
+ROUNDING = 1e-6
 
 
 @dataclass(frozen=True)
 class RecordLayout:
     """The columns that make up a record's vector, and the length that each block is given.
 
-    `amounts` is an array column, already scaled, whose squared length is at most `amounts_limit`.
+    The `amounts` are already scaled, and their squares add up to at most `amounts_limit`.
     """
 
     name: str
     name_weight: float
     categories: Mapping[str, float]
-    amounts: str
+    amounts: Sequence[str]
     amounts_limit: float
     gram_sizes: tuple[int, int] = (2, 10)
 
     @property
     def profile_size(self) -> float:
-        """The squared length of the name and category blocks, which is the same for every record."""
+        """The squared length of the name and category blocks."""
         return self.name_weight**2 + sum(weight**2 for weight in self.categories.values())
 
+    def own_size(self) -> Column:
+        """Like `profile_size`, for one row. A name too short for any gram adds nothing."""
+        lost = F.when(F.length(self.name) >= self.gram_sizes[0], 0.0).otherwise(self.name_weight**2)
+        return self.profile_size - lost
+
 
 def _name_vectors(records: DataFrame, layout: RecordLayout) -> DataFrame:
-    """Give each distinct name its n-gram hashes, `grams`, their `weights` and the `length` of those."""
+    """Give each distinct name its sorted n-gram hashes, `grams`, and their `weights`."""
     name, (shortest, longest) = layout.name, layout.gram_sizes
     counts = (
-        records.groupBy(name)
-        .agg(F.count("*").alias("records"))
+        over_all_cores(records.groupBy(name).agg(F.count("*").alias("records")), name, "records")
         .selectExpr("*", f"explode(sequence({shortest}, {longest})) AS size")
         .where(f"size <= length({name})")
         .selectExpr("*", f"explode(sequence(1, length({name}) - size + 1)) AS start")
@@ -58,13 +64,23 @@ def _name_vectors(records: DataFrame, layout: RecordLayout) -> DataFrame:
         .count()
     )
     weight = F.expr(f"count * (ln({records.count() + 1}D / (holders + 1)) + 1) AS weight")
-    vectors = (
+    return (
         with_group_values(counts, ["gram"], holders="sum(records)")
-        .groupBy(name)
+        .groupBy(name, "records")
         .agg(F.sort_array(F.collect_list(F.struct("gram", weight))).alias("terms"))
-        .selectExpr("*", "sqrt(aggregate(terms.weight, 0D, (total, weight) -> total + weight * weight)) AS length")
+        .selectExpr(name, "terms.gram AS grams", "terms.weight AS weights")
     )
-    return vectors.selectExpr(name, "terms.gram AS grams", "terms.weight AS weights", "length")
+
+
+def _name_cosines(grams: pd.Series, weights: pd.Series, other_grams: pd.Series, other_weights: pd.Series) -> pd.Series:
+    def cosine(ours: np.ndarray, our_weights: np.ndarray, theirs: np.ndarray, their_weights: np.ndarray) -> float:
+        if ours is None or theirs is None:
+            return 0.0
+        places = theirs[:-1].searchsorted(ours)
+        shared = (our_weights * (theirs[places] == ours)) @ their_weights[places]
+        return shared / math.sqrt((our_weights @ our_weights) * (their_weights @ their_weights))
+
+    return pd.Series(list(map(cosine, grams, weights, other_grams, other_weights)), dtype="float64")
 
 
 def _min_hashes(count: int) -> Column:
@@ -105,50 +121,39 @@ def _bands(layout: RecordLayout, threshold: float) -> Iterator[tuple[tuple[str,
                 yield agreeing, differing + 1, math.ceil(math.log(1 - RECALL_AT_THRESHOLD) / math.log(1 - collision))
 
 
-def _tiled_join(left: DataFrame, right: DataFrame, key: str, row: str) -> DataFrame:
-    """Join on a key, splitting the left rows of a crowded key into tiles that run in separate tasks."""
-    tiles = left.groupBy(key).agg(F.ceil(F.count("*") / ROWS_PER_TILE).alias("_tiles")).where("_tiles > 1")
-    if tiles.isEmpty():
-        return left.join(right, key)
-    left, right = (attach(side, tiles, [key]).fillna({"_tiles": 1}) for side in (left, right))
-    left = left.withColumn("_tile", F.pmod(F.xxhash64(row), "_tiles")).drop("_tiles")
-    right = right.withColumn("_tile", F.expr("explode(sequence(0, _tiles - 1))")).drop("_tiles")
-    # A fixed count keeps Spark from merging tiles again because their inputs are small.
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return left.repartition(tasks, key, "_tile").join(right, [key, "_tile"]).drop("_tile")
+def _candidates(profiles: DataFrame, layout: RecordLayout, threshold: float) -> DataFrame:
+    """Give each pair of different profiles, `profile` and `other`, that share a bucket.
 
-
-def _profile_pairs(profiles: DataFrame, vectors: DataFrame, layout: RecordLayout, threshold: float) -> DataFrame:
-    """Give the pairs `profile`, `other` that can reach the threshold, with their dot product, `shared`."""
-    bands = list(_bands(layout, threshold))
+    A profile without grams has no hashes. It meets its like wherever categories agree, and other
+    profiles only where all of them do.
+    """
     buckets = ", ".join(
         f"""transform(sequence(0, {count - 1}), band ->
             xxhash64({", ".join([str(place), "band", *agreeing])}, slice(hashes, band * {size} + 1, {size})))"""
-        for place, (agreeing, size, count) in enumerate(bands)
-    )
-    signed = vectors.select(layout.name, _min_hashes(max(size * count for _, size, count in bands)).alias("hashes"))
-    placed = profiles.join(signed, layout.name).selectExpr("profile", f"explode_outer(concat({buckets})) AS bucket")
-    placed = materialize(placed, "profile_buckets")
-    met = _tiled_join(placed, placed.withColumnRenamed("profile", "other"), "bucket", "profile")
-    candidates = met.where("profile < other").select("profile", "other").distinct()
-
-    described = profiles.join(vectors, layout.name).selectExpr(
-        "profile", f"struct(map_from_arrays(grams, weights) AS terms, length, {', '.join(layout.categories)}) AS a"
+        for place, (agreeing, size, count) in enumerate(_bands(layout, threshold))
     )
-    products = "map_values(map_zip_with(a.terms, b.terms, (gram, x, y) -> coalesce(x * y, 0D)))"
-    blocks = [
-        f"{layout.name_weight**2}D * aggregate({products}, 0D, (total, part) -> total + part) / (a.length * b.length)",
-        *(f"IF(a.{category} <=> b.{category}, {weight**2}D, 0D)" for category, weight in layout.categories.items()),
-    ]
-    scored = (
-        candidates.join(described, "profile")
-        .join(described.toDF("other", "b"), "other")
-        .selectExpr("profile", "other", f"{' + '.join(blocks)} AS shared")
-    )
-    least_shared = (threshold - 1e-6) * (layout.profile_size + layout.amounts_limit) - layout.amounts_limit
-    close = materialize(scored, "profile_pairs").where(F.col("shared") >= least_shared)
+    placed = materialize(profiles.selectExpr("profile", f"explode_outer(concat({buckets})) AS bucket"), "buckets")
+    met = tiled_join(placed, placed.withColumnRenamed("profile", "other"), ["bucket"], ROWS_PER_TILE)
+    others = profiles.selectExpr("profile AS other", *layout.categories)
+    unnamed = attach(profiles.where("grams IS NULL"), others, list(layout.categories), "inner")
+    unnamed = unnamed.selectExpr("least(profile, other) AS profile", "greatest(profile, other) AS other")
+    return stack([met.drop("bucket"), unnamed]).where("profile < other").distinct()
+
+
+def _profile_pairs(profiles: DataFrame, layout: RecordLayout, threshold: float) -> DataFrame:
+    """Give the pairs `profile`, `other` that can reach the threshold, with their dot product, `shared`."""
+    described = profiles.select("profile", F.struct("grams", "weights", *layout.categories).alias("a"))
+    pairs = _candidates(profiles, layout, threshold).join(described, "profile").join(described.toDF("other", "b"), "other")
+    names = F.pandas_udf(_name_cosines, "double")("a.grams", "a.weights", "b.grams", "b.weights")
+    categories = (F.expr(f"IF(a.{name} <=> b.{name}, {weight**2}D, 0D)") for name, weight in layout.categories.items())
+    shared = sum(categories, names * layout.name_weight**2)
+    has_names = F.expr("a.grams IS NOT NULL AND b.grams IS NOT NULL AS has_names")
+    scored = materialize(pairs.select("profile", "other", shared.alias("shared"), has_names), "profile_pairs")
+
+    least_shared = (threshold - ROUNDING) * (layout.profile_size + layout.amounts_limit) - layout.amounts_limit
+    close = scored.where(f"shared >= {least_shared} OR NOT has_names")
     both_ways = close.selectExpr("stack(2, profile, other, other, profile) AS (profile, other)", "shared")
-    return stack([both_ways, profiles.selectExpr("profile", "profile AS other", f"{layout.profile_size}D AS shared")])
+    return stack([both_ways, profiles.select("profile", *named(other="profile", shared=layout.own_size()))])
 
 
 def most_similar_by_period(
@@ -159,29 +164,25 @@ def most_similar_by_period(
     Gives `record`, `match_period`, `match` and `similarity`, to six decimals. Ties go to the
     smallest id.
     """
-    described_by = [layout.name, *layout.categories]
-    records = records.select(record, period, layout.amounts, *described_by)
-    records = materialize(records.withColumn("profile", F.xxhash64(F.to_json(F.struct(*described_by)))), "records")
-    vectors = materialize(_name_vectors(records, layout), "name_vectors")
-    pairs = _profile_pairs(records.select("profile", *described_by).distinct(), vectors, layout, threshold)
+    described_by, alike = [layout.name, *layout.categories], ["profile", period, *layout.amounts]
+    records = records.withColumn("profile", F.xxhash64(F.to_json(F.struct(*described_by))))
+    records = materialize(records.select(record, *alike, *described_by), "records")
+    hashes = _min_hashes(max(size * count for _, size, count in _bands(layout, threshold)))
+    names = _name_vectors(records, layout).withColumn("hashes", hashes)
+    profiles = materialize(attach(records.select("profile", *described_by).distinct(), names, [layout.name]), "profiles")
 
     # Records of one period with equal vectors have the same matches, so one stands for them all.
-    alike = ["profile", period, layout.amounts]
-    variants = records.groupBy(*alike).agg(F.min(record).alias("variant"))
-    others = variants.selectExpr(
-        "profile AS other", f"{period} AS match_period", f"{layout.amounts} AS match_amounts", "variant AS match"
-    )
-
-    def dot(first: str, second: str) -> str:
-        return f"aggregate(zip_with({first}, {second}, (x, y) -> x * y), 0D, (total, part) -> total + part)"
-
-    sizes = (f"({layout.profile_size}D + {dot(side, side)})" for side in (layout.amounts, "match_amounts"))
-    cosine = f"round((shared + {dot(layout.amounts, 'match_amounts')}) / sqrt({' * '.join(sizes)}), 6)"
+    size = sum((F.pow(amount, 2) for amount in layout.amounts), layout.own_size())
+    variants = records.groupBy(*alike).agg(*named(variant=F.min(record), size=F.max(size)))
+    others = variants.select(F.col("profile").alias("other"), F.struct("*").alias("b"))
+    partners = attach(_profile_pairs(profiles, layout, threshold), others, ["other"], "inner")
+    dot = " + ".join(["shared", *(f"{amount} * b.{amount}" for amount in layout.amounts)])
     scored = (
-        _tiled_join(variants, attach(pairs, others, ["other"], "inner"), "profile", "variant")
-        .where(f"{period} != match_period")
-        .withColumn("similarity", F.expr(cosine))
+        tiled_join(variants, partners, ["profile"], ROWS_PER_TILE)
+        .withColumn("cosine", F.expr(f"({dot}) / sqrt(size * b.size)"))
+        .where(f"{period} != b.{period} AND cosine >= {threshold - ROUNDING}")
+        .selectExpr("variant", f"b.{period} AS match_period", "b.variant AS match", "rint(cosine * 1e6) / 1e6 AS similarity")
     )
     best = top_per_key(scored, ["variant", "match_period"], F.desc("similarity"), "match")
-    matches = attach(records, best.where(F.col("similarity") >= threshold), alike, "inner")
+    matches = attach(attach(records, variants, alike), best.where(F.col("similarity") >= threshold), ["variant"], "inner")
     return matches.select(record, "match_period", "match", "similarity")

@@ -21,7 +21,7 @@ from wattledger.functions.geometry import (
     ring_edges,
     shape_problem,
 )
-from wattledger.operators.joins import attach, stack
+from wattledger.operators.joins import attach, over_all_cores, stack
 from wattledger.scratch import materialize
 
 OVERLAY_MODES = {
@@ -160,7 +160,8 @@ def split_overlaps(layer: DataFrame, feature: str, tile: float = 1.0) -> DataFra
     )
     bottom, top = (f"least(greatest({_x_at(y)}, {left}), {right})" for y in ("low", "high"))
     slab_edges = (
-        slabs.join(edges, ["tile_x", "tile_y"])
+        over_all_cores(slabs, "tile_x", "tile_y", "low")
+        .join(edges, ["tile_x", "tile_y"])
         .where("edge.y0 <= low AND high <= edge.y1")
         .groupBy("tile_x", "tile_y", "low", "high")
         .agg(F.expr(f"sort_array(collect_list(struct({bottom} AS bottom, {top} AS top, ring))) AS edges"))

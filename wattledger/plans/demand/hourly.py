@@ -3,7 +3,7 @@
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattledger.functions.dates import add_hours, clock_time, clock_to_utc, hour_time, known_zone, slashed_date
@@ -60,6 +60,25 @@ def _dated_days(spark: SparkSession, source: Source, fixes: Sequence[DemandFix])
     return zoned.withColumn("utc_offset", F.col("utc_offset").try_cast("int"))
 
 
+def _claim_hours(days: DataFrame) -> DataFrame:
+    """Mark, as the bits of `claimed`, the local hours of each day that no earlier row also covers.
+
+    Days overlap where a respondent changes zone. Settling that on whole days, each split over the
+    two UTC days that it touches, shuffles a fraction of the rows that settling it by hour would.
+    """
+    pieces = (
+        top_per_key(days, ["midnight", "respondent_id"], "row_id")
+        .withColumn("utc_day", F.expr("explode(sequence(floor(midnight / 24), floor((midnight + 23) / 24)))"))
+        .withColumn("start", F.expr("int(midnight - (utc_day - 1) * 24)"))
+    )
+    # Bits 0 to 23 stand for the UTC day before the piece's own, and bits 24 to 47 for that day.
+    whole_day = 2**24 - 1
+    covered = F.expr(f"shiftleft({whole_day}L, start) & {whole_day << 24}")
+    earlier = Window.partitionBy("utc_day", "respondent_id").orderBy("row_id").rowsBetween(Window.unboundedPreceding, -1)
+    free = covered.bitwiseAND(F.bitwise_not(F.zeroifnull(F.bit_or(covered).over(earlier))))
+    return pieces.withColumn("free", free).withColumn("claimed", F.expr("shiftright(free, start)"))
+
+
 def _demand_reports(
     spark: SparkSession, source: Source, _: DataFrame, fixes: Sequence[DemandFix] = ()
 ) -> dict[str, DataFrame]:
@@ -82,12 +101,11 @@ def load_hourly_demand(spark: SparkSession, source: Source, *, fixes: Sequence[D
 
     Respondents report in local standard time all year, even under a daylight-saving zone code.
     """
-    days = _dated_days(spark, source, fixes).where("day IS NOT NULL AND utc_offset IS NOT NULL")
-    cells = unpivot_hours(days.withColumn("midnight", F.expr("unix_date(day) * 24L - utc_offset")), "demand_mwh")
-    hours = cells.withColumns(
+    days = _dated_days(spark, source, fixes).withColumn("midnight", F.expr("unix_date(day) * 24L - utc_offset"))
+    cells = unpivot_hours(_claim_hours(days.where("midnight IS NOT NULL")), "demand_mwh")
+    return cells.where("getbit(claimed, hour) = 1").withColumns(
         {"utc_time": hour_time(F.expr("midnight + hour")), "demand_mwh": finite("demand_mwh") * F.col("sign")}
     )
-    return top_per_key(hours, ["utc_time", "respondent_id"], "row_id")
 
 
 @job(

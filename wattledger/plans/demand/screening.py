@@ -9,6 +9,7 @@ from wattledger.functions import named
 from wattledger.functions.dates import hour_number, hour_time
 from wattledger.jobs import Source, job, saved, step
 from wattledger.operators.anomalies import Flag
+from wattledger.operators.ordered import run_lengths
 from wattledger.operators.quantiles import weighted_quantiles
 from wattledger.operators.screening import screen_series
 from wattledger.operators.validation import error_metrics
@@ -23,7 +24,7 @@ LEAST_GOOD_SHARE = 0.9
 @step
 def flagged_hours(spark: SparkSession, source: Source, *, through: str = "regions") -> DataFrame:
     """Screen all series up to a stage. Adds `hour`, the hour's number, and `clean_mwh`, the unflagged demand."""
-    series = saved(spark, source, load_hourly_demand).select(
+    series = load_hourly_demand(spark, source).select(
         *RESPONDENT_YEAR, "utc_offset", *named(hour=hour_number("utc_time"), value="demand_mwh")
     )
     screened = screen_series(series, "respondent_id", through).withColumnRenamed("value", "demand_mwh")
@@ -89,6 +90,15 @@ def demand_flag_summary(spark: SparkSession, source: Source) -> DataFrame:
     return summarize_flags(saved(spark, source, screen_hourly_demand))
 
 
+@job("respondent_id bigint, start_time timestamp_ntz, hours bigint, problem string", key=["respondent_id", "start_time"])
+def demand_outages(spark: SparkSession, source: Source) -> DataFrame:
+    """List each run of consecutive hours that are `MISSING`, or that failed the same basic test."""
+    problem = F.expr("IF(demand_mwh IS NULL, 'MISSING', flag)")
+    hours = saved(spark, source, flag_basic_anomalies).withColumn("problem", problem)
+    runs = run_lengths(hours, ["respondent_id"], "utc_time", "problem").where("problem IS NOT NULL")
+    return runs.withColumnsRenamed({"run_start": "start_time", "run_length": "hours"})
+
+
 def coverage_of(hours: DataFrame) -> DataFrame:
     """Measure, for each respondent-year of screened hours, the span of its good hours and the gaps in it."""
     good_hour = F.expr("IF(clean_mwh IS NULL, NULL, hour)")

@@ -84,7 +84,7 @@ def apportion_state_demand(spark: SparkSession, source: Source, *, divide_shared
 
     A county served by several respondents counts fully for each or, with `divide_shared`, evenly.
     """
-    demand, counties = saved_together(spark, source, load_hourly_demand, respondent_counties)
+    demand, counties = load_hourly_demand(spark, source), respondent_counties(spark, source)
     return apportion_demand(demand, counties, load_retail_sales(spark, source), divide_shared)
 
 

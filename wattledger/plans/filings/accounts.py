@@ -42,9 +42,8 @@ def line_item_rules(rules: DataFrame) -> DataFrame:
 
 @step
 def mapped_legacy_rows(spark: SparkSession, source: Source) -> DataFrame:
-    """Return the full-year legacy rows that hold an amount, with the item that their number then meant."""
-    rows = annual_legacy_rows(spark, source).dropna(how="all", subset=list(ACCOUNT_MEASURES))
-    items = line_item_rules(source.rules(spark))
+    """Return the full-year legacy rows with the item that their number then meant."""
+    rows, items = annual_legacy_rows(spark, source), line_item_rules(source.rules(spark))
     return effective_dated_join(rows, items, ["schedule", "row_no"], "report_year", "first_year")
 
 
@@ -69,9 +68,17 @@ def account_facts(spark: SparkSession, source: Source) -> DataFrame:
     return facts.withColumns({"measure": measure, "is_balance": is_balance, "value": number("value")})
 
 
+def _with_amounts(rows: DataFrame) -> DataFrame:
+    return rows.dropna(how="all", subset=list(ACCOUNT_MEASURES))
+
+
 def _statement_tables(spark: SparkSession, source: Source, statements: DataFrame) -> dict:
     items, facts = line_item_rules(source.rules(spark)), account_facts(spark, source)
-    unmapped = mapped_legacy_rows(spark, source).where(F.col("schedule").isin(*ACCOUNT_SCHEDULES) & F.isnull("is_mapped"))
+    unmapped = (
+        _with_amounts(mapped_legacy_rows(spark, source))
+        .where(F.col("schedule").isin(*ACCOUNT_SCHEDULES) & F.isnull("is_mapped"))
+        .select("record_id", "schedule", *FILING_KEY, "row_no", "row_text", *ACCOUNT_MEASURES)
+    )
     balances = facts.where("is_balance").select(*FILING_KEY, "item", "end_date", "value")
     return {
         **{
@@ -80,7 +87,7 @@ def _statement_tables(spark: SparkSession, source: Source, statements: DataFrame
             )
             for schedule in ACCOUNT_SCHEDULES
         },
-        "unmapped_account_rows": unmapped.select("record_id", "schedule", *FILING_KEY, "row_no", "row_text", *ACCOUNT_MEASURES),
+        "unmapped_account_rows": unmapped,
         "mid_year_balances": balances.where(F.col("end_date") != year_end(F.year("end_date"))),
         "conflicting_balances": conflicting_repeats(balances, [*FILING_KEY, "item", "end_date"], ["value"]),
     }
@@ -97,7 +104,7 @@ def load_financial_statements(spark: SparkSession, source: Source) -> DataFrame:
     rows = mapped_legacy_rows(spark, source).where("item IS NOT NULL")
     legacy = top_per_key(rows, item, by_completeness(ACCOUNT_MEASURES), F.desc("row_id"))
     xml = pivot_greatest(account_facts(spark, source).dropna(subset=["value"]), item, "measure", "value", ACCOUNT_MEASURES)
-    eras = {"legacy": legacy, "xml": xml}
+    eras = {"legacy": _with_amounts(legacy), "xml": xml}
     return stack(items.selectExpr(*item, *ACCOUNT_MEASURES, f"'{era}' AS era") for era, items in eras.items())
 
 

@@ -4,17 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.functions import named
-from wattledger.functions.aggregates import only_value, varies
+from wattledger.functions.aggregates import only_value, sums, varies
 from wattledger.functions.text import trimmed
 from wattledger.jobs import Source, job, saved_together, step
 from wattledger.operators.dedupe import top_per_key, union_distinct
 from wattledger.operators.filling import first_known
-from wattledger.operators.joins import attach, stack, upsert
+from wattledger.operators.joins import attach, find_unmapped, stack, upsert
 from wattledger.operators.ordered import number_rows
-from wattledger.plans import FILED_PLANT
+from wattledger.plans import FILED_PLANT, PLANT_YEAR
 from wattledger.plans.filings.eras import LEGACY_KEY, convert_legacy_archives, filing_facts
 from wattledger.plans.filings.small_plants import load_small_plants
 from wattledger.plans.filings.steam import load_steam_plants
+from wattledger.plans.registry.generators import load_generators
 from wattledger.schema import TableSpec
 from wattledger.scratch import materialize
 from wattledger.sources.warehouse import Warehouse
@@ -88,6 +89,16 @@ def build_plant_crosswalk(spark: SparkSession, source: Source, *, warehouse: War
     return stored
 
 
+@job("plant_id bigint, last_year int, capacity_mw double, needs_review boolean", key=["plant_id"])
+def unmapped_registry_plants(spark: SparkSession, source: Source) -> DataFrame:
+    """List the registry plants that no filed record is mapped to, with their latest capacity."""
+    generators, filed = saved_together(spark, source, load_generators, load_steam_plants)
+    unmapped = find_unmapped(generators, filed.selectExpr("mapped_plant_id AS plant_id"), ["plant_id"])
+    latest = top_per_key(generators.groupBy(*PLANT_YEAR).agg(*sums("capacity_mw")), ["plant_id"], F.desc("report_year"))
+    needs_review = f"coalesce(round(capacity_mw, 6) >= {REVIEW_CAPACITY_MW}, false)"
+    return unmapped.join(latest, "plant_id").select("*", *named(last_year="report_year", needs_review=needs_review))
+
+
 @job(
     """record_id string, plant_class string, filer_id bigint, filer_name string, utility_id bigint, report_year int,
     plant_name string, capacity_mw double, net_mwh double, capacity_factor double, fuel_cost_per_mwh double,

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from wattledger.plans.filings.eras import (
     unify_eras,
 )
 from wattledger.plans.filings.steam import FILLER_NAMES
+from wattledger.scratch import materialize, side_by_side
 from wattledger.sources.filings import FILING_KEY
 
 PLANT_FUNCTIONS = ("steam", "nuclear", "hydro", "other_production", "transmission", "distribution", "general")
@@ -112,7 +114,7 @@ def clean_schedule(name: str, legacy: DataFrame, facts: DataFrame, rules: DataFr
     annual = legacy.dropna(subset=ROW_KEY).where(F.col("report_period") == FULL_YEAR_PERIOD)
     rows = fold_subject(consolidate_rows(annual.withColumn("schedule", F.lit(name)), rules, schedule.subject, numbers))
     xml = fact_records(fold_subject(facts.where(closes_report_year())), [schedule.subject], texts, numbers)
-    records = unify_eras(rows, xml, [schedule.subject, *texts, *numbers])
+    records = materialize(unify_eras(rows, xml, [schedule.subject, *texts, *numbers]), f"{name}_records")
     for kind in schedule.kinds:
         records = decode(records, rules, kind, folded(kind), **{kind: "clean_value"})
 
@@ -132,9 +134,8 @@ def clean_schedule(name: str, legacy: DataFrame, facts: DataFrame, rules: DataFr
 
 def clean_schedules(raw: Mapping[str, tuple[DataFrame, DataFrame]], rules: DataFrame) -> DataFrame:
     """Clean several schedules, given by name as legacy rows and XML facts, and stack them under `schedule`."""
+    cleaned = side_by_side(rules.sparkSession, *(partial(clean_schedule, name, *raw[name], rules) for name in raw))
     return stack(
-        clean_schedule(name, legacy, facts, rules)
-        .withColumnRenamed(SCHEDULES[name].subject, "subject")
-        .select(F.lit(name).alias("schedule"), "*")
-        for name, (legacy, facts) in raw.items()
+        records.withColumnRenamed(SCHEDULES[name].subject, "subject").select(F.lit(name).alias("schedule"), "*")
+        for name, records in zip(raw, cleaned)
     )

@@ -9,8 +9,8 @@ from wattledger.functions.dates import PLAUSIBLE_YEARS
 from wattledger.functions.numbers import null_out_of_range
 from wattledger.functions.text import folded
 from wattledger.functions.units import UnitRepair, repair_units
-from wattledger.jobs import Source, job, step
-from wattledger.operators.cleaning import DropInvalidRows
+from wattledger.jobs import Source, job, saved, step
+from wattledger.operators.cleaning import DropInvalidRows, spot_fix
 from wattledger.operators.dedupe import top_per_key
 from wattledger.operators.rules import compound_key, decode, unknown_values
 from wattledger.plans import FILED_PLANT
@@ -72,9 +72,15 @@ def _unknown_plant_kinds(spark: SparkSession, source: Source, _: DataFrame) -> d
     key=["record_id"],
     also_stores=_unknown_plant_kinds,
 )
-def load_steam_plants(spark: SparkSession, source: Source) -> DataFrame:
-    """Bring large-plant records of both eras to one clean schema, without filler and empty records."""
-    records = steam_records(spark, source)
+def load_steam_plants(spark: SparkSession, source: Source, *, patches: DataFrame | None = None) -> DataFrame:
+    """Bring large-plant records of both eras to one clean schema, without filler and empty records.
+
+    `patches` corrects cells by `record_id`, in the units that were filed, before any rule applies.
+    """
+    # Left lazy, the filters below would be pushed under the parsing and do all of it a second time.
+    records = saved(spark, source, steam_records)
+    if patches is not None:
+        records = spot_fix(records, patches, ["record_id"])
     for kind in PLANT_KINDS:
         records = decode(records, source.rules(spark), kind, kind, **{kind: "clean_value"})
     cleaned = records.withColumns(

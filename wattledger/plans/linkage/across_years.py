@@ -12,31 +12,29 @@ from wattledger.plans.filings.eras import filing_facts
 from wattledger.plans.filings.steam import FILED_PLANT_YEAR, FUELS, load_steam_plants, steam_fuel_shares
 
 LEAST_SIMILARITY = 0.75
+FUEL_SHARES = [f"{fuel}_share" for fuel in FUELS]
 # The amounts are a capacity from 0 to 1 and a fuel mix of length 1.
 STEAM_LAYOUT = RecordLayout(
     name="plant_name",
     name_weight=2.0,
     categories={"plant_kind": 2.0, "construction_kind": 1.0, "year_built": 1.0, "filer_id": 1.0},
-    amounts="amounts",
+    amounts=["capacity_mw", *FUEL_SHARES],
     amounts_limit=2.0,
 )
 
 
-def _with_amounts(records: DataFrame) -> DataFrame:
-    """Scale capacity and fuel shares to their range over all records, and gather them in `amounts`."""
-    shares = [f"{fuel}_share" for fuel in FUELS]
-    columns = ["capacity_mw", *shares]
+def _scale_amounts(records: DataFrame) -> DataFrame:
+    """Scale capacity and fuel shares to their range over all records, and then the fuel mix to length 1."""
+    columns = list(STEAM_LAYOUT.amounts)
     records = records.fillna(0.0, columns)
     ranges = records.agg(*(F.array(F.min(column), F.max(column)) for column in columns)).first()
-    scaled = records.withColumns(
-        {
-            column: (F.col(column) - low) / (high - low) if low != high else F.lit(0.0)
-            for column, (low, high) in zip(columns, ranges)
-        }
-    )
-    length = f"sqrt({' + '.join(f'{share} * {share}' for share in shares)})"
-    mix = ", ".join(f"coalesce(try_divide({share}, length), 0D)" for share in shares)
-    return scaled.withColumn("length", F.expr(length)).withColumn("amounts", F.expr(f"array(capacity_mw, {mix})"))
+    scaled = {
+        column: (F.col(column) - low) / (high - low) if low != high else F.lit(0.0)
+        for column, (low, high) in zip(columns, ranges)
+    }
+    length = F.sqrt(sum(F.pow(share, 2) for share in FUEL_SHARES))
+    mix = {share: F.zeroifnull(F.try_divide(share, length)) for share in FUEL_SHARES}
+    return records.withColumns(scaled).withColumns(mix)
 
 
 @job("record_id string, match_year int, match_record_id string, similarity double", key=["record_id", "match_year"])
@@ -44,7 +42,7 @@ def similar_steam_records(spark: SparkSession, source: Source, *, threshold: flo
     """For each filed plant record, find the most similar one in every other year, by name and attributes."""
     saved(spark, source, filing_facts)
     plants, fuel = saved_together(spark, source, load_steam_plants, steam_fuel_shares)
-    records = _with_amounts(attach(plants, fuel, FILED_PLANT_YEAR))
+    records = _scale_amounts(attach(plants, fuel, FILED_PLANT_YEAR))
     matches = most_similar_by_period(records, "record_id", "report_year", STEAM_LAYOUT, threshold)
     return matches.withColumnsRenamed({"match_period": "match_year", "match": "match_record_id"})
 

@@ -11,7 +11,7 @@ from wattledger.functions.likeness import closeness, jaro_winkler
 from wattledger.functions.text import clean_id, folded
 from wattledger.jobs import Source, job, saved, saved_together, step
 from wattledger.operators.dedupe import top_per_key
-from wattledger.operators.joins import attach
+from wattledger.operators.joins import attach, tiled_join
 from wattledger.operators.matching import MATCH_THRESHOLD, SETTINGS_GRID, ModelSettings, match_quality, train_matcher
 from wattledger.plans import FILED_PLANT, GENERATOR_YEAR, PLANT_YEAR
 from wattledger.plans.filings.eras import annual_legacy_rows, filing_facts
@@ -26,6 +26,7 @@ MAIN_SCORES = ("name_score", "output_score", "capacity_score", "year_score", "he
 RATE_SCORES = ("capacity_factor_score", "price_score", "heat_rate_score")
 # Fuel figures are often absent on one side, which speaks neither for nor against a match.
 UNINFORMED_SCORE = 0.5
+RECORDS_PER_TILE = 200
 LEAST_CONSISTENT_SHARE = 0.75
 LEAST_EXCUSED_SHARE = 0.85
 
@@ -66,7 +67,7 @@ def candidate_scores(spark: SparkSession, source: Source) -> DataFrame:
         capacity_factor=part_capacity_factor(),
     )
     part = F.struct(*description, "fuel_type", "heat_rate", "net_mwh", "capacity_mw", "fuel_mmbtu", "fuel_cost")
-    pairs = records.join(parts.select("part_id", *PLANT_YEAR, part.alias("part")), PLANT_YEAR)
+    pairs = tiled_join(records, parts.select("part_id", *PLANT_YEAR, part.alias("part")), PLANT_YEAR, RECORDS_PER_TILE)
 
     def sides(field: str) -> tuple[str, str]:
         return f"filed.{field}", f"part.{field}"
@@ -97,14 +98,15 @@ def compare_link_candidates(spark: SparkSession, source: Source) -> DataFrame:
 def hand_labels(spark: SparkSession, source: Source) -> DataFrame:
     """Give each labelled record its `label_part_id`, or say that it `is_non_match`.
 
-    A label names a level and one generator; it stands for the canonical twin of the part so found.
+    A label names a level and one generator of the record's own mapped plant. It stands for the
+    canonical twin of the part so found.
     """
     plants, parts = saved_together(spark, source, load_steam_plants, part_catalogue)
     labels = annual_legacy_rows(spark, source, "steam").where("label_level IS NOT NULL")
     labels = labels.select("record_id", *named(part_level="label_level", generator_id=clean_id("label_generator")))
-    records = attach(plants.select("record_id", *FILED_PLANT_YEAR), plant_name_map(spark, source), FILED_PLANT)
     return (
-        records.join(labels, "record_id")
+        plants.selectExpr("record_id", "report_year", "mapped_plant_id AS plant_id")
+        .join(labels, "record_id")
         .join(plant_part_members(spark, source), [*GENERATOR_YEAR, "part_level"], "left")
         .join(parts.select("part_id", "canonical_part_id"), "part_id", "left")
         .selectExpr("record_id", "canonical_part_id AS label_part_id", "part_level = 'none' AS is_non_match")

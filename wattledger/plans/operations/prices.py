@@ -4,15 +4,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.functions import named
-from wattledger.functions.aggregates import strict_sum
-from wattledger.jobs import Source, job, saved, step
+from wattledger.functions.aggregates import strict_sum, weighted_average
+from wattledger.jobs import Source, job, step
 from wattledger.operators.dedupe import top_per_key
 from wattledger.operators.filling import first_known, rolling_average, triangular_weights
-from wattledger.operators.joins import attach, stack
+from wattledger.operators.joins import attach, period_join, stack
 from wattledger.operators.periods import Period
 from wattledger.operators.rules import decode
 from wattledger.plans.operations.receipts import load_fuel_receipts
 from wattledger.plans.registry.entities import harvest_plants
+from wattledger.scratch import materialize
 from wattledger.sources.series import read_json_series, series_observations
 
 SERIES_ID = r"^ELEC\.(COST_BTU|RECEIPTS_BTU)\.([^-.]+)-([^-.]+)-([^-.]+)\.([MQA])\z"
@@ -20,6 +21,7 @@ SERIES_ID_PARTS = ("measure", "fuel", "area", "sector", "frequency")
 SERIES_KEY = ["fuel", "area", "sector", "frequency", "report_date"]
 
 PLANT_SOURCE = ["plant_id", "energy_source"]
+CONTENTS = ("mmbtu_per_unit", "sulfur_pct", "ash_pct", "mercury_ppm")
 ROLLING_MONTHS = 12
 LEAST_PRICED_MONTHS = 6
 
@@ -70,17 +72,23 @@ def load_bulk_fuel_series(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-@step
-def receipts_with_state_prices(spark: SparkSession, source: Source) -> DataFrame:
-    """Add to each delivery the published `state_price` of its fuel type, state and month."""
-    published = (
+def _state_prices(spark: SparkSession, source: Source, frequency: str) -> DataFrame:
+    return (
         load_bulk_fuel_series(spark, source)
-        .where("frequency = 'monthly' AND sector = 'all_electric_power' AND fuel_type IS NOT NULL")
+        .where(f"frequency = '{frequency}' AND sector = 'all_electric_power' AND fuel_type IS NOT NULL")
         .groupBy(F.col("area").alias("state"), "fuel_type", "report_date")
         .agg(F.max("cost_per_mmbtu").alias("state_price"))
     )
-    located = attach(load_fuel_receipts(spark, source), harvest_plants(spark, source).select("plant_id", "state"), ["plant_id"])
-    return attach(located, published, ["state", "fuel_type", "report_date"]).drop("state")
+
+
+def _with_state(spark: SparkSession, source: Source, rows: DataFrame) -> DataFrame:
+    return attach(rows, harvest_plants(spark, source).select("plant_id", "state"), ["plant_id"])
+
+
+def with_state_prices(spark: SparkSession, source: Source, receipts: DataFrame) -> DataFrame:
+    """Add to each delivery the published `state_price` of its fuel type, state and month."""
+    published = _state_prices(spark, source, "monthly")
+    return attach(_with_state(spark, source, receipts), published, ["state", "fuel_type", "report_date"]).drop("state")
 
 
 def fill_prices(receipts: DataFrame, *, from_own_history: bool = True) -> DataFrame:
@@ -104,8 +112,11 @@ def fill_prices(receipts: DataFrame, *, from_own_history: bool = True) -> DataFr
 
 @step
 def priced_receipts(spark: SparkSession, source: Source) -> DataFrame:
-    """Return whole deliveries with their prices filled."""
-    return fill_prices(saved(spark, source, receipts_with_state_prices))
+    """Return the quantities and contents of deliveries, with their prices filled."""
+    receipts = load_fuel_receipts(spark, source).select(
+        "row_id", *PLANT_SOURCE, "report_date", "fuel_type", "fuel_units", "cost_per_mmbtu", *CONTENTS
+    )
+    return fill_prices(materialize(with_state_prices(spark, source, receipts), "state_priced_receipts"))
 
 
 @job(
@@ -134,7 +145,7 @@ def fuel_costs(receipts: DataFrame, period: Period) -> DataFrame:
         fuel_mmbtu=heat,
         total_cost=cost,
         cost_per_mmbtu=F.try_divide(cost, heat),
-        **{content: per_unit(content) for content in ("mmbtu_per_unit", "sulfur_pct", "ash_pct", "mercury_ppm")},
+        **{content: per_unit(content) for content in CONTENTS},
         has_state_price="bool_or(price_source <=> 'state')",
     )
 
@@ -147,3 +158,19 @@ def fuel_costs(receipts: DataFrame, period: Period) -> DataFrame:
 def monthly_fuel_costs(spark: SparkSession, source: Source, *, period: Period = Period()) -> DataFrame:
     """Total each plant's deliveries of each fuel by month, or by the given period."""
     return fuel_costs(priced_receipts(spark, source), period)
+
+
+@job(
+    "plant_id bigint, fuel_type string, report_date date, cost_per_mmbtu double, state_price double, ratio double",
+    key=["plant_id", "fuel_type", "report_date"],
+)
+def compare_published_prices(spark: SparkSession, source: Source) -> DataFrame:
+    """Relate the prices that a plant reported in a month to its state's published average for that quarter."""
+    monthly = Period().resample(
+        load_fuel_receipts(spark, source),
+        ["plant_id", "fuel_type"],
+        cost_per_mmbtu=weighted_average("cost_per_mmbtu", F.expr("fuel_units * mmbtu_per_unit")),
+    )
+    quarterly = _state_prices(spark, source, "quarterly")
+    compared = period_join(_with_state(spark, source, monthly), quarterly, ["state", "fuel_type"], "quarter").dropna()
+    return compared.withColumn("ratio", F.try_divide("cost_per_mmbtu", "state_price"))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattledger.functions import computed_once
 from wattledger.functions.dates import contract_month, month_start
 from wattledger.functions.numbers import finite, number
 from wattledger.functions.text import code, pad_code, snake_case, tidy, without_float_ending
@@ -75,8 +76,8 @@ def load_fuel_receipts(spark: SparkSession, source: Source) -> DataFrame:
                 "supplier_name": tidy("supplier_name"),
                 "cost_per_mmbtu": number("cost_cents") / 100,
                 "mercury_ppm": F.when(mercury < IMPOSSIBLE_MERCURY_PPM, mercury),
-                "mine_name": tidy(F.regexp_replace("mine_name", "[^A-Za-z0-9 -]", "")),
-                "mine_county": pad_code(without_float_ending("mine_county"), 3),
+                "mine_name": computed_once(F.regexp_replace("mine_name", "[^A-Za-z0-9 -]", ""), tidy),
+                "mine_county": computed_once(without_float_ending("mine_county"), lambda county: pad_code(county, 3)),
                 **{name: code(name) for name in ("contract_type", "mine_state", "mine_type", "energy_source")},
                 **{name: finite(name) for name in ("fuel_units", "mmbtu_per_unit", "sulfur_pct", "ash_pct")},
             }

@@ -6,29 +6,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.functions.aggregates import sums, weighted_average
-from wattledger.jobs import Source, job
+from wattledger.jobs import Source, job, saved
+from wattledger.operators.joins import attach_annual, stack
 from wattledger.operators.quantiles import weighted_bins
 from wattledger.operators.validation import QuantileCase, quantile_bounds, quantile_drift, require_passed
-from wattledger.plans import PLANT_MONTH
+from wattledger.plans import GENERATOR, GENERATOR_YEAR, PLANT_MONTH
+from wattledger.plans.economics.costs import generator_marginal_cost
 from wattledger.plans.operations.receipts import load_fuel_receipts
+from wattledger.plans.registry.generators import load_generators
+
+
+def _tails_and_median(group: str, floor: float, low: float, high: float, ceiling: float) -> list[QuantileCase]:
+    """Put a floor under the 5th percentile, a range around the median, and a ceiling on the 95th."""
+    return [QuantileCase(group, 5, low=floor), QuantileCase(group, 50, low, high), QuantileCase(group, 95, high=ceiling)]
+
 
 # Limits on heat content, in MMBtu per ton of coal, barrel of oil and Mcf of gas.
 HEAT_CONTENT_CASES = (
-    QuantileCase("BIT", 5, low=18),
-    QuantileCase("BIT", 50, low=20.5, high=26.5),
-    QuantileCase("BIT", 95, high=29),
-    QuantileCase("SUB", 5, low=15),
-    QuantileCase("SUB", 50, low=16.5, high=18),
-    QuantileCase("SUB", 95, high=20),
-    QuantileCase("LIG", 5, low=10),
-    QuantileCase("LIG", 50, low=12, high=14),
-    QuantileCase("LIG", 95, high=15),
-    QuantileCase("DFO", 5, low=5.5),
-    QuantileCase("DFO", 50, low=5.75, high=5.85),
-    QuantileCase("DFO", 95, high=6),
+    *_tails_and_median("BIT", 18, 20.5, 26.5, 29),
+    *_tails_and_median("SUB", 15, 16.5, 18, 20),
+    *_tails_and_median("LIG", 10, 12, 14, 15),
+    *_tails_and_median("DFO", 5.5, 5.75, 5.85, 6),
     QuantileCase("NG", 5, low=0.8),
     QuantileCase("NG", 95, high=1.2),
 )
+# Limits on generator results by fuel type, for each measure and its weight.
+GENERATOR_CASES = {
+    ("heat_rate", "net_mwh"): (
+        *_tails_and_median("coal", 9.0, 10.0, 11.0, 12.5),
+        *_tails_and_median("gas", 6.5, 7.0, 7.5, 13.0),
+    ),
+    ("cost_per_mwh", "net_mwh"): (
+        *_tails_and_median("coal", 10.0, 18.0, 27.0, 50.0),
+        *_tails_and_median("gas", 10.0, 20.0, 30.0, 55.0),
+    ),
+    ("cost_per_mmbtu", "total_mmbtu"): (
+        *_tails_and_median("coal", 1.2, 1.5, 3.0, 4.5),
+        *_tails_and_median("gas", 1.65, 2.0, 4.0, 6.7),
+    ),
+}
 
 
 @job("energy_source string, percentile int, quantile_value double, passed boolean", key=["energy_source", "percentile"])
@@ -47,6 +63,23 @@ def check_quantile_bounds(
     return findings
 
 
+@job(
+    "measure string, fuel_type string, percentile int, quantile_value double, passed boolean",
+    key=["measure", "fuel_type", "percentile"],
+)
+def check_cost_bounds(spark: SparkSession, source: Source, *, strict: bool = False) -> DataFrame:
+    """Check that the heat rates and fuel costs computed for coal and gas generators are like real ones."""
+    costs = saved(spark, source, generator_marginal_cost)
+    fueled = attach_annual(costs, load_generators(spark, source).select(*GENERATOR_YEAR, "fuel_type"), GENERATOR)
+    findings = stack(
+        quantile_bounds(fueled, "fuel_type", measure, weight, cases).withColumn("measure", F.lit(measure))
+        for (measure, weight), cases in GENERATOR_CASES.items()
+    )
+    if strict:
+        require_passed(findings, "Generator results lie outside their limits")
+    return findings
+
+
 @job(
     "energy_source string, percentile int, yearly_min double, yearly_max double, test_value double, passed boolean",
     key=["energy_source", "percentile"],

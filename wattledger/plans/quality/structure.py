@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.errors import DataCheckError, require_empty
-from wattledger.functions.dates import slashed_date
+from wattledger.functions.dates import slashed_date, year_start
 from wattledger.functions.text import clean_id, code
 from wattledger.jobs import Source, job
 from wattledger.operators.cleaning import EachColumn, null_missing
@@ -17,12 +17,15 @@ from wattledger.operators.validation import (
     calendar_coverage,
     check_row_counts,
     constraint_violations,
+    frequency_ratio,
     key_summary,
     missing_data_profile,
     orphan_keys,
     require_passed,
 )
 from wattledger.plans import GENERATOR, GENERATOR_YEAR, PLANT_YEAR, STACK
+from wattledger.plans.operations.monthly import load_boiler_fuel, load_fuel_totals, load_generator_output
+from wattledger.plans.operations.receipts import load_fuel_receipts
 from wattledger.schema import Field, TableSpec
 from wattledger.sources.raw import RAW_SCHEMAS
 
@@ -149,3 +152,22 @@ def check_demand_calendar(spark: SparkSession, source: Source, *, strict: bool =
     if strict:
         require_passed(findings, "Respondents have missing, repeated or unreadable days")
     return findings
+
+
+@job("table_name string, report_year int, months bigint, passed boolean", key=["table_name", "report_year"])
+def check_reporting_frequency(spark: SparkSession, source: Source, *, strict: bool = False) -> DataFrame:
+    """Check that each monthly table has values in all twelve months of the years that the registry covers."""
+    annual = source.read(spark, "generator_filings").select(year_start("report_year").alias("report_date"))
+    measures = {
+        load_fuel_totals: "net_mwh",
+        load_generator_output: "net_mwh",
+        load_boiler_fuel: "fuel_units",
+        load_fuel_receipts: "fuel_units",
+    }
+    findings = stack(
+        frequency_ratio(annual, load(spark, source).dropna(subset=measure), 12).withColumn("table_name", F.lit(load.table.name))
+        for load, measure in measures.items()
+    ).withColumnRenamed("fine_dates", "months")
+    if strict:
+        require_passed(findings, "Monthly tables lack whole months")
+    return findings

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from wattledger.errors import require_empty
 from wattledger.functions import named
 from wattledger.functions.aggregates import only_value
-from wattledger.functions.text import clean_id, code, trimmed
+from wattledger.functions.text import UNKNOWN, clean_id, code, trimmed
 from wattledger.jobs import Source, job, saved, step
+from wattledger.operators.cleaning import conform_schema
 from wattledger.operators.dedupe import union_distinct
 from wattledger.operators.joins import stack, upsert
 from wattledger.operators.voting import (
@@ -21,12 +22,15 @@ from wattledger.operators.voting import (
     majority,
     most_frequent,
     resolved_shares,
+    value_consistency,
     vote,
     votes_cast,
     winning_share,
 )
-from wattledger.plans import GENERATOR, PLACEHOLDER_UTILITIES, PLANT_YEAR, STATE_REMAINDER_PLANT
+from wattledger.plans import BOILER, GENERATOR, PLACEHOLDER_UTILITIES, PLANT_YEAR, STATE_REMAINDER_PLANT
+from wattledger.plans.operations.monthly import boiler_sheet
 from wattledger.plans.registry.generators import load_generators
+from wattledger.plans.registry.links import link_sheet
 from wattledger.plans.registry.plants import plant_reports
 
 PLANT_ATTRIBUTES = ("plant_name", "state", "city", "zip_code", "latitude", "longitude")
@@ -94,7 +98,19 @@ def harvest_plants(
         shares = resolved_shares(saved(spark, source, plant_votes), PLANT_ATTRIBUTES)
         require_empty(shares.where(F.col("resolved_share") < LEAST_RESOLVED_SHARE), "Plant reports are too inconsistent")
     plants = plant_votes(spark, source)
-    return plants if supplement is None else upsert(plants, supplement, ["plant_id"])
+    if supplement is None:
+        return plants
+    return upsert(plants, conform_schema(supplement, harvest_plants.table), ["plant_id"])
+
+
+@job(
+    "plant_id bigint, attribute string, value string, votes bigint, share double, is_consistent boolean",
+    key=["plant_id", "attribute", "value"],
+)
+def disputed_plant_values(spark: SparkSession, source: Source) -> DataFrame:
+    """List the competing values, with their votes, wherever a plant's own sheets disagree on its address."""
+    cells = plant_reports(spark, source).unpivot("plant_id", ["state", "city", "zip_code"], "attribute", "value")
+    return value_consistency(cells, ["plant_id", "attribute"], "value").where("share < 1")
 
 
 @job(
@@ -159,6 +175,21 @@ def harvest_generators(spark: SparkSession, source: Source) -> DataFrame:
     return generator_votes(spark, source)
 
 
+@job("plant_id bigint, boiler_id string, prime_mover string, first_year int, last_year int", key=BOILER)
+def harvest_boilers(spark: SparkSession, source: Source) -> DataFrame:
+    """Collect every boiler that is linked to a generator or burns a known fuel, and vote on what it drives."""
+    burning = boiler_sheet(spark, source).select(*BOILER, "report_year", "prime_mover").distinct()
+    linked = link_sheet(spark, source, "boiler").select(*BOILER, "report_year").dropna(subset=BOILER)
+    return vote(
+        stack([burning.replace(UNKNOWN, None, "prime_mover"), linked]),
+        BOILER,
+        ["prime_mover", "report_year"],
+        prime_mover=majority("prime_mover"),
+        first_year="min(report_year)",
+        last_year="max(report_year)",
+    )
+
+
 def _failure_shares(_spark: SparkSession, _source: Source, fields: DataFrame) -> dict[str, DataFrame]:
     shares = fields.groupBy("field_name").agg(*named(groups="count(*)", failed_share="count(error) / count(*)"))
     return {"plant_field_failures": shares}

@@ -7,8 +7,9 @@ from wattledger.errors import require_empty
 from wattledger.functions.dates import plausible_month
 from wattledger.functions.numbers import number, positive
 from wattledger.functions.text import clean_id, code, parse_flag, trimmed
-from wattledger.jobs import Source, job
+from wattledger.jobs import Source, job, saved
 from wattledger.operators.dedupe import by_priority, top_per_key
+from wattledger.operators.filling import fill_directional, fill_from_group
 from wattledger.operators.rules import decode, unknown_values
 from wattledger.plans import GENERATOR, GENERATOR_YEAR
 
@@ -86,3 +87,18 @@ def load_generators(spark: SparkSession, source: Source, *, strict: bool = False
         .transform(decode, rules, "energy_source", code("energy_source_2"), energy_source_2="clean_value")
         .transform(decode, rules, "energy_source", code("energy_source_3"), energy_source_3="clean_value")
     )
+
+
+@job("plant_id bigint, generator_id string, report_year int, technology string, fill_rule string", key=GENERATOR_YEAR)
+def fill_generator_technology(spark: SparkSession, source: Source) -> DataFrame:
+    """Fill the technology of generator-years that lack one, as all early ones do, naming the rule used.
+
+    A `design`, a prime mover with a main fuel, that only ever has one technology gives it. Otherwise
+    it is carried back from the generator's next year with the same design.
+    """
+    design = ["prime_mover", "energy_source_1"]
+    generators = saved(spark, source, load_generators).withColumnRenamed("technology", "reported")
+    designed = generators.withColumn("technology", F.when(F.concat(*design).isNotNull(), F.col("reported")))
+    filled = fill_from_group(designed, design, "technology").withColumn("technology", F.coalesce("reported", "technology"))
+    carried = fill_directional(filled, [*GENERATOR, *design], "report_year", "technology", "fill_rule", forward=False)
+    return carried.withColumn("fill_rule", F.expr("IF(fill_rule = 'reported' AND reported IS NULL, 'design', fill_rule)"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.functions.aggregates import strict_sum
-from wattledger.jobs import Job, Source, job, saved, saved_together, step
+from wattledger.jobs import Job, Source, job, saved_together, step
 from wattledger.operators.joins import attach, attach_annual, with_group_values
 from wattledger.operators.periods import Period
 from wattledger.operators.voting import majority, vote
@@ -15,7 +15,7 @@ from wattledger.plans.economics.costs import generator_marginal_cost
 from wattledger.plans.economics.performance import capacity_factors, generation, unit_heat_rates
 from wattledger.plans.filings.filers import filing_plant_view
 from wattledger.plans.operations.monthly import BOILER_FUEL, load_boiler_fuel, load_fuel_totals
-from wattledger.plans.operations.prices import fill_prices, fuel_costs, receipts_with_state_prices
+from wattledger.plans.operations.prices import fill_prices, fuel_costs, with_state_prices
 from wattledger.plans.operations.receipts import load_fuel_receipts
 from wattledger.plans.parts.ownership import plant_parts_list
 from wattledger.plans.registry.entities import harvest_generators, harvest_plants, harvest_utilities
@@ -133,9 +133,12 @@ class Analysis:
         return self._with_names(self._totals(self._run(load_fuel_totals), keys, *measures))
 
     def receipts(self) -> DataFrame:
-        deliveries = saved(self.spark, self.source, receipts_with_state_prices if self.state_prices else load_fuel_receipts)
+        deliveries = self._run(load_fuel_receipts)
+        if self.state_prices:
+            deliveries = with_state_prices(self.spark, self.source, deliveries)
         priced = fill_prices(deliveries, from_own_history=self.rolling_prices)
-        return self._with_names(self.period.clip(priced) if self.period.frequency == "raw" else fuel_costs(priced, self.period))
+        is_raw = self.period.frequency == "raw"
+        return self._with_names(self.period.clip(priced) if is_raw else fuel_costs(priced, self.period))
 
     def boiler_fuel(self) -> DataFrame:
         totals = self._totals(self._run(load_boiler_fuel), BOILER_FUEL, "fuel_units", "fuel_mmbtu")

@@ -5,14 +5,15 @@ Parquet. That cuts its lineage, survives the loss of any executor, lets each rea
 and gives the optimizer a measured size on which to choose between broadcast and shuffle joins.
 """
 
+import atexit
 import re
 import tempfile
-import threading
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
+from py4j.protocol import Py4JError
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,21 +21,31 @@ from wattledger.sources.folders import Folder
 
 CONCURRENT_ACTIONS = 8
 
-_run_names = [uuid.uuid4().hex]
-_local_folders: list[tempfile.TemporaryDirectory] = []
-_lock = threading.Lock()
+# For the process and then for each open `scratch_scope`, the folder that it made under each shared one.
+_run_folders: list[dict[str, Folder]] = [{}]
 
 
-def _run_folder(spark: SparkSession) -> str:
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if shared:
-        return f"{shared.rstrip('/')}/wattledger-{_run_names[-1]}"
+def _shared_folder(spark: SparkSession) -> str:
+    if named_by_cluster := spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
+        return named_by_cluster.rstrip("/")
     if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    with _lock:
-        if not _local_folders:
-            _local_folders.append(tempfile.TemporaryDirectory(prefix="wattledger-", ignore_cleanup_errors=True))
-    return f"file://{_local_folders[0].name}/wattledger-{_run_names[-1]}"
+    return f"file://{tempfile.gettempdir()}"
+
+
+def _run_folder(spark: SparkSession) -> str:
+    shared, made = _shared_folder(spark), _run_folders[-1]
+    if shared not in made:
+        made.setdefault(shared, Folder(spark, f"{shared}/wattledger-{uuid.uuid4().hex}"))
+    return made[shared].path
+
+
+@atexit.register
+def _delete_run_folders() -> None:
+    for folder in _run_folders.pop().values():
+        # Tidying up must not hide the outcome of the run, and the JVM may be gone by now.
+        with suppress(Py4JError, OSError):
+            folder.delete()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -51,20 +62,17 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Give the enclosed jobs a new scratch folder, and delete it afterwards.
+def scratch_scope() -> Iterator[None]:
+    """Delete the scratch tables of the enclosed jobs afterwards, rather than when the process ends.
 
-    Store or collect results inside the block, since they may read from that folder. The scope is
+    Store or collect results inside the block, since they may read from those tables. The scope is
     shared by all threads of the process.
     """
-    _run_names.append(uuid.uuid4().hex)
+    _run_folders.append({})
     try:
         yield
     finally:
-        try:
-            Folder(spark, _run_folder(spark)).delete()
-        finally:
-            _run_names.pop()
+        _delete_run_folders()
 
 
 def side_by_side[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

@@ -13,6 +13,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A full build compiles far more than the default 100 distinct stages.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # The JVM only interprets longer methods, so a wider stage runs faster split into small ones.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # The JVM's own case mapping is enough for codes, and spares each executor seconds of building ICU tables.
     "spark.sql.icu.caseMappings.enabled": "false",
     # Recording the Python call site of every expression dominates the time to build wide plans.

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.functions import ColumnOrName, as_column
+from wattledger.functions import ColumnOrName
 from wattledger.functions.text import tidy
 from wattledger.operators.joins import attach, stack
 from wattledger.operators.rules import decode
@@ -19,20 +19,18 @@ def text_lines(text: ColumnOrName) -> Column:
 
 
 def csv_fields(line: ColumnOrName) -> Column:
-    """Split a line at the commas outside double quotes. Fields keep their quotes until `unquoted`."""
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
-
-
-def unquoted(field: ColumnOrName) -> Column:
-    field = as_column(field)
-    return F.when(field.startswith('"'), F.regexp_replace(field, r'^"|"("?)', "$1")).otherwise(field)
+    """Split a line at the commas outside double quotes, and take the quotes off."""
+    return F.transform(
+        F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1),
+        lambda field: F.when(field.startswith('"'), F.regexp_replace(field, r'^"|"("?)', "$1")).otherwise(field),
+    )
 
 
 def _header_columns(lines: DataFrame, rules: DataFrame, rule_set: str, by: Sequence[str] = ()) -> DataFrame:
     """Give each name in each distinct `header` with its `position` and the `column_name` that it means."""
     headers = lines.select(*by, "header").distinct()
     names = headers.select("*", F.posexplode(csv_fields("header")).alias("position", "name"))
-    return decode(names.withColumn("name", tidy(unquoted("name"))), rules, rule_set, "name", column_name="clean_value")
+    return decode(names.withColumn("name", tidy("name")), rules, rule_set, "name", column_name="clean_value")
 
 
 def parse_lines(lines: DataFrame, rules: DataFrame, rule_set: str, columns: Sequence[str]) -> DataFrame:
@@ -44,7 +42,7 @@ def parse_lines(lines: DataFrame, rules: DataFrame, rule_set: str, columns: Sequ
         *(F.expr(f"min(position) FILTER (WHERE column_name = '{column}') AS {column}") for column in columns)
     )
     placed = attach(lines, places, ["header"]).withColumn("_fields", csv_fields("line"))
-    fields = placed.withColumns({column: unquoted(F.get("_fields", column)) for column in columns})
+    fields = placed.withColumns({column: F.get("_fields", column) for column in columns})
     return fields.drop("header", "line", "_fields")
 
 

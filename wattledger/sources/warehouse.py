@@ -102,13 +102,19 @@ class Warehouse:
         return [f"{self.root}/{path}" for path in written if path.rsplit("/", 1)[1] not in live]
 
     def replace(
-        self, table: TableSpec | str, df: DataFrame, *, partitions: Partitions | None = None, label: str = ""
+        self,
+        table: TableSpec | str,
+        df: DataFrame,
+        *,
+        partitions: Partitions | None = None,
+        label: str = "",
+        rebalance: bool = True,
     ) -> DataFrame:
         """Replace a table, or only its chosen partitions, and return the rows just written.
 
         A declared table is checked first: its columns and types before writing, and its key on
         the written files, so that `df` is computed only once. A chosen partition for which `df`
-        has no rows ends up empty.
+        has no rows ends up empty. Rows that already come grouped by partition need no `rebalance`.
         """
         if isinstance(table, str):
             table = TableSpec(table, df.schema.toNullable().toDDL())
@@ -117,7 +123,7 @@ class Warehouse:
             raise ValueError(f"{table.name} is partitioned by {table.partition_by}, not by {list(partitions)}")
         previous = self._commit(table.name)
         df = select_partitions(df, partitions or {}).select(*table.schema.names)
-        if table.partition_by:
+        if table.partition_by and rebalance:
             # Few files for small partitions, while a large partition is still spread over many tasks.
             df = df.hint("rebalance", *table.partition_by)
 

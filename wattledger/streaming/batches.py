@@ -29,7 +29,7 @@ def replay_table(warehouse: Warehouse, source: Source, table: str, arrival: str,
     label = source.fingerprint(spark, [table])
     if not warehouse.has(name, label):
         rows = source.read(spark, table).where(where)
-        files = max(REPLAY_BATCHES, rows.rdd.getNumPartitions())
+        files = REPLAY_BATCHES * max(rows.rdd.getNumPartitions(), 1)
         warehouse.replace(name, rows.repartitionByRange(files, arrival), label=label)
     (folder,) = warehouse.locations(name)
     return Inbox(folder, math.ceil(len(warehouse.read(name).inputFiles()) / REPLAY_BATCHES))
@@ -51,6 +51,12 @@ def drain(warehouse: Warehouse, stream: str, inbox: Inbox, table: str, apply: Ca
         query.stop()
 
 
+def log_batch(warehouse: Warehouse, table: TableSpec, rows: DataFrame, batch_id: int) -> DataFrame:
+    """Add rows to a table partitioned by `batch_id`. A repeated batch takes the place of its first try."""
+    rows = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")).select(*table.schema.names)
+    return warehouse.replace(table, rows, partitions={"batch_id": [batch_id]}, rebalance=False)
+
+
 def stored_or_empty(warehouse: Warehouse, table: TableSpec, partitions: Partitions | None = None) -> DataFrame:
     if warehouse.has(table.name):
         return warehouse.read(table.name, partitions)

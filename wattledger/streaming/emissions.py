@@ -15,7 +15,7 @@ from wattledger.schema import TableSpec
 from wattledger.scratch import side_by_side
 from wattledger.sources.raw import RAW_SCHEMAS, columns_of
 from wattledger.sources.warehouse import Warehouse
-from wattledger.streaming.batches import Inbox, drain, merge_partitions, replay_table, stored_or_empty
+from wattledger.streaming.batches import Inbox, drain, log_batch, merge_partitions, replay_table, stored_or_empty
 
 PLANT_DAY = ["monitor_plant_id", "op_date"]
 _AMOUNTS = columns_of("double", ("heat_mmbtu", *POLLUTANTS))
@@ -54,14 +54,12 @@ def apply_readings(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> Non
 
     The log is only ever added to, so a late reading costs a look at its own day and no rewrite.
     """
-    parsed = parse_readings(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    valid = parsed.where("reason IS NULL").withColumns({"op_date": F.col("day"), "quarter": F.trunc("day", "quarter")})
+    parsed = parse_readings(batch)
+    dated = parsed.withColumns({"op_date": F.col("day"), "quarter": F.trunc("day", "quarter")})
     logged, _ = side_by_side(
         warehouse.spark,
-        *(
-            partial(warehouse.replace, table, rows.select(*table.schema.names), partitions={"batch_id": [batch_id]})
-            for table, rows in ((READING_LOG, valid), (INVALID_READINGS, parsed.where("reason IS NOT NULL")))
-        ),
+        partial(log_batch, warehouse, READING_LOG, dated.where("reason IS NULL"), batch_id),
+        partial(log_batch, warehouse, INVALID_READINGS, parsed.where("reason IS NOT NULL"), batch_id),
     )
     first_day, last_day, quarters = logged.agg(F.min("op_date"), F.max("op_date"), F.collect_set("quarter")).first()
 

@@ -15,6 +15,7 @@ from wattledger.sources.warehouse import Warehouse
 from wattledger.streaming.batches import (
     Inbox,
     drain,
+    log_batch,
     merge_partitions,
     replay_table,
     stored_or_empty,
@@ -35,8 +36,7 @@ def apply_filings(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None
     identity = FILINGS_IN_FORCE.schema.names
     filings = attributable_filings(batch)
     checked = materialize(filings.select(*identity, xml_problem("content").alias("problem")), "checked_filings")
-    malformed = checked.where("problem IS NOT NULL").selectExpr("*", f"{batch_id}L AS batch_id")
-    warehouse.replace(MALFORMED_FILINGS, malformed, partitions={"batch_id": [batch_id]})
+    log_batch(warehouse, MALFORMED_FILINGS, checked.where("problem IS NOT NULL"), batch_id)
 
     arrivals = checked.where("problem IS NULL").select(*identity)
     years = touched_partitions(FILINGS_IN_FORCE, arrivals)
