@@ -34,7 +34,9 @@ def assert_same_rows(found: pa.Table, expected: pa.Table, key: Sequence[str] = (
             same = np.isclose(ours.to_numpy(), theirs.to_numpy(), rtol=1e-9, atol=1e-7, equal_nan=True)
             same &= ours.is_null().to_numpy() == theirs.is_null().to_numpy()
         else:
-            same = np.array([True] if ours.equals(theirs) else [a == b for a, b in zip(ours.to_pylist(), theirs.to_pylist())])
+            same = np.array(
+                [True] if ours.equals(theirs) else [a == b for a, b in zip(ours.to_pylist(), theirs.to_pylist())]
+            )
         wrong = np.flatnonzero(~same)
         assert not wrong.size, (
             f"{name} differs in {wrong.size} rows: {found.take(wrong[:1]).to_pylist()}, "

@@ -19,13 +19,19 @@ def test_other_number_readers(check):
 
 def test_finite_and_bounds(check):
     check(numbers.finite, {float("inf"): None, -float("inf"): None, 1.5: 1.5}, "double")
-    check(lambda raw: numbers.null_out_of_range(raw, 0, 4000), {-3.0: None, 0.0: 0.0, 4000.0: 4000.0, 6000.0: None}, "double")
+    check(
+        lambda raw: numbers.null_out_of_range(raw, 0, 4000),
+        {-3.0: None, 0.0: 0.0, 4000.0: 4000.0, 6000.0: None},
+        "double",
+    )
     check(lambda raw: numbers.null_out_of_range(raw, high=1), {-3.0: -3.0, 2.0: None}, "double")
 
 
 def test_dates_must_be_real_and_exactly_in_format(check):
     leap_day = date(2020, 2, 29)
-    check(dates.dashed_date, {"02-29-2020": leap_day, "02-29-2021": None, "2-29-2020": None, "2020-02-29": None, "": None})
+    check(
+        dates.dashed_date, {"02-29-2020": leap_day, "02-29-2021": None, "2-29-2020": None, "2020-02-29": None, "": None}
+    )
     check(dates.slashed_date, {" 2/29/2020 0:00": leap_day, "02/29/2020": leap_day, "2/29/20": None, "1/1/0000": None})
     check(dates.iso_date, {"2020-02-29": leap_day, "2020-2-29": None, "2020-02-29T00": None, "2020-02-29\n": None})
 

@@ -46,8 +46,14 @@ def test_padded_codes(check):
 
 def test_phone_needs_three_complete_parts(frame):
     # The numbers are made up for the test.
-    parts = frame("a string, b string, c string", [("555", " 010", "0199"), ("555", "10", "0199"), ("555", None, "0199")])
-    assert [row[0] for row in parts.select(text.assemble_phone("a", "b", "c")).collect()] == ["555-010-0199", None, None]
+    parts = frame(
+        "a string, b string, c string", [("555", " 010", "0199"), ("555", "10", "0199"), ("555", None, "0199")]
+    )
+    assert [row[0] for row in parts.select(text.assemble_phone("a", "b", "c")).collect()] == [
+        "555-010-0199",
+        None,
+        None,
+    ]
 
 
 def test_flags(check):

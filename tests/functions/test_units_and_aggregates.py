@@ -27,7 +27,9 @@ def test_scrambled_units_are_recovered_and_repairing_again_changes_nothing(frame
     rows += [("coal", 500.0, None), ("peat", 500.0, 500.0), (None, 1.0, 1.0)]
     once = repair_units("filed", "fuel", HEAT_CONTENT_REPAIRS)
     twice = repair_units(once, "fuel", HEAT_CONTENT_REPAIRS)
-    for truth, first, second in frame("fuel string, filed double, truth double", rows).select("truth", once, twice).collect():
+    for truth, first, second in frame(
+        "fuel string, filed double, truth double", rows
+    ).select("truth", once, twice).collect():
         assert first == second == pytest.approx(truth)
 
 
@@ -68,7 +70,9 @@ def test_jaro_winkler_agrees_with_duckdb(frame):
     pairs = [tuple("".join(chance.choices("abc ", k=chance.randint(1, 12))) for _ in "12") for _ in range(300)]
     scored = frame("a string, b string", [*pairs, ("martha", "marhta"), ("a", "")]).select("*", jaro_winkler("a", "b"))
     for first, second, score in scored.collect():
-        assert score == pytest.approx(duckdb.sql(f"SELECT jaro_winkler_similarity('{first}', '{second}')").fetchall()[0][0])
+        assert score == pytest.approx(
+            duckdb.sql(f"SELECT jaro_winkler_similarity('{first}', '{second}')").fetchall()[0][0]
+        )
 
 
 def test_closeness_halves_with_each_scale_beyond_the_offset(check):

@@ -13,11 +13,17 @@ from wattledger.schema import Field
 
 SHARES = ReportedShares("reported", weight="capacity")
 AMOUNTS = st.integers(-50, 200).map(float)
-GROUPS = st.tuples(AMOUNTS, st.lists(st.tuples(st.none() | AMOUNTS, st.none() | st.integers(1, 9)), min_size=1, max_size=4))
+GROUPS = st.tuples(
+    AMOUNTS, st.lists(st.tuples(st.none() | AMOUNTS, st.none() | st.integers(1, 9)), min_size=1, max_size=4)
+)
 
 
 def split(frame, groups: list, part) -> list[list[float]]:
-    rows = [(group, place, total, *member) for group, (total, members) in enumerate(groups) for place, member in enumerate(members)]
+    rows = [
+        (group, place, total, *member)
+        for group, (total, members) in enumerate(groups)
+        for place, member in enumerate(members)
+    ]
     members = frame("k int, place int, total double, reported double, capacity double", rows)
     found = rows_of(with_group_values(members, ["k"], **SHARES.group_values()).select("k", "place", part("total")))
     return [[value for key, _, value in found if key == group] for group in range(len(groups))]
@@ -44,12 +50,16 @@ def test_silent_members_never_get_a_negative_floored_share(frame):
 @settings(max_examples=5, deadline=None, database=None, derandomize=True)
 @given(groups=st.lists(GROUPS, min_size=30, max_size=40))
 def test_the_exact_split_conserves_every_total(frame, groups):
-    assert [sum(parts) for parts in split(frame, groups, SHARES.exact_part)] == pytest.approx([total for total, _ in groups])
+    assert [sum(parts) for parts in split(frame, groups, SHARES.exact_part)] == pytest.approx(
+        [total for total, _ in groups]
+    )
 
 
 def test_only_a_lone_january_or_december_is_spread(frame):
     reported = {"january": {1: 24}, "december": {12: -12, 3: 0}, "june": {6: 24}, "twice": {1: 12, 12: 12}}
-    rows = [(name, date(2020, month, 1), values.get(month)) for name, values in reported.items() for month in range(1, 13)]
+    rows = [
+        (name, date(2020, month, 1), values.get(month)) for name, values in reported.items() for month in range(1, 13)
+    ]
     spread = spread_annual(frame("k string, report_date date, x double", rows), ["k"], "x")
     assert rows_of(spread.where("was_spread").groupBy("k", "x").count()) == [("december", -1, 12), ("january", 2, 12)]
 
@@ -75,9 +85,16 @@ def test_orphans_follow_from_column_rules_and_spare_incomplete_keys(frame):
 
 
 def test_row_counts_exactly_on_the_margin_pass(frame):
-    profile = frame("year int, column_name string, row_count bigint", [(1, "a", 100), (2, "a", 105), (3, "a", 100), (4, "a", 106)])
+    profile = frame(
+        "year int, column_name string, row_count bigint", [(1, "a", 100), (2, "a", 105), (3, "a", 100), (4, "a", 106)]
+    )
     assert [row[3] for row in rows_of(validation.check_row_counts(profile, "year", 0.05))] == [None, True, True, False]
-    assert [row[3] for row in rows_of(validation.check_row_counts(profile, "year", 0, {1: 100, 4: 106}))] == [True, False, False, True]
+    assert [row[3] for row in rows_of(validation.check_row_counts(profile, "year", 0, {1: 100, 4: 106}))] == [
+        True,
+        False,
+        False,
+        True,
+    ]
 
 
 def test_frequency_ratio(frame):

@@ -30,7 +30,9 @@ def test_bad_steps_are_refused_when_they_are_made(make_step):
 
 
 def test_steps_run_in_order_and_skip_absent_columns(frame):
-    raw = frame("`Plant Name` string, `Net (kWh)` double, name_note string, id int", [("A", 2000, "x", 1), ("B", 0, "y", 2)])
+    raw = frame(
+        "`Plant Name` string, `Net (kWh)` double, name_note string, id int", [("A", 2000, "x", 1), ("B", 0, "y", 2)]
+    )
     steps = [
         cleaning.TidyColumns(rename={"id": "plant_id"}, drop="_note$", first=["plant_id"]),
         cleaning.EachColumn(["plant_name", "owner_name"], F.lower),
@@ -49,7 +51,9 @@ def test_a_row_is_dropped_only_if_every_judged_column_is_invalid(frame, choice):
 
 
 def test_conform_schema(frame):
-    table = TableSpec("t", "id bigint, mw double, kind string, ok boolean, day date", fields=[Field("kind", allowed=["a"])])
+    table = TableSpec(
+        "t", "id bigint, mw double, kind string, ok boolean, day date", fields=[Field("kind", allowed=["a"])]
+    )
     raw = frame("ok string, id string, mw double, kind string, extra int", [("true", "7.0", float("nan"), "b", 1)])
     conformed = cleaning.conform_schema(raw, table)
     table.require_columns(conformed)
@@ -69,7 +73,13 @@ def test_rules_repair_ignore_and_report_codes(frame):
     raw = frame("fuel string", [("NGAS",), ("NONE",), ("ZZ",), ("ZZ",), (None,)])
     decoded = rules.decode(raw, table, "fuel", "fuel", fuel="clean_value", kind="label")
     assert rows_of(decoded) == [(None, None)] * 4 + [("NG", "gas")]
-    assert rows_of(rules.apply_fixes(raw, table, "fuel", "fuel", "fuel")) == [(None,), (None,), ("NG",), ("ZZ",), ("ZZ",)]
+    assert rows_of(rules.apply_fixes(raw, table, "fuel", "fuel", "fuel")) == [
+        (None,),
+        (None,),
+        ("NG",),
+        ("ZZ",),
+        ("ZZ",),
+    ]
     assert rows_of(rules.unknown_values(raw, table, {"fuel": ["fuel"]})) == [("fuel", "ZZ", 2)]
 
 

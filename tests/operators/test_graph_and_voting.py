@@ -19,7 +19,11 @@ def test_components_of_a_long_chain_a_hub_and_loops(frame):
 @pytest.mark.parametrize("links_per_row", [256, 12])
 def test_groups_are_numbered_alike_however_large_the_scope(frame, links_per_row):
     chance = random.Random(1)
-    links = [(plant, str(chance.randrange(size)), str(chance.randrange(size))) for plant, size in enumerate([6, 10, 80]) for _ in range(size)]
+    links = [
+        (plant, str(chance.randrange(size)), str(chance.randrange(size)))
+        for plant, size in enumerate([6, 10, 80])
+        for _ in range(size)
+    ]
     smallest = smallest_reachable([((plant, 0, member), (plant, 1, partner)) for plant, member, partner in links])
     leaders = sorted(set(smallest.values()))
     expected = {
@@ -27,12 +31,16 @@ def test_groups_are_numbered_alike_however_large_the_scope(frame, links_per_row)
         for plant, member, _ in links
     }
     df = frame("plant int, generator string, boiler string", links)
-    assert rows_of(number_linked_groups(df, ["plant"], "generator", "boiler", "unit", links_per_row)) == sorted(expected)
+    assert rows_of(
+        number_linked_groups(df, ["plant"], "generator", "boiler", "unit", links_per_row)
+    ) == sorted(expected)
 
 
 def test_each_voting_rule(frame):
     ballots = {"clear": "aaaaaaaabb", "borderline": "aaaaaaabbb", "tied": "bbaa", "silent": [None]}
-    reports = frame("k string, v string", [(name, value) for name, values in ballots.items() for value in [*values, None]])
+    reports = frame(
+        "k string, v string", [(name, value) for name, values in ballots.items() for value in [*values, None]]
+    )
     found = voting.vote(
         reports,
         ["k"],

@@ -13,7 +13,10 @@ from wattledger.operators.voting import most_frequent
 
 @pytest.fixture
 def monthly(frame):
-    return frame("id int, report_date date, mwh int", [(1, date(2019, 2, 1), 1), (1, date(2019, 3, 1), 2), (1, date(2020, 11, 1), 3)])
+    return frame(
+        "id int, report_date date, mwh int",
+        [(1, date(2019, 2, 1), 1), (1, date(2019, 3, 1), 2), (1, date(2020, 11, 1), 3)],
+    )
 
 
 @pytest.fixture
@@ -82,13 +85,17 @@ def test_crosswalk_falls_back_but_never_guesses(frame):
 
 
 def test_upsert_never_erases_and_can_be_repeated(frame):
-    base, updates = frame("id int, name string", [(1, "a"), (2, "b")]), frame("id int, name string", [(1, None), (2, "c"), (3, "d")])
+    base, updates = frame("id int, name string", [(1, "a"), (2, "b")]), frame(
+        "id int, name string", [(1, None), (2, "c"), (3, "d")]
+    )
     once = joins.upsert(base, updates, ["id"])
     assert rows_of(once) == rows_of(joins.upsert(once, updates, ["id"])) == [(1, "a"), (2, "c"), (3, "d")]
 
 
 def test_choosing_rows_by_priority_and_completeness(frame):
-    rows = frame("id int, kind string, a int, b int", [(1, "odd", 1, 1), (1, "early", 1, None), (1, "final", None, None)])
+    rows = frame(
+        "id int, kind string, a int, b int", [(1, "odd", 1, 1), (1, "early", 1, None), (1, "final", None, None)]
+    )
     by_kind = dedupe.top_per_key(rows, ["id"], dedupe.by_priority("kind", ["final", "early"]))
     assert by_kind.first().kind == "final"
     assert dedupe.top_per_key(rows, ["id"], dedupe.by_completeness(["a", "b"])).first().kind == "odd"
@@ -96,7 +103,11 @@ def test_choosing_rows_by_priority_and_completeness(frame):
 
 
 def test_set_operations_on_keys(frame):
-    tables = [frame("id int, a int", [(1, 1), (2, None)]), frame("id int", [(2,), (3,), (None,)]), frame("a int", [(5,)])]
+    tables = [
+        frame("id int, a int", [(1, 1), (2, None)]),
+        frame("id int", [(2,), (3,), (None,)]),
+        frame("a int", [(5,)]),
+    ]
     assert rows_of(dedupe.union_distinct(tables, ["id"])) == [(1,), (2,), (3,)]
     assert rows_of(dedupe.intersect_keys(tables[:2], ["id"])) == [(2,)]
 

@@ -16,7 +16,9 @@ pytestmark = pytest.mark.usefixtures("many_blocks")
 @pytest.fixture(scope="module")
 def skewed_rows() -> list[tuple]:
     chance = random.Random(0)
-    return [(chance.choice(["hot"] * 8 + ["a", None]), place, chance.choice([None] * 12 + [1, 2])) for place in range(300)]
+    return [
+        (chance.choice(["hot"] * 8 + ["a", None]), place, chance.choice([None] * 12 + [1, 2])) for place in range(300)
+    ]
 
 
 def test_scan_agrees_with_a_plain_window_when_groups_span_blocks(frame, skewed_rows):
@@ -29,7 +31,9 @@ def test_scan_agrees_with_a_plain_window_when_groups_span_blocks(frame, skewed_r
         F.last("x", True).over(in_order.rowsBetween(Window.unboundedPreceding, -1)),
         F.first("x", True).over(in_order.rowsBetween(1, Window.unboundedFollowing)),
     )
-    found = scan_in_order(df, ["k"], ["place"], running={"r": "x"}, total={"t": "x"}, before={"b": "x"}, after={"a": "x"})
+    found = scan_in_order(
+        df, ["k"], ["place"], running={"r": "x"}, total={"t": "x"}, before={"b": "x"}, after={"a": "x"}
+    )
     assert rows_of(found) == rows_of(expected)
 
 

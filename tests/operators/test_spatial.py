@@ -37,7 +37,9 @@ def test_unusable_shapes_are_named(frame):
 
 @pytest.mark.parametrize("tile", [0.7, 1.0, 50.0])
 def test_overlapping_squares_split_into_pieces(frame, tile):
-    layer = frame(LAYER, [(1, shape([square(0, 0, 2)])), (2, shape([square(1, 1, 2)[::-1]])), (3, shape([square(1, 1, 1)]))])
+    layer = frame(
+        LAYER, [(1, shape([square(0, 0, 2)])), (2, shape([square(1, 1, 2)[::-1]])), (3, shape([square(1, 1, 1)]))]
+    )
     assert areas(spatial.split_overlaps(layer, "id", tile)) == pytest.approx({(1,): 3, (1, 2, 3): 1, (2,): 3})
 
 
@@ -45,7 +47,10 @@ def test_crossing_edges_give_exact_areas_at_any_size(frame):
     chance, rows, expected = random.Random(0), [], {}
     for pair, radius in enumerate([3.0, 1.0, 0.001]):
         x, y = -10.0 * pair, -5.0
-        star = [(x + radius * chance.uniform(0.3, 1) * math.cos(step / 3), y + radius * math.sin(step / 3)) for step in range(18)]
+        star = [
+            (x + radius * chance.uniform(0.3, 1) * math.cos(step / 3), y + radius * math.sin(step / 3))
+            for step in range(18)
+        ]
         triangle = [(x - radius, y - radius / 3), (x + radius, y - radius), (x + radius / 5, y + radius)]
         rows += [(2 * pair, shape([star])), (2 * pair + 1, shape([triangle]))]
         expected[2 * pair, 2 * pair + 1] = clipped_area(star, triangle)
@@ -56,7 +61,9 @@ def test_crossing_edges_give_exact_areas_at_any_size(frame):
 def test_a_hole_counts_only_where_another_member_fills_it(frame):
     shapes = [shape([square(0, 0, 4), square(1, 1, 2)]), shape([square(1, 1, 1)]), shape([square(3, 3, 2)]), None]
     members = frame("region string, id int", [("ring", 0), ("all", 0), ("all", 1), ("all", 2), ("all", 3), ("void", 3)])
-    regions = spatial.dissolve_regions(members, ["region"], spatial.feature_pieces(frame(LAYER, enumerate(shapes)), "id"), "id")
+    regions = spatial.dissolve_regions(
+        members, ["region"], spatial.feature_pieces(frame(LAYER, enumerate(shapes)), "id"), "id"
+    )
     assert rows_of(regions) == [("all", 16, 0, 0, 5, 5), ("ring", 12, 0, 0, 4, 4)]
 
 
@@ -74,7 +81,9 @@ def test_each_kind_of_overlay(frame, how, pairs):
     first = frame(LAYER, [(1, shape([square(0, 0, 2)]))])
     second = frame(LAYER, [(7, shape([square(1, 1, 4)]))]).withColumnRenamed("id", "zone")
     measures = {(1, 7): (1, 1 / 4, 1 / 16), (1, None): (3, 3 / 4, None), (None, 7): (15, None, 15 / 16)}
-    assert rows_of(spatial.overlay_layers(first, "id", second, "zone", how)) == [(*pair, *measures[pair]) for pair in pairs]
+    assert rows_of(spatial.overlay_layers(first, "id", second, "zone", how)) == [
+        (*pair, *measures[pair]) for pair in pairs
+    ]
 
 
 def test_points_in_holes_islands_and_overlaps(frame):

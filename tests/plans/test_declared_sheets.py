@@ -14,7 +14,9 @@ def clean_sheet(spark, frame, small):
     def clean(name: str, *rows: dict):
         cells = {"state", "authority_code", "regions"}.union(*rows) - {"utility_id"}
         columns = "row_id bigint, utility_id bigint, report_year int, " + ", ".join(f"{cell} string" for cell in cells)
-        raw = frame(columns, [{"row_id": place, "utility_id": 1, "report_year": 2020, **row} for place, row in enumerate(rows)])
+        raw = frame(
+            columns, [{"row_id": place, "utility_id": 1, "report_year": 2020, **row} for place, row in enumerate(rows)]
+        )
         return clean_program_sheet(raw, PROGRAM_SHEETS[name], small.rules(spark))
 
     return clean
@@ -23,12 +25,20 @@ def clean_sheet(spark, frame, small):
 @pytest.fixture
 def clean_both_eras(spark, frame, small):
     def clean(name: str, rows: list[dict], facts: list[tuple] = ()):
-        subject, key = SCHEDULES[name].subject, {"filer_id": 1, "report_year": 2020, "report_period": 12, "supplement": 0}
+        subject, key = SCHEDULES[name].subject, {
+            "filer_id": 1,
+            "report_year": 2020,
+            "report_period": 12,
+            "supplement": 0,
+        }
         columns = [f"{column} int" for column in ("row_id", "row_no", *key)]
         columns += [f"{column} string" for column in set().union(*rows) - set(key)]
-        legacy = frame(", ".join(columns), [{"row_id": place, "row_no": place, **key, **row} for place, row in enumerate(rows)])
+        legacy = frame(
+            ", ".join(columns), [{"row_id": place, "row_no": place, **key, **row} for place, row in enumerate(rows)]
+        )
         xml = frame(
-            f"filer_id int, report_year int, start_date date, end_date date, {subject} string, concept string, value string",
+            f"""filer_id int, report_year int, start_date date, end_date date, {subject} string, concept string,
+            value string""",
             [(1, 2021, None, date(2021, month, 31), *fact) for month, *fact in facts],
         )
         return clean_schedule(name, legacy, xml, small.rules(spark))
@@ -44,15 +54,27 @@ def test_every_program_sheet_has_a_unique_key(clean_sheet, name):
 
 
 def test_nested_classes(clean_sheet):
-    cleaned = clean_sheet("net_metering", {"other_pv_capacity_mw": "1.5", "industrial_other_capacity_mw": "2", "current_type": " DC"})
+    cleaned = clean_sheet(
+        "net_metering", {"other_pv_capacity_mw": "1.5", "industrial_other_capacity_mw": "2", "current_type": " DC"}
+    )
     found = cleaned.select("customer_class", "technology", "capacity_mw", "current_type").dropna()
     assert cleaned.count() == 25 and rows_of(found) == [("industrial", "other", 2, "DC"), ("other", "pv", 1.5, "DC")]
 
 
 def test_types_follow_from_column_names(clean_sheet):
-    row = {"regions": "plns & lkp", "residential_efficiency_cost_k": "2.5", "is_verified": "y", "has_time_programs": "?"}
+    row = {
+        "regions": "plns & lkp",
+        "residential_efficiency_cost_k": "2.5",
+        "is_verified": "y",
+        "has_time_programs": "?",
+    }
     found = clean_sheet("demand_side_management", row).where("customer_class = 'residential'").first()
-    assert (found.regions, found.efficiency_cost_usd, found.is_verified, found.has_time_programs) == ("LAKEPOOL_PLAINS", 2500, True, None)
+    assert (found.regions, found.efficiency_cost_usd, found.is_verified, found.has_time_programs) == (
+        "LAKEPOOL_PLAINS",
+        2500,
+        True,
+        None,
+    )
     assert clean_sheet("mergers", {"merger_date": "7/1/2020"}).first().merger_date == date(2020, 7, 1)
 
 
@@ -66,13 +88,29 @@ def test_every_schedule_keeps_annual_records_of_both_eras(clean_both_eras, name)
 
 
 def test_hydro_units_years_and_kinds(clean_both_eras):
-    row = {"plant_name": "Dam", "net_kwh": "2000", "capex_per_kw": "3", "opex_per_kwh": ".5", "year_built": "1776", "construction_kind": "Open Air"}
-    found = clean_both_eras("hydro", [row]).select("net_mwh", "capex_per_mw", "opex_per_mwh", "year_built", "construction_kind")
+    row = {
+        "plant_name": "Dam",
+        "net_kwh": "2000",
+        "capex_per_kw": "3",
+        "opex_per_kwh": ".5",
+        "year_built": "1776",
+        "construction_kind": "Open Air",
+    }
+    found = clean_both_eras("hydro", [row]).select(
+        "net_mwh", "capex_per_mw", "opex_per_mwh", "year_built", "construction_kind"
+    )
     assert rows_of(found) == [(2, 3000, 500, None, "outdoor")]
 
 
 def test_last_years_earnings_fill_and_check_the_starting_balance(clean_both_eras):
-    lines = [("own previous year", "1", "5"), ("own current year", None, "9"), ("subsidiary previous year", "1", "2"), ("subsidiary current year", "3", "4")]
-    cleaned = clean_both_eras("retained_earnings", [dict(zip(["earnings_type", "start_balance", "end_balance"], line)) for line in lines])
+    lines = [
+        ("own previous year", "1", "5"),
+        ("own current year", None, "9"),
+        ("subsidiary previous year", "1", "2"),
+        ("subsidiary current year", "3", "4"),
+    ]
+    cleaned = clean_both_eras(
+        "retained_earnings", [dict(zip(["earnings_type", "start_balance", "end_balance"], line)) for line in lines]
+    )
     found = cleaned.select("earnings_type", "start_balance", "end_balance", "start_agrees")
     assert rows_of(found) == [("own", 5, 9, None), ("subsidiary", 3, 4, False)]

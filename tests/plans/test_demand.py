@@ -9,7 +9,12 @@ from tests.comparing import rows_of
 from tests.plain_screening import plain_flags
 from wattledger.plans.demand.hourly import DemandFix, load_hourly_demand
 from wattledger.plans.demand.imputation import backtest_imputation, impute_hourly_demand
-from wattledger.plans.demand.screening import demand_coverage, demand_flag_summary, flag_single_deltas, screen_hourly_demand
+from wattledger.plans.demand.screening import (
+    demand_coverage,
+    demand_flag_summary,
+    flag_single_deltas,
+    screen_hourly_demand,
+)
 from wattledger.plans.demand.states import apportion_demand, estimate_state_demand
 from wattledger.plans.territories.counties import respondent_counties
 from wattledger.plans.utilities.sales import load_retail_sales
@@ -27,7 +32,9 @@ def screened(spark, dataset) -> pd.DataFrame:
 
 
 def test_flags_agree_with_a_plain_loop(spark, dataset, screened):
-    expected = [flag for _, series in screened.groupby("respondent_id") for flag in plain_flags(series["demand_mwh"].to_numpy())]
+    expected = [
+        flag for _, series in screened.groupby("respondent_id") for flag in plain_flags(series["demand_mwh"].to_numpy())
+    ]
     assert list(screened["flag"]) == expected
     assert screened["clean_mwh"].equals(screened["demand_mwh"].where(screened["flag"].isna()))
     before_regions = [None if flag == "ANOMALOUS_REGION" else flag for flag in expected]
@@ -71,7 +78,9 @@ def test_imputation_fills_exactly_the_gaps_of_usable_years_plausibly(spark, data
 def test_hidden_values_are_recovered(spark, medium, warehouse):
     trials = in_order(backtest_imputation(spark, medium, warehouse=warehouse))
     imputed = in_order(impute_hourly_demand(spark, medium))
-    echoes = imputed.loc[imputed["is_imputed"], HOUR].assign(utc_time=lambda gaps: gaps["utc_time"] + pd.Timedelta(hours=173))
+    echoes = imputed.loc[imputed["is_imputed"], HOUR].assign(
+        utc_time=lambda gaps: gaps["utc_time"] + pd.Timedelta(hours=173)
+    )
     hidden = imputed[~imputed["is_imputed"]].merge(echoes)
     assert len(trials) >= 500 and list(trials["actual_mwh"]) == list(hidden["demand_mwh"])
     assert 0 < trials["relative_error"].abs().mean() <= 0.03
@@ -81,7 +90,9 @@ def test_hidden_values_are_recovered(spark, medium, warehouse):
 def test_state_estimates_conserve_demand_and_meet_sales(spark, medium, warehouse):
     states = estimate_state_demand(spark, medium, warehouse=warehouse).toArrow().to_pandas()
     served = respondent_counties(spark, medium).where("population > 0").toArrow().to_pandas()
-    demand = in_order(impute_hourly_demand(spark, medium)).merge(served[["respondent_id", "report_year"]].drop_duplicates())
+    demand = in_order(impute_hourly_demand(spark, medium)).merge(
+        served[["respondent_id", "report_year"]].drop_duplicates()
+    )
     assert np.allclose(states.groupby("utc_time")["demand_mwh"].sum(), demand.groupby("utc_time")["demand_mwh"].sum())
 
     covered = served.merge(demand[["respondent_id", "report_year"]].drop_duplicates())[["state", "report_year"]]
@@ -91,29 +102,49 @@ def test_state_estimates_conserve_demand_and_meet_sales(spark, medium, warehouse
 
     lines = spark.read.text(warehouse.locations("state_demand_csv")).where("value NOT LIKE 'state,%'")
     assert lines.where(lines.value.rlike(r"^\w+,\d{8}T\d\d,\d+\.\d,(\d+\.\d)?$")).count() == len(states)
-    assert warehouse.read("sparse_demand_years").count() == demand_coverage(spark, medium).where("NOT is_usable").count()
+    assert warehouse.read(
+        "sparse_demand_years"
+    ).count() == demand_coverage(spark, medium).where("NOT is_usable").count()
 
 
 def test_shared_counties_can_be_divided(frame):
     noon = datetime(2020, 1, 1, 12)
-    demand = frame("respondent_id int, report_year int, utc_time timestamp_ntz, demand_mwh double", [(1, 2020, noon, 60), (2, 2020, noon, 10)])
+    demand = frame(
+        "respondent_id int, report_year int, utc_time timestamp_ntz, demand_mwh double",
+        [(1, 2020, noon, 60), (2, 2020, noon, 10)],
+    )
     counties = frame(
         "respondent_id int, report_year int, county_fips string, state string, population bigint",
         [(1, 2020, "own", "XA", 100), (1, 2020, "shared", "XB", 100), (2, 2020, "shared", "XB", 100)],
     )
     sales = frame("state string, report_year int, sales_mwh double", [("XA", 2020, 80)])
-    full, divided = (rows_of(apportion_demand(demand, counties, sales, divide).drop("utc_time")) for divide in (False, True))
+    full, divided = (
+        rows_of(apportion_demand(demand, counties, sales, divide).drop("utc_time")) for divide in (False, True)
+    )
     assert full == [("XA", 1, 30, 80), ("XB", 2, 40, None)]
     assert divided == [("XA", 1, 40, 80), ("XB", 2, 30, None)]
 
 
 def test_fixes_apply_to_their_own_respondent_and_years(spark, made_up, warehouse):
     def day(respondent: int, year: int, zone: str, date: str = "1/1/{}") -> dict:
-        return {"respondent_id": respondent, "report_year": year, "plan_date": date.format(year), "zone_code": zone, "hour01": -5}
-
-    source = made_up(demand_days=[day(1, 2020, "xxx"), day(1, 2021, "PDT"), day(2, 2020, "XXX"), day(2, 2021, "EST", "2/30/{}")])
+        return {
+            "respondent_id": respondent,
+            "report_year": year,
+            "plan_date": date.format(year),
+            "zone_code": zone,
+            "hour01": -5,
+        }
+
+    source = made_up(
+        demand_days=[day(1, 2020, "xxx"), day(1, 2021, "PDT"), day(2, 2020, "XXX"), day(2, 2021, "EST", "2/30/{}")]
+    )
     fixes = [DemandFix(1, zone_code="EST", wrong_zone="XXX"), DemandFix(1, years=[2021], negate=True)]
-    hours = load_hourly_demand(spark, source, fixes=fixes, warehouse=warehouse).dropna().select("utc_time", "demand_mwh")
+    hours = (
+        load_hourly_demand(spark, source, fixes=fixes, warehouse=warehouse).dropna().select("utc_time", "demand_mwh")
+    )
     assert rows_of(hours) == [(datetime(2020, 1, 1, 5), -5), (datetime(2021, 1, 1, 8), 5)]
-    assert rows_of(warehouse.read("quarantined_demand_days").select("row_id", "reason")) == [(2, "no_offset"), (3, "no_date")]
+    assert rows_of(warehouse.read("quarantined_demand_days").select("row_id", "reason")) == [
+        (2, "no_offset"),
+        (3, "no_date"),
+    ]
     assert rows_of(warehouse.read("demand_years_with_missing_days").select("days_missing")) == [(364,), (365,)]

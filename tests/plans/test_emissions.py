@@ -7,13 +7,23 @@ from wattledger.plans.emissions.hourly import POLLUTANTS, load_hourly_emissions,
 
 
 def reading(state: str, date: str, load: float, **others) -> dict:
-    return {"monitor_plant_id": 1, "stack_id": "1", "state": state, "op_date": date, "op_hour": 0, "gross_load_mw": load, **others}
+    return {
+        "monitor_plant_id": 1,
+        "stack_id": "1",
+        "state": state,
+        "op_date": date,
+        "op_hour": 0,
+        "gross_load_mw": load,
+        **others,
+    }
 
 
 def test_a_reload_replaces_only_its_own_partitions_and_rejects_are_explained(spark, made_up, warehouse):
     registry = {
         "assign_plant_timezones": [{"plant_id": 1, "utc_offset": -6}],
-        "generator_links": [{"sheet": "crosswalk", "monitor_plant_id": 1, "stack_id": "02", "plant_id": plant} for plant in (1, 5)],
+        "generator_links": [
+            {"sheet": "crosswalk", "monitor_plant_id": 1, "stack_id": "02", "plant_id": plant} for plant in (1, 5)
+        ],
     }
     first = [reading("XA", "01-01-2020", 1), reading("xa", "01-01-2021", 2), reading("XB", "01-02-2021", 3000)]
     rejected = [

@@ -28,7 +28,10 @@ def _to_length(vectors: np.ndarray, length: float) -> np.ndarray:
 
 def all_pair_matches(records: pd.DataFrame) -> dict[tuple, tuple]:
     """Find each record's best match in each other year by comparing every pair of dense vectors."""
-    grams = [Counter(name[at : at + size] for size in range(2, 11) for at in range(len(name) - size + 1)) for name in records["plant_name"]]
+    grams = [
+        Counter(name[at : at + size] for size in range(2, 11) for at in range(len(name) - size + 1))
+        for name in records["plant_name"]
+    ]
     holders = Counter(gram for counts in grams for gram in counts)
     rarity = pd.Series({gram: math.log((1 + len(records)) / (1 + held)) + 1 for gram, held in holders.items()})
     amounts = records[["capacity_mw", *(f"{fuel}_share" for fuel in FUELS)]].fillna(0)
@@ -36,7 +39,7 @@ def all_pair_matches(records: pd.DataFrame) -> dict[tuple, tuple]:
     weights = {"plant_kind": 2.0, "construction_kind": 1.0, "year_built": 1.0, "filer_id": 1.0}
     blocks = [
         _to_length((pd.DataFrame(grams).fillna(0) * rarity).to_numpy(), 2),
-        *(weight * pd.get_dummies(records[column], dummy_na=True).to_numpy() for column, weight in weights.items()),
+        *(weight * pd.get_dummies(records[column].astype(str)).to_numpy() for column, weight in weights.items()),
         amounts[:, :1],
         _to_length(amounts[:, 1:], 1),
     ]
@@ -120,7 +123,9 @@ def test_labels_overrule_predictions_which_are_mostly_right(spark, medium, wareh
     assert links.where(broken).isEmpty()
     assert warehouse.read("link_training_quality").first().f1 > 0.7
     assert rows_of(link_filings_to_plant_parts(spark, Source(medium.folder))) == rows_of(links)
-    assert score_link_consistency(spark, medium, links=links).count() >= score_link_consistency(spark, medium, strict=True).count()
+    assert score_link_consistency(spark, medium, links=links).count() >= score_link_consistency(
+        spark, medium, strict=True
+    ).count()
 
 
 def test_the_matcher_is_right_about_records_that_it_never_saw(spark, medium):

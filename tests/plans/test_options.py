@@ -49,19 +49,27 @@ def test_marginal_cost_by_year_within_a_date_range(spark, medium):
 def test_marginal_cost_can_cover_generators_that_do_not_report(spark, small):
     reported = load_generator_output(spark, small).count()
     allocated = generator_marginal_cost(spark, small, allocated=True)
-    assert allocated.count() > reported and totals(allocated) == pytest.approx(totals(allocate_to_generators(spark, small)))
-    assert generator_marginal_cost(spark, small, all_generators=True).count() >= 12 * load_generators(spark, small).count()
+    assert allocated.count() > reported and totals(allocated) == pytest.approx(
+        totals(allocate_to_generators(spark, small))
+    )
+    assert generator_marginal_cost(
+        spark, small, all_generators=True
+    ).count() >= 12 * load_generators(spark, small).count()
 
 
 def test_the_distinct_parts_list(spark, small):
-    canonical = plant_parts_list(spark, small).join(canonical_plant_parts(spark, small).where("is_canonical"), "part_id", "semi")
+    canonical = plant_parts_list(spark, small).join(
+        canonical_plant_parts(spark, small).where("is_canonical"), "part_id", "semi"
+    )
     key = plant_parts_list.table.key
     expected = rows_of(canonical.where("NOT ownership_duplicate").select(*key))
     assert rows_of(plant_parts_list(spark, small, distinct=True).select(*key)) == expected
 
 
 def test_wobbling_coordinates_get_a_second_vote_and_a_supplement_wins(spark, made_up, frame):
-    reports = [{"plant_id": 1, "report_year": 2020, "latitude": degrees, "city": "Old"} for degrees in (30.25, 30.15, 30.21)]
+    reports = [
+        {"plant_id": 1, "report_year": 2020, "latitude": degrees, "city": "Old"} for degrees in (30.25, 30.15, 30.21)
+    ]
     source = made_up(plant_filings=reports, generator_filings=[], monthly_sheets=[], fuel_receipts=[])
     supplement = frame("plant_id bigint, city string, latitude double", [(1, "New", None), (2, None, 5.0)])
     plants = harvest_plants(spark, source, supplement=supplement, strict=True)
@@ -126,7 +134,10 @@ def test_drift_fails_on_request(spark, made_up):
     ("name", "options"),
     [
         ("check_quantile_bounds", {"cases": [QuantileCase("NG", 50, 0.8, 1.2), QuantileCase("PEAT", 50, 0, 0)]}),
-        ("harvest_with_conflicts", {"rules": dict.fromkeys(["utility_id", "plant_name", "state"], FieldRule(most_frequent, "-"))}),
+        (
+            "harvest_with_conflicts",
+            {"rules": dict.fromkeys(["utility_id", "plant_name", "state"], FieldRule(most_frequent, "-"))},
+        ),
     ],
 )
 def test_strict_checks_pass_where_nothing_is_wrong(spark, small, name, options):

@@ -89,7 +89,9 @@ def test_converted_archives_are_replaced_only_on_request(spark, rough, warehouse
     assert rows_of(warehouse.read("legacy_steam").select("schedule", "report_year").distinct()) == [("steam", 2015)]
 
 
-@pytest.mark.parametrize("settings", [{"datasets": ["weather"]}, {"datasets": []}, {"datasets": ["demand"], "years": [2015]}])
+@pytest.mark.parametrize(
+    "settings", [{"datasets": ["weather"]}, {"datasets": []}, {"datasets": ["demand"], "years": [2015]}]
+)
 def test_unknown_datasets_and_years_are_refused(settings):
     with pytest.raises(ValueError):
         BuildSettings(**settings)
@@ -111,7 +113,9 @@ def test_a_stopped_build_resumes_without_rewriting_finished_tables(spark, small,
     resumed = rows_of(build_warehouse(spark, small.folder, settings=settings, warehouse=warehouse))
     assert resumed == rows_of(build_warehouse(spark, small.folder, settings=settings))
     assert [warehouse.superseded(name) for name, _ in resumed] == [[]] * 4
-    assert rows_of(build_warehouse(spark, small.folder, settings=settings, warehouse=warehouse, revision="2")) == resumed
+    assert rows_of(
+        build_warehouse(spark, small.folder, settings=settings, warehouse=warehouse, revision="2")
+    ) == resumed
     assert all(warehouse.superseded(name) for name, _ in resumed)
 
 
@@ -130,11 +134,15 @@ def test_views_keep_to_their_date_range_and_frequency(spark, small, tmp_path_fac
     analysis = Analysis(spark, small, place, period=Period(frequency, "2019-01-01", "2019-12-01"), state_prices=True)
     assert len(analysis.publish()) == len(ENTITY_VIEWS + OPERATIONS_VIEWS)
     for view in OPERATIONS_VIEWS:
-        dates = spark.sql(f"SELECT count(DISTINCT report_date), collect_set(year(report_date)) FROM report_{view}").first()
+        dates = spark.sql(
+            f"SELECT count(DISTINCT report_date), collect_set(year(report_date)) FROM report_{view}"
+        ).first()
         assert tuple(dates) == (1 if frequency == "annual" else 12, [2019])
     assert rows_of(spark.sql("SELECT DISTINCT report_year FROM report_generators")) == [(2019,)]
     assert analysis.warehouse.superseded("load_fuel_totals") == []
-    assert spark.read.csv(analysis.export_csv("ownership"), header=True).count() == spark.table("report_ownership").count() > 0
+    assert spark.read.csv(
+        analysis.export_csv("ownership"), header=True
+    ).count() == spark.table("report_ownership").count() > 0
 
 
 def test_every_analysis_can_be_published(spark, small):

@@ -29,7 +29,9 @@ def test_grid_shares_agree_with_clipping_each_county(spark, medium, signed_rings
     expected = {}
     for county, rings in signed_rings.items():
         whole = sum(sign * area(ring) for sign, ring in rings)
-        xs, ys = ([math.floor(value) for value in axis] for axis in zip(*(point for _, ring in rings for point in ring)))
+        xs, ys = (
+            [math.floor(value) for value in axis] for axis in zip(*(point for _, ring in rings for point in ring))
+        )
         for x in range(min(xs), max(xs) + 1):
             for y in range(min(ys), max(ys) + 1):
                 inside = sum(sign * clipped_area(ring, square(x, y, 1)) for sign, ring in rings)
@@ -45,7 +47,11 @@ def test_dissolved_areas_agree_with_scanning_across_the_shapes(spark, medium, si
         width = 0.0
         for y in (low + (high - low) * (line + 0.5) / lines for line in range(lines)):
             inside, last = set(), 0.0
-            crossed = ((a[0] + (b[0] - a[0]) * (y - a[1]) / (b[1] - a[1]), owner) for owner, a, b in edges if (a[1] > y) != (b[1] > y))
+            crossed = (
+                (a[0] + (b[0] - a[0]) * (y - a[1]) / (b[1] - a[1]), owner)
+                for owner, a, b in edges
+                if (a[1] > y) != (b[1] > y)
+            )
             for x, owner in sorted(crossed):
                 width, inside, last = width + (x - last) * bool(inside), inside ^ {owner}, x
         return width * (high - low) / lines
@@ -71,12 +77,25 @@ def test_authorities_need_not_be_limited_by_state(spark, made_up):
         load_service_territory=[(1, 2020, "61001", "XA"), (1, 2020, "65031", "XB")],
     )
     for limit, counties in ((True, 1), (False, 2)):
-        assert compile_territories(spark, source, limit_by_state=limit).where("entity_type = 'authority'").count() == counties
+        assert compile_territories(spark, source, limit_by_state=limit).where(
+            "entity_type = 'authority'"
+        ).count() == counties
 
 
 def test_repairs_can_skip_states_and_dissolve_false_authorities(spark, made_up):
-    links = [(1, 10, "XA", 2013), (1, 11, "XB", 2013), (1, 12, "XA", 2010), (2, 3, "XA", 2015), (3, 4, "XA", 2015), (4, 13, "XB", 2015)]
+    links = [
+        (1, 10, "XA", 2013),
+        (1, 11, "XB", 2013),
+        (1, 12, "XA", 2010),
+        (2, 3, "XA", 2015),
+        (3, 4, "XA", 2015),
+        (4, 13, "XB", 2015),
+    ]
     source = made_up(build_authority_links=links, code_rules=[("authority_repair", "1|2010", None, None, 2013.0)])
     repaired = repair_authority_links(spark, source, exclude_states=["XB"], remove_authorities=[3, 4])
     assert rows_of(repaired.where("report_year = 2010")) == [(1, 10, "XA", 2010, 2013)]
-    assert rows_of(repaired.where("report_year = 2015").select("authority_id", "utility_id")) == [(2, 3), (2, 4), (2, 13)]
+    assert rows_of(repaired.where("report_year = 2015").select("authority_id", "utility_id")) == [
+        (2, 3),
+        (2, 4),
+        (2, 13),
+    ]

@@ -54,7 +54,12 @@ def test_archives_are_read_whole_or_not_at_all(spark, made_up, warehouse):
     flat = b'UNITID,"Gload  (MW)",ignored,OP_DATE\r\n007,5.5,"a,b",01-02-2019\r\n\r\n\xe9\x85,n/a\r\n'
     long = b"op_hour\n" + b"7\n" * 12_000
     damaged = zipped({"good.csv": flat, "bad.csv": b"state\nXXXX\n"}).replace(b"XXXX", b"YYYY")
-    payloads = [zipped({"a.csv": flat, "readme.txt": b"x\ny", "in.zip": zipped({"b.csv": long})}), damaged, b"junk", None]
+    payloads = [
+        zipped({"a.csv": flat, "readme.txt": b"x\ny", "in.zip": zipped({"b.csv": long})}),
+        damaged,
+        b"junk",
+        None,
+    ]
     source = made_up(source_files=files("archive", *({"payload": payload} for payload in payloads)))
     rows = read_emission_archives(spark, source, warehouse=warehouse)
     found = rows.where("member_name != 'b.csv'").select("line_no", "stack_id", "gross_load_mw", "op_date", "state")
@@ -88,11 +93,22 @@ def test_the_latest_well_formed_filing_counts(spark, made_up, warehouse):
         <f:b contextRef="odd"><![CDATA[x<y]]>&#233;</f:b><f:c contextRef="nowhere">3</f:c><f:d contextRef="year"/>
         <!-- <f:e contextRef="year">4</f:e> --><group><f:g contextRef="year">5</f:g></group>"""
     contents = [filing('<f:old contextRef="year">0</f:old>'), filing(facts), filing(facts)[:-3], filing("a & b"), None]
-    source = made_up(source_files=files("filing", *({"filer_id": 1, "report_year": 2021, "content": text} for text in contents)))
-    found = extract_filing_facts(spark, source, warehouse=warehouse).select("file_id", "concept", "end_date", "plant_axis", "value")
+    source = made_up(
+        source_files=files("filing", *({"filer_id": 1, "report_year": 2021, "content": text} for text in contents))
+    )
+    found = extract_filing_facts(spark, source, warehouse=warehouse).select(
+        "file_id", "concept", "end_date", "plant_axis", "value"
+    )
     end = date(2021, 12, 31)
-    assert rows_of(found) == [(2, "a", end, None, "1"), (2, "a", end, None, "2"), (2, "b", None, " A & B", "x<yé"), (2, "d", end, None, None)]
-    assert [warehouse.read(name).count() for name in ("instant_facts", "duration_facts", "quarantined_filings")] == [1, 3, 3]
+    assert rows_of(found) == [
+        (2, "a", end, None, "1"),
+        (2, "a", end, None, "2"),
+        (2, "b", None, " A & B", "x<yé"),
+        (2, "d", end, None, None),
+    ]
+    assert [
+        warehouse.read(name).count() for name in ("instant_facts", "duration_facts", "quarantined_filings")
+    ] == [1, 3, 3]
 
 
 def test_folders_of_loose_files_stand_in_for_the_table(spark, small, tmp_path):
@@ -135,7 +151,9 @@ def test_series_lines_are_revised_whole_and_broken_ones_quarantined(spark, made_
         line("COST_BTU.PEAT-XA-98", "a", ["202101", 9]),
         f"[{line('COST_BTU.NG-XB-98', 'a', ['202101', 9])}]",
     ]
-    series = load_bulk_fuel_series(spark, made_up(source_files=files("series", {"content": "\r\n".join(lines)})), warehouse=warehouse)
+    series = load_bulk_fuel_series(
+        spark, made_up(source_files=files("series", {"content": "\r\n".join(lines)})), warehouse=warehouse
+    )
     found = series.select(F.month("report_date"), "cost_per_mmbtu", "received_mmbtu")
     assert rows_of(found) == [(1, 1e-7, None), (2, None, None), (3, 3.0, 4000.0)]
     quarantined = warehouse.read("quarantined_series").select("line_no", "reason")
@@ -144,7 +162,9 @@ def test_series_lines_are_revised_whole_and_broken_ones_quarantined(spark, made_
 
 def test_the_latest_valid_taxonomy_file_first_describes_a_concept(spark, made_up):
     def taxonomy(*balances: str) -> str:
-        return json.dumps([{"concepts": [{"name": "cash", "balance": side, "references": {"account": 7}}]} for side in balances])
+        return json.dumps(
+            [{"concepts": [{"name": "cash", "balance": side, "references": {"account": 7}}]} for side in balances]
+        )
 
     contents = [taxonomy("old"), taxonomy("debit", "credit"), taxonomy("cut", "off")[:-9]]
     source = made_up(source_files=files("taxonomy", *({"content": text} for text in contents)))

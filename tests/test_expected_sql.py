@@ -28,7 +28,9 @@ def results(request, spark):
     selected = {item.callspec.params.get("name") for item in request.session.items if hasattr(item, "callspec")}
     pool = ThreadPoolExecutor(4)
     running = {
-        name: pool.submit(lambda job: job(spark, source).toArrow(), JOBS[name]) for name in STATED_JOBS if name in selected
+        name: pool.submit(
+            lambda job: job(spark, source).toArrow(), JOBS[name]
+        ) for name in STATED_JOBS if name in selected
     }
     yield running, open_duckdb(source.folder)
     pool.shutdown(cancel_futures=True)
@@ -47,7 +49,9 @@ def test_other_jobs_give_no_rows_from_empty_tables(spark, empty, name):
 
 def test_receipts_match_their_sql_and_mine_keys_follow_the_mine(spark, dataset):
     receipts = load_fuel_receipts(spark, dataset).toArrow()
-    assert_same_rows(receipts.drop(["mine_id"]), expected_rows(open_duckdb(dataset.folder), "clean_receipts"), ["row_id"])
+    assert_same_rows(
+        receipts.drop(["mine_id"]), expected_rows(open_duckdb(dataset.folder), "clean_receipts"), ["row_id"]
+    )
     rows = receipts.to_pylist()
     assert all((row["mine_id"] is None) == (None in (row["mine_name"], row["mine_state"])) for row in rows)
     mines = {(row["mine_id"], tuple(map(row.get, MINE_COLUMNS))) for row in rows if row["mine_id"] is not None}

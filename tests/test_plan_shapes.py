@@ -56,7 +56,9 @@ def test_row_wise_jobs_do_not_shuffle(spark, small, plan_of, name):
     assert not re.search(r"\bExchange|Python", plan_of(JOBS[name](spark, small.folder)))
 
 
-@pytest.mark.parametrize("name", ["classify_respondents", "load_financial_statements", "assign_plant_timezones", "load_plants"])
+@pytest.mark.parametrize(
+    "name", ["classify_respondents", "load_financial_statements", "assign_plant_timezones", "load_plants"]
+)
 def test_joins_are_by_key_and_no_broadcast_is_forced(spark, small, configure, plan_of, name):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     assert not re.search("Cartesian|Broadcast", plan_of(JOBS[name](spark, small.folder)))

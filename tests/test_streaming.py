@@ -31,13 +31,17 @@ STREAMS = [
 
 
 @pytest.mark.parametrize("stream", STREAMS, ids=lambda stream: stream.name)
-def test_shuffled_and_repeated_deliveries_survive_a_stop_within_a_batch(spark, medium, warehouse, tmp_path, monkeypatch, stream):
+def test_shuffled_and_repeated_deliveries_survive_a_stop_within_a_batch(
+    spark, medium, warehouse, tmp_path, monkeypatch, stream
+):
     rows = pq.read_table(f"{medium.folder}/{stream.raw_table}.parquet")
     halves = np.array_split(np.random.default_rng(0).permutation(rows.num_rows), 2)
     (tmp_path / "inbox").mkdir()
     for place, part in enumerate([*halves, halves[0]]):
         pq.write_table(rows.take(part), tmp_path / "inbox" / f"{place}.parquet")
-    job, inbox, replace = getattr(stream.module, stream.name), Inbox(tmp_path / "inbox", files_per_batch=1), Warehouse.replace
+    job, inbox, replace = getattr(stream.module, stream.name), Inbox(
+        tmp_path / "inbox", files_per_batch=1
+    ), Warehouse.replace
 
     def stop_in_second_batch(self, table, df, **options):
         if table.name == stream.last_written and self.has(table.name):
@@ -56,7 +60,9 @@ def test_streamed_facts_equal_the_batch_extraction_and_a_second_run_adds_nothing
         filings.stream_filing_revisions(spark, rough, warehouse=warehouse)
     expected = extract_filing_facts(spark, rough, warehouse=warehouse)
     assert_same_rows(warehouse.read(filings.CURRENT_FACTS.name).toArrow(), expected.toArrow())
-    quarantines = (warehouse.read(name).select("file_id") for name in (filings.MALFORMED_FILINGS.name, "quarantined_filings"))
+    quarantines = (
+        warehouse.read(name).select("file_id") for name in (filings.MALFORMED_FILINGS.name, "quarantined_filings")
+    )
     assert rows_of(next(quarantines)) == rows_of(next(quarantines)) != []
 
 

@@ -11,6 +11,7 @@ from functools import cache
 from pathlib import Path
 
 from wattledger.jobs import Job
+from wattledger.schema import TableSpec
 
 _TRIMMED = r"nullif(nullif(nullif(regexp_replace(@, '^[\s\v]+|[\s\v]+$', '', 'g'), ''), '.'), 'nan')"
 TERMS = {
@@ -34,7 +35,8 @@ def all_jobs() -> dict[str, Job]:
     for package in ("plans", "streaming"):
         for module in pkgutil.walk_packages([str(_ROOT / package)], f"{__package__}.{package}."):
             members = vars(importlib.import_module(module.name)).values()
-            jobs |= {member.__name__: member for member in members if hasattr(member, "compute") and hasattr(member, "table")}
+            declared = (member for member in members if isinstance(getattr(member, "table", None), TableSpec))
+            jobs |= {member.table.name: member for member in declared}
     return dict(sorted(jobs.items()))
 
 

@@ -26,6 +26,11 @@ def plausible_month(year: ColumnOrName, month: ColumnOrName) -> Column:
     return month_start(null_out_of_range(year, *PLAUSIBLE_YEARS), month)
 
 
+def past_year(year: ColumnOrName, now: ColumnOrName) -> Column:
+    """Truncate a number to a year; null unless something can have been built then, by the year `now`."""
+    return null_out_of_range(as_column(year).try_cast("int"), PLAUSIBLE_YEARS[0], as_column(now))
+
+
 def year_start(year: ColumnOrName) -> Column:
     return F.make_date(year, F.lit(1), F.lit(1))
 

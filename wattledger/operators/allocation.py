@@ -87,4 +87,5 @@ def scale_to_owners(owned: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Give each row with a `fraction_owned` twice: `owned`, with its measures scaled, and `total`."""
     variants = "stack(2, 'owned', fraction_owned, 'total', 1D) AS (ownership_type, _fraction)"
     scaled = {measure: F.expr(f"{measure} * _fraction") for measure in measures}
-    return owned.selectExpr("*", variants).withColumns({**scaled, "fraction_owned": F.col("_fraction")}).drop("_fraction")
+    both = owned.selectExpr("*", variants).withColumns(scaled)
+    return both.drop("fraction_owned").withColumnRenamed("_fraction", "fraction_owned")

@@ -112,9 +112,8 @@ def flag_jumps(hours: pd.DataFrame, direction: int) -> None:
     Needs `ratio_spread`. The rows must be in order but need not be consecutive hours.
     """
     places = np.flatnonzero(_trusted(hours).notna())[::direction]
-    value, ratio, deviation, limit, ratio_spread = (
-        hours[column].to_numpy(float)[places] for column in ("value", "ratio", "deviation", "jump_limit", "ratio_spread")
-    )
+    measures = hours[["value", "ratio", "deviation", "jump_limit", "ratio_spread"]].to_numpy(float)
+    value, ratio, deviation, limit, ratio_spread = measures[places].T
 
     def jumps(this, kept):
         return (

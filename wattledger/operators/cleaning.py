@@ -160,13 +160,14 @@ def conform_schema(df: DataFrame, table: TableSpec) -> DataFrame:
     """Give a frame the declared columns. Absent, unreadable and disallowed values become null."""
     found = dict(df.dtypes)
     allowed = {declared.name: declared.allowed for declared in table.fields if declared.allowed}
+    readers = {"bigint": whole_number, "int": whole_number, "double": json_number}
     columns = []
     for column in table.schema:
         wanted = column.dataType.simpleString()
         if column.name not in found:
             value = F.lit(None)
         elif found[column.name] == "string":
-            value = {"bigint": whole_number, "int": whole_number, "double": json_number}.get(wanted, trimmed)(column.name)
+            value = readers.get(wanted, trimmed)(column.name)
         else:
             value = known_value(column.name, found[column.name])
         if column.name in allowed:

@@ -124,7 +124,7 @@ def impute_low_rank(
         raise ValueError(f"The method is one of {list(LOW_RANK_METHODS)}, not {method!r}")
     series = hours.groupBy(key, year).agg(F.expr("(ln(min(value)) + ln(max(value))) / 2 AS _level"))
     cohorts = series.groupBy(year).agg(F.ceil(F.count("*") / series_per_cohort).alias("_cohorts"))
-    dealt = attach(series, cohorts, [year]).selectExpr(key, year, "_level", f"pmod(xxhash64({key}), _cohorts) AS _cohort")
+    dealt = attach(series, cohorts, [year]).withColumn("_cohort", F.pmod(F.xxhash64(key), "_cohorts")).drop("_cohorts")
     day_of_year = f"floor(local_hour / 24) - unix_date(make_date({year}, 1, 1))"
     block = F.expr(f"floor(({day_of_year} + {BLOCK_MARGIN_DAYS}) / {DAYS_PER_BLOCK})")
     placed = attach(hours, dealt, [key, year]).withColumn("_block", block)

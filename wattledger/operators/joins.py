@@ -49,7 +49,8 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_
     left, right = (attach(side, tiles, keys).fillna({"_tiles": 1}) for side in (left, right))
     left = left.withColumn("_tile", F.pmod(row, "_tiles")).drop("_tiles")
     right = right.withColumn("_tile", F.expr("explode(sequence(0, _tiles - 1))")).drop("_tiles")
-    return over_all_cores(left, *keys, "_tile").join(over_all_cores(right, *keys, "_tile"), [*keys, "_tile"]).drop("_tile")
+    tile = [*keys, "_tile"]
+    return over_all_cores(left, *tile).join(over_all_cores(right, *tile), tile).drop("_tile")
 
 
 def checked_join(

@@ -75,17 +75,19 @@ def train_matcher(
     examples = pairs.selectExpr(
         record, *features, f"double({is_match}) AS label", f"pmod(xxhash64({record}), {HOLD_OUT_EVERY}) = 0 AS held_out"
     )
-    counts = {(row.held_out, row.label): row["count"] for row in examples.groupBy("held_out", "label").count().collect()}
+    counts = {tuple(kind): rows for *kind, rows in examples.groupBy("held_out", "label").count().collect()}
     if len({label for _, label in counts}) < 2:
         return None
     # A fixed layout makes the optimizer add up the same numbers in the same order on every run.
     tasks = sum(counts.values()) // PAIRS_PER_TASK + 1
-    examples = materialize(examples.repartition(tasks, record).sortWithinPartitions(*examples.columns), "training_pairs")
+    laid_out = examples.repartition(tasks, record).sortWithinPartitions(*examples.columns)
+    examples = materialize(laid_out, "training_pairs")
     vectors = examples.withColumn("features", array_to_vector(F.array(*features)))
     if len(counts) < 4 or len(grid) == 1:
         return _fit(vectors, features, grid[0])
 
-    trials = side_by_side(pairs.sparkSession, *(partial(_fit, vectors.where("NOT held_out"), features, s) for s in grid))
+    fits = (partial(_fit, vectors.where("NOT held_out"), features, settings) for settings in grid)
+    trials = side_by_side(pairs.sparkSession, *fits)
     choices = examples.where("held_out").groupBy(record).agg(
         F.max("label").alias("has_match"),
         *(

@@ -92,4 +92,6 @@ def run_lengths(df: DataFrame, keys: Sequence[str], order: str, column: str) ->
     )
     starts = placed.where(~F.col("_previous").eqNullSafe(value))
     runs = scan_in_order(starts, keys, [order], after={"_next": "_position"})
-    return runs.selectExpr(*keys, column, f"{order} AS run_start", "coalesce(_next, _rows + 1) - _position AS run_length")
+    return runs.selectExpr(
+        *keys, column, f"{order} AS run_start", "coalesce(_next, _rows + 1) - _position AS run_length"
+    )

@@ -35,7 +35,9 @@ _ROLLING_TESTS = (
 )
 
 
-def screen_series(series: DataFrame, key: str, through: str = "regions", hours_per_task: int = HOURS_PER_TASK) -> DataFrame:
+def screen_series(
+    series: DataFrame, key: str, through: str = "regions", hours_per_task: int = HOURS_PER_TASK
+) -> DataFrame:
     """Put each series on a gapless hourly grid and run the tests up to one of the `STAGES`.
 
     `series` has one row per `key` and `hour`, a whole number, with its `value`. Other columns are
@@ -137,7 +139,9 @@ def _quantiles(hours: DataFrame, key: str, column: str, **shares: float) -> Data
     ranked = scan_in_order(counts, [key], [column], running={"_through": "count"}, total={"_all": "count"})
 
     def quantile(share: float) -> str:
-        low, high = (f"min({column}) FILTER (WHERE _through > {end}({share}D * (_all - 1)))" for end in ("floor", "ceil"))
+        low, high = (
+            f"min({column}) FILTER (WHERE _through > {end}({share}D * (_all - 1)))" for end in ("floor", "ceil")
+        )
         return f"{low} + ({high} - {low}) * ({share}D * (max(_all) - 1) % 1)"
 
     return ranked.groupBy(key).agg(*named(**{name: quantile(share) for name, share in shares.items()}))

@@ -143,7 +143,8 @@ def _candidates(profiles: DataFrame, layout: RecordLayout, threshold: float) ->
 def _profile_pairs(profiles: DataFrame, layout: RecordLayout, threshold: float) -> DataFrame:
     """Give the pairs `profile`, `other` that can reach the threshold, with their dot product, `shared`."""
     described = profiles.select("profile", F.struct("grams", "weights", *layout.categories).alias("a"))
-    pairs = _candidates(profiles, layout, threshold).join(described, "profile").join(described.toDF("other", "b"), "other")
+    candidates = _candidates(profiles, layout, threshold)
+    pairs = candidates.join(described, "profile").join(described.toDF("other", "b"), "other")
     names = F.pandas_udf(_name_cosines, "double")("a.grams", "a.weights", "b.grams", "b.weights")
     categories = (F.expr(f"IF(a.{name} <=> b.{name}, {weight**2}D, 0D)") for name, weight in layout.categories.items())
     shared = sum(categories, names * layout.name_weight**2)
@@ -169,7 +170,8 @@ def most_similar_by_period(
     records = materialize(records.select(record, *alike, *described_by), "records")
     hashes = _min_hashes(max(size * count for _, size, count in _bands(layout, threshold)))
     names = _name_vectors(records, layout).withColumn("hashes", hashes)
-    profiles = materialize(attach(records.select("profile", *described_by).distinct(), names, [layout.name]), "profiles")
+    profiles = records.select("profile", *described_by).distinct()
+    profiles = materialize(attach(profiles, names, [layout.name]), "profiles")
 
     # Records of one period with equal vectors have the same matches, so one stands for them all.
     size = sum((F.pow(amount, 2) for amount in layout.amounts), layout.own_size())
@@ -181,8 +183,11 @@ def most_similar_by_period(
         tiled_join(variants, partners, ["profile"], ROWS_PER_TILE)
         .withColumn("cosine", F.expr(f"({dot}) / sqrt(size * b.size)"))
         .where(f"{period} != b.{period} AND cosine >= {threshold - ROUNDING}")
-        .selectExpr("variant", f"b.{period} AS match_period", "b.variant AS match", "rint(cosine * 1e6) / 1e6 AS similarity")
+        .selectExpr(
+            "variant", f"b.{period} AS match_period", "b.variant AS match", "rint(cosine * 1e6) / 1e6 AS similarity"
+        )
     )
     best = top_per_key(scored, ["variant", "match_period"], F.desc("similarity"), "match")
-    matches = attach(attach(records, variants, alike), best.where(F.col("similarity") >= threshold), ["variant"], "inner")
+    represented = attach(records, variants, alike)
+    matches = attach(represented, best.where(F.col("similarity") >= threshold), ["variant"], "inner")
     return matches.select(record, "match_period", "match", "similarity")

@@ -101,13 +101,12 @@ def _ring_tiles(layer: DataFrame, feature: str, tile: float) -> DataFrame:
         )
     )
     # With every edge running upward, neighbours compute identical crossings for the border they share.
-    upward = """transform(
-        filter(edges, edge -> edge.y0 != edge.y1
-            AND tile_y BETWEEN floor(least(edge.y0, edge.y1) / {0}D) AND floor(greatest(edge.y0, edge.y1) / {0}D)),
-        edge -> IF(edge.y0 < edge.y1, edge, named_struct('x0', edge.x1, 'y0', edge.y1, 'x1', edge.x0, 'y1', edge.y0)))"""
+    in_row = f"tile_y BETWEEN floor(least(e.y0, e.y1) / {tile}D) AND floor(greatest(e.y0, e.y1) / {tile}D)"
+    upward = f"""transform(filter(edges, e -> e.y0 != e.y1 AND {in_row}),
+        e -> IF(e.y0 < e.y1, e, named_struct('x0', e.x1, 'y0', e.y1, 'x1', e.x0, 'y1', e.y0)))"""
     return (
         rings.selectExpr("*", f"{_tiles_between('min_y', 'max_y', tile)} AS tile_y")
-        .selectExpr("ring", "tile_y", "min_x", "max_x", f"{upward.format(tile)} AS edges")
+        .selectExpr("ring", "tile_y", "min_x", "max_x", f"{upward} AS edges")
         .selectExpr("*", f"{_tiles_between('min_x', 'max_x', tile)} AS tile_x")
         .selectExpr(
             "ring",
@@ -152,7 +151,9 @@ def split_overlaps(layer: DataFrame, feature: str, tile: float = 1.0) -> DataFra
             edge.y0 + (edge.y1 - edge.y0) * try_divide({side} - edge.x0, edge.x1 - edge.x0), edge.y0)"""
         for side in (left, right)
     ]
-    heights = edges.selectExpr("tile_x", "tile_y", f"explode(array(edge.y0, edge.y1, {', '.join(side_crossings)})) AS y")
+    heights = edges.selectExpr(
+        "tile_x", "tile_y", f"explode(array(edge.y0, edge.y1, {', '.join(side_crossings)})) AS y"
+    )
     slabs = (
         heights.selectExpr("tile_x", "tile_y", f"least(greatest(y, tile_y * {tile}D), (tile_y + 1) * {tile}D) AS low")
         .distinct()
@@ -185,7 +186,8 @@ def feature_pieces(layer: DataFrame, feature: str, tile: float = 1.0) -> DataFra
     """Give each feature its bounding box and each `piece` of `split_overlaps` that it covers, with its `area`."""
     boxes = layer.select(feature, *bounding_box(F.flatten(F.flatten("geometry"))))
     pieces = split_overlaps(layer, feature, tile)
-    return pieces.selectExpr(f"explode(members) AS {feature}", "xxhash64(members) AS piece", "area").join(boxes, feature)
+    covered = pieces.selectExpr(f"explode(members) AS {feature}", "xxhash64(members) AS piece", "area")
+    return covered.join(boxes, feature)
 
 
 def dissolve_regions(memberships: DataFrame, keys: Sequence[str], pieces: DataFrame, feature: str) -> DataFrame:
@@ -226,7 +228,10 @@ def overlay_layers(
     if how not in OVERLAY_MODES:
         raise ValueError(f"An overlay is one of {list(OVERLAY_MODES)}, not {how!r}")
     both = stack(
-        [first.selectExpr(f"{first_id} AS _first", "geometry"), second.selectExpr(f"{second_id} AS _second", "geometry")]
+        [
+            first.selectExpr(f"{first_id} AS _first", "geometry"),
+            second.selectExpr(f"{second_id} AS _second", "geometry"),
+        ]
     )
     both = materialize(both.selectExpr("struct(_first, _second) AS _id", "geometry"), "overlay_layers")
     shared = (

@@ -71,7 +71,8 @@ def constraint_violations(df: DataFrame, table: TableSpec) -> DataFrame:
     for field in table.fields:
         if field.unique:
             repeats = values.dropna(subset=[field.name]).groupBy(field.name).agg(F.expr("count(*) - 1 AS _surplus"))
-            counts.append(repeats.agg(F.array(finding(field.name, "unique", sum_or_zero("_surplus"))).alias("findings")))
+            surplus = finding(field.name, "unique", sum_or_zero("_surplus"))
+            counts.append(repeats.agg(F.array(surplus).alias("findings")))
     return stack(counts).select(F.inline("findings")).withColumn("passed", F.col("violations") == 0)
 
 
@@ -117,13 +118,9 @@ def missing_data_profile(df: DataFrame, by: Sequence[str], columns: Sequence[str
     types = dict(df.dtypes)
     gaps = df.select(*by, *(known_value(name, types[name]).isNull().cast("int").alias(name) for name in columns))
     cells = ", ".join(f"'{name}', coalesce(sum(`{name}`), 0)" for name in columns)
-    counts = gaps.groupBy(*by).agg(
-        *named(
-            row_count="count(*)",
-            sparse_rows=f"count_if(({' + '.join(f'`{name}`' for name in columns)}) / {len(columns)} > {SPARSE_ROW_SHARE})",
-            _missing=f"map({cells})",
-        )
-    )
+    is_sparse = sum(map(F.col, columns)) / len(columns) > SPARSE_ROW_SHARE
+    totals = named(row_count="count(*)", sparse_rows=F.count_if(is_sparse), _missing=f"map({cells})")
+    counts = gaps.groupBy(*by).agg(*totals)
     profile = counts.selectExpr(*by, "row_count", "sparse_rows", "explode(_missing) AS (column_name, missing_count)")
     return profile.withColumn("all_missing", F.expr("missing_count = row_count"))
 
@@ -239,7 +236,9 @@ def quantile_drift(
     return compared.withColumn("passed", F.expr(passed))
 
 
-def compare_totals(reported: DataFrame, allocated: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+def compare_totals(
+    reported: DataFrame, allocated: DataFrame, keys: Sequence[str], measures: Sequence[str]
+) -> DataFrame:
     """Give, per key and `measure`, the `reported` and `allocated` sums and the `ratio` between them."""
     sides = stack(
         side.selectExpr(*keys, *measures, f"{side is allocated} AS _allocated") for side in (reported, allocated)

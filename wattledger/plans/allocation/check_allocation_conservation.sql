@@ -2,7 +2,8 @@ WITH sides AS (
     SELECT plant_id, report_date, net_mwh, fuel_mmbtu, elec_mmbtu, true AS is_reported FROM load_fuel_totals
     UNION ALL SELECT plant_id, report_date, net_mwh, fuel_mmbtu, elec_mmbtu, false FROM allocate_to_generators
 ), cells AS (
-    SELECT *, unnest(['net_mwh', 'fuel_mmbtu', 'elec_mmbtu']) AS measure, unnest([net_mwh, fuel_mmbtu, elec_mmbtu]) AS amount
+    SELECT *, unnest(['net_mwh', 'fuel_mmbtu', 'elec_mmbtu']) AS measure,
+        unnest([net_mwh, fuel_mmbtu, elec_mmbtu]) AS amount
     FROM sides
 )
 SELECT plant_id, year(report_date)::INT AS report_year, measure,

@@ -43,7 +43,8 @@ def active_generator_fuels(spark: SparkSession, source: Source, *, period: Perio
     years = totals.select(F.year("report_date").alias("report_year"))
     months = period.spread(keep_matching(generators.where("prime_mover IS NOT NULL"), years, ["report_year"]))
     reported = period.totals(output, GENERATOR, "net_mwh").withColumnRenamed("net_mwh", "reported_mwh")
-    is_active = "status = 'existing' OR (status = 'retired' AND report_date <= retirement_date) OR reported_mwh IS NOT NULL"
+    is_active = """status = 'existing' OR (status = 'retired' AND report_date <= retirement_date)
+        OR reported_mwh IS NOT NULL"""
     months = months.join(reported, GENERATOR_MONTH, "left").withColumn("is_active", F.expr(is_active))
 
     signs_of_life = stack(
@@ -84,14 +85,18 @@ def reallocate_orphan_totals(spark: SparkSession, source: Source, *, period: Per
     # At this point a window holds one row for each prime mover.
     same_fuel = Window.partitionBy(*PLANT_MONTH, "energy_source")
     is_orphan, takes = F.col("is_orphan"), F.col("takers") > 0
-    all_takers = F.sum("takers").over(same_fuel)
-    share = share_by_weight("taker_capacity", F.sum("taker_capacity").over(same_fuel), F.try_divide("takers", all_takers))
+    all_takers, all_capacity = (F.sum(column).over(same_fuel) for column in ("takers", "taker_capacity"))
+    share = share_by_weight("taker_capacity", all_capacity, F.try_divide("takers", all_takers))
     received = {
         measure: add_known(measure, F.when(takes, F.sum(F.when(is_orphan, F.col(measure))).over(same_fuel) * share))
         for measure in ALLOCATED_MEASURES
     }
     settled = groups.withColumns(
-        {**received, "is_residual": is_orphan & (all_takers == 0), "receives": takes & F.bool_or(is_orphan).over(same_fuel)}
+        {
+            **received,
+            "is_residual": is_orphan & (all_takers == 0),
+            "receives": takes & F.bool_or(is_orphan).over(same_fuel),
+        }
     )
     return settled.where("is_residual OR receives OR (has_total AND NOT is_orphan)")
 

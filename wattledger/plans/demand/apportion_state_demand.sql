@@ -13,7 +13,8 @@ WITH weights AS (
 ), scales AS (
     SELECT state, report_year, sold / estimated AS scale
     FROM (SELECT state, report_year, sum(part) AS estimated FROM contributions GROUP BY ALL)
-    JOIN (SELECT state, report_year, sum(sales_mwh) AS sold FROM load_retail_sales GROUP BY ALL) USING (state, report_year)
+    JOIN (SELECT state, report_year, sum(sales_mwh) AS sold FROM load_retail_sales GROUP BY ALL)
+        USING (state, report_year)
     WHERE sold > 0 AND estimated > 0
 )
 SELECT state, utc_time, count(*) AS respondents, sum(part) AS demand_mwh, sum(part * scale) AS scaled_demand_mwh

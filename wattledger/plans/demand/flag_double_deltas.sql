@@ -6,6 +6,7 @@ WITH steps AS (
 )
 SELECT respondent_id, utc_time, report_year, demand_mwh,
     quantile_cont(rise, 0.75) OVER ten_days - quantile_cont(rise, 0.25) OVER ten_days AS step_spread,
-    CASE WHEN rise * fall > 0 AND least(abs(rise), abs(fall)) > 2 * step_spread THEN 'DOUBLE_DELTA' ELSE flag END AS flag
+    CASE WHEN rise * fall > 0 AND least(abs(rise), abs(fall)) > 2 * step_spread THEN 'DOUBLE_DELTA'
+        ELSE flag END AS flag
 FROM steps
 WINDOW ten_days AS (PARTITION BY respondent_id ORDER BY utc_time ROWS BETWEEN 120 PRECEDING AND 119 FOLLOWING)

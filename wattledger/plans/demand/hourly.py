@@ -74,7 +74,8 @@ def _claim_hours(days: DataFrame) -> DataFrame:
     # Bits 0 to 23 stand for the UTC day before the piece's own, and bits 24 to 47 for that day.
     whole_day = 2**24 - 1
     covered = F.expr(f"shiftleft({whole_day}L, start) & {whole_day << 24}")
-    earlier = Window.partitionBy("utc_day", "respondent_id").orderBy("row_id").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("utc_day", "respondent_id").orderBy("row_id")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     free = covered.bitwiseAND(F.bitwise_not(F.zeroifnull(F.bit_or(covered).over(earlier))))
     return pieces.withColumn("free", free).withColumn("claimed", F.expr("shiftright(free, start)"))
 
@@ -117,5 +118,7 @@ def localize_hourly_demand(spark: SparkSession, source: Source) -> DataFrame:
     """Show each hour of demand in local standard time and in local clock time, and convert the latter back."""
     zones = rule_set(source.rules(spark), "zone_code").selectExpr("clean_value AS timezone").distinct()
     hours = attach(load_hourly_demand(spark, source), zones.withColumn("zone", known_zone("timezone")), ["timezone"])
-    local = hours.withColumns({"standard_time": add_hours("utc_time", "utc_offset"), "clock_time": clock_time("utc_time", "zone")})
+    local = hours.withColumns(
+        {"standard_time": add_hours("utc_time", "utc_offset"), "clock_time": clock_time("utc_time", "zone")}
+    )
     return local.withColumn("round_trip_utc", clock_to_utc("clock_time", "zone"))

@@ -48,7 +48,9 @@ def sparse_year_report(spark: SparkSession, source: Source, _: DataFrame) -> dic
 def impute_hourly_demand(spark: SparkSession, source: Source, *, method: str = "tubal") -> DataFrame:
     """Fill missing and flagged hours from the daily patterns that the respondents of a year share."""
     filled = impute_low_rank(_usable_hours(spark, source), "respondent_id", "report_year", method)
-    return filled.withColumns({"utc_time": hour_time("hour"), "demand_mwh": F.col("estimate"), "is_imputed": F.isnull("value")})
+    return filled.withColumns(
+        {"utc_time": hour_time("hour"), "demand_mwh": F.col("estimate"), "is_imputed": F.isnull("value")}
+    )
 
 
 def _backtest_errors(_spark: SparkSession, _source: Source, trials: DataFrame) -> dict[str, DataFrame]:
@@ -63,10 +65,15 @@ def _backtest_errors(_spark: SparkSession, _source: Source, trials: DataFrame) -
 def backtest_imputation(spark: SparkSession, source: Source, *, method: str = "tubal") -> DataFrame:
     """Hide known values in runs that mirror the real gaps, impute them, and compare with the truth."""
     hours = _usable_hours(spark, source)
-    echoes = hours.where("value IS NULL").selectExpr("respondent_id", f"hour + {BACKTEST_SHIFT_HOURS} AS hour", "true AS is_hidden")
-    masked = hours.join(echoes, ["respondent_id", "hour"], "left").selectExpr(
-        *RESPONDENT_YEAR, "hour", "local_hour", "IF(is_hidden, NULL, value) AS value", "IF(is_hidden, value, NULL) AS actual_mwh"
+    echoes = hours.where("value IS NULL").selectExpr(
+        "respondent_id", f"hour + {BACKTEST_SHIFT_HOURS} AS hour", "true AS is_hidden"
+    )
+    masked = hours.join(echoes, ["respondent_id", "hour"], "left").withColumns(
+        {"value": F.expr("IF(is_hidden, NULL, value)"), "actual_mwh": F.expr("IF(is_hidden, value, NULL)")}
     )
-    trials = impute_low_rank(masked, "respondent_id", "report_year", method).where("actual_mwh IS NOT NULL")
+    filled = impute_low_rank(masked.drop("is_hidden"), "respondent_id", "report_year", method)
+    trials = filled.where("actual_mwh IS NOT NULL")
     error = F.expr("(estimate - actual_mwh) / actual_mwh")
-    return trials.withColumns({"utc_time": hour_time("hour"), "estimate_mwh": F.col("estimate"), "relative_error": error})
+    return trials.withColumns(
+        {"utc_time": hour_time("hour"), "estimate_mwh": F.col("estimate"), "relative_error": error}
+    )

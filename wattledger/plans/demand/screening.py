@@ -90,7 +90,9 @@ def demand_flag_summary(spark: SparkSession, source: Source) -> DataFrame:
     return summarize_flags(saved(spark, source, screen_hourly_demand))
 
 
-@job("respondent_id bigint, start_time timestamp_ntz, hours bigint, problem string", key=["respondent_id", "start_time"])
+@job(
+    "respondent_id bigint, start_time timestamp_ntz, hours bigint, problem string", key=["respondent_id", "start_time"]
+)
 def demand_outages(spark: SparkSession, source: Source) -> DataFrame:
     """List each run of consecutive hours that are `MISSING`, or that failed the same basic test."""
     problem = F.expr("IF(demand_mwh IS NULL, 'MISSING', flag)")
@@ -103,7 +105,8 @@ def coverage_of(hours: DataFrame) -> DataFrame:
     """Measure, for each respondent-year of screened hours, the span of its good hours and the gaps in it."""
     good_hour = F.expr("IF(clean_mwh IS NULL, NULL, hour)")
     earlier = Window.partitionBy(*RESPONDENT_YEAR).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    stepped = hours.select(*RESPONDENT_YEAR, *named(good_hour=good_hour, gap=good_hour - F.max(good_hour).over(earlier) - 1))
+    gap = good_hour - F.max(good_hour).over(earlier) - 1
+    stepped = hours.select(*RESPONDENT_YEAR, *named(good_hour=good_hour, gap=gap))
     years = stepped.groupBy(*RESPONDENT_YEAR).agg(
         *named(
             first_hour="min(good_hour)",

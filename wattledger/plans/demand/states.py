@@ -54,7 +54,8 @@ def _state_weights(demand: DataFrame, counties: DataFrame, sales: DataFrame, div
         .where("people > 0 AND everyone > 0")
         .selectExpr(*RESPONDENT_YEAR, "state", "annual_mwh", "people / everyone AS weight")
     )
-    estimated = with_group_values(materialize(weights, "state_weights"), STATE_YEAR, state_mwh="sum(annual_mwh * weight)")
+    weights = materialize(weights, "state_weights")
+    estimated = with_group_values(weights, STATE_YEAR, state_mwh="sum(annual_mwh * weight)")
     sold = sales.groupBy(*STATE_YEAR).agg(*sums("sales_mwh"))
     scale = "IF(sales_mwh > 0 AND state_mwh > 0, try_divide(sales_mwh, state_mwh), NULL) AS scale"
     return attach(estimated, sold, STATE_YEAR).selectExpr(*RESPONDENT_YEAR, "state", "weight", scale)
@@ -64,7 +65,8 @@ def apportion_demand(
     demand: DataFrame, counties: DataFrame, sales: DataFrame, divide_shared: bool = False, **aggregates: str
 ) -> DataFrame:
     """Split respondents' hourly demand over states by the population that they serve in each."""
-    weighted = demand.where("demand_mwh IS NOT NULL").join(_state_weights(demand, counties, sales, divide_shared), RESPONDENT_YEAR)
+    weights = _state_weights(demand, counties, sales, divide_shared)
+    weighted = demand.where("demand_mwh IS NOT NULL").join(weights, RESPONDENT_YEAR)
     return weighted.groupBy("state", "utc_time").agg(
         *named(
             respondents="count(*)",
@@ -98,7 +100,8 @@ def estimate_state_demand(
 ) -> DataFrame:
     """Estimate hourly demand by state: load, screen, impute, apportion by population and scale to sales.
 
-    Given a `warehouse`, store the estimates, a CSV export of them, and the respondent-years dropped.
+    Given a `warehouse`, store the estimates, the respondent-years dropped, and a CSV export with
+    hours written YYYYMMDDTHH.
     """
     demand, counties = saved_together(spark, source, impute_hourly_demand, respondent_counties)
     sales = load_retail_sales(spark, source)
@@ -110,7 +113,7 @@ def estimate_state_demand(
     warehouse.replace_all(sparse_year_report(spark, source, stored))
     export = stored.selectExpr(
         "state",
-        "format_string('%04d%02d%02dT%02d', year(utc_time), month(utc_time), day(utc_time), hour(utc_time)) AS utc_time",
+        "translate(left(string(utc_time), 13), ' -', 'T') AS utc_time",
         "try_cast(demand_mwh AS decimal(38, 1)) AS demand_mwh",
         "try_cast(scaled_demand_mwh AS decimal(38, 1)) AS scaled_demand_mwh",
     )

@@ -103,8 +103,8 @@ def combined_plant_cost(spark: SparkSession, source: Source) -> DataFrame:
     monthly, filed = side_by_side(
         spark, partial(generator_marginal_cost, spark, source), partial(saved, spark, source, load_steam_plants)
     )
-    operating = monthly.selectExpr(
-        "plant_id", "year(report_date) AS report_year", "total_fuel_cost AS fuel_cost", "net_mwh", "true AS is_operating"
+    operating = monthly.select(
+        "plant_id", "net_mwh", *named(report_year="year(report_date)", fuel_cost="total_fuel_cost", is_operating="true")
     )
     financial = attach(filed, plant_name_map(spark, source), FILED_PLANT, "inner").selectExpr(
         *PLANT_YEAR, "opex_total - coalesce(opex_fuel, 0) AS nonfuel_cost", "false AS is_operating"

@@ -42,7 +42,8 @@ def generator_calendar(spark: SparkSession, source: Source) -> DataFrame:
 
 
 @job(
-    "plant_id bigint, generator_id string, report_date date, net_mwh double, capacity_mw double, capacity_factor double",
+    """plant_id bigint, generator_id string, report_date date, net_mwh double, capacity_mw double,
+    capacity_factor double""",
     key=GENERATOR_MONTH,
 )
 def capacity_factors(

@@ -59,7 +59,8 @@ def stack_owner_shares(spark: SparkSession, source: Source) -> DataFrame:
     generators = saved(spark, source, load_generators).select(*GENERATOR_YEAR, "capacity_mw").dropna()
     stacks = build_stack_crosswalk(spark, source).select(*GENERATOR, F.concat_ws("|", *STACK).alias("pool"))
     pool = [*PLANT_YEAR, "pool"]
-    members = with_group_values(stack([generators, generators.join(stacks, GENERATOR)]), pool, pool_mw="sum(capacity_mw)")
+    members = stack([generators, generators.join(stacks, GENERATOR)])
+    members = with_group_values(members, pool, pool_mw="sum(capacity_mw)")
     owned = members.join(generator_owners(spark, source), GENERATOR_YEAR)
     return owned.groupBy(*pool, "owner_id").agg(*named(share="sum(fraction_owned * capacity_mw) / max(pool_mw)"))
 
@@ -84,7 +85,9 @@ def attribute_emissions_to_owners(spark: SparkSession, source: Source) -> DataFr
     "state string, pollutant string, percentile int, readings bigint, rate double",
     key=["state", "pollutant", "percentile"],
 )
-def approx_emission_quantiles(spark: SparkSession, source: Source, *, percentiles: Sequence[int] = (5, 50, 95)) -> DataFrame:
+def approx_emission_quantiles(
+    spark: SparkSession, source: Source, *, percentiles: Sequence[int] = (5, 50, 95)
+) -> DataFrame:
     """Estimate, by state, quantiles of emissions per MMBtu over all raw readings, weighted by heat input."""
     rates = ", ".join(f"'{pollutant}', try_divide({pollutant}, heat_mmbtu)" for pollutant in POLLUTANTS)
     readings = (
@@ -93,5 +96,7 @@ def approx_emission_quantiles(spark: SparkSession, source: Source, *, percentile
         .withColumn("state", code_or_unknown("state"))
         .selectExpr("state", "heat_mmbtu", f"stack({len(POLLUTANTS)}, {rates}) AS (pollutant, rate)")
     )
-    quantiles = approx_weighted_quantiles(readings, ["state", "pollutant"], "rate", "heat_mmbtu", percentiles, RANK_TOLERANCE)
+    quantiles = approx_weighted_quantiles(
+        readings, ["state", "pollutant"], "rate", "heat_mmbtu", percentiles, RANK_TOLERANCE
+    )
     return quantiles.withColumnsRenamed({"row_count": "readings", "quantile_value": "rate"})

@@ -61,7 +61,8 @@ def _placed_readings(spark: SparkSession, source: Source, years: Collection[int]
     readings = select_partitions(readings, {"report_year": years})
     mapped = crosswalk_ids(readings, link_sheet(spark, source, "crosswalk"), STACK, "plant_id", "monitor_plant_id")
     offsets = saved(spark, source, assign_plant_timezones).select("plant_id", "utc_offset")
-    reason = "coalesce(reason, CASE WHEN is_ambiguous THEN 'ambiguous_plant' WHEN utc_offset IS NULL THEN 'no_offset' END)"
+    reason = """CASE WHEN reason IS NOT NULL THEN reason
+        WHEN is_ambiguous THEN 'ambiguous_plant' WHEN utc_offset IS NULL THEN 'no_offset' END"""
     return attach(mapped, offsets, ["plant_id"]).withColumn("reason", F.expr(reason))
 
 
@@ -140,7 +141,8 @@ def scan_emission_partitions(
     plants = attach(burning.select("plant_id").distinct(), harvest_plants(spark, source), ["plant_id"])
     plants = materialize(plants.select("plant_id", "state"), "chosen_plants")
     states = plants.agg(F.collect_set("state")).first()[0]
-    return keep_matching(warehouse.read(HOURLY_EMISSIONS.name, {"report_year": [year], "state": states}), plants, ["plant_id"])
+    readings = warehouse.read(HOURLY_EMISSIONS.name, {"report_year": [year], "state": states})
+    return keep_matching(readings, plants, ["plant_id"])
 
 
 @step

@@ -103,7 +103,8 @@ def load_financial_statements(spark: SparkSession, source: Source) -> DataFrame:
     item = [*FILING_KEY, "item"]
     rows = mapped_legacy_rows(spark, source).where("item IS NOT NULL")
     legacy = top_per_key(rows, item, by_completeness(ACCOUNT_MEASURES), F.desc("row_id"))
-    xml = pivot_greatest(account_facts(spark, source).dropna(subset=["value"]), item, "measure", "value", ACCOUNT_MEASURES)
+    facts = account_facts(spark, source).where("value IS NOT NULL")
+    xml = pivot_greatest(facts, item, "measure", "value", ACCOUNT_MEASURES)
     eras = {"legacy": _with_amounts(legacy), "xml": xml}
     return stack(items.selectExpr(*item, *ACCOUNT_MEASURES, f"'{era}' AS era") for era, items in eras.items())
 
@@ -136,7 +137,8 @@ def attach_account_taxonomy(spark: SparkSession, source: Source) -> DataFrame:
 
     Credit items turn negative, and retirements count against their item.
     """
-    items = attach(load_financial_statements(spark, source), flatten_taxonomy(source.read(spark, "source_files")), ["item"])
+    taxonomy = flatten_taxonomy(source.read(spark, "source_files"))
+    items = attach(load_financial_statements(spark, source), taxonomy, ["item"])
     side = "IF(balance_side = 'credit', -1, 1)"
     direction = {measure: -1 if measure == "retirements" else 1 for measure in ACCOUNT_MEASURES}
     return items.withColumns({measure: F.expr(f"{measure} * {side} * {sign}") for measure, sign in direction.items()})
@@ -171,7 +173,8 @@ def reconcile_balances(spark: SparkSession, source: Source, *, strict: bool = Fa
     if strict:
         findings = materialize(findings, "balance_checks")
         for check, limit in TOLERATED_FAILURES.items():
-            require_share(findings.where(F.col("check_name") == check), ~F.col("passed"), limit, f"Too many {check} checks fail")
+            of_kind = findings.where(F.col("check_name") == check)
+            require_share(of_kind, ~F.col("passed"), limit, f"Too many {check} checks fail")
     return findings
 
 

@@ -3,7 +3,8 @@ WITH files AS (
     FROM source_files
     WHERE kind = 'taxonomy'
 ), taxonomy AS (
-    SELECT json_extract_string(concept, '$.name') AS item, json_extract_string(concept, '$.references.account') AS account,
+    SELECT json_extract_string(concept, '$.name') AS item,
+        json_extract_string(concept, '$.references.account') AS account,
         json_extract_string(concept, '$.balance') AS balance_side,
         CASE WHEN json_array_length(concept, '$.calculations') > 0 THEN 'calculated' ELSE 'reported' END AS value_type
     FROM (SELECT file_id, unnest(concepts) AS concept, generate_subscripts(concepts, 1) AS place FROM files)

@@ -4,7 +4,8 @@ WITH latest AS (
     QUALIFY row_number() OVER (
         PARTITION BY schedule, filer_id, report_year, report_period, supplement, row_no ORDER BY row_id DESC) = 1
 )
-SELECT concat_ws('_', schedule, report_year, report_period, filer_id, supplement, row_no) AS record_id, row_id, schedule,
+SELECT concat_ws('_', schedule, report_year, report_period, filer_id, supplement, row_no) AS record_id, row_id,
+    schedule,
     filer_id, report_year, report_period, supplement, row_no,
     CASE WHEN raw_value IS NULL THEN row_text ELSE clean_value END AS row_text,
     plant_kind, construction_kind, fuel_kind, fuel_unit,
@@ -15,4 +16,5 @@ SELECT concat_ws('_', schedule, report_year, report_period, filer_id, supplement
     ]), '^[\s\v*]*\.[\s\v*]*$', '0'), '[+-]?(\d+\.?\d*|\.\d+)') AS DOUBLE),
     mapped_utility_id, mapped_plant_id, label_level, label_generator
 FROM latest
-LEFT JOIN code_rules ON rule_set = 'patch' AND raw_value = concat_ws('|', schedule, filer_id, report_year, supplement, row_no)
+LEFT JOIN code_rules ON rule_set = 'patch' AND raw_value = concat_ws('|', schedule, filer_id, report_year, supplement,
+    row_no)

@@ -102,7 +102,11 @@ def filing_facts(
 
 
 def _fact_tables(
-    spark: SparkSession, source: Source, facts: DataFrame, years: Collection[int] | None = None, folder: str | None = None
+    spark: SparkSession,
+    source: Source,
+    facts: DataFrame,
+    years: Collection[int] | None = None,
+    folder: str | None = None,
 ) -> dict:
     filings = _filings(spark, source, years, folder)
     problems = filings.select("file_id", "path", *FILING_KEY, xml_problem("content").alias("problem"))
@@ -142,7 +146,9 @@ def fact_records(facts: DataFrame, axes: Sequence[str], texts: Sequence[str], me
     """Pivot facts into records shaped like legacy rows: one for each filer, year and set of axis members."""
     records = pivot_greatest(facts, [*FILING_KEY, *axes], "concept", "value", [*texts, *measures])
     identity = F.concat_ws("_", F.lit("xml"), "report_year", "filer_id", F.concat_ws("|", *axes))
-    return records.withColumns({"record_id": identity, "era": F.lit("xml"), **{name: number(name) for name in measures}})
+    return records.withColumns(
+        {"record_id": identity, "era": F.lit("xml"), **{name: number(name) for name in measures}}
+    )
 
 
 def unify_eras(legacy: DataFrame, xml: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -1,7 +1,8 @@
 -- Patterns stand in for an XML parser, so this holds only for filings laid out like the sample ones.
 WITH latest AS (
     SELECT * FROM source_files
-    WHERE kind = 'filing' AND filer_id IS NOT NULL AND report_year IS NOT NULL AND regexp_matches(content, '</xbrl>\s*$')
+    WHERE kind = 'filing' AND filer_id IS NOT NULL AND report_year IS NOT NULL
+        AND regexp_matches(content, '</xbrl>\s*$')
     QUALIFY row_number() OVER (PARTITION BY filer_id, report_year ORDER BY published_at DESC, file_id DESC) = 1
 ), contexts AS (
     SELECT file_id, regexp_extract(body, 'id="([^"]*)"', 1) AS context_id,
@@ -13,7 +14,8 @@ WITH latest AS (
 ), facts AS (
     SELECT filer_id, report_year, file_id, regexp_extract(body, '^<(?:\w+:)?(\w+)', 1) AS concept,
         regexp_extract(body, 'contextRef="([^"]*)"', 1) AS context_id,
-        replace(replace(replace(regexp_extract(body, '>([^<]*)', 1), '&lt;', '<'), '&gt;', '>'), '&amp;', '&') AS written
+        replace(replace(replace(regexp_extract(body, '>([^<]*)', 1), '&lt;', '<'), '&gt;', '>'), '&amp;', '&')
+            AS written
     FROM (SELECT *, unnest(regexp_extract_all(content, '<[\w:]+ contextRef="[^"]*"[^>]*>[^<]*')) AS body FROM latest)
 )
 SELECT DISTINCT filer_id, report_year, file_id, concept, start_date, end_date,

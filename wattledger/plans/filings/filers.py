@@ -27,7 +27,9 @@ HOURS_PER_YEAR = 8760
 
 
 @job("filer_id bigint, filer_name string, name_source string, utility_id bigint", key=["filer_id"])
-def build_filer_dimension(spark: SparkSession, source: Source, *, warehouse: Warehouse | str | None = None) -> DataFrame:
+def build_filer_dimension(
+    spark: SparkSession, source: Source, *, warehouse: Warehouse | str | None = None
+) -> DataFrame:
     """List every filer under its latest name, with a placeholder for those that never gave one.
 
     The last legacy report is the base, and names from XML filings are upserted into it. Given a
@@ -41,7 +43,8 @@ def build_filer_dimension(spark: SparkSession, source: Source, *, warehouse: War
         warehouse = Warehouse.of(spark, warehouse)
         base = warehouse.replace(LEGACY_FILERS, base)
 
-    latest_name = "max_by(value, struct(report_year, value)) FILTER (WHERE concept = 'filer_name' AND value IS NOT NULL)"
+    latest_name = """max_by(value, struct(report_year, value))
+        FILTER (WHERE concept = 'filer_name' AND value IS NOT NULL)"""
     updates = filing_facts(spark, source).groupBy("filer_id").agg(*named(filer_name=latest_name, new_name=latest_name))
     seen = union_distinct([source.read(spark, "schedule_rows").dropna(subset=LEGACY_KEY)], ["filer_id"])
     filers = upsert(upsert(seen, base, ["filer_id"]), updates, ["filer_id"])
@@ -62,7 +65,9 @@ def plant_name_map(spark: SparkSession, source: Source) -> DataFrame:
     needs_review boolean, review_rank bigint""",
     key=FILED_PLANT,
 )
-def build_plant_crosswalk(spark: SparkSession, source: Source, *, warehouse: Warehouse | str | None = None) -> DataFrame:
+def build_plant_crosswalk(
+    spark: SparkSession, source: Source, *, warehouse: Warehouse | str | None = None
+) -> DataFrame:
     """Map filed plant names to registry plants, and rank by size the names that someone should map.
 
     Given a `warehouse`, store the crosswalk and export that ranking as CSV.

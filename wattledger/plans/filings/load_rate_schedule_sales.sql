@@ -1,7 +1,8 @@
 WITH facts AS (
     SELECT *, coalesce(residential_rate, commercial_rate, industrial_rate, 'total') AS member
     FROM extract_filing_facts
-    WHERE concept IN ('rate_mwh', 'rate_revenue') AND list_count([residential_rate, commercial_rate, industrial_rate]) < 2
+    WHERE concept IN ('rate_mwh', 'rate_revenue')
+        AND list_count([residential_rate, commercial_rate, industrial_rate]) < 2
         AND start_date = make_date(report_year, 1, 1) AND end_date = make_date(report_year, 12, 31)
 )
 SELECT filer_id, report_year,

@@ -17,7 +17,8 @@ WITH cells AS (
     WHERE schedule = 'steam' AND report_period = 12
     UNION ALL
     SELECT concat_ws('_', 'xml', report_year, filer_id, plant_name), 'xml', filer_id, report_year, plant_name,
-        texts['plant_kind'], texts['construction_kind'], numbers['year_built'], numbers['capacity_mw'], numbers['net_kwh'],
+        texts['plant_kind'], texts['construction_kind'], numbers['year_built'], numbers['capacity_mw'],
+        numbers['net_kwh'],
         numbers['capex_land'], numbers['capex_structures'], numbers['capex_equipment'], numbers['opex_fuel'],
         numbers['opex_total'], NULL
     FROM pivoted

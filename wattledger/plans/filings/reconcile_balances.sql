@@ -7,7 +7,8 @@ WITH closings AS (
         start_balance + CASE WHEN item = 'cash' THEN change ELSE coalesce(additions, 0) - coalesce(retirements, 0) END
             AS computed
     FROM load_financial_statements
-    LEFT JOIN (SELECT filer_id, report_year, era, amount AS change FROM load_financial_statements WHERE item = 'cash_change')
+    LEFT JOIN (SELECT filer_id, report_year, era, amount AS change FROM load_financial_statements
+        WHERE item = 'cash_change')
         USING (filer_id, report_year, era)
     WHERE item = 'cash' OR additions IS NOT NULL OR retirements IS NOT NULL
     UNION ALL

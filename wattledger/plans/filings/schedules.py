@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions import named
-from wattledger.functions.dates import PLAUSIBLE_YEARS
-from wattledger.functions.numbers import is_close, null_out_of_range
+from wattledger.functions.dates import past_year
+from wattledger.functions.numbers import is_close
 from wattledger.functions.text import folded
 from wattledger.functions.units import KWH_TO_MWH, PER_KW_TO_PER_MW, PER_KWH_TO_PER_MWH
 from wattledger.operators.cleaning import ConvertUnits, DropInvalidRows, EachColumn, Step, apply_transforms
@@ -29,7 +29,15 @@ from wattledger.scratch import materialize, side_by_side
 from wattledger.sources.filings import FILING_KEY
 
 PLANT_FUNCTIONS = ("steam", "nuclear", "hydro", "other_production", "transmission", "distribution", "general")
-_HYDRO_COSTS = ("capex_land", "capex_structures", "capex_dams", "capex_equipment", "capex_per_kw", "opex_total", "opex_per_kwh")
+_HYDRO_COSTS = (
+    "capex_land",
+    "capex_structures",
+    "capex_dams",
+    "capex_equipment",
+    "capex_per_kw",
+    "opex_total",
+    "opex_per_kwh",
+)
 
 
 @dataclass(frozen=True)
@@ -97,7 +105,9 @@ SCHEDULES = {
         "charge_type", [f"{function}_amount" for function in PLANT_FUNCTIONS], finish=[_by_plant_function]
     ),
     "regulatory_liabilities": Schedule("description", ["start_balance", "increases", "decreases", "end_balance"]),
-    "retained_earnings": Schedule("earnings_type", ["start_balance", "end_balance"], finish=[_one_row_per_earnings_type]),
+    "retained_earnings": Schedule(
+        "earnings_type", ["start_balance", "end_balance"], finish=[_one_row_per_earnings_type]
+    ),
 }
 
 
@@ -123,10 +133,13 @@ def clean_schedule(name: str, legacy: DataFrame, facts: DataFrame, rules: DataFr
 
     steps = [
         EachColumn(schedule.texts, lambda text: F.nullif(folded(text), F.lit(""))),
-        EachColumn(schedule.years, lambda year: null_out_of_range(year.try_cast("int"), PLAUSIBLE_YEARS[0], F.col("report_year"))),
+        EachColumn(schedule.years, lambda year: past_year(year, "report_year")),
         DropInvalidRows(FILLER_NAMES, columns=[schedule.subject]),
         DropInvalidRows([None, 0], columns=schedule.measures),
-        *(ConvertUnits(ending_in(units.from_unit), units) for units in (KWH_TO_MWH, PER_KW_TO_PER_MW, PER_KWH_TO_PER_MWH)),
+        *(
+            ConvertUnits(ending_in(units.from_unit), units)
+            for units in (KWH_TO_MWH, PER_KW_TO_PER_MW, PER_KWH_TO_PER_MWH)
+        ),
         *schedule.finish,
     ]
     return apply_transforms(records, steps)

@@ -84,7 +84,8 @@ def load_small_plants(spark: SparkSession, source: Source) -> DataFrame:
         .transform(decode, rules, "fuel_kind", folded("fuel_kind"), own_fuel="clean_value")
         .transform(decode, rules, "fuel_kind", "header", header_fuel="clean_value")
     )
-    fuel = "coalesce(nullif(own_fuel, 'other'), nullif(header_fuel, 'other'), IF(line_text LIKE '%hydro%', 'hydro', NULL))"
+    fuel = """coalesce(nullif(own_fuel, 'other'), nullif(header_fuel, 'other'),
+        IF(line_text LIKE '%hydro%', 'hydro', NULL))"""
     return plants.withColumns(
         {
             "plant_name": text,

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wattledger.functions import named
 from wattledger.functions.aggregates import sum_or_zero
-from wattledger.functions.dates import PLAUSIBLE_YEARS
+from wattledger.functions.dates import past_year
 from wattledger.functions.numbers import null_out_of_range
 from wattledger.functions.text import folded
 from wattledger.functions.units import UnitRepair, repair_units
@@ -54,15 +54,15 @@ def steam_records(spark: SparkSession, source: Source) -> DataFrame:
     """Stack the large-plant records of both eras, with their free text folded."""
     measures = ("year_built", "capacity_mw", "net_kwh", *PLANT_COSTS)
     legacy = annual_legacy_rows(spark, source, "steam").withColumn("plant_name", folded("row_text"))
-    facts = filing_facts(spark, source).where("plant_axis IS NOT NULL AND fuel_axis IS NULL").where(closes_report_year())
+    facts = filing_facts(spark, source).where(F.isnotnull("plant_axis") & F.isnull("fuel_axis") & closes_report_year())
     xml = fact_records(facts.withColumn("plant_name", folded("plant_axis")), ["plant_name"], PLANT_KINDS, measures)
     records = unify_eras(legacy, xml, ["plant_name", *PLANT_KINDS, *measures, "mapped_plant_id"])
     return records.withColumns({kind: folded(kind) for kind in PLANT_KINDS})
 
 
 def _unknown_plant_kinds(spark: SparkSession, source: Source, _: DataFrame) -> dict[str, DataFrame]:
-    spellings = unknown_values(steam_records(spark, source), source.rules(spark), {kind: [kind] for kind in PLANT_KINDS})
-    return {"unknown_plant_spellings": spellings}
+    columns = {kind: [kind] for kind in PLANT_KINDS}
+    return {"unknown_plant_spellings": unknown_values(steam_records(spark, source), source.rules(spark), columns)}
 
 
 @job(
@@ -85,7 +85,7 @@ def load_steam_plants(spark: SparkSession, source: Source, *, patches: DataFrame
         records = decode(records, source.rules(spark), kind, kind, **{kind: "clean_value"})
     cleaned = records.withColumns(
         {
-            "year_built": null_out_of_range(F.col("year_built").try_cast("int"), PLAUSIBLE_YEARS[0], F.col("report_year")),
+            "year_built": past_year("year_built", "report_year"),
             "capacity_mw": null_out_of_range("capacity_mw", *PLAUSIBLE_CAPACITY_MW),
             "net_mwh": F.col("net_kwh") / 1000,
         }

@@ -51,7 +51,8 @@ def _accepted_picks(picks: DataFrame) -> DataFrame:
     """Keep the picks of the records whose picks are exactly the records that pick them."""
     ends = named(low="least(record_id, match_record_id)", high="greatest(record_id, match_record_id)")
     one_sided = picks.groupBy(*ends).count().where("count = 1")
-    return picks.join(one_sided.selectExpr("explode(array(low, high)) AS record_id").distinct(), "record_id", "left_anti")
+    doubted = one_sided.selectExpr("explode(array(low, high)) AS record_id").distinct()
+    return picks.join(doubted, "record_id", "left_anti")
 
 
 def _grouping_reports(_spark: SparkSession, _source: Source, records: DataFrame) -> dict[str, DataFrame]:

@@ -1,5 +1,6 @@
 WITH parts AS (
-    SELECT c.part_id, plant_id, c.report_year, fuel_type, construction_year, net_mwh, capacity_mw, fuel_mmbtu, fuel_cost,
+    SELECT c.part_id, plant_id, c.report_year, fuel_type, construction_year, net_mwh, capacity_mw, fuel_mmbtu,
+        fuel_cost,
         concat_ws(' ', plant_name, CASE WHEN c.part_level != 'plant' THEN part_key END) AS part_name
     FROM canonical_plant_parts c
     JOIN (SELECT DISTINCT part_id, part_key FROM plant_part_members) USING (part_id)

@@ -17,7 +17,12 @@ from wattledger.plans import FILED_PLANT, GENERATOR_YEAR, PLANT_YEAR
 from wattledger.plans.filings.eras import annual_legacy_rows, filing_facts
 from wattledger.plans.filings.filers import HOURS_PER_YEAR, plant_name_map
 from wattledger.plans.filings.steam import FILED_PLANT_YEAR, load_steam_plants, steam_fuel_shares
-from wattledger.plans.parts.hierarchy import classified_generators, described_parts, match_granularity, plant_part_members
+from wattledger.plans.parts.hierarchy import (
+    classified_generators,
+    described_parts,
+    match_granularity,
+    plant_part_members,
+)
 from wattledger.plans.parts.ownership import part_capacity_factor, part_totals
 from wattledger.plans.registry.entities import harvest_plants
 from wattledger.sources.raw import columns_of
@@ -58,7 +63,9 @@ def part_catalogue(spark: SparkSession, source: Source) -> DataFrame:
 @step
 def candidate_scores(spark: SparkSession, source: Source) -> DataFrame:
     """Score each record against each distinct operating part of its own plant and year."""
-    records, parts, totals, plants = saved_together(spark, source, linkable_records, part_catalogue, part_totals, harvest_plants)
+    records, parts, totals, plants = saved_together(
+        spark, source, linkable_records, part_catalogue, part_totals, harvest_plants
+    )
     parts = parts.where("is_canonical AND operating_status = 'operating'").join(totals, "part_id")
     parts = attach(parts, plants.select("plant_id", "plant_name"), ["plant_id"])
     description = named(
@@ -119,7 +126,9 @@ def _training_pairs(pairs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 @step
-def match_probabilities(spark: SparkSession, source: Source, *, grid: Sequence[ModelSettings] = SETTINGS_GRID) -> DataFrame:
+def match_probabilities(
+    spark: SparkSession, source: Source, *, grid: Sequence[ModelSettings] = SETTINGS_GRID
+) -> DataFrame:
     """Give every candidate pair its `probability`; null if the labels are too few to learn from."""
     pairs, labels = saved_together(spark, source, candidate_scores, hand_labels)
     matcher = train_matcher(_training_pairs(pairs, labels), MAIN_SCORES + RATE_SCORES, "is_match", "record_id", grid)
@@ -163,7 +172,10 @@ def link_filings_to_plant_parts(
         load_steam_plants(spark, source)
         .join(hand_labels(spark, source), "record_id", "left")
         .join(best.withColumnRenamed("part_id", "predicted_part_id"), "record_id", "left")
-        .select("*", *named(part_id="IF(is_non_match, NULL, coalesce(label_part_id, predicted_part_id))", match_type=match_type))
+        .select(
+            "*",
+            *named(part_id="IF(is_non_match, NULL, coalesce(label_part_id, predicted_part_id))", match_type=match_type),
+        )
     )
 
 

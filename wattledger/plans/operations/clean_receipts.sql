@@ -10,7 +10,8 @@ SELECT row_id, plant_id, make_date(report_year, report_month, 1) AS report_date,
     make_date(2000 + try_cast(expiry.yy AS INT), try_cast(expiry.mm AS INT), 1) AS contract_end,
     tidy(supplier_name) AS supplier_name, finite(fuel_units) AS fuel_units, finite(mmbtu_per_unit) AS mmbtu_per_unit,
     finite(sulfur_pct) AS sulfur_pct, finite(ash_pct) AS ash_pct,
-    CASE WHEN finite(mercury_ppm) < 7 THEN mercury_ppm END AS mercury_ppm, as_number(cost_cents) / 100 AS cost_per_mmbtu,
+    CASE WHEN finite(mercury_ppm) < 7 THEN mercury_ppm END AS mercury_ppm,
+    as_number(cost_cents) / 100 AS cost_per_mmbtu,
     tidy(plain_name) AS mine_name, as_code(mine_state) AS mine_state, as_code(mine_type) AS mine_type,
     nullif(lpad(county_digits, 3, '0'), '000') AS mine_county, mine_number
 FROM receipts r

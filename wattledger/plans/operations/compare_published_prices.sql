@@ -10,6 +10,6 @@ SELECT plant_id, m.fuel_type, m.report_date, price AS cost_per_mmbtu, max(s.cost
 FROM monthly m
 JOIN harvest_plants USING (plant_id)
 JOIN load_bulk_fuel_series s
-    ON area = state AND s.fuel_type = m.fuel_type AND s.report_date = date_trunc('quarter', m.report_date)
-WHERE frequency = 'quarterly' AND sector = 'all_electric_power' AND price IS NOT NULL AND s.cost_per_mmbtu IS NOT NULL
+    ON area = state AND s.fuel_type = m.fuel_type AND s.report_date = date_trunc('year', m.report_date)
+WHERE frequency = 'annual' AND sector = 'all_electric_power' AND price IS NOT NULL AND s.cost_per_mmbtu IS NOT NULL
 GROUP BY 1, 2, 3, 4

@@ -5,7 +5,8 @@ WITH published AS (
     GROUP BY ALL
 ), known AS (
     SELECT row_id, plant_id, report_date, energy_source, fuel_type, cost_per_mmbtu AS own_price, state_price
-    FROM clean_receipts LEFT JOIN harvest_plants USING (plant_id) LEFT JOIN published USING (state, fuel_type, report_date)
+    FROM clean_receipts LEFT JOIN harvest_plants USING (plant_id)
+    LEFT JOIN published USING (state, fuel_type, report_date)
 ), months AS (
     SELECT plant_id, energy_source, report_date, avg(coalesce(own_price, state_price)) AS month_price,
         row_number() OVER (PARTITION BY plant_id, energy_source ORDER BY report_date) AS place

@@ -11,7 +11,8 @@ WITH lines AS (
     QUALIFY row_number() OVER (PARTITION BY json_extract_string(line, '$.series_id')
         ORDER BY json_extract_string(line, '$.last_updated') DESC NULLS LAST, file_id DESC, line_no DESC) = 1
 ), pairs AS (
-    SELECT id, json_extract_string(pair, '$[0]') AS period, try_cast(json_extract_string(pair, '$[1]') AS DOUBLE) AS amount
+    SELECT id, json_extract_string(pair, '$[0]') AS period,
+        try_cast(json_extract_string(pair, '$[1]') AS DOUBLE) AS amount
     FROM (SELECT id, unnest(json_extract(line, '$.data[*]')) AS pair FROM latest)
 ), dated AS (
     SELECT id, finite(amount) AS amount, make_date(period[1:4]::INT, CASE WHEN length(period) = 4 THEN 1

@@ -43,7 +43,8 @@ def _plant_totals(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _fuel_total_tables(spark: SparkSession, source: Source, totals: DataFrame) -> dict:
-    rows = decode(_plant_totals(spark, source), source.rules(spark), "energy_source", code("energy_source"), known="clean_value")
+    rows = _plant_totals(spark, source)
+    rows = decode(rows, source.rules(spark), "energy_source", code("energy_source"), known="clean_value")
     is_nuclear = F.col("energy_source") == NUCLEAR
     return {
         load_fuel_totals.table.named("nuclear_fuel_totals"): totals.where(is_nuclear),
@@ -75,12 +76,10 @@ def load_fuel_totals(spark: SparkSession, source: Source) -> DataFrame:
     usual = decoded(sheet).groupBy("plant_id").agg(
         only_value("prime_mover").alias("only_prime_mover"), only_value("nuclear_unit_id").alias("only_unit")
     )
-    filled = attach(decoded(sheet.distinct()), usual, ["plant_id"]).withColumns(
-        {
-            "prime_mover": F.coalesce("prime_mover", F.when(is_nuclear, STEAM_TURBINE), "only_prime_mover", F.lit(UNKNOWN)),
-            "nuclear_unit_id": F.when(is_nuclear, F.coalesce("nuclear_unit_id", "only_unit", F.lit(UNKNOWN))).otherwise("none"),
-        }
-    )
+    prime_mover = F.coalesce("prime_mover", F.when(is_nuclear, STEAM_TURBINE), "only_prime_mover", F.lit(UNKNOWN))
+    reactor = F.when(is_nuclear, F.coalesce("nuclear_unit_id", "only_unit", F.lit(UNKNOWN))).otherwise("none")
+    rows = attach(decoded(sheet.distinct()), usual, ["plant_id"])
+    filled = rows.withColumns({"prime_mover": prime_mover, "nuclear_unit_id": reactor})
     months = _monthly_numbers(filled, *MONTHLY_MEASURES).dropna(how="all", subset=list(MONTHLY_MEASURES))
     heat_content = "IF(count(*) = 1, max(mmbtu_per_unit), try_divide(sum(fuel_mmbtu), sum(fuel_units)))"
     return months.groupBy(*FUEL_GROUP, "nuclear_unit_id").agg(
@@ -95,7 +94,8 @@ def _generator_months(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _output_conflicts(spark: SparkSession, source: Source, _: DataFrame) -> dict[str, DataFrame]:
-    return {"generator_output_conflicts": conflicting_repeats(_generator_months(spark, source), GENERATOR_MONTH, ["net_mwh"])}
+    months = _generator_months(spark, source)
+    return {"generator_output_conflicts": conflicting_repeats(months, GENERATOR_MONTH, ["net_mwh"])}
 
 
 @job(

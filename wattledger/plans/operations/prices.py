@@ -32,7 +32,9 @@ def _series_lines(spark: SparkSession, source: Source) -> DataFrame:
 
 def _fuel_series(lines: DataFrame, rules: DataFrame) -> DataFrame:
     """Keep the series of fuel receipts and costs, with their ids taken apart and decoded."""
-    parts = {name: F.regexp_extract("series_id", SERIES_ID, group) for group, name in enumerate(SERIES_ID_PARTS, start=1)}
+    parts = {
+        name: F.regexp_extract("series_id", SERIES_ID, group) for group, name in enumerate(SERIES_ID_PARTS, start=1)
+    }
     return (
         lines.where(F.col("series_id").rlike(SERIES_ID))
         .withColumns(parts)
@@ -48,7 +50,8 @@ def _series_quarantine(spark: SparkSession, source: Source, _: DataFrame) -> dic
         "unknown_code": _fuel_series(lines, source.rules(spark)).where("fuel IS NULL OR sector IS NULL"),
     }
     columns = ("file_id", "line_no", "series_id", "line")
-    return {"quarantined_series": stack(rows.selectExpr(*columns, f"'{why}' AS reason") for why, rows in refused.items())}
+    quarantine = stack(rows.selectExpr(*columns, f"'{reason}' AS reason") for reason, rows in refused.items())
+    return {"quarantined_series": quarantine}
 
 
 @job(
@@ -103,7 +106,9 @@ def fill_prices(receipts: DataFrame, *, from_own_history: bool = True) -> DataFr
             .agg(F.avg(F.coalesce(*candidates.values())).alias("month_price"))
         )
         weights = triangular_weights(ROLLING_MONTHS)
-        months = rolling_average(months, PLANT_SOURCE, "report_date", "month_price", weights, LEAST_PRICED_MONTHS, "rolling_price")
+        months = rolling_average(
+            months, PLANT_SOURCE, "report_date", "month_price", weights, LEAST_PRICED_MONTHS, "rolling_price"
+        )
         receipts = attach(receipts, months, [*PLANT_SOURCE, "report_date"])
         candidates |= {"month": "month_price", "rolling": "rolling_price"}
     filled = first_known(receipts, "cost_per_mmbtu", "price_source", candidates)
@@ -165,12 +170,12 @@ def monthly_fuel_costs(spark: SparkSession, source: Source, *, period: Period =
     key=["plant_id", "fuel_type", "report_date"],
 )
 def compare_published_prices(spark: SparkSession, source: Source) -> DataFrame:
-    """Relate the prices that a plant reported in a month to its state's published average for that quarter."""
+    """Relate the prices that a plant reported in a month to its state's published average for that year."""
     monthly = Period().resample(
         load_fuel_receipts(spark, source),
         ["plant_id", "fuel_type"],
         cost_per_mmbtu=weighted_average("cost_per_mmbtu", F.expr("fuel_units * mmbtu_per_unit")),
     )
-    quarterly = _state_prices(spark, source, "quarterly")
-    compared = period_join(_with_state(spark, source, monthly), quarterly, ["state", "fuel_type"], "quarter").dropna()
+    annual = _state_prices(spark, source, "annual")
+    compared = period_join(_with_state(spark, source, monthly), annual, ["state", "fuel_type"], "year").dropna()
     return compared.withColumn("ratio", F.try_divide("cost_per_mmbtu", "state_price"))

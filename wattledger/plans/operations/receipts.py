@@ -85,7 +85,9 @@ def load_fuel_receipts(spark: SparkSession, source: Source) -> DataFrame:
     )
     has_mine = F.expr("mine_name IS NOT NULL AND mine_state IS NOT NULL")
     keyed = receipts.withColumn("mine_id", F.when(has_mine, F.xxhash64(F.to_json(F.struct(*MINE_COLUMNS)))))
-    return decode(keyed, source.rules(spark), "energy_source", "energy_source", energy_source="clean_value", fuel_type="label")
+    return decode(
+        keyed, source.rules(spark), "energy_source", "energy_source", energy_source="clean_value", fuel_type="label"
+    )
 
 
 @job(

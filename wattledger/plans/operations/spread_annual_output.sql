@@ -1,6 +1,7 @@
 WITH judged AS (
     SELECT *, sum(net_mwh) OVER whole_year AS total,
-        coalesce(list(month(report_date)) FILTER (WHERE net_mwh != 0) OVER whole_year IN ([1], [12]), false) AS was_spread
+        coalesce(list(month(report_date)) FILTER (WHERE net_mwh != 0) OVER whole_year IN ([1], [12]), false)
+            AS was_spread
     FROM load_generator_output
     WINDOW whole_year AS (PARTITION BY plant_id, generator_id, year(report_date))
 )

@@ -1,5 +1,6 @@
 WITH allocated AS (
-    SELECT plant_id, generator_id, year(report_date) AS report_year, sum(net_mwh) AS net_mwh, sum(fuel_mmbtu) AS fuel_mmbtu
+    SELECT plant_id, generator_id, year(report_date) AS report_year, sum(net_mwh) AS net_mwh,
+        sum(fuel_mmbtu) AS fuel_mmbtu
     FROM allocate_to_generators
     GROUP BY ALL
 ), costs AS (

@@ -110,7 +110,9 @@ def plant_parts_list(spark: SparkSession, source: Source, *, distinct: bool = Fa
     parts = (
         attach(slices.select(*part, F.struct(*PART_MEASURES).alias("owned")), totals, ["part_id"])
         .selectExpr(*part, "total.capacity_mw AS whole_mw", variants)
-        .selectExpr(*part, "ownership_type", "measures.*", "try_divide(measures.capacity_mw, whole_mw) AS fraction_owned")
+        .selectExpr(
+            *part, "ownership_type", "measures.*", "try_divide(measures.capacity_mw, whole_mw) AS fraction_owned"
+        )
     )
     is_whole = f"ownership_type = 'owned' AND coalesce(abs(fraction_owned - 1) <= {WHOLE_TOLERANCE}, false)"
     parts = parts.withColumns({"capacity_factor": part_capacity_factor(), "ownership_duplicate": F.expr(is_whole)})

@@ -20,7 +20,8 @@ WHOLE_OWNERSHIP = (0.98, 1.02)
 @step
 def total_checks(spark: SparkSession, source: Source) -> DataFrame:
     """Compare every stated total with the sum of its parts; `passed` is null where either is unknown."""
-    ownership = load_ownership(spark, source).groupBy(*GENERATOR_YEAR).agg(strict_sum("fraction_owned").alias("parts_sum"))
+    owners = load_ownership(spark, source)
+    ownership = owners.groupBy(*GENERATOR_YEAR).agg(strict_sum("fraction_owned").alias("parts_sum"))
     ownership = ownership.select(
         "parts_sum",
         *named(
@@ -56,10 +57,17 @@ def check_reported_totals(spark: SparkSession, source: Source) -> DataFrame:
 )
 def check_region_agreement(spark: SparkSession, source: Source) -> DataFrame:
     """Find the utilities whose home region is none of the regions that they say they operate in."""
-    sales = utility_sheet(spark, source, "sales").where("utility_id IS NOT NULL").withColumn("state", code_or_unknown("state"))
-    texts = sales.selectExpr(*UTILITY_STATE_YEAR, "stack(2, true, home_region, false, operating_regions) AS (is_home, text)")
+    sales = (
+        utility_sheet(spark, source, "sales")
+        .where("utility_id IS NOT NULL")
+        .withColumn("state", code_or_unknown("state"))
+    )
+    texts = sales.selectExpr(
+        *UTILITY_STATE_YEAR, "stack(2, true, home_region, false, operating_regions) AS (is_home, text)"
+    )
     spellings = texts.withColumn("region", F.explode(letter_runs("text")))
-    regions = decode(spellings, source.rules(spark), "region", "region", region="clean_value").groupBy(*UTILITY_STATE_YEAR).agg(
+    decoded = decode(spellings, source.rules(spark), "region", "region", region="clean_value")
+    regions = decoded.groupBy(*UTILITY_STATE_YEAR).agg(
         *named(
             home="sort_array(collect_set(region) FILTER (WHERE is_home))",
             operating="sort_array(collect_set(region) FILTER (WHERE NOT is_home))",

@@ -8,7 +8,8 @@ WITH counts AS (
         ('report_month', 'range', count(*) FILTER (WHERE report_month NOT BETWEEN 1 AND 12)),
         ('ash_pct', 'range', count(*) FILTER (WHERE finite(ash_pct) NOT BETWEEN 0 AND 100)),
         ('mercury_ppm', 'range', count(*) FILTER (WHERE finite(mercury_ppm) NOT BETWEEN 0 AND 0.25)),
-        ('contract_expiry', 'pattern', count(*) FILTER (WHERE NOT regexp_full_match(trimmed(contract_expiry), '\d{3,4}'))),
+        ('contract_expiry', 'pattern', count(*)
+            FILTER (WHERE NOT regexp_full_match(trimmed(contract_expiry), '\d{3,4}'))),
         ('contract_type', 'enum', count(*) FILTER (WHERE trimmed(contract_type) NOT IN ('C', 'NC', 'S', 'T')))
     ]) AS finding
     FROM fuel_receipts

@@ -3,7 +3,8 @@ WITH years AS (
     FROM dated_days
     GROUP BY ALL
 ), calendar AS (
-    SELECT *, unnest(generate_series(make_date(report_year, 1, 1), make_date(report_year, 12, 31), INTERVAL 1 DAY))::DATE
+    SELECT *, unnest(generate_series(make_date(report_year, 1, 1), make_date(report_year, 12, 31),
+        INTERVAL 1 DAY))::DATE
         AS local_day
     FROM years
 )

@@ -1,5 +1,6 @@
 WITH children AS (
-    SELECT 'generator_filings' AS child_table, 'plant' AS key_kind, plant_id::VARCHAR AS orphan_key FROM generator_filings
+    SELECT 'generator_filings' AS child_table, 'plant' AS key_kind, plant_id::VARCHAR AS orphan_key
+    FROM generator_filings
     UNION ALL SELECT 'generator_links', 'plant', plant_id::VARCHAR FROM generator_links
     UNION ALL SELECT 'monthly_sheets', 'plant', plant_id::VARCHAR FROM monthly_sheets
     UNION ALL SELECT 'fuel_receipts', 'plant', plant_id::VARCHAR FROM fuel_receipts

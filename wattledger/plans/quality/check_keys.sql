@@ -6,10 +6,12 @@ WITH keyed AS (
     UNION ALL
     SELECT 'generator_filings', trimmed(capacity_mw), [plant_id::VARCHAR, clean_id(generator_id), report_year::VARCHAR]
     FROM generator_filings
-    UNION ALL SELECT 'demand_days', finite(hour12)::VARCHAR, [respondent_id::VARCHAR, trimmed(plan_date)] FROM demand_days
+    UNION ALL SELECT 'demand_days', finite(hour12)::VARCHAR, [respondent_id::VARCHAR, trimmed(plan_date)]
+    FROM demand_days
 ), counted AS (
     SELECT table_name, list_count(parts) = len(parts) AS is_whole, count(*) AS held,
-        count(DISTINCT CASE WHEN checked = '-0.0' AND table_name NOT LIKE '%filings' THEN '0.0' ELSE checked END) AS versions
+        count(DISTINCT CASE WHEN checked = '-0.0' AND table_name NOT LIKE '%filings' THEN '0.0' ELSE checked END)
+            AS versions
     FROM keyed
     GROUP BY table_name, parts
 )

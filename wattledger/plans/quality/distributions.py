@@ -18,7 +18,11 @@ from wattledger.plans.registry.generators import load_generators
 
 def _tails_and_median(group: str, floor: float, low: float, high: float, ceiling: float) -> list[QuantileCase]:
     """Put a floor under the 5th percentile, a range around the median, and a ceiling on the 95th."""
-    return [QuantileCase(group, 5, low=floor), QuantileCase(group, 50, low, high), QuantileCase(group, 95, high=ceiling)]
+    return [
+        QuantileCase(group, 5, low=floor),
+        QuantileCase(group, 50, low, high),
+        QuantileCase(group, 95, high=ceiling),
+    ]
 
 
 # Limits on heat content, in MMBtu per ton of coal, barrel of oil and Mcf of gas.
@@ -84,9 +88,11 @@ def check_cost_bounds(spark: SparkSession, source: Source, *, strict: bool = Fal
     "energy_source string, percentile int, yearly_min double, yearly_max double, test_value double, passed boolean",
     key=["energy_source", "percentile"],
 )
-def check_drift(spark: SparkSession, source: Source, *, value: str = "mmbtu_per_unit", strict: bool = False) -> DataFrame:
+def check_drift(
+    spark: SparkSession, source: Source, *, value: str = "mmbtu_per_unit", strict: bool = False
+) -> DataFrame:
     """Check that rolling deliveries up by plant and month keeps their quantiles within the yearly range."""
-    receipts = load_fuel_receipts(spark, source).where(f"energy_source IS NOT NULL AND {value} IS NOT NULL AND fuel_units > 0")
+    receipts = load_fuel_receipts(spark, source).dropna(subset=["energy_source", value]).where("fuel_units > 0")
     monthly = receipts.groupBy(*PLANT_MONTH, "energy_source").agg(
         F.round(weighted_average(value, "fuel_units"), 9).alias(value), *sums("fuel_units")
     )
@@ -100,7 +106,9 @@ def check_drift(spark: SparkSession, source: Source, *, value: str = "mmbtu_per_
     "fuel_type string, bin_no int, bin_low double, bin_high double, deliveries bigint, weight double",
     key=["fuel_type", "bin_no"],
 )
-def weighted_histogram(spark: SparkSession, source: Source, *, value: str = "cost_per_mmbtu", bins: int = 50) -> DataFrame:
+def weighted_histogram(
+    spark: SparkSession, source: Source, *, value: str = "cost_per_mmbtu", bins: int = 50
+) -> DataFrame:
     """Tabulate fuel prices, weighted by quantity, between their 1st and 99th percentiles."""
     receipts = load_fuel_receipts(spark, source).where("fuel_type IS NOT NULL")
     histogram = weighted_bins(receipts, ["fuel_type"], value, "fuel_units", bins, percentiles=(1, 99))

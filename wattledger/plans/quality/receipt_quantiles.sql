@@ -1,14 +1,17 @@
 WITH weighed AS (
     SELECT * FROM clean_receipts WHERE fuel_units > 0
 ), samples AS (
-    SELECT 'heat' AS sample, energy_source AS fuel, 0 AS sample_year, mmbtu_per_unit AS x, fuel_units AS weight FROM weighed
+    SELECT 'heat' AS sample, energy_source AS fuel, 0 AS sample_year, mmbtu_per_unit AS x, fuel_units AS weight
+    FROM weighed
     UNION ALL SELECT 'yearly_heat', energy_source, year(report_date), mmbtu_per_unit, fuel_units FROM weighed
     UNION ALL SELECT 'price', fuel_type, 0, cost_per_mmbtu, fuel_units FROM weighed
     UNION ALL
-    SELECT 'monthly_heat', energy_source, 0, round(sum(mmbtu_per_unit * fuel_units) / sum(fuel_units), 9), sum(fuel_units)
+    SELECT 'monthly_heat', energy_source, 0, round(sum(mmbtu_per_unit * fuel_units) / sum(fuel_units), 9),
+        sum(fuel_units)
     FROM weighed WHERE mmbtu_per_unit IS NOT NULL GROUP BY plant_id, energy_source, report_date
 ), placed AS (
-    SELECT *, (sum(weight) OVER (whole ORDER BY x, weight ROWS UNBOUNDED PRECEDING) - weight / 2) / sum(weight) OVER whole
+    SELECT *, (sum(weight) OVER (whole ORDER BY x, weight ROWS UNBOUNDED PRECEDING) - weight / 2) / sum(weight)
+        OVER whole
         AS place
     FROM samples
     WHERE x IS NOT NULL AND fuel IS NOT NULL

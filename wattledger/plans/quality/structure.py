@@ -134,7 +134,8 @@ def check_completeness(
     """
     rows = source.read(spark, table)
     columns = [column for column in rows.columns if column not in ("row_id", "report_year")]
-    findings = check_row_counts(missing_data_profile(rows, ["report_year"], columns), "report_year", margin, expected_rows)
+    profile = missing_data_profile(rows, ["report_year"], columns)
+    findings = check_row_counts(profile, "report_year", margin, expected_rows)
     if strict:
         require_empty(findings.where("all_missing OR sparse_rows > 0 OR NOT row_count_ok"), f"{table} is incomplete")
     return findings
@@ -164,10 +165,11 @@ def check_reporting_frequency(spark: SparkSession, source: Source, *, strict: bo
         load_boiler_fuel: "fuel_units",
         load_fuel_receipts: "fuel_units",
     }
+    tables = {load.table.name: load(spark, source).dropna(subset=measure) for load, measure in measures.items()}
     findings = stack(
-        frequency_ratio(annual, load(spark, source).dropna(subset=measure), 12).withColumn("table_name", F.lit(load.table.name))
-        for load, measure in measures.items()
-    ).withColumnRenamed("fine_dates", "months")
+        frequency_ratio(annual, monthly, 12).selectExpr("*", f"'{name}' AS table_name", "fine_dates AS months")
+        for name, monthly in tables.items()
+    )
     if strict:
         require_passed(findings, "Monthly tables lack whole months")
     return findings

@@ -17,7 +17,8 @@ WITH rings AS (
     LEFT JOIN (SELECT state, min(state_timezone) AS main_zone FROM county_shapes GROUP BY 1) s ON s.state = p.state
 ), offsets AS (
     SELECT name AS timezone,
-        date_diff('hour', TIMESTAMP '2011-01-01', timezone(name, TIMESTAMPTZ '2011-01-01 00:00:00+00'))::INT AS utc_offset
+        date_diff('hour', TIMESTAMP '2011-01-01', timezone(name, TIMESTAMPTZ '2011-01-01 00:00:00+00'))::INT
+            AS utc_offset
     FROM pg_timezone_names()
 )
 SELECT zoned.*, utc_offset FROM zoned LEFT JOIN offsets USING (timezone)

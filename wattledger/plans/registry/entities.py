@@ -60,7 +60,10 @@ def plant_votes(spark: SparkSession, source: Source) -> DataFrame:
     reports = stack(
         [
             plant_reports(spark, source).select("plant_id", *PLANT_ATTRIBUTES).withColumns(rounded),
-            *(_plant_mentions(spark, source, table) for table in ("generator_filings", "monthly_sheets", "fuel_receipts")),
+            *(
+                _plant_mentions(spark, source, table)
+                for table in ("generator_filings", "monthly_sheets", "fuel_receipts")
+            ),
         ]
     )
     return vote(
@@ -96,7 +99,8 @@ def harvest_plants(
     """
     if strict:
         shares = resolved_shares(saved(spark, source, plant_votes), PLANT_ATTRIBUTES)
-        require_empty(shares.where(F.col("resolved_share") < LEAST_RESOLVED_SHARE), "Plant reports are too inconsistent")
+        unresolved = shares.where(F.col("resolved_share") < LEAST_RESOLVED_SHARE)
+        require_empty(unresolved, "Plant reports are too inconsistent")
     plants = plant_votes(spark, source)
     if supplement is None:
         return plants

@@ -18,5 +18,6 @@ WITH latest AS (
         WHEN codes[1] = later AND codes[2] = later THEN 'held' END AS fill_rule
     FROM histories
 )
-SELECT plant_id, report_year, CASE WHEN fill_rule IS NOT NULL THEN coalesce(known, later) END AS authority_code, fill_rule
+SELECT plant_id, report_year, CASE WHEN fill_rule IS NOT NULL THEN coalesce(known, later) END AS authority_code,
+    fill_rule
 FROM ruled

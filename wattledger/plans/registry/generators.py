@@ -83,7 +83,9 @@ def load_generators(spark: SparkSession, source: Source, *, strict: bool = False
         top_per_key(reports, GENERATOR_YEAR, *most_trusted_first())
         .transform(decode, rules, "status", "status_code", status="label")
         .transform(decode, rules, "prime_mover", code("prime_mover"), prime_mover="clean_value", account="label")
-        .transform(decode, rules, "energy_source", code("energy_source_1"), energy_source_1="clean_value", fuel_type="label")
+        .transform(
+            decode, rules, "energy_source", code("energy_source_1"), energy_source_1="clean_value", fuel_type="label"
+        )
         .transform(decode, rules, "energy_source", code("energy_source_2"), energy_source_2="clean_value")
         .transform(decode, rules, "energy_source", code("energy_source_3"), energy_source_3="clean_value")
     )
@@ -99,6 +101,8 @@ def fill_generator_technology(spark: SparkSession, source: Source) -> DataFrame:
     design = ["prime_mover", "energy_source_1"]
     generators = saved(spark, source, load_generators).withColumnRenamed("technology", "reported")
     designed = generators.withColumn("technology", F.when(F.concat(*design).isNotNull(), F.col("reported")))
-    filled = fill_from_group(designed, design, "technology").withColumn("technology", F.coalesce("reported", "technology"))
+    filled = fill_from_group(designed, design, "technology")
+    filled = filled.withColumn("technology", F.coalesce("reported", "technology"))
     carried = fill_directional(filled, [*GENERATOR, *design], "report_year", "technology", "fill_rule", forward=False)
-    return carried.withColumn("fill_rule", F.expr("IF(fill_rule = 'reported' AND reported IS NULL, 'design', fill_rule)"))
+    rule = F.expr("IF(fill_rule = 'reported' AND reported IS NULL, 'design', fill_rule)")
+    return carried.withColumn("fill_rule", rule)

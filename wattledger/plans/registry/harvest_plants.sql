@@ -1,9 +1,11 @@
 WITH coordinates AS (
-    SELECT plant_id, unnest(['latitude', 'longitude']) AS axis, unnest([latitude, longitude]) AS degrees FROM load_plants
+    SELECT plant_id, unnest(['latitude', 'longitude']) AS axis, unnest([latitude, longitude]) AS degrees
+    FROM load_plants
 ), tenths AS (
     SELECT *, try_cast(degrees::VARCHAR AS DECIMAL(30, 20)) * 10 AS tenths FROM coordinates
 ), votes AS (
-    SELECT plant_id, unnest(['plant_name', 'state']) AS attribute, unnest([plant_name, state]) AS choice FROM plant_mentions
+    SELECT plant_id, unnest(['plant_name', 'state']) AS attribute, unnest([plant_name, state]) AS choice
+    FROM plant_mentions
     UNION ALL SELECT plant_id, unnest(['city', 'zip_code']), unnest([city, zip_code]) FROM load_plants
     UNION ALL SELECT plant_id, axis, degrees::VARCHAR FROM coordinates
     UNION ALL SELECT plant_id, axis || '_rounded',
@@ -15,7 +17,8 @@ WITH coordinates AS (
 ), outcomes AS (
     SELECT plant_id, map(list(attribute), list(choice)) AS won FROM winners GROUP BY 1
 )
-SELECT plant_id, won['plant_name'] AS plant_name, won['state'] AS state, won['city'] AS city, won['zip_code'] AS zip_code,
+SELECT plant_id, won['plant_name'] AS plant_name, won['state'] AS state, won['city'] AS city,
+    won['zip_code'] AS zip_code,
     coalesce(won['latitude'], won['latitude_rounded'])::DOUBLE AS latitude,
     coalesce(won['longitude'], won['longitude_rounded'])::DOUBLE AS longitude
 FROM (SELECT DISTINCT plant_id FROM plant_mentions WHERE plant_id != 99999)

@@ -42,7 +42,9 @@ def load_ownership(spark: SparkSession, source: Source) -> DataFrame:
     is_disputed = F.min("utility_id").over(generator) != F.max("utility_id").over(generator)
     is_sole_owner = F.expr("utility_id = owner_id") & (fraction == 1)
     operator = F.when(is_disputed | is_sole_owner, None).otherwise(F.col("utility_id"))
-    return owners.withColumns({"owner_name": trimmed("owner_name"), "fraction_owned": fraction, "operator_id": operator})
+    return owners.withColumns(
+        {"owner_name": trimmed("owner_name"), "fraction_owned": fraction, "operator_id": operator}
+    )
 
 
 @job(

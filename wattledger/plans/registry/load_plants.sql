@@ -12,7 +12,8 @@ WITH plants AS (
 )
 SELECT row_id, plant_id, report_year, trimmed(plant_name) AS plant_name, utility_id,
     trimmed(utility_name) AS utility_name, trimmed(city) AS city, as_code(p.state) AS state,
-    CASE WHEN regexp_full_match(digits, '\d{1,5}') AND ltrim(digits, '0') != '' THEN lpad(digits, 5, '0') END AS zip_code,
+    CASE WHEN regexp_full_match(digits, '\d{1,5}') AND ltrim(digits, '0') != ''
+        THEN lpad(digits, 5, '0') END AS zip_code,
     finite(latitude) AS latitude, finite(longitude) AS longitude,
     CASE WHEN regexp_full_match(joined_phone, '\d{3}-\d{3}-\d{4}') THEN joined_phone END AS phone,
     CASE as_code(has_storage) WHEN 'Y' THEN true WHEN 'N' THEN false WHEN 'X' THEN false END AS has_storage,

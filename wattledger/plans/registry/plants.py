@@ -79,7 +79,10 @@ def fill_authority_codes(spark: SparkSession, source: Source) -> DataFrame:
     all_years = Window.partitionBy("plant_id").orderBy("report_year")
     all_years = all_years.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     histories = named.withColumns(
-        {"later": nearest_value(known, ["plant_id"], "report_year", "later"), "codes": F.collect_list(known).over(all_years)}
+        {
+            "later": nearest_value(known, ["plant_id"], "report_year", "later"),
+            "codes": F.collect_list(known).over(all_years),
+        }
     )
     share = "try_divide(size(codes) - size(array_remove(codes, later)), size(codes))"
     cascade = {

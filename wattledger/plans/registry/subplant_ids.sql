@@ -1,7 +1,8 @@
 WITH RECURSIVE links AS (
     SELECT DISTINCT plant_id, stack_id, generator_id
     FROM build_stack_crosswalk
-    SEMI JOIN (SELECT monitor_plant_id, clean_id(stack_id) AS stack_id FROM stack_hours) USING (monitor_plant_id, stack_id)
+    SEMI JOIN (SELECT monitor_plant_id, clean_id(stack_id) AS stack_id FROM stack_hours)
+        USING (monitor_plant_id, stack_id)
 ), reach AS (
     SELECT plant_id, generator_id, generator_id AS reached FROM links
     UNION

@@ -1,4 +1,5 @@
-SELECT plant_id, generator_id, report_year, plant_name, state, utility_id, utility_name, authority_code, unit_id, status,
+SELECT plant_id, generator_id, report_year, plant_name, state, utility_id, utility_name, authority_code, unit_id,
+    status,
     prime_mover, fuel_type, coalesce(g.technology, h.technology) AS technology, capacity_mw, h.operating_date,
     count(DISTINCT fuel_type) OVER (PARTITION BY plant_id, report_year) AS fuel_type_count
 FROM load_generators g

@@ -30,7 +30,9 @@ def geocode_counties(places: DataFrame, counties: DataFrame) -> DataFrame:
 def listed_counties(spark: SparkSession, source: Source) -> DataFrame:
     """Split the utilities' county lists into one `place` a row, with spellings fixed and codes looked up."""
     lists = utility_sheet(spark, source, "territory").where("utility_id IS NOT NULL")
-    pieces = lists.select("utility_id", "report_year", *named(state=code("state"), place="explode(split(counties, ','))"))
+    pieces = lists.select(
+        "utility_id", "report_year", *named(state=code("state"), place="explode(split(counties, ','))")
+    )
     places = pieces.withColumn("place", F.regexp_replace(folded("place"), "^st ", "st. "))
     fixed = apply_fixes(places, source.rules(spark), "county_name", compound_key("state", "place"), "place")
     return geocode_counties(fixed, source.read(spark, "county_shapes"))
@@ -70,7 +72,8 @@ def classify_respondents(spark: SparkSession, source: Source) -> DataFrame:
         *named(entity_code="max_by(entity_code, row_id) FILTER (WHERE entity_code != 0)")
     )
     ids = {"authority": filed.select("authority_id"), "utility": filed.select("utility_id")}
-    return for_every_period(classify_by_membership(respondents, "entity_code", ids, "respondent_type"), days, "report_year")
+    classified = classify_by_membership(respondents, "entity_code", ids, "respondent_type")
+    return for_every_period(classified, days, "report_year")
 
 
 @step
@@ -81,7 +84,9 @@ def served_counties(spark: SparkSession, source: Source, *, limit_by_state: bool
     authorities = repair_authority_links(spark, source).select("authority_id", *link).distinct().join(utilities, link)
 
     def of_type(entity_type: str, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(f"'{entity_type}' AS entity_type", f"{entity_type}_id AS entity_id", "report_year", "county_fips")
+        return rows.selectExpr(
+            f"'{entity_type}' AS entity_type", f"{entity_type}_id AS entity_id", "report_year", "county_fips"
+        )
 
     return stack([of_type("utility", utilities), of_type("authority", authorities).distinct()])
 
@@ -101,10 +106,8 @@ def respondent_counties(spark: SparkSession, source: Source, *, limit_by_state:
 
 
 def _tables_by_type(_spark: SparkSession, _source: Source, territories: DataFrame) -> dict:
-    return {
-        compile_territories.table.named(f"{entity_type}_territories"): territories.where(F.col("entity_type") == entity_type)
-        for entity_type in ENTITY_TYPES
-    }
+    table, entity_type = compile_territories.table, F.col("entity_type")
+    return {table.named(f"{name}_territories"): territories.where(entity_type == name) for name in ENTITY_TYPES}
 
 
 @job(

@@ -73,7 +73,8 @@ def overlay_counties(counties: DataFrame, layer: DataFrame, feature: str, how: s
     """Overlay the counties on any other polygon layer, carrying their population over by area."""
     pieces = overlay_layers(counties, "county_fips", layer, feature, how)
     populated = attach(pieces, counties.select("county_fips", "population"), ["county_fips"])
-    return populated.withColumn("population", F.expr("population * first_share")).withColumnRenamed("first_share", "area_share")
+    shared = populated.withColumnRenamed("first_share", "area_share")
+    return shared.withColumn("population", F.expr("population * area_share"))
 
 
 @job(

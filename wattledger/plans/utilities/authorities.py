@@ -31,7 +31,8 @@ def _rows(spark: SparkSession, source: Source) -> DataFrame:
 def authority_years(spark: SparkSession, source: Source) -> DataFrame:
     """List the authorities of each year with their codes. A missing code comes from the nearest later year."""
     listed = _rows(spark, source).where("sheet = 'authority' AND authority_id IS NOT NULL")
-    later = Window.partitionBy("authority_id").orderBy(F.desc("report_year")).rangeBetween(Window.unboundedPreceding, -1)
+    backward = Window.partitionBy("authority_id").orderBy(F.desc("report_year"))
+    later = backward.rangeBetween(Window.unboundedPreceding, -1)
     nearest = F.min(F.expr("IF(authority_code IS NULL, NULL, struct(report_year, authority_code))")).over(later)
     codes = listed.select(*AUTHORITY_YEAR, "authority_code").distinct()
     return codes.withColumn("authority_code", F.coalesce("authority_code", nearest["authority_code"])).distinct()
@@ -45,14 +46,15 @@ def authority_years(spark: SparkSession, source: Source) -> DataFrame:
 def build_authority_links(spark: SparkSession, source: Source) -> DataFrame:
     """Link utilities to balancing authorities for each state and year, across both ways of reporting it."""
     rows = _rows(spark, source).where("utility_id IS NOT NULL")
-    is_early = F.col("report_year") < FIRST_YEAR_OF_CODES
+    early, late = (rows.where(f"report_year {side} {FIRST_YEAR_OF_CODES}") for side in ("<", ">="))
+    utility_year = ["utility_id", "report_year"]
 
-    members = rows.where(is_early).where("sheet = 'authority'").select(*AUTHORITY_YEAR, "utility_id").distinct()
-    served = rows.where(is_early).where("sheet IN ('sales', 'territory') AND state IS NOT NULL")
-    by_listing = attach(members, served.select("utility_id", "report_year", "state").distinct(), ["utility_id", "report_year"])
+    members = early.where("sheet = 'authority'").select(*utility_year, "authority_id").distinct()
+    served = early.where("sheet IN ('sales', 'territory') AND state IS NOT NULL").select(*utility_year, "state")
+    by_listing = attach(members, served.distinct(), utility_year)
 
-    sales = rows.where(~is_early).where("sheet = 'sales'").select("utility_id", "report_year", "state", "authority_code")
-    by_code = sales.distinct().join(authority_years(spark, source), ["authority_code", "report_year"])
+    sales = late.where("sheet = 'sales'").select(*utility_year, "state", "authority_code").distinct()
+    by_code = sales.join(authority_years(spark, source), ["authority_code", "report_year"])
     return stack([by_listing, by_code]).select(*AUTHORITY_LINK).fillna({"state": UNKNOWN}).dropna().distinct()
 
 
@@ -65,7 +67,9 @@ def _without_authorities(links: DataFrame, removed: Collection[int]) -> DataFram
     for _ in removed:
         moved = links.where(is_removed).join(parents, AUTHORITY_YEAR).withColumn("authority_id", F.col("parent_id"))
         merged = stack([links.where(~is_removed), moved]).groupBy(*AUTHORITY_LINK)
-        links = materialize(merged.agg(F.expr("min(struct(copied_from)).copied_from AS copied_from")), "authority_links")
+        links = materialize(
+            merged.agg(F.expr("min(struct(copied_from)).copied_from AS copied_from")), "authority_links"
+        )
         if links.where(is_removed).isEmpty():
             break
     return links.where(~is_removed)
@@ -90,7 +94,8 @@ def repair_authority_links(
         "try_cast(split_part(raw_value, '|', 2) AS int) AS report_year",
         "try_cast(factor AS int) AS copied_from",
     )
-    copies = links.withColumnRenamed("report_year", "copied_from").join(repairs.dropna(), ["authority_id", "copied_from"])
+    originals = links.withColumnRenamed("report_year", "copied_from")
+    copies = originals.join(repairs.dropna(), ["authority_id", "copied_from"])
     untouched = attach(links, copies.select(*AUTHORITY_YEAR).distinct(), AUTHORITY_YEAR, "left_anti")
     repaired = stack([untouched, copies.where(~F.col("state").isin(list(exclude_states)))])
     return _without_authorities(repaired, remove_authorities) if remove_authorities else repaired

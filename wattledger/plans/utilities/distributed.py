@@ -20,7 +20,12 @@ FIRST_YEAR_IN_MW = 2010
 ADJUSTMENT_UTILITY = 99999
 
 _TECHNOLOGY_CELLS = [f"{technology}_{unit}" for technology in TECHNOLOGIES for unit in ("mw", "pct")]
-SHEET_COLUMNS = ["utility_id", "state", "total_mw", *(f"{site}_{cell}" for site in SITE_CLASSES for cell in _TECHNOLOGY_CELLS)]
+SHEET_COLUMNS = [
+    "utility_id",
+    "state",
+    "total_mw",
+    *(f"{site}_{cell}" for site in SITE_CLASSES for cell in _TECHNOLOGY_CELLS),
+]
 
 
 def _lines(spark: SparkSession, source: Source, folder: str | None) -> DataFrame:
@@ -31,7 +36,8 @@ def _lines(spark: SparkSession, source: Source, folder: str | None) -> DataFrame
 @job("report_year int, column_name string, problem string", key=["report_year", "column_name", "problem"])
 def capacity_sheet_drift(spark: SparkSession, source: Source, *, folder: str | None = None) -> DataFrame:
     """List the columns that each year's capacity sheets lack, and those that no rule recognizes."""
-    return column_drift(_lines(spark, source, folder), source.rules(spark), "sheet_column", SHEET_COLUMNS, "report_year")
+    lines = _lines(spark, source, folder)
+    return column_drift(lines, source.rules(spark), "sheet_column", SHEET_COLUMNS, "report_year")
 
 
 def _drift_report(spark: SparkSession, source: Source, _: DataFrame, folder: str | None = None) -> dict:
@@ -55,4 +61,5 @@ def load_distributed_capacity(spark: SparkSession, source: Source, *, folder: st
     by_class = unpivot_classes(latest, "customer_class", SITE_CLASSES, _TECHNOLOGY_CELLS)
     cells = unpivot_classes(by_class, "technology", TECHNOLOGIES, ["mw", "pct"])
     from_percent = number("pct") * number("total_mw") / 100
-    return cells.withColumn("capacity_mw", F.when(F.col("report_year") < FIRST_YEAR_IN_MW, from_percent).otherwise(number("mw")))
+    capacity = F.when(F.col("report_year") < FIRST_YEAR_IN_MW, from_percent).otherwise(number("mw"))
+    return cells.withColumn("capacity_mw", capacity)

@@ -20,7 +20,8 @@ WITH files AS (
     GROUP BY ALL
 ), records AS (
     SELECT file_id, report_year, line_no, coalesce(max(as_code(cell)) FILTER (WHERE name = 'state'), 'UNK') AS state,
-        max(as_number(cell)) FILTER (WHERE name = 'utility_id') AS utility, map(list(name), list(as_number(cell))) AS numbers
+        max(as_number(cell)) FILTER (WHERE name = 'utility_id') AS utility,
+        map(list(name), list(as_number(cell))) AS numbers
     FROM cells JOIN headers USING (file_id, place)
     WHERE line_no > 1
     GROUP BY 1, 2, 3

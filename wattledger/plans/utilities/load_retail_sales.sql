@@ -1,5 +1,6 @@
 WITH coded AS (
-    SELECT * REPLACE (coalesce(as_code(state), 'UNK') AS state, coalesce(as_code(authority_code), 'UNK') AS authority_code)
+    SELECT * REPLACE (coalesce(as_code(state), 'UNK') AS state,
+        coalesce(as_code(authority_code), 'UNK') AS authority_code)
     FROM utility_surveys
     WHERE sheet = 'sales' AND utility_id NOT IN (88888, 99999)
 ), earliest AS (

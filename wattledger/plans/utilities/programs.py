@@ -74,7 +74,10 @@ PROGRAM_SHEETS = {
         ["authority_code"], BY_CUSTOMER | BY_TECHNOLOGY, ["capacity_mw", "customers", "sold_back_mwh"], ["current_type"]
     ),
     "non_net_metering": ProgramSheet(
-        ["authority_code"], BY_CUSTOMER | BY_TECHNOLOGY, ["capacity_mw"], ["generators", "backup_mw", "utility_owned_mw"]
+        ["authority_code"],
+        BY_CUSTOMER | BY_TECHNOLOGY,
+        ["capacity_mw"],
+        ["generators", "backup_mw", "utility_owned_mw"],
     ),
     "reliability": ProgramSheet(
         [], BY_STANDARD, ["customers", "outage_minutes", "outages_per_customer"], ["is_recorded_automatically"]

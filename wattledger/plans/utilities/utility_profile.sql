@@ -1,5 +1,6 @@
 WITH mentions AS (
-    SELECT sheet AS origin, utility_id, report_year, trimmed(utility_name) AS name, as_code(state) AS state, NULL AS plant_id
+    SELECT sheet AS origin, utility_id, report_year, trimmed(utility_name) AS name, as_code(state) AS state,
+        NULL AS plant_id
     FROM utility_surveys WHERE sheet IN ('sales', 'territory')
     UNION ALL SELECT 'plants', utility_id, report_year, trimmed(utility_name), NULL, plant_id FROM plant_filings
     UNION ALL SELECT 'generators', utility_id, report_year, trimmed(utility_name), NULL, NULL FROM generator_filings

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wattledger.functions import ColumnOrName
 from wattledger.functions.text import tidy
-from wattledger.operators.joins import attach, stack
+from wattledger.operators.joins import attach
 from wattledger.operators.rules import decode
 
 _FIELD = r'("(?:[^"]++|"")*+"[^,]*+|[^,]*+),'
@@ -49,10 +49,10 @@ def parse_lines(lines: DataFrame, rules: DataFrame, rule_set: str, columns: Sequ
 def column_drift(lines: DataFrame, rules: DataFrame, rule_set: str, columns: Sequence[str], by: str) -> DataFrame:
     """List, for each value of `by`, the `missing` and the `extra` columns of its headers."""
     found = _header_columns(lines, rules, rule_set, [by])
-    absent = F.array_except(F.lit(list(columns)), F.collect_set("column_name")).alias("absent")
-    missing = found.groupBy(by, "header").agg(absent).selectExpr(by, "explode(absent) AS column_name", "'missing' AS problem")
-    extra = found.where("column_name IS NULL AND name IS NOT NULL").selectExpr(by, "name AS column_name", "'extra' AS problem")
-    return stack([missing, extra]).distinct()
+    absent = F.array_except(F.lit(list(columns)), F.collect_set("column_name"))
+    missing = found.groupBy(by, "header").agg(absent.alias("absent")).select(by, F.explode("absent"), F.lit("missing"))
+    extra = found.where("column_name IS NULL AND name IS NOT NULL").select(by, "name", F.lit("extra"))
+    return missing.union(extra).toDF(by, "column_name", "problem").distinct()
 
 
 def sheet_lines(files: DataFrame, rules: DataFrame) -> DataFrame:
@@ -62,7 +62,8 @@ def sheet_lines(files: DataFrame, rules: DataFrame) -> DataFrame:
     """
     sheets = files.where("kind = 'sheet' AND report_year IS NOT NULL")
     year = F.col("report_year").cast("string")
-    sheets = decode(decode(sheets, rules, "sheet_top", year, top="factor"), rules, "sheet_bottom", year, bottom="factor")
+    sheets = decode(sheets, rules, "sheet_top", year, top="factor")
+    sheets = decode(sheets, rules, "sheet_bottom", year, bottom="factor")
     margins = [F.expr(f"greatest(try_cast({margin} AS int), 0) AS {margin}") for margin in ("top", "bottom")]
     return (
         sheets.select("file_id", "report_year", *margins, text_lines("content").alias("lines"))

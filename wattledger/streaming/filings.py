@@ -44,8 +44,12 @@ def apply_filings(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None
     latest = latest_filings(stack([in_force, arrivals]))
     winners = latest.join(in_force, "file_id", "left_anti")
     facts = read_filing_facts(latest_filings(filings.join(winners, "file_id", "left_semi"))).distinct()
+
+    def with_new_facts(stored: DataFrame) -> DataFrame:
+        return stack([attach(stored, winners, FILING_KEY, "left_anti"), facts])
+
     # Facts go first: if the job stops in between, the repeated batch finds the same winners again.
-    merge_partitions(warehouse, CURRENT_FACTS, years, lambda old: stack([attach(old, winners, FILING_KEY, "left_anti"), facts]))
+    merge_partitions(warehouse, CURRENT_FACTS, years, with_new_facts)
     merge_partitions(warehouse, FILINGS_IN_FORCE, years, lambda _: latest)
 
 
