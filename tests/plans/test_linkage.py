@@ -13,11 +13,11 @@ from wattledger.operators.matching import train_matcher
 from wattledger.plans.filings.steam import FILED_PLANT_YEAR, FUELS, load_steam_plants, steam_fuel_shares
 from wattledger.plans.linkage.across_years import link_plants_across_years, score_plant_grouping, similar_steam_records
 from wattledger.plans.linkage.to_parts import (
-    MAIN_SCORES,
-    RATE_SCORES,
+    MATCH_FEATURES,
     candidate_scores,
     hand_labels,
     link_filings_to_plant_parts,
+    match_features,
     score_link_consistency,
 )
 
@@ -129,12 +129,12 @@ def test_labels_overrule_predictions_which_are_mostly_right(spark, medium, wareh
 
 
 def test_the_matcher_is_right_about_records_that_it_never_saw(spark, medium):
-    pairs = candidate_scores(spark, medium).join(hand_labels(spark, medium).dropna(), "record_id")
+    pairs = match_features(spark, medium).join(hand_labels(spark, medium).dropna(), "record_id")
     pairs = pairs.selectExpr("*", "part_id = label_part_id AS is_match", "crc32(record_id) % 3 = 0 AS is_unseen")
-    matcher = train_matcher(pairs.where("NOT is_unseen"), MAIN_SCORES + RATE_SCORES, "is_match", "record_id")
+    matcher = train_matcher(pairs.where("NOT is_unseen"), MATCH_FEATURES, "is_match", "record_id")
     unseen = pairs.where("is_unseen").withColumn("probability", matcher.probability()).toArrow().to_pandas()
     assert unseen.loc[unseen.groupby("record_id")["probability"].idxmax(), "is_match"].mean() >= 0.8
-    assert train_matcher(pairs.where("is_match"), MAIN_SCORES, "is_match", "record_id") is None
+    assert train_matcher(pairs.where("is_match"), MATCH_FEATURES, "is_match", "record_id") is None
 
 
 def test_links_that_wander_between_parts_fail_the_consistency_check(spark, medium):

@@ -12,7 +12,7 @@ from wattledger.plans.filings.accounts import load_financial_statements
 from wattledger.plans.filings.eras import convert_legacy_archives
 from wattledger.plans.registry.units import infer_units
 from wattledger.plans.reporting.build import BuildSettings, build_warehouse
-from wattledger.plans.reporting.views import ANALYSIS_VIEWS, ENTITY_VIEWS, OPERATIONS_VIEWS, Analysis
+from wattledger.plans.reporting.views import ALL_VIEWS, ENTITY_VIEWS, OPERATIONS_VIEWS, Analysis
 
 SIDE_TABLES = {
     "allocate_boiler_fuel": ["stranded_boiler_fuel"],
@@ -139,6 +139,8 @@ def test_views_keep_to_their_date_range_and_frequency(spark, small, tmp_path_fac
         ).first()
         assert tuple(dates) == (1 if frequency == "annual" else 12, [2019])
     assert rows_of(spark.sql("SELECT DISTINCT report_year FROM report_generators")) == [(2019,)]
+    assert rows_of(analysis.table("load_retail_sales").select("report_year").distinct()) == [(2019,)]
+    assert rows_of(analysis.fuel_totals(nuclear=True).select("energy_source").distinct()) == [("NUC",)]
     assert analysis.warehouse.superseded("load_fuel_totals") == []
     assert spark.read.csv(
         analysis.export_csv("ownership"), header=True
@@ -147,5 +149,5 @@ def test_views_keep_to_their_date_range_and_frequency(spark, small, tmp_path_fac
 
 def test_every_analysis_can_be_published(spark, small):
     analysis = Analysis(spark, small, period=Period("annual"), allocated=True, rolling_prices=True)
-    for view in analysis.publish((*ANALYSIS_VIEWS, "generator_output", "receipts")):
+    for view in analysis.publish(ALL_VIEWS):
         assert spark.table(view).count() > 0

@@ -16,7 +16,7 @@ from wattledger.jobs import Job, Source
 from wattledger.operators.imputation import LOW_RANK_METHODS
 from wattledger.operators.periods import FREQUENCIES, Period
 from wattledger.plans.reporting.build import BuildSettings
-from wattledger.plans.reporting.views import ANALYSIS_VIEWS, ENTITY_VIEWS, OPERATIONS_VIEWS, Analysis
+from wattledger.plans.reporting.views import ALL_VIEWS, Analysis
 from wattledger.scratch import scratch_scope
 from wattledger.session import build_session
 from wattledger.streaming.batches import Inbox
@@ -79,7 +79,7 @@ def _parser() -> argparse.ArgumentParser:
             command.set_defaults(strict=True)
 
     export = add_command("export_view", "Write a reporting view as CSV.")
-    export.add_argument("view", choices=ENTITY_VIEWS + OPERATIONS_VIEWS + ANALYSIS_VIEWS)
+    export.add_argument("view", choices=ALL_VIEWS)
     export.add_argument("--allocated", **OPTIONS["allocated"])
     _add_period(export, Period("raw"))
     return parser

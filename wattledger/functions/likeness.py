@@ -55,3 +55,9 @@ def closeness(
     distance = F.abs(as_column(first) - as_column(second))
     score = F.greatest(F.pow(2.0, -F.greatest(distance - offset, F.lit(0.0)) / scale), F.lit(SMALLEST_SCORE))
     return F.when(distance.isNotNull(), score).otherwise(unknown)
+
+
+def proportion(first: ColumnOrName, second: ColumnOrName, unknown: float = 0.0) -> Column:
+    """Score two positive amounts by the smaller over the larger, which does not depend on their size."""
+    smaller, larger = F.least(first, second), F.greatest(first, second)
+    return F.when((as_column(first) > 0) & (as_column(second) > 0), F.try_divide(smaller, larger)).otherwise(unknown)

@@ -97,8 +97,9 @@ class Source:
 
 
 def _identity(step: Job, options: Mapping) -> tuple:
-    values = {name: id(value) if isinstance(value, DataFrame) else repr(value) for name, value in options.items()}
-    return step.__module__, step.__name__, *sorted(values.items())
+    """Key a result by its step and options. Frames count by identity, and other values by how they print."""
+    values = {name: value if isinstance(value, DataFrame) else repr(value) for name, value in options.items()}
+    return step, frozenset(values.items())
 
 
 def _without_defaults(step: Job, options: Mapping) -> dict:
@@ -120,22 +121,26 @@ def saved_together(spark: SparkSession, source: Source, *steps: Job, **options)
     return side_by_side(spark, *(functools.partial(saved, spark, source, step, **options) for step in steps))
 
 
+def _saved_or_lazy(step: Job, spark: SparkSession, source: Source, options: Mapping) -> DataFrame:
+    options = _without_defaults(step, options)
+    return (
+        source.result(spark, step, options) if source.holds(step, options) else step.compute(spark, source, **options)
+    )
+
+
 def step(compute: Job) -> Job:
     """Declare an intermediate result that jobs can share."""
 
     @functools.wraps(compute)
     def run(spark: SparkSession, source: Source | str, **options) -> DataFrame:
-        source, options = Source.of(source), _without_defaults(run, options)
-        if source.holds(run, options):
-            return source.result(spark, run, options)
-        return compute(spark, source, **options)
+        return _saved_or_lazy(run, spark, Source.of(source), options)
 
     run.compute = compute
     return run
 
 
 def job(columns: str, key: Sequence[str] = (), *, also_stores: SideTables | None = None) -> Callable[[Job], Job]:
-    """Declare a job by the columns and key of its result.
+    """Declare a job by the columns and key of its result, which is cut down to those columns.
 
     The job gains the option `warehouse`. Given one, it checks its result against the declaration,
     replaces the stored table of its own name, and hands back the stored rows. It also replaces the
@@ -145,29 +150,25 @@ def job(columns: str, key: Sequence[str] = (), *, also_stores: SideTables | None
 
     def declare(compute: Job) -> Job:
         table = TableSpec(compute.__name__, columns, tuple(key))
+        stores_itself = "warehouse" in inspect.signature(compute).parameters
 
-        @step
-        @functools.wraps(compute)
-        def typed(spark: SparkSession, source: Source, **options) -> DataFrame:
+        def declared_columns(spark: SparkSession, source: Source, **options) -> DataFrame:
             return compute(spark, source, **options).select(*table.schema.names).to(table.schema)
 
-        typed.table = table
-        if "warehouse" in inspect.signature(compute).parameters:
-            return typed
-
-        @functools.wraps(typed)
-        def run(spark: SparkSession, source: Source | str, *, warehouse=None, **options) -> DataFrame:
-            source = Source.of(source)
-            result = typed(spark, source, **options)
-            if warehouse is None:
+        @functools.wraps(compute)
+        def run(spark: SparkSession, source: Source | str, **options) -> DataFrame:
+            source, place = Source.of(source), None if stores_itself else options.pop("warehouse", None)
+            result = _saved_or_lazy(run, spark, source, options)
+            if place is None:
                 return result
-            warehouse = Warehouse.of(spark, warehouse)
+            warehouse = Warehouse.of(spark, place)
             stored = warehouse.replace(table, result)
             if also_stores:
                 wanted = inspect.signature(also_stores).parameters.keys() & options.keys()
                 warehouse.replace_all(also_stores(spark, source, stored, **{name: options[name] for name in wanted}))
             return stored
 
+        run.compute, run.table = declared_columns, table
         return run
 
     return declare

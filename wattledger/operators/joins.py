@@ -34,7 +34,9 @@ def with_group_values(df: DataFrame, keys: Sequence[str], **aggregates: Column |
 
 def over_all_cores(df: DataFrame, *keys: str) -> DataFrame:
     """Partition for a step that does much work per byte, which Spark would otherwise leave to few tasks."""
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *keys)
+    spark = df.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(tasks, *keys)
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_tile: int) -> DataFrame:

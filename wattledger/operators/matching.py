@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import product
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -21,14 +20,14 @@ PAIRS_PER_TASK = 500_000
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """The strength of the penalty, its share that is L1, and the weight of a match against a non-match."""
+    """The strength of the penalty, the weight of a match against a non-match, and the penalty's L1 share."""
 
     penalty: float
-    l1_share: float
-    match_weight: float
+    match_weight: float = 1.0
+    l1_share: float = 0.0
 
 
-SETTINGS_GRID = tuple(ModelSettings(*choice) for choice in product((1e-4, 1e-2), (0.0,), (1.0, 3.0)))
+SETTINGS_GRID = tuple(ModelSettings(penalty, weight) for penalty in (1e-3, 1e-2) for weight in (3.0, 1.0))
 
 
 @dataclass(frozen=True)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from wattledger.functions import named
 from wattledger.operators import anomalies
 from wattledger.operators.anomalies import CYCLE_REACH, LONG_WINDOW, REGION_REACH, SHORT_WINDOW, SPREAD_WINDOW, Flag
-from wattledger.operators.joins import attach, stack
+from wattledger.operators.joins import attach, over_all_cores, stack
 from wattledger.operators.ordered import scan_in_order
 from wattledger.scratch import materialize
 
@@ -80,7 +80,7 @@ def _screen_whole(series: DataFrame, key: str, stage: int) -> DataFrame:
             anomalies.flag_anomalous_regions(hours)
         return hours.reindex(columns=columns)
 
-    return series.groupBy(key).applyInPandas(screen, schema)
+    return over_all_cores(series, key).groupBy(key).applyInPandas(screen, schema)
 
 
 def _screen_in_blocks(series: DataFrame, key: str, stage: int, block: int) -> DataFrame:

@@ -38,6 +38,8 @@ HOURLY_EMISSIONS = TableSpec(
     key=(*STACK, "utc_time"),
     partition_by=YEAR_AND_STATE,
 )
+# Choosing the latest revision makes the key unique, so a plain load spares the table a second shuffle to check it.
+_WITHOUT_KEY_CHECK = replace(HOURLY_EMISSIONS, key=())
 
 
 def parse_readings(rows: DataFrame) -> DataFrame:
@@ -93,8 +95,9 @@ def load_hourly_emissions(
     """Store hourly readings with registry plant ids and UTC times, and return the stored table.
 
     Only the partitions of the chosen `years` and `states` are replaced. Rejected rows go to a
-    quarantine with their reason. `consolidate` also rewrites an unpartitioned copy, ordered by year
-    and state, for tools that prefer a single dataset.
+    quarantine with their reason; those without a readable date do so when all years are loaded.
+    `consolidate` also rewrites an unpartitioned copy, ordered by year and state, for tools that
+    prefer a single dataset.
     """
     warehouse = Warehouse.of(spark, warehouse)
     chosen = {"report_year": years, "state": states}
@@ -105,7 +108,7 @@ def load_hourly_emissions(
     quarantine = TableSpec("quarantined_readings", rejected.schema.toNullable().toDDL(), partition_by=["report_year"])
     side_by_side(
         spark,
-        partial(warehouse.replace, replace(HOURLY_EMISSIONS, key=()), readings, partitions=chosen),
+        partial(warehouse.replace, _WITHOUT_KEY_CHECK, readings, partitions=chosen),
         partial(warehouse.replace, quarantine, rejected, partitions={"report_year": years}),
     )
     stored = warehouse.read(HOURLY_EMISSIONS.name)
@@ -129,19 +132,20 @@ def scan_emission_partitions(
 ) -> DataFrame:
     """Read a year's hourly load, heat and CO2 for the plants that run on a fuel.
 
-    Only that year's partitions for those plants' states are opened. If the `warehouse` has no
-    hourly table yet, that year is loaded first.
+    Only that year's partitions for those plants' states are opened. If the `warehouse` does not
+    hold that year yet, it is loaded first.
     """
     warehouse = Warehouse.of(spark, warehouse)
-    if not warehouse.has(HOURLY_EMISSIONS.name):
-        warehouse.replace(replace(HOURLY_EMISSIONS, key=()), hourly_emissions(spark, source, years=[year]))
+    in_year = {"report_year": [year]}
+    if not warehouse.has(HOURLY_EMISSIONS.name) or warehouse.read(HOURLY_EMISSIONS.name, in_year).isEmpty():
+        warehouse.replace(_WITHOUT_KEY_CHECK, hourly_emissions(spark, source, years=[year]), partitions=in_year)
     burning = load_generators(spark, source).where(
         (F.col("report_year") == year) & (F.col("status") == "existing") & (F.col("fuel_type") == fuel_type)
     )
     plants = attach(burning.select("plant_id").distinct(), harvest_plants(spark, source), ["plant_id"])
     plants = materialize(plants.select("plant_id", "state"), "chosen_plants")
     states = plants.agg(F.collect_set("state")).first()[0]
-    readings = warehouse.read(HOURLY_EMISSIONS.name, {"report_year": [year], "state": states})
+    readings = warehouse.read(HOURLY_EMISSIONS.name, {**in_year, "state": states})
     return keep_matching(readings, plants, ["plant_id"])
 
 

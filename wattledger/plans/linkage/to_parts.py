@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from wattledger.errors import require_share
 from wattledger.functions import named
-from wattledger.functions.likeness import closeness, jaro_winkler
+from wattledger.functions.likeness import closeness, jaro_winkler, proportion
 from wattledger.functions.text import clean_id, folded
 from wattledger.jobs import Source, job, saved, saved_together, step
 from wattledger.operators.dedupe import top_per_key
-from wattledger.operators.joins import attach, tiled_join
+from wattledger.operators.joins import attach, tiled_join, with_group_values
 from wattledger.operators.matching import MATCH_THRESHOLD, SETTINGS_GRID, ModelSettings, match_quality, train_matcher
 from wattledger.plans import FILED_PLANT, GENERATOR_YEAR, PLANT_YEAR
 from wattledger.plans.filings.eras import annual_legacy_rows, filing_facts
@@ -29,6 +29,10 @@ from wattledger.sources.raw import columns_of
 
 MAIN_SCORES = ("name_score", "output_score", "capacity_score", "year_score", "heat_score", "cost_score", "fuel_score")
 RATE_SCORES = ("capacity_factor_score", "price_score", "heat_rate_score")
+SIZE_SCORES = ("capacity_proportion", "output_proportion")
+# A record with poor data scores low with every part, so the matcher also sees how far a pair is behind its best.
+SHORTFALLS = {f"{score}_shortfall": score for score in ("name_score", *SIZE_SCORES)}
+MATCH_FEATURES = (*MAIN_SCORES, *RATE_SCORES, *SIZE_SCORES, *SHORTFALLS)
 # Fuel figures are often absent on one side, which speaks neither for nor against a match.
 UNINFORMED_SCORE = 0.5
 RECORDS_PER_TILE = 200
@@ -91,10 +95,20 @@ def candidate_scores(spark: SparkSession, source: Source) -> DataFrame:
         capacity_factor_score=closeness(*sides("capacity_factor"), scale=0.1),
         price_score=closeness(*prices, scale=1),
         heat_rate_score=closeness(*sides("heat_rate"), scale=1),
+        capacity_proportion=proportion(*sides("capacity_mw"), unknown=UNINFORMED_SCORE),
+        output_proportion=proportion(*sides("net_mwh"), unknown=UNINFORMED_SCORE),
     )
     return pairs.select("record_id", "part_id", *scores)
 
 
+@step
+def match_features(spark: SparkSession, source: Source) -> DataFrame:
+    """Give each candidate pair all of the `MATCH_FEATURES`."""
+    best = {shortfall: F.max(score) for shortfall, score in SHORTFALLS.items()}
+    pairs = with_group_values(saved(spark, source, candidate_scores), ["record_id"], **best)
+    return pairs.withColumns({shortfall: F.col(shortfall) - F.col(score) for shortfall, score in SHORTFALLS.items()})
+
+
 @job(f"record_id string, part_id string, {columns_of('double', MAIN_SCORES)}", key=["record_id", "part_id"])
 def compare_link_candidates(spark: SparkSession, source: Source) -> DataFrame:
     """Pair each filed record with the parts that it could describe, and score their likeness by feature."""
@@ -130,8 +144,8 @@ def match_probabilities(
     spark: SparkSession, source: Source, *, grid: Sequence[ModelSettings] = SETTINGS_GRID
 ) -> DataFrame:
     """Give every candidate pair its `probability`; null if the labels are too few to learn from."""
-    pairs, labels = saved_together(spark, source, candidate_scores, hand_labels)
-    matcher = train_matcher(_training_pairs(pairs, labels), MAIN_SCORES + RATE_SCORES, "is_match", "record_id", grid)
+    pairs, labels = saved_together(spark, source, match_features, hand_labels)
+    matcher = train_matcher(_training_pairs(pairs, labels), MATCH_FEATURES, "is_match", "record_id", grid)
     probability = matcher.probability() if matcher else F.lit(None).cast("double")
     return pairs.select("record_id", "part_id", probability.alias("probability"))
 

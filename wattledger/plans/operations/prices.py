@@ -26,8 +26,8 @@ ROLLING_MONTHS = 12
 LEAST_PRICED_MONTHS = 6
 
 
-def _series_lines(spark: SparkSession, source: Source) -> DataFrame:
-    return read_json_series(source.read(spark, "source_files").where("kind = 'series'"))
+def _series_files(spark: SparkSession, source: Source) -> DataFrame:
+    return source.read(spark, "source_files").where("kind = 'series'")
 
 
 def _fuel_series(lines: DataFrame, rules: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def _fuel_series(lines: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def _series_quarantine(spark: SparkSession, source: Source, _: DataFrame) -> dict[str, DataFrame]:
-    lines = _series_lines(spark, source)
+    lines = read_json_series(_series_files(spark, source))
     refused = {
         "broken_line": lines.where("is_broken"),
         "unknown_code": _fuel_series(lines, source.rules(spark)).where("fuel IS NULL OR sector IS NULL"),
@@ -62,7 +62,8 @@ def _series_quarantine(spark: SparkSession, source: Source, _: DataFrame) -> dic
 )
 def load_bulk_fuel_series(spark: SparkSession, source: Source) -> DataFrame:
     """Pick the published fuel receipts and costs out of the bulk series files, each in its latest revision."""
-    series = _fuel_series(_series_lines(spark, source), source.rules(spark)).dropna(subset=["fuel", "sector"])
+    lines = read_json_series(_series_files(spark, source), mentioning="_BTU")
+    series = _fuel_series(lines, source.rules(spark)).dropna(subset=["fuel", "sector"])
     latest = top_per_key(series, ["series_id"], F.desc("last_updated"), F.desc("file_id"), F.desc("line_no"))
     frequency = F.expr("CASE frequency WHEN 'M' THEN 'monthly' WHEN 'Q' THEN 'quarterly' ELSE 'annual' END")
     return series_observations(latest.withColumn("frequency", frequency)).groupBy(*SERIES_KEY).agg(

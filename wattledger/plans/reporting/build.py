@@ -71,6 +71,8 @@ STORED_KEY_RULES = (
     KeyRule("utility", ["utility_id"], parent="harvest_utilities"),
     KeyRule("filer", ["filer_id"], parent="build_filer_dimension"),
 )
+# Not stored for good, but too costly to repeat for each table that needs them.
+SHARED_STEPS = (filing_facts,)
 KEY_FINDINGS = "foreign_key_findings"
 
 
@@ -116,13 +118,13 @@ class StoredSource(Source):
         years = source.years if settings.years is None else settings.years
         super().__init__(source.folder, years=years, tables=source.tables)
         self._warehouse, self._states, self._label = warehouse, settings.states, label
-        self._stored = {built.__name__: table for built, table in settings.tables().items()}
+        self._stored = settings.tables()
 
     def holds(self, step: Job, options: Mapping) -> bool:
-        return (not options and step.__name__ in self._stored) or step is filing_facts or super().holds(step, options)
+        return (not options and (step in self._stored or step in SHARED_STEPS)) or super().holds(step, options)
 
     def _save(self, spark: SparkSession, step: Job, options: Mapping) -> DataFrame:
-        table = None if options else self._stored.get(step.__name__)
+        table = None if options else self._stored.get(step)
         if table is None:
             return super()._save(spark, step, options)
         if self._warehouse.has(table.name, self._label):

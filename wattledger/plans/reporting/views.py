@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattledger.functions import named
 from wattledger.functions.aggregates import strict_sum
 from wattledger.jobs import Job, Source, job, saved_together, step
 from wattledger.operators.joins import attach, attach_annual, with_group_values
@@ -13,8 +14,10 @@ from wattledger.operators.voting import majority, vote
 from wattledger.plans import BOILER, GENERATOR, GENERATOR_YEAR, PLANT_YEAR
 from wattledger.plans.economics.costs import generator_marginal_cost
 from wattledger.plans.economics.performance import capacity_factors, generation, unit_heat_rates
-from wattledger.plans.filings.filers import filing_plant_view
-from wattledger.plans.operations.monthly import BOILER_FUEL, load_boiler_fuel, load_fuel_totals
+from wattledger.plans.filings.accounts import attach_account_taxonomy
+from wattledger.plans.filings.filers import build_filer_dimension, filing_plant_view
+from wattledger.plans.filings.steam import repair_fuel_units
+from wattledger.plans.operations.monthly import BOILER_FUEL, NUCLEAR, load_boiler_fuel, load_fuel_totals
 from wattledger.plans.operations.prices import fill_prices, fuel_costs, with_state_prices
 from wattledger.plans.operations.receipts import load_fuel_receipts
 from wattledger.plans.parts.ownership import plant_parts_list
@@ -23,13 +26,15 @@ from wattledger.plans.registry.generators import load_generators
 from wattledger.plans.registry.links import load_boiler_controls, load_ownership
 from wattledger.plans.registry.plants import fill_authority_codes, plant_reports
 from wattledger.plans.registry.units import generator_units, infer_units
-from wattledger.plans.reporting.build import StoredSource
+from wattledger.plans.reporting.build import STORED_TABLES, StoredSource
 from wattledger.scratch import side_by_side
 from wattledger.sources.warehouse import Warehouse
 
 ENTITY_VIEWS = ("utilities", "plants", "generators", "boilers", "ownership")
 OPERATIONS_VIEWS = ("fuel_totals", "receipts", "boiler_fuel", "generator_output")
-ANALYSIS_VIEWS = ("capacity_factors", "heat_rates", "marginal_costs", "plant_parts", "filed_plants")
+ANALYSIS_VIEWS = ("capacity_factors", "heat_rates", "marginal_costs", "plant_parts")
+FILING_VIEWS = ("filed_plants", "filed_fuel", "statements")
+ALL_VIEWS = ENTITY_VIEWS + OPERATIONS_VIEWS + ANALYSIS_VIEWS + FILING_VIEWS
 
 
 @job(
@@ -98,6 +103,9 @@ class Analysis:
             rows = attach(rows, operators, PLANT_YEAR)
         return attach(rows, self._run(harvest_plants).select("plant_id", "plant_name", "state"), ["plant_id"])
 
+    def _with_filers(self, rows: DataFrame) -> DataFrame:
+        return attach(self.period.clip(rows), self._run(build_filer_dimension).drop("name_source"), ["filer_id"])
+
     def _with_units(self, rows: DataFrame, equipment: list[str]) -> DataFrame:
         units = self._run(infer_units).select(*equipment, "report_year", "unit_id").distinct()
         return attach_annual(rows, units, equipment).drop("report_year")
@@ -127,10 +135,13 @@ class Analysis:
     def ownership(self) -> DataFrame:
         return self._with_names(self.period.clip(self._run(load_ownership)))
 
-    def fuel_totals(self) -> DataFrame:
-        keys = ["plant_id", "prime_mover", "energy_source"]
-        measures = ("fuel_units", "fuel_mmbtu", "elec_mmbtu", "net_mwh")
-        return self._with_names(self._totals(self._run(load_fuel_totals), keys, *measures))
+    def fuel_totals(self, nuclear: bool | None = None) -> DataFrame:
+        """Return all totals with reactors combined, the `nuclear` ones by reactor, or only the others."""
+        totals, keys = self._run(load_fuel_totals), ["plant_id", "prime_mover", "energy_source"]
+        if nuclear is not None:
+            totals = totals.where((F.col("energy_source") == NUCLEAR) == nuclear)
+        keys += ["nuclear_unit_id"] if nuclear else []
+        return self._with_names(self._totals(totals, keys, "fuel_units", "fuel_mmbtu", "elec_mmbtu", "net_mwh"))
 
     def receipts(self) -> DataFrame:
         deliveries = self._run(load_fuel_receipts)
@@ -163,10 +174,21 @@ class Analysis:
     def filed_plants(self) -> DataFrame:
         return self.period.clip(self._run(filing_plant_view))
 
+    def filed_fuel(self) -> DataFrame:
+        totals = named(fuel_mmbtu="fuel_quantity * mmbtu_per_unit", fuel_cost="fuel_quantity * cost_per_unit")
+        return self._with_filers(self._run(repair_fuel_units).select("*", *totals))
+
+    def statements(self) -> DataFrame:
+        return self._with_filers(self._run(attach_account_taxonomy))
+
+    def table(self, name: str) -> DataFrame:
+        """Return one of the build's tables as stored, within the date range if its rows are dated."""
+        rows = self._run({table.name: built for built, table in STORED_TABLES.items()}[name])
+        return self.period.clip(rows) if {"report_date", "report_year"} & set(rows.columns) else rows
+
     def view(self, name: str) -> DataFrame:
-        views = ENTITY_VIEWS + OPERATIONS_VIEWS + ANALYSIS_VIEWS
-        if name not in views:
-            raise ValueError(f"The views are {views}; there is none named {name!r}")
+        if name not in ALL_VIEWS:
+            raise ValueError(f"The views are {ALL_VIEWS}; there is none named {name!r}")
         return getattr(self, name)()
 
     def publish(self, views: tuple[str, ...] = ENTITY_VIEWS + OPERATIONS_VIEWS) -> list[str]:

@@ -12,9 +12,13 @@ SERIES_SCHEMA = "series_id string, last_updated string, data array<string>, _cor
 STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_corrupt_record"}
 
 
-def read_json_series(files: DataFrame) -> DataFrame:
-    """Give each line as `file_id`, `line_no`, `line`, `series_id`, `last_updated`, `data` and `is_broken`."""
+def read_json_series(files: DataFrame, mentioning: str = "") -> DataFrame:
+    """Give each line as `file_id`, `line_no`, `line`, `series_id`, `last_updated`, `data` and `is_broken`.
+
+    Lines that cannot hold the word `mentioning`, even in escaped form, are skipped without parsing.
+    """
     lines = files.select("file_id", F.posexplode(text_lines("content")).alias("place", "line"))
+    lines = lines.where(F.col("line").contains(mentioning) | F.col("line").contains("\\u"))
     is_object = F.col("line").rlike(r"(?s)^\s*+\{.*\}\s*+\z")
     # As a generator the line is parsed once, however many filters later look at its fields.
     parsed = F.inline_outer(F.array(F.from_json(F.when(is_object, F.col("line")), SERIES_SCHEMA, STRICT_JSON)))

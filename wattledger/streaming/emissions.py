@@ -52,7 +52,7 @@ def daily_totals(readings: DataFrame) -> DataFrame:
 def apply_readings(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
     """Log a batch and upsert the totals of the plant-days that it touches.
 
-    The log is only ever added to, so a late reading costs a look at its own day and no rewrite.
+    The log is only ever added to, so a late reading costs a scan of its own quarter but no rewrite.
     """
     parsed = parse_readings(batch)
     dated = parsed.withColumns({"op_date": F.col("day"), "quarter": F.trunc("day", "quarter")})
