@@ -111,6 +111,14 @@ def test_the_latest_well_formed_filing_counts(spark, made_up, warehouse):
     ] == [1, 3, 3]
 
 
+def test_a_long_filing_is_read_to_its_end(spark, made_up):
+    facts = "".join(f'<f:a contextRef="year">{value}</f:a>' for value in range(60_000))
+    contents = {2021: filing(facts), 2022: filing("").replace("</xbrl>", f"{facts}</xbrl>")}
+    rows = files("filing", *({"filer_id": 1, "report_year": year, "content": text} for year, text in contents.items()))
+    totals = extract_filing_facts(spark, made_up(source_files=rows)).groupBy("report_year").agg(F.sum("value"))
+    assert rows_of(totals) == [(year, sum(range(60_000))) for year in contents]
+
+
 def test_folders_of_loose_files_stand_in_for_the_table(spark, small, tmp_path):
     contents = {
         "filings/2021/517_z.xbrl": filing('<f:a contextRef="year">old</f:a>').encode(),

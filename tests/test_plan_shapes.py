@@ -57,10 +57,12 @@ def test_row_wise_jobs_do_not_shuffle(spark, small, plan_of, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["classify_respondents", "load_financial_statements", "assign_plant_timezones", "load_plants"]
+    "name", ["compile_territories", "load_financial_statements", "assign_plant_timezones", "load_plants"]
 )
-def test_joins_are_by_key_and_no_broadcast_is_forced(spark, small, configure, plan_of, name):
+def test_joins_are_by_key_and_broadcast_only_after_a_size_check(spark, small, configure, plan_of, monkeypatch, name):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert "BroadcastHashJoin" in plan_of(JOBS[name](spark, small.folder))
+    monkeypatch.setattr("wattledger.jobs.LOOKUP_BYTES", 100)
     assert not re.search("Cartesian|Broadcast", plan_of(JOBS[name](spark, small.folder)))
 
 

@@ -14,6 +14,7 @@ from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from concurrent.futures import Future
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattledger.schema import TableSpec
 from wattledger.scratch import materialize, side_by_side
@@ -24,6 +25,8 @@ from wattledger.sources.warehouse import Warehouse
 type Job = Callable[..., DataFrame]
 type SideTables = Callable[..., Mapping[TableSpec | str, DataFrame]]
 
+LOOKUP_BYTES = 4 * 2**20
+
 
 class Source:
     """A folder of raw tables, together with the results saved from it so far.
@@ -42,6 +45,7 @@ class Source:
         self.folder = None if folder is None else str(folder)
         self.years = years
         self.tables = dict(tables or {})
+        self._lookups: dict[str, DataFrame] = {}
         self._results: dict[tuple, Future] = {}
         self._lock = threading.Lock()
 
@@ -54,9 +58,17 @@ class Source:
         table = self.tables[name] if name in self.tables else read_raw(spark, self.folder, name)
         return table if self.years is None else select_years(table, self.years)
 
+    def lookup(self, spark: SparkSession, name: str) -> DataFrame:
+        """Return a raw table that does not grow, marked for broadcast if its files confirm that it is small."""
+        if name not in self._lookups:
+            table = self.read(spark, name)
+            is_small = name not in self.tables and Folder(spark, raw_path(self.folder, name)).size() <= LOOKUP_BYTES
+            self._lookups[name] = F.broadcast(table) if is_small else table
+        return self._lookups[name]
+
     def rules(self, spark: SparkSession) -> DataFrame:
         """Return the hand-kept code, spelling and layout rules."""
-        return self.read(spark, "code_rules")
+        return self.lookup(spark, "code_rules")
 
     def delivered_columns(self, spark: SparkSession, name: str) -> list[str]:
         """Return the columns that a raw table really has; `read` shows absent ones as null."""

@@ -107,7 +107,8 @@ def check_foreign_keys(spark: SparkSession, source: Source, *, strict: bool = Fa
         .transform(EachColumn(["energy_source"], code))
         for name in RELATED_TABLES
     }
-    tables["energy_sources"] = rule_set(source.rules(spark), "energy_source").selectExpr("raw_value AS energy_source")
+    known_sources = rule_set(source.read(spark, "code_rules"), "energy_source")
+    tables["energy_sources"] = known_sources.selectExpr("raw_value AS energy_source")
     orphans = orphan_keys(tables, RAW_KEY_RULES)
     if strict:
         require_empty(orphans, "Child rows have no parent")

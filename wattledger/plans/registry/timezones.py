@@ -14,7 +14,7 @@ from wattledger.plans.registry.entities import harvest_plants
 @job("plant_id bigint, county_fips string, timezone string, zone_source string, utc_offset int", key=["plant_id"])
 def assign_plant_timezones(spark: SparkSession, source: Source) -> DataFrame:
     """Give each plant the zone of the county that it stands in or, failing that, its state's main zone."""
-    counties = source.read(spark, "county_shapes")
+    counties = source.lookup(spark, "county_shapes")
     plants = locate_points(saved(spark, source, harvest_plants), "longitude", "latitude", counties, "county_fips")
     plants = attach(plants, counties.select("county_fips", "timezone"), ["county_fips"])
     plants = attach(plants, counties.groupBy("state").agg(F.min("state_timezone").alias("state_timezone")), ["state"])

@@ -60,7 +60,8 @@ def infer_units(spark: SparkSession, source: Source) -> DataFrame:
     """Complete the links between boilers and generators, and number each connected group as a unit.
 
     Groups span all years, so a unit keeps its id. A plant-year in which an unlinked generator
-    produced power is left out, because the fuel behind that power cannot be placed.
+    produced power is left out, because the fuel behind that power cannot be placed. So is a
+    generator in a year for which it filed no output sheet.
     """
     generators, output = saved_together(spark, source, load_generators, annual_output)
     reported = link_sheet(spark, source, "boiler").select(*LINK).dropna()

@@ -35,7 +35,7 @@ def listed_counties(spark: SparkSession, source: Source) -> DataFrame:
     )
     places = pieces.withColumn("place", F.regexp_replace(folded("place"), "^st ", "st. "))
     fixed = apply_fixes(places, source.rules(spark), "county_name", compound_key("state", "place"), "place")
-    return geocode_counties(fixed, source.read(spark, "county_shapes"))
+    return geocode_counties(fixed, source.lookup(spark, "county_shapes"))
 
 
 def _unmatched_counties(spark: SparkSession, source: Source, _: DataFrame) -> dict[str, DataFrame]:
@@ -92,7 +92,7 @@ def served_counties(spark: SparkSession, source: Source, *, limit_by_state: bool
 
 
 def _with_county_facts(spark: SparkSession, source: Source, rows: DataFrame) -> DataFrame:
-    counties = source.read(spark, "county_shapes").withColumn("area_km2", finite("area_km2"))
+    counties = source.lookup(spark, "county_shapes").withColumn("area_km2", finite("area_km2"))
     return rows.join(counties.select("county_fips", "state", "population", "area_km2"), "county_fips")
 
 

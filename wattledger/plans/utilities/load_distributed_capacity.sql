@@ -1,6 +1,6 @@
 WITH files AS (
     SELECT file_id, report_year, list_filter(regexp_split_to_array(content, '\r?\n'), lambda x: x != '') AS lines,
-        coalesce(above.factor, 0)::INT AS titles, coalesce(below.factor, 0)::INT AS footers
+        greatest(try_cast(above.factor AS INT), 0) AS titles, greatest(try_cast(below.factor AS INT), 0) AS footers
     FROM source_files
     LEFT JOIN code_rules above ON above.rule_set = 'sheet_top' AND above.raw_value = report_year::VARCHAR
     LEFT JOIN code_rules below ON below.rule_set = 'sheet_bottom' AND below.raw_value = report_year::VARCHAR

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wattledger.functions import ColumnOrName
 from wattledger.functions.text import tidy
-from wattledger.operators.joins import attach
+from wattledger.operators.joins import attach, over_all_cores
 from wattledger.operators.rules import decode
 
 _FIELD = r'("(?:[^"]++|"")*+"[^,]*+|[^,]*+),'
@@ -59,6 +59,7 @@ def sheet_lines(files: DataFrame, rules: DataFrame) -> DataFrame:
     """Give the data lines of yearly sheet exports: `file_id`, `report_year`, `header`, `line_no`, `line`.
 
     The rule sets `sheet_top` and `sheet_bottom` say how many title and footer lines each year has.
+    The lines of a very long file end up spread over many tasks.
     """
     sheets = files.where("kind = 'sheet' AND report_year IS NOT NULL")
     year = F.col("report_year").cast("string")
@@ -74,4 +75,5 @@ def sheet_lines(files: DataFrame, rules: DataFrame) -> DataFrame:
             "slice(lines, top + 2, greatest(size(lines) - top - bottom - 1, 0)) AS body",
         )
         .selectExpr("file_id", "report_year", "header", "posexplode_outer(body) AS (line_no, line)")
+        .transform(over_all_cores, "file_id", "line_no")
     )

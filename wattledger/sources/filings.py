@@ -5,6 +5,7 @@ filing names its concepts freely and must be refused if it is cut off. So each t
 filings with the standard library; choosing, typing and deduplicating stay in Spark.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from itertools import batched
 from xml.etree import ElementTree
@@ -28,6 +29,7 @@ AXIS_COLUMNS = {
     "industrial_rate": "industrial_rate",
 }
 FACTS_PER_BATCH = 50_000
+CHARACTERS_PER_FEED = 65_536
 
 _FILING_COLUMNS = [*FILING_KEY, "file_id"]
 _TEXT_COLUMNS = ["concept", "start_date", "end_date", *AXIS_COLUMNS.values(), "value"]
@@ -67,14 +69,31 @@ def _context_values(context: ElementTree.Element) -> tuple:
     return dates.get("startDate"), dates.get("endDate", dates.get("instant")), *map(members.get, AXIS_COLUMNS)
 
 
+def _top_elements(content: str) -> Iterator[ElementTree.Element]:
+    """Yield the children of the root as they are completed, so that a long filing is never one whole tree."""
+    builder = ElementTree.TreeBuilder()
+    document = builder.start("document", {})
+    parser = ElementTree.XMLParser(target=builder)
+    for start in range(0, len(content), CHARACTERS_PER_FEED):
+        parser.feed(content[start : start + CHARACTERS_PER_FEED])
+        for root in document:
+            yield from root[:-1]
+            del root[:-1]
+    parser.close()
+    yield from document[0]
+
+
 def _facts(content: str) -> Iterator[tuple]:
-    root = ElementTree.fromstring(content)
-    contexts = {}
-    for context in root.iterfind("{*}context[@id]"):
-        contexts.setdefault(context.get("id"), _context_values(context))
-    for element in root:
-        if context := contexts.get(element.get("contextRef")):
-            yield _local_name(element), *context, "".join(element.itertext())
+    contexts, waiting = {}, defaultdict(list)
+    for element in _top_elements(content):
+        name, context = _local_name(element), element.get("contextRef")
+        if name == "context" and "id" in element.attrib:
+            context = element.get("id")
+            contexts.setdefault(context, _context_values(element))
+        elif context is not None:
+            waiting[context].append((name, "".join(element.itertext())))
+        if context in contexts:
+            yield from ((concept, *contexts[context], value) for concept, value in waiting.pop(context, ()))
 
 
 def _parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

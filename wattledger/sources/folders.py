@@ -50,6 +50,10 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"Another writer has published {self.path}/{name}")
 
+    def size(self) -> int:
+        """Return the bytes in all files under the path."""
+        return self._files.getContentSummary(self._path(self.path)).getLength()
+
     def fingerprint(self) -> str:
         """Return text that changes when files under the path are added, removed or rewritten."""
         path = self._path(self.path)

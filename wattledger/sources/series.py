@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.dates import period_label_start
 from wattledger.functions.numbers import json_number
+from wattledger.operators.joins import over_all_cores
 from wattledger.sources.delimited import text_lines
 
 # Pairs stay JSON text at first: most series are never opened, and one odd pair must not void a line.
@@ -16,9 +17,11 @@ def read_json_series(files: DataFrame, mentioning: str = "") -> DataFrame:
     """Give each line as `file_id`, `line_no`, `line`, `series_id`, `last_updated`, `data` and `is_broken`.
 
     Lines that cannot hold the word `mentioning`, even in escaped form, are skipped without parsing.
+    The rest are spread out first, so that a very long file is not parsed by one task.
     """
     lines = files.select("file_id", F.posexplode(text_lines("content")).alias("place", "line"))
     lines = lines.where(F.col("line").contains(mentioning) | F.col("line").contains("\\u"))
+    lines = over_all_cores(lines, "file_id", "place")
     is_object = F.col("line").rlike(r"(?s)^\s*+\{.*\}\s*+\z")
     # As a generator the line is parsed once, however many filters later look at its fields.
     parsed = F.inline_outer(F.array(F.from_json(F.when(is_object, F.col("line")), SERIES_SCHEMA, STRICT_JSON)))

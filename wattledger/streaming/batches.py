@@ -29,7 +29,7 @@ def replay_table(warehouse: Warehouse, source: Source, table: str, arrival: str,
     label = source.fingerprint(spark, [table])
     if not warehouse.has(name, label):
         rows = source.read(spark, table).where(where)
-        files = REPLAY_BATCHES * max(rows.rdd.getNumPartitions(), 1)
+        files = max(REPLAY_BATCHES, spark.sparkContext.defaultParallelism, len(rows.inputFiles()))
         warehouse.replace(name, rows.repartitionByRange(files, arrival), label=label)
     (folder,) = warehouse.locations(name)
     return Inbox(folder, math.ceil(len(warehouse.read(name).inputFiles()) / REPLAY_BATCHES))
