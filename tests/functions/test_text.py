@@ -30,7 +30,7 @@ def test_folded(check):
 def test_to_ascii_agrees_with_unicode_on_every_character(frame):
     characters = [chr(point) for point in range(0x110000) if unicodedata.category(chr(point)) not in ("Cs", "Cn", "Co")]
     texts = ["".join(characters[start : start + 500]) for start in range(0, len(characters), 500)]
-    found = frame("raw string", [(raw,) for raw in texts]).select("raw", text.to_ascii("raw")).collect()
+    found = frame("raw string", [(raw,) for raw in texts]).repartition(4).select("raw", text.to_ascii("raw")).collect()
     assert all(plain == unicodedata.normalize("NFKD", raw).encode("ascii", "ignore").decode() for raw, plain in found)
 
 

@@ -66,16 +66,21 @@ def true_matches(spark, dataset) -> dict[tuple, tuple]:
     return all_pair_matches(with_fuel_shares(spark, dataset))
 
 
-@pytest.mark.parametrize("rows_per_tile", [2000, 3], ids=["plain", "tiled"])
-def test_similar_records_agree_with_comparing_all_pairs(spark, dataset, true_matches, monkeypatch, rows_per_tile):
-    monkeypatch.setattr(similarity, "ROWS_PER_TILE", rows_per_tile)
-    found = {row[:2]: row[2:] for row in similar_steam_records(spark, dataset.folder).collect()}
+@pytest.fixture(params=["in_one_pass", "crowded"])
+def search_mode(request, monkeypatch) -> None:
+    if request.param == "crowded":
+        monkeypatch.setattr(similarity, "ROWS_PER_TILE", 3)
+        monkeypatch.setattr(similarity, "CROWDED_BUCKET", 0)
+
+
+def test_similar_records_agree_with_comparing_all_pairs(spark, dataset, true_matches, search_mode):
+    found = {row[:2]: row[2:] for row in similar_steam_records(spark, Source(dataset.folder)).collect()}
     right = [key for key, (match, _) in found.items() if true_matches.get(key, [None])[0] == match]
     assert len(right) >= 0.99 * max(len(found), len(true_matches)) > 0
     assert [found[key][1] for key in right] == pytest.approx([true_matches[key][1] for key in right], abs=1.1e-6)
 
 
-def test_copies_one_letter_names_and_null_categories_are_matched_exactly(spark, made_up):
+def test_copies_one_letter_names_and_null_categories_are_matched_exactly(spark, made_up, search_mode):
     names = ["a", "b", "mill", "mill", "mill 2", "ab"]
     plants = [
         {"record_id": f"{year}-{place}", "report_year": year, "plant_name": name, "filer_id": 1, "capacity_mw": place}

@@ -46,7 +46,7 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_
     """
     tiles = left.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_tile).alias("_tiles")).where("_tiles > 1")
     if tiles.isEmpty():
-        return left.join(right, list(keys))
+        return over_all_cores(left, *keys).join(over_all_cores(right, *keys), list(keys))
     row = F.xxhash64(*left.columns)
     left, right = (attach(side, tiles, keys).fillna({"_tiles": 1}) for side in (left, right))
     left = left.withColumn("_tile", F.pmod(row, "_tiles")).drop("_tiles")

@@ -9,7 +9,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.functions import named
+from wattledger.operators.dedupe import top_per_key
+from wattledger.operators.joins import stack
 from wattledger.scratch import materialize, side_by_side
 
 MATCH_THRESHOLD = 0.5
@@ -63,6 +64,15 @@ def _fit(pairs: DataFrame, features: Sequence[str], settings: ModelSettings) ->
     return Matcher(settings, round(model.intercept, 6), dict(zip(features, weights)))
 
 
+def _held_out_f1(pairs: DataFrame, features: Sequence[str], settings: ModelSettings) -> float:
+    """Fit without the held-out records, and judge the most probable pair of each of those."""
+    trial = _fit(pairs.where("NOT held_out"), features, settings)
+    scored = pairs.where("held_out").withColumn("probability", trial.probability())
+    choices = top_per_key(scored, ["record"], F.desc("probability"), "label")
+    judged = stack([choices.where(F.col("probability") > MATCH_THRESHOLD), scored.selectExpr("label AS is_wanted")])
+    return judged.selectExpr("2 * coalesce(sum(label), 0) / (count(label) + sum(is_wanted))").first()[0]
+
+
 def train_matcher(
     pairs: DataFrame, features: Sequence[str], is_match: str, record: str, grid: Sequence[ModelSettings] = SETTINGS_GRID
 ) -> Matcher | None:
@@ -72,33 +82,22 @@ def train_matcher(
     F1, each record taking its most probable pair. The best is then fitted on all pairs.
     """
     examples = pairs.selectExpr(
-        record, *features, f"double({is_match}) AS label", f"pmod(xxhash64({record}), {HOLD_OUT_EVERY}) = 0 AS held_out"
+        f"{record} AS record",
+        *features,
+        f"double({is_match}) AS label",
+        f"pmod(xxhash64({record}), {HOLD_OUT_EVERY}) = 0 AS held_out",
     )
     counts = {tuple(kind): rows for *kind, rows in examples.groupBy("held_out", "label").count().collect()}
     if len({label for _, label in counts}) < 2:
         return None
     # A fixed layout makes the optimizer add up the same numbers in the same order on every run.
     tasks = sum(counts.values()) // PAIRS_PER_TASK + 1
-    laid_out = examples.repartition(tasks, record).sortWithinPartitions(*examples.columns)
+    laid_out = examples.repartition(tasks, "record").sortWithinPartitions(*examples.columns)
     examples = materialize(laid_out, "training_pairs")
     vectors = examples.withColumn("features", array_to_vector(F.array(*features)))
-    if len(counts) < 4 or len(grid) == 1:
+    both_parts_have_both_labels = len(counts) == 4
+    if len(grid) == 1 or not both_parts_have_both_labels:
         return _fit(vectors, features, grid[0])
 
-    fits = (partial(_fit, vectors.where("NOT held_out"), features, settings) for settings in grid)
-    trials = side_by_side(pairs.sparkSession, *fits)
-    choices = examples.where("held_out").groupBy(record).agg(
-        F.max("label").alias("has_match"),
-        *(
-            F.max(F.struct(*named(probability=trial.probability(), miss="1 - label"))).alias(f"best_{place}")
-            for place, trial in enumerate(trials)
-        ),
-    )
-    scores = choices.agg(
-        *(
-            F.expr(f"""2 * count_if(best_{place}.probability > {MATCH_THRESHOLD} AND best_{place}.miss = 0)
-                / (count_if(best_{place}.probability > {MATCH_THRESHOLD}) + sum(has_match))""")
-            for place in range(len(trials))
-        )
-    ).first()
+    scores = side_by_side(pairs.sparkSession, *(partial(_held_out_f1, vectors, features, choice) for choice in grid))
     return _fit(vectors, features, grid[scores.index(max(scores))])

@@ -4,6 +4,10 @@ A record is a vector of blocks: TF-IDF weighted character n-grams of its name, o
 and some scaled amounts. Similarity is the cosine of two such vectors. Work is done once for each
 distinct name, then once for each distinct profile (name and categories), and only then for
 records. Profiles meet through locality-sensitive hashing; every reported similarity is exact.
+
+Where many records look alike, hashing alone would still pair them all. The search then goes in
+passes, from the profiles that agree in most categories to those that agree in fewest, and each pass
+skips whatever provably cannot beat the matches already found.
 """
 
 import math
@@ -17,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions import named
+from wattledger.functions.aggregates import weighted_average
 from wattledger.operators.dedupe import top_per_key
 from wattledger.operators.joins import attach, over_all_cores, stack, tiled_join, with_group_values
 from wattledger.scratch import materialize
@@ -25,6 +30,8 @@ from wattledger.scratch import materialize
 RECALL_AT_THRESHOLD = 0.9
 ROWS_PER_TILE = 1000
 ROUNDING = 1e-6
+# Once the average record shares some kind of bucket with this many, searching in passes repays its extra steps.
+CROWDED_BUCKET = 150
 
 
 @dataclass(frozen=True)
@@ -46,6 +53,10 @@ class RecordLayout:
         """The squared length of the name and category blocks."""
         return self.name_weight**2 + sum(weight**2 for weight in self.categories.values())
 
+    def best_cosine(self, shared: Column | float) -> Column | float:
+        """Bound the cosine of two named profiles with a given dot product, whatever their amounts."""
+        return (shared + self.amounts_limit) / (self.profile_size + self.amounts_limit) + ROUNDING
+
     def own_size(self) -> Column:
         """Like `profile_size`, for one row. A name too short for any gram adds nothing."""
         lost = F.when(F.length(self.name) >= self.gram_sizes[0], 0.0).otherwise(self.name_weight**2)
@@ -103,11 +114,26 @@ def _min_hashes(count: int) -> Column:
     return F.pandas_udf(draw_all, "array<bigint>")("grams", "weights")
 
 
-def _bands(layout: RecordLayout, threshold: float) -> Iterator[tuple[tuple[str, ...], int, int]]:
-    """Plan the hashing: for each set of categories that may agree, hashes per band and bands.
+@dataclass(frozen=True)
+class _Bands:
+    """`count` bands of `hashes` each, for profiles that share the `agreeing` categories and forgo `lost`."""
+
+    agreeing: tuple[str, ...]
+    lost: float
+    hashes: int
+    count: int
+
+    def buckets(self) -> str:
+        key = ", ".join([f"'{' '.join(self.agreeing)}'", *self.agreeing, "band"])
+        bucket = f"xxhash64({key}, slice(hashes, band * {self.hashes} + 1, {self.hashes}))"
+        return f"transform(sequence(0, {self.count - 1}), band -> struct({self.lost}D AS lost, {bucket} AS bucket))"
+
+
+def _plan_bands(layout: RecordLayout, threshold: float) -> Iterator[_Bands]:
+    """Give bands to each set of categories that is enough to reach the threshold.
 
-    The fewer categories agree, the closer the names must be to reach the threshold. So coarse sets
-    get long bands, which few pairs share, and only the finest set gets bands of a single hash.
+    The fewer categories agree, the closer the names must be. So coarse sets get long bands, which
+    few pairs share, and only the finest set gets bands of a single hash.
     """
     slack = (1 - threshold) * (layout.profile_size + layout.amounts_limit)
     for differing in range(len(layout.categories) + 1):
@@ -118,43 +144,97 @@ def _bands(layout: RecordLayout, threshold: float) -> Iterator[tuple[tuple[str,
                 raise ValueError(f"At a threshold of {threshold} records could match without any likeness in name")
             if name_cosine <= 1:
                 collision = min((name_cosine / (2 - name_cosine)) ** (differing + 1), RECALL_AT_THRESHOLD)
-                yield agreeing, differing + 1, math.ceil(math.log(1 - RECALL_AT_THRESHOLD) / math.log(1 - collision))
+                count = math.ceil(math.log(1 - RECALL_AT_THRESHOLD) / math.log(1 - collision))
+                yield _Bands(agreeing, float(lost), differing + 1, count)
 
 
-def _candidates(profiles: DataFrame, layout: RecordLayout, threshold: float) -> DataFrame:
-    """Give each pair of different profiles, `profile` and `other`, that share a bucket.
+class _Search:
+    """The stored tables of one search. A variant stands for the records of one period with equal vectors."""
 
-    A profile without grams has no hashes. It meets its like wherever categories agree, and other
-    profiles only where all of them do.
-    """
-    buckets = ", ".join(
-        f"""transform(sequence(0, {count - 1}), band ->
-            xxhash64({", ".join([str(place), "band", *agreeing])}, slice(hashes, band * {size} + 1, {size})))"""
-        for place, (agreeing, size, count) in enumerate(_bands(layout, threshold))
-    )
-    placed = materialize(profiles.selectExpr("profile", f"explode_outer(concat({buckets})) AS bucket"), "buckets")
-    met = tiled_join(placed, placed.withColumnRenamed("profile", "other"), ["bucket"], ROWS_PER_TILE)
-    others = profiles.selectExpr("profile AS other", *layout.categories)
-    unnamed = attach(profiles.where("grams IS NULL"), others, list(layout.categories), "inner")
-    unnamed = unnamed.selectExpr("least(profile, other) AS profile", "greatest(profile, other) AS other")
-    return stack([met.drop("bucket"), unnamed]).where("profile < other").distinct()
-
-
-def _profile_pairs(profiles: DataFrame, layout: RecordLayout, threshold: float) -> DataFrame:
-    """Give the pairs `profile`, `other` that can reach the threshold, with their dot product, `shared`."""
-    described = profiles.select("profile", F.struct("grams", "weights", *layout.categories).alias("a"))
-    candidates = _candidates(profiles, layout, threshold)
-    pairs = candidates.join(described, "profile").join(described.toDF("other", "b"), "other")
-    names = F.pandas_udf(_name_cosines, "double")("a.grams", "a.weights", "b.grams", "b.weights")
-    categories = (F.expr(f"IF(a.{name} <=> b.{name}, {weight**2}D, 0D)") for name, weight in layout.categories.items())
-    shared = sum(categories, names * layout.name_weight**2)
-    has_names = F.expr("a.grams IS NOT NULL AND b.grams IS NOT NULL AS has_names")
-    scored = materialize(pairs.select("profile", "other", shared.alias("shared"), has_names), "profile_pairs")
-
-    least_shared = (threshold - ROUNDING) * (layout.profile_size + layout.amounts_limit) - layout.amounts_limit
-    close = scored.where(f"shared >= {least_shared} OR NOT has_names")
-    both_ways = close.selectExpr("stack(2, profile, other, other, profile) AS (profile, other)", "shared")
-    return stack([both_ways, profiles.select("profile", *named(other="profile", shared=layout.own_size()))])
+    def __init__(self, records: DataFrame, layout: RecordLayout, threshold: float):
+        self.layout, self.threshold = layout, threshold
+        bands = list(_plan_bands(layout, threshold))
+        size = sum((F.pow(amount, 2) for amount in layout.amounts), layout.own_size())
+        self.variants = records.groupBy("profile", "period", *layout.amounts).agg(
+            *named(variant="min(record)", size=F.max(size))
+        )
+        profiles = records.groupBy("profile", layout.name, *layout.categories).agg(
+            *named(records="count(*)", has_one_period="min(period) = max(period)")
+        )
+        hashes = _min_hashes(max(band.hashes * band.count for band in bands))
+        names = _name_vectors(records, layout).withColumn("hashes", hashes)
+        self.profiles = materialize(attach(profiles, names, [layout.name]), "profiles")
+        buckets = f"inline_outer(concat({', '.join(band.buckets() for band in bands)}))"
+        self.buckets = materialize(self.profiles.selectExpr("profile", "records", buckets), "buckets")
+        self.losses = sorted({band.lost for band in bands})
+
+    def best_matches(self) -> DataFrame:
+        """Give each `variant` its best `match` and `similarity` for each `match_period` within reach."""
+        sizes = self.buckets.groupBy("lost", "bucket").agg(F.sum("records").cast("double").alias("size"))
+        usual = sizes.groupBy("lost").agg(weighted_average("size", "size").alias("size"))
+        later_losses = [] if usual.where(F.col("size") > CROWDED_BUCKET).isEmpty() else self.losses[1:]
+
+        themselves = self.profiles.select("profile", *named(other="profile", shared=self.layout.own_size()))
+        candidates = stack([self._bucket_mates(self.buckets.where(~F.col("lost").isin(later_losses))), self._unnamed()])
+        best = self._best(self._score(stack([themselves, self._profile_pairs(candidates)])))
+        for lost in later_losses:
+            best = materialize(best, "best_matches")
+            floors = best.groupBy("profile", "match_period").agg(F.min("similarity").alias("floor"))
+            probes = self.buckets.where(F.col("lost") == lost).join(self._settled(floors, lost), "profile", "left_anti")
+            best = self._best(stack([best, self._score(self._profile_pairs(self._bucket_mates(probes)), floors)]))
+        return best
+
+    def _settled(self, floors: DataFrame, lost: float) -> DataFrame:
+        """Give the named profiles whose matches, in every period, are too good to be beaten at that loss."""
+        unbeatable = floors.where(F.col("floor") > self.layout.best_cosine(self.layout.profile_size - lost))
+        periods = self.variants.agg(F.count_distinct("period")).scalar()
+        counted = self.profiles.where("grams IS NOT NULL").join(unbeatable.groupBy("profile").count(), "profile")
+        return counted.where(F.expr("count + int(has_one_period)") == periods).select("profile")
+
+    def _bucket_mates(self, probes: DataFrame) -> DataFrame:
+        others = self.buckets.selectExpr("profile AS other", "bucket")
+        return tiled_join(probes.select("profile", "bucket"), others, ["bucket"], ROWS_PER_TILE)
+
+    def _unnamed(self) -> DataFrame:
+        """Pair the profiles without grams, which share buckets only with each other, with named ones like them."""
+        others = self.profiles.selectExpr("profile AS other", *self.layout.categories)
+        unnamed = self.profiles.where("grams IS NULL")
+        return attach(unnamed, others, list(self.layout.categories), "inner").select("profile", "other")
+
+    def _profile_pairs(self, candidates: DataFrame) -> DataFrame:
+        """Give the candidates that can reach the threshold, both ways, with their dot product and `bound`."""
+        layout = self.layout
+        described = self.profiles.select("profile", F.struct("grams", "weights", *layout.categories).alias("a"))
+        pairs = (
+            candidates.where("profile != other")
+            .selectExpr("least(profile, other) AS profile", "greatest(profile, other) AS other")
+            .distinct()
+            .join(described, "profile")
+            .join(described.toDF("other", "b"), "other")
+        )
+        names = F.pandas_udf(_name_cosines, "double")("a.grams", "a.weights", "b.grams", "b.weights")
+        shared = names * layout.name_weight**2
+        for category, weight in layout.categories.items():
+            shared += F.expr(f"IF(a.{category} <=> b.{category}, {weight**2}D, 0D)")
+        bound = F.when(F.isnull("a.grams") | F.isnull("b.grams"), 1.0).otherwise(layout.best_cosine(shared))
+        scored = materialize(pairs.select("profile", "other", *named(shared=shared, bound=bound)), "profile_pairs")
+        both_ways = "stack(2, profile, other, other, profile) AS (profile, other)"
+        return scored.where(F.col("bound") >= self.threshold).selectExpr(both_ways, "shared", "bound")
+
+    def _score(self, pairs: DataFrame, floors: DataFrame | None = None) -> DataFrame:
+        """Compare the variants of paired profiles, except in the periods where a floor rules a pair out."""
+        others = self.variants.selectExpr("profile AS other", "period AS match_period", "struct(*) AS b")
+        partners = attach(pairs, others, ["other"], "inner")
+        if floors is not None:
+            partners = attach(partners, floors, ["profile", "match_period"]).where("floor IS NULL OR floor <= bound")
+        dot = " + ".join(["shared", *(f"{amount} * b.{amount}" for amount in self.layout.amounts)])
+        similarity = f"rint(({dot}) / sqrt(size * b.size) * 1e6) / 1e6 AS similarity"
+        compared = tiled_join(self.variants, partners, ["profile"], ROWS_PER_TILE).where("period != match_period")
+        return compared.selectExpr("profile", "variant", "match_period", "b.variant AS match", similarity)
+
+    @staticmethod
+    def _best(scored: DataFrame) -> DataFrame:
+        return top_per_key(scored, ["profile", "variant", "match_period"], F.desc("similarity"), "match")
 
 
 def most_similar_by_period(
@@ -165,29 +245,12 @@ def most_similar_by_period(
     Gives `record`, `match_period`, `match` and `similarity`, to six decimals. Ties go to the
     smallest id.
     """
-    described_by, alike = [layout.name, *layout.categories], ["profile", period, *layout.amounts]
-    records = records.withColumn("profile", F.xxhash64(F.to_json(F.struct(*described_by))))
-    records = materialize(records.select(record, *alike, *described_by), "records")
-    hashes = _min_hashes(max(size * count for _, size, count in _bands(layout, threshold)))
-    names = _name_vectors(records, layout).withColumn("hashes", hashes)
-    profiles = records.select("profile", *described_by).distinct()
-    profiles = materialize(attach(profiles, names, [layout.name]), "profiles")
-
-    # Records of one period with equal vectors have the same matches, so one stands for them all.
-    size = sum((F.pow(amount, 2) for amount in layout.amounts), layout.own_size())
-    variants = records.groupBy(*alike).agg(*named(variant=F.min(record), size=F.max(size)))
-    others = variants.select(F.col("profile").alias("other"), F.struct("*").alias("b"))
-    partners = attach(_profile_pairs(profiles, layout, threshold), others, ["other"], "inner")
-    dot = " + ".join(["shared", *(f"{amount} * b.{amount}" for amount in layout.amounts)])
-    scored = (
-        tiled_join(variants, partners, ["profile"], ROWS_PER_TILE)
-        .withColumn("cosine", F.expr(f"({dot}) / sqrt(size * b.size)"))
-        .where(f"{period} != b.{period} AND cosine >= {threshold - ROUNDING}")
-        .selectExpr(
-            "variant", f"b.{period} AS match_period", "b.variant AS match", "rint(cosine * 1e6) / 1e6 AS similarity"
-        )
-    )
-    best = top_per_key(scored, ["variant", "match_period"], F.desc("similarity"), "match")
-    represented = attach(records, variants, alike)
-    matches = attach(represented, best.where(F.col("similarity") >= threshold), ["variant"], "inner")
-    return matches.select(record, "match_period", "match", "similarity")
+    described_by = [layout.name, *layout.categories]
+    profile = F.xxhash64(F.to_json(F.struct(*described_by)))
+    records = records.select(*described_by, *layout.amounts, *named(record=record, period=period, profile=profile))
+    records = materialize(records, "records")
+    search = _Search(records, layout, threshold)
+    best = search.best_matches().where(F.col("similarity") >= threshold).drop("profile")
+    represented = attach(records, search.variants, ["profile", "period", *layout.amounts])
+    matches = attach(represented, best, ["variant"], "inner")
+    return matches.select(F.col("record").alias(record), "match_period", "match", "similarity")

@@ -96,7 +96,10 @@ class Warehouse:
         return [f"{self.root}/{name}/data/{path}" for path in self._current(name)["paths"]]
 
     def superseded(self, name: str) -> list[str]:
-        """Return the folders of a table that none of its current rows are read from."""
+        """Return the folders of a table that none of its current rows are read from.
+
+        A write under way and a slow reader's folder are among them, so expire only those of some age.
+        """
         live = {path.split("/")[0] for path in self._current(name)["paths"]}
         written = self._folder.find(f"{name}/data/version=*")
         return [f"{self.root}/{path}" for path in written if path.rsplit("/", 1)[1] not in live]
