@@ -1,7 +1,6 @@
 """Loading hourly readings into a table partitioned by year and state, and reading parts of it back."""
 
 from collections.abc import Collection
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,8 +37,6 @@ HOURLY_EMISSIONS = TableSpec(
     key=(*STACK, "utc_time"),
     partition_by=YEAR_AND_STATE,
 )
-# Choosing the latest revision makes the key unique, so a plain load spares the table a second shuffle to check it.
-_WITHOUT_KEY_CHECK = replace(HOURLY_EMISSIONS, key=())
 
 
 def parse_readings(rows: DataFrame) -> DataFrame:
@@ -82,6 +79,22 @@ def hourly_emissions(spark: SparkSession, source: Source, *, years: Collection[i
     return top_per_key(readings, ["utc_time", *STACK], F.desc("row_id")).select(*HOURLY_EMISSIONS.schema.names)
 
 
+def _store_readings(
+    spark: SparkSession,
+    source: Source,
+    warehouse: Warehouse,
+    years: Collection[int] | None,
+    states: Collection[str] | None,
+) -> None:
+    """Replace the chosen partitions of the hourly table.
+
+    A revision can change a reading's state, so states are chosen only after revisions are settled.
+    Settling them also makes the key unique, which spares the table another shuffle to check it.
+    """
+    readings = hourly_emissions(spark, source, years=years)
+    warehouse.replace(HOURLY_EMISSIONS, readings, partitions={"report_year": years, "state": states}, check_key=False)
+
+
 @job(HOURLY_EMISSIONS.columns, key=HOURLY_EMISSIONS.key)
 def load_hourly_emissions(
     spark: SparkSession,
@@ -100,15 +113,12 @@ def load_hourly_emissions(
     prefer a single dataset.
     """
     warehouse = Warehouse.of(spark, warehouse)
-    chosen = {"report_year": years, "state": states}
-    # A revision can change a reading's state, so states are chosen only after revisions are settled.
-    readings = hourly_emissions(spark, source, years=years)
     rejected = _placed_readings(spark, source, years).where("reason IS NOT NULL")
     rejected = rejected.select(*source.read(spark, "stack_hours").columns, "report_year", "reason")
     quarantine = TableSpec("quarantined_readings", rejected.schema.toNullable().toDDL(), partition_by=["report_year"])
     side_by_side(
         spark,
-        partial(warehouse.replace, _WITHOUT_KEY_CHECK, readings, partitions=chosen),
+        partial(_store_readings, spark, source, warehouse, years, states),
         partial(warehouse.replace, quarantine, rejected, partitions={"report_year": years}),
     )
     stored = warehouse.read(HOURLY_EMISSIONS.name)
@@ -138,7 +148,7 @@ def scan_emission_partitions(
     warehouse = Warehouse.of(spark, warehouse)
     in_year = {"report_year": [year]}
     if not warehouse.has(HOURLY_EMISSIONS.name) or warehouse.read(HOURLY_EMISSIONS.name, in_year).isEmpty():
-        warehouse.replace(_WITHOUT_KEY_CHECK, hourly_emissions(spark, source, years=[year]), partitions=in_year)
+        _store_readings(spark, source, warehouse, years=[year], states=None)
     burning = load_generators(spark, source).where(
         (F.col("report_year") == year) & (F.col("status") == "existing") & (F.col("fuel_type") == fuel_type)
     )

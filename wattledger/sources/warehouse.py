@@ -112,6 +112,7 @@ class Warehouse:
         partitions: Partitions | None = None,
         label: str = "",
         rebalance: bool = True,
+        check_key: bool = True,
     ) -> DataFrame:
         """Replace a table, or only its chosen partitions, and return the rows just written.
 
@@ -128,7 +129,8 @@ class Warehouse:
         df = select_partitions(df, partitions or {}).select(*table.schema.names)
         if table.partition_by and rebalance:
             # Few files for small partitions, while a large partition is still spread over many tasks.
-            df = df.hint("rebalance", *table.partition_by)
+            # In key order, rows compress better and readers can skip row groups.
+            df = df.hint("rebalance", *table.partition_by).sortWithinPartitions(*table.partition_by, *table.key)
 
         version = f"version=v{uuid.uuid4().hex}"
         data = f"{table.name}/data/"
@@ -137,7 +139,8 @@ class Warehouse:
         paths = [leaf.removeprefix(data) for leaf in leaves]
         commit = {"format": "parquet", "schema": table.schema.jsonValue(), "paths": paths, "label": label}
         written = self._load(table.name, commit)
-        table.require_key(written)
+        if check_key:
+            table.require_key(written)
 
         if previous and partitions:
             paths = paths + [path for path in previous["paths"] if not _is_chosen(path, partitions)]
