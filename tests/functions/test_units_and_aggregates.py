@@ -27,9 +27,8 @@ def test_scrambled_units_are_recovered_and_repairing_again_changes_nothing(frame
     rows += [("coal", 500.0, None), ("peat", 500.0, 500.0), (None, 1.0, 1.0)]
     once = repair_units("filed", "fuel", HEAT_CONTENT_REPAIRS)
     twice = repair_units(once, "fuel", HEAT_CONTENT_REPAIRS)
-    for truth, first, second in frame(
-        "fuel string, filed double, truth double", rows
-    ).select("truth", once, twice).collect():
+    filed = frame("fuel string, filed double, truth double", rows)
+    for truth, first, second in filed.select("truth", once, twice).collect():
         assert first == second == pytest.approx(truth)
 
 

@@ -31,9 +31,8 @@ def test_groups_are_numbered_alike_however_large_the_scope(frame, links_per_row)
         for plant, member, _ in links
     }
     df = frame("plant int, generator string, boiler string", links)
-    assert rows_of(
-        number_linked_groups(df, ["plant"], "generator", "boiler", "unit", links_per_row)
-    ) == sorted(expected)
+    units = number_linked_groups(df, ["plant"], "generator", "boiler", "unit", links_per_row)
+    assert rows_of(units) == sorted(expected)
 
 
 def test_each_voting_rule(frame):

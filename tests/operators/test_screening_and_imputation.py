@@ -45,12 +45,9 @@ def test_screen_agrees_with_a_plain_loop(frame, faulty_series, hours_per_task):
         frame("k int, hour bigint, year int, value double", rows), "k", hours_per_task=hours_per_task
     )
     expected = [
-        (
-            key,
-            hour,
-            hour // 700,
-            flag,
-        ) for key, values in faulty_series.items() for hour, flag in enumerate(plain_flags(values))
+        (key, hour, hour // 700, flag)
+        for key, values in faulty_series.items()
+        for hour, flag in enumerate(plain_flags(values))
     ]
     assert rows_of(screened.select("k", "hour", "year", "flag")) == expected
     assert {flag for *_, flag in expected} == {None, *Flag.__members__}

@@ -1,4 +1,5 @@
-from datetime import datetime
+import random
+from datetime import datetime, timedelta
 from itertools import groupby
 
 import numpy as np
@@ -102,9 +103,8 @@ def test_state_estimates_conserve_demand_and_meet_sales(spark, medium, warehouse
 
     lines = spark.read.text(warehouse.locations("state_demand_csv")).where("value NOT LIKE 'state,%'")
     assert lines.where(lines.value.rlike(r"^\w+,\d{8}T\d\d,\d+\.\d,(\d+\.\d)?$")).count() == len(states)
-    assert warehouse.read(
-        "sparse_demand_years"
-    ).count() == demand_coverage(spark, medium).where("NOT is_usable").count()
+    unusable = demand_coverage(spark, medium).where("NOT is_usable")
+    assert warehouse.read("sparse_demand_years").count() == unusable.count()
 
 
 def test_shared_counties_can_be_divided(frame):
@@ -125,6 +125,24 @@ def test_shared_counties_can_be_divided(frame):
     assert divided == [("XA", 1, 40, 80), ("XB", 2, 30, None)]
 
 
+def test_the_first_delivered_day_keeps_every_hour_that_it_covers(spark, made_up):
+    chance = random.Random(0)
+    reports = [(chance.randint(1, 4), chance.randint(-12, 14)) for _ in range(12)]
+    days = [
+        {"respondent_id": 1, "report_year": 1969, "plan_date": f"6/{day}/1969", "zone_code": str(offset)}
+        | {f"hour{hour + 1:02d}": 100 * place + hour for hour in range(24) if hour != place}
+        for place, (day, offset) in enumerate(reports)
+    ]
+    expected = {}
+    for place, (day, offset) in enumerate(reports):
+        for hour in range(24):
+            value = None if hour == place else 100 * place + hour
+            expected.setdefault(datetime(1969, 6, day) + timedelta(hours=hour - offset), value)
+    zones = [("zone_code", str(offset), None, None, offset) for offset in range(-12, 15)]
+    hours = load_hourly_demand(spark, made_up(demand_days=days, code_rules=zones))
+    assert rows_of(hours.select("utc_time", "demand_mwh")) == sorted(expected.items())
+
+
 def test_fixes_apply_to_their_own_respondent_and_years(spark, made_up, warehouse):
     def day(respondent: int, year: int, zone: str, date: str = "1/1/{}") -> dict:
         return {

@@ -128,9 +128,8 @@ def test_labels_overrule_predictions_which_are_mostly_right(spark, medium, wareh
     assert links.where(broken).isEmpty()
     assert warehouse.read("link_training_quality").first().f1 > 0.7
     assert rows_of(link_filings_to_plant_parts(spark, Source(medium.folder))) == rows_of(links)
-    assert score_link_consistency(spark, medium, links=links).count() >= score_link_consistency(
-        spark, medium, strict=True
-    ).count()
+    labelled_plants = score_link_consistency(spark, medium, strict=True).count()
+    assert score_link_consistency(spark, medium, links=links).count() >= labelled_plants
 
 
 def test_the_matcher_is_right_about_records_that_it_never_saw(spark, medium):

@@ -52,9 +52,8 @@ def test_marginal_cost_can_cover_generators_that_do_not_report(spark, small):
     assert allocated.count() > reported and totals(allocated) == pytest.approx(
         totals(allocate_to_generators(spark, small))
     )
-    assert generator_marginal_cost(
-        spark, small, all_generators=True
-    ).count() >= 12 * load_generators(spark, small).count()
+    everyone = generator_marginal_cost(spark, small, all_generators=True)
+    assert everyone.count() >= 12 * load_generators(spark, small).count()
 
 
 def test_the_distinct_parts_list(spark, small):

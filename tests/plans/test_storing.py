@@ -113,9 +113,8 @@ def test_a_stopped_build_resumes_without_rewriting_finished_tables(spark, small,
     resumed = rows_of(build_warehouse(spark, small.folder, settings=settings, warehouse=warehouse))
     assert resumed == rows_of(build_warehouse(spark, small.folder, settings=settings))
     assert [warehouse.superseded(name) for name, _ in resumed] == [[]] * 4
-    assert rows_of(
-        build_warehouse(spark, small.folder, settings=settings, warehouse=warehouse, revision="2")
-    ) == resumed
+    rebuilt = build_warehouse(spark, small.folder, settings=settings, warehouse=warehouse, revision="2")
+    assert rows_of(rebuilt) == resumed
     assert all(warehouse.superseded(name) for name, _ in resumed)
 
 
@@ -142,9 +141,8 @@ def test_views_keep_to_their_date_range_and_frequency(spark, small, tmp_path_fac
     assert rows_of(analysis.table("load_retail_sales").select("report_year").distinct()) == [(2019,)]
     assert rows_of(analysis.fuel_totals(nuclear=True).select("energy_source").distinct()) == [("NUC",)]
     assert analysis.warehouse.superseded("load_fuel_totals") == []
-    assert spark.read.csv(
-        analysis.export_csv("ownership"), header=True
-    ).count() == spark.table("report_ownership").count() > 0
+    exported = spark.read.csv(analysis.export_csv("ownership"), header=True)
+    assert exported.count() == spark.table("report_ownership").count() > 0
 
 
 def test_every_analysis_can_be_published(spark, small):

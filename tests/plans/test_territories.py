@@ -77,9 +77,8 @@ def test_authorities_need_not_be_limited_by_state(spark, made_up):
         load_service_territory=[(1, 2020, "61001", "XA"), (1, 2020, "65031", "XB")],
     )
     for limit, counties in ((True, 1), (False, 2)):
-        assert compile_territories(spark, source, limit_by_state=limit).where(
-            "entity_type = 'authority'"
-        ).count() == counties
+        territories = compile_territories(spark, source, limit_by_state=limit)
+        assert territories.where("entity_type = 'authority'").count() == counties
 
 
 def test_repairs_can_skip_states_and_dissolve_false_authorities(spark, made_up):

@@ -106,9 +106,8 @@ def test_the_latest_well_formed_filing_counts(spark, made_up, warehouse):
         (2, "b", None, " A & B", "x<yé"),
         (2, "d", end, None, None),
     ]
-    assert [
-        warehouse.read(name).count() for name in ("instant_facts", "duration_facts", "quarantined_filings")
-    ] == [1, 3, 3]
+    stored = ("instant_facts", "duration_facts", "quarantined_filings")
+    assert [warehouse.read(name).count() for name in stored] == [1, 3, 3]
 
 
 def test_a_long_filing_is_read_to_its_end(spark, made_up):

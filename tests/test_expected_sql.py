@@ -27,11 +27,8 @@ def results(request, spark):
     source = request.getfixturevalue(request.param)
     selected = {item.callspec.params.get("name") for item in request.session.items if hasattr(item, "callspec")}
     pool = ThreadPoolExecutor(4)
-    running = {
-        name: pool.submit(
-            lambda job: job(spark, source).toArrow(), JOBS[name]
-        ) for name in STATED_JOBS if name in selected
-    }
+    names = [name for name in STATED_JOBS if name in selected]
+    running = {name: pool.submit(lambda job: job(spark, source).toArrow(), JOBS[name]) for name in names}
     yield running, open_duckdb(source.folder)
     pool.shutdown(cancel_futures=True)
 

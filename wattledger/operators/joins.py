@@ -117,23 +117,13 @@ def nearest_period_join(
 
     The earlier period wins a tie. `source_period` names the column that tells where rows came from.
     """
-    periods = stack(
-        [
-            known.selectExpr(*keys, period, f"{period} AS _known"),
-            wanted.select(*keys, period),
-        ]
-    ).groupBy(*keys, period).agg(F.max("_known").alias("_known"))
+    periods = stack([known.selectExpr(*keys, period, f"{period} AS _known"), wanted.select(*keys, period)])
+    periods = periods.groupBy(*keys, period).agg(F.max("_known").alias("_known"))
     in_order = Window.partitionBy(*keys).orderBy(period)
-    nearest = periods.select(
-        *keys,
-        period,
-        F.max("_known").over(in_order).alias("_earlier"),
-        F.min("_known").over(in_order.rowsBetween(0, Window.unboundedFollowing)).alias("_later"),
-    ).selectExpr(
-        *keys,
-        period,
-        f"IF(_later - {period} < {period} - _earlier, _later, coalesce(_earlier, _later)) AS {source_period}",
-    )
+    earlier = F.max("_known").over(in_order)
+    later = F.min("_known").over(in_order.rowsBetween(0, Window.unboundedFollowing))
+    closer = F.when(later - F.col(period) < F.col(period) - earlier, later).otherwise(F.coalesce(earlier, later))
+    nearest = periods.select(*keys, period, closer.alias(source_period))
     return known.withColumnRenamed(period, source_period).join(nearest, [*keys, source_period])
 
 

@@ -9,9 +9,10 @@ from wattledger.functions.dates import past_year
 from wattledger.functions.numbers import null_out_of_range
 from wattledger.functions.text import folded
 from wattledger.functions.units import UnitRepair, repair_units
-from wattledger.jobs import Source, job, saved, step
+from wattledger.jobs import Source, job, saved, saved_together, step
 from wattledger.operators.cleaning import DropInvalidRows, spot_fix
 from wattledger.operators.dedupe import top_per_key
+from wattledger.operators.joins import attach
 from wattledger.operators.rules import compound_key, decode, unknown_values
 from wattledger.plans import FILED_PLANT
 from wattledger.plans.filings.eras import (
@@ -179,6 +180,15 @@ def steam_fuel_shares(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+@step
+def fueled_steam_plants(spark: SparkSession, source: Source) -> DataFrame:
+    """Add its fuel mix to each large-plant record."""
+    # Both sides read the XML facts; saving them first has the filings parsed once.
+    saved(spark, source, filing_facts)
+    plants, fuel = saved_together(spark, source, load_steam_plants, steam_fuel_shares)
+    return attach(plants, fuel, FILED_PLANT_YEAR)
+
+
 def _negative_additions(_spark: SparkSession, _source: Source, additions: DataFrame) -> dict[str, DataFrame]:
     share = named(plant_years="count(*)", negative_share="try_divide(count_if(addition_rolling < 0), count(*))")
     return {"negative_capital_additions": additions.agg(*share)}

@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.functions import named
-from wattledger.jobs import Source, job, saved, saved_together
+from wattledger.jobs import Source, job, saved
 from wattledger.operators.graph import connected_components
-from wattledger.operators.joins import attach, with_group_values
+from wattledger.operators.joins import with_group_values
 from wattledger.operators.similarity import RecordLayout, most_similar_by_period
-from wattledger.plans.filings.eras import filing_facts
-from wattledger.plans.filings.steam import FILED_PLANT_YEAR, FUELS, load_steam_plants, steam_fuel_shares
+from wattledger.plans.filings.steam import FUELS, fueled_steam_plants, load_steam_plants
 
 LEAST_SIMILARITY = 0.75
 FUEL_SHARES = [f"{fuel}_share" for fuel in FUELS]
@@ -40,9 +39,7 @@ def _scale_amounts(records: DataFrame) -> DataFrame:
 @job("record_id string, match_year int, match_record_id string, similarity double", key=["record_id", "match_year"])
 def similar_steam_records(spark: SparkSession, source: Source, *, threshold: float = LEAST_SIMILARITY) -> DataFrame:
     """For each filed plant record, find the most similar one in every other year, by name and attributes."""
-    saved(spark, source, filing_facts)
-    plants, fuel = saved_together(spark, source, load_steam_plants, steam_fuel_shares)
-    records = _scale_amounts(attach(plants, fuel, FILED_PLANT_YEAR))
+    records = _scale_amounts(fueled_steam_plants(spark, source))
     matches = most_similar_by_period(records, "record_id", "report_year", STEAM_LAYOUT, threshold)
     return matches.withColumnsRenamed({"match_period": "match_year", "match": "match_record_id"})
 

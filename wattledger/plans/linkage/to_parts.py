@@ -14,9 +14,9 @@ from wattledger.operators.dedupe import top_per_key
 from wattledger.operators.joins import attach, tiled_join, with_group_values
 from wattledger.operators.matching import MATCH_THRESHOLD, SETTINGS_GRID, ModelSettings, match_quality, train_matcher
 from wattledger.plans import FILED_PLANT, GENERATOR_YEAR, PLANT_YEAR
-from wattledger.plans.filings.eras import annual_legacy_rows, filing_facts
+from wattledger.plans.filings.eras import annual_legacy_rows
 from wattledger.plans.filings.filers import HOURS_PER_YEAR, plant_name_map
-from wattledger.plans.filings.steam import FILED_PLANT_YEAR, load_steam_plants, steam_fuel_shares
+from wattledger.plans.filings.steam import fueled_steam_plants, load_steam_plants
 from wattledger.plans.parts.hierarchy import (
     classified_generators,
     described_parts,
@@ -43,9 +43,7 @@ LEAST_EXCUSED_SHARE = 0.85
 @step
 def linkable_records(spark: SparkSession, source: Source) -> DataFrame:
     """Describe, in the struct `filed`, each filed record whose site is known."""
-    saved(spark, source, filing_facts)
-    plants, fuel = saved_together(spark, source, load_steam_plants, steam_fuel_shares)
-    records = attach(attach(plants, plant_name_map(spark, source), FILED_PLANT, "inner"), fuel, FILED_PLANT_YEAR)
+    records = attach(fueled_steam_plants(spark, source), plant_name_map(spark, source), FILED_PLANT, "inner")
     description = named(
         name="plant_name",
         year_built="year_built",
@@ -84,6 +82,7 @@ def candidate_scores(spark: SparkSession, source: Source) -> DataFrame:
         return f"filed.{field}", f"part.{field}"
 
     prices = map(F.try_divide, sides("fuel_cost"), sides("fuel_mmbtu"))
+    # Scales and offsets are in the unit of each field: MWh, MW, years, MMBtu and dollars.
     scores = named(
         name_score=jaro_winkler(*sides("name")),
         output_score=closeness(*sides("net_mwh"), scale=1000),
