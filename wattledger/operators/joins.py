@@ -40,19 +40,29 @@ def over_all_cores(df: DataFrame, *keys: str) -> DataFrame:
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_tile: int) -> DataFrame:
-    """Join many to many, splitting the left rows of a crowded key into tiles that run in separate tasks.
+    """Join many to many, cutting a crowded key into tiles of `rows_per_tile` by `rows_per_tile` rows.
 
     Spark judges skew by the size of a join's input, and so misses a key whose output is what is large.
+    Here a key is crowded by the product of its two counts, whichever side is the long one. Both sides
+    are read more than once.
     """
-    tiles = left.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_tile).alias("_tiles")).where("_tiles > 1")
-    if tiles.isEmpty():
+    sides = stack([left.selectExpr(*keys, "true AS _is_left"), right.selectExpr(*keys, "false AS _is_left")])
+    counts = sides.groupBy(*keys).agg(*named(_left="count_if(_is_left)", _right="count_if(NOT _is_left)"))
+    crowded = counts.where(f"double(_left) * _right > {rows_per_tile**2}").selectExpr(
+        *keys, f"ceil(_left / {rows_per_tile}) AS _left_tiles", f"ceil(_right / {rows_per_tile}) AS _right_tiles"
+    )
+    if crowded.isEmpty():
         return over_all_cores(left, *keys).join(over_all_cores(right, *keys), list(keys))
-    row = F.xxhash64(*left.columns)
-    left, right = (attach(side, tiles, keys).fillna({"_tiles": 1}) for side in (left, right))
-    left = left.withColumn("_tile", F.pmod(row, "_tiles")).drop("_tiles")
-    right = right.withColumn("_tile", F.expr("explode(sequence(0, _tiles - 1))")).drop("_tiles")
-    tile = [*keys, "_tile"]
-    return over_all_cores(left, *tile).join(over_all_cores(right, *tile), tile).drop("_tile")
+    tile = [*keys, "_left_tile", "_right_tile"]
+
+    def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
+        counted = attach(side, crowded, keys).fillna({"_left_tiles": 1, "_right_tiles": 1})
+        dealt = counted.withColumn(own, F.pmod(F.xxhash64(*side.columns), f"{own}s"))
+        copied = dealt.withColumn(other, F.expr(f"explode(sequence(0, {other}s - 1))"))
+        return over_all_cores(copied.drop("_left_tiles", "_right_tiles"), *tile)
+
+    joined = tiled(left, "_left_tile", "_right_tile").join(tiled(right, "_right_tile", "_left_tile"), tile)
+    return joined.drop("_left_tile", "_right_tile")
 
 
 def checked_join(

@@ -40,15 +40,19 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Make a new file appear with its whole content, or raise if the name is taken."""
-        target = self._path(f"{self.path}/{name}")
-        draft = self._path(f"{self.path}/{name}.{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        stream = self._files.create(self._path(f"{self.path}/{draft}"), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
-            raise FileExistsError(f"Another writer has published {self.path}/{name}")
+        self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file or folder under this one another name there, or raise if that is taken."""
+        target = self._path(f"{self.path}/{new_name}")
+        if self._files.exists(target) or not self._files.rename(self._path(f"{self.path}/{name}"), target):
+            raise FileExistsError(f"Another writer has published {self.path}/{new_name}")
 
     def size(self) -> int:
         """Return the bytes in all files under the path."""
