@@ -56,10 +56,23 @@ def with_findings(
     """
     own, found = unused_name(docs, "doc"), unused_name(docs, "found")
     keyed = docs.withColumn(own, document_key() if key is None else key)
-    joined = keyed.join(findings.select(F.struct("*").alias(found)), F.col(own) == F.col(found)["doc"], "left")
+    packed = per_document(findings.select(F.struct("*").alias(found)))
+    joined = keyed.join(packed, F.col(own) == F.col(found)["doc"], "left")
     return joined.withColumns(dict(results(F.col(found)))).drop(own, found)
 
 
+def without_documents(docs: DataFrame, unwanted: DataFrame, key: Column | None = None) -> DataFrame:
+    """Return the rows whose key is not among the `doc` of `unwanted`."""
+    own = unused_name(docs, "doc")
+    keyed, keys = docs.withColumn(own, document_key() if key is None else key), unwanted.select(F.col("doc").alias(own))
+    return keyed.join(per_document(keys), own, "left_anti").drop(own)
+
+
+def per_document(findings: DataFrame) -> DataFrame:
+    """Mark the narrow side of a join with texts. It grows with the corpus, so it is shuffled, and no text is sorted."""
+    return findings.hint("shuffle_hash")
+
+
 def span(start: Column, stop: Column) -> Column:
     """Return the half-open range from `start` to `stop`."""
     return F.struct(start.cast("int").alias("start"), stop.cast("int").alias("stop"))
