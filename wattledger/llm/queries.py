@@ -4,29 +4,79 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.functions import named
-from wattledger.llm.documents import whole_text
+from wattledger.llm.decontamination import flag_contaminated
+from wattledger.llm.documents import whole_text, words_of
 from wattledger.llm.execution import store
+from wattledger.llm.katz import train_katz
+from wattledger.llm.katz_scoring import score_documents
 from wattledger.llm.lines import delete_repeated_lines
+from wattledger.llm.pieces import encode_and_verify, load_piece_model
+from wattledger.llm.quality import COUNTS, judge_quality
 from wattledger.llm.sharding import assign_shards, write_shards
 from wattledger.llm.simhash import near_duplicate_groups
+from wattledger.llm.substrings import remove_repeated_passages
+from wattledger.llm.urls import filter_urls
 from wattledger.llm.warc_reader import read_warc
 from wattledger.llm.warc_writer import payload_digest, write_warc
 from wattledger.operators.joins import attach
 from wattledger.scratch import scratch_path
 
 SHARDS = 16
+# One document in five is kept out of training. One without an id is not.
+HELD_OUT = "crc32(string(doc_id)) % 5 <=> 1"
+URL_RULES = """VALUES
+    ('allow', 'com', '/'),
+    ('block', 'example.com', '/en/'),
+    ('allow', 'www.example.com', '/en/'),
+    ('block', 'net', '/es/'),
+    ('block', 'net', '/fr/')
+    AS rules(verdict, host, path)"""
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def score_language_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document under a Katz trigram model of those that are not held out."""
+    docs = read_table(spark, folder, "documents")
+    model = train_katz(docs.where(f"NOT ({HELD_OUT})"))
+    return score_documents(docs, model).selectExpr(
+        "doc_id", f"{HELD_OUT} AS held_out", "n_tokens", "n_known", f"{model.tokens}L AS train_tokens", "base_score", "score"
+    )
+
+
+def dedupe_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove the 50-word passages that a smaller id already has, and digest the words that each document keeps."""
+    cleaned = remove_repeated_passages(read_table(spark, folder, "documents"))
+    return cleaned.select("doc_id", "n_removed", words_of().alias("kept")).selectExpr(
+        "doc_id", "size(kept) + n_removed AS n_words", "n_removed", "sha2(concat_ws(' ', kept), 256) AS kept_sha256"
+    )
+
+
+def filter_page_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page by the longest fitting rule, or else by the trust that reaches its host."""
+    judged = filter_urls(read_table(spark, folder, "pages"), spark.sql(URL_RULES))
+    return judged.select("page_id", "host", "path", "rule", "verdict", "trust", "distrust")
+
+
 def dedupe_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Return each document's text without the runs of three or more lines that occurred before."""
     cleaned = delete_repeated_lines(read_table(spark, folder, "documents"))
     return cleaned.select("doc_id", "n_lines", "n_removed_lines", "text")
 
 
+def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Tell for each document whether it holds a benchmark item, verbatim or with other numbers, names and units."""
+    flagged = flag_contaminated(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return flagged.select("doc_id", "contaminated", "n_items", "item_id", "matched_tokens", "reparameterised")
+
+
+def judge_document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep the documents that pass the fixed limits and are no outliers of their language and source."""
+    return judge_quality(read_table(spark, folder, "documents")).select("doc_id", *COUNTS, "base_failed", "kept", "distance")
+
+
 def archive_pages(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
     """Archive all pages as WARC, equal payloads once, and describe each record as it is read back.
 
@@ -49,6 +99,11 @@ def archive_pages(spark: SparkSession, folder: str, *, output: str | None = None
     )
 
 
+def encode_documents(spark: SparkSession, folder: str, *, model_path: str | None = None) -> DataFrame:
+    """Encode every document to SentencePiece ids, and tell whether they decode to its text."""
+    return encode_and_verify(read_table(spark, folder, "documents"), load_piece_model(model_path))
+
+
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Give each document its SimHash in hexadecimal, and the first document of its group of near copies."""
     groups = near_duplicate_groups(read_table(spark, folder, "documents"))
