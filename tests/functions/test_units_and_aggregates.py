@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 from tests.comparing import rows_of
 from wattledger.functions import aggregates
 from wattledger.functions.likeness import closeness, jaro_winkler
-from wattledger.functions.units import UnitConversion, UnitRepair, repair_units
+from wattledger.functions.units import MWH, Unit, UnitRepair, convert, repair_units
 from wattledger.plans.filings.steam import HEAT_CONTENT_REPAIRS
 
 
 def test_a_conversion_and_its_inverse_cancel(check):
-    to_fahrenheit = UnitConversion(1.8, "_c", "_f", adder=32)
-    check(to_fahrenheit, {100.0: 212.0, None: None}, "double")
-    check(lambda raw: to_fahrenheit.inverse()(to_fahrenheit(raw)), {37.0: pytest.approx(37.0)}, "double")
-    assert to_fahrenheit.inverse().rename(to_fahrenheit.rename("steam_c")) == "steam_c"
+    celsius, fahrenheit = Unit("temperature", "_c", 1.8, zero=32), Unit("temperature", "_f")
+    check(lambda raw: convert(raw, celsius, fahrenheit), {100.0: 212.0, None: None}, "double")
+    check(lambda raw: convert(raw, fahrenheit, celsius), {212.0: pytest.approx(100.0)}, "double")
+    with pytest.raises(ValueError):
+        convert("steam_c", celsius, MWH)
 
 
 def test_scrambled_units_are_recovered_and_repairing_again_changes_nothing(frame):

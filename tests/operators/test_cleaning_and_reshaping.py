@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import rows_of
 from wattledger import DataCheckError, TableSpec
-from wattledger.functions.units import KWH_TO_MWH, UnitConversion
+from wattledger.functions.units import KWH, MWH, Unit
 from wattledger.operators import cleaning, reshape, rules
 from wattledger.schema import Field
 from wattledger.sources.raw import RAW_SCHEMAS
@@ -17,11 +17,11 @@ from wattledger.sources.raw import RAW_SCHEMAS
         lambda: cleaning.Bounds(5, 1),
         lambda: cleaning.EachColumn("name", F.lower),
         lambda: cleaning.EachColumn(["name"], "lower"),
-        lambda: cleaning.ConvertUnits(["net_mw"], KWH_TO_MWH),
+        lambda: cleaning.ConvertUnits(["net_mw"], KWH, MWH),
         lambda: cleaning.DropInvalidRows([0], columns=["a"], pattern="b"),
         lambda: cleaning.DropInvalidRows([], columns=["a"]),
         lambda: cleaning.TidyColumns(rename={"a": "c", "b": "c"}),
-        lambda: UnitConversion(0),
+        lambda: Unit("energy", "_j", 0),
     ],
 )
 def test_bad_steps_are_refused_when_they_are_made(make_step):
@@ -36,7 +36,7 @@ def test_steps_run_in_order_and_skip_absent_columns(frame):
     steps = [
         cleaning.TidyColumns(rename={"id": "plant_id"}, drop="_note$", first=["plant_id"]),
         cleaning.EachColumn(["plant_name", "owner_name"], F.lower),
-        cleaning.ConvertUnits(["net_kwh", "gross_kwh"], KWH_TO_MWH),
+        cleaning.ConvertUnits(["net_kwh", "gross_kwh"], KWH, MWH),
         lambda df: df.where("net_mwh > 0"),
     ]
     cleaned = cleaning.apply_transforms(raw, steps)

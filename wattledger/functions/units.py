@@ -13,37 +13,35 @@ from wattledger.functions.numbers import null_out_of_range
 
 
 @dataclass(frozen=True)
-class UnitConversion:
-    """The conversion `value * multiplier + adder`, and the units that end the column's name."""
+class Unit:
+    """A unit of some `quantity`, known by the `suffix` of the columns that hold it.
 
-    multiplier: float
-    from_unit: str = ""
-    to_unit: str = ""
-    adder: float = 0.0
+    `size` and `zero` place it on a scale that all units of the quantity share, so any two of them
+    convert in either direction.
+    """
 
-    def __post_init__(self):
-        if self.multiplier == 0 or not math.isfinite(self.multiplier + self.adder):
-            raise ValueError("A unit conversion needs finite terms and a multiplier other than zero")
-        if bool(self.from_unit) != bool(self.to_unit):
-            raise ValueError("Name both units of a conversion, or neither")
+    quantity: str
+    suffix: str
+    size: float = 1.0
+    zero: float = 0.0
 
-    def __call__(self, column: ColumnOrName) -> Column:
-        return as_column(column) * self.multiplier + self.adder
+    def __post_init__(self):
+        if not 0 < self.size < math.inf:
+            raise ValueError(f"The unit {self.suffix} needs a positive size")
 
-    def rename(self, name: str) -> str:
-        if not name.endswith(self.from_unit):
-            raise ValueError(f"Column {name} does not end in {self.from_unit}")
-        return name.removesuffix(self.from_unit) + self.to_unit
 
-    def inverse(self) -> "UnitConversion":
-        return UnitConversion(1 / self.multiplier, self.to_unit, self.from_unit, -self.adder / self.multiplier)
+KWH, MWH = Unit("energy", "_kwh", 0.001), Unit("energy", "_mwh")
+PER_KW, PER_MW = Unit("capacity cost", "_per_kw", 1000), Unit("capacity cost", "_per_mw")
+PER_KWH, PER_MWH = Unit("energy cost", "_per_kwh", 1000), Unit("energy cost", "_per_mwh")
+THOUSAND_DOLLARS, DOLLARS = Unit("money", "_k", 1000), Unit("money", "_usd")
+PERCENT, FRACTION = Unit("share", "_pct", 0.01), Unit("share", "_fraction")
 
 
-PERCENT_TO_FRACTION = UnitConversion(0.01, "_pct", "_fraction")
-THOUSANDS_TO_DOLLARS = UnitConversion(1000, "_k", "_usd")
-KWH_TO_MWH = UnitConversion(0.001, "_kwh", "_mwh")
-PER_KW_TO_PER_MW = UnitConversion(1000, "_per_kw", "_per_mw")
-PER_KWH_TO_PER_MWH = UnitConversion(1000, "_per_kwh", "_per_mwh")
+def convert(column: ColumnOrName, given: Unit, wanted: Unit) -> Column:
+    """Express values of the `given` unit in the `wanted` one."""
+    if given.quantity != wanted.quantity:
+        raise ValueError(f"There is no way from {given.quantity} to {wanted.quantity}")
+    return as_column(column) * (given.size / wanted.size) + (given.zero - wanted.zero) / wanted.size
 
 
 @dataclass(frozen=True)

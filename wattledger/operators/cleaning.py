@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from wattledger.errors import require_empty
 from wattledger.functions.numbers import finite, json_number, null_out_of_range, whole_number
 from wattledger.functions.text import trimmed
-from wattledger.functions.units import UnitConversion
+from wattledger.functions.units import Unit, convert
 from wattledger.operators.joins import attach
 from wattledger.schema import TableSpec
 
@@ -74,16 +74,18 @@ class ConvertUnits:
     """Convert those of the named columns that exist, and put the new unit in their names."""
 
     columns: Collection[str]
-    conversion: UnitConversion
+    given: Unit
+    wanted: Unit
 
     def __post_init__(self):
         _require_names(self.columns)
-        for column in self.columns:
-            self.conversion.rename(column)
+        if misnamed := [column for column in self.columns if not column.endswith(self.given.suffix)]:
+            raise ValueError(f"The columns {misnamed} do not end in {self.given.suffix}")
 
     def __call__(self, df: DataFrame) -> DataFrame:
-        names = {column: self.conversion.rename(column) for column in self.columns}
-        return EachColumn(self.columns, self.conversion)(df).withColumnsRenamed(names)
+        names = {column: column.removesuffix(self.given.suffix) + self.wanted.suffix for column in self.columns}
+        converting = EachColumn(self.columns, lambda column: convert(column, self.given, self.wanted))
+        return converting(df).withColumnsRenamed(names)
 
 
 @dataclass(frozen=True)

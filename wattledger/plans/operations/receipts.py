@@ -9,7 +9,7 @@ from wattledger.functions import computed_once
 from wattledger.functions.dates import contract_month, month_start
 from wattledger.functions.numbers import finite, number
 from wattledger.functions.text import code, pad_code, snake_case, tidy, without_float_ending
-from wattledger.functions.units import PERCENT_TO_FRACTION
+from wattledger.functions.units import FRACTION, PERCENT
 from wattledger.jobs import Source, job
 from wattledger.operators.cleaning import (
     Bounds,
@@ -37,7 +37,7 @@ RECEIPT_CLEANING = (
     null_missing,
     EachColumn(["supplier_name", "mine_name", "vendor_name"], snake_case),
     EachColumn(["sulfur_pct", "ash_pct"], Bounds(0, 100)),
-    ConvertUnits(["sulfur_pct", "ash_pct"], PERCENT_TO_FRACTION),
+    ConvertUnits(["sulfur_pct", "ash_pct"], PERCENT, FRACTION),
     EachColumn(["cost_cents"], lambda cost: number(cost).isNull()),
     TidyColumns(rename={"cost_cents": "is_withheld"}),
     DropInvalidRows([None, 0], columns=["fuel_units", "mmbtu_per_unit"]),

@@ -7,7 +7,7 @@ from wattledger.functions import named
 from wattledger.functions.aggregates import sorted_distinct_text, varies
 from wattledger.functions.numbers import is_close, number
 from wattledger.functions.text import code, code_or_unknown, folded, parse_flag, trimmed
-from wattledger.functions.units import THOUSANDS_TO_DOLLARS
+from wattledger.functions.units import DOLLARS, THOUSAND_DOLLARS, convert
 from wattledger.jobs import Source, job
 from wattledger.operators.dedupe import top_per_key
 from wattledger.operators.joins import wide_profile
@@ -52,7 +52,7 @@ def load_retail_sales(spark: SparkSession, source: Source) -> DataFrame:
     return unpivot_classes(first, "customer_class", CUSTOMER_CLASSES, SALES_MEASURES).withColumns(
         {
             "is_observed": parse_flag("observed", yes=["O"], no=["I"]),
-            "revenue_usd": THOUSANDS_TO_DOLLARS(number("revenue_k")),
+            "revenue_usd": convert(number("revenue_k"), THOUSAND_DOLLARS, DOLLARS),
             "sales_mwh": number("mwh"),
             "customers": number("customers"),
         }
