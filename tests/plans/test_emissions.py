@@ -1,8 +1,16 @@
+from datetime import date
+
 import numpy as np
 import pandas as pd
+import pytest
 
 from tests.comparing import rows_of
-from wattledger.plans.emissions.analysis import approx_emission_quantiles
+from wattledger.plans.emissions.analysis import (
+    approx_emission_quantiles,
+    attribute_emissions_to_owners,
+    emissions_rollup,
+    subplant_emission_rates,
+)
 from wattledger.plans.emissions.hourly import POLLUTANTS, load_hourly_emissions, scan_emission_partitions
 
 
@@ -65,3 +73,81 @@ def test_rate_quantiles_are_within_one_percent_of_their_rank(spark, dataset):
         rate, weight = group["value"] / group["heat_mmbtu"], 100 * group["heat_mmbtu"] / group["heat_mmbtu"].sum()
         assert estimate.readings == len(group)
         assert weight[rate < estimate.rate].sum() - 1 <= estimate.percentile <= weight[rate <= estimate.rate].sum() + 1
+
+
+def test_a_scan_of_a_partly_loaded_table_loads_what_is_missing(spark, medium, warehouse):
+    whole = scan_emission_partitions(spark, medium)
+    states = sorted(row.state for row in whole.select("state").distinct().collect())
+    load_hourly_emissions(spark, medium, warehouse=warehouse, years=[2021], states=states[:1], consolidate=False)
+    assert len(states) > 1
+    assert rows_of(scan_emission_partitions(spark, medium, warehouse=warehouse)) == rows_of(whole)
+
+
+@pytest.fixture(scope="module")
+def two_stacks(made_up):
+    """A made-up plant whose stack 1 serves generators A and B, and whose stack 2 is tied to none."""
+    plant = {"plant_id": 1, "report_year": 2020}
+    linked = [{"plant_id": 1, "stack_id": "1", "generator_id": name} for name in "AB"]
+    december = {"plant_id": 1, "report_date": date(2020, 12, 1), "fuel_mmbtu": 1.0}
+    return made_up(
+        stack_hours=[
+            reading("XA", "12-31-2020", 100, op_hour=17, op_time=0.5, co2_tons=8.0),
+            reading("XA", "12-31-2020", 40, op_hour=18, op_time=1.0, co2_tons=float("nan")),
+            reading("XB", "12-31-2020", 10, op_hour=18, stack_id="2", co2_tons=1.0),
+        ],
+        assign_plant_timezones=[{"plant_id": 1, "utc_offset": -6}],
+        generator_links=[],
+        build_stack_crosswalk=[{**link, "monitor_plant_id": 1} for link in linked],
+        subplant_ids=[{**link, "subplant_id": 0} for link in linked],
+        load_generators=[
+            {**plant, "generator_id": name, "capacity_mw": size, "utility_id": 5}
+            for name, size in (("A", 30.0), ("B", 10.0), ("C", 60.0), ("D", None))
+        ],
+        load_ownership=[{**plant, "generator_id": "A", "owner_id": 9, "fraction_owned": 1.0}],
+        allocate_to_generators=[{**december, "generator_id": name, "net_mwh": 40.0} for name in "ABC"],
+    )
+
+
+def test_a_rollup_goes_by_utc_and_sums_nothing_to_zero(spark, two_stacks):
+    years = emissions_rollup(spark, two_stacks).where("period = 'year'")
+    assert rows_of(years.selectExpr("group_key", "year(period_start)", "readings", "gross_mwh", "co2_tons")) == [
+        ("1", 2020, 1, 50, 8),
+        ("1", 2021, 2, 40, 1),
+        ("1|1", 2020, 1, 50, 8),
+        ("1|1", 2021, 1, 40, 0),
+        ("1|2", 2021, 1, 0, 1),
+        ("XA", 2020, 1, 50, 8),
+        ("XA", 2021, 1, 40, 0),
+        ("XB", 2021, 1, 0, 1),
+    ]
+
+
+def test_owners_share_a_stack_by_its_generators_or_else_by_the_whole_plant(spark, two_stacks):
+    shares = attribute_emissions_to_owners(spark, two_stacks)
+    assert rows_of(shares.selectExpr("owner_id", "hour(utc_time)", "stacks", "gross_load_mw", "co2_tons")) == [
+        (5, 0, 2, 10 + 7, 0.7),
+        (5, 23, 1, 25, 2),
+        (9, 0, 2, 30 + 3, 0.3),
+        (9, 23, 1, 75, 6),
+    ]
+
+
+def test_a_subplant_counts_each_reading_once_in_its_local_month(spark, two_stacks):
+    rates = subplant_emission_rates(spark, two_stacks)
+    columns = (
+        "subplant_id", "report_date", "readings", "hour_coverage", "net_mwh", "co2_per_gross_mwh", "co2_per_net_mwh"
+    )
+    assert rows_of(rates.select(*columns)) == [
+        (-1, date(2020, 12, 1), 1, 1 / 744, None, None, None),
+        (0, date(2020, 12, 1), 2, 2 / 744, 80, 8 / 90, 0.1),
+    ]
+
+
+@pytest.mark.parametrize("analysis", [emissions_rollup, attribute_emissions_to_owners, subplant_emission_rates])
+def test_an_analysis_opens_only_the_chosen_stored_partitions(spark, two_stacks, warehouse, analysis):
+    stored = load_hourly_emissions(spark, two_stacks, warehouse=warehouse, consolidate=False)
+    result = analysis.compute(spark, two_stacks, warehouse=warehouse, years=[2020], states=["XB"])
+    opened = set(result.inputFiles()) & set(stored.inputFiles())
+    assert opened and all("state=XB" in file for file in opened)
+    assert warehouse.superseded(load_hourly_emissions.table.name) == []
+    assert analysis(spark, two_stacks, warehouse=warehouse, plants=[2]).isEmpty() and warehouse.has(analysis.table.name)

@@ -1,3 +1,4 @@
+import os
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.comparing import rows_of
 from wattledger import DataCheckError, TableSpec, Warehouse
 from wattledger.scratch import materialize, scratch_scope
+from wattledger.sources.folders import Folder
 
 PLANTS = TableSpec("plants", "id int, name string", key=["id"])
 HOURS = TableSpec("hours", "id int, year int, state string", key=["id"], partition_by=["year", "state"])
@@ -68,3 +70,30 @@ def test_scratch_tables_lie_in_the_checkpoint_folder_and_only_a_scopes_own_are_r
         file = Path(urlparse(materialize(earlier, "numbers").inputFiles()[0]).path)
         assert file.exists() and file.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
     assert not file.exists() and earlier.count() == 3
+
+
+def test_a_table_knows_what_it_was_loaded_for_even_where_that_had_no_rows(frame, warehouse):
+    assert not warehouse.covers("hours", {})
+    warehouse.replace(HOURS, frame(HOURS.columns, [(1, 2020, "XA")]), partitions={"year": [2020], "state": None})
+    warehouse.replace(HOURS, frame(HOURS.columns), partitions={"year": [2021], "state": ["XA"]})
+    wanted = [{"year": [2020, 2021], "state": ["XA"]}, {"year": [2020]}, {"year": [2021]}, {"state": ["XA"]}, {}]
+    assert [warehouse.covers("hours", choice) for choice in wanted] == [True, True, False, False, False]
+
+
+def test_only_what_the_same_run_wrote_and_replaced_is_expired(spark, frame, warehouse):
+    Warehouse(spark, warehouse.root).replace(PLANTS, frame(PLANTS.columns, [(1, "from an earlier run")]))
+    earlier = warehouse.locations("plants")
+    for name in ("replaced", "current"):
+        warehouse.replace(PLANTS, frame(PLANTS.columns, [(1, name)]))
+    warehouse.expire("plants")
+    assert warehouse.superseded("plants") == earlier and rows_of(warehouse.read("plants")) == [(1, "current")]
+
+
+def test_rewriting_a_nested_file_at_the_same_size_changes_the_fingerprint(spark, tmp_path):
+    (file := tmp_path / "year=2020" / "part").parent.mkdir()
+    file.write_text("old")
+    os.utime(file, (0, 0))
+    before = Folder(spark, str(tmp_path)).fingerprint()
+    assert Folder(spark, str(tmp_path)).fingerprint() == before
+    file.write_text("new")
+    assert Folder(spark, str(tmp_path)).fingerprint() != before

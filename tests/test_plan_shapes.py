@@ -5,11 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from wattledger import Source
+from wattledger import Source, TableSpec
 from wattledger.catalog import all_jobs
 from wattledger.jobs import saved_together, step
 from wattledger.operators.joins import with_group_values
 from wattledger.plans.emissions.hourly import hourly_emissions
+from wattledger.plans.reporting.build import BuildSettings
 
 JOBS = all_jobs()
 
@@ -46,6 +47,24 @@ def test_hourly_readings_are_reduced_before_their_only_shuffle(spark, small, pla
     assert "Python" not in plan and "SortMergeJoin" not in plan
 
 
+def test_a_load_scans_the_raw_readings_once_and_only_for_its_years(spark, small, written_plans):
+    JOBS["load_hourly_emissions"](spark, small, years=[2021])
+    (scan,) = [line for plan in written_plans for line in plan.splitlines() if "stack_hours.parquet" in line]
+    assert "StringEndsWith(op_date,-2021)" in scan
+
+
+def test_the_build_does_not_shuffle_the_hourly_table_to_check_its_key(spark, small, monkeypatch):
+    checked = []
+    monkeypatch.setattr(TableSpec, "require_key", lambda table, _: checked.append(table.name))
+    JOBS["build_warehouse"](spark, small, settings=BuildSettings(["emissions"]))
+    assert checked == ["build_stack_crosswalk"]
+
+
+def test_no_filing_text_is_shuffled(spark, small, plan_of, written_plans):
+    plans = [plan_of(JOBS["extract_filing_facts"](spark, small.folder)), *written_plans]
+    assert "Window" not in plans[0] and re.search(r"WindowGroupLimit.*\n.*Sort.*\n.*Project (?!.*content)", plans[-1])
+
+
 def test_sheet_filters_and_column_choices_reach_the_scan(spark, small, plan_of):
     plan = plan_of(JOBS["load_generator_output"](spark, small.folder), "formatted")
     assert "EqualTo(sheet,generator)" in plan and "fuel_units_january" not in plan

@@ -27,6 +27,9 @@ OPTIONS = {
     "revision": {"help": "any new text rebuilds tables that are already finished"},
     "years": {"type": int, "nargs": "+", "help": "the report years to load"},
     "states": {"nargs": "+", "help": "the states to load"},
+    "plants": {"type": int, "nargs": "+", "help": "the plants to read"},
+    "buckets": {"type": int, "help": "the number of parts in which a streamed table is kept"},
+    "resampled": {"choices": ["monthly", "annual"], "help": "also test such sums of fuel against their rows"},
     "year": {"type": int, "help": "the report year to read"},
     "fuel_type": {"help": "read the plants that run on this fuel"},
     "folder": {"help": "read loose files from this folder in place of source_files"},

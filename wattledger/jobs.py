@@ -58,6 +58,12 @@ class Source:
         table = self.tables[name] if name in self.tables else read_raw(spark, self.folder, name)
         return table if self.years is None else select_years(table, self.years)
 
+    def years_among(self, years: Collection[int] | None) -> Collection[int] | None:
+        """Return those of some years that this source is narrowed to; `None` stands for all."""
+        if years is None or self.years is None:
+            return self.years if years is None else years
+        return sorted(set(years) & set(self.years))
+
     def lookup(self, spark: SparkSession, name: str) -> DataFrame:
         """Return a raw table that does not grow, marked for broadcast if its files confirm that it is small."""
         if name not in self._lookups:
@@ -151,18 +157,21 @@ def step(compute: Job) -> Job:
     return run
 
 
-def job(columns: str, key: Sequence[str] = (), *, also_stores: SideTables | None = None) -> Callable[[Job], Job]:
+def job(
+    columns: str, key: Sequence[str] = (), *, also_stores: SideTables | None = None, reads_warehouse: bool = False
+) -> Callable[[Job], Job]:
     """Declare a job by the columns and key of its result, which is cut down to those columns.
 
     The job gains the option `warehouse`. Given one, it checks its result against the declaration,
     replaces the stored table of its own name, and hands back the stored rows. It also replaces the
     reports and quarantines that `also_stores(spark, source, stored)` returns, passing on any options
-    that this function names. A job with its own `warehouse` parameter does its own storing.
+    that this function names. A job with its own `warehouse` parameter does its own storing, unless
+    it only `reads_warehouse`.
     """
 
     def declare(compute: Job) -> Job:
         table = TableSpec(compute.__name__, columns, tuple(key))
-        stores_itself = "warehouse" in inspect.signature(compute).parameters
+        stores_itself = "warehouse" in inspect.signature(compute).parameters and not reads_warehouse
 
         def declared_columns(spark: SparkSession, source: Source, **options) -> DataFrame:
             return compute(spark, source, **options).select(*table.schema.names).to(table.schema)
@@ -170,14 +179,15 @@ def job(columns: str, key: Sequence[str] = (), *, also_stores: SideTables | None
         @functools.wraps(compute)
         def run(spark: SparkSession, source: Source | str, **options) -> DataFrame:
             source, place = Source.of(source), None if stores_itself else options.pop("warehouse", None)
-            result = _saved_or_lazy(run, spark, source, options)
+            result = _saved_or_lazy(run, spark, source, {**options, "warehouse": place} if reads_warehouse else options)
             if place is None:
                 return result
-            warehouse = Warehouse.of(spark, place)
-            stored = warehouse.replace(table, result)
+            warehouse, scope = Warehouse.of(spark, place), {"report_year": source.years_among(options.get("years"))}
+            stored = warehouse.replace(table, result, scope=scope)
             if also_stores:
                 wanted = inspect.signature(also_stores).parameters.keys() & options.keys()
-                warehouse.replace_all(also_stores(spark, source, stored, **{name: options[name] for name in wanted}))
+                reports = also_stores(spark, source, stored, **{name: options[name] for name in wanted})
+                warehouse.replace_all(reports, scope)
             return stored
 
         run.compute, run.table = declared_columns, table

@@ -12,3 +12,5 @@ FILED_PLANT = ["filer_id", "plant_name"]
 # Ids under which the agencies report remainders and adjustments; they are no real plant or utility.
 STATE_REMAINDER_PLANT = 99999
 PLACEHOLDER_UTILITIES = (88888, 99999)
+# The years for which monthly operating reports are collected.
+OPERATIONS_YEARS = range(2018, 2022)

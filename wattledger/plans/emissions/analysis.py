@@ -1,6 +1,6 @@
 """Totals, owners' shares and rate quantiles of hourly emissions."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,33 +8,51 @@ from pyspark.sql import functions as F
 
 from wattledger.functions import named
 from wattledger.functions.aggregates import sum_or_zero, sums
+from wattledger.functions.dates import add_hours, calendar_hours, hour_number
 from wattledger.functions.text import code_or_unknown
-from wattledger.jobs import Source, job, saved, step
+from wattledger.jobs import Source, job, saved, saved_together, step
 from wattledger.operators.joins import attach, stack, with_group_values
 from wattledger.operators.quantiles import approx_weighted_quantiles
 from wattledger.plans import GENERATOR, GENERATOR_YEAR, PLANT_YEAR, STACK
-from wattledger.plans.allocation.generators import generator_owners
-from wattledger.plans.emissions.hourly import POLLUTANTS, hourly_emissions
+from wattledger.plans.allocation.generators import allocate_to_generators, generator_owners
+from wattledger.plans.emissions.hourly import POLLUTANTS, chosen_readings
 from wattledger.plans.registry.generators import load_generators
-from wattledger.plans.registry.links import build_stack_crosswalk
+from wattledger.plans.registry.links import build_stack_crosswalk, subplant_ids
+from wattledger.plans.registry.timezones import assign_plant_timezones
 from wattledger.scratch import side_by_side
+from wattledger.sources.warehouse import Warehouse
 
 # The part of a group's heat input by which an estimated quantile may miss its rank.
 RANK_TOLERANCE = 0.009
+SUBPLANT_MONTH = ["plant_id", "subplant_id", "report_date"]
+NO_SUBPLANT = -1
+# A rate per MWh means nothing for an output up to this.
+LEAST_OUTPUT_MWH = 0.001
 
 
 @job(
     """group_level string, group_key string, period string, period_start date, readings bigint, operating_hours double,
     gross_mwh double, heat_mmbtu double, so2_lbs double, nox_lbs double, co2_tons double""",
     key=["group_level", "group_key", "period", "period_start"],
+    reads_warehouse=True,
 )
-def emissions_rollup(spark: SparkSession, source: Source) -> DataFrame:
+def emissions_rollup(
+    spark: SparkSession,
+    source: Source,
+    *,
+    years: Collection[int] | None = None,
+    states: Collection[str] | None = None,
+    plants: Collection[int] | None = None,
+    warehouse: Warehouse | str | None = None,
+) -> DataFrame:
     """Sum load, heat and emissions by stack, plant and state, for each UTC month and year.
 
-    The hours are reduced once, to stack and month; all six groupings are built from that.
+    The hours are reduced once, to stack and month; all six groupings are built from that. Given a
+    `warehouse`, they come from the chosen partitions of its hourly table.
     """
     month = F.expr("trunc(date(utc_time), 'month') AS month")
-    months = hourly_emissions(spark, source).groupBy(*STACK, "plant_id", "state", month).agg(
+    readings = chosen_readings(spark, source, warehouse, years, states, plants)
+    months = readings.groupBy(*STACK, "plant_id", "state", month).agg(
         *named(readings="count(*)", operating_hours="sum(op_time)", gross_mwh="sum(gross_load_mw * op_time)"),
         *sums("heat_mmbtu", *POLLUTANTS),
     )
@@ -68,11 +86,25 @@ def stack_owner_shares(spark: SparkSession, source: Source) -> DataFrame:
 @job(
     "owner_id bigint, utc_time timestamp_ntz, stacks bigint, gross_load_mw double, co2_tons double",
     key=["owner_id", "utc_time"],
+    reads_warehouse=True,
 )
-def attribute_emissions_to_owners(spark: SparkSession, source: Source) -> DataFrame:
-    """Give every utility its hourly load and CO2, by the capacity that it owns behind each stack."""
+def attribute_emissions_to_owners(
+    spark: SparkSession,
+    source: Source,
+    *,
+    years: Collection[int] | None = None,
+    states: Collection[str] | None = None,
+    plants: Collection[int] | None = None,
+    warehouse: Warehouse | str | None = None,
+) -> DataFrame:
+    """Give every utility its hourly load and CO2, by the capacity that it owns behind each stack.
+
+    Given a `warehouse`, the readings come from the chosen partitions of its hourly table.
+    """
     readings, shares = side_by_side(
-        spark, partial(hourly_emissions, spark, source), partial(saved, spark, source, stack_owner_shares)
+        spark,
+        partial(chosen_readings, spark, source, warehouse, years, states, plants),
+        partial(saved, spark, source, stack_owner_shares),
     )
     own_pools = shares.where("pool IS NOT NULL").selectExpr(*PLANT_YEAR, "pool AS stack", "pool").distinct()
     pooled = attach(readings.withColumn("stack", F.concat_ws("|", *STACK)), own_pools, [*PLANT_YEAR, "stack"])
@@ -81,6 +113,54 @@ def attribute_emissions_to_owners(spark: SparkSession, source: Source) -> DataFr
     )
 
 
+@job(
+    """plant_id bigint, subplant_id bigint, report_date date, readings bigint, hour_coverage double, gross_mwh double,
+    heat_mmbtu double, so2_lbs double, nox_lbs double, co2_tons double, net_mwh double, fuel_mmbtu double,
+    co2_per_gross_mwh double, co2_per_net_mwh double""",
+    key=SUBPLANT_MONTH,
+    reads_warehouse=True,
+)
+def subplant_emission_rates(
+    spark: SparkSession,
+    source: Source,
+    *,
+    years: Collection[int] | None = None,
+    states: Collection[str] | None = None,
+    plants: Collection[int] | None = None,
+    warehouse: Warehouse | str | None = None,
+) -> DataFrame:
+    """Set each sub-plant's monitored emissions against its allocated generation and fuel, by local month.
+
+    Readings come from the chosen partitions of the stored hourly table, and each counts once. Those of
+    a stack in no sub-plant are gathered under sub-plant -1, which has no generation. Months are not
+    scaled for missing hours; `hour_coverage` tells how much of each was monitored.
+    """
+    readings, (members, allocated, zones) = side_by_side(
+        spark,
+        partial(chosen_readings, spark, source, Warehouse.of(spark, warehouse), years, states, plants),
+        partial(saved_together, spark, source, subplant_ids, allocate_to_generators, assign_plant_timezones),
+    )
+    stack_of_plant, measures = ["plant_id", "stack_id"], ("heat_mmbtu", *POLLUTANTS)
+    placed = attach(readings, members.select(*stack_of_plant, "subplant_id").distinct(), stack_of_plant)
+    placed = attach(placed.fillna({"subplant_id": NO_SUBPLANT}), zones.select("plant_id", "utc_offset"), ["plant_id"])
+    placed = placed.withColumn("report_date", F.trunc(add_hours("utc_time", F.col("utc_offset")).cast("date"), "month"))
+    # A month's hours fit in one bitmap, so they are told apart without shuffling a row for each.
+    hour_of_month = hour_number("utc_time") + F.col("utc_offset") - F.unix_date("report_date") * 24
+    monitored = placed.groupBy(*SUBPLANT_MONTH).agg(
+        *named(readings="count(*)", gross_mwh="sum(gross_load_mw * op_time)"),
+        F.bitmap_count(F.bitmap_construct_agg(hour_of_month)).alias("hours"),
+        *sums(*measures),
+    )
+    generators = members.select(*GENERATOR, "subplant_id").distinct()
+    generated = attach(allocated, generators, GENERATOR, "inner").groupBy(*SUBPLANT_MONTH)
+    rates = {
+        f"co2_per_{output}": F.when(F.col(output) > LEAST_OUTPUT_MWH, F.try_divide("co2_tons", output))
+        for output in ("gross_mwh", "net_mwh")
+    }
+    months = monitored.join(generated.agg(*sums("net_mwh", "fuel_mmbtu")), SUBPLANT_MONTH, "left")
+    return months.withColumns({"hour_coverage": F.col("hours") / calendar_hours("report_date", 1), **rates})
+
+
 @job(
     "state string, pollutant string, percentile int, readings bigint, rate double",
     key=["state", "pollutant", "percentile"],

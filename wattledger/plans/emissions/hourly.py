@@ -1,7 +1,8 @@
 """Loading hourly readings into a table partitioned by year and state, and reading parts of it back."""
 
 from collections.abc import Collection
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from wattledger.scratch import materialize, side_by_side
 from wattledger.sources.archives import archive_lines, unzip_archives
 from wattledger.sources.delimited import parse_lines
 from wattledger.sources.raw import columns_of, read_file_folder
-from wattledger.sources.warehouse import Warehouse, select_partitions
+from wattledger.sources.warehouse import Partitions, Warehouse, select_partitions
 
 POLLUTANTS = ("so2_lbs", "nox_lbs", "co2_tons")
 READING_MEASURES = ("op_time", "gross_load_mw", "steam_load_klbs", "heat_mmbtu", *POLLUTANTS)
@@ -37,6 +38,9 @@ HOURLY_EMISSIONS = TableSpec(
     key=(*STACK, "utc_time"),
     partition_by=YEAR_AND_STATE,
 )
+CONSOLIDATED_EMISSIONS = TableSpec(
+    "consolidated_hourly_emissions", HOURLY_EMISSIONS.columns, partition_by=["report_year"]
+)
 
 
 def parse_readings(rows: DataFrame) -> DataFrame:
@@ -55,7 +59,11 @@ def parse_readings(rows: DataFrame) -> DataFrame:
 
 def _placed_readings(spark: SparkSession, source: Source, years: Collection[int] | None) -> DataFrame:
     """Give each raw reading its registry plant and offset from UTC, or the `reason` why it is rejected."""
-    readings = parse_readings(source.read(spark, "stack_hours"))
+    rows = source.read(spark, "stack_hours")
+    if years is not None:
+        # A test on the raw text reaches the scan, so that other years are neither read nor parsed.
+        rows = rows.where(reduce(or_, (F.col("op_date").endswith(f"-{year:04d}") for year in years), F.lit(False)))
+    readings = parse_readings(rows)
     readings = readings.withColumns({"report_year": F.year("day"), "state": code_or_unknown("state")})
     readings = select_partitions(readings, {"report_year": years})
     mapped = crosswalk_ids(readings, link_sheet(spark, source, "crosswalk"), STACK, "plant_id", "monitor_plant_id")
@@ -65,11 +73,8 @@ def _placed_readings(spark: SparkSession, source: Source, years: Collection[int]
     return attach(mapped, offsets, ["plant_id"]).withColumn("reason", F.expr(reason))
 
 
-@step
-def hourly_emissions(spark: SparkSession, source: Source, *, years: Collection[int] | None = None) -> DataFrame:
-    """Give the latest revision of each accepted reading, without storing it."""
-    accepted = _placed_readings(spark, source, years).where("reason IS NULL")
-    readings = accepted.withColumns(
+def _latest_revisions(placed: DataFrame) -> DataFrame:
+    readings = placed.where("reason IS NULL").withColumns(
         {
             "utc_time": add_hours(F.col("day").cast("timestamp_ntz"), F.expr("op_hour - utc_offset")),
             "gross_load_mw": F.expr(f"IF(gross_load_mw > {LARGEST_LOAD_MW}, gross_load_mw / 1000, gross_load_mw)"),
@@ -79,20 +84,41 @@ def hourly_emissions(spark: SparkSession, source: Source, *, years: Collection[i
     return top_per_key(readings, ["utc_time", *STACK], F.desc("row_id")).select(*HOURLY_EMISSIONS.schema.names)
 
 
-def _store_readings(
-    spark: SparkSession,
-    source: Source,
-    warehouse: Warehouse,
-    years: Collection[int] | None,
-    states: Collection[str] | None,
-) -> None:
+@step
+def hourly_emissions(spark: SparkSession, source: Source, *, years: Collection[int] | None = None) -> DataFrame:
+    """Give the latest revision of each accepted reading, without storing it."""
+    return _latest_revisions(_placed_readings(spark, source, years))
+
+
+def _store_readings(warehouse: Warehouse, readings: DataFrame, chosen: Partitions) -> None:
     """Replace the chosen partitions of the hourly table.
 
     A revision can change a reading's state, so states are chosen only after revisions are settled.
     Settling them also makes the key unique, which spares the table another shuffle to check it.
     """
-    readings = hourly_emissions(spark, source, years=years)
-    warehouse.replace(HOURLY_EMISSIONS, readings, partitions={"report_year": years, "state": states}, check_key=False)
+    warehouse.replace(HOURLY_EMISSIONS, readings, partitions=chosen, check_key=False)
+
+
+def chosen_readings(
+    spark: SparkSession,
+    source: Source,
+    warehouse: Warehouse | str | None,
+    years: Collection[int] | None = None,
+    states: Collection[str] | None = None,
+    plants: Collection[int] | None = None,
+) -> DataFrame:
+    """Return the hourly readings of some years, states and plants; `None` chooses all.
+
+    Given a `warehouse`, only those partitions of its table are opened, and they are loaded first unless
+    all of them have been. Without one, the readings are cleaned from the raw table.
+    """
+    chosen = {"report_year": source.years_among(years), "state": states}
+    if warehouse is None:
+        return select_partitions(hourly_emissions(spark, source, years=years), {"state": states, "plant_id": plants})
+    warehouse = Warehouse.of(spark, warehouse)
+    if not warehouse.covers(HOURLY_EMISSIONS.name, chosen):
+        _store_readings(warehouse, hourly_emissions(spark, source, years=years), chosen)
+    return select_partitions(warehouse.read(HOURLY_EMISSIONS.name, chosen), {"plant_id": plants})
 
 
 @job(HOURLY_EMISSIONS.columns, key=HOURLY_EMISSIONS.key)
@@ -109,22 +135,25 @@ def load_hourly_emissions(
 
     Only the partitions of the chosen `years` and `states` are replaced. Rejected rows go to a
     quarantine with their reason; those without a readable date do so when all years are loaded.
-    `consolidate` also rewrites an unpartitioned copy, ordered by year and state, for tools that
-    prefer a single dataset.
+    `consolidate` also refreshes the chosen years of a copy in few files, ordered by year and state,
+    for tools that prefer a single dataset.
     """
-    warehouse = Warehouse.of(spark, warehouse)
-    rejected = _placed_readings(spark, source, years).where("reason IS NOT NULL")
-    rejected = rejected.select(*source.read(spark, "stack_hours").columns, "report_year", "reason")
+    warehouse, in_years = Warehouse.of(spark, warehouse), {"report_year": source.years_among(years)}
+    placed = materialize(_placed_readings(spark, source, in_years["report_year"]), "placed_readings")
+    raw_columns = source.read(spark, "stack_hours").columns
+    rejected = placed.where("reason IS NOT NULL").select(*raw_columns, "report_year", "reason")
     quarantine = TableSpec("quarantined_readings", rejected.schema.toNullable().toDDL(), partition_by=["report_year"])
     side_by_side(
         spark,
-        partial(_store_readings, spark, source, warehouse, years, states),
-        partial(warehouse.replace, quarantine, rejected, partitions={"report_year": years}),
+        partial(_store_readings, warehouse, _latest_revisions(placed), {**in_years, "state": states}),
+        partial(warehouse.replace, quarantine, rejected, partitions=in_years),
     )
-    stored = warehouse.read(HOURLY_EMISSIONS.name)
     if consolidate:
-        warehouse.replace("consolidated_hourly_emissions", stored.orderBy(*YEAR_AND_STATE, *HOURLY_EMISSIONS.key))
-    return stored
+        stale = in_years if warehouse.has(CONSOLIDATED_EMISSIONS.name) else {}
+        order = [*YEAR_AND_STATE, *HOURLY_EMISSIONS.key]
+        in_order = warehouse.read(HOURLY_EMISSIONS.name, stale).repartitionByRange(*order).sortWithinPartitions(*order)
+        warehouse.replace(CONSOLIDATED_EMISSIONS, in_order, partitions=stale, rebalance=False)
+    return warehouse.read(HOURLY_EMISSIONS.name)
 
 
 @job(
@@ -138,25 +167,24 @@ def scan_emission_partitions(
     *,
     year: int = 2021,
     fuel_type: str = "coal",
+    plants: Collection[int] | None = None,
     warehouse: Warehouse | str | None = None,
 ) -> DataFrame:
-    """Read a year's hourly load, heat and CO2 for the plants that run on a fuel.
+    """Read a year's hourly load, heat and CO2 for the listed `plants`, or else for those that run on a fuel.
 
     Only that year's partitions for those plants' states are opened. If the `warehouse` does not
-    hold that year yet, it is loaded first.
+    hold all of them yet, they are loaded first.
     """
-    warehouse = Warehouse.of(spark, warehouse)
-    in_year = {"report_year": [year]}
-    if not warehouse.has(HOURLY_EMISSIONS.name) or warehouse.read(HOURLY_EMISSIONS.name, in_year).isEmpty():
-        _store_readings(spark, source, warehouse, years=[year], states=None)
-    burning = load_generators(spark, source).where(
-        (F.col("report_year") == year) & (F.col("status") == "existing") & (F.col("fuel_type") == fuel_type)
-    )
-    plants = attach(burning.select("plant_id").distinct(), harvest_plants(spark, source), ["plant_id"])
-    plants = materialize(plants.select("plant_id", "state"), "chosen_plants")
-    states = plants.agg(F.collect_set("state")).first()[0]
-    readings = warehouse.read(HOURLY_EMISSIONS.name, {**in_year, "state": states})
-    return keep_matching(readings, plants, ["plant_id"])
+    chosen = select_partitions(harvest_plants(spark, source), {"plant_id": plants})
+    if plants is None:
+        burning = load_generators(spark, source).where(
+            (F.col("report_year") == year) & (F.col("status") == "existing") & (F.col("fuel_type") == fuel_type)
+        )
+        chosen = attach(burning.select("plant_id").distinct(), chosen, ["plant_id"])
+    chosen = materialize(chosen.select("plant_id", "state"), "chosen_plants")
+    states = chosen.agg(F.collect_set("state")).first()[0]
+    readings = chosen_readings(spark, source, Warehouse.of(spark, warehouse), [year], states)
+    return keep_matching(readings, chosen, ["plant_id"])
 
 
 @step

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wattledger.jobs import Job, Source, job, saved
 from wattledger.operators.joins import stack
 from wattledger.operators.validation import KeyRule, orphan_keys
-from wattledger.plans import GENERATOR
+from wattledger.plans import GENERATOR, OPERATIONS_YEARS
 from wattledger.plans.demand.hourly import load_hourly_demand
 from wattledger.plans.emissions.hourly import HOURLY_EMISSIONS, hourly_emissions
 from wattledger.plans.filings.accounts import load_financial_statements
@@ -32,7 +32,7 @@ from wattledger.plans.utilities.sales import load_retail_sales
 from wattledger.schema import TableSpec
 from wattledger.scratch import side_by_side
 from wattledger.sources.raw import RAW_SCHEMAS
-from wattledger.sources.warehouse import Warehouse, select_partitions
+from wattledger.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
@@ -54,7 +54,7 @@ DATASETS = {
         (load_small_plants, load_steam_plants, repair_fuel_units, load_financial_statements, build_filer_dimension),
     ),
     "operations": Dataset(
-        range(2018, 2022),
+        OPERATIONS_YEARS,
         (load_fuel_totals, load_generator_output, load_boiler_fuel, load_fuel_receipts, load_bulk_fuel_series),
     ),
     "demand": Dataset(range(2020, 2022), (load_hourly_demand,)),
@@ -109,7 +109,7 @@ class BuildSettings:
 class StoredSource(Source):
     """A source whose main tables live in a warehouse: read from there, or built and stored on first use.
 
-    Given a `label`, only tables that were stored under it are trusted.
+    A table is trusted only if it was built for all the years wanted and, given a `label`, stored under that.
     """
 
     def __init__(
@@ -127,12 +127,13 @@ class StoredSource(Source):
         table = None if options else self._stored.get(step)
         if table is None:
             return super()._save(spark, step, options)
-        if self._warehouse.has(table.name, self._label):
-            return self._warehouse.read(table.name)
-        rows = step.compute(spark, self)
-        if table is HOURLY_EMISSIONS:
-            rows = select_partitions(rows, {"state": self._states})
-        return self._warehouse.replace(table, rows, label=self._label or "")
+        scope = {"report_year": self.years, **({"state": self._states} if table is HOURLY_EMISSIONS else {})}
+        partitions = scope if table.partition_by else None
+        if self._warehouse.has(table.name, self._label) and self._warehouse.covers(table.name, scope):
+            return self._warehouse.read(table.name, partitions)
+        # Settling revisions makes the hourly key unique, which spares the largest table a shuffle to check it.
+        how = {"partitions": partitions, "scope": scope, "check_key": table is not HOURLY_EMISSIONS}
+        return self._warehouse.replace(table, step.compute(spark, self), label=self._label or "", **how)
 
 
 @job("table_name string, row_count bigint", key=["table_name"])

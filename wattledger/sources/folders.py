@@ -1,5 +1,6 @@
 """Small metadata operations on any file system that Spark can reach."""
 
+import hashlib
 import re
 import uuid
 
@@ -63,9 +64,11 @@ class Folder:
         path = self._path(self.path)
         if not self._files.exists(path):
             return "absent"
-        summary = self._files.getContentSummary(path)
-        changed = self._files.getFileStatus(path).getModificationTime()
-        return f"{summary.getFileCount()}:{summary.getLength()}:{changed}"
+        listing, files = self._files.listFiles(path, True), []
+        while listing.hasNext():
+            status = listing.next()
+            files.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+        return hashlib.sha256(repr(sorted(files)).encode()).hexdigest()
 
     def delete(self) -> None:
         self._files.delete(self._path(self.path), True)

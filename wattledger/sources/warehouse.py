@@ -2,14 +2,15 @@
 
 Each write goes to a new Parquet folder, `<table>/data/version=<id>`. It takes effect when a small
 commit file, `<table>/commits/<number>.json`, names it. So a stopped job or a failed check leaves
-the previous contents in force, and a job can safely rewrite a table that it is reading. Nothing is
-deleted here: `superseded` lists the folders that a retention policy may expire.
+the previous contents in force, and a job can safely rewrite a table that it is reading. A run may
+`expire` what it has itself written and replaced; `superseded` lists the rest for a retention policy.
 """
 
 import json
 import uuid
 from collections.abc import Collection, Mapping
 from functools import partial
+from itertools import product
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +42,18 @@ def _is_chosen(path: str, partitions: Partitions) -> bool:
     )
 
 
+def _cells(partitions: Partitions) -> set[frozenset]:
+    """Spell a choice out as sets of column and value. A column that is not restricted is left out."""
+    choices = [
+        [(column, str(value)) for value in values] for column, values in partitions.items() if values is not None
+    ]
+    return set(map(frozenset, product(*choices)))
+
+
+def _loaded_cells(commit: dict | None) -> set[frozenset]:
+    return {frozenset(cell.items()) for cell in commit.get("covers", [{}])} if commit else set()
+
+
 class Warehouse:
     """The tables under one root folder. Each table expects one writer at a time."""
 
@@ -48,6 +61,7 @@ class Warehouse:
         self.spark = spark
         self._folder = Folder(spark, str(root))
         self.root = self._folder.path
+        self._written: dict[str, set[str]] = {}
 
     @staticmethod
     def of(spark: SparkSession, place: "Warehouse | str | None") -> "Warehouse":
@@ -85,6 +99,11 @@ class Warehouse:
         commit = self._commit(name)
         return commit is not None and label in (None, commit["label"])
 
+    def covers(self, name: str, wanted: Partitions) -> bool:
+        """Tell whether a table was loaded for all the wanted values, even if some of them had no rows."""
+        loaded = _loaded_cells(self._commit(name))
+        return self.has(name) and all(any(held <= cell for held in loaded) for cell in _cells(wanted))
+
     def read(self, name: str, partitions: Partitions | None = None) -> DataFrame:
         """Return a table with its declared types. Partitions not chosen are not even listed."""
         commit = self._current(name)
@@ -104,12 +123,24 @@ class Warehouse:
         written = self._folder.find(f"{name}/data/version=*")
         return [f"{self.root}/{path}" for path in written if path.rsplit("/", 1)[1] not in live]
 
+    def expire(self, name: str) -> None:
+        """Delete the folders of a table that this object wrote and that later writes have replaced."""
+        if not self._written.get(name):
+            return
+        live = set(self._current(name)["paths"])
+        live_versions = {path.split("/")[0] for path in live}
+        for path in self._written[name] - live:
+            version = path.split("/")[0]
+            Folder(self.spark, f"{self.root}/{name}/data/{path if version in live_versions else version}").delete()
+        self._written[name] &= live
+
     def replace(
         self,
         table: TableSpec | str,
         df: DataFrame,
         *,
         partitions: Partitions | None = None,
+        scope: Partitions | None = None,
         label: str = "",
         rebalance: bool = True,
         check_key: bool = True,
@@ -119,6 +150,7 @@ class Warehouse:
         A declared table is checked first: its columns and types before writing, and its key on
         the written files, so that `df` is computed only once. A chosen partition for which `df`
         has no rows ends up empty. Rows that already come grouped by partition need no `rebalance`.
+        If `df` was made from only some years or the like, `scope` says which, and `covers` will know.
         """
         if isinstance(table, str):
             table = TableSpec(table, df.schema.toNullable().toDDL())
@@ -142,14 +174,17 @@ class Warehouse:
         if check_key:
             table.require_key(written)
 
+        self._written.setdefault(table.name, set()).update(paths)
+        covers = _cells({**(scope or {}), **(partitions or {})})
         if previous and partitions:
             paths = paths + [path for path in previous["paths"] if not _is_chosen(path, partitions)]
-        self._publish(table.name, previous, {**commit, "paths": paths})
+            covers |= _loaded_cells(previous)
+        self._publish(table.name, previous, {**commit, "paths": paths, "covers": list(map(dict, covers))})
         return written
 
-    def replace_all(self, tables: Mapping[TableSpec | str, DataFrame]) -> None:
+    def replace_all(self, tables: Mapping[TableSpec | str, DataFrame], scope: Partitions | None = None) -> None:
         """Replace several independent tables."""
-        side_by_side(self.spark, *(partial(self.replace, table, df) for table, df in tables.items()))
+        side_by_side(self.spark, *(partial(self.replace, table, df, scope=scope) for table, df in tables.items()))
 
     def export_csv(self, name: str, df: DataFrame) -> str:
         """Replace a CSV export and return the folder of its files."""
