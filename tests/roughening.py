@@ -23,6 +23,9 @@ NEVER_NULL = {
     "utility_surveys": {"report_year", "sheet"},
     "schedule_rows": {"report_year", "schedule"},
     "source_files": {"kind", "path", "published_at"},
+    "program_sheets": {"report_year", "sheet"},
+    "detail_rows": {"report_year", "schedule"},
+    "detail_filings": {"path", "published_at"},
     "county_shapes": {"county_name", "state"},
 }
 REDELIVERED = {"stack_hours", "demand_days", "generator_filings", "generator_links", "monthly_sheets"}
@@ -45,7 +48,7 @@ def _roughen(name: str, table: pa.Table, chance: random.Random, rate: float) ->
         last = max(row[identity] for row in rows)
         repeats = chance.sample(rows, len(rows) // 8)
         rows += [{**row, identity: last + place} for place, row in enumerate(repeats, start=1)]
-    for column in table.column_names[2 if name == "code_rules" else 1 :]:
+    for column in table.column_names[2 if name.endswith("_rules") else 1 :]:
         values = [row[column] for row in rows]
         crowded = min((value for value in values if value), default=None) if column in CROWDED_COLUMNS else None
         for row in rows:

@@ -36,6 +36,7 @@ def line_item_rules(rules: DataFrame) -> DataFrame:
         "try_cast(split_part(raw_value, '|', 2) AS int) AS row_no",
         "try_cast(split_part(raw_value, '|', 3) AS int) AS first_year",
         "clean_value AS item",
+        "label AS role",
         "true AS is_mapped",
     )
 
@@ -49,23 +50,27 @@ def mapped_legacy_rows(spark: SparkSession, source: Source) -> DataFrame:
 
 @step
 def account_facts(spark: SparkSession, source: Source) -> DataFrame:
-    """Return the XML facts about known items, with the `measure` each one is; null for other periods."""
+    """Return the XML facts, without any axis, about the items of the financial statements."""
+    facts = filing_facts(spark, source).where(F.coalesce(*AXIS_COLUMNS.values()).isNull())
+    return facts_of_items(facts, line_item_rules(source.rules(spark))).withColumn("value", number("value"))
+
+
+def facts_of_items(facts: DataFrame, items: DataFrame) -> DataFrame:
+    """Keep the facts about known items, with the `item` and the `measure` each one is; null for other periods."""
     concepts = (
-        line_item_rules(source.rules(spark))
-        .select("item")
+        items.select("item")
         .dropna()
         .distinct()
         .withColumn("flow", F.explode(F.lit([None, *FLOWS])))
         .withColumn("concept", F.concat_ws("_", "item", "flow"))
     )
-    facts = filing_facts(spark, source).where(F.coalesce(*AXIS_COLUMNS.values()).isNull()).join(concepts, "concept")
     is_balance, end, year = F.expr("flow IS NULL AND start_date IS NULL"), F.col("end_date"), F.col("report_year")
     measure = (
         F.when(is_balance & (end == year_end(year - 1)), "start_balance")
         .when(is_balance & (end == year_end(year)), "end_balance")
         .when(spans_report_year(), F.col("flow"))
     )
-    return facts.withColumns({"measure": measure, "is_balance": is_balance, "value": number("value")})
+    return facts.join(concepts, "concept").withColumns({"measure": measure, "is_balance": is_balance})
 
 
 def _with_amounts(rows: DataFrame) -> DataFrame:

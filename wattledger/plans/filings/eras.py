@@ -1,6 +1,7 @@
 """The two eras of financial filings as typed tables, and the means of bringing them to one schema."""
 
 from collections.abc import Collection, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,11 +14,13 @@ from wattledger.operators.cleaning import EachColumn
 from wattledger.operators.dedupe import top_per_key
 from wattledger.operators.reshape import pivot_greatest
 from wattledger.operators.rules import apply_fixes, compound_key
+from wattledger.schema import TableSpec
+from wattledger.scratch import side_by_side
 from wattledger.sources.filings import (
     AXIS_COLUMNS,
     FILING_KEY,
     attributable_filings,
-    latest_filings,
+    latest_well_formed,
     read_filing_facts,
     xml_problem,
 )
@@ -30,13 +33,13 @@ PATCH_KEY = ["schedule", "filer_id", "report_year", "supplement", "row_no"]
 ACCOUNT_SCHEDULES = ("plant_in_service", "balance_sheet", "income", "cash_flow")
 SCHEDULES = ("respondent", "steam", "fuel", "small", *ACCOUNT_SCHEDULES)
 FULL_YEAR_PERIOD = 12
+IS_KEYED = " AND ".join(f"{column} IS NOT NULL" for column in LEGACY_KEY)
 
 
-def consolidate_rows(rows: DataFrame, rules: DataFrame, caption: str, numbers: Sequence[str]) -> DataFrame:
-    """Keep the last delivered of each legacy row, give it a `record_id`, patch its caption and read its numbers."""
-    latest = top_per_key(rows, LEGACY_KEY, F.desc("row_id")).withColumn("record_id", record_id(*LEGACY_KEY))
-    patched = apply_fixes(latest, rules, "patch", compound_key(*PATCH_KEY), caption)
-    return patched.transform(EachColumn(numbers, archived_number))
+def consolidate_rows(rows: DataFrame, numbers: Sequence[str]) -> DataFrame:
+    """Keep the last delivered of each legacy row with a complete key, give it a `record_id` and read its numbers."""
+    latest = top_per_key(rows.where(IS_KEYED), LEGACY_KEY, F.desc("row_id"))
+    return latest.withColumn("record_id", record_id(*LEGACY_KEY)).transform(EachColumn(numbers, archived_number))
 
 
 @job(
@@ -57,27 +60,30 @@ def convert_legacy_archives(
     """Consolidate the yearly dumps of legacy filings: one row per key, numbers repaired, patches applied.
 
     Given a `warehouse`, also store the rows, one table for each schedule, and a quarantine of rows
-    with an incomplete key. Earlier output is only replaced with `replace`.
+    with an incomplete key. Earlier output is only changed with `replace`, and only in the chosen `years`.
     """
-    table = convert_legacy_archives.table
-    rows = select_partitions(source.read(spark, "schedule_rows"), {"report_year": years})
-    is_keyed = F.expr(" AND ".join(f"{column} IS NOT NULL" for column in LEGACY_KEY))
-    records = consolidate_rows(rows.where(is_keyed), source.rules(spark), "row_text", SCHEDULE_MEASURES)
+    table, chosen = convert_legacy_archives.table, {"report_year": source.years_among(years)}
+    rows = select_partitions(source.read(spark, "schedule_rows"), chosen)
+    records = consolidate_rows(rows, SCHEDULE_MEASURES)
+    records = apply_fixes(records, source.rules(spark), "patch", compound_key(*PATCH_KEY), "row_text")
     if warehouse is None:
         return records
 
     warehouse = Warehouse.of(spark, warehouse)
     if warehouse.has(table.name) and not replace:
         raise FileExistsError(f"{warehouse.root} already holds converted archives; ask for them to be replaced")
-    stored = warehouse.replace(table, records)
-    schedule = F.col("schedule")
-    warehouse.replace_all(
-        {
-            **{table.named(f"legacy_{name}"): stored.where(schedule == name) for name in SCHEDULES},
-            table.named("legacy_other_schedules"): stored.where(~schedule.isin(*SCHEDULES)),
-            "quarantined_legacy_rows": rows.where(~is_keyed),
-        }
-    )
+
+    def store(name: str, df: DataFrame, key: Sequence[str] = ()) -> DataFrame:
+        by_year = TableSpec(name, df.schema.toNullable().toDDL(), key, partition_by=["report_year"])
+        return warehouse.replace(by_year, df, partitions=chosen)
+
+    stored, schedule = store(table.name, records.to(table.schema), table.key), F.col("schedule")
+    others = {
+        **{f"legacy_{name}": stored.where(schedule == name) for name in SCHEDULES},
+        "legacy_other_schedules": stored.where(~schedule.isin(*SCHEDULES)),
+        "quarantined_legacy_rows": rows.where(f"NOT ({IS_KEYED})"),
+    }
+    side_by_side(spark, *(partial(store, name, df) for name, df in others.items()))
     return stored
 
 
@@ -97,8 +103,7 @@ def filing_facts(
     spark: SparkSession, source: Source, *, years: Collection[int] | None = None, folder: str | None = None
 ) -> DataFrame:
     """Read the latest well-formed filing of each filer and year. Repeated facts stay."""
-    well_formed = _filings(spark, source, years, folder).where(xml_problem("content").isNull())
-    return read_filing_facts(latest_filings(well_formed))
+    return read_filing_facts(latest_well_formed(_filings(spark, source, years, folder)))
 
 
 def _fact_tables(

@@ -114,8 +114,13 @@ def filing_plant_view(spark: SparkSession, source: Source) -> DataFrame:
     """Stack large and small filed plants with their filer, capacity factor and costs per MWh."""
     steam, small, filers = saved_together(spark, source, load_steam_plants, load_small_plants, build_filer_dimension)
     plants = stack([steam.selectExpr("*", "'steam' AS plant_class"), small.selectExpr("*", "'small' AS plant_class")])
+    return with_plant_ratios(attach(plants, filers, ["filer_id"]))
+
+
+def with_plant_ratios(plants: DataFrame) -> DataFrame:
+    """Add to filed plants their capacity factor over a common year, and their fuel and other costs per MWh."""
     nonfuel = "opex_total - coalesce(opex_fuel, 0)"
-    return attach(plants, filers, ["filer_id"]).select(
+    return plants.select(
         "*",
         *named(
             capacity_factor=f"try_divide(net_mwh, {HOURS_PER_YEAR} * capacity_mw)",

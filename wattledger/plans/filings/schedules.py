@@ -1,154 +1,119 @@
-"""The remaining filing schedules, each cleaned from a declaration by the same sequence of steps."""
+"""Hydro and pumped-storage plants, power purchases and transmission lines, from both filing eras."""
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from functools import partial
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattledger.errors import require_empty
 from wattledger.functions import named
 from wattledger.functions.dates import past_year
-from wattledger.functions.numbers import is_close
-from wattledger.functions.text import folded
-from wattledger.functions.units import KWH_TO_MWH, PER_KW_TO_PER_MW, PER_KWH_TO_PER_MWH
-from wattledger.operators.cleaning import ConvertUnits, DropInvalidRows, EachColumn, Step, apply_transforms
+from wattledger.functions.text import code, folded, record_id, trimmed
+from wattledger.functions.units import KWH, MWH, PER_KW, PER_KWH, PER_MW, PER_MWH
+from wattledger.jobs import Source, job, saved
+from wattledger.operators.cleaning import ConvertUnits, DropInvalidRows, EachColumn, apply_transforms
 from wattledger.operators.joins import stack
-from wattledger.operators.reshape import unpivot_classes
-from wattledger.operators.rules import decode
-from wattledger.plans.filings.eras import (
-    FULL_YEAR_PERIOD,
-    ROW_KEY,
-    closes_report_year,
-    consolidate_rows,
-    fact_records,
-    unify_eras,
-)
+from wattledger.operators.rules import decode, unknown_values
+from wattledger.plans.filings.details import detail_facts, listed_records
+from wattledger.plans.filings.reserves import load_depreciation, load_retained_earnings
 from wattledger.plans.filings.steam import FILLER_NAMES
-from wattledger.scratch import materialize, side_by_side
 from wattledger.sources.filings import FILING_KEY
-
-PLANT_FUNCTIONS = ("steam", "nuclear", "hydro", "other_production", "transmission", "distribution", "general")
-_HYDRO_COSTS = (
-    "capex_land",
-    "capex_structures",
-    "capex_dams",
-    "capex_equipment",
-    "capex_per_kw",
-    "opex_total",
-    "opex_per_kwh",
+from wattledger.sources.raw import columns_of
+
+RECORD_COLUMNS = "record_id string, era string, filer_id bigint, report_year int"
+WATER_SCHEDULES = ("hydro", "pumped_storage")
+HYDRO_MEASURES = ("capacity_mw", "net_mwh", "pumping_mwh", "capex_total", "capex_per_mw", "opex_total", "opex_per_mwh")
+PURCHASE_MEASURES = (
+    *("billing_mw", "purchased_mwh", "received_mwh", "delivered_mwh"),
+    *("demand_charges", "energy_charges", "other_charges", "settlement"),
 )
+LINE_MEASURES = ("voltage_kv", "length_miles", "circuits", "capex_total", "opex_total")
 
 
-@dataclass(frozen=True)
-class Schedule:
-    """The layout of a schedule.
-
-    `subject` names what a record is about. `kinds` are texts decoded by the rule set of their name,
-    `texts` are only folded, and `years` and `measures` are numbers. `finish` runs last.
-    """
-
-    subject: str
-    measures: Sequence[str]
-    years: Sequence[str] = ()
-    kinds: Sequence[str] = ()
-    texts: Sequence[str] = ()
-    finish: Sequence[Step] = ()
-
+def _unknown_hydro_spellings(spark: SparkSession, source: Source, _: DataFrame) -> dict[str, DataFrame]:
+    records = listed_records(spark, source, WATER_SCHEDULES)
+    kinds = unknown_values(records, source.lookup(spark, "detail_rules"), {"hydro_kind": [folded("plant_kind")]})
+    builds = unknown_values(records, source.rules(spark), {"construction_kind": [folded("construction_kind")]})
+    return {"unknown_hydro_spellings": stack([kinds, builds])}
 
-def _by_plant_function(records: DataFrame) -> DataFrame:
-    return unpivot_classes(records, "plant_function", PLANT_FUNCTIONS, ["amount"]).dropna(subset=["amount"])
 
+@job(
+    f"""{RECORD_COLUMNS}, schedule string, plant_name string, project_no double, plant_kind string,
+    construction_kind string, year_built int, {columns_of("double", HYDRO_MEASURES)}""",
+    key=["record_id"],
+    also_stores=_unknown_hydro_spellings,
+)
+def load_hydro_plants(spark: SparkSession, source: Source) -> DataFrame:
+    """Bring large hydro and pumped-storage plants to one schema in MW and MWh, without filler and empty records."""
+    records = listed_records(spark, source, WATER_SCHEDULES).withColumn("plant_name", folded("row_text"))
+    detail_rules, kind = source.lookup(spark, "detail_rules"), "construction_kind"
+    records = decode(records, detail_rules, "hydro_kind", folded("plant_kind"), plant_kind="clean_value")
+    records = decode(records, source.rules(spark), kind, folded(kind), construction_kind="clean_value")
+    steps = [
+        EachColumn(["year_built"], lambda year: past_year(year, "report_year")),
+        ConvertUnits(["net_kwh", "pumping_kwh"], KWH, MWH),
+        ConvertUnits(["capex_per_kw"], PER_KW, PER_MW),
+        ConvertUnits(["opex_per_kwh"], PER_KWH, PER_MWH),
+        DropInvalidRows(FILLER_NAMES, columns=["plant_name"]),
+        DropInvalidRows([None, 0], columns=["year_built", *HYDRO_MEASURES]),
+    ]
+    return apply_transforms(records, steps)
 
-def _one_row_per_earnings_type(records: DataFrame) -> DataFrame:
-    """Fold the rows that restate the previous year into those of the report year.
 
-    Last year's end stands in for a missing start; `start_agrees` compares the two where both exist.
-    """
-    restated = F.col("earnings_type").endswith(" previous year")
-    kind = F.regexp_replace("earnings_type", r" (previous|current) year\z", "").alias("earnings_type")
-    start, carried = F.max(F.when(~restated, F.col("start_balance"))), F.max(F.when(restated, F.col("end_balance")))
-    return records.groupBy("era", *FILING_KEY, kind).agg(
-        *named(
-            record_id="min(record_id)",
-            start_balance=F.coalesce(start, carried),
-            end_balance=F.max(F.when(~restated, F.col("end_balance"))),
-            start_agrees=is_close(start, carried),
-        )
-    )
-
-
-SCHEDULES = {
-    "hydro": Schedule(
-        "plant_name",
-        ["capacity_mw", "peak_demand_mw", "net_kwh", *_HYDRO_COSTS],
-        years=["year_built", "year_last_unit"],
-        kinds=["construction_kind"],
-    ),
-    "pumped_storage": Schedule(
-        "plant_name",
-        ["capacity_mw", "peak_demand_mw", "net_kwh", "pumping_kwh", "opex_pumping", *_HYDRO_COSTS],
-        years=["year_built", "year_last_unit"],
-        kinds=["construction_kind"],
-    ),
-    "purchased_power": Schedule(
-        "seller_name",
-        ["billing_demand_mw", "purchased_kwh", "demand_charges", "energy_charges", "other_charges", "total_settlement"],
-        texts=["purchase_type", "tariff"],
-    ),
-    "transmission_lines": Schedule(
-        "line_name",
-        ["voltage_kv", "length_miles", "circuits", "capex_land", "capex_other", "opex_total"],
-        texts=["structure_type", "conductor"],
-    ),
-    "depreciation": Schedule(
-        "charge_type", [f"{function}_amount" for function in PLANT_FUNCTIONS], finish=[_by_plant_function]
-    ),
-    "regulatory_liabilities": Schedule("description", ["start_balance", "increases", "decreases", "end_balance"]),
-    "retained_earnings": Schedule(
-        "earnings_type", ["start_balance", "end_balance"], finish=[_one_row_per_earnings_type]
-    ),
-}
-
-
-def clean_schedule(name: str, legacy: DataFrame, facts: DataFrame, rules: DataFrame) -> DataFrame:
-    """Bring one of the `SCHEDULES` from both eras to one clean schema, in MW and MWh.
-
-    `legacy` holds its raw rows: the `ROW_KEY`, `row_id`, and as text those declared columns that it
-    has. `facts` holds its XML facts, with a column named like the subject for their axis.
-    """
-    schedule = SCHEDULES[name]
-    texts, numbers = [*schedule.kinds, *schedule.texts], [*schedule.years, *schedule.measures]
-    fold_subject = EachColumn([schedule.subject], folded)
+def _unknown_purchase_types(spark: SparkSession, source: Source) -> DataFrame:
+    records = listed_records(spark, source, ["purchased_power"])
+    return unknown_values(records, source.lookup(spark, "detail_rules"), {"purchase_type": [code("purchase_type")]})
 
-    annual = legacy.dropna(subset=ROW_KEY).where(F.col("report_period") == FULL_YEAR_PERIOD)
-    rows = fold_subject(consolidate_rows(annual.withColumn("schedule", F.lit(name)), rules, schedule.subject, numbers))
-    xml = fact_records(fold_subject(facts.where(closes_report_year())), [schedule.subject], texts, numbers)
-    records = materialize(unify_eras(rows, xml, [schedule.subject, *texts, *numbers]), f"{name}_records")
-    for kind in schedule.kinds:
-        records = decode(records, rules, kind, folded(kind), **{kind: "clean_value"})
 
-    def ending_in(unit: str) -> list[str]:
-        return [column for column in schedule.measures if column.endswith(unit) and not column.endswith(f"_per{unit}")]
+@job(
+    f"""{RECORD_COLUMNS}, seller_name string, purchase_type string, purchase_label string, tariff string,
+    {columns_of("double", PURCHASE_MEASURES)}""",
+    key=["record_id"],
+    also_stores=lambda spark, source, _: {"unknown_purchase_types": _unknown_purchase_types(spark, source)},
+)
+def load_purchased_power(spark: SparkSession, source: Source, *, strict: bool = False) -> DataFrame:
+    """Stack filers' power purchases and exchanges as reported. With `strict`, fail on a type that has no rule."""
+    if strict:
+        require_empty(_unknown_purchase_types(spark, source), "Some purchase types have no rule")
+    records, rules = listed_records(spark, source, ["purchased_power"]), source.lookup(spark, "detail_rules")
+    records = records.withColumns({"seller_name": folded("row_text"), "tariff": trimmed("tariff")})
+    outputs = {"purchase_type": "clean_value", "purchase_label": "label"}
+    typed = decode(records, rules, "purchase_type", code("purchase_type"), **outputs)
+    return typed.transform(DropInvalidRows([None, 0], columns=PURCHASE_MEASURES))
+
+
+@job(
+    f"{RECORD_COLUMNS}, start_point string, end_point string, structure string, {columns_of('double', LINE_MEASURES)}",
+    key=["record_id"],
+)
+def load_transmission_lines(spark: SparkSession, source: Source) -> DataFrame:
+    """Stack filers' transmission line statistics, without the headings and other rows that hold no number."""
+    records = listed_records(spark, source, ["transmission"]).withColumnRenamed("row_text", "start_point")
+    lines = records.dropna(how="all", subset=list(LINE_MEASURES))
+    return lines.transform(EachColumn(["start_point", "end_point", "structure"], trimmed))
 
-    steps = [
-        EachColumn(schedule.texts, lambda text: F.nullif(folded(text), F.lit(""))),
-        EachColumn(schedule.years, lambda year: past_year(year, "report_year")),
-        DropInvalidRows(FILLER_NAMES, columns=[schedule.subject]),
-        DropInvalidRows([None, 0], columns=schedule.measures),
-        *(
-            ConvertUnits(ending_in(units.from_unit), units)
-            for units in (KWH_TO_MWH, PER_KW_TO_PER_MW, PER_KWH_TO_PER_MWH)
-        ),
-        *schedule.finish,
-    ]
-    return apply_transforms(records, steps)
 
+@job(
+    f"schedule string, {RECORD_COLUMNS}, subject string, measure string, value double",
+    key=["record_id", "measure"],
+)
+def load_other_filing_schedules(spark: SparkSession, source: Source) -> DataFrame:
+    """List every figure of the six detailed schedules, with the plant, seller, line or item that it is about.
 
-def clean_schedules(raw: Mapping[str, tuple[DataFrame, DataFrame]], rules: DataFrame) -> DataFrame:
-    """Clean several schedules, given by name as legacy rows and XML facts, and stack them under `schedule`."""
-    cleaned = side_by_side(rules.sparkSession, *(partial(clean_schedule, name, *raw[name], rules) for name in raw))
-    return stack(
-        records.withColumnRenamed(SCHEDULES[name].subject, "subject").select(F.lit(name).alias("schedule"), "*")
-        for name, records in zip(raw, cleaned)
-    )
+    The filings are parsed once for all of them. Each schedule also has a job that gives it as a wide table.
+    """
+    saved(spark, source, detail_facts)
+    described = {
+        load_hydro_plants: ("schedule", "plant_name"),
+        load_purchased_power: ("'purchased_power'", "seller_name"),
+        load_transmission_lines: ("'transmission'", "concat_ws(' - ', start_point, end_point)"),
+        load_depreciation: ("'depreciation'", "item || '|' || plant_status"),
+        load_retained_earnings: ("'retained_earnings'", "item"),
+    }
+
+    def figures(table: DataFrame, schedule: str, subject: str) -> DataFrame:
+        measures = [name for name, kind in table.dtypes if kind == "double"]
+        table = table.withColumn("schedule", F.expr(schedule)).select("*", *named(subject=subject))
+        if "record_id" not in table.columns:
+            table = table.withColumn("record_id", record_id("era", "schedule", "report_year", "filer_id", "subject"))
+        return table.unpivot(["schedule", "record_id", "era", *FILING_KEY, "subject"], measures, "measure", "value")
+
+    return stack(figures(load(spark, source), *names) for load, names in described.items()).where("value IS NOT NULL")

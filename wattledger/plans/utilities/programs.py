@@ -1,20 +1,19 @@
 """The other yearly utility sheets: metering, demand-side programs, pricing, reliability and operations.
 
 They share one shape, a row per utility with `<class>_<measure>` columns, so each is a declaration.
-A column's name gives its type: `has_` and `is_` start flags, `_k` ends thousands of dollars,
-`_name` and `_type` end texts, `_date` ends dates, and all others are numbers.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.functions.dates import slashed_date
-from wattledger.functions.numbers import number
-from wattledger.functions.text import UNKNOWN, code_or_unknown, parse_flag, trimmed
-from wattledger.functions.units import THOUSANDS_TO_DOLLARS
+from wattledger.functions.numbers import is_close, number
+from wattledger.functions.text import code_or_unknown, parse_flag, trimmed
+from wattledger.functions.units import DOLLARS, THOUSAND_DOLLARS
+from wattledger.jobs import Source, job, saved, step
 from wattledger.operators.cleaning import ConvertUnits
 from wattledger.operators.dedupe import top_per_key
 from wattledger.operators.joins import stack
@@ -22,112 +21,142 @@ from wattledger.operators.reshape import unpivot_classes
 from wattledger.operators.rules import decode_code_list
 from wattledger.plans import PLACEHOLDER_UTILITIES
 from wattledger.plans.utilities.sales import UTILITY_STATE_YEAR
+from wattledger.scratch import materialize
+from wattledger.sources.raw import CUSTOMER_CLASSES, columns_of
 
-BY_CUSTOMER = {"customer_class": ("residential", "commercial", "industrial", "transportation", "other")}
-BY_TECHNOLOGY = {"technology": ("pv", "wind", "storage", "cogeneration", "other")}
-BY_STANDARD = {"standard": ("ieee", "other")}
-BY_REVENUE = {"revenue_class": ("retail", "unbundled", "delivery", "resale", "adjustments", "transmission", "other")}
+REPORT = [*UTILITY_STATE_YEAR, "authority_code"]
+BY_CUSTOMER = {"customer_class": CUSTOMER_CLASSES}
+BY_TECHNOLOGY = {"technology": ("pv", "wind", "other")}
+SAVINGS = ("mwh", "peak_mw", "incentives_k", "other_cost_k")
+
+FLAGS = ("short_form", "auto_recorded", "time_of_use", "real_time", "critical_peak")
+COMPANIES = ("merge_company", "new_parent")
+IN_THOUSANDS = ("revenue_k", "incentives_k", "other_cost_k")
+NUMBERS = tuple(
+    """customers mwh peak_mw capacity_mw smart_meters remote_meters standard_meters water_heaters outage_minutes
+    outages summer_peak_mw generated_mwh purchased_mwh lost_mwh circuits optimized_circuits""".split()
+)
 
 
 @dataclass(frozen=True)
-class ProgramSheet:
-    """The layout of a sheet.
+class Program:
+    """A table that is read from a `sheet`.
 
-    `codes` extend the key of utility, state and year. `measures` are repeated for every class of
-    each of the `classes`, outermost first, while `attributes` occur once.
+    `measures` are repeated for every class of each of the `classes`, outermost first, while
+    `attributes` occur once.
     """
 
-    codes: Sequence[str] = ()
+    sheet: str
     classes: Mapping[str, Sequence[str]] = field(default_factory=dict)
     measures: Sequence[str] = ()
     attributes: Sequence[str] = ()
 
-    @property
-    def key(self) -> list[str]:
-        return [*UTILITY_STATE_YEAR, *self.codes, *self.classes]
-
-
-PROGRAM_SHEETS = {
-    "advanced_metering": ProgramSheet(
-        ["authority_code"], BY_CUSTOMER, ["one_way_meters", "two_way_meters", "standard_meters", "two_way_mwh"]
-    ),
-    "demand_response": ProgramSheet(
-        ["authority_code"],
-        BY_CUSTOMER,
-        ["customers", "savings_mwh", "peak_savings_mw", "incentives_k", "other_costs_k"],
-        ["water_heaters"],
-    ),
-    "demand_side_management": ProgramSheet(
-        ["regions"],
-        BY_CUSTOMER,
-        ["efficiency_mwh", "efficiency_cost_k", "load_management_mw", "load_management_cost_k"],
-        ["has_price_programs", "has_time_programs", "is_verified"],
-    ),
-    "dynamic_pricing": ProgramSheet(
-        ["authority_code"], BY_CUSTOMER, ["customers", "has_time_of_use", "has_real_time", "has_peak_pricing"]
-    ),
-    "energy_efficiency": ProgramSheet(
-        ["authority_code"], BY_CUSTOMER, ["savings_mwh", "peak_savings_mw", "incentives_k", "other_costs_k"]
-    ),
-    "green_pricing": ProgramSheet([], BY_CUSTOMER, ["customers", "sales_mwh", "revenue_k", "certificate_revenue_k"]),
-    "net_metering": ProgramSheet(
-        ["authority_code"], BY_CUSTOMER | BY_TECHNOLOGY, ["capacity_mw", "customers", "sold_back_mwh"], ["current_type"]
-    ),
-    "non_net_metering": ProgramSheet(
-        ["authority_code"],
-        BY_CUSTOMER | BY_TECHNOLOGY,
-        ["capacity_mw"],
-        ["generators", "backup_mw", "utility_owned_mw"],
-    ),
-    "reliability": ProgramSheet(
-        [], BY_STANDARD, ["customers", "outage_minutes", "outages_per_customer"], ["is_recorded_automatically"]
+    def cells(self, depth: int) -> list[str]:
+        """Return the endings of the column names that follow the classes above `depth`."""
+        cells = list(self.measures)
+        for inner in reversed(list(self.classes.values())[depth:]):
+            cells = [f"{label}_{cell}" for label in inner for cell in cells]
+        return cells
+
+
+PROGRAMS = {
+    "metering": Program("metering", BY_CUSTOMER, ["smart_meters", "remote_meters", "standard_meters", "mwh"]),
+    "demand_response": Program("demand_response", BY_CUSTOMER, ["customers", *SAVINGS]),
+    "water_heaters": Program("demand_response", attributes=["water_heaters"]),
+    "efficiency": Program("efficiency", BY_CUSTOMER, SAVINGS),
+    "demand_management": Program("demand_management", BY_CUSTOMER, SAVINGS),
+    "dynamic_pricing": Program("dynamic_pricing", BY_CUSTOMER, ["customers", *FLAGS[2:]]),
+    "green_pricing": Program("green_pricing", BY_CUSTOMER, ["customers", "mwh", "revenue_k"]),
+    "net_metering": Program("net_metering", BY_CUSTOMER | BY_TECHNOLOGY, ["capacity_mw", "customers"]),
+    "non_net_metering": Program("non_net_metering", BY_CUSTOMER | BY_TECHNOLOGY, ["capacity_mw"]),
+    "reliability": Program(
+        "reliability", {"standard": ("industry", "own")}, ["customers", "outage_minutes", "outages"], ["auto_recorded"]
     ),
-    "operations": ProgramSheet(
-        ["regions"], attributes=["generation_mwh", "purchases_mwh", "retail_mwh", "resale_mwh", "losses_mwh", "peak_mw"]
+    "operations": Program(
+        "operations", attributes=["observed", "summer_peak_mw", "generated_mwh", "purchased_mwh", "lost_mwh"]
     ),
-    "operating_revenue": ProgramSheet(["regions"], BY_REVENUE, ["revenue_k"]),
-    "distribution_systems": ProgramSheet(attributes=["circuits", "voltage_optimized_circuits"]),
-    "mergers": ProgramSheet(attributes=["merger_date", "partner_name", "new_parent_name"]),
+    "operating_revenue": Program("operations", {"revenue_class": ("retail", "resale", "wheeling")}, ["revenue_k"]),
+    "distribution": Program("distribution", attributes=["circuits", "optimized_circuits"]),
+    "mergers": Program("merger", attributes=["merge_date", *COMPANIES]),
 }
 
 
-def _typed(name: str, text: Column) -> Column:
-    if name.startswith(("has_", "is_")):
-        return parse_flag(text, no=["N"])
-    if name.endswith(("_name", "_type")):
-        return trimmed(text)
-    return slashed_date(text) if name.endswith("_date") else number(text)
-
+def _amount(text: str) -> Column:
+    """Read a number that may have commas between its thousands."""
+    is_grouped = F.col(text).rlike(r"^\s*[+-]?\d{1,3}(?:,\d{3})++(?:\.\d*)?\s*\z")
+    return number(F.when(is_grouped, F.replace(text, F.lit(","))).otherwise(F.col(text)))
 
-def clean_program_sheet(raw: DataFrame, sheet: ProgramSheet, rules: DataFrame) -> DataFrame:
-    """Give one typed row per real utility, key and class. Among repeats the lowest `row_id` wins.
 
-    Cells are text. Columns that a year's sheet does not have are null.
-    """
-    rows = raw.where(~F.col("utility_id").isin(*PLACEHOLDER_UTILITIES))
-    if "regions" in sheet.codes:
-        rows = decode_code_list(rows, rules, "region", "regions", "_regions")
-        rows = rows.withColumn("regions", F.coalesce(F.array_join("_regions", "_"), F.lit(UNKNOWN)))
-    rows = rows.withColumns({column: code_or_unknown(column) for column in ("state", *sheet.codes)})
-    rows = top_per_key(rows, [*UTILITY_STATE_YEAR, *sheet.codes], "row_id")
-
-    dimensions = list(sheet.classes.items())
-    for depth, (name, classes) in enumerate(dimensions):
-        cells = list(sheet.measures)
-        for _, inner in reversed(dimensions[depth + 1 :]):
-            cells = [f"{label}_{cell}" for label in inner for cell in cells]
-        rows = unpivot_classes(rows, name, classes, cells)
-
-    present = set(rows.columns)
-    values = [*sheet.measures, *sheet.attributes]
-    texts = {name: (F.col(name) if name in present else F.lit(None)).cast("string") for name in values}
-    typed = rows.select(*sheet.key, *(_typed(name, text).alias(name) for name, text in texts.items()))
-    return typed.transform(ConvertUnits([name for name in values if name.endswith("_k")], THOUSANDS_TO_DOLLARS))
-
-
-def clean_program_sheets(raw: Mapping[str, DataFrame], rules: DataFrame) -> DataFrame:
-    """Clean several of the `PROGRAM_SHEETS`, given by name, and stack them under `program`."""
-    return stack(
-        clean_program_sheet(rows, PROGRAM_SHEETS[name], rules).select(F.lit(name).alias("program"), "*")
-        for name, rows in raw.items()
+@step
+def program_reports(spark: SparkSession, source: Source) -> DataFrame:
+    """Keep each real utility's first report of a sheet, or of each merger, and decode its `regions`."""
+    rows = source.read(spark, "program_sheets").where(~F.col("utility_id").isin(*PLACEHOLDER_UTILITIES))
+    rows = rows.withColumns(
+        {
+            **{column: code_or_unknown(column) for column in ("state", "authority_code")},
+            **{column: trimmed(column) for column in COMPANIES},
+            "merge_date": slashed_date("merge_date"),
+        }
     )
+    merger = F.expr("IF(sheet = 'merger', struct(merge_date, merge_company), NULL)")
+    first = top_per_key(rows, ["sheet", *REPORT, merger], "row_id")
+    decoded = decode_code_list(first, source.rules(spark), "region", "region_codes", "regions")
+    return decoded.withColumn("regions", F.array_join("regions", "_"))
+
+
+def _by_class(reports: DataFrame, program: Program) -> DataFrame:
+    rows = reports.where(F.col("sheet") == program.sheet)
+    rows = rows.select(*REPORT, "regions", "short_form", *program.attributes, *program.cells(0))
+    for depth, (name, classes) in enumerate(program.classes.items(), start=1):
+        rows = unpivot_classes(rows, name, classes, program.cells(depth))
+    return rows
+
+
+def _wrong_totals(reports: DataFrame) -> DataFrame:
+    """List the reported totals that are not the sum of their classes."""
+    totals = [
+        f"""IF(sheet = '{program.sheet}', struct('{name}' AS program, '{cell}' AS measure, total_{cell} AS total,
+            array({", ".join(f"{label}_{cell}" for label in next(iter(program.classes.values())))}) AS parts), NULL)"""
+        for name, program in PROGRAMS.items()
+        for cell in program.cells(1)
+        if f"total_{cell}" in reports.columns and cell not in FLAGS
+    ]
+    cells = reports.selectExpr(*REPORT, f"inline(array_compact(array({', '.join(totals)})))")
+    parts = cells.withColumn("part", F.explode("parts")).groupBy("program", *REPORT, "measure")
+    compared = parts.agg(F.max(_amount("total")).alias("reported"), F.sum(_amount("part")).alias("computed"))
+    return compared.where(~is_close("computed", "reported"))
+
+
+def _program_tables(spark: SparkSession, source: Source, stacked: DataFrame) -> dict[str, DataFrame]:
+    def table(name: str, program: Program) -> DataFrame:
+        values = [f"{value[:-1]}usd" if value in IN_THOUSANDS else value for value in program.measures]
+        own = [*REPORT, "regions", "short_form", *program.classes, *values, *program.attributes]
+        return stacked.where(F.col("program") == name).select(*own)
+
+    tables = {f"program_{name}": table(name, program) for name, program in PROGRAMS.items()}
+    return {**tables, "wrong_program_totals": _wrong_totals(program_reports(spark, source))}
+
+
+@job(
+    f"""program string, utility_id bigint, state string, report_year int, authority_code string, regions string,
+    customer_class string, technology string, standard string, revenue_class string, {columns_of("double", NUMBERS)},
+    revenue_usd double, incentives_usd double, other_cost_usd double, {columns_of("boolean", FLAGS)}, observed boolean,
+    merge_date date, {columns_of("string", COMPANIES)}""",
+    also_stores=_program_tables,
+)
+def load_survey_program_tables(spark: SparkSession, source: Source) -> DataFrame:
+    """Reshape the other survey sheets to one typed row for each program, utility, year and class, in dollars.
+
+    A column that a program does not have is null on its rows, and totals are left to be summed. Given
+    a `warehouse`, each program is also stored as a table of its own, beside the totals that are wrong.
+    """
+    reports = saved(spark, source, program_reports)
+    rows = stack(_by_class(reports, program).withColumn("program", F.lit(name)) for name, program in PROGRAMS.items())
+    typed = {
+        **{column: _amount(column) for column in NUMBERS + IN_THOUSANDS},
+        **{column: parse_flag(column, no=["N"]) for column in FLAGS},
+        "observed": parse_flag("observed", yes=["O"], no=["I"]),
+    }
+    # Storing the cells has the readers compiled once, rather than once for each program.
+    cells = materialize(rows, "program_cells")
+    return cells.withColumns(typed).transform(ConvertUnits(IN_THOUSANDS, THOUSAND_DOLLARS, DOLLARS))

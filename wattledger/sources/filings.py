@@ -6,7 +6,8 @@ filings with the standard library; choosing, typing and deduplicating stay in Sp
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from functools import partial
 from itertools import batched
 from xml.etree import ElementTree
 from xml.parsers import expat
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from wattledger.functions.dates import iso_date
 from wattledger.functions.text import trimmed
 from wattledger.operators.dedupe import top_per_key
+from wattledger.scratch import materialize
 
 FILING_KEY = ["filer_id", "report_year"]
 # The axes that a context's members can lie on, and the column that each one fills.
@@ -28,11 +30,12 @@ AXIS_COLUMNS = {
     "commercial_rate": "commercial_rate",
     "industrial_rate": "industrial_rate",
 }
+# Stands, among such axes, for every axis that is not listed.
+ANY_OTHER_AXIS = "*"
 FACTS_PER_BATCH = 50_000
 CHARACTERS_PER_FEED = 65_536
 
 _FILING_COLUMNS = [*FILING_KEY, "file_id"]
-_TEXT_COLUMNS = ["concept", "start_date", "end_date", *AXIS_COLUMNS.values(), "value"]
 
 
 def _xml_problem(content: str | None) -> str | None:
@@ -59,14 +62,15 @@ def _local_name(element: ElementTree.Element) -> str:
     return element.tag.rpartition("}")[2]
 
 
-def _context_values(context: ElementTree.Element) -> tuple:
+def _context_values(context: ElementTree.Element, axes: Mapping[str, str]) -> tuple:
     dates, members = {}, {}
     for element in context.iter():
         if _local_name(element) == "member":
-            members.setdefault(element.get("axis"), "".join(element.itertext()))
+            axis = element.get("axis")
+            members.setdefault(axis if axis in axes else ANY_OTHER_AXIS, "".join(element.itertext()))
         else:
             dates.setdefault(_local_name(element), element.text)
-    return dates.get("startDate"), dates.get("endDate", dates.get("instant")), *map(members.get, AXIS_COLUMNS)
+    return dates.get("startDate"), dates.get("endDate", dates.get("instant")), *map(members.get, axes)
 
 
 def _top_elements(content: str) -> Iterator[ElementTree.Element]:
@@ -83,24 +87,25 @@ def _top_elements(content: str) -> Iterator[ElementTree.Element]:
     yield from document[0]
 
 
-def _facts(content: str) -> Iterator[tuple]:
+def _facts(content: str, axes: Mapping[str, str]) -> Iterator[tuple]:
     contexts, waiting = {}, defaultdict(list)
     for element in _top_elements(content):
         name, context = _local_name(element), element.get("contextRef")
         if name == "context" and "id" in element.attrib:
             context = element.get("id")
-            contexts.setdefault(context, _context_values(element))
+            contexts.setdefault(context, _context_values(element, axes))
         elif context is not None:
             waiting[context].append((name, "".join(element.itertext())))
         if context in contexts:
             yield from ((concept, *contexts[context], value) for concept, value in waiting.pop(context, ()))
 
 
-def _parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for filings in batches:
-        facts = ((*filing, *fact) for *filing, content in filings.itertuples(index=False) for fact in _facts(content))
+def _parse(axes: Mapping[str, str], columns: list[str], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        filings = batch.itertuples(index=False)
+        facts = ((*filing, *fact) for *filing, content in filings for fact in _facts(content, axes))
         for rows in batched(facts, FACTS_PER_BATCH):
-            yield pd.DataFrame(rows, columns=_FILING_COLUMNS + _TEXT_COLUMNS)
+            yield pd.DataFrame(rows, columns=columns)
 
 
 def attributable_filings(files: DataFrame) -> DataFrame:
@@ -113,11 +118,22 @@ def latest_filings(filings: DataFrame) -> DataFrame:
     return top_per_key(filings, FILING_KEY, F.desc("published_at"), F.desc("file_id"))
 
 
-def read_filing_facts(filings: DataFrame) -> DataFrame:
+def latest_well_formed(filings: DataFrame) -> DataFrame:
+    """Keep the latest filing of each filer and year that is well-formed XML.
+
+    The choice is made on the filings' identities alone, so no document is shuffled to be ranked.
+    """
+    identities = filings.where(xml_problem("content").isNull()).select(*_FILING_COLUMNS, "published_at")
+    winners = materialize(latest_filings(identities).select("file_id"), "latest_filings")
+    return filings.join(winners, "file_id", "left_semi")
+
+
+def read_filing_facts(filings: DataFrame, axes: Mapping[str, str] = AXIS_COLUMNS) -> DataFrame:
     """Give the facts of well-formed filings with the period and members of their contexts; repeats stay."""
-    texts = ", ".join(f"{column} string" for column in _TEXT_COLUMNS)
+    texts = ["concept", "start_date", "end_date", *axes.values(), "value"]
     facts = filings.select(*_FILING_COLUMNS, "content").mapInPandas(
-        _parse, f"filer_id bigint, report_year int, file_id bigint, {texts}"
+        partial(_parse, axes, _FILING_COLUMNS + texts),
+        f"filer_id bigint, report_year int, file_id bigint, {', '.join(f'{column} string' for column in texts)}",
     )
     dates = {column: iso_date(trimmed(column)) for column in ("start_date", "end_date")}
     return facts.withColumns({**dates, "value": trimmed("value")})

@@ -15,6 +15,12 @@ PLANT_COSTS = ("capex_land", "capex_structures", "capex_equipment", "opex_fuel",
 FUEL_MEASURES = ("fuel_quantity", "fuel_heat_btu", "cost_per_unit", "cost_per_mmbtu")
 ACCOUNT_MEASURES = ("start_balance", "additions", "retirements", "end_balance", "amount")
 SCHEDULE_MEASURES = ("year_built", "capacity_mw", "net_kwh", *PLANT_COSTS, *FUEL_MEASURES, *ACCOUNT_MEASURES)
+DETAIL_TEXTS = ("row_text", "plant_kind", "construction_kind", "purchase_type", "tariff", "end_point", "structure")
+DETAIL_MEASURES = tuple(
+    """project_no year_built capacity_mw net_kwh pumping_kwh capex_total capex_per_kw opex_total opex_per_kwh
+    billing_mw purchased_mwh received_mwh delivered_mwh demand_charges energy_charges other_charges settlement
+    voltage_kv length_miles circuits in_service_usd future_usd leased_usd total_usd start_balance amount""".split()
+)
 
 
 def columns_of(data_type: str, names) -> str:
@@ -27,6 +33,14 @@ _MONTH_CELLS = columns_of("string", (f"{measure}_{month}" for measure in MONTHLY
 _SALES_CELLS = columns_of(
     "string", (f"{group}_{measure}" for group in (*CUSTOMER_CLASSES, "total") for measure in SALES_MEASURES)
 )
+_PROGRAM_FIELDS = """utility_name state authority_code region_codes short_form water_heaters auto_recorded observed
+    summer_peak_mw generated_mwh purchased_mwh lost_mwh circuits optimized_circuits merge_date merge_company new_parent
+    industry_customers industry_outage_minutes industry_outages own_customers own_outage_minutes own_outages
+    retail_revenue_k resale_revenue_k wheeling_revenue_k""".split()
+_PROGRAM_MEASURES = """smart_meters remote_meters standard_meters mwh customers peak_mw incentives_k other_cost_k
+    time_of_use real_time critical_peak revenue_k
+    pv_capacity_mw pv_customers wind_capacity_mw wind_customers other_capacity_mw other_customers""".split()
+_PROGRAM_CELLS = [f"{group}_{measure}" for group in (*CUSTOMER_CLASSES, "total") for measure in _PROGRAM_MEASURES]
 
 RAW_SCHEMAS = {
     "stack_hours": """
@@ -80,6 +94,15 @@ RAW_SCHEMAS = {
         county_fips string, state string, county_name string, population bigint, area_km2 double,
         timezone string, state_timezone string, geometry array<array<array<struct<x: double, y: double>>>>""",
     "code_rules": "rule_set string, raw_value string, clean_value string, label string, factor double",
+    "program_sheets": f"""
+        row_id bigint, sheet string, report_year int, utility_id bigint,
+        {columns_of("string", _PROGRAM_FIELDS + _PROGRAM_CELLS)}""",
+    "detail_rows": f"""
+        row_id bigint, schedule string, filer_id bigint, report_year int, report_period int, supplement int,
+        row_no int, {columns_of("string", DETAIL_TEXTS + DETAIL_MEASURES)}""",
+    "detail_filings": """
+        file_id bigint, path string, filer_id bigint, report_year int, published_at timestamp_ntz, content string""",
+    "detail_rules": "rule_set string, raw_value string, clean_value string, label string, factor double",
 }
 
 
