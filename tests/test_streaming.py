@@ -1,8 +1,10 @@
+import shutil
 from dataclasses import dataclass
 from datetime import datetime
 from types import ModuleType
 
 import numpy as np
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -59,7 +61,7 @@ def test_streamed_facts_equal_the_batch_extraction_and_a_second_run_adds_nothing
     for _ in range(2):
         filings.stream_filing_revisions(spark, rough, warehouse=warehouse)
     expected = extract_filing_facts(spark, rough, warehouse=warehouse)
-    assert_same_rows(warehouse.read(filings.CURRENT_FACTS.name).toArrow(), expected.toArrow())
+    assert_same_rows(warehouse.read(filings.CURRENT_FACTS.name).drop("bucket").toArrow(), expected.toArrow())
     quarantines = (
         warehouse.read(name).select("file_id") for name in (filings.MALFORMED_FILINGS.name, "quarantined_filings")
     )
@@ -73,3 +75,35 @@ def test_a_refiling_without_facts_withdraws_the_old_ones_for_good(frame, warehou
         file = (batch_id, "filing", "made-up", 1, 2021, datetime(2022, 1, day), content)
         filings.apply_filings(warehouse, frame(RAW_SCHEMAS["source_files"], [file]), batch_id)
         assert warehouse.read(filings.CURRENT_FACTS.name).count() == (batch_id == 0)
+
+
+@pytest.mark.parametrize("stream", STREAMS, ids=lambda stream: stream.name)
+def test_a_grown_raw_table_is_taken_up_and_most_files_are_left_alone(spark, medium, warehouse, tmp_path, stream):
+    job, raw = getattr(stream.module, stream.name), tmp_path / "raw" / f"{stream.raw_table}.parquet"
+    expected = expected_rows(open_duckdb(medium.folder), stream.name)
+    rows = pq.read_table(f"{medium.folder}/{raw.name}")
+    identity = rows.column_names[0]
+    is_late = pc.equal(rows[identity], (expected if identity in expected.column_names else rows)[identity][0])
+    raw.mkdir(parents=True)
+    shutil.copy(f"{medium.folder}/code_rules.parquet", raw.parent)
+
+    pq.write_table(rows.filter(pc.invert(is_late)), raw / "first.parquet")
+    job(spark, str(raw.parent), warehouse=warehouse)
+    before = set(warehouse.locations(stream.last_written))
+    pq.write_table(rows.filter(is_late), raw / "late.parquet")
+    assert_same_rows(job(spark, str(raw.parent), warehouse=warehouse).toArrow(), expected, job.table.key)
+    assert len(before - set(warehouse.locations(stream.last_written))) <= 1 < len(before) / 4
+
+
+def test_the_reading_log_is_compacted_and_a_repeated_batch_changes_nothing(frame, warehouse, monkeypatch):
+    monkeypatch.setattr(emissions, "BATCHES_PER_MONTH", 1)
+    reading = {"monitor_plant_id": 1, "stack_id": "1", "op_date": "01-01-2020"}
+    for batch_id, hour in [(0, 0), (1, 1), (1, 1), (2, 0)]:
+        batch = frame(
+            RAW_SCHEMAS["stack_hours"], [{**reading, "row_id": batch_id, "op_hour": hour, "co2_tons": 10.0**batch_id}]
+        )
+        emissions.apply_readings(warehouse, batch, batch_id)
+    assert rows_of(warehouse.read(emissions.DAILY_EMISSIONS.name).select("readings", "co2_tons")) == [(2, 110)]
+    assert len(warehouse.locations(emissions.READING_LOG.name)) == len(
+        warehouse.superseded(emissions.DAILY_EMISSIONS.name)
+    ) == 1

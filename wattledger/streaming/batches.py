@@ -4,11 +4,13 @@ import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.jobs import Source
+from wattledger.operators.joins import attach
 from wattledger.schema import TableSpec
+from wattledger.sources.folders import Folder
 from wattledger.sources.raw import RAW_SCHEMAS
 from wattledger.sources.warehouse import Partitions, Warehouse
 
@@ -24,15 +26,22 @@ class Inbox:
 
 
 def replay_table(warehouse: Warehouse, source: Source, table: str, arrival: str, where: str = "true") -> Inbox:
-    """Backfill from a raw table, by redelivering it as files that are taken up in a few batches."""
-    spark, name = warehouse.spark, f"replayed_{table}"
-    label = source.fingerprint(spark, [table])
-    if not warehouse.has(name, label):
-        rows = source.read(spark, table).where(where)
-        files = max(REPLAY_BATCHES, spark.sparkContext.defaultParallelism, len(rows.inputFiles()))
-        warehouse.replace(name, rows.repartitionByRange(files, arrival), label=label)
-    (folder,) = warehouse.locations(name)
-    return Inbox(folder, math.ceil(len(warehouse.read(name).inputFiles()) / REPLAY_BATCHES))
+    """Feed a stream from a raw table, by delivering the rows that are new to a standing inbox in the warehouse.
+
+    A row is new if its id, the table's first column, has not been delivered. New rows are taken up in a few batches.
+    """
+    spark = warehouse.spark
+    inbox = Folder(spark, f"{warehouse.root}/replayed_{table}")
+    marker = f"_delivered_{source.fingerprint(spark, [table])}"
+    rows = source.read(spark, table).where(where)
+    files = max(REPLAY_BATCHES, spark.sparkContext.defaultParallelism, len(rows.inputFiles()))
+    if not inbox.find(marker):
+        if inbox.find_last("*.parquet"):
+            delivered = spark.read.schema(rows.schema).parquet(inbox.path).select(rows.columns[0]).distinct()
+            rows = attach(rows, delivered, delivered.columns, "left_anti")
+        rows.repartitionByRange(files, arrival).write.parquet(inbox.path, mode="append")
+        inbox.publish_text(marker, "")
+    return Inbox(inbox.path, math.ceil(files / REPLAY_BATCHES))
 
 
 def drain(warehouse: Warehouse, stream: str, inbox: Inbox, table: str, apply: Callable[[DataFrame, int], None]) -> None:
@@ -68,10 +77,25 @@ def touched_partitions(table: TableSpec, updates: DataFrame) -> Partitions:
     return updates.agg(*(F.collect_set(column).alias(column) for column in table.partition_by)).first().asDict()
 
 
+def bucket_of(warehouse: Warehouse, table: TableSpec, buckets: int, *keys: str) -> Column:
+    """Return the bucket of a row, after making sure that the table was not begun with another number of them."""
+    if warehouse.has(table.name) and not warehouse.has(table.name, str(buckets)):
+        raise ValueError(f"{table.name} is not kept in {buckets} buckets")
+    return F.pmod(F.hash(*keys), buckets)
+
+
 def merge_partitions(
-    warehouse: Warehouse, table: TableSpec, partitions: Partitions, merge: Callable[[DataFrame], DataFrame]
+    warehouse: Warehouse,
+    table: TableSpec,
+    partitions: Partitions,
+    merge: Callable[[DataFrame], DataFrame],
+    buckets: int | None = None,
 ) -> None:
-    """Replace some partitions by a function of their current rows, leaving the others unread."""
+    """Replace some partitions by a function of their current rows, leaving the others unread.
+
+    What the previous merge replaced is deleted now, which has given its readers one batch's time.
+    """
     if all(partitions.values()):
+        warehouse.expire(table.name)
         merged = merge(stored_or_empty(warehouse, table, partitions))
-        warehouse.replace(table, merged.select(*table.schema.names), partitions=partitions)
+        warehouse.replace(table, merged.select(*table.schema.names), partitions=partitions, label=str(buckets or ""))

@@ -1,5 +1,7 @@
 """Daily emission totals by plant, kept current from a stream of hourly readings."""
 
+from collections import Counter
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,28 +24,45 @@ _AMOUNTS = columns_of("double", ("heat_mmbtu", *POLLUTANTS))
 _DAILY_COLUMNS = f"""monitor_plant_id bigint, op_date date, stacks bigint, readings bigint, operating_hours double,
     {_AMOUNTS}, last_received timestamp_ntz"""
 
+# A month of the log is folded into one batch, under this id, once it lies in more than this many.
+COMPACTED_BATCH = -1
+BATCHES_PER_MONTH = 8
+
 READING_LOG = TableSpec(
     "streamed_readings",
     f"""monitor_plant_id bigint, op_date date, stack_id string, op_hour int, row_id bigint, op_time double,
-    {_AMOUNTS}, received_at timestamp_ntz, batch_id bigint, quarter date""",
-    partition_by=["batch_id", "quarter"],
+    {_AMOUNTS}, received_at timestamp_ntz, batch_id bigint, month date""",
+    partition_by=["batch_id", "month"],
 )
 INVALID_READINGS = TableSpec(
     "quarantined_streamed_readings",
     f"{RAW_SCHEMAS['stack_hours']}, reason string, batch_id bigint",
     partition_by=["batch_id"],
 )
-DAILY_EMISSIONS = TableSpec("daily_emissions", f"{_DAILY_COLUMNS}, quarter date", partition_by=["quarter"])
+DAILY_EMISSIONS = TableSpec("daily_emissions", f"{_DAILY_COLUMNS}, month date", partition_by=["month"])
+
+
+def _latest_revisions(readings: DataFrame) -> DataFrame:
+    return top_per_key(readings, ["op_date", "op_hour", "monitor_plant_id", "stack_id"], F.desc("row_id"))
+
+
+def compact_log(warehouse: Warehouse) -> None:
+    """Reduce each month that many batches have added to to its latest revisions."""
+    batches = Counter(path.rpartition("month=")[2] for path in warehouse.locations(READING_LOG.name))
+    scattered = {"month": [date.fromisoformat(month) for month, count in batches.items() if count > BATCHES_PER_MONTH]}
+    batch_id = F.lit(COMPACTED_BATCH).cast("bigint")
+    merge_partitions(
+        warehouse, READING_LOG, scattered, lambda log: _latest_revisions(log).withColumn("batch_id", batch_id)
+    )
 
 
 def daily_totals(readings: DataFrame) -> DataFrame:
     """Total the latest revision of each hour by plant and day."""
-    latest = top_per_key(readings, ["op_date", "op_hour", "monitor_plant_id", "stack_id"], F.desc("row_id"))
-    by_stack = latest.groupBy(*PLANT_DAY, "quarter", "stack_id").agg(
+    by_stack = _latest_revisions(readings).groupBy(*PLANT_DAY, "month", "stack_id").agg(
         *named(readings="count(*)", operating_hours="sum(op_time)", last_received="max(received_at)"),
         *sums("heat_mmbtu", *POLLUTANTS),
     )
-    return by_stack.groupBy(*PLANT_DAY, "quarter").agg(
+    return by_stack.groupBy(*PLANT_DAY, "month").agg(
         *named(stacks="count(*)", last_received="max(last_received)"),
         *sums("readings", "operating_hours", "heat_mmbtu", *POLLUTANTS),
     )
@@ -52,24 +71,25 @@ def daily_totals(readings: DataFrame) -> DataFrame:
 def apply_readings(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
     """Log a batch and upsert the totals of the plant-days that it touches.
 
-    The log is only ever added to, so a late reading costs a scan of its own quarter but no rewrite.
+    A late reading costs a scan of its own month of the log, which is rewritten only now and then.
     """
     parsed = parse_readings(batch)
-    dated = parsed.withColumns({"op_date": F.col("day"), "quarter": F.trunc("day", "quarter")})
+    dated = parsed.withColumns({"op_date": F.col("day"), "month": F.trunc("day", "month")})
     logged, _ = side_by_side(
         warehouse.spark,
         partial(log_batch, warehouse, READING_LOG, dated.where("reason IS NULL"), batch_id),
         partial(log_batch, warehouse, INVALID_READINGS, parsed.where("reason IS NOT NULL"), batch_id),
     )
-    first_day, last_day, quarters = logged.agg(F.min("op_date"), F.max("op_date"), F.collect_set("quarter")).first()
+    first_day, last_day, months = logged.agg(F.min("op_date"), F.max("op_date"), F.collect_set("month")).first()
 
     def upsert(stored: DataFrame) -> DataFrame:
-        history = warehouse.read(READING_LOG.name, {"quarter": quarters})
+        history = warehouse.read(READING_LOG.name, {"month": months})
         changed = keep_matching(history.where(F.col("op_date").between(first_day, last_day)), logged, PLANT_DAY)
         versions = stack([daily_totals(changed).withColumn("is_new", F.lit(True)), stored])
         return top_per_key(versions, PLANT_DAY, F.desc("is_new"))
 
-    merge_partitions(warehouse, DAILY_EMISSIONS, {"quarter": quarters}, upsert)
+    merge_partitions(warehouse, DAILY_EMISSIONS, {"month": months}, upsert)
+    compact_log(warehouse)
 
 
 @job(_DAILY_COLUMNS, key=PLANT_DAY)

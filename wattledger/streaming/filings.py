@@ -14,6 +14,7 @@ from wattledger.sources.filings import FILING_KEY, attributable_filings, latest_
 from wattledger.sources.warehouse import Warehouse
 from wattledger.streaming.batches import (
     Inbox,
+    bucket_of,
     drain,
     log_batch,
     merge_partitions,
@@ -23,44 +24,55 @@ from wattledger.streaming.batches import (
 )
 
 _FILING_COLUMNS = "filer_id bigint, report_year int, file_id bigint, published_at timestamp_ntz"
+# A refiling rewrites only its filer's bucket of one year. Choose more buckets for more filers.
+BUCKETS = 16
+_PARTITIONS = ["report_year", "bucket"]
 # Kept apart from the facts, because a filing without any must still hold off older ones.
-FILINGS_IN_FORCE = TableSpec("filings_in_force", _FILING_COLUMNS, partition_by=["report_year"])
-CURRENT_FACTS = TableSpec("current_filing_facts", extract_filing_facts.table.columns, partition_by=["report_year"])
+FILINGS_IN_FORCE = TableSpec("filings_in_force", f"{_FILING_COLUMNS}, bucket int", partition_by=_PARTITIONS)
+CURRENT_FACTS = TableSpec(
+    "current_filing_facts", f"{extract_filing_facts.table.columns}, bucket int", partition_by=_PARTITIONS
+)
 MALFORMED_FILINGS = TableSpec(
     "quarantined_streamed_filings", f"{_FILING_COLUMNS}, problem string, batch_id bigint", partition_by=["batch_id"]
 )
 
 
-def apply_filings(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
+def apply_filings(warehouse: Warehouse, batch: DataFrame, batch_id: int, buckets: int = BUCKETS) -> None:
     """Replace all facts of each filer and year for which the batch has a later well-formed filing."""
-    identity = FILINGS_IN_FORCE.schema.names
+    identity, bucket = FILINGS_IN_FORCE.schema.names[:-1], bucket_of(warehouse, CURRENT_FACTS, buckets, "filer_id")
     filings = attributable_filings(batch)
     checked = materialize(filings.select(*identity, xml_problem("content").alias("problem")), "checked_filings")
     log_batch(warehouse, MALFORMED_FILINGS, checked.where("problem IS NOT NULL"), batch_id)
 
-    arrivals = checked.where("problem IS NULL").select(*identity)
-    years = touched_partitions(FILINGS_IN_FORCE, arrivals)
-    in_force = stored_or_empty(warehouse, FILINGS_IN_FORCE, years)
+    arrivals = checked.where("problem IS NULL").select(*identity).withColumn("bucket", bucket)
+    touched = touched_partitions(FILINGS_IN_FORCE, arrivals)
+    in_force = stored_or_empty(warehouse, FILINGS_IN_FORCE, touched)
     latest = latest_filings(stack([in_force, arrivals]))
     winners = latest.join(in_force, "file_id", "left_anti")
     facts = read_filing_facts(latest_filings(filings.join(winners, "file_id", "left_semi"))).distinct()
 
     def with_new_facts(stored: DataFrame) -> DataFrame:
-        return stack([attach(stored, winners, FILING_KEY, "left_anti"), facts])
+        return stack([attach(stored, winners, FILING_KEY, "left_anti"), facts.withColumn("bucket", bucket)])
 
     # Facts go first: if the job stops in between, the repeated batch finds the same winners again.
-    merge_partitions(warehouse, CURRENT_FACTS, years, with_new_facts)
-    merge_partitions(warehouse, FILINGS_IN_FORCE, years, lambda _: latest)
+    merge_partitions(warehouse, CURRENT_FACTS, touched, with_new_facts, buckets)
+    merge_partitions(warehouse, FILINGS_IN_FORCE, touched, lambda _: latest, buckets)
 
 
 @job(f"{_FILING_COLUMNS}, facts bigint, instant_facts bigint, concepts bigint", key=FILING_KEY)
 def stream_filing_revisions(
-    spark: SparkSession, source: Source, *, warehouse: Warehouse | str | None = None, inbox: Inbox | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    warehouse: Warehouse | str | None = None,
+    inbox: Inbox | None = None,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Bring the stored facts up to date with `inbox`, or a replay of the raw files, and count them by filing."""
     warehouse = Warehouse.of(spark, warehouse)
     inbox = inbox or replay_table(warehouse, source, "source_files", "file_id", where="kind = 'filing'")
-    drain(warehouse, "stream_filing_revisions", inbox, "source_files", partial(apply_filings, warehouse))
+    apply = partial(apply_filings, warehouse, buckets=buckets)
+    drain(warehouse, "stream_filing_revisions", inbox, "source_files", apply)
     counts = stored_or_empty(warehouse, CURRENT_FACTS).groupBy("file_id").agg(
         *named(facts="count(*)", instant_facts="count_if(start_date IS NULL)", concepts="count(DISTINCT concept)")
     )

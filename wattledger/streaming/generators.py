@@ -14,6 +14,7 @@ from wattledger.schema import TableSpec
 from wattledger.sources.warehouse import Warehouse
 from wattledger.streaming.batches import (
     Inbox,
+    bucket_of,
     drain,
     merge_partitions,
     replay_table,
@@ -24,28 +25,34 @@ from wattledger.streaming.batches import (
 _COLUMNS = """plant_id bigint, generator_id string, row_id bigint, report_year int, data_maturity string,
     published_at timestamp_ntz, utility_id bigint, status string, capacity_mw double"""
 INVENTORY = TableSpec("generator_inventory", f"{_COLUMNS}, bucket int", partition_by=["bucket"])
-# A small correction rewrites only its own buckets. Each bucket can have any number of files.
-BUCKETS = 8
+# A correction rewrites only the buckets of its own plants. Choose more buckets for a larger inventory.
+BUCKETS = 32
 
 
-def apply_releases(warehouse: Warehouse, rules: DataFrame, batch: DataFrame, _batch_id: int) -> None:
+def apply_releases(warehouse: Warehouse, rules: DataFrame, buckets: int, batch: DataFrame, _batch_id: int) -> None:
     """Merge a batch into the inventory. The best report wins whenever it arrives, so order is irrelevant."""
     reports = decode(generator_reports(batch), rules, "status", "status_code", status="label")
-    reports = reports.withColumn("bucket", F.pmod(F.hash(*GENERATOR), BUCKETS)).select(*INVENTORY.schema.names)
+    bucket = bucket_of(warehouse, INVENTORY, buckets, "plant_id")
+    reports = reports.withColumn("bucket", bucket).select(*INVENTORY.schema.names)
 
     def merge(stored: DataFrame) -> DataFrame:
         return top_per_key(stored.unionByName(reports), GENERATOR, F.desc("report_year"), *most_trusted_first())
 
-    merge_partitions(warehouse, INVENTORY, touched_partitions(INVENTORY, reports), merge)
+    merge_partitions(warehouse, INVENTORY, touched_partitions(INVENTORY, reports), merge, buckets)
 
 
 @job(_COLUMNS, key=GENERATOR)
 def stream_generator_upserts(
-    spark: SparkSession, source: Source, *, warehouse: Warehouse | str | None = None, inbox: Inbox | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    warehouse: Warehouse | str | None = None,
+    inbox: Inbox | None = None,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Bring the inventory up to date with the releases in `inbox`, or with a replay of the raw table."""
     warehouse = Warehouse.of(spark, warehouse)
     inbox = inbox or replay_table(warehouse, source, "generator_filings", "row_id")
-    apply = partial(apply_releases, warehouse, source.rules(spark))
+    apply = partial(apply_releases, warehouse, source.rules(spark), buckets)
     drain(warehouse, "stream_generator_upserts", inbox, "generator_filings", apply)
     return stored_or_empty(warehouse, INVENTORY)
