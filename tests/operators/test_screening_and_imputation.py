@@ -76,13 +76,31 @@ def test_series_learn_their_gaps_from_each_other(gappy_hours, method):
     assert error(10) < error(0) / 2
 
 
-def test_estimates_do_not_depend_on_row_order_and_cover_every_cohort(gappy_hours):
-    first, second = (
-        rows_of(impute_low_rank(hours, "k", "year", series_per_cohort=4).select("k", "hour", "estimate"))
-        for hours in (gappy_hours, gappy_hours.orderBy("truth").repartition(5))
+def test_the_fit_runs_until_it_stops_changing_and_says_when_it_did_not(gappy_hours):
+    def fitted(**options):
+        return impute_low_rank(gappy_hours, "k", "year", **options).orderBy("k", "hour").toPandas()
+
+    settled, tighter, stopped = fitted(), fitted(max_iterations=1000, tolerance=1e-10), fitted(max_iterations=3)
+    assert settled["converged"].all() and not stopped["converged"].any()
+    assert 3 < settled["iterations"].max() < tighter["iterations"].max()
+    assert np.allclose(settled["estimate"], tighter["estimate"], rtol=1e-5)
+
+
+@pytest.mark.parametrize("method", LOW_RANK_METHODS)
+def test_estimates_depend_neither_on_row_order_nor_on_how_many_series_share_a_task(frame, method):
+    chance = np.random.default_rng(2)
+    rows = [
+        (key, 1970, hour, hour, None if chance.random() < 0.1 else value * (1 + 0.1 * np.sin(hour / 17)))
+        for key in range(110)
+        for hour, value in enumerate(wave(chance, 24 * 8))
+    ]
+    hours = frame("k int, year int, hour bigint, local_hour bigint, value double", rows)
+    together, apart = (
+        impute_low_rank(given, "k", "year", method, 3, series_per_task=series).orderBy("k", "hour").toPandas()
+        for given, series in ((hours, 200), (hours.orderBy("value").repartition(5), 30))
     )
-    assert first == second and len(first) == gappy_hours.count()
-    assert all(estimate > 0 for *_, estimate in first)
+    assert len(apart) == len(rows) and (apart["estimate"] > 0).all()
+    assert np.allclose(together["estimate"], apart["estimate"], rtol=1e-9)
 
 
 def test_constant_series_and_blocks_without_values_are_filled(frame):

@@ -4,57 +4,90 @@ Series are folded into a tensor of series, day and local hour. Because they shar
 weather, it is close to one of low rank, and what that leaves unexplained carries over from hour to
 hour. The two ways of measuring rank are those of Chen et al., arXiv:2006.10436 and 2008.03194.
 
-Spark deals the series of each year into cohorts and each task completes one cohort's tensor, of a
-few megabytes, so the work grows in proportion to the number of series.
+Series learn from one another only through Gram matrices over days and hours, whose size is fixed and
+which add up over series. A year with few series is therefore completed within one task, and one with
+many by summing those matrices in Spark at each iteration. Both ways give the same estimates.
 """
 
+import math
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import partial
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.operators.joins import attach
+from wattledger.functions import named
+from wattledger.operators.joins import attach, over_all_cores, stack
+from wattledger.scratch import materialize, scratch_path
+from wattledger.sources.folders import Folder
 
-SERIES_PER_COHORT = 32
+SERIES_PER_TASK = 64
 DAYS_PER_BLOCK = 400
 # Zone changes can push a few of a year's hours over its edges; the margin keeps them in its block.
 BLOCK_MARGIN_DAYS = 16
-ITERATIONS = 6
+TOLERANCE = 1e-7
+MAX_ITERATIONS = 300
+# Singular values are lowered by this share of what noise of unit variance would give them.
+PENALTY = 0.5
 # Singular values that the truncated nuclear norm leaves as they are.
 UNPENALIZED_RANK = 2
 
+type _Change = Callable[[np.ndarray], np.ndarray]
+
 
-def _shrink(matrices: np.ndarray, strength: float, spared: int = 0) -> np.ndarray:
-    """Lower the singular values of each matrix by `strength` times what unit noise would give it."""
-    if matrices.shape[-2] > matrices.shape[-1]:
-        return _shrink(matrices.mT, strength, spared).mT
-    squares, directions = np.linalg.eigh(matrices @ matrices.mT)
-    threshold = strength * np.sqrt(matrices.shape[-2:]).sum()
+def _shrinker(grams: np.ndarray, columns: int, spared: int = 0) -> np.ndarray:
+    """Return the matrices that lower the singular values of those with these Gram matrices and so many columns."""
+    squares, directions = np.linalg.eigh(grams)
+    threshold = PENALTY * (math.sqrt(grams.shape[-1]) + math.sqrt(columns))
     kept = 1 - threshold / np.sqrt(np.maximum(squares, threshold**2))
     kept[..., kept.shape[-1] - spared :] = 1
-    return (directions * kept[..., None, :]) @ (directions.mT @ matrices)
+    return (directions * kept[..., None, :]) @ directions.mT
+
+
+def _day_gram(tensor: np.ndarray) -> np.ndarray:
+    return np.tensordot(tensor, tensor, ([0, 2], [0, 2]))
+
 
+class _TruncatedNuclear:
+    """Lower the rank of the tensor's unfoldings by day and by hour."""
 
-def _truncated_nuclear(tensor: np.ndarray, strength: float) -> np.ndarray:
-    """Average the low-rank approximations of the tensor's three unfoldings."""
-    total = np.zeros_like(tensor)
-    for axis, size in enumerate(tensor.shape):
-        turned = np.moveaxis(tensor, axis, 0)
-        shrunk = _shrink(turned.reshape(size, -1), strength, min(UNPENALIZED_RANK, size // 4))
-        total += np.moveaxis(shrunk.reshape(turned.shape), 0, axis)
-    return total / tensor.ndim
+    def __init__(self, first_day_gram: np.ndarray, series: int):
+        self.days, self.series = len(first_day_gram), series
 
+    def grams(self, tensor: np.ndarray) -> np.ndarray:
+        return np.append(_day_gram(tensor), np.tensordot(tensor, tensor, ([0, 1], [0, 1])))
 
-def _tubal(tensor: np.ndarray, strength: float) -> np.ndarray:
+    def approximation(self, grams: np.ndarray) -> _Change:
+        of_days, of_hours = np.split(grams, [self.days**2])
+        by_day = _shrinker(of_days.reshape(self.days, -1), 24 * self.series, min(UNPENALIZED_RANK, self.days // 4))
+        by_hour = _shrinker(of_hours.reshape(24, 24), self.days * self.series, UNPENALIZED_RANK)
+        return lambda tensor: by_day @ tensor @ by_hour
+
+
+class _Tubal:
     """Rotate the days onto their principal axes, and make each series-by-hour slice of low rank."""
-    by_day = np.moveaxis(tensor, 1, 0)
-    flat = by_day.reshape(len(by_day), -1)
-    rotation = np.linalg.eigh(flat @ flat.T).eigenvectors
-    slices = _shrink((rotation.T @ flat).reshape(by_day.shape), strength)
-    return np.moveaxis((rotation @ slices.reshape(flat.shape)).reshape(by_day.shape), 0, 1)
 
+    def __init__(self, first_day_gram: np.ndarray, series: int):
+        squares, directions = np.linalg.eigh(first_day_gram)
+        # Axes without any variance are arbitrary, so they are left out.
+        self.rotation, self.series = directions[:, squares > 1e-9 * squares.max()], series
+
+    def _slices(self, tensor: np.ndarray) -> np.ndarray:
+        return np.tensordot(self.rotation, tensor, (0, 1))
+
+    def grams(self, tensor: np.ndarray) -> np.ndarray:
+        slices = self._slices(tensor)
+        return (slices.mT @ slices).ravel()
 
-LOW_RANK_METHODS = {"tnn": _truncated_nuclear, "tubal": _tubal}
+    def approximation(self, grams: np.ndarray) -> _Change:
+        shrinkers = _shrinker(grams.reshape(-1, 24, 24), self.series)
+        return lambda tensor: np.tensordot(self.rotation, self._slices(tensor) @ shrinkers, 1).swapaxes(0, 1)
+
+
+LOW_RANK_METHODS = {"tnn": _TruncatedNuclear, "tubal": _Tubal}
 
 
 def _bridge(residuals: np.ndarray) -> np.ndarray:
@@ -76,35 +109,121 @@ def _bridge(residuals: np.ndarray) -> np.ndarray:
     return filled
 
 
-def _complete(observed: np.ndarray, method: str, iterations: int) -> np.ndarray:
-    """Alternate between fitting the low-rank part and bridging its residuals, easing the penalty."""
+def _given(observed: np.ndarray, fit: np.ndarray) -> np.ndarray:
+    """Complete a tensor with its low-rank part and the bridged residuals."""
+    return fit + _bridge((observed - fit).reshape(len(observed), -1)).reshape(observed.shape)
+
+
+def _refitted(state: np.ndarray, approximate: _Change, momentum: float) -> tuple[np.ndarray, float]:
+    """Advance the observed, the completed and the next trial tensor, and tell how far the last trial was off.
+
+    Each trial runs ahead of the completed tensor by Nesterov's momentum, which saves most iterations.
+    """
+    observed, before, trial = state
+    completed = _given(observed, approximate(trial))
+    ahead = completed + momentum * (completed - before)
+    return np.stack([observed, completed, ahead]), ((completed - trial) ** 2).sum()
+
+
+class _Cohort:
+    """Some series of a block, folded within a task. Each is standardized by its own values alone."""
+
+    def __init__(self, rows: pd.DataFrame, key: str):
+        self.rows = rows = rows.sort_values([key, "hour"], ignore_index=True)
+        series, (day, hour) = pd.factorize(rows[key])[0], np.divmod(rows["local_hour"].to_numpy(), 24)
+        self.cell = series, day - rows["_first_day"].to_numpy(), hour
 
-    def given(fit: np.ndarray) -> np.ndarray:
-        return fit + _bridge((observed - fit).reshape(len(observed), -1)).reshape(observed.shape)
+        # On a log scale series differ by a constant, and every estimate comes out positive.
+        logs = np.log(rows["value"].astype(float))
+        level = logs.groupby(series).transform("mean").fillna(rows["_level"])
+        self.profile = logs.groupby([series, hour]).transform("mean").fillna(level)
+        self.scale = (logs - self.profile).groupby(series).transform("std").fillna(0.0).clip(lower=1e-9)
+        standardized, known = ((logs - self.profile) / self.scale).to_numpy(), logs.notna().to_numpy()
 
-    completed = given(np.zeros_like(observed))
-    for strength in np.geomspace(1.0, 0.1, iterations):
-        completed = given(LOW_RANK_METHODS[method](completed, strength))
-    return completed
+        observed = np.full((series.max() + 1, rows["_days"][0], 24), np.nan)
+        observed[tuple(index[known] for index in self.cell)] = standardized[known]
+        completed = _given(observed, np.zeros_like(observed))
+        self.state = np.stack([observed, completed, completed])
 
+    def total(self, measure: _Change) -> np.ndarray:
+        return measure(self.state[-1])
 
-def _impute_cohort(rows: pd.DataFrame, key: str, method: str, iterations: int) -> pd.DataFrame:
-    rows = rows.sort_values([key, "hour"], ignore_index=True)
-    series, hour = pd.factorize(rows[key])[0], rows["local_hour"].to_numpy() % 24
-    day = rows["local_hour"].to_numpy() // 24
-    cell = series, day - day.min(), hour
+    def refit(self, approximate: _Change, momentum: float) -> float:
+        self.state, change = _refitted(self.state, approximate, momentum)
+        return change
 
-    # On a log scale series differ by a constant, and every estimate comes out positive.
-    logs = np.log(rows["value"].astype(float))
-    level = logs.groupby(series).transform("mean").fillna(rows["_level"])
-    profile = logs.groupby([series, hour]).transform("mean").fillna(level)
-    scale = (logs - profile).groupby(series).transform("std").fillna(0.0).clip(lower=1e-9)
-    standardized, known = ((logs - profile) / scale).to_numpy(), logs.notna().to_numpy()
+    def estimates(self, iterations: int, converged: bool) -> pd.DataFrame:
+        filled = self.rows["value"].fillna(np.exp(self.profile + self.scale * self.state[1][self.cell]))
+        return self.rows.assign(estimate=filled, iterations=iterations, converged=converged)
 
-    observed = np.full((series.max() + 1, cell[1].max() + 1, 24), np.nan)
-    observed[tuple(index[known] for index in cell)] = standardized[known]
-    estimates = np.exp(profile + scale * _complete(observed, method, iterations)[cell])
-    return rows.assign(estimate=rows["value"].fillna(estimates))
+
+class _StoredCohorts:
+    """All series of a large block, as a stored table with a cohort's tensors to a row. It acts like one `_Cohort`."""
+
+    COLUMNS = "_cohort bigint, state binary, change double"
+
+    def __init__(self, hours: DataFrame, key: str, days: int):
+        def fold(rows: pd.DataFrame) -> pd.DataFrame:
+            return pd.DataFrame([(rows["_cohort"].iloc[0], _Cohort(rows, key).state.tobytes(), 0.0)])
+
+        self.shape = (3, -1, days, 24)
+        self.tensors, self._folder = self._stored(hours.groupBy("_cohort").applyInPandas(fold, self.COLUMNS))
+
+    @staticmethod
+    def _stored(tensors: DataFrame) -> tuple[DataFrame, Folder]:
+        spark = tensors.sparkSession
+        folder = Folder(spark, scratch_path(spark, "cohort_tensors"))
+        tensors.write.parquet(folder.path)
+        return spark.read.schema(tensors.schema).parquet(folder.path), folder
+
+    def total(self, measure: _Change) -> np.ndarray:
+        shape = self.shape
+
+        def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            trials = (np.frombuffer(state).reshape(shape)[-1] for batch in batches for state in batch["state"])
+            if np.ndim(sums := sum(map(measure, trials))):
+                yield pd.DataFrame({"place": np.arange(sums.size), "part": sums.ravel()})
+
+        parts = self.tensors.select("state").mapInPandas(add, "place bigint, part double")
+        return parts.groupBy("place").sum("part").toArrow().sort_by("place").column(1).to_numpy()
+
+    def refit(self, approximate: _Change, momentum: float) -> float:
+        shape = self.shape
+
+        def advance(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for number, state, _ in (row for batch in batches for row in batch.itertuples(index=False)):
+                advanced, change = _refitted(np.frombuffer(state).reshape(shape), approximate, momentum)
+                yield pd.DataFrame([(number, advanced.tobytes(), change)])
+
+        outdated = self._folder
+        self.tensors, self._folder = self._stored(self.tensors.mapInPandas(advance, self.COLUMNS))
+        outdated.delete()
+        return self.tensors.agg(F.sum("change")).first()[0]
+
+
+@dataclass(frozen=True)
+class _Fitting:
+    method: str
+    tolerance: float
+    max_iterations: int
+
+    def run(self, tensors: "_Cohort | _StoredCohorts", series: int, days: int) -> tuple[int, bool]:
+        """Refit until the root mean square change is within the tolerance; tell how often, and whether it was."""
+        model = LOW_RANK_METHODS[self.method](tensors.total(_day_gram).reshape(days, days), series)
+        streak, change = 0, math.inf
+        for iteration in range(1, self.max_iterations + 1):
+            approximate = model.approximation(tensors.total(model.grams))
+            before, change = change, tensors.refit(approximate, streak / (streak + 3))
+            streak = streak + 1 if change < before else 0
+            if math.sqrt(change / (series * days * 24)) <= self.tolerance:
+                return iteration, True
+        return self.max_iterations, False
+
+
+def _unfolded(key: str, outcome: tuple[int, bool], rows: pd.DataFrame, tensors: pd.DataFrame) -> pd.DataFrame:
+    cohort = _Cohort(rows.drop(columns="_cohort"), key)
+    cohort.state = np.frombuffer(tensors["state"].iloc[0]).reshape(cohort.state.shape)
+    return cohort.estimates(*outcome)
 
 
 def impute_low_rank(
@@ -112,25 +231,43 @@ def impute_low_rank(
     key: str,
     year: str,
     method: str = "tubal",
-    iterations: int = ITERATIONS,
-    series_per_cohort: int = SERIES_PER_COHORT,
+    max_iterations: int = MAX_ITERATIONS,
+    tolerance: float = TOLERANCE,
+    series_per_task: int = SERIES_PER_TASK,
 ) -> DataFrame:
     """Add `estimate`: the positive `value` where there is one, and the model's estimate elsewhere.
 
     `hours` has one row for each `key` and `hour`, and a `local_hour` that counts hours of local time.
-    Each `year` learns only from its own values. Nothing is random, so repeated runs agree.
+    Each `year` learns from all of its own series and from no others. Its fit is iterated until it
+    changes by no more than `tolerance` standard deviations; `iterations` and `converged` report on
+    that. Nothing is random, so repeated runs agree. `hours` is read more than once.
     """
     if method not in LOW_RANK_METHODS:
         raise ValueError(f"The method is one of {list(LOW_RANK_METHODS)}, not {method!r}")
-    series = hours.groupBy(key, year).agg(F.expr("(ln(min(value)) + ln(max(value))) / 2 AS _level"))
-    cohorts = series.groupBy(year).agg(F.ceil(F.count("*") / series_per_cohort).alias("_cohorts"))
-    dealt = attach(series, cohorts, [year]).withColumn("_cohort", F.pmod(F.xxhash64(key), "_cohorts")).drop("_cohorts")
-    day_of_year = f"floor(local_hour / 24) - unix_date(make_date({year}, 1, 1))"
-    block = F.expr(f"floor(({day_of_year} + {BLOCK_MARGIN_DAYS}) / {DAYS_PER_BLOCK})")
-    placed = attach(hours, dealt, [key, year]).withColumn("_block", block)
-
-    def impute(rows: pd.DataFrame) -> pd.DataFrame:
-        return _impute_cohort(rows, key, method, iterations)
-
-    schema = placed.schema.toNullable().add("estimate", "double")
-    return placed.groupBy(year, "_cohort", "_block").applyInPandas(impute, schema).select(*hours.columns, "estimate")
+    fitting, block, day = _Fitting(method, tolerance, max_iterations), [year, "_block"], "floor(local_hour / 24)"
+    day_of_year = f"{day} - unix_date(make_date({year}, 1, 1))"
+    blocked = hours.withColumn("_block", F.expr(f"floor(({day_of_year} + {BLOCK_MARGIN_DAYS}) / {DAYS_PER_BLOCK})"))
+    extents = named(low="min(value)", high="max(value)", first=f"min({day})", last=f"max({day})")
+    series = materialize(blocked.groupBy(key, *block).agg(*extents), "imputed_series")
+    levels = series.groupBy(key, year).agg(*named(_level="(ln(min(low)) + ln(max(high))) / 2"))
+    sizes = named(_series="count(*)", _first_day="min(first)", _days="max(last) - min(first) + 1")
+    blocks = series.groupBy(*block).agg(*sizes)
+    placed = attach(attach(blocked, levels, [key, year]), blocks, block)
+    schema = f"{placed.schema.toNullable().toDDL()}, estimate double, iterations int, converged boolean"
+
+    def within_task(rows: pd.DataFrame) -> pd.DataFrame:
+        cohort = _Cohort(rows, key)
+        return cohort.estimates(*fitting.run(cohort, *cohort.state.shape[1:3]))
+
+    is_large = F.col("_series") > series_per_task
+    results = [over_all_cores(placed.where(~is_large), *block).groupBy(*block).applyInPandas(within_task, schema)]
+    # The calendar bounds the number of blocks.
+    for large in blocks.where(is_large).collect():
+        cohorts = math.ceil(large["_series"] / series_per_task)
+        rows = placed.where(F.col(year).eqNullSafe(large[year]) & F.col("_block").eqNullSafe(large["_block"]))
+        rows = rows.withColumn("_cohort", F.pmod(F.xxhash64(key), cohorts)).repartition(cohorts, "_cohort")
+        stored = _StoredCohorts(rows, key, large["_days"])
+        unfold = partial(_unfolded, key, fitting.run(stored, large["_series"], large["_days"]))
+        together = rows.groupBy("_cohort").cogroup(stored.tensors.groupBy("_cohort"))
+        results.append(together.applyInPandas(lambda rows, tensors: unfold(rows, tensors), schema))
+    return stack(results).select(*hours.columns, "estimate", "iterations", "converged")

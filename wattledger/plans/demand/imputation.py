@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattledger.functions import named
 from wattledger.functions.dates import hour_time
 from wattledger.jobs import Source, job, saved, step
 from wattledger.operators.imputation import impute_low_rank
@@ -35,19 +36,33 @@ def _usable_hours(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def sparse_year_report(spark: SparkSession, source: Source, _: DataFrame) -> dict[str, DataFrame]:
-    """List the respondent-years that have too little good data to be imputed."""
-    return {"sparse_demand_years": year_spans(spark, source).where("NOT is_usable").drop("first_hour", "last_hour")}
+@step
+def filled_hours(spark: SparkSession, source: Source, *, method: str = "tubal") -> DataFrame:
+    """Give each usable hour its estimate, and say how the fit behind it went."""
+    return impute_low_rank(_usable_hours(spark, source), "respondent_id", "report_year", method)
+
+
+def imputation_reports(
+    spark: SparkSession, source: Source, _: DataFrame, method: str = "tubal"
+) -> dict[str, DataFrame]:
+    """List the respondent-years that have too little good data to be imputed, and whether each year's fit converged."""
+    outcome = named(
+        respondents="count(DISTINCT respondent_id)", iterations="max(iterations)", converged="min(converged)"
+    )
+    return {
+        "sparse_demand_years": year_spans(spark, source).where("NOT is_usable").drop("first_hour", "last_hour"),
+        "imputation_fits": filled_hours(spark, source, method=method).groupBy("report_year").agg(*outcome),
+    }
 
 
 @job(
     "respondent_id bigint, utc_time timestamp_ntz, report_year int, demand_mwh double, is_imputed boolean",
     key=RESPONDENT_HOUR,
-    also_stores=sparse_year_report,
+    also_stores=imputation_reports,
 )
 def impute_hourly_demand(spark: SparkSession, source: Source, *, method: str = "tubal") -> DataFrame:
     """Fill missing and flagged hours from the daily patterns that the respondents of a year share."""
-    filled = impute_low_rank(_usable_hours(spark, source), "respondent_id", "report_year", method)
+    filled = saved(spark, source, filled_hours, method=method)
     return filled.withColumns(
         {"utc_time": hour_time("hour"), "demand_mwh": F.col("estimate"), "is_imputed": F.isnull("value")}
     )

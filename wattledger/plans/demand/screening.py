@@ -19,12 +19,13 @@ HOUR_COLUMNS = "respondent_id bigint, utc_time timestamp_ntz, report_year int, d
 # What a respondent-year needs in order to be imputed.
 LEAST_SPAN_HOURS = 100
 LEAST_GOOD_SHARE = 0.9
+HOURS_PER_BLOCK = 16_384
 
 
 @step
 def flagged_hours(spark: SparkSession, source: Source, *, through: str = "regions") -> DataFrame:
     """Screen all series up to a stage. Adds `hour`, the hour's number, and `clean_mwh`, the unflagged demand."""
-    series = load_hourly_demand(spark, source).select(
+    series = saved(spark, source, load_hourly_demand).select(
         *RESPONDENT_YEAR, "utc_offset", *named(hour=hour_number("utc_time"), value="demand_mwh")
     )
     screened = screen_series(series, "respondent_id", through).withColumnRenamed("value", "demand_mwh")
@@ -102,21 +103,32 @@ def demand_outages(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def coverage_of(hours: DataFrame) -> DataFrame:
-    """Measure, for each respondent-year of screened hours, the span of its good hours and the gaps in it."""
-    good_hour = F.expr("IF(clean_mwh IS NULL, NULL, hour)")
-    earlier = Window.partitionBy(*RESPONDENT_YEAR).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    gap = good_hour - F.max(good_hour).over(earlier) - 1
-    stepped = hours.select(*RESPONDENT_YEAR, *named(good_hour=good_hour, gap=gap))
-    years = stepped.groupBy(*RESPONDENT_YEAR).agg(
-        *named(
-            first_hour="min(good_hour)",
-            last_hour="max(good_hour)",
-            span_hours="coalesce(max(good_hour) - min(good_hour) + 1, 0)",
-            good_hours="count(good_hour)",
-            gaps="count_if(gap > 0)",
-            longest_gap="coalesce(max(gap), 0)",
+    """Measure, for each respondent-year of screened hours, the span of its good hours and the gaps in it.
+
+    One mistyped date can stretch a year over centuries, so gaps are found within blocks of bounded
+    length, and then between the blocks' one-row summaries.
+    """
+
+    def joined(stretches: DataFrame, *within: str) -> DataFrame:
+        in_order = Window.partitionBy(*RESPONDENT_YEAR, *within).orderBy("first_hour")
+        stepped = stretches.withColumn("gap", F.col("first_hour") - F.lag("last_hour").over(in_order) - 1)
+        return stepped.groupBy(*RESPONDENT_YEAR, *within).agg(
+            *named(
+                first_hour="min(first_hour)",
+                last_hour="max(last_hour)",
+                good_hours="sum(good_hours)",
+                gaps="sum(gaps) + count_if(gap > 0)",
+                longest_gap="greatest(max(longest_gap), max(gap))",
+            )
         )
+
+    good_hour = "IF(clean_mwh IS NULL, NULL, hour)"
+    single = named(first_hour=good_hour, last_hour=good_hour, good_hours="int(clean_mwh IS NOT NULL)")
+    stretches = hours.select(
+        *RESPONDENT_YEAR, *single, *named(gaps="0", longest_gap="0", block=f"hour DIV {HOURS_PER_BLOCK}")
     )
+    years = joined(joined(stretches, "block"))
+    years = years.withColumn("span_hours", F.expr("coalesce(last_hour - first_hour + 1, 0)"))
     is_usable = f"span_hours >= {LEAST_SPAN_HOURS} AND good_hours >= {LEAST_GOOD_SHARE}BD * span_hours"
     return years.withColumn("is_usable", F.expr(is_usable))
 

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from wattledger.functions import named
 from wattledger.functions.aggregates import sum_or_zero, sums
-from wattledger.jobs import Source, job, saved_together
+from wattledger.jobs import Source, job, saved, saved_together
 from wattledger.operators.joins import attach, with_group_values
 from wattledger.plans.demand.hourly import RESPONDENT_YEAR, load_hourly_demand
-from wattledger.plans.demand.imputation import impute_hourly_demand, sparse_year_report
+from wattledger.plans.demand.imputation import filled_hours, imputation_reports, impute_hourly_demand
 from wattledger.plans.territories.counties import respondent_counties
 from wattledger.plans.utilities.sales import load_retail_sales
 from wattledger.scratch import materialize
@@ -86,7 +86,7 @@ def apportion_state_demand(spark: SparkSession, source: Source, *, divide_shared
 
     A county served by several respondents counts fully for each or, with `divide_shared`, evenly.
     """
-    demand, counties = load_hourly_demand(spark, source), respondent_counties(spark, source)
+    demand, counties = saved(spark, source, load_hourly_demand), respondent_counties(spark, source)
     return apportion_demand(demand, counties, load_retail_sales(spark, source), divide_shared)
 
 
@@ -103,14 +103,14 @@ def estimate_state_demand(
     Given a `warehouse`, store the estimates, the respondent-years dropped, and a CSV export with
     hours written YYYYMMDDTHH.
     """
-    demand, counties = saved_together(spark, source, impute_hourly_demand, respondent_counties)
-    sales = load_retail_sales(spark, source)
+    _, counties = saved_together(spark, source, filled_hours, respondent_counties)
+    demand, sales = impute_hourly_demand(spark, source), load_retail_sales(spark, source)
     states = apportion_demand(demand, counties, sales, divide_shared, imputed_respondents="count_if(is_imputed)")
     if warehouse is None:
         return states
     warehouse = Warehouse.of(spark, warehouse)
     stored = warehouse.replace(estimate_state_demand.table, states)
-    warehouse.replace_all(sparse_year_report(spark, source, stored))
+    warehouse.replace_all(imputation_reports(spark, source, stored))
     export = stored.selectExpr(
         "state",
         "translate(left(string(utc_time), 13), ' -', 'T') AS utc_time",
