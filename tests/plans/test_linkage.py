@@ -5,11 +5,14 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
 from tests.comparing import rows_of, smallest_reachable
 from wattledger import DataCheckError, Source
 from wattledger.operators import similarity
-from wattledger.operators.matching import train_matcher
+from wattledger.operators.matching import SETTINGS_GRID, ModelSettings, train_matcher
 from wattledger.plans.filings.steam import FILED_PLANT_YEAR, FUELS, load_steam_plants, steam_fuel_shares
 from wattledger.plans.linkage.across_years import link_plants_across_years, score_plant_grouping, similar_steam_records
 from wattledger.plans.linkage.to_parts import (
@@ -144,3 +147,57 @@ def test_the_matcher_is_right_about_records_that_it_never_saw(spark, medium):
 def test_links_that_wander_between_parts_fail_the_consistency_check(spark, medium):
     with pytest.raises(DataCheckError, match="is_consistent"):
         score_link_consistency(spark, medium, links=candidate_scores(spark, medium), strict=True)
+
+
+def test_records_that_differ_only_in_amounts_are_searched_exactly(spark, made_up):
+    chance = np.random.default_rng(0)
+    plants = [
+        {
+            "record_id": f"{n:04d}",
+            "report_year": 2010 + n % 3,
+            "plant_name": f"mill{' 2' * (n % 7 == 0)}",
+            "filer_id": 1,
+        }
+        | {"capacity_mw": chance.uniform(0, 1000)}
+        for n in range(900)
+    ]
+    mixes = [
+        {"filer_id": 1, "report_year": 2010 + n, "plant_name": "mill", "coal_share": 1 - n / 9, "gas_share": 0.5}
+        for n in range(3)
+    ]
+    source = made_up(load_steam_plants=plants, steam_fuel_shares=mixes)
+    expected = all_pair_matches(with_fuel_shares(spark, source))
+    found = {row[:2]: row[2:] for row in similar_steam_records(spark, source).collect()}
+    assert found == {key: (match, pytest.approx(score, abs=1.1e-6)) for key, (match, score) in expected.items()}
+
+
+@pytest.fixture(scope="module")
+def noisy_pairs(frame):
+    """Made-up pairs, five to a record, of which the first is the match and scores higher on `a`."""
+    chance = np.random.default_rng(0)
+    rows = [(n // 5, n % 5 == 0, 3.0 * (n % 5 == 0) + chance.normal(), 10 * chance.normal(), 1.0) for n in range(1000)]
+    return frame("record int, is_match boolean, a double, b double, constant double", rows)
+
+
+@pytest.mark.parametrize("settings", [ModelSettings(0.02, l1_share=1.0), ModelSettings(1e-6, match_weight=3.0)])
+def test_the_matcher_finds_the_same_optimum_as_spark_ml(noisy_pairs, settings):
+    matcher = train_matcher(noisy_pairs, ["a", "b", "constant"], "is_match", "record", [settings])
+    examples = noisy_pairs.coalesce(1).selectExpr(
+        "*", "double(is_match) AS label", f"IF(is_match, {settings.match_weight}D, 1) AS w"
+    )
+    regression = LogisticRegression(
+        regParam=settings.penalty, elasticNetParam=settings.l1_share, weightCol="w", tol=1e-10
+    )
+    model = regression.fit(examples.withColumn("features", array_to_vector(F.array("a", "b"))))
+    expected = [model.intercept, *model.coefficients.toArray(), 0]
+    assert [matcher.intercept, *matcher.coefficients.values()] == pytest.approx(expected, rel=2e-3, abs=1e-5)
+    assert matcher.converged
+
+
+def test_cross_validation_passes_over_a_poor_first_setting_and_owns_up_when_it_cannot(noisy_pairs):
+    grid = [ModelSettings(100.0), *SETTINGS_GRID]
+    matcher = train_matcher(noisy_pairs, ["a", "b"], "is_match", "record", grid)
+    assert matcher.settings != grid[0] and 0.8 < matcher.held_out_f1 < 1
+    with pytest.warns(UserWarning, match="Too few"):
+        lone = train_matcher(noisy_pairs.where("record = 0"), ["a", "b"], "is_match", "record", grid)
+    assert (lone.settings, lone.held_out_f1) == (grid[0], None)

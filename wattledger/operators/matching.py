@@ -1,22 +1,27 @@
-"""Learning from labelled pairs which candidate pairs are matches."""
+"""Learning from labelled pairs which candidate pairs are matches.
 
-from collections.abc import Sequence
+Cross-validation needs about a hundred logistic regressions on the same pairs. They are fitted
+together by Newton's method: one pass sums the gradients and Hessians of all of them, whose size
+depends only on the number of features.
+"""
+
+import warnings
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattledger.functions import named
 from wattledger.operators.dedupe import top_per_key
-from wattledger.operators.joins import stack
-from wattledger.scratch import materialize, side_by_side
+from wattledger.scratch import materialize
 
 MATCH_THRESHOLD = 0.5
-# One record in this many is held out to choose the settings.
-HOLD_OUT_EVERY = 4
-PAIRS_PER_TASK = 500_000
+FOLDS = 5
+TOLERANCE = 1e-8
+MAX_PASSES = 100
 
 
 @dataclass(frozen=True)
@@ -28,16 +33,26 @@ class ModelSettings:
     l1_share: float = 0.0
 
 
-SETTINGS_GRID = tuple(ModelSettings(penalty, weight) for penalty in (1e-3, 1e-2) for weight in (3.0, 1.0))
+SETTINGS_GRID = tuple(
+    ModelSettings(penalty, weight, l1_share)
+    for penalty in (1e-2, 1e-3, 1e-4, 1e-5)
+    for l1_share in (0.0, 0.5, 1.0)
+    for weight in (1.0, 3.0)
+)
 
 
 @dataclass(frozen=True)
 class Matcher:
-    """A fitted logistic regression. It scores pairs as a plain column expression."""
+    """A fitted logistic regression. It scores pairs as a plain column expression.
+
+    `held_out_f1` is `None` if the labels were too few to compare settings, and the first was taken.
+    """
 
     settings: ModelSettings
     intercept: float
     coefficients: dict[str, float]
+    held_out_f1: float | None
+    converged: bool
 
     def probability(self) -> Column:
         terms = " + ".join(f"{weight!r}D * {feature}" for feature, weight in self.coefficients.items())
@@ -54,50 +69,120 @@ def match_quality(is_predicted: Column, is_match: Column) -> dict[str, Column]:
     }
 
 
-def _fit(pairs: DataFrame, features: Sequence[str], settings: ModelSettings) -> Matcher:
-    weighted = pairs.withColumn("weight", F.expr(f"IF(label = 1, {settings.match_weight}D, 1D)"))
-    model = LogisticRegression(
-        regParam=settings.penalty, elasticNetParam=settings.l1_share, weightCol="weight", tol=1e-5
-    ).fit(weighted)
-    # Rounding hides the last digits, which depend on the order in which tasks report back.
-    weights = [round(float(weight), 6) for weight in model.coefficients.toArray()]
-    return Matcher(settings, round(model.intercept, 6), dict(zip(features, weights)))
-
-
-def _held_out_f1(pairs: DataFrame, features: Sequence[str], settings: ModelSettings) -> float:
-    """Fit without the held-out records, and judge the most probable pair of each of those."""
-    trial = _fit(pairs.where("NOT held_out"), features, settings)
-    scored = pairs.where("held_out").withColumn("probability", trial.probability())
-    choices = top_per_key(scored, ["record"], F.desc("probability"), "label")
-    judged = stack([choices.where(F.col("probability") > MATCH_THRESHOLD), scored.selectExpr("label AS is_wanted")])
-    return judged.selectExpr("2 * coalesce(sum(label), 0) / (count(label) + sum(is_wanted))").first()[0]
+def _derivatives(examples: DataFrame, weights: np.ndarray, match_weights: np.ndarray, folds: np.ndarray) -> np.ndarray:
+    """Give each model's mean loss, gradient and Hessian, in one row, over the pairs outside its fold."""
+
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        totals = 0
+        for pairs in batches:
+            x, label = np.stack(pairs["x"]), pairs["label"].to_numpy()
+            counts = np.where(label == 1, match_weights[:, None], 1) * (pairs["fold"].to_numpy() != folds[:, None])
+            margins = weights @ x.T
+            softened = np.logaddexp(0, margins)
+            chances, outer = np.exp(margins - softened), (x[:, :, None] * x[:, None, :]).reshape(len(x), -1)
+            loss, gradient = (counts * (softened - label * margins)).sum(axis=1), (counts * (chances - label)) @ x
+            totals += np.column_stack([counts.sum(axis=1), loss, gradient, (counts * chances * (1 - chances)) @ outer])
+        if np.ndim(totals):
+            yield pd.DataFrame({"place": np.arange(totals.size), "part": totals.ravel()})
+
+    parts = examples.select("x", "label", "fold").mapInPandas(add, "place bigint, part double")
+    totals = parts.groupBy("place").sum("part").toArrow().sort_by("place").column(1).to_numpy()
+    totals = totals.reshape(len(weights), -1)
+    return totals[:, 1:] / totals[:, :1]
+
+
+def _newton_step(weights: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, l1: np.ndarray) -> np.ndarray:
+    """Minimize a quadratic model plus the L1 penalty, by the feature-sign search of Lee et al. (2006)."""
+    target, point, signs = hessian @ weights - gradient, weights.copy(), np.sign(weights)
+    for _ in range(MAX_PASSES):
+        free, goal = (signs != 0) | (l1 == 0), np.zeros_like(point)
+        goal[free] = np.linalg.solve(hessian[np.ix_(free, free)], (target - l1 * signs)[free])
+        if (crossing := np.flatnonzero((l1 > 0) & (goal * signs < 0))).size:
+            shares = point[crossing] / (point - goal)[crossing]
+            point += shares.min() * (goal - point)
+            point[crossing[shares.argmin()]] = signs[crossing[shares.argmin()]] = 0
+            continue
+        point, pull = goal, target - hessian @ goal
+        excess = np.where(free, 0, np.abs(pull) - l1)
+        if excess.max() <= TOLERANCE**1.5:
+            break
+        signs[excess.argmax()] = np.sign(pull[excess.argmax()])
+    return point - weights
+
+
+def _fit_all(examples: DataFrame, width: int, models: Sequence[tuple[ModelSettings, int]]) -> tuple[np.ndarray, bool]:
+    """Fit each pair of settings and left-out fold. A step that does not lower a model's objective is halved."""
+    penalized = np.arange(width) > 0
+    l1 = np.array([settings.penalty * settings.l1_share * penalized for settings, _ in models])
+    # A trace of L2 keeps the fit unique where features repeat one another.
+    l2 = np.array([settings.penalty * max(1 - settings.l1_share, 1e-4) * penalized for settings, _ in models])
+    match_weights, folds = np.array([(settings.match_weight, fold) for settings, fold in models]).T
+    weights, steps, lowest = np.zeros_like(l1), np.zeros_like(l1), np.full(len(models), np.inf)
+    for _ in range(MAX_PASSES):
+        tried = weights + steps
+        derivatives = _derivatives(examples, tried, match_weights, folds)
+        losses, gradients, hessians = np.split(derivatives, [1, 1 + width], axis=1)
+        objectives = losses[:, 0] + (l1 * np.abs(tried) + l2 * tried**2 / 2).sum(axis=1)
+        steps /= 2
+        for n in np.flatnonzero(objectives <= lowest + TOLERANCE**1.5):
+            curvature = hessians[n].reshape(width, width) + np.diag(l2[n] + TOLERANCE**1.5)
+            weights[n], lowest[n] = tried[n], objectives[n]
+            steps[n] = _newton_step(tried[n], gradients[n] + l2[n] * tried[n], curvature, l1[n])
+        if np.abs(steps).max() <= TOLERANCE**0.5:
+            # Newton's method squares its error, so this last step ends within the tolerance.
+            return weights + steps, True
+    return weights, False
+
+
+def _held_out_f1(examples: DataFrame, by_fold: dict[int, np.ndarray], matches: int) -> np.ndarray:
+    """Score each setting by F1, each record taking its most probable pair under the model that never saw it."""
+
+    def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for fold, pairs in (group for batch in batches for group in batch.groupby("fold") if group[0] in by_fold):
+            margins = (np.stack(pairs["x"]) @ by_fold[fold].T).round(6)
+            rows, settings = np.nonzero(margins > np.log(MATCH_THRESHOLD / (1 - MATCH_THRESHOLD)))
+            yield pairs[["record", "label"]].iloc[rows].assign(setting=settings, margin=margins[rows, settings])
+
+    columns = f"{examples.select('record', 'label').schema.toNullable().toDDL()}, setting int, margin double"
+    choices = top_per_key(examples.mapInPandas(predict, columns), ["record", "setting"], F.desc("margin"), "label")
+    scores = np.zeros(len(next(iter(by_fold.values()))))
+    for setting, hits, chosen in choices.groupBy("setting").agg(F.sum("label"), F.count("*")).collect():
+        scores[setting] = 2 * hits / (chosen + matches)
+    return scores
 
 
 def train_matcher(
     pairs: DataFrame, features: Sequence[str], is_match: str, record: str, grid: Sequence[ModelSettings] = SETTINGS_GRID
 ) -> Matcher | None:
-    """Fit a matcher to labelled pairs; `None` unless there are both matches and non-matches.
+    """Fit a matcher to all labelled pairs; `None` unless there are both matches and non-matches.
 
-    Every setting of the grid is fitted without the pairs of some records and judged on those by
-    F1, each record taking its most probable pair. The best is then fitted on all pairs.
+    Records are dealt into `FOLDS`, and the setting of the grid with the best held-out F1 is used, the
+    earliest on ties. A fold is left out only if the other folds still hold both kinds of pair. Features
+    are standardized for the fit, so that the penalty treats them alike.
     """
-    examples = pairs.selectExpr(
-        f"{record} AS record",
-        *features,
-        f"double({is_match}) AS label",
-        f"pmod(xxhash64({record}), {HOLD_OUT_EVERY}) = 0 AS held_out",
-    )
-    counts = {tuple(kind): rows for *kind, rows in examples.groupBy("held_out", "label").count().collect()}
-    if len({label for _, label in counts}) < 2:
+    roles = named(record=record, label=f"int({is_match})", fold=f"pmod(xxhash64({record}), {FOLDS})")
+    examples = materialize(pairs.select(*features, *roles), "training_pairs")
+    counts = np.zeros((FOLDS, 2), np.int64)
+    for fold, label, rows in examples.groupBy("fold", "label").count().collect():
+        counts[fold, label] = rows
+    if not counts.sum(axis=0).all():
         return None
-    # A fixed layout makes the optimizer add up the same numbers in the same order on every run.
-    tasks = sum(counts.values()) // PAIRS_PER_TASK + 1
-    laid_out = examples.repartition(tasks, "record").sortWithinPartitions(*examples.columns)
-    examples = materialize(laid_out, "training_pairs")
-    vectors = examples.withColumn("features", array_to_vector(F.array(*features)))
-    both_parts_have_both_labels = len(counts) == 4
-    if len(grid) == 1 or not both_parts_have_both_labels:
-        return _fit(vectors, features, grid[0])
-
-    scores = side_by_side(pairs.sparkSession, *(partial(_held_out_f1, vectors, features, choice) for choice in grid))
-    return _fit(vectors, features, grid[scores.index(max(scores))])
+    means, spreads = np.array(examples.agg(*(F.array(F.avg(name), F.stddev_pop(name)) for name in features)).first()).T
+    scales = np.divide(1, spreads, out=np.zeros_like(spreads), where=spreads > TOLERANCE)
+    standardized = ((F.col(name) - float(mean)) * float(scale) for name, mean, scale in zip(features, means, scales))
+    examples = examples.select("record", "label", "fold", F.array(F.lit(1.0), *standardized).alias("x"))
+
+    held_out = [fold for fold in range(FOLDS) if counts[fold].any() and (counts.sum(axis=0) > counts[fold]).all()]
+    models = [(settings, fold) for fold in (-1, *held_out) for settings in grid]
+    weights, converged = _fit_all(examples, 1 + len(features), models)
+    on_all_pairs, *by_fold = weights.reshape(-1, len(grid), 1 + len(features))
+    if held_out:
+        scores = _held_out_f1(examples, dict(zip(held_out, by_fold)), counts[held_out, 1].sum())
+        best, f1 = int(scores.argmax()), float(scores.max())
+    else:
+        warnings.warn("Too few labelled records to compare the matcher's settings; taking the first", stacklevel=2)
+        best, f1 = 0, None
+    # Rounding hides the last digits, which depend on the order in which tasks report back.
+    slopes = on_all_pairs[best, 1:] * scales
+    intercept = round(float(on_all_pairs[best, 0] - slopes @ means), 6)
+    return Matcher(grid[best], intercept, dict(zip(features, slopes.round(6).tolist())), f1, converged)

@@ -7,7 +7,8 @@ records. Profiles meet through locality-sensitive hashing; every reported simila
 
 Where many records look alike, hashing alone would still pair them all. The search then goes in
 passes, from the profiles that agree in most categories to those that agree in fewest, and each pass
-skips whatever provably cannot beat the matches already found.
+skips whatever provably cannot beat the matches already found. Records that differ only in their
+amounts are searched through ever finer cells, opening only those that can hold a better match.
 """
 
 import math
@@ -17,7 +18,9 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.functions import named
@@ -32,6 +35,9 @@ ROWS_PER_TILE = 1000
 ROUNDING = 1e-6
 # Once the average record shares some kind of bucket with this many, searching in passes repays its extra steps.
 CROWDED_BUCKET = 150
+# More variants of one profile and period than this are cut into cells, each amount into so many parts at a time.
+VARIANTS_PER_CELL = 16
+PARTS_PER_CUT = 4
 
 
 @dataclass(frozen=True)
@@ -83,15 +89,25 @@ def _name_vectors(records: DataFrame, layout: RecordLayout) -> DataFrame:
     )
 
 
-def _name_cosines(grams: pd.Series, weights: pd.Series, other_grams: pd.Series, other_weights: pd.Series) -> pd.Series:
-    def cosine(ours: np.ndarray, our_weights: np.ndarray, theirs: np.ndarray, their_weights: np.ndarray) -> float:
-        if ours is None or theirs is None:
-            return 0.0
-        places = theirs[:-1].searchsorted(ours)
-        shared = (our_weights * (theirs[places] == ours)) @ their_weights[places]
-        return shared / math.sqrt((our_weights @ our_weights) * (their_weights @ their_weights))
+def _name_cosines(grams: pa.Array, weights: pa.Array, other_grams: pa.Array, other_weights: pa.Array) -> pa.Array:
+    """Take the cosines of a whole batch of pairs of sparse vectors in one merge; 0 where either is absent."""
+    count = len(grams)
 
-    return pd.Series(list(map(cosine, grams, weights, other_grams, other_weights)), dtype="float64")
+    def flat(hashes: pa.Array, values: pa.Array) -> tuple[np.ndarray, ...]:
+        rows, hashes = pc.list_parent_indices(hashes).to_numpy(), hashes.flatten().to_numpy()
+        # The row above the leading bits of the hash gives one key that is sorted over the whole batch.
+        keys = (rows << (62 - count.bit_length())) + (hashes >> (2 + count.bit_length()))
+        return rows, keys, hashes, values.flatten().to_numpy()
+
+    (rows, keys, ours, our_weights), (other_rows, other_keys, theirs, their_weights) = (
+        flat(grams, weights),
+        flat(other_grams, other_weights),
+    )
+    places = other_keys.searchsorted(keys)
+    is_shared = (np.append(other_rows, -1)[places] == rows) & (np.append(theirs, 0)[places] == ours)
+    shared = np.bincount(rows[is_shared], our_weights[is_shared] * their_weights[places[is_shared]], count)
+    sizes = np.bincount(rows, our_weights**2, count) * np.bincount(other_rows, their_weights**2, count)
+    return pa.array(shared / np.sqrt(np.where(sizes > 0, sizes, 1)))
 
 
 def _min_hashes(count: int) -> Column:
@@ -148,6 +164,10 @@ def _plan_bands(layout: RecordLayout, threshold: float) -> Iterator[_Bands]:
                 yield _Bands(agreeing, float(lost), differing + 1, count)
 
 
+def _rounded(similarity: str) -> str:
+    return f"(rint(({similarity}) * 1e6) / 1e6)"
+
+
 class _Search:
     """The stored tables of one search. A variant stands for the records of one period with equal vectors."""
 
@@ -155,9 +175,11 @@ class _Search:
         self.layout, self.threshold = layout, threshold
         bands = list(_plan_bands(layout, threshold))
         size = sum((F.pow(amount, 2) for amount in layout.amounts), layout.own_size())
-        self.variants = records.groupBy("profile", "period", *layout.amounts).agg(
+        variants = records.groupBy("profile", "period", *layout.amounts).agg(
             *named(variant="min(record)", size=F.max(size))
         )
+        self.variants = materialize(with_group_values(variants, ["profile", "period"], peers="count(*)"), "variants")
+        self.levels = list(self._cut_into_cells(self.variants.where(F.col("peers") > VARIANTS_PER_CELL)))
         profiles = records.groupBy("profile", layout.name, *layout.categories).agg(
             *named(records="count(*)", has_one_period="min(period) = max(period)")
         )
@@ -204,33 +226,95 @@ class _Search:
     def _profile_pairs(self, candidates: DataFrame) -> DataFrame:
         """Give the candidates that can reach the threshold, both ways, with their dot product and `bound`."""
         layout = self.layout
-        described = self.profiles.select("profile", F.struct("grams", "weights", *layout.categories).alias("a"))
+        name = F.col(layout.name).alias("name")
+        traits = F.struct(name, F.isnull("grams").alias("is_unnamed"), *layout.categories)
+        described = self.profiles.select("profile", traits.alias("a"))
         pairs = (
             candidates.where("profile != other")
             .selectExpr("least(profile, other) AS profile", "greatest(profile, other) AS other")
             .distinct()
             .join(described, "profile")
             .join(described.toDF("other", "b"), "other")
+            .selectExpr("*", "least(a.name, b.name) AS name", "greatest(a.name, b.name) AS other_name")
         )
-        names = F.pandas_udf(_name_cosines, "double")("a.grams", "a.weights", "b.grams", "b.weights")
-        shared = names * layout.name_weight**2
+        # Many pairs of profiles have the same two names, and only distinct ones need their long vectors.
+        vectors = top_per_key(self.profiles, [layout.name], "profile").select(name, "grams", "weights")
+        names = attach(pairs.select("name", "other_name").distinct(), vectors, ["name"])
+        names = attach(names, vectors.toDF("other_name", "other_grams", "other_weights"), ["other_name"])
+        cosine = F.arrow_udf(_name_cosines, "double")("grams", "weights", "other_grams", "other_weights")
+        pairs = attach(pairs, names.select("name", "other_name", cosine.alias("cosine")), ["name", "other_name"])
+        shared = F.col("cosine") * layout.name_weight**2
         for category, weight in layout.categories.items():
             shared += F.expr(f"IF(a.{category} <=> b.{category}, {weight**2}D, 0D)")
-        bound = F.when(F.isnull("a.grams") | F.isnull("b.grams"), 1.0).otherwise(layout.best_cosine(shared))
+        bound = F.when(F.expr("a.is_unnamed OR b.is_unnamed"), 1.0).otherwise(layout.best_cosine(shared))
         scored = materialize(pairs.select("profile", "other", *named(shared=shared, bound=bound)), "profile_pairs")
         both_ways = "stack(2, profile, other, other, profile) AS (profile, other)"
         return scored.where(F.col("bound") >= self.threshold).selectExpr(both_ways, "shared", "bound")
 
+    def _cut_into_cells(self, variants: DataFrame) -> Iterator[DataFrame]:
+        """Yield, level by level, each `cell` with its `parent`, its first variant `b` and its angular `radius`.
+
+        The parts of a cell with few variants are those variants themselves.
+        """
+        amounts, width = self.layout.amounts, math.sqrt(self.layout.amounts_limit)
+        members, cell = variants.withColumn("cell", F.lit(0).cast("bigint")), ["profile", "period", "parent", "cell"]
+        extremes = {f"{side}_{amount}": f"{side}({amount})" for amount in amounts for side in ("min", "max")}
+        reach = " + ".join(
+            f"pow(greatest(max_{amount} - b.{amount}, b.{amount} - min_{amount}), 2)" for amount in amounts
+        )
+        while not members.isEmpty():
+            width /= PARTS_PER_CUT
+            corner = ", ".join(f"floor({amount} / {width}D)" for amount in amounts)
+            part = f"IF(peers > {VARIANTS_PER_CELL} AND {width > 1e-12}, xxhash64(cell, {corner}), xxhash64(variant))"
+            members = members.withColumns({"parent": F.col("cell"), "cell": F.expr(part)})
+            first = f"min(struct(variant, size, {', '.join(amounts)}))"
+            cells = materialize(members.groupBy(*cell).agg(*named(b=first, members="count(*)", **extremes)), "cells")
+            radius = f"asin(least(sqrt(({reach}) / b.size), 1)) AS radius"
+            yield cells.selectExpr(
+                "profile AS other", "period AS match_period", "parent", "cell", "b", "members", radius
+            )
+            counted = attach(members.drop("peers"), cells.selectExpr(*cell, "members AS peers"), cell)
+            members = materialize(counted.where("peers > 1"), "cell_members")
+
+    def _cosine(self) -> str:
+        dot = " + ".join(["shared", *(f"{amount} * b.{amount}" for amount in self.layout.amounts)])
+        return f"({dot}) / sqrt(size * b.size)"
+
     def _score(self, pairs: DataFrame, floors: DataFrame | None = None) -> DataFrame:
         """Compare the variants of paired profiles, except in the periods where a floor rules a pair out."""
-        others = self.variants.selectExpr("profile AS other", "period AS match_period", "struct(*) AS b")
+        single = f"IF(peers <= {VARIANTS_PER_CELL}, struct(*), NULL) AS b"
+        others = self.variants.selectExpr("profile AS other", "period AS match_period", single).distinct()
         partners = attach(pairs, others, ["other"], "inner")
         if floors is not None:
             partners = attach(partners, floors, ["profile", "match_period"]).where("floor IS NULL OR floor <= bound")
-        dot = " + ".join(["shared", *(f"{amount} * b.{amount}" for amount in self.layout.amounts)])
-        similarity = f"rint(({dot}) / sqrt(size * b.size) * 1e6) / 1e6 AS similarity"
         compared = tiled_join(self.variants, partners, ["profile"], ROWS_PER_TILE).where("period != match_period")
-        return compared.selectExpr("profile", "variant", "match_period", "b.variant AS match", similarity)
+        found = [compared.where("b IS NOT NULL"), *self._descend(compared.where("b IS NULL"))]
+        result = (
+            "profile", "variant", "match_period", "b.variant AS match", f"{_rounded(self._cosine())} AS similarity"
+        )
+        return stack(rows.selectExpr(*result) for rows in found)
+
+    def _descend(self, probes: DataFrame) -> Iterator[DataFrame]:
+        """Yield the best cell representative of each level, opening only cells that can beat it or win a tie."""
+        amounts = self.layout.amounts
+        probe = ["profile", "variant", "size", *amounts, "other", "match_period", "shared"]
+        # No amounts can bring the cosine above `most`, and within a cell they turn by at most its radius.
+        own, theirs = (" + ".join(["0", *(f"pow({side}{amount}, 2)" for amount in amounts)]) for side in ("", "b."))
+        most = f"sqrt((pow(shared, 2) / (b.size - ({theirs})) + {own}) / size)"
+        bound = _rounded(f"{most} * cos(greatest(acos(least(cosine / {most}, 1)) - radius, 0)) + 1e-9")
+        # A rank is the negated similarity and then the id, so the least is best. Anything within reach beats this one.
+        out_of_reach = f"struct({ROUNDING - self.threshold}D, IF(false, variant, NULL))"
+        probes = probes.selectExpr(*probe, "0L AS parent", f"{out_of_reach} AS best")
+        for cells in self.levels:
+            tried = attach(probes, cells, ["other", "match_period", "parent"], "inner")
+            tried = tried.selectExpr("*", f"{self._cosine()} AS cosine")
+            rank = F.expr(f"struct(-{_rounded('cosine')} AS col1, b.variant AS col2)")
+            best = F.least(F.min("rank").over(Window.partitionBy("variant", "match_period")), "best")
+            is_open = F.expr(f"members > 1 AND struct(-{bound} AS col1, b.variant AS col2) < best")
+            judged = tried.withColumn("rank", rank).withColumn("best", best).withColumn("is_open", is_open)
+            kept = materialize(judged.where("is_open OR rank = best"), "open_cells")
+            yield kept.where("rank = best")
+            probes = kept.where("is_open").selectExpr(*probe, "cell AS parent", "best")
 
     @staticmethod
     def _best(scored: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Matching filed plant records to the registry plant parts that they describe."""
 
 from collections.abc import Sequence
+from dataclasses import astuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,7 @@ SHORTFALLS = {f"{score}_shortfall": score for score in ("name_score", *SIZE_SCOR
 MATCH_FEATURES = (*MAIN_SCORES, *RATE_SCORES, *SIZE_SCORES, *SHORTFALLS)
 # Fuel figures are often absent on one side, which speaks neither for nor against a match.
 UNINFORMED_SCORE = 0.5
+MODEL = "struct<penalty: double, match_weight: double, l1_share: double, held_out_f1: double, converged: boolean>"
 RECORDS_PER_TILE = 200
 LEAST_CONSISTENT_SHARE = 0.75
 LEAST_EXCUSED_SHARE = 0.85
@@ -81,10 +83,15 @@ def candidate_scores(spark: SparkSession, source: Source) -> DataFrame:
     def sides(field: str) -> tuple[str, str]:
         return f"filed.{field}", f"part.{field}"
 
+    # The same two names meet year after year, so each pair of them is scored once.
+    pairs = pairs.withColumn("names", F.array(*sides("name")))
+    names = pairs.select("names").distinct().withColumn(
+        "name_score", jaro_winkler(F.col("names")[0], F.col("names")[1])
+    )
+    pairs = attach(pairs, names, ["names"])
     prices = map(F.try_divide, sides("fuel_cost"), sides("fuel_mmbtu"))
     # Scales and offsets are in the unit of each field: MWh, MW, years, MMBtu and dollars.
     scores = named(
-        name_score=jaro_winkler(*sides("name")),
         output_score=closeness(*sides("net_mwh"), scale=1000),
         capacity_score=closeness(*sides("capacity_mw"), scale=10),
         year_score=closeness(*sides("year_built"), scale=1),
@@ -97,7 +104,7 @@ def candidate_scores(spark: SparkSession, source: Source) -> DataFrame:
         capacity_proportion=proportion(*sides("capacity_mw"), unknown=UNINFORMED_SCORE),
         output_proportion=proportion(*sides("net_mwh"), unknown=UNINFORMED_SCORE),
     )
-    return pairs.select("record_id", "part_id", *scores)
+    return pairs.select("record_id", "part_id", "name_score", *scores)
 
 
 @step
@@ -142,19 +149,24 @@ def _training_pairs(pairs: DataFrame, labels: DataFrame) -> DataFrame:
 def match_probabilities(
     spark: SparkSession, source: Source, *, grid: Sequence[ModelSettings] = SETTINGS_GRID
 ) -> DataFrame:
-    """Give every candidate pair its `probability`; null if the labels are too few to learn from."""
+    """Give every candidate pair its `probability` and the `model` behind it; null if there is too little to learn."""
     pairs, labels = saved_together(spark, source, match_features, hand_labels)
     matcher = train_matcher(_training_pairs(pairs, labels), MATCH_FEATURES, "is_match", "record_id", grid)
-    probability = matcher.probability() if matcher else F.lit(None).cast("double")
-    return pairs.select("record_id", "part_id", probability.alias("probability"))
+    probability = model = F.lit(None)
+    if matcher:
+        probability = matcher.probability()
+        model = F.struct(*map(F.lit, (*astuple(matcher.settings), matcher.held_out_f1, matcher.converged)))
+    return pairs.select("record_id", "part_id", *named(probability=probability.cast("double"), model=model.cast(MODEL)))
 
 
 def _link_reports(
     spark: SparkSession, source: Source, links: DataFrame, grid: Sequence[ModelSettings] = SETTINGS_GRID
 ) -> dict[str, DataFrame]:
-    training = _training_pairs(match_probabilities(spark, source, grid=grid), hand_labels(spark, source))
+    scored = match_probabilities(spark, source, grid=grid)
+    training = _training_pairs(scored, hand_labels(spark, source))
     quality = match_quality(F.col("probability") > MATCH_THRESHOLD, F.col("is_match"))
     return {
+        "link_model": scored.select("model.*").limit(1),
         "link_training_quality": training.agg(*named(pairs="count(*)", **quality)),
         "link_coverage": links.agg(*named(records="count(*)", matched_share="try_divide(count(part_id), count(*))")),
     }
