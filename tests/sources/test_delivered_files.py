@@ -18,6 +18,7 @@ from wattledger.plans.filings.accounts import flatten_taxonomy
 from wattledger.plans.filings.eras import extract_filing_facts
 from wattledger.plans.operations.prices import load_bulk_fuel_series
 from wattledger.plans.utilities.distributed import load_distributed_capacity
+from wattledger.sources.archives import archive_lines, unzip_archives
 from wattledger.sources.delimited import csv_fields
 
 
@@ -176,3 +177,11 @@ def test_the_latest_valid_taxonomy_file_first_describes_a_concept(spark, made_up
     contents = [taxonomy("old"), taxonomy("debit", "credit"), taxonomy("cut", "off")[:-9]]
     source = made_up(source_files=files("taxonomy", *({"content": text} for text in contents)))
     assert rows_of(flatten_taxonomy(source.read(spark, "source_files"))) == [("cash", "7", "debit", "reported")]
+
+
+def test_archives_are_read_at_any_depth_and_twins_are_not_mistaken_for_ancestors(frame):
+    payload = zipped({"deep.csv": b"header\nline\n"})
+    for _ in range(1100):
+        payload = zipped({"inner.zip": payload})
+    chunks = unzip_archives(frame("file_id long, payload binary", [(1, zipped({"a.zip": payload, "b.zip": payload}))]))
+    assert rows_of(archive_lines(chunks)) == [(1, "deep.csv", "header", 1, "line")] * 2

@@ -1,5 +1,6 @@
 """Lines of the CSV members of flat or nested zip archives."""
 
+import hashlib
 import io
 import zipfile
 from collections.abc import Iterator
@@ -11,7 +12,6 @@ from pyspark.sql import DataFrame
 
 LINES_PER_CHUNK = 5000
 CHUNKS_PER_BATCH = 20
-DEEPEST_NESTING = 16
 
 _CHUNK_COLUMNS = {
     "file_id": "bigint",
@@ -23,16 +23,26 @@ _CHUNK_COLUMNS = {
 }
 
 
-def _csv_members(payload: bytes, depth: int = 0) -> Iterator[tuple[str, IO[bytes]]]:
-    if depth > DEEPEST_NESTING:
-        raise zipfile.BadZipFile("The archive seems to contain itself")
-    with zipfile.ZipFile(io.BytesIO(payload)) as archive:
-        for member in archive.infolist():
-            if member.filename.endswith(".zip"):
-                yield from _csv_members(archive.read(member), depth + 1)
-            elif member.filename.endswith(".csv"):
-                with archive.open(member) as stream:
-                    yield member.filename, stream
+def _csv_members(payload: bytes) -> Iterator[tuple[str, IO[bytes]]]:
+    """Walk an archive depth first, however deep, refusing only one that is among its own ancestors."""
+    ancestors: dict[bytes, tuple[zipfile.ZipFile, Iterator[zipfile.ZipInfo]]] = {}
+
+    def enter(content: bytes) -> None:
+        if (digest := hashlib.sha256(content).digest()) in ancestors:
+            raise zipfile.BadZipFile("The archive contains itself")
+        opened = zipfile.ZipFile(io.BytesIO(content))
+        ancestors[digest] = opened, iter(opened.infolist())
+
+    enter(payload)
+    while ancestors:
+        archive, members = next(reversed(ancestors.values()))
+        if (member := next(members, None)) is None:
+            ancestors.popitem()
+        elif member.filename.endswith(".zip"):
+            enter(archive.read(member))
+        elif member.filename.endswith(".csv"):
+            with archive.open(member) as stream:
+                yield member.filename, stream
 
 
 def _problem(payload: bytes | None) -> str | None:
