@@ -42,7 +42,19 @@ def test_period_join_with_periods_stamped_at_their_end(frame, monthly):
 def test_expansion_repeats_whole_rows_to_the_end_of_the_last_year(monthly, annual):
     assert [mwh for _, _, mwh in rows_of(expand_timeseries(monthly, ["id"]))] == [1] + [2] * 20 + [3] * 2
     assert expand_timeseries(monthly.where("mwh = 3"), ["id"], step="day", through="month").count() == 30
-    assert period_join_filled(monthly, annual, ["id"]).count() == 11
+    filled = period_join_filled(monthly, annual, ["id"]).selectExpr(
+        "month(report_date)", "month(source_date)", "mwh", "name"
+    )
+    assert rows_of(filled) == [(2, 2, 1, "old"), *((month, 3, 2, "old") for month in range(3, 13))]
+
+
+def test_a_key_that_is_crowded_only_on_the_right_is_joined_in_several_tasks(spark):
+    left, right = spark.range(10).selectExpr("1 AS k", "id AS a"), spark.range(2001).selectExpr(
+        "int(id > 0) AS k", "id AS b"
+    )
+    pairs = joins.tiled_join(left, right, ["k"], 20).select("a", "b", F.spark_partition_id().alias("task")).toPandas()
+    assert len(pairs) == len(pairs.drop_duplicates(["a", "b"])) == 20_000
+    assert pairs["task"].value_counts().max() < 6000
 
 
 def test_periods_clip_before_they_sum(monthly):

@@ -12,7 +12,7 @@ from wattledger.plans.filings.accounts import load_financial_statements
 from wattledger.plans.filings.eras import convert_legacy_archives
 from wattledger.plans.registry.units import infer_units
 from wattledger.plans.reporting.build import BuildSettings, build_warehouse
-from wattledger.plans.reporting.views import ALL_VIEWS, ENTITY_VIEWS, OPERATIONS_VIEWS, Analysis
+from wattledger.plans.reporting.views import ALL_VIEWS, ENTITY_VIEWS, OPERATIONS_VIEWS, Analysis, publish_analysis_views
 
 SIDE_TABLES = {
     "allocate_boiler_fuel": ["stranded_boiler_fuel"],
@@ -80,13 +80,16 @@ def test_conflicting_balances_are_reported_and_the_greatest_counts(spark, made_u
     assert rows_of(warehouse.read("conflicting_balances").select("item", "min_value", "max_value")) == [("cash", 9, 10)]
 
 
-def test_converted_archives_are_replaced_only_on_request(spark, rough, warehouse):
-    convert_legacy_archives(spark, rough, warehouse=warehouse)
+def test_converted_archives_are_replaced_only_on_request_and_by_year(spark, rough, made_up, warehouse):
+    whole = convert_legacy_archives(spark, rough, warehouse=warehouse)
     assert warehouse.read("quarantined_legacy_rows").count() > 0
     with pytest.raises(FileExistsError):
         convert_legacy_archives(spark, rough, warehouse=warehouse, years=[2015])
-    convert_legacy_archives(spark, rough, warehouse=warehouse, years=[2015], replace=True)
-    assert rows_of(warehouse.read("legacy_steam").select("schedule", "report_year").distinct()) == [("steam", 2015)]
+    row = {"schedule": "steam", "filer_id": 1, "report_period": 12, "supplement": 0, "row_no": 1}
+    refiled = made_up(schedule_rows=[{**row, "report_year": year} for year in (2015, 2016)])
+    convert_legacy_archives(spark, refiled, warehouse=warehouse, years=[2015], replace=True)
+    others = rows_of(whole.where("schedule = 'steam' AND report_year != 2015").select("record_id"))
+    assert rows_of(warehouse.read("legacy_steam").select("record_id")) == sorted([*others, ("steam_2015_12_1_0_1",)])
 
 
 @pytest.mark.parametrize(
@@ -126,6 +129,9 @@ def test_settings_narrow_the_build_and_orphans_are_stored(spark, medium, warehou
     assert rows_of(warehouse.read("load_generators").select("report_year").distinct()) == [(2021,)]
     assert warehouse.has("foreign_key_findings") and not warehouse.has("load_fuel_totals")
 
+    everything = Analysis(spark, medium, warehouse).table("load_generators")
+    assert everything.count() == all_jobs()["load_generators"](spark, medium).count()
+
 
 @pytest.mark.parametrize("frequency", ["raw", "monthly", "annual"])
 def test_views_keep_to_their_date_range_and_frequency(spark, small, tmp_path_factory, frequency):
@@ -149,3 +155,27 @@ def test_every_analysis_can_be_published(spark, small):
     analysis = Analysis(spark, small, period=Period("annual"), allocated=True, rolling_prices=True)
     for view in analysis.publish(ALL_VIEWS):
         assert spark.table(view).count() > 0
+
+
+def test_linked_filings_put_each_record_beside_its_part(spark, small):
+    def rows(name: str, *key: str, where: str = "true") -> dict:
+        return {tuple(row[part] for part in key): row for row in all_jobs()[name](spark, small).where(where).collect()}
+
+    linked = publish_analysis_views(spark, small).collect()
+    links, parts = rows("link_filings_to_plant_parts", "record_id"), rows(
+        "plant_parts_list", "part_id", where="ownership_type = 'total'"
+    )
+    fuel = rows("steam_fuel_shares", "filer_id", "report_year", "plant_name")
+    assert sorted((row.record_id, row.part_id) for row in linked) == sorted(
+        (row.record_id, row.part_id) for row in links.values()
+    )
+    for row in linked:
+        part, mix = parts.get((row.part_id,)), fuel.get((row.filer_id, row.report_year, row.plant_name))
+        expected = (part.plant_id, part.capacity_mw, part.net_mwh) if part else (None, None, None)
+        assert (row.plant_id, row.part_capacity_mw, row.part_net_mwh) == pytest.approx(expected)
+        assert row.heat_rate == pytest.approx(mix.fuel_mmbtu / row.net_mwh if mix and row.net_mwh else None)
+    assert any(row.part_net_mwh and row.heat_rate for row in linked)
+
+    classes = spark.sql("""SELECT plant_class, bool_and(abs(capacity_factor * 8760 * capacity_mw - net_mwh) < 1e-3),
+        count(filer_name) > 0 FROM report_all_filed_plants GROUP BY 1""")
+    assert rows_of(classes) == [(name, True, True) for name in ("hydro", "pumped_storage", "small", "steam")]

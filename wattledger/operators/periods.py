@@ -41,6 +41,15 @@ class Period:
                 df = df.where(f"report_year {comparison} year(DATE '{limit}')")
         return df
 
+    def hours(self) -> Column:
+        """Count the calendar hours of those months of a row's period that lie in the range."""
+        first, stop = F.col("report_date"), F.add_months("report_date", self.months)
+        if self.start:
+            first = F.greatest(first, F.expr(f"last_day(DATE '{self.start}' - 1) + 1"))
+        if self.end:
+            stop = F.least(stop, F.expr(f"last_day(DATE '{self.end}') + 1"))
+        return F.datediff(stop, first) * 24
+
     def resample(self, df: DataFrame, keys: Sequence[str], **aggregates: Column | str) -> DataFrame:
         """Aggregate the rows in range by key and period."""
         period = F.trunc("report_date", "year").alias("report_date") if self.months == 12 else "report_date"
@@ -78,5 +87,6 @@ def expand_timeseries(
 def period_join_filled(
     left: DataFrame, right: DataFrame, keys: Sequence[str], grain: str = "year", how: str = "inner", step: str = "month"
 ) -> DataFrame:
-    """Join across frequencies, then close the gaps in each key's calendar."""
-    return expand_timeseries(period_join(left, right, keys, grain, how), keys, step)
+    """Join across frequencies, then close the gaps in each key's calendar. `source_date` dates the row repeated."""
+    known = period_join(left, right, keys, grain, how).withColumn("source_date", F.col("report_date"))
+    return expand_timeseries(known, keys, step)

@@ -164,13 +164,13 @@ def calendar_coverage(df: DataFrame, keys: Sequence[str], day: ColumnOrName) ->
 
 
 def frequency_ratio(coarse: DataFrame, fine: DataFrame, ratio: int) -> DataFrame:
-    """Check that in each year that both cover, `fine` has `ratio` times as many report dates."""
+    """Check that in each year of `coarse`, `fine` has `ratio` times as many report dates."""
 
     def dates_by_year(df: DataFrame, name: str) -> DataFrame:
         return df.groupBy(F.year("report_date").alias("report_year")).agg(F.count_distinct("report_date").alias(name))
 
-    shared = dates_by_year(coarse, "coarse_dates").join(dates_by_year(fine, "fine_dates"), "report_year")
-    return shared.withColumn("passed", F.col("fine_dates") == F.col("coarse_dates") * ratio)
+    years = dates_by_year(coarse, "coarse_dates").join(dates_by_year(fine, "fine_dates"), "report_year", "left")
+    return years.fillna({"fine_dates": 0}).withColumn("passed", F.col("fine_dates") == F.col("coarse_dates") * ratio)
 
 
 @dataclass(frozen=True)
@@ -201,26 +201,17 @@ def quantile_bounds(df: DataFrame, group: str, value: str, weight: str, cases: S
     return found.withColumn("passed", F.expr("round(quantile_value, 6) BETWEEN low AND high"))
 
 
-def quantile_drift(
-    history: DataFrame,
-    tested: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    weight: str,
-    percentiles: tuple[int, int, int] = (5, 50, 95),
+def yearly_ranges(
+    history: DataFrame, tested: DataFrame, keys: Sequence[str], value: str, weight: str, percentiles: Sequence[int]
 ) -> DataFrame:
-    """Check a low, a middle and a high quantile of `tested` against their yearly range in `history`.
-
-    The low one may not fall below its range, the high one not rise above, the middle one neither.
-    """
-    low, _, high = percentiles
+    """Give each quantile of `tested` as `test_value`, with its `yearly_min` and `yearly_max` in `history`."""
     samples = stack(
         [
             history.select(*keys, value, weight, F.year("report_date").alias("_year")).dropna(subset=["_year"]),
             tested.select(*keys, value, weight),
         ]
     )
-    compared = (
+    return (
         weighted_quantiles(samples, [*keys, "_year"], value, weight, percentiles)
         .groupBy(*keys, "percentile")
         .agg(
@@ -231,9 +222,25 @@ def quantile_drift(
             )
         )
     )
-    passed = f"""(percentile = {high} OR round(test_value, 6) >= round(yearly_min, 6))
-        AND (percentile = {low} OR round(test_value, 6) <= round(yearly_max, 6))"""
-    return compared.withColumn("passed", F.expr(passed))
+
+
+def within_yearly_range(low: int | str, high: int | str) -> Column:
+    """Judge `yearly_ranges`: percentile `low` may not fall below its range, `high` not rise above, others neither."""
+    return F.expr(f"""(percentile = {high} OR round(test_value, 6) >= round(yearly_min, 6))
+        AND (percentile = {low} OR round(test_value, 6) <= round(yearly_max, 6))""")
+
+
+def quantile_drift(
+    history: DataFrame,
+    tested: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    weight: str,
+    percentiles: tuple[int, int, int] = (5, 50, 95),
+) -> DataFrame:
+    """Check a low, a middle and a high quantile of `tested` against their yearly range in `history`."""
+    compared = yearly_ranges(history, tested, keys, value, weight, percentiles)
+    return compared.withColumn("passed", within_yearly_range(percentiles[0], percentiles[-1]))
 
 
 def compare_totals(

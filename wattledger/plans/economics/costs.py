@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from wattledger.functions import named
 from wattledger.functions.aggregates import strict_sum, sums
+from wattledger.functions.dates import year_start
 from wattledger.functions.numbers import add_known, null_out_of_range
 from wattledger.jobs import Source, job, saved, saved_together
 from wattledger.operators.joins import attach, attach_annual, stack
-from wattledger.operators.periods import Period
+from wattledger.operators.periods import Period, period_join_filled
 from wattledger.operators.validation import missing_data_profile
 from wattledger.plans import FILED_PLANT, GENERATOR, GENERATOR_MONTH, GENERATOR_YEAR, PLANT_MONTH, PLANT_YEAR
 from wattledger.plans.economics.performance import UNIT_MONTH, capacity_factors, unit_heat_rates
@@ -93,6 +94,30 @@ def generator_marginal_cost(
     return results
 
 
+@job(
+    """plant_id bigint, generator_id string, report_date date, source_date date, has_cost_row boolean,
+    utility_id bigint, status string, fuel_type string, capacity_mw double, unit_id bigint, net_mwh double,
+    capacity_factor double, heat_rate double, cost_per_mmbtu double, cost_per_mwh double, total_mmbtu double,
+    total_fuel_cost double""",
+    key=GENERATOR_MONTH,
+)
+def generator_cost_calendar(
+    spark: SparkSession, source: Source, *, period: Period = Period(), allocated: bool = False
+) -> DataFrame:
+    """Give every registered generator its attributes and marginal costs on a gapless monthly or annual calendar.
+
+    A registry year without costs is known as of 1 January. A gap repeats the generator's latest known
+    row whole, totals included, so sum only the rows whose `source_date` is their `report_date`.
+    """
+    costs = generator_marginal_cost(spark, source, period=period, allocated=allocated)
+    years = period.clip(load_generators(spark, source)).select(
+        *GENERATOR, "utility_id", "status", "fuel_type", "capacity_mw", year_start("report_year").alias("report_date")
+    )
+    step = "year" if period.frequency == "annual" else "month"
+    filled = period_join_filled(years, costs.withColumn("has_cost_row", F.lit(True)), GENERATOR, how="left", step=step)
+    return (filled if step == "year" else period.clip(filled)).fillna({"has_cost_row": False})
+
+
 @job(
     """plant_id bigint, report_year int, matched string, fuel_cost double, nonfuel_cost double, total_cost double,
     net_mwh double, cost_per_mwh double""",

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.functions.aggregates import sums
-from wattledger.functions.dates import calendar_hours, year_start
+from wattledger.functions.dates import year_start
 from wattledger.functions.numbers import null_out_of_range
 from wattledger.jobs import Source, job, saved, saved_together, step
 from wattledger.operators.joins import attach_annual, checked_join
@@ -52,7 +52,7 @@ def capacity_factors(
     """Relate each generator's output to what its capacity could have produced; implausible ratios are null."""
     output = generation(spark, source, period=period, allocated=allocated)
     sized = attach_annual(output, load_generators(spark, source).select(*GENERATOR_YEAR, "capacity_mw"), GENERATOR)
-    factor = F.try_divide("net_mwh", F.col("capacity_mw") * calendar_hours("report_date", period.months))
+    factor = F.try_divide("net_mwh", F.col("capacity_mw") * period.hours())
     return sized.withColumn("capacity_factor", null_out_of_range(factor, *PLAUSIBLE_CAPACITY_FACTORS))
 
 

@@ -1,5 +1,7 @@
 """Annual capacity, generation, fuel and cost of generators and parts, by owner."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from wattledger.plans.allocation.generators import allocate_by_generator_fuel, g
 from wattledger.plans.economics.costs import generator_marginal_cost
 from wattledger.plans.parts.hierarchy import classified_generators, described_parts, in_each_part
 from wattledger.plans.registry.generators import load_generators
+from wattledger.scratch import side_by_side
 
 ADDITIVE_MEASURES = ("capacity_mw", "capacity_eoy_mw", "net_mwh", "fuel_mmbtu", "fuel_cost")
 PART_MEASURES = (*ADDITIVE_MEASURES, "heat_rate")
@@ -43,7 +46,9 @@ def fuel_cost_years(spark: SparkSession, source: Source) -> DataFrame:
 @step
 def generator_measures(spark: SparkSession, source: Source) -> DataFrame:
     """Give each generator-year the `PART_MEASURES`, whoever owns it."""
-    allocated, costs = saved_together(spark, source, allocated_years, fuel_cost_years)
+    allocated, costs = side_by_side(
+        spark, *(partial(years, spark, source) for years in (allocated_years, fuel_cost_years))
+    )
     years = load_generators(spark, source).join(allocated, GENERATOR_YEAR, "left").join(costs, GENERATOR_YEAR, "left")
     return years.withColumns(
         {

@@ -1,6 +1,6 @@
 """Checks of keys, constraints, completeness and calendars."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ from wattledger.operators.validation import (
     orphan_keys,
     require_passed,
 )
-from wattledger.plans import GENERATOR, GENERATOR_YEAR, PLANT_YEAR, STACK
+from wattledger.plans import GENERATOR, GENERATOR_YEAR, OPERATIONS_YEARS, PLANT_YEAR, STACK
 from wattledger.plans.operations.monthly import load_boiler_fuel, load_fuel_totals, load_generator_output
 from wattledger.plans.operations.receipts import load_fuel_receipts
 from wattledger.schema import Field, TableSpec
@@ -156,9 +156,18 @@ def check_demand_calendar(spark: SparkSession, source: Source, *, strict: bool =
     return findings
 
 
-@job("table_name string, report_year int, months bigint, passed boolean", key=["table_name", "report_year"])
-def check_reporting_frequency(spark: SparkSession, source: Source, *, strict: bool = False) -> DataFrame:
-    """Check that each monthly table has values in all twelve months of the years that the registry covers."""
+@job(
+    "table_name string, report_year int, months bigint, status string, passed boolean",
+    key=["table_name", "report_year"],
+)
+def check_reporting_frequency(
+    spark: SparkSession, source: Source, *, covered_years: Collection[int] = OPERATIONS_YEARS, strict: bool = False
+) -> DataFrame:
+    """Check that each monthly table has values in all twelve months of each registry year.
+
+    A year is `complete`, `incomplete` or wholly `missing`. One outside the `covered_years`, for which
+    no monthly reports are collected, is `not_covered` and neither passes nor fails.
+    """
     annual = source.read(spark, "generator_filings").select(year_start("report_year").alias("report_date"))
     measures = {
         load_fuel_totals: "net_mwh",
@@ -171,6 +180,11 @@ def check_reporting_frequency(spark: SparkSession, source: Source, *, strict: bo
         frequency_ratio(annual, monthly, 12).selectExpr("*", f"'{name}' AS table_name", "fine_dates AS months")
         for name, monthly in tables.items()
     )
+    is_covered = F.col("report_year").isin(list(covered_years))
+    status = F.expr("CASE WHEN passed THEN 'complete' WHEN months > 0 THEN 'incomplete' ELSE 'missing' END")
+    findings = findings.withColumns(
+        {"status": F.when(is_covered, status).otherwise("not_covered"), "passed": F.when(is_covered, F.col("passed"))}
+    )
     if strict:
         require_passed(findings, "Monthly tables lack whole months")
     return findings

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from wattledger.errors import require_empty
 from wattledger.functions import named
 from wattledger.functions.aggregates import only_value
-from wattledger.functions.text import UNKNOWN, clean_id, code, trimmed
+from wattledger.functions.text import clean_id, code, trimmed
 from wattledger.jobs import Source, job, saved, step
 from wattledger.operators.cleaning import conform_schema
 from wattledger.operators.dedupe import union_distinct
 from wattledger.operators.joins import stack, upsert
+from wattledger.operators.rules import decode
 from wattledger.operators.voting import (
     BROAD_MAJORITY,
     UNIQUE,
@@ -28,9 +29,7 @@ from wattledger.operators.voting import (
     winning_share,
 )
 from wattledger.plans import BOILER, GENERATOR, PLACEHOLDER_UTILITIES, PLANT_YEAR, STATE_REMAINDER_PLANT
-from wattledger.plans.operations.monthly import boiler_sheet
 from wattledger.plans.registry.generators import load_generators
-from wattledger.plans.registry.links import link_sheet
 from wattledger.plans.registry.plants import plant_reports
 
 PLANT_ATTRIBUTES = ("plant_name", "state", "city", "zip_code", "latitude", "longitude")
@@ -181,11 +180,20 @@ def harvest_generators(spark: SparkSession, source: Source) -> DataFrame:
 
 @job("plant_id bigint, boiler_id string, prime_mover string, first_year int, last_year int", key=BOILER)
 def harvest_boilers(spark: SparkSession, source: Source) -> DataFrame:
-    """Collect every boiler that is linked to a generator or burns a known fuel, and vote on what it drives."""
-    burning = boiler_sheet(spark, source).select(*BOILER, "report_year", "prime_mover").distinct()
-    linked = link_sheet(spark, source, "boiler").select(*BOILER, "report_year").dropna(subset=BOILER)
+    """Collect every boiler that any sheet mentions, whatever its fuel, and vote on what it drives.
+
+    A boiler that only the undated crosswalk knows has no years.
+    """
+    mentions = stack(
+        [
+            source.read(spark, "monthly_sheets").select(*BOILER, "report_year", "prime_mover"),
+            source.read(spark, "generator_links").select(*BOILER, "report_year"),
+        ]
+    )
+    named_boilers = mentions.withColumn("boiler_id", clean_id("boiler_id")).dropna(subset=BOILER)
+    decoded = decode(named_boilers, source.rules(spark), "prime_mover", code("prime_mover"), prime_mover="clean_value")
     return vote(
-        stack([burning.replace(UNKNOWN, None, "prime_mover"), linked]),
+        decoded.distinct(),
         BOILER,
         ["prime_mover", "report_year"],
         prime_mover=majority("prime_mover"),

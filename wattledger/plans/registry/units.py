@@ -8,7 +8,7 @@ from wattledger.functions.aggregates import share_where, sum_or_zero
 from wattledger.jobs import Source, job, saved, saved_together
 from wattledger.operators.dedupe import by_priority, conflicting_repeats
 from wattledger.operators.graph import number_linked_groups
-from wattledger.operators.joins import attach, keep_matching, stack
+from wattledger.operators.joins import attach, keep_matching, stack, tiled_join
 from wattledger.operators.ordered import number_rows
 from wattledger.plans import GENERATOR, GENERATOR_YEAR, PLANT_YEAR
 from wattledger.plans.operations.monthly import annual_output, boiler_sheet
@@ -16,6 +16,7 @@ from wattledger.plans.registry.generators import load_generators
 from wattledger.plans.registry.links import link_sheet
 from wattledger.scratch import materialize
 
+ROWS_PER_TILE = 1000
 LINK = [*PLANT_YEAR, "boiler_id", "generator_id"]
 LINK_SOURCES = ["reported", "same_id", "unit_code"]
 
@@ -43,7 +44,7 @@ def _unit_code_links(links: DataFrame, generators: DataFrame) -> DataFrame:
     """Give each generator the boilers of all generators with its unit code."""
     coded = generators.select(*GENERATOR_YEAR, "unit_code").dropna()
     boilers = links.join(coded, GENERATOR_YEAR).select(*PLANT_YEAR, "unit_code", "boiler_id").distinct()
-    return coded.join(boilers, [*PLANT_YEAR, "unit_code"]).select(*LINK)
+    return tiled_join(coded, boilers, [*PLANT_YEAR, "unit_code"], ROWS_PER_TILE).select(*LINK)
 
 
 def _mixed_unit_codes(spark: SparkSession, source: Source, units: DataFrame) -> dict[str, DataFrame]:

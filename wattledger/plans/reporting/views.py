@@ -8,33 +8,46 @@ from pyspark.sql import functions as F
 from wattledger.functions import named
 from wattledger.functions.aggregates import strict_sum
 from wattledger.jobs import Job, Source, job, saved_together, step
-from wattledger.operators.joins import attach, attach_annual, with_group_values
+from wattledger.operators.joins import attach, attach_annual, stack, with_group_values
 from wattledger.operators.periods import Period
 from wattledger.operators.voting import majority, vote
 from wattledger.plans import BOILER, GENERATOR, GENERATOR_YEAR, PLANT_YEAR
-from wattledger.plans.economics.costs import generator_marginal_cost
+from wattledger.plans.demand.hourly import load_hourly_demand
+from wattledger.plans.demand.states import summarize_respondent_demand
+from wattledger.plans.economics.costs import generator_cost_calendar, generator_marginal_cost
 from wattledger.plans.economics.performance import capacity_factors, generation, unit_heat_rates
+from wattledger.plans.emissions.analysis import subplant_emission_rates
+from wattledger.plans.emissions.hourly import hourly_emissions
 from wattledger.plans.filings.accounts import attach_account_taxonomy
-from wattledger.plans.filings.filers import build_filer_dimension, filing_plant_view
-from wattledger.plans.filings.steam import repair_fuel_units
+from wattledger.plans.filings.filers import build_filer_dimension, filing_plant_view, with_plant_ratios
+from wattledger.plans.filings.schedules import load_hydro_plants, load_purchased_power
+from wattledger.plans.filings.steam import FILED_PLANT_YEAR, capital_additions, repair_fuel_units, steam_fuel_shares
+from wattledger.plans.linkage.to_parts import link_filings_to_plant_parts, part_catalogue
 from wattledger.plans.operations.monthly import BOILER_FUEL, NUCLEAR, load_boiler_fuel, load_fuel_totals
 from wattledger.plans.operations.prices import fill_prices, fuel_costs, with_state_prices
 from wattledger.plans.operations.receipts import load_fuel_receipts
-from wattledger.plans.parts.ownership import plant_parts_list
+from wattledger.plans.parts.ownership import part_totals, plant_parts_list
 from wattledger.plans.registry.entities import harvest_generators, harvest_plants, harvest_utilities
 from wattledger.plans.registry.generators import load_generators
 from wattledger.plans.registry.links import load_boiler_controls, load_ownership
 from wattledger.plans.registry.plants import fill_authority_codes, plant_reports
 from wattledger.plans.registry.units import generator_units, infer_units
 from wattledger.plans.reporting.build import STORED_TABLES, StoredSource
+from wattledger.plans.territories.counties import compile_territories
 from wattledger.scratch import side_by_side
 from wattledger.sources.warehouse import Warehouse
 
 ENTITY_VIEWS = ("utilities", "plants", "generators", "boilers", "ownership")
 OPERATIONS_VIEWS = ("fuel_totals", "receipts", "boiler_fuel", "generator_output")
-ANALYSIS_VIEWS = ("capacity_factors", "heat_rates", "marginal_costs", "plant_parts")
+ECONOMICS_VIEWS = ("capacity_factors", "heat_rates", "marginal_costs", "cost_calendar", "plant_parts")
 FILING_VIEWS = ("filed_plants", "filed_fuel", "statements")
-ALL_VIEWS = ENTITY_VIEWS + OPERATIONS_VIEWS + ANALYSIS_VIEWS + FILING_VIEWS
+ANALYSIS_VIEWS = (
+    *("linked_filings", "fuel_mix", "capital_additions", "territories", "hourly_demand", "respondent_demand"),
+    *("hydro_plants", "pumped_storage", "purchases", "all_filed_plants"),
+)
+EMISSION_VIEWS = ("hourly_emissions", "emission_rates")
+ALL_VIEWS = ENTITY_VIEWS + OPERATIONS_VIEWS + ECONOMICS_VIEWS + FILING_VIEWS + ANALYSIS_VIEWS + EMISSION_VIEWS
+LINKED_PART_MEASURES = ("capacity_mw", "net_mwh", "fuel_mmbtu", "fuel_cost")
 
 
 @job(
@@ -168,6 +181,9 @@ class Analysis:
     def marginal_costs(self) -> DataFrame:
         return self._with_names(self._run(generator_marginal_cost, period=self.period, allocated=self.allocated))
 
+    def cost_calendar(self) -> DataFrame:
+        return self._run(generator_cost_calendar, period=self.period, allocated=self.allocated)
+
     def plant_parts(self) -> DataFrame:
         return self._with_names(self.period.clip(self._run(plant_parts_list)))
 
@@ -181,6 +197,63 @@ class Analysis:
     def statements(self) -> DataFrame:
         return self._with_filers(self._run(attach_account_taxonomy))
 
+    def linked_filings(self) -> DataFrame:
+        """Put each large filed plant's reported figures beside those of the registry part that it is linked to."""
+        links = self._run(link_filings_to_plant_parts).select("record_id", "part_id", "match_type")
+        measures = (f"{measure} AS part_{measure}" for measure in LINKED_PART_MEASURES)
+        parts = self._run(part_totals).selectExpr("part_id", *measures)
+        parts = parts.join(self._run(part_catalogue).select("part_id", "plant_id", "part_level"), "part_id")
+        fuel = self._run(steam_fuel_shares).select(*FILED_PLANT_YEAR, "fuel_mmbtu", "fuel_cost", "primary_by_heat")
+        spending = self._run(capital_additions).select(*FILED_PLANT_YEAR, "addition_rolling")
+        ratios = named(heat_rate="try_divide(fuel_mmbtu, net_mwh)", cost_per_mmbtu="try_divide(fuel_cost, fuel_mmbtu)")
+        return (
+            self.filed_plants()
+            .where("plant_class = 'steam'")
+            .transform(attach, fuel, FILED_PLANT_YEAR)
+            .transform(attach, spending, FILED_PLANT_YEAR)
+            .transform(attach, links, ["record_id"])
+            .transform(attach, parts, ["part_id"])
+            .select("*", *ratios)
+        )
+
+    def fuel_mix(self) -> DataFrame:
+        return self._with_filers(self._run(steam_fuel_shares))
+
+    def capital_additions(self) -> DataFrame:
+        return self._with_filers(self._run(capital_additions))
+
+    def hydro_plants(self) -> DataFrame:
+        return self._with_filers(self._run(load_hydro_plants).where("schedule = 'hydro'"))
+
+    def pumped_storage(self) -> DataFrame:
+        return self._with_filers(self._run(load_hydro_plants).where("schedule = 'pumped_storage'"))
+
+    def purchases(self) -> DataFrame:
+        return self._with_filers(self._run(load_purchased_power))
+
+    def all_filed_plants(self) -> DataFrame:
+        """Stack steam, small, hydro and pumped-storage plants on the columns of `filed_plants`."""
+        water = self._run(load_hydro_plants).selectExpr("*", "schedule AS plant_class", "double(NULL) AS opex_fuel")
+        others = self.filed_plants()
+        return stack([others, with_plant_ratios(self._with_filers(water)).select(*others.columns)])
+
+    def territories(self) -> DataFrame:
+        return self.period.clip(self._run(compile_territories))
+
+    def hourly_demand(self) -> DataFrame:
+        return self.period.clip(self._run(load_hourly_demand))
+
+    def respondent_demand(self) -> DataFrame:
+        return self.period.clip(self._run(summarize_respondent_demand))
+
+    def hourly_emissions(self) -> DataFrame:
+        return self.period.clip(self._run(hourly_emissions))
+
+    def emission_rates(self) -> DataFrame:
+        # The hourly table is built first, so that two views never write it at once.
+        self._run(hourly_emissions)
+        return self._with_names(self.period.clip(self._run(subplant_emission_rates, warehouse=self.warehouse)))
+
     def table(self, name: str) -> DataFrame:
         """Return one of the build's tables as stored, within the date range if its rows are dated."""
         rows = self._run({table.name: built for built, table in STORED_TABLES.items()}[name])
@@ -215,3 +288,19 @@ def publish_reporting_views(
     """Publish the entity and operations views for SQL, and return the one of fuel totals."""
     Analysis(spark, source, warehouse, period=period).publish()
     return spark.sql("SELECT * FROM report_fuel_totals")
+
+
+@job(
+    """record_id string, filer_id bigint, filer_name string, report_year int, plant_name string, capacity_mw double,
+    net_mwh double, opex_nonfuel double, fuel_mmbtu double, fuel_cost double, primary_by_heat string,
+    addition_rolling double, heat_rate double, cost_per_mmbtu double, part_id string, match_type string,
+    plant_id bigint, part_level string, part_capacity_mw double, part_net_mwh double, part_fuel_mmbtu double,
+    part_fuel_cost double""",
+    key=["record_id"],
+)
+def publish_analysis_views(
+    spark: SparkSession, source: Source, *, period: Period = Period("annual"), warehouse: Warehouse | str | None = None
+) -> DataFrame:
+    """Publish the views of filings, linkage, territories and demand for SQL, and return the linked filings."""
+    Analysis(spark, source, warehouse, period=period).publish(ANALYSIS_VIEWS)
+    return spark.sql("SELECT * FROM report_linked_filings")
