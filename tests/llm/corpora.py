@@ -16,7 +16,9 @@ def prose(seed: int, length: int, vocabulary: int = 5000) -> str:
     """Return invented lower-case words of one to four syllables."""
     syllables = "ba ke di lo mu na re si to vu ran tel".split()
     numbers = random.Random(seed).choices(range(vocabulary), k=length)
-    return " ".join("".join(syllables[n // 12**place % 12] for place in range(4) if n >= 12**place or not place) for n in numbers)
+    return " ".join(
+        "".join(syllables[n // 12**place % 12] for place in range(4) if n >= 12**place or not place) for n in numbers
+    )
 
 
 def split_words(text: str | None) -> list[str]:

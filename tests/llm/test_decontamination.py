@@ -43,7 +43,9 @@ def benchmark(frame):
 @pytest.fixture(scope="module")
 def corpus(documents):
     passages = {number: leak[0] for number, leak in LEAKS.items()} | CLEAN
-    rows = [(number, f"{prose(number, 40)}. {passage} {prose(number + 50, 40)}") for number, passage in passages.items()]
+    rows = [
+        (number, f"{prose(number, 40)}. {passage} {prose(number + 50, 40)}") for number, passage in passages.items()
+    ]
     return documents([*rows, rows[0], (30, f"{prose(30, 30_000)} {LEAKS[11][0]}"), *odd_rows()])
 
 

@@ -22,7 +22,9 @@ def without_repeats(texts, min_lines):
 @pytest.mark.parametrize("min_lines", [1, 3, 5])
 def test_no_repeated_run_escapes_winnowing(documents, min_lines):
     chance = random.Random(min_lines)
-    texts = ["\n".join(chance.choices(["a", " a\r", "b", "c", "d", "e", "", " "], k=chance.randrange(20))) for _ in range(60)]
+    texts = [
+        "\n".join(chance.choices(["a", " a\r", "b", "c", "d", "e", "", " "], k=chance.randrange(20))) for _ in range(60)
+    ]
     rows = collected(delete_repeated_lines(documents(list(enumerate(texts))), min_lines=min_lines).orderBy("doc_id"))
     assert [(row["text"], row["n_removed_lines"]) for row in rows] == list(without_repeats(texts, min_lines))
 
@@ -41,7 +43,9 @@ def test_odd_rows_stay_and_emptied_copies_go(documents):
 
 
 def test_of_two_texts_under_one_id_exactly_one_keeps_the_run(documents):
-    rows = collected(delete_repeated_lines(documents([(1, "a\nb\nc\nd"), (1, "a\nb\nc\ne")]).withColumn("n_lines", F.lit("?"))))
+    rows = collected(
+        delete_repeated_lines(documents([(1, "a\nb\nc\nd"), (1, "a\nb\nc\ne")]).withColumn("n_lines", F.lit("?")))
+    )
     assert sorted((row["n_lines"], row["n_removed_lines"]) for row in rows) == [(4, 0), (4, 3)]
 
 

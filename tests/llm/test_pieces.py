@@ -68,8 +68,12 @@ def test_odd_documents_make_the_round_trip(documents, model, library):
 
 def test_ids_that_no_encoding_gives_still_decode(frame, model, library):
     hello = library.encode("Hello")
-    ids = frame("place int, token_ids array<int>", enumerate([None, [1, *hello, 2], [*hello, None, 99_999], [3 + 0xC3]]))
-    assert [row.text for row in decode_tokens(ids, model).orderBy("place").collect()] == ["", "Hello", "Hello ⁇  ⁇ ", "\ufffd"]
+    ids = frame(
+        "place int, token_ids array<int>", enumerate([None, [1, *hello, 2], [*hello, None, 99_999], [3 + 0xC3]])
+    )
+    assert [row.text for row in decode_tokens(ids, model).orderBy("place").collect()] == [
+        "", "Hello", "Hello ⁇  ⁇ ", "\ufffd"
+    ]
 
 
 def test_no_documents(documents, model):

@@ -41,7 +41,9 @@ def test_a_document_is_judged_by_its_own_peers_however_many_copies_it_has(docume
     clean += [(n, table(n), None, "tables") for n in range(100, 170)]
     clean += [(170, prose(170, 90), "en", None)]
     junk = [(n, table(0), "en", "news") for n in range(200, 500)]
-    junk += [(500, prose(500, 90).upper(), "en", "news"), (501, table(1), "en", "small"), (502, prose(2, 90), None, "tables")]
+    junk += [
+        (500, prose(500, 90).upper(), "en", "news"), (501, table(1), "en", "small"), (502, prose(2, 90), None, "tables")
+    ]
     junk += [(100, table(100), "en", "news")]
     kept = collected(drop_low_quality(documents(clean + junk)))
     assert sorted((row["doc_id"], row["source"]) for row in kept) == [(row[0], row[3]) for row in clean]

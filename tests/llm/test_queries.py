@@ -19,7 +19,9 @@ from wattledger.llm.pieces import decode_tokens, load_piece_model
 def folder(samples, tmp_path_factory):
     """The smallest sample, with null, empty and copied texts added under new ids."""
     folder = tmp_path_factory.mktemp("corpus")
-    for name, key, content in (("documents", "doc_id", "text"), ("pages", "page_id", "html"), ("benchmark", "item_id", "text")):
+    for name, key, content in (
+        ("documents", "doc_id", "text"), ("pages", "page_id", "html"), ("benchmark", "item_id", "text")
+    ):
         table = pq.read_table(samples / "sf0.001" / f"{name}.parquet")
         texts = [None, "", *table[content][:3].to_pylist() * 2]
         added = pa.Table.from_pylist([{key: n, content: text} for n, text in enumerate(texts, 10**6)], table.schema)
@@ -52,7 +54,9 @@ def test_quality_verdicts_agree_with_labels_that_they_never_saw(spark, samples):
 
 
 def test_written_shards_hold_every_text_in_equal_numbers(spark, folder):
-    texts = {row["doc_id"]: (row["text"] or "").encode() for row in pq.read_table(f"{folder}/documents.parquet").to_pylist()}
+    texts = {
+        row["doc_id"]: (row["text"] or "").encode() for row in pq.read_table(f"{folder}/documents.parquet").to_pylist()
+    }
     rows = queries.shard_documents(spark, folder).collect()
     assert {row.doc_id: (row.size, row.text_crc32) for row in rows} == {
         number: (len(text) + 1, zlib.crc32(text)) for number, text in texts.items()
@@ -61,19 +65,13 @@ def test_written_shards_hold_every_text_in_equal_numbers(spark, folder):
 
 
 @pytest.mark.parametrize(
-    "query", [queries.filter_page_urls, queries.dedupe_lines, queries.find_benchmark_leaks, queries.judge_document_quality]
+    "query", [
+        queries.filter_page_urls, queries.dedupe_lines, queries.find_benchmark_leaks, queries.judge_document_quality
+    ]
 )
-def test_a_native_query_runs_no_python_and_no_cross_join(spark, folder, query, monkeypatch):
-    plans, writer = [], type(spark.range(0).write)
-    write = writer.parquet
-
-    def recording(self, *arguments, **options):
-        plans.append(self._df._jdf.queryExecution().executedPlan().toString())
-        write(self, *arguments, **options)
-
-    monkeypatch.setattr(writer, "parquet", recording)
+def test_a_native_query_runs_no_python_and_no_cross_join(spark, folder, query, written_plans):
     execution.store(query(spark, folder), "result")
-    assert not re.findall("Python|Arrow|Pandas|ExistingRDD|Cartesian|NestedLoop", "".join(plans))
+    assert not re.findall("Python|Arrow|Pandas|ExistingRDD|Cartesian|NestedLoop", "".join(written_plans))
 
 
 def test_each_stage_of_the_pipeline_takes_effect(spark, frame, documents, tmp_path):

@@ -20,7 +20,10 @@ def kept_words(rows, window):
 
 def assert_like_brute_force(documents, rows, window):
     cleaned = collected(remove_repeated_passages(documents(rows), window=window))
-    found = [(LAST if row["doc_id"] is None else row["doc_id"], split_words(row["text"]), row["n_removed"]) for row in cleaned]
+    found = [
+        (LAST if row["doc_id"] is None else row["doc_id"], split_words(row["text"]), row["n_removed"])
+        for row in cleaned
+    ]
     assert sorted(found) == sorted(kept_words(rows, window))
     return cleaned
 

@@ -39,7 +39,9 @@ def test_the_longest_fitting_rule_decides(spark, pages):
 
 
 def test_hosts_answer_for_the_links_that_they_make(frame, pages):
-    rules = [("allow", "good.test", "/"), ("block", "spam.test", None), ("allow", "spam.test", ""), (None, "x.test", "/")]
+    rules = [
+        ("allow", "good.test", "/"), ("block", "spam.test", None), ("allow", "spam.test", ""), (None, "x.test", "/")
+    ]
     linking = {
         "good.test": '<a href="https://vouched.test/a">',
         "vouched.test": "<A HREF='//spam.test/b'> <a href=/relative>",
@@ -55,7 +57,9 @@ def test_hosts_answer_for_the_links_that_they_make(frame, pages):
 
 def test_scores_solve_the_pagerank_equations_around_a_hub(frame):
     chance, size = random.Random(0), 40
-    links = [(chance.randrange(size), chance.randrange(size)) for _ in range(80)] + [(n, 0) for n in range(0, size, 2)] * 2
+    links = [(chance.randrange(size), chance.randrange(size)) for _ in range(80)] + [
+        (n, 0) for n in range(0, size, 2)
+    ] * 2
     edges = frame("source string, target string", [(str(a), str(b)) for a, b in links] + [(None, "1")])
     seeds = frame("host string, trust double, distrust double", [("1", 1.0, None), ("2", 0.5, 0.5), ("0", 0.0, 1.0)])
     found = {row.host: row for row in propagate_trust(edges, seeds, damping=0.6, tolerance=1e-3).collect()}

@@ -19,7 +19,11 @@ def member(payload: bytes, level: int = 6) -> bytes:
 
 
 def read_in_ranges(content: bytes, step: int) -> list[tuple]:
-    records = (row for start in range(0, len(content), step) for row in _owned_records(io.BytesIO(content), start, start + step))
+    records = (
+        row
+        for start in range(0, len(content), step)
+        for row in _owned_records(io.BytesIO(content), start, start + step)
+    )
     return [(row["record_type"], row.get("payload")) for row in records]
 
 
@@ -57,7 +61,9 @@ def test_pages_come_back_whole_with_equal_payloads_stored_once(spark, frame, tmp
 def test_payloads_under_the_limit_are_stored_each_time(spark, frame, tmp_path):
     rows = [(number, "http://a.test/", html) for number, html in enumerate(["abc", "abc", "abcd", "abcd"])]
     write_warc(frame(PAGE_COLUMNS, rows), str(tmp_path / "out"), min_revisit_bytes=4)
-    assert [row.page_id for row in read_warc(spark, str(tmp_path / "out")).where("record_type = 'revisit'").collect()] == [2]
+    assert [
+        row.page_id for row in read_warc(spark, str(tmp_path / "out")).where("record_type = 'revisit'").collect()
+    ] == [2]
 
 
 @pytest.mark.parametrize("step", [1, 2, 37, 10**6])

@@ -47,7 +47,9 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """Cut a contiguous array at `offsets` into binary values, without copying it."""
     borders = (offsets * data.itemsize).astype(np.int64)
-    whole = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(borders), pa.py_buffer(data)])
+    whole = pa.Array.from_buffers(
+        pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(borders), pa.py_buffer(data)]
+    )
     return whole.cast(pa.binary())
 
 

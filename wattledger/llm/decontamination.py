@@ -66,7 +66,8 @@ def benchmark_matches(
     items = _templates(benchmark.select("item_id", "text", F.xxhash64("item_id", "text").alias("item")).distinct())
     # A copy in one case shows no names, so each item is also indexed with its names as ordinary words.
     unnamed = F.zip_with("template", "values", lambda kind, value: F.when(kind == NAME, value).otherwise(kind))
-    variants = items.withColumn("template", F.explode(F.array("template", unnamed))).withColumn("length", F.size("values"))
+    variants = items.withColumn("template", F.explode(F.array("template", unnamed)))
+    variants = variants.withColumn("length", F.size("values"))
     variants = variants.where(F.col("length") >= min_words).withColumn("width", F.least("length", F.lit(window)))
     placed = variants.withColumn("place", F.expr("explode(sequence(0, length - width))"))
     index = placed.selectExpr(
@@ -80,14 +81,11 @@ def benchmark_matches(
 
     corpus = _templates(docs.select(document_key().alias("doc"), "text"))
     hits = _windows(corpus, widths or [window]).join(broadcast_if_small(index, size), "hash")
-    hits = hits.where(f"seen_kinds = kinds AND ({' + '.join(_is_word(i) for i in range(window))} >= {min_words} OR seen = wanted)")
+    ordinary_words = " + ".join(f"if(get(kinds, {place}) NOT LIKE '<%', 1, 0)" for place in range(window))
+    hits = hits.where(f"seen_kinds = kinds AND ({ordinary_words} >= {min_words} OR seen = wanted)")
     return store(_consistent_matches(hits, min_tokens), "benchmark_matches")
 
 
-def _is_word(place: int) -> str:
-    return f"if(get(kinds, {place}) NOT LIKE '<%', 1, 0)"
-
-
 def _templates(texts: DataFrame) -> DataFrame:
     """Replace `text` by its case-folded tokens as `values`, and by its `template` of words and slots."""
 
@@ -108,7 +106,9 @@ def _templates(texts: DataFrame) -> DataFrame:
 def _windows(corpus: DataFrame, widths: list[int]) -> DataFrame:
     starts = corpus.withColumn("start", F.explode(window_starts(F.size("template"), min(widths))))
     sized = starts.withColumn("size", F.explode(F.lit(widths))).where("start + size <= size(template)")
-    cut = sized.selectExpr("doc", "start", "slice(template, start + 1, size) AS seen_kinds", "slice(values, start + 1, size) AS seen")
+    cut = sized.selectExpr(
+        "doc", "start", "slice(template, start + 1, size) AS seen_kinds", "slice(values, start + 1, size) AS seen"
+    )
     return cut.withColumn("hash", F.xxhash64("seen_kinds"))
 
 
@@ -116,7 +116,9 @@ def _consistent_matches(hits: DataFrame, min_tokens: int) -> DataFrame:
     """Gather windows into alignments, each no larger than its item, and keep what the consistent ones cover."""
     pair = ["doc", "item", "item_id", "length"]
     token = "struct(place + i AS place, kind, wanted[i] AS wanted, seen[i] AS seen)"
-    tokens = hits.selectExpr(*pair, "start - place AS offset", f"explode(transform(kinds, (kind, i) -> {token})) AS token")
+    tokens = hits.selectExpr(
+        *pair, "start - place AS offset", f"explode(transform(kinds, (kind, i) -> {token})) AS token"
+    )
     alignments = tokens.groupBy(*pair, "offset").agg(F.collect_set("token").alias("tokens"))
 
     def determines(slots: str, given: str) -> str:

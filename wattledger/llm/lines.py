@@ -102,7 +102,8 @@ def winnowed(window: int) -> Column:
             around = F.slice(lines, first + 1, place + window - first)
             return F.struct(lines[place]["hash"].alias("fingerprint"), around.alias("around"))
 
-        return F.transform(F.array_distinct(F.transform(window_starts(F.size(lines), window), smallest)), with_neighbours)
+        places = F.transform(window_starts(F.size(lines), window), smallest)
+        return F.transform(F.array_distinct(places), with_neighbours)
 
     return computed_once(F.array_compact(F.transform(F.split(whole_text(), "\n"), hashed)), selected)
 

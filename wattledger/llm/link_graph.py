@@ -34,7 +34,9 @@ def propagate_trust(edges: DataFrame, seeds: DataFrame, *, damping: float = 0.5,
     scores = own = store(own.where("score > 0 AND host IS NOT NULL"), "host_seeds")
 
     for hop in range(1, math.ceil(math.log(tolerance, damping))):
-        inherited = attach(flows, scores, node, "inner").selectExpr("is_trust", "heir AS host", "score * share AS score")
+        inherited = attach(flows, scores, node, "inner").selectExpr(
+            "is_trust", "heir AS host", "score * share AS score"
+        )
         scores = stack([own, inherited]).groupBy(*node).agg(F.sum("score").alias("score"))
         if hop % HOPS_PER_CHECKPOINT == 0:
             scores = store(scores, "host_scores")

@@ -49,7 +49,9 @@ def fit_mcd(points: DataFrame, ridge: Sequence[float], *, support: float = 0.75,
         nearer = F.sum("weight").over(Window.partitionBy(*fit).orderBy("bin")) - F.col("weight")
         share = F.least((F.ceil(F.col("size") * support) - nearer) / F.col("weight"), F.lit(1.0))
         subset = binned.agg(*named(**_sums(width))).withColumn("share", share).where("share > 0")
-        sums = subset.groupBy(*fit, "size", "best").agg(*named(**{name: f"sum(share * {name})" for name in _sums(width)}))
+        sums = subset.groupBy(*fit, "size", "best").agg(
+            *named(**{name: f"sum(share * {name})" for name in _sums(width)})
+        )
         stepped = _inverted(sums.select(*fit, "size", "best", *_moments(width)), ridge, _consistency(support, width))
         outcome = {"settled": F.expr(f"NOT log_determinant < best - {tolerance}"), "best": F.col("log_determinant")}
         fits, moving = stored(stepped.withColumns(outcome))
@@ -101,7 +103,9 @@ def _sums(width: int) -> dict[str, str]:
 
 def _moments(width: int) -> list[Column]:
     means = [f"sum_{i} / weight" for i in range(width)]
-    cells = (f"(sum_{max(i, j)}_{min(i, j)} - sum_{i} * {means[j]}) / weight" for i, j in product(range(width), repeat=2))
+    cells = (
+        f"(sum_{max(i, j)}_{min(i, j)} - sum_{i} * {means[j]}) / weight" for i, j in product(range(width), repeat=2)
+    )
     return named(centre=f"array({', '.join(means)})", covariance=f"array({', '.join(cells)})")
 
 

@@ -64,7 +64,8 @@ def drop_low_quality(docs: DataFrame, *, false_alarms: float = 1e-6, min_peers:
 def _verdicts(docs: DataFrame, false_alarms: float, min_peers: int) -> DataFrame:
     scopes = F.array(*(F.xxhash64(F.to_json(F.struct(F.lit(len(peers)), *peers))) for peers in PEERS))
     counted = docs.select(*named(doc=document_key(*PEERS[0]), scopes=scopes, counts=_counts()))
-    described = store(counted, "text_statistics").select("doc", "scopes", "counts.*").withColumn("base_failed", F.expr(BASE_FAILED))
+    described = store(counted, "text_statistics").select("doc", "scopes", "counts.*")
+    described = described.withColumn("base_failed", F.expr(BASE_FAILED))
     described = described.withColumn("x", F.expr(f"if(base_failed, NULL, array({', '.join(STATISTICS)}))"))
 
     points = described.where("NOT base_failed").select(F.explode("scopes").alias("scope"), "x").distinct()
@@ -72,7 +73,8 @@ def _verdicts(docs: DataFrame, false_alarms: float, min_peers: int) -> DataFrame
     judged = described.distinct().withColumn("squared", F.lit(None).cast("double"))
     for level in range(len(PEERS)):
         fitted = attach(judged.withColumn("scope", F.col("scopes")[level]), fits, ["scope"])
-        judged = fitted.withColumn("squared", F.coalesce("squared", squared_distance(len(STATISTICS)))).drop(*fits.columns)
+        closest = F.coalesce("squared", squared_distance(len(STATISTICS)))
+        judged = fitted.withColumn("squared", closest).drop(*fits.columns)
     is_outlier = F.coalesce(F.col("squared") > chi_square_quantile(1 - false_alarms, len(STATISTICS)), F.lit(False))
     verdict = named(distance=F.sqrt(F.abs("squared")), kept=~F.col("base_failed") & ~is_outlier)
     return judged.select("doc", *COUNTS, "base_failed", *verdict)

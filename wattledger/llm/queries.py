@@ -42,7 +42,13 @@ def score_language_model(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     model = train_katz(docs.where(f"NOT ({HELD_OUT})"))
     return score_documents(docs, model).selectExpr(
-        "doc_id", f"{HELD_OUT} AS held_out", "n_tokens", "n_known", f"{model.tokens}L AS train_tokens", "base_score", "score"
+        "doc_id",
+        f"{HELD_OUT} AS held_out",
+        "n_tokens",
+        "n_known",
+        f"{model.tokens}L AS train_tokens",
+        "base_score",
+        "score",
     )
 
 
@@ -74,7 +80,8 @@ def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def judge_document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the documents that pass the fixed limits and are no outliers of their language and source."""
-    return judge_quality(read_table(spark, folder, "documents")).select("doc_id", *COUNTS, "base_failed", "kept", "distance")
+    judged = judge_quality(read_table(spark, folder, "documents"))
+    return judged.select("doc_id", *COUNTS, "base_failed", "kept", "distance")
 
 
 def archive_pages(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
@@ -85,7 +92,8 @@ def archive_pages(spark: SparkSession, folder: str, *, output: str | None = None
     path = output or scratch_path(spark, "archives")
     write_warc(read_table(spark, folder, "pages"), path)
     measured = named(payload_bytes=F.length("payload").cast("long"), payload_digest=payload_digest(F.col("payload")))
-    records = store(read_warc(spark, path).select("page_id", "record_type", "record_id", "refers_to", *measured), "records")
+    described = read_warc(spark, path).select("page_id", "record_type", "record_id", "refers_to", *measured)
+    records = store(described, "archived_records")
     responses = records.where("record_type = 'response'").selectExpr(
         "record_id AS response", "page_id AS response_page", "payload_bytes", "payload_digest"
     )

@@ -74,7 +74,8 @@ def _with_first_of_group(docs: DataFrame, shingle_words: int, max_distance: int)
     # Any number of copies are one fingerprint from here on.
     distinct = store(prints.groupBy("fingerprint").agg(F.expr("min(struct(doc, doc_id)) AS first")), "distinct_prints")
     grouped = hamming_components(distinct, max_distance)
-    firsts = attach(grouped.drop("first"), grouped.groupBy("component").agg(F.min("first").alias("first")), ["component"])
+    firsts = grouped.groupBy("component").agg(F.min("first").alias("first"))
+    firsts = attach(grouped.drop("first"), firsts, ["component"])
     return attach(prints.select("doc", "fingerprint").distinct(), firsts.drop("component"), ["fingerprint"])
 
 

@@ -64,7 +64,9 @@ def repeated_paths(docs: DataFrame, window: int) -> DataFrame:
         raise ValueError("A window has at least one word")
     stretches = store(_shared_stretches(docs, window), "shared_stretches")
     # Copies add nothing to the graph, so each distinct stretch enters it once.
-    distinct = stretches.select("digest", "length", "passage").distinct().withColumn("read", F.monotonically_increasing_id())
+    distinct = stretches.select("digest", "length", "passage").distinct().withColumn(
+        "read", F.monotonically_increasing_id()
+    )
     paths = store(_compacted_paths(store(distinct, "distinct_stretches"), window), "compacted_paths")
 
     place = span(F.col("offset") + F.col("start"), F.col("offset") + F.col("stop")).alias("span")
@@ -90,7 +92,9 @@ def _shared_stretches(docs: DataFrame, window: int) -> DataFrame:
 
     affected = texts.join(per_document(store(spans, "candidate_spans")), "doc")
     stretches = affected.select("doc", "doc_id", _spelt(words_of(), F.col("spans")))
-    return stretches.select("doc", "doc_id", "passage", *named(offset="start", length="stop - start", digest=_digest(F.col("passage"))))
+    return stretches.select(
+        "doc", "doc_id", "passage", *named(offset="start", length="stop - start", digest=_digest(F.col("passage")))
+    )
 
 
 def _compacted_paths(reads: DataFrame, window: int) -> DataFrame:
@@ -150,7 +154,9 @@ def _minimizers(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.R
         yield pa.record_batch(runs, ["doc", "minimizer", "start", "stop"])
 
 
-def _over_windows(values: np.ndarray, width: int, combine: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+def _over_windows(
+    values: np.ndarray, width: int, combine: Callable[[np.ndarray, np.ndarray], np.ndarray]
+) -> np.ndarray:
     """Combine every `width` consecutive values, by doubling the width of overlapping windows."""
     reached = 1
     while reached < width:

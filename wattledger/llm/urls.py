@@ -78,7 +78,9 @@ def host_edges(mentions: DataFrame) -> DataFrame:
 
 def _mentioned_urls() -> Column:
     """Return a page's own url, its absolute hyperlinks, and the domains of its mail addresses."""
-    linked, mailed = (F.regexp_extract_all(whole_text("html"), F.lit(pattern)) for pattern in (_HYPERLINK, _MAIL_DOMAIN))
+    linked, mailed = (
+        F.regexp_extract_all(whole_text("html"), F.lit(pattern)) for pattern in (_HYPERLINK, _MAIL_DOMAIN)
+    )
     outward = F.concat(linked, F.transform(mailed, lambda domain: F.concat(domain, F.lit("/"))))
     return F.array_union(F.array("url"), F.transform(outward, lambda rest: F.concat(F.lit("://"), rest)))
 
@@ -103,7 +105,9 @@ def _with_longest_rule(addresses: DataFrame, rules: DataFrame) -> DataFrame:
 def _suffixes(host: Column, deepest: int) -> Column:
     """Return the domains that a host belongs to, itself included, of at most `deepest` labels."""
     depth = F.least(F.size(F.split(host, "[.]")), F.lit(deepest))
-    return F.transform(F.sequence(F.lit(1), depth), lambda labels: F.call_function("substring_index", host, F.lit("."), -labels))
+    return F.transform(
+        F.sequence(F.lit(1), depth), lambda labels: F.call_function("substring_index", host, F.lit("."), -labels)
+    )
 
 
 def _lower_ascii(text: Column) -> Column:

@@ -77,7 +77,8 @@ class PieceLattice:
             pieces[-1, pieces[-1] == NONE] = self.unknown
             if self.by_merging:
                 pairs = (pieces != NONE) & (last_piece[starts] != NONE)
-                pieces[pairs] = np.where(self._would_merge(last_piece[starts][pairs], pieces[pairs]), NONE, pieces[pairs])
+                is_forbidden = self._would_merge(last_piece[starts][pairs], pieces[pairs])
+                pieces[pairs] = np.where(is_forbidden, NONE, pieces[pairs])
             totals = best[starts] + self.scores[pieces]
             choice = totals.argmax(axis=0)
             best[end], last_piece[end] = totals[choice, words], pieces[choice, words]

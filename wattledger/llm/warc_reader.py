@@ -45,7 +45,9 @@ def read_warc(spark: SparkSession, path: str, *, range_bytes: int = 16 * 2**20)
     Tasks open the files with Arrow, which reaches shared disks, HDFS, S3, GCS and Azure.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(path).where("length > 0")
-    ranges = files.selectExpr("_metadata.file_path AS file", f"explode(sequence(0, length - 1, {range_bytes})) AS start")
+    ranges = files.selectExpr(
+        "_metadata.file_path AS file", f"explode(sequence(0, length - 1, {range_bytes})) AS start"
+    )
     schema = StructType.fromDDL(RECORD_COLUMNS)
     arrow_schema = to_arrow_schema(schema)
 

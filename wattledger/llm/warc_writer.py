@@ -68,7 +68,9 @@ def write_warc(
 def _captures(pages: DataFrame) -> DataFrame:
     url = F.replace(F.replace("url", F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
     captures = pages.select(
-        "page_id", F.coalesce(url, F.lit("about:blank")).alias("url"), whole_text("html").cast("binary").alias("payload")
+        "page_id", F.coalesce(
+            url, F.lit("about:blank")
+        ).alias("url"), whole_text("html").cast("binary").alias("payload")
     ).withColumn("digest", payload_digest(F.col("payload")))
     # A name-based UUID, so that a retried task writes the same bytes.
     name = F.md5(F.concat_ws(" ", "page_id", "digest", "url"))
