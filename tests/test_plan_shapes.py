@@ -57,7 +57,7 @@ def test_the_build_does_not_shuffle_the_hourly_table_to_check_its_key(spark, sma
     checked = []
     monkeypatch.setattr(TableSpec, "require_key", lambda table, _: checked.append(table.name))
     JOBS["build_warehouse"](spark, small, settings=BuildSettings(["emissions"]))
-    assert checked == ["build_stack_crosswalk"]
+    assert checked == ["build_stack_crosswalk", "foreign_key_findings"]
 
 
 def test_no_filing_text_is_shuffled(spark, small, plan_of, written_plans):
