@@ -219,9 +219,10 @@ class _Search:
 
     def _unnamed(self) -> DataFrame:
         """Pair the profiles without grams, which share buckets only with each other, with named ones like them."""
-        others = self.profiles.selectExpr("profile AS other", *self.layout.categories)
-        unnamed = self.profiles.where("grams IS NULL")
-        return attach(unnamed, others, list(self.layout.categories), "inner").select("profile", "other")
+        kind = F.struct(*self.layout.categories).alias("kind")
+        unnamed = self.profiles.where("grams IS NULL").select("profile", kind)
+        others = self.profiles.select(F.col("profile").alias("other"), kind)
+        return tiled_join(unnamed, others, ["kind"], ROWS_PER_TILE).drop("kind")
 
     def _profile_pairs(self, candidates: DataFrame) -> DataFrame:
         """Give the candidates that can reach the threshold, both ways, with their dot product and `bound`."""

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.functions import ColumnOrName
+from wattledger.functions import ColumnOrName, as_column
 from wattledger.functions.text import tidy
 from wattledger.operators.joins import attach, over_all_cores
 from wattledger.operators.rules import decode
@@ -19,11 +19,15 @@ def text_lines(text: ColumnOrName) -> Column:
 
 
 def csv_fields(line: ColumnOrName) -> Column:
-    """Split a line at the commas outside double quotes, and take the quotes off."""
-    return F.transform(
+    """Split a line at the commas outside double quotes, and take the quotes off.
+
+    Most lines have no quotes, and take a plain split.
+    """
+    unquoted = F.transform(
         F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1),
         lambda field: F.when(field.startswith('"'), F.regexp_replace(field, r'^"|"("?)', "$1")).otherwise(field),
     )
+    return F.when(as_column(line).contains('"'), unquoted).otherwise(F.split(line, ","))
 
 
 def _header_columns(lines: DataFrame, rules: DataFrame, rule_set: str, by: Sequence[str] = ()) -> DataFrame:
