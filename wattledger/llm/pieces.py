@@ -2,6 +2,7 @@
 
 import os
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -12,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
-from wattledger.functions import named
 from wattledger.llm.arrays import binary_array, binary_content, offsets_of
 from wattledger.llm.documents import whole_text
 from wattledger.llm.execution import bound_arrow_batches
@@ -55,11 +55,14 @@ class PieceModel:
         return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(word_starts, text_starts)), ids.values)
 
     def decode(self, ids: pa.Array) -> pa.Array:
-        """Return the bytes that each list of ids stands for, with the space that encoding put before them."""
+        """Return the bytes that each list of ids stands for."""
         flat = ids.flatten().fill_null(NONE).to_numpy()
         known = np.where((flat >= 0) & (flat < len(self.surfaces)), flat, self.lattice.unknown)
         content, starts = binary_content(self.surfaces.take(known))
-        return binary_array(content, starts[offsets_of(pc.list_value_length(ids).fill_null(0).to_numpy())])
+        texts = binary_array(content, starts[offsets_of(pc.list_value_length(ids).fill_null(0).to_numpy())])
+        if not self.adds_prefix:
+            return texts
+        return pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, ""), texts)
 
     def _normalized(self, text: str) -> str:
         text = re.sub(" +", " ", text.strip(" ")) if self.squeezes_spaces else text
@@ -151,15 +154,25 @@ def decode_tokens(df: DataFrame, model: PieceModel, output: str = "text") -> Dat
     def decoded(ids: pa.Array) -> pa.Array:
         return model.decode(ids)
 
-    text = F.make_valid_utf8(decoded("token_ids").cast("string"))
-    return df.withColumn(output, F.regexp_replace(text, "^ ", "") if model.adds_prefix else text)
+    return df.withColumn(output, F.make_valid_utf8(decoded("token_ids").cast("string")))
 
 
 def encode_and_verify(docs: DataFrame, model: PieceModel) -> DataFrame:
-    """Return each row's `doc_id`, `token_ids` and `n_tokens`, and as `round_trip` whether they decode to its text."""
-    both = decode_tokens(encode_texts(docs.select("doc_id", "text"), model), model, "decoded")
-    checks = named(n_tokens="bigint(size(token_ids))", round_trip=F.col("decoded") == whole_text())
-    return both.select("doc_id", "token_ids", *checks)
+    """Return each row's `doc_id`, `token_ids` and `n_tokens`, and as `round_trip` whether they decode to its text.
+
+    Both directions run in one visit to a worker, so the ids do not travel to Python and back a second time.
+    """
+    bound_arrow_batches(docs.sparkSession)
+
+    def both_ways(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = model.encode(batch["text"])
+            is_same = pc.equal(model.decode(ids), batch["text"].cast(pa.binary()))
+            yield pa.record_batch({"doc_id": batch["doc_id"], "token_ids": ids, "round_trip": is_same})
+
+    texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(whole_text()).alias("text"))
+    encoded = texts.mapInArrow(both_ways, "doc_id long, token_ids array<int>, round_trip boolean")
+    return encoded.selectExpr("doc_id", "token_ids", "bigint(size(token_ids)) AS n_tokens", "round_trip")
 
 
 def _code_points(text: str) -> np.ndarray:
