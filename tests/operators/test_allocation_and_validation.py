@@ -100,4 +100,5 @@ def test_row_counts_exactly_on_the_margin_pass(frame):
 def test_frequency_ratio(frame):
     annual = frame("report_date date", [(date(year, 1, 1),) for year in (2020, 2021, 2022)])
     monthly = frame("report_date date", [(date(2020, month, 1),) for month in range(1, 13)] + [(date(2021, 5, 1),)])
-    assert rows_of(validation.frequency_ratio(annual, monthly, 12)) == [(2020, 1, 12, True), (2021, 1, 1, False)]
+    expected = [(2020, 1, 12, True), (2021, 1, 1, False), (2022, 1, 0, False)]
+    assert rows_of(validation.frequency_ratio(annual, monthly, 12)) == expected
