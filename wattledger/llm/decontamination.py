@@ -1,5 +1,6 @@
 """Finding benchmark items in a corpus, even after their numbers, names and units have been changed."""
 
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +8,7 @@ from wattledger.functions import named
 from wattledger.llm.documents import document_key, whole_text, window_starts, with_findings, without_documents
 from wattledger.llm.execution import broadcast_if_small, store
 
+SPARK_HASH_SEED = 42
 TOKEN = r"[\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++)*+|[$€£¥%°]"
 # English words for numbers.
 NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen
@@ -19,7 +21,8 @@ UNITS = """$ € £ ¥ dollar dollars cent cents euro euros yen % percent ° deg
     mg g kg gram grams kilogram kilograms oz ounce ounces lb lbs pound pounds ton tons
     ml l liter liters litre litres cup cups pint pints gallon gallons
     second seconds minute minutes hour hours day days week weeks month months year years mph kph""".split()
-NUMBER, UNIT, NAME = "<number>", "<unit>", "<name>"
+# A template holds these for its slots, and a 64-bit hash for each ordinary word.
+SLOTS = NUMBER, UNIT, NAME = 1, 2, 3
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
@@ -65,15 +68,15 @@ def benchmark_matches(
     """
     items = _templates(benchmark.select("item_id", "text", F.xxhash64("item_id", "text").alias("item")).distinct())
     # A copy in one case shows no names, so each item is also indexed with its names as ordinary words.
-    unnamed = F.zip_with("template", "values", lambda kind, value: F.when(kind == NAME, value).otherwise(kind))
+    unnamed = F.zip_with("template", "hashes", lambda kind, word: F.when(kind == NAME, word).otherwise(kind))
     variants = items.withColumn("template", F.explode(F.array("template", unnamed)))
-    variants = variants.withColumn("length", F.size("values"))
+    variants = variants.withColumn("length", F.size("tokens"))
     variants = variants.where(F.col("length") >= min_words).withColumn("width", F.least("length", F.lit(window)))
     placed = variants.withColumn("place", F.expr("explode(sequence(0, length - width))"))
-    index = placed.selectExpr(
+    index = placed.select(
         *("item", "item_id", "length", "width", "place"),
-        "slice(template, place + 1, width) AS kinds",
-        "slice(values, place + 1, width) AS wanted",
+        F.expr("slice(template, place + 1, width) AS kinds"),
+        F.transform(F.expr("slice(tokens, place + 1, width)"), _folded).alias("wanted"),
     )
     index = store(index.distinct().withColumn("hash", F.xxhash64("kinds")), "benchmark_windows")
     row_bytes = "100 + 32 * width + 2 * octet_length(concat_ws('', wanted, item_id))"
@@ -81,51 +84,61 @@ def benchmark_matches(
 
     corpus = _templates(docs.select(document_key().alias("doc"), "text"))
     hits = _windows(corpus, widths or [window]).join(broadcast_if_small(index, size), "hash")
-    ordinary_words = " + ".join(f"if(get(kinds, {place}) NOT LIKE '<%', 1, 0)" for place in range(window))
-    hits = hits.where(f"seen_kinds = kinds AND ({ordinary_words} >= {min_words} OR seen = wanted)")
-    return store(_consistent_matches(hits, min_tokens), "benchmark_matches")
+    return store(_consistent_matches(hits, min_tokens, min_words), "benchmark_matches")
+
+
+def _folded(token: Column) -> Column:
+    return F.replace(F.lower(token), F.lit("ß"), F.lit("ss"))
 
 
 def _templates(texts: DataFrame) -> DataFrame:
-    """Replace `text` by its case-folded tokens as `values`, and by its `template` of words and slots."""
+    """Replace `text` by its `tokens`, their `hashes` without case, and its `template` of those and slots."""
 
-    def kind(token: Column, value: Column) -> Column:
-        is_capitalised = (F.ascii(token) != F.ascii(value)) & (token != F.upper(token))
+    def hashes_of(words: list[str]) -> list[int]:
+        return [int.from_bytes(xxhash.xxh64_digest(word.encode(), SPARK_HASH_SEED), signed=True) for word in words]
+
+    def kind(token: Column, word: Column) -> Column:
+        starts_upper = F.left(token, F.lit(1)) != F.left(F.lower(token), F.lit(1))
         return (
-            F.when(F.ascii(token).between(ord("0"), ord("9")), NUMBER)
-            .when(value.isin(NUMBER_WORDS + UNITS), F.when(value.isin(UNITS), UNIT).otherwise(NUMBER))
-            .when(is_capitalised, NAME)
-            .otherwise(value)
+            F.when((token < ":") & (token >= "0"), NUMBER)
+            .when(
+                word.isin(hashes_of(NUMBER_WORDS + UNITS)), F.when(word.isin(hashes_of(UNITS)), UNIT).otherwise(NUMBER)
+            )
+            .when((F.xxhash64(token) != word) & starts_upper & (token != F.upper(token)), NAME)
+            .otherwise(word)
         )
 
     tokens = texts.withColumn("tokens", F.regexp_extract_all(whole_text(), F.lit(TOKEN), 0)).drop("text")
-    folded = tokens.withColumn("values", F.expr("transform(tokens, token -> replace(lower(token), 'ß', 'ss'))"))
-    return folded.withColumn("template", F.zip_with("tokens", "values", kind)).drop("tokens")
+    hashed = tokens.withColumn("hashes", F.transform("tokens", lambda token: F.xxhash64(_folded(token))))
+    return hashed.withColumn("template", F.zip_with("tokens", "hashes", kind))
 
 
 def _windows(corpus: DataFrame, widths: list[int]) -> DataFrame:
+    """Give the `hash` of each window of each width, with the tokens `seen` from its `start` on."""
     starts = corpus.withColumn("start", F.explode(window_starts(F.size("template"), min(widths))))
-    sized = starts.withColumn("size", F.explode(F.lit(widths))).where("start + size <= size(template)")
-    cut = sized.selectExpr(
-        "doc", "start", "slice(template, start + 1, size) AS seen_kinds", "slice(values, start + 1, size) AS seen"
-    )
-    return cut.withColumn("hash", F.xxhash64("seen_kinds"))
+    hashes = [F.xxhash64(F.slice("template", F.col("start") + 1, width)) for width in widths]
+    each = hashes[0] if len(widths) == 1 else F.explode(F.array(*hashes))
+    return starts.select("doc", "start", each.alias("hash"), F.expr(f"slice(tokens, start + 1, {max(widths)}) AS seen"))
 
 
-def _consistent_matches(hits: DataFrame, min_tokens: int) -> DataFrame:
-    """Gather windows into alignments, each no larger than its item, and keep what the consistent ones cover."""
+def _consistent_matches(hits: DataFrame, min_tokens: int, min_words: int) -> DataFrame:
+    """Verify windows, gather them into alignments no larger than their item, and keep what consistent ones cover."""
     pair = ["doc", "item", "item_id", "length"]
     token = "struct(place + i AS place, kind, wanted[i] AS wanted, seen[i] AS seen)"
-    tokens = hits.selectExpr(
-        *pair, "start - place AS offset", f"explode(transform(kinds, (kind, i) -> {token})) AS token"
+    paired = hits.withColumn("seen", F.transform("seen", _folded)).selectExpr(
+        *pair, "start - place AS offset", f"transform(kinds, (kind, i) -> {token}) AS tokens"
     )
+    may_vary = f"size(filter(tokens, t -> t.kind NOT IN {SLOTS})) >= {min_words}"
+    is_match = f"forall(tokens, t -> t.wanted = t.seen OR t.kind IN {SLOTS} AND {may_vary})"
+    tokens = paired.selectExpr(*pair, "offset", f"explode(if({is_match}, tokens, NULL)) AS token")
     alignments = tokens.groupBy(*pair, "offset").agg(F.collect_set("token").alias("tokens"))
 
-    def determines(slots: str, given: str) -> str:
-        distinct = f"size(array_distinct(transform(filter(tokens, t -> t.kind {slots}), t -> {{}})))"
-        return f"{distinct.format(f't.{given}')} = {distinct.format("t.wanted || ' ' || t.seen")}"
+    def determines(kinds: str, given: str) -> str:
+        slots = f"filter(tokens, t -> t.kind {kinds})"
+        pairings = f"transform({slots}, t -> t.wanted || ' ' || t.seen)"
+        return f"size(array_distinct({slots}.{given})) = size(array_distinct({pairings}))"
 
-    consistent = alignments.where(f"""{determines("LIKE '<%'", "wanted")} AND {determines(f"= '{NAME}'", "seen")}""")
+    consistent = alignments.where(determines(f"IN {SLOTS}", "wanted")).where(determines(f"= {NAME}", "seen"))
     matched = consistent.select(*pair, F.inline("tokens")).groupBy(*pair)
     totals = matched.agg(*named(matched_tokens="size(collect_set(place))", reparameterised="bool_or(wanted != seen)"))
     return totals.where(f"matched_tokens >= least(length, {min_tokens})").drop("item", "length")
