@@ -9,6 +9,6 @@ Documents are frames with an integer `doc_id` and a `text`. Unless an operator s
 - Other columns pass through, whatever their names. One that is named like a result is replaced by it.
 
 Intermediate tables go to the shared checkpoint folder, so a lost executor costs only its running
-tasks. Operators that run Python lower the session's limit on the bytes of an Arrow batch, which
+tasks. Operators that run Python set the session's limit on the bytes of an Arrow batch, which
 bounds the memory of their workers and changes no result.
 """

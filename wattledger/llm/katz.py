@@ -10,6 +10,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,14 +18,26 @@ from pyspark.sql import functions as F
 from wattledger.llm.arrays import run_starts
 from wattledger.llm.documents import whole_text
 from wattledger.llm.execution import bound_arrow_batches, store
-from wattledger.llm.ngrams import Layout, find, ngrams_of, plan_layout, sort_keys, summed, token_ids
-from wattledger.llm.packing import BLOCK_COLUMNS, dealing_order, from_varints, packed, unpacked
+from wattledger.llm.ngrams import (
+    FIRST_LISTED,
+    FIRST_UNLISTED,
+    Layout,
+    find,
+    ngrams_of,
+    plan_layout,
+    sort_keys,
+    summed,
+    token_ids,
+)
+from wattledger.llm.packing import BLOCK_COLUMNS, PLANES, dealing_order, from_planes, packed, unpacked
 from wattledger.operators.joins import stack
 from wattledger.scratch import scratch_path
+from wattledger.sources.folders import Folder
 
 TOKENS_PER_SHARD = 2**20
 # Logarithms are kept as whole multiples of this, so that their sums do not depend on the order of adding.
-LOG_UNIT = 2.0**-36
+# It is negative because most of them are, and small positive numbers pack best.
+LOG_UNIT = -(2.0**-36)
 
 
 class Shard:
@@ -78,7 +91,8 @@ class KatzModel:
     """A model in storage: for each order, a table of `counts` and one of `backoffs`, a row to a shard."""
 
     path: str
-    lexicon: np.ndarray
+    lexicon: pd.Index
+    listed_counts: np.ndarray
     estimates: Estimates
     tokens: int
     vocabulary: int
@@ -98,7 +112,7 @@ class KatzModel:
         order, shards, tokens, vocabulary = arrays["sizes"].tolist()
         discounts, layout = arrays["discounts"].reshape(order, -1), Layout(shards, arrays["crowded"])
         estimates = Estimates(layout, discounts, arrays["crowded_totals"], arrays["crowded_backoffs"])
-        return KatzModel(path, arrays["lexicon"], estimates, tokens, vocabulary)
+        return KatzModel(path, pd.Index(arrays["lexicon"]), arrays["listed_counts"], estimates, tokens, vocabulary)
 
 
 def train_katz(
@@ -123,17 +137,20 @@ def train_katz(
     bound_arrow_batches(spark)
     path, texts = path or scratch_path(spark, "katz"), docs.select(whole_text().alias("text"))
     lexicon, layout = plan_layout(texts, order, tokens_per_shard)
-    counts = _count_ngrams(texts, lexicon, layout, order, path)
-    sizes, frequencies = _frequencies(counts, max_discounted + 1)
+    work = scratch_path(spark, "katz_work")
+    counts, suffixes = _count_ngrams(texts, lexicon, layout, order, path, work)
+    sizes, frequencies = _frequencies(counts, layout, max_discounted + 1)
 
     unweighed = np.zeros(len(layout.crowded), np.int64)
     estimates = Estimates(layout, np.array([good_turing(row) for row in frequencies]), unweighed + 1, unweighed)
     for level in range(1, order + 1):
-        estimates = _weigh_contexts(counts, estimates, level, path)
+        estimates = _weigh_contexts(counts, suffixes, estimates, level, path, work)
+    Folder(spark, work).delete()
 
     summary = {
         "sizes": np.array([order, layout.shards, *sizes]),
-        "lexicon": lexicon,
+        "lexicon": lexicon.to_numpy(),
+        "listed_counts": _listed_counts(counts[1], lexicon),
         "discounts": estimates.discounts.ravel(),
         "crowded": layout.crowded,
         "crowded_totals": estimates.crowded_totals,
@@ -141,7 +158,7 @@ def train_katz(
     }
     row = {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in summary.items()}
     store(spark.createDataFrame(pa.table(row)), "summary", path)
-    return KatzModel(path, lexicon, estimates, *sizes)
+    return KatzModel(path, lexicon, summary["listed_counts"], estimates, *sizes)
 
 
 def good_turing(frequencies: np.ndarray) -> np.ndarray:
@@ -150,7 +167,8 @@ def good_turing(frequencies: np.ndarray) -> np.ndarray:
     counts = np.arange(1, top)
     with np.errstate(divide="ignore", invalid="ignore"):
         kept_whole = top * frequencies[top] / frequencies[1]
-        ratios = ((counts + 1) * frequencies[counts + 1] / (counts * frequencies[counts]) - kept_whole) / (1 - kept_whole)
+        adjusted = (counts + 1) * frequencies[counts + 1] / frequencies[counts]
+        ratios = (adjusted / counts - kept_whole) / (1 - kept_whole)
     discounts[counts] = np.where((ratios > 0) & (ratios < 1) & (kept_whole < 1), ratios, 1)
     return discounts
 
@@ -168,67 +186,92 @@ def _backoff(seen: np.ndarray, freed: np.ndarray, lower: np.ndarray) -> np.ndarr
     return in_log_units((freed + (freed == 0)) / _total(seen, freed) / (1 - lower))
 
 
-def _count_ngrams(texts: DataFrame, lexicon: np.ndarray, layout: Layout, order: int, path: str) -> dict[int, DataFrame]:
-    """Count the longest n-grams in the texts, and each shorter order in the one above, summing before each shuffle."""
+def _count_ngrams(
+    texts: DataFrame, lexicon: pd.Index, layout: Layout, order: int, path: str, work: str
+) -> tuple[dict[int, DataFrame], dict[int, DataFrame]]:
+    """Count the longest n-grams in the texts, and each shorter order in the one above, summing before each shuffle.
 
-    def dealt(grams: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    Returns, by order, the counts and the blocks of suffixes that its shards sent down.
+    """
+
+    def dealt(grams: np.ndarray, counts: np.ndarray, sender: int = 0) -> pa.RecordBatch:
         records = summed(grams, counts)
-        return packed(records, layout.shard_of(records[:-1]))
+        return packed(records, layout.shard_of(records[:-1]), sender)
 
     def from_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             grams = ngrams_of(*token_ids(batch["text"], lexicon), order)
             yield dealt(grams, np.ones(grams.shape[1], np.int64))
 
-    def from_longer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _each_row(batches):
-            records = unpacked(block, len(block["columns"][0]))
-            yield dealt(records[1:-1], records[-1])
+    def merged(blocks: DataFrame, level: int) -> DataFrame:
+        def merge(key: tuple[pa.Scalar], arrived: pa.Table) -> pa.Table:
+            records = unpacked(arrived, level + 1)
+            return pa.table(packed(summed(records[:-1], records[-1]), key[0].as_py()))
+
+        return store(layout.grouped(blocks).applyInArrow(merge, BLOCK_COLUMNS), f"counts/order={level}", path)
 
-    def merge(blocks: pa.Table) -> pa.Table:
-        records = unpacked(blocks, len(blocks["columns"][0]))
-        return pa.table(packed(summed(records[:-1], records[-1]), blocks["shard"][0].as_py()))
+    def shortened(table: DataFrame, level: int) -> DataFrame:
+        def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in _each_row(batches):
+                records = unpacked(block, level + 1)
+                yield dealt(records[1:-1], records[-1], block["shard"][0].as_py())
 
-    tables, blocks = {}, texts.mapInArrow(from_texts, BLOCK_COLUMNS)
-    for level in range(order, 0, -1):
-        tables[level] = store(layout.grouped(blocks).applyInArrow(merge, BLOCK_COLUMNS), f"counts/order={level}", path)
-        blocks = tables[level].mapInArrow(from_longer, BLOCK_COLUMNS)
-    return tables
+        return store(table.coalesce(layout.tasks(table)).mapInArrow(shorten, BLOCK_COLUMNS), f"suffixes_{level}", work)
 
+    counts, suffixes = {order: merged(texts.mapInArrow(from_texts, BLOCK_COLUMNS), order)}, {}
+    for level in range(order, 1, -1):
+        suffixes[level] = shortened(counts[level], level)
+        counts[level - 1] = merged(suffixes[level], level - 1)
+    return counts, suffixes
 
-def _frequencies(counts: dict[int, DataFrame], largest: int) -> tuple[list[int], np.ndarray]:
+
+def _frequencies(counts: dict[int, DataFrame], layout: Layout, largest: int) -> tuple[list[int], np.ndarray]:
     """Return the numbers of all and of distinct tokens, and by order how many n-grams have each small count."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _each_row(batches):
-            values, grams = np.unique(from_varints(block["counts"]), return_counts=True)
-            yield pa.record_batch({"level": np.full(len(values), block["level"][0].as_py()), "n": values, "grams": grams})
-
-    blocks = stack(table.selectExpr(f"{level}L AS level", f"columns[{level}] AS counts") for level, table in counts.items())
-    tallies = blocks.mapInArrow(tally, "level long, n long, grams long").groupBy("level", F.least("n", F.lit(largest + 1)))
+            values, grams = np.unique(from_planes(block["counts"], 1), return_counts=True)
+            levels = np.full(len(values), block["level"][0].as_py())
+            yield pa.record_batch({"level": levels, "n": values, "grams": grams})
+
+    last_column = f"slice(planes, -{len(PLANES)}, {len(PLANES)}) AS counts"
+    blocks = stack(table.selectExpr(f"{level}L AS level", last_column) for level, table in counts.items())
+    tallies = blocks.coalesce(layout.tasks(blocks)).mapInArrow(tally, "level long, n long, grams long")
+    totals = tallies.groupBy("level", F.least("n", F.lit(largest + 1))).agg(F.sum("grams"), F.expr("sum(n * grams)"))
     frequencies, tokens = np.zeros((len(counts), largest + 2), np.int64), 0
-    for level, count, grams, occurrences in tallies.agg(F.sum("grams"), F.expr("sum(n * grams)")).collect():
+    for level, count, grams, occurrences in totals.collect():
         frequencies[level - 1, count] = grams
         tokens += occurrences if level == 1 else 0
     return [tokens, int(frequencies[0].sum())], frequencies[:, :-1]
 
 
-def _weigh_contexts(counts: dict[int, DataFrame], estimates: Estimates, level: int, path: str) -> Estimates:
+def _listed_counts(unigrams: DataFrame, lexicon: pd.Index) -> np.ndarray:
+    """Return by id the counts of the tokens that the lexicon bounds."""
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, counts = unpacked(batch, 2)
+            yield pa.record_batch({"id": ids, "count": counts}).filter(ids < FIRST_UNLISTED)
+
+    found = unigrams.mapInArrow(listed, "id long, count long").toArrow()
+    counts = np.zeros(FIRST_LISTED + len(lexicon), np.int64)
+    counts[found["id"].to_numpy()] = found["count"].to_numpy()
+    return counts
+
+
+def _weigh_contexts(
+    counts: dict[int, DataFrame], suffixes: dict[int, DataFrame], estimates: Estimates, level: int, path: str, work: str
+) -> Estimates:
     """Store the backoff weights of one order, and return the estimates with those of its crowded contexts.
 
-    Each shard asks the next lower order for the distinct suffixes of its n-grams. Answers come back
-    without their keys, in the order of the asking, and a frequent suffix is asked for once by a shard.
+    The next lower order answers each block of suffixes that it was sent with their whole counts. Answers
+    come back without their keys, in the order of the asking.
     """
     layout = estimates.layout
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _each_row(batches):
-            suffixes, _ = Shard(block, level).suffixes()
-            yield packed(suffixes, layout.shard_of(suffixes), part=block["shard"][0].as_py())
-
     def answer(key: tuple[pa.Scalar], questions: pa.Table, block: pa.Table) -> pa.Table:
         shard = Shard(block, level - 1)
-        places = find(shard.grams, unpacked(questions, level - 1))
+        places = find(shard.grams, unpacked(questions, level)[:-1])
         askers = np.repeat(questions["part"].to_numpy(), questions["size"].to_numpy())
         return pa.table(packed([estimates.totals(shard)[places], shard.counts[places]], askers, part=key[0].as_py()))
 
@@ -237,9 +280,9 @@ def _weigh_contexts(counts: dict[int, DataFrame], estimates: Estimates, level: i
         seen, freed = estimates.context_sums(shard)
         lower = np.zeros(len(seen))
         if level > 1:
-            (suffixes, places), (totals, shorter) = shard.suffixes(), unpacked(answers.sort_by("part"), 2)
+            (asked, places), (totals, shorter) = shard.suffixes(), unpacked(answers.sort_by("part"), 2)
             probabilities = np.empty(len(totals))
-            probabilities[dealing_order(layout.shard_of(suffixes))] = estimates.discounted(level - 1, shorter) / totals
+            probabilities[dealing_order(layout.shard_of(asked))] = estimates.discounted(level - 1, shorter) / totals
             lower = shard.by_context(probabilities[places])
         place = layout.crowded_place(shard.contexts)
         parts = pa.table({"place": place, "seen": seen, "freed": freed, "lower": lower}).filter(place >= 0)
@@ -248,8 +291,8 @@ def _weigh_contexts(counts: dict[int, DataFrame], estimates: Estimates, level: i
 
     answers = counts[level].sparkSession.createDataFrame([], BLOCK_COLUMNS).limit(0)
     if level > 1:
-        asked = layout.grouped(counts[level].mapInArrow(ask, BLOCK_COLUMNS)).cogroup(layout.grouped(counts[level - 1]))
-        answers = store(asked.applyInArrow(answer, BLOCK_COLUMNS), "suffix_counts")
+        together = layout.grouped(suffixes[level]).cogroup(layout.grouped(counts[level - 1]))
+        answers = store(together.applyInArrow(answer, BLOCK_COLUMNS), f"answers_{level}", work)
     columns = f"{BLOCK_COLUMNS}, place long, seen long, freed double, lower double"
     weighed = layout.grouped(answers).cogroup(layout.grouped(counts[level])).applyInArrow(weigh, columns)
 

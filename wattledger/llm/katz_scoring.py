@@ -6,6 +6,7 @@ If not, it pays the backoff weight of the context and travels on, one word short
 
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -19,13 +20,13 @@ from wattledger.llm.arrays import offsets_of, run_starts
 from wattledger.llm.documents import document_key, whole_text, with_findings
 from wattledger.llm.execution import bound_arrow_batches, broadcast_if_small, store
 from wattledger.llm.katz import LOG_UNIT, TOKENS_PER_SHARD, Estimates, KatzModel, Shard, in_log_units
-from wattledger.llm.ngrams import SAMPLED_SHARE, Layout, find, ngrams_of, token_ids
-from wattledger.llm.packing import BLOCK_COLUMNS, from_varints, packed, unpacked, varints
+from wattledger.llm.ngrams import FIRST_UNLISTED, SAMPLED_SHARE, Layout, find, ngrams_of, token_ids
+from wattledger.llm.packing import BLOCK_COLUMNS, from_planes, packed, to_planes, unpacked
 from wattledger.operators.joins import attach, stack
 
 # The longest n-grams of a large model are visited in up to this many sweeps over a part of the shards
 # each, so that only that part of the tokens and of the model lies in shuffle files at a time.
-MOST_SWEEPS = 4
+MOST_SWEEPS = 3
 SHARDS_PER_SWEEP = 16
 
 # What the blocks of a model hold, and what those that come back from a visit do.
@@ -34,6 +35,7 @@ _SUMS, _UNSEEN = 0, 1
 _MEASURES = ("log_probability", "log_count", "known")
 _DOCUMENTS_PER_BLOCK = 1024
 
+type _Choice = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, ...]]
 type _Evaluation = Callable[[np.ndarray, np.ndarray, pa.Table], list[pa.RecordBatch]]
 
 
@@ -47,7 +49,7 @@ def score_documents(docs: DataFrame, model: KatzModel, *, tokens_per_shard: int
     spark = docs.sparkSession
     bound_arrow_batches(spark)
     estimates, layout = model.estimates, model.estimates.layout
-    encoded = store(_encoded(docs, model.lexicon), "token_ids")
+    encoded = store(_encoded(docs, model.lexicon, model.listed_counts), "token_ids")
     sample = encoded.sample(SAMPLED_SHARE, seed=0)
 
     def visit(tokens: DataFrame, loads: DataFrame, level: int, evaluate: _Evaluation, part: str = "true") -> DataFrame:
@@ -59,28 +61,29 @@ def score_documents(docs: DataFrame, model: KatzModel, *, tokens_per_shard: int
         tiles = F.ceil(F.sum("size") / share / (2 * tokens_per_shard)).alias("tiles")
         return store(tokens.groupBy("shard").agg(tiles), "shard_loads")
 
-    word_loads = loads_of(_dealt(sample, layout, 1), SAMPLED_SHARE)
-    visits = [visit(_dealt(encoded, layout, 1), word_loads, 1, _count_words)]
+    word_loads = loads_of(_dealt(sample, layout, _unlisted_words), SAMPLED_SHARE)
+    visits = [visit(_dealt(encoded, layout, _unlisted_words), word_loads, 1, _count_words)]
+
+    back_off, longest = partial(_back_off, estimates), partial(_swept_ngrams, layout, model.order)
+    loads = loads_of(_dealt(sample, layout, partial(longest, range(layout.shards))), SAMPLED_SHARE)
+
+    def sweep(start: int, stop: int) -> DataFrame:
+        tokens = _dealt(encoded, layout, partial(longest, range(start, stop)))
+        return visit(tokens, loads, model.order, back_off, f"shard >= {start} AND shard < {stop}")
 
-    back_off = partial(_back_off, estimates)
-    loads = loads_of(_dealt(sample, layout, model.order), SAMPLED_SHARE)
     sweeps = min(MOST_SWEEPS, 1 + model.tokens // (SHARDS_PER_SWEEP * tokens_per_shard))
-    visits.append(
-        stack(
-            visit(_dealt(encoded, layout, model.order, n, sweeps), loads, model.order, back_off, f"shard % {sweeps} = {n}")
-            for n in range(sweeps)
-        )
-    )
+    visits.append(stack(sweep(*ends) for ends in pairwise(layout.shards * n // sweeps for n in range(sweeps + 1))))
     for level in range(model.order - 1, 0, -1):
         unseen = visits[-1].where(F.col("part") == _UNSEEN)
         visits.append(visit(unseen, loads_of(unseen), level, back_off))
 
     def results(found: Column) -> dict[str, Column]:
         all_counts = np.log10(model.tokens + 0.5 * (model.vocabulary + 1))
+        log_counts = found["listed_logs"] + found["log_count"] * LOG_UNIT
         return {
             "n_tokens": found["length"],
-            "n_known": found["known"].cast("long"),
-            "base_score": found["log_count"] * LOG_UNIT - found["length"] * float(all_counts),
+            "n_known": found["listed_known"] + found["known"].cast("long"),
+            "base_score": log_counts - found["length"] * float(all_counts),
             "score": found["log_probability"] * LOG_UNIT,
         }
 
@@ -88,44 +91,62 @@ def score_documents(docs: DataFrame, model: KatzModel, *, tokens_per_shard: int
     return with_findings(docs, encoded.drop("ids").join(totals, "number").dropDuplicates(["doc"]), results)
 
 
-def _encoded(docs: DataFrame, lexicon: np.ndarray) -> DataFrame:
-    @F.arrow_udf("ids binary, length long")
+def _encoded(docs: DataFrame, lexicon: pd.Index, listed_counts: np.ndarray) -> DataFrame:
+    """Give each document a number and its token ids, and count at once the frequent words that the model lists."""
+
+    @F.arrow_udf("ids array<binary>, length long, listed_logs double, listed_known long")
     def tokens(texts: pa.Array) -> pa.Array:
         ids, lengths = token_ids(texts, lexicon)
-        return pa.StructArray.from_arrays([varints(ids, offsets_of(lengths)), lengths], ["ids", "length"])
+        borders, places = offsets_of(lengths), np.minimum(ids, len(listed_counts))
+        by_id = np.log10(listed_counts + 0.5), listed_counts > 0
+        sums = (np.add.reduceat(np.append(values, 0)[places], borders[:-1]) for values in by_id)
+        names = ["ids", "length", "listed_logs", "listed_known"]
+        return pa.StructArray.from_arrays([to_planes([ids], borders), lengths, *sums], names)
 
     columns = named(doc=document_key(), number=F.monotonically_increasing_id(), tokens=tokens(whole_text()))
     return docs.select(*columns).select("doc", "number", "tokens.*")
 
 
-def _dealt(encoded: DataFrame, layout: Layout, order: int, sweep: int = 0, sweeps: int = 1) -> DataFrame:
-    """Address to its shard the document number and the n-gram of each token that belongs to one sweep."""
+def _dealt(encoded: DataFrame, layout: Layout, choose: _Choice) -> DataFrame:
+    """Address to its shard the document number and the n-gram of each chosen token."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lengths = batch["length"].to_numpy()
-            grams = ngrams_of(from_varints(batch["ids"]), lengths, order)
-            shards = layout.shard_of(grams)
-            due = np.flatnonzero(shards % sweeps == sweep)
-            yield packed([np.repeat(batch["number"].to_numpy(), lengths)[due], *grams.take(due, axis=1)], shards[due])
+            places, grams = choose(from_planes(batch["ids"], 1)[0], lengths)
+            numbers = np.repeat(batch["number"].to_numpy(), np.diff(np.searchsorted(places, offsets_of(lengths))))
+            yield packed([numbers, *grams], layout.shard_of(grams))
+
+    return encoded.select("number", "ids", "length").coalesce(layout.tasks(encoded)).mapInArrow(deal, BLOCK_COLUMNS)
+
+
+def _unlisted_words(ids: np.ndarray, _lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    places = np.flatnonzero(ids >= FIRST_UNLISTED)
+    return places, ids[None, places]
+
 
-    return encoded.select("number", "ids", "length").mapInArrow(deal, BLOCK_COLUMNS)
+def _swept_ngrams(
+    layout: Layout, order: int, shards: range, ids: np.ndarray, lengths: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    grams = ngrams_of(ids, lengths, order)
+    targets = layout.shard_of(grams)
+    places = np.flatnonzero((targets >= shards.start) & (targets < shards.stop))
+    return places, grams.take(places, axis=1)
 
 
 def _visited(
     tokens: DataFrame, tables: DataFrame, loads: DataFrame, level: int, evaluate: _Evaluation, layout: Layout
 ) -> DataFrame:
-    """Bring tokens and shards together. A shard that too many tokens want is copied, and they are dealt among the copies."""
+    """Bring tokens and shards together. Too many tokens for one shard are dealt among copies of it."""
 
     def meet(blocks: pa.Table, shard: pa.Table) -> pa.Table:
         records = unpacked(blocks, level + 1)
-        records = records.take(np.argsort(records[0], kind="stable"), axis=1)
         return pa.Table.from_batches(evaluate(records[0], records[1:], shard))
 
     busy, groups = loads.selectExpr("count_if(tiles > 1)", "coalesce(sum(tiles), 1)").first()
     copies = broadcast_if_small(loads.where("tiles > 1"), 16 * busy)
     tokens, tables = (attach(side, copies, ["shard"]).fillna({"tiles": 1}) for side in (tokens, tables))
-    tokens = tokens.withColumn("tile", F.expr("pmod(xxhash64(columns[0]), tiles)"))
+    tokens = tokens.withColumn("tile", F.expr("pmod(xxhash64(planes), tiles)"))
     tables = tables.withColumn("tile", F.expr("explode(sequence(0L, tiles - 1))"))
     tokens, tables = (layout.grouped(side.toDF(*side.columns), "tile", groups=groups) for side in (tokens, tables))
     return tokens.cogroup(tables).applyInArrow(meet, BLOCK_COLUMNS)
@@ -160,8 +181,10 @@ def _part(blocks: pa.Table, part: int) -> pa.Table:
 
 
 def _summed_by_document(numbers: np.ndarray, **terms: np.ndarray) -> pa.RecordBatch:
+    order = np.argsort(numbers, kind="stable")
+    numbers = numbers[order]
     starts = run_starts(numbers)
-    sums = {name: np.add.reduceat(values, starts, dtype=np.int64) for name, values in terms.items()}
+    sums = {name: np.add.reduceat(values[order], starts, dtype=np.int64) for name, values in terms.items()}
     columns = [numbers[starts], *(sums.get(name, np.zeros_like(starts)) for name in _MEASURES)]
     return packed(columns, numbers[starts] // _DOCUMENTS_PER_BLOCK, _SUMS)
 

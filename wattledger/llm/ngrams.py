@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from wattledger.llm.arrays import mixed, offsets_of, run_starts, word_hashes
 from wattledger.llm.execution import store
 
-START, END = 0, 1
+START, END, FIRST_LISTED, FIRST_UNLISTED = 0, 1, 2, 2**62
+SHARDS_PER_TASK = 6
 SAMPLED_SHARE = 1 / 16
 # A listed word or context makes up more than this share of the sample, which bounds both lists at 2**23.
 LEAST_SHARE = 2**-23
@@ -28,16 +29,16 @@ _CONTEXT_STRIDE = 13
 _MULTIPLIER = np.int64(0x5851F42D4C957F2D)
 
 
-def token_ids(texts: pa.Array, lexicon: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def token_ids(texts: pa.Array, lexicon: pd.Index) -> tuple[np.ndarray, np.ndarray]:
     """Return the ids of the words of all texts, each text followed by `END`, and each text's number of them.
 
     A to Z are lower-cased. A word in the lexicon gets a small number, and any other 62 bits of its hash.
     """
     hashes, words, lengths = word_hashes(pc.ascii_lower(texts))
-    places, ids = pd.factorize((hashes >> 2).view(np.int64) | 2**62)
-    listed = pd.Index(ids).get_indexer(lexicon)
-    ids[listed[listed >= 0]] = END + 1 + np.flatnonzero(listed >= 0)
-    return np.insert(ids[places][words], np.cumsum(lengths), END), lengths + 1
+    hashed = (hashes >> 2).view(np.int64) | FIRST_UNLISTED
+    places = lexicon.get_indexer(hashed)
+    ids = np.where(places >= 0, FIRST_LISTED + places, hashed)
+    return np.insert(ids.take(words), np.cumsum(lengths), END), lengths + 1
 
 
 def ngrams_of(ids: np.ndarray, lengths: np.ndarray, order: int) -> np.ndarray:
@@ -59,21 +60,28 @@ def summed(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def find(distinct: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Return the place of each wanted n-gram among distinct ones, or -1."""
+    """Return the place of each wanted n-gram among sorted distinct ones, or -1."""
     held, sought = np.split(sort_keys(np.hstack([distinct, wanted])), [distinct.shape[1]])
-    return pd.Index(held).get_indexer(sought)
+    order, places = np.argsort(sought), np.empty_like(sought)
+    sought = sought[order]
+    nearest = np.searchsorted(held, sought)
+    places[order] = np.where(np.append(held, -1)[nearest] == sought, nearest, -1)
+    return places
 
 
 def sort_keys(grams: np.ndarray) -> np.ndarray:
     """Return one integer for each n-gram that compares exactly as the n-grams do."""
     keys, bound = np.zeros(grams.shape[1], np.int64), 1
     for ids in grams:
-        is_hash, ranks = ids >= 2**62, ids.copy()
-        ranks[is_hash] = ids.max(initial=0, where=~is_hash) + 1 + np.unique(ids[is_hash], return_inverse=True)[1]
+        unlisted, ranks = np.flatnonzero(ids >= FIRST_UNLISTED), ids.copy()
+        ranks[unlisted] = 0
+        ranks[unlisted] = ranks.max(initial=0) + 1 + np.unique(ids[unlisted], return_inverse=True)[1]
         width = int(ranks.max(initial=0)) + 1
         if bound * width >= 2**63:
             keys, bound = np.unique(keys, return_inverse=True)[1], len(keys)
-        keys, bound = keys * width + ranks, bound * width
+        keys *= width
+        keys += ranks
+        bound *= width
     return keys
 
 
@@ -94,18 +102,23 @@ class Layout:
     def shard_of(self, grams: np.ndarray) -> np.ndarray:
         keys = _hashed(grams[:-1])
         is_crowded = pd.Index(self.crowded).get_indexer(keys) >= 0
-        return ((mixed(keys * _MULTIPLIER + is_crowded * grams[-1]) >> 32) * np.uint64(self.shards) >> 32).view(np.int64)
+        fractions = mixed(keys * _MULTIPLIER + is_crowded * grams[-1]) >> 32
+        return ((fractions * np.uint64(self.shards)) >> 32).view(np.int64)
+
+    def tasks(self, df: DataFrame, groups: int = 0) -> int:
+        """Return a number of tasks that gives each a few shards' work, whatever the session's number of partitions."""
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        return max(cores, math.ceil((groups or self.shards) / SHARDS_PER_TASK))
 
     def grouped(self, blocks: DataFrame, *more_keys: str, groups: int = 0) -> GroupedData:
-        """Group blocks by shard, a few groups to a task whatever the session's number of partitions."""
-        tasks = max(blocks.sparkSession.sparkContext.defaultParallelism, (groups or self.shards) // 3)
-        return blocks.repartition(tasks, "shard", *more_keys).groupBy("shard", *more_keys)
+        return blocks.repartition(self.tasks(blocks, groups), "shard", *more_keys).groupBy("shard", *more_keys)
 
 
-def plan_layout(texts: DataFrame, order: int, tokens_per_shard: int) -> tuple[np.ndarray, Layout]:
+def plan_layout(texts: DataFrame, order: int, tokens_per_shard: int) -> tuple[pd.Index, Layout]:
     """Return a lexicon of the frequent words of a column `text`, most frequent first, and a layout for its n-grams."""
-    sample = texts.sample(SAMPLED_SHARE, seed=0)
-    lexicon, tokens = _frequent(sample, lambda batch: token_ids(batch, np.empty(0, np.int64))[0], LEAST_SHARE)
+    sample = store(texts.sample(SAMPLED_SHARE, seed=0), "sampled_texts")
+    words, tokens = _frequent(sample, lambda batch: token_ids(batch, pd.Index([], np.int64))[0], LEAST_SHARE)
+    lexicon = pd.Index(words)
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shards = max(partitions, math.ceil(tokens / SAMPLED_SHARE / tokens_per_shard))
 

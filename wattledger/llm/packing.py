@@ -1,7 +1,7 @@
 """Blocks of integer records, for shuffles that would otherwise move a Spark row for every token.
 
 A block is one row: the `shard` that it is sent to, a `part` that says where it comes from or what it
-is, its number of records, and each of their columns as variable-length integers. Packing and unpacking
+is, its number of records, and their columns in the `planes` of a variable-length code. Packing and unpacking
 work on a whole batch at once, so their cost does not depend on how small the blocks are.
 """
 
@@ -9,11 +9,12 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from wattledger.llm.arrays import binary_array, binary_content, offsets_of, run_starts
 
-BLOCK_COLUMNS = "shard long, part long, size long, columns array<binary>"
+BLOCK_COLUMNS = "shard long, part long, size long, planes array<binary>"
+# An integer's lowest bits go into the first plane. The top bit of an entry says that more follow in the next.
+PLANES = (np.uint8, np.uint8, np.uint8, np.uint32, np.uint16)
 
 
 def packed(columns: Sequence[np.ndarray], shard: np.ndarray | int, part: int = 0) -> pa.RecordBatch:
@@ -21,20 +22,18 @@ def packed(columns: Sequence[np.ndarray], shard: np.ndarray | int, part: int = 0
 
     The first column is stored as differences, so it takes little room if it is sorted.
     """
-    shards = np.broadcast_to(shard, len(columns[0]))
-    order = dealing_order(shards)
-    starts = run_starts(shards[order])
-    borders = np.append(starts, len(order))
+    order = dealing_order(shard) if np.ndim(shard) else slice(None)
+    shards = np.broadcast_to(shard, len(columns[0]))[order]
+    starts = run_starts(shards)
+    borders = np.append(starts, len(shards))
     first, *others = (column[order] for column in columns)
     steps = np.diff(first, prepend=0)
     steps[starts] = first[starts]
-    by_column = pa.concat_arrays([varints(column, borders) for column in ((steps << 1) ^ (steps >> 63), *others)])
-    by_block = by_column.take(np.arange(len(by_column)).reshape(len(columns), -1).T.ravel())
     blocks = {
-        "shard": shards[order[starts]].astype(np.int64),
+        "shard": shards[starts].astype(np.int64),
         "part": np.full(len(starts), part),
         "size": np.diff(borders),
-        "columns": pa.ListArray.from_arrays(np.arange(len(borders)) * len(columns), by_block),
+        "planes": to_planes([(steps << 1) ^ (steps >> 63), *others], borders),
     }
     return pa.record_batch(blocks)
 
@@ -47,38 +46,38 @@ def dealing_order(shards: np.ndarray) -> np.ndarray:
 def unpacked(blocks: pa.Table | pa.RecordBatch, width: int) -> np.ndarray:
     """Return the records of some blocks in their order, as an array of `width` columns by records."""
     sizes = blocks["size"].to_numpy()
-    records = np.empty((width, sizes.sum()), np.int64)
-    for place in range(width if len(sizes) else 0):
-        records[place] = from_varints(pa.chunked_array(pc.list_element(blocks["columns"], place)).combine_chunks())
+    records = from_planes(pa.chunked_array(blocks["planes"]).combine_chunks(), width)
     running = np.cumsum((records[0].view(np.uint64) >> 1).view(np.int64) ^ -(records[0] & 1))
     records[0] = running - np.repeat(np.append(0, running)[offsets_of(sizes)[:-1]], sizes)
     return records
 
 
-def varints(values: np.ndarray, borders: np.ndarray) -> pa.Array:
-    """Write 64-bit integers seven bits to a byte (LEB128), as one binary value between each two borders."""
-    rest = values.view(np.uint64)
-    lengths, longer = np.ones(len(rest), np.uint8), np.flatnonzero(rest > 127)
-    for bits in range(14, 77, 7):
-        lengths[longer] += 1
-        longer = longer[rest[longer] >= 2**bits]
-    offsets = offsets_of(lengths)
-    data, places = np.empty(offsets[-1], np.uint8), offsets[:-1]
-    while rest.size:
-        data[places] = rest.astype(np.uint8) | 128
-        longer = np.flatnonzero(rest > 127)
-        rest, places = rest[longer] >> 7, places[longer] + 1
-    data[offsets[1:] - 1] &= 127
-    return binary_array(data, offsets[borders])
-
-
-def from_varints(values: pa.Array) -> np.ndarray:
-    """Return the integers in all the binary values."""
-    data, _ = binary_content(values)
-    ends = np.flatnonzero(data < 128)
-    numbers, lengths = data[ends].astype(np.int64), np.diff(ends, prepend=-1)
-    longer = np.flatnonzero(lengths > 1)
-    for back in range(1, 10):
-        numbers[longer] = (numbers[longer] << 7) | (data[ends[longer] - back] & 127)
-        longer = longer[lengths[longer] > back + 1]
-    return numbers
+def to_planes(columns: Sequence[np.ndarray], borders: np.ndarray) -> pa.Array:
+    """Code columns of 64-bit integers as one list of binary values for the records between each two borders."""
+    planes = []
+    for column in columns:
+        rest, cuts = column.view(np.uint64), borders
+        for kind in PLANES:
+            bits = np.iinfo(kind).bits - 1
+            goes_on = rest >= 2**bits
+            planes.append(binary_array(rest.astype(kind) | (goes_on.astype(kind) * kind(2**bits)), cuts))
+            longer = np.flatnonzero(goes_on)
+            rest, cuts = rest[longer] >> bits, np.searchsorted(longer, cuts)
+    by_plane = pa.concat_arrays(planes)
+    by_block = by_plane.take(np.arange(len(by_plane)).reshape(len(planes), -1).T.ravel())
+    return pa.ListArray.from_arrays(np.arange(len(borders)) * len(planes), by_block)
+
+
+def from_planes(lists: pa.Array, width: int) -> np.ndarray:
+    """Undo `to_planes` for lists of `width` columns."""
+    planes, columns = lists.flatten(), []
+    for column in range(width):
+        values = np.empty(0, np.int64)
+        for place, kind in reversed(list(enumerate(PLANES, column * len(PLANES)))):
+            data, _ = binary_content(planes.take(np.arange(place, len(planes), width * len(PLANES))), kind)
+            bits = np.iinfo(kind).bits - 1
+            higher, values = values << bits, np.zeros(len(data), np.int64)
+            values[np.flatnonzero(data >= 2**bits)] = higher
+            values |= data & (2**bits - 1)
+        columns.append(values)
+    return np.stack(columns)
