@@ -1,32 +1,46 @@
 import random
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import collected, odd_rows
+from tests.llm.corpora import collected, odd_rows, prose
 from wattledger.llm.lines import delete_repeated_lines, drop_repeated_lines, winnowed
 
 
-def without_repeats(texts, min_lines):
+def without_repeats(texts, min_lines, min_words):
     seen = set()
     for text in texts:
         lines, deleted = text.split("\n"), set()
         worded = [(number, line.strip()) for number, line in enumerate(lines) if line.strip()]
-        for start in range(len(worded) - min_lines + 1):
-            numbers, run = zip(*worded[start : start + min_lines])
-            deleted.update(range(numbers[0], numbers[-1] + 1) if run in seen else ())
-            seen.add(run)
+        for start, stop in combinations(range(len(worded) + 1), 2):
+            numbers, run = zip(*worded[start:stop])
+            is_enough = len(run) in (min_lines, len(worded)) or len(" ".join(run).split()) >= min_words
+            if is_enough and len(run) <= min_lines:
+                deleted.update(range(numbers[0], numbers[-1] + 1) if run in seen else ())
+                seen.add(run)
         yield "\n".join(line for number, line in enumerate(lines) if number not in deleted), len(deleted)
 
 
 @pytest.mark.parametrize("min_lines", [1, 3, 5])
-def test_no_repeated_run_escapes_winnowing(documents, min_lines):
+@pytest.mark.parametrize("min_words", [1, 5])
+def test_no_repeated_run_escapes_winnowing(documents, min_lines, min_words):
     chance = random.Random(min_lines)
     texts = [
         "\n".join(chance.choices(["a", " a\r", "b", "c", "d", "e", "", " "], k=chance.randrange(20))) for _ in range(60)
     ]
-    rows = collected(delete_repeated_lines(documents(list(enumerate(texts))), min_lines=min_lines).orderBy("doc_id"))
-    assert [(row["text"], row["n_removed_lines"]) for row in rows] == list(without_repeats(texts, min_lines))
+    cleaned = delete_repeated_lines(documents(list(enumerate(texts))), min_lines=min_lines, min_words=min_words)
+    rows = collected(cleaned.orderBy("doc_id"))
+    assert [(row["text"], row["n_removed_lines"]) for row in rows] == list(without_repeats(texts, min_lines, min_words))
+
+
+@pytest.mark.parametrize("options, last", [({}, "e"), ({"min_words": 4}, "e\nHome")])
+def test_repeats_of_one_or_two_lines_go(documents, options, last):
+    footer, paragraph = prose(1, 9), prose(2, 400)
+    firsts = [f"Home\n{footer}\nsign in\nsign up", paragraph, "Hello"]
+    copies = [f"a\n{footer}\nb", "c\nsign in\n\nsign up\nd", *firsts, "e\nHome"]
+    rows = collected(delete_repeated_lines(documents(list(enumerate(firsts + copies))), **options).orderBy("doc_id"))
+    assert [row["text"] for row in rows] == [*firsts, "a\nb", "c\nd", "", "", "", last]
 
 
 def test_winnowing_keeps_about_two_lines_of_each_window_and_one(documents):

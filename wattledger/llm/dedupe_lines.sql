@@ -4,6 +4,11 @@ WITH numbered AS (
 ), worded AS (
     SELECT doc_id, place, regexp_replace(line, '^[\s\v]+|[\s\v]+$', '', 'g') AS content FROM numbered WHERE content != ''
 ), runs AS (
+    SELECT doc_id, place AS first_place, place AS last_place, content AS run FROM worded
+    UNION ALL
+    SELECT doc_id, place, lead(place) OVER onward, content || chr(10) || lead(content) OVER onward
+    FROM worded WINDOW onward AS (PARTITION BY doc_id ORDER BY place)
+    UNION ALL
     SELECT doc_id, place AS first_place, lead(place, 2) OVER down AS last_place,
         content || chr(10) || lead(content) OVER down || chr(10) || lead(content, 2) OVER down AS run
     FROM worded WINDOW down AS (PARTITION BY doc_id ORDER BY place)

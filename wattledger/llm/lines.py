@@ -16,13 +16,17 @@ from wattledger.llm.documents import (
     window_starts,
     with_findings,
     without_spans,
+    words_of,
 )
 from wattledger.llm.execution import store
-from wattledger.operators.joins import attach
+from wattledger.operators.joins import attach, stack
 
 
-def delete_repeated_lines(docs: DataFrame, *, min_lines: int = 3) -> DataFrame:
-    """Delete from `text` each line in a run of `min_lines` lines that has already occurred.
+def delete_repeated_lines(docs: DataFrame, *, min_lines: int = 3, min_words: int = 1) -> DataFrame:
+    """Delete from `text` each run of lines that has already occurred and has `min_lines` lines or `min_words` words.
+
+    By default that is every repeated line. A higher `min_words` spares short lines, such as a closing
+    brace, unless they repeat in a run or are a whole copy of an earlier text.
 
     The earlier run may start in an earlier document or further up in the same one, and runs are judged
     on the input. Lines end at line feeds and are compared without their outer white space. Blank lines
@@ -39,46 +43,51 @@ def delete_repeated_lines(docs: DataFrame, *, min_lines: int = 3) -> DataFrame:
             "removed_lines": F.coalesce(found["spans"], F.array()),
         }
 
-    return with_findings(docs, repeated_runs(docs, min_lines), results)
+    return with_findings(docs, repeated_runs(docs, min_lines, min_words), results)
 
 
-def drop_repeated_lines(docs: DataFrame, *, min_lines: int = 3) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, *, min_lines: int = 3, min_words: int = 1) -> DataFrame:
     """Like `delete_repeated_lines`, but add no columns, and drop the documents that lose their last word."""
     cut = unused_name(docs, "cut")
-    runs = repeated_runs(docs, min_lines)
+    runs = repeated_runs(docs, min_lines, min_words)
     changed = with_findings(docs, runs, lambda found: {"text": _without_lines(found["spans"]), cut: found.isNotNull()})
     return changed.where(~F.col(cut) | F.col("text").rlike(WORD)).drop(cut)
 
 
-def repeated_runs(docs: DataFrame, min_lines: int) -> DataFrame:
+def repeated_runs(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
     """Give each `doc` that repeats earlier runs the merged `spans` of their lines.
 
     Equal runs select the same fingerprint at the same place, so only fingerprints that occur twice
     need to be followed up. Each is extended up and down in every way that makes `min_lines` lines, and
     compared with the first position that extends alike. A run that a third of the corpus shares thus
     costs one comparison for each copy, and longer repeats come about as overlapping matches merge.
+    Winnowing promises nothing for runs of fewer lines, so each of those that counts is fingerprinted.
     """
-    if min_lines < 1:
-        raise ValueError("A run has at least one line")
+    if min_lines < 1 or min_words < 1:
+        raise ValueError("A run has at least one line and one word")
     positions = store(docs.select(document_key().alias("doc"), F.inline(winnowed(min_lines))), "line_fingerprints")
     repeated = positions.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
     around = F.col("around")
     runs = F.transform(window_starts(F.size(around), min_lines), lambda up: F.slice(around, up + 1, min_lines))
+    followed = attach(positions, repeated, ["fingerprint"], "left_semi")
+    candidates = followed.select("doc", "fingerprint", F.explode(runs).alias("run"))
     run = F.col("run")
-    extended = (
-        attach(positions, repeated, ["fingerprint"], "left_semi")
-        .select("doc", "fingerprint", F.explode(runs).alias("run"))
-        .select(
-            "fingerprint",
-            F.xxhash64(run["hash"]).alias("extension"),
-            F.struct("doc", span(run[0]["line"], run[min_lines - 1]["line"] + 1).alias("span")).alias("position"),
-        )
+    if min_lines > 1:
+        short = docs.select(document_key().alias("doc"), F.explode(_short_runs(min_lines, min_words)).alias("run"))
+        candidates = stack([candidates, short.select("doc", run[0]["hash"].alias("fingerprint"), "run")])
+    extended = candidates.select(
+        "fingerprint",
+        F.xxhash64(run["hash"]).alias("extension"),
+        F.struct("doc", span(run[0]["line"], F.array_max(run["line"]) + 1).alias("span")).alias("position"),
     )
     match = ["fingerprint", "extension"]
     extended = store(extended, "extended_runs")
     firsts = extended.groupBy(*match).agg(F.min("position").alias("first"), F.count("*").alias("copies"))
     later = attach(extended, firsts.where("copies > 1"), match, "inner").where("position > first").select("position.*")
-    return store(later.groupBy("doc").agg(merged_spans(F.collect_set("span")).alias("spans")), "repeated_runs")
+    # A short run may lie strictly inside a longer one, so they are merged line by line.
+    lines = later.selectExpr("doc", "explode(sequence(span.start, span.stop - 1)) AS line")
+    spans = F.transform(F.collect_set("line"), lambda line: span(line, line + 1))
+    return store(lines.groupBy("doc").agg(merged_spans(spans).alias("spans")), "repeated_runs")
 
 
 def winnowed(window: int) -> Column:
@@ -88,10 +97,6 @@ def winnowed(window: int) -> Column:
     window with it.
     """
 
-    def hashed(line: Column, number: Column) -> Column:
-        content = F.btrim(line, F.lit(WHITE_SPACE))
-        return F.when(line.rlike(WORD), F.struct(number.alias("line"), F.xxhash64(content).alias("hash")))
-
     def selected(lines: Column) -> Column:
         def smallest(start: Column) -> Column:
             ranked = (F.struct(lines[start + i]["hash"].alias("hash"), (-start - i).alias("up")) for i in range(window))
@@ -105,7 +110,34 @@ def winnowed(window: int) -> Column:
         places = F.transform(window_starts(F.size(lines), window), smallest)
         return F.transform(F.array_distinct(places), with_neighbours)
 
-    return computed_once(F.array_compact(F.transform(F.split(whole_text(), "\n"), hashed)), selected)
+    return computed_once(_hashed_lines(), selected)
+
+
+def _short_runs(window: int, min_words: int) -> Column:
+    """Return the runs of under `window` lines that have `min_words` words or are the whole of `text`."""
+
+    def runs(parts: Column) -> Column:
+        lines, words = parts["lines"], parts["words"]
+
+        def of_width(width: int) -> Column:
+            return F.transform(window_starts(F.size(lines), width), lambda start: F.slice(lines, start + 1, width))
+
+        def is_enough(run: Column) -> Column:
+            total = F.aggregate(run, F.lit(0), lambda sum_, this: sum_ + words[this["line"]])
+            return (total >= min_words) | (F.size(run) == F.size(lines))
+
+        return F.filter(F.concat(*map(of_width, range(1, window))), is_enough)
+
+    counts = F.transform(F.split(whole_text(), "\n"), lambda line: F.size(words_of(line)))
+    return computed_once(F.struct(_hashed_lines().alias("lines"), counts.alias("words")), runs)
+
+
+def _hashed_lines() -> Column:
+    def hashed(line: Column, number: Column) -> Column:
+        content = F.btrim(line, F.lit(WHITE_SPACE))
+        return F.when(line.rlike(WORD), F.struct(number.alias("line"), F.xxhash64(content).alias("hash")))
+
+    return F.array_compact(F.transform(F.split(whole_text(), "\n"), hashed))
 
 
 def _without_lines(spans: Column) -> Column:

@@ -67,7 +67,7 @@ def filter_page_urls(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedupe_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Return each document's text without the runs of three or more lines that occurred before."""
+    """Return each document's text without the lines that occurred before."""
     cleaned = delete_repeated_lines(read_table(spark, folder, "documents"))
     return cleaned.select("doc_id", "n_lines", "n_removed_lines", "text")
 
