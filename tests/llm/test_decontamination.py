@@ -60,6 +60,23 @@ def test_verbatim_and_consistently_changed_items_are_caught(corpus, benchmark, l
     assert len(rows) == corpus.count()
 
 
+def test_ordinary_words_are_counted_over_the_whole_alignment(documents, frame):
+    # Made-up questions that consist mostly of slots.
+    weights = "{} has {} kg and {} has {} kg. How many kg in all?"
+    series = f"{prose(5, 13)} 1 2 3 4 5 6"
+    items = [(1, weights.format("Tom", 5, "Ann", 3)), (2, f"{series} 1"), (3, "1 2 3 or 4 5 6 or 7 8 9 or 10 11")]
+    texts = [
+        weights.format("Tom", 8, "Ann", 9),
+        weights.format("Eve", 8, "Dan", 9),
+        weights.format("Eve", 8, "Eve", 9),
+        f"{series} 7",
+        "21 22 23 or 24 25 26 or 27 28 29 or 30 31",
+    ]
+    rows = collected(flag_contaminated(documents(list(enumerate(texts))), frame("item_id long, text string", items)))
+    caught = {row["doc_id"]: (row["matched_tokens"], row["reparameterised"]) for row in rows if row["contaminated"]}
+    assert caught == {0: (14, True), 1: (14, True), 3: (19, False)}
+
+
 def test_dropping_leaves_every_clean_row(corpus, benchmark):
     kept = [row["doc_id"] for row in collected(drop_contaminated(corpus, benchmark))]
     assert sorted(kept, key=str) == sorted([*CLEAN, *(number for number, _ in odd_rows())], key=str)

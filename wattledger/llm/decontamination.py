@@ -61,10 +61,12 @@ def benchmark_matches(
     alignment, which counts only if its slots are filled consistently: where the item repeats a value
     the document must too, and two names may not become one.
 
-    An item shorter than `window` is matched whole. A window with under `min_words` ordinary words could
-    fit any table or list of names, so it must match in its values too. An item with under `min_words`
-    tokens, a null or empty one included, matches nothing. Repeated items count once, and a null
-    `item_id` is reported as null.
+    An item shorter than `window` is matched whole. An alignment with under `min_words` ordinary words
+    could fit any table or list of names, so its windows must match in their values too. Windows that do,
+    or that have `min_words` ordinary words of their own, are also judged apart from the rest, so that a
+    chance fit beside them cannot make them inconsistent. An item with under `min_words` tokens, a null
+    or empty one included, matches nothing. Repeated items count once, and a null `item_id` is reported
+    as null.
     """
     items = _templates(benchmark.select("item_id", "text", F.xxhash64("item_id", "text").alias("item")).distinct())
     # A copy in one case shows no names, so each item is also indexed with its names as ordinary words.
@@ -129,9 +131,14 @@ def _consistent_matches(hits: DataFrame, min_tokens: int, min_words: int) -> Dat
         *pair, "start - place AS offset", f"transform(kinds, (kind, i) -> {token}) AS tokens"
     )
     may_vary = f"size(filter(tokens, t -> t.kind NOT IN {SLOTS})) >= {min_words}"
-    is_match = f"forall(tokens, t -> t.wanted = t.seen OR t.kind IN {SLOTS} AND {may_vary})"
-    tokens = paired.selectExpr(*pair, "offset", f"explode(if({is_match}, tokens, NULL)) AS token")
-    alignments = tokens.groupBy(*pair, "offset").agg(F.collect_set("token").alias("tokens"))
+    is_match = f"forall(tokens, t -> t.wanted = t.seen OR t.kind IN {SLOTS})"
+    is_firm = f"{may_vary} OR forall(tokens, t -> t.wanted = t.seen) AS is_firm"
+    windows = paired.selectExpr("*", is_firm)
+    tokens = windows.selectExpr(*pair, "offset", "is_firm", f"explode(if({is_match}, tokens, NULL)) AS token")
+    gathered = tokens.groupBy(*pair, "offset").agg(
+        *named(tokens="collect_set(token)", firm="collect_set(token) FILTER (WHERE is_firm)")
+    )
+    alignments = gathered.selectExpr(*pair, f"explode(if({may_vary}, array(tokens, firm), array(firm))) AS tokens")
 
     def determines(kinds: str, given: str) -> str:
         slots = f"filter(tokens, t -> t.kind {kinds})"
