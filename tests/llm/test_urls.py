@@ -55,6 +55,15 @@ def test_hosts_answer_for_the_links_that_they_make(frame, pages):
     assert {row["host"] for row in rows if row["verdict"] == "block"} == {"spam.test", "farm.test"}
 
 
+def test_a_link_farm_is_blocked_however_many_hosts_share_the_distrust(frame, pages):
+    rules = [("allow", "good.test", "/"), ("block", "spam.test", "/")]
+    farm = {f"farm{n}.test": "spam.test" for n in range(400)} | {f"feeder{n}.test": "farm0.test" for n in range(100)}
+    linking = farm | {"good.test": "vouched.test", "vouched.test": "spam.test", "apart.test": "good.test"}
+    given = pages([(f"http://{host}/", f'<a href="http://{target}/">') for host, target in linking.items()])
+    rows = collected(filter_urls(given, frame(RULE_COLUMNS, rules)))
+    assert {row["host"] for row in rows if row["verdict"] == "block"} == set(farm)
+
+
 def test_scores_solve_the_pagerank_equations_around_a_hub(frame):
     chance, size = random.Random(0), 40
     links = [(chance.randrange(size), chance.randrange(size)) for _ in range(80)] + [

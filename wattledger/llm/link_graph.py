@@ -9,10 +9,13 @@ from wattledger.functions import named
 from wattledger.llm.execution import store
 from wattledger.operators.joins import attach, stack, with_group_values
 
+DAMPING = 0.5
 HOPS_PER_CHECKPOINT = 5
 
 
-def propagate_trust(edges: DataFrame, seeds: DataFrame, *, damping: float = 0.5, tolerance: float = 1e-3) -> DataFrame:
+def propagate_trust(
+    edges: DataFrame, seeds: DataFrame, *, damping: float = DAMPING, tolerance: float = 1e-3
+) -> DataFrame:
     """Return the `trust` and `distrust` of each `host` that a seed reaches.
 
     `edges` go from `source` to `target`; repeats, loops and null ends are ignored. `seeds` gives hosts a
@@ -42,3 +45,27 @@ def propagate_trust(edges: DataFrame, seeds: DataFrame, *, damping: float = 0.5,
             scores = store(scores, "host_scores")
     totals = named(trust="sum(if(is_trust, score, 0))", distrust="sum(if(is_trust, 0, score))")
     return store(scores.groupBy("host").agg(*totals), "host_scores")
+
+
+def blamed_hosts(edges: DataFrame, seeds: DataFrame, scores: DataFrame, least: float, damping: float) -> DataFrame:
+    """Return the `blame` of each `host` whose blame reaches `least` and exceeds its trust in `scores`.
+
+    Blame is the distrust of a seed, damped at each hop but not divided among the hosts that link to it,
+    so no host can hide in a crowd. A host takes the most that any of its links brings, and passes it on
+    only if its trust does not outweigh it. Hops go on for as long as any host gains enough.
+    """
+    links = edges.where("source != target").selectExpr("target AS host", "source AS heir")
+
+    def unexcused(blames: DataFrame) -> DataFrame:
+        most = blames.where(F.col("blame") >= least).groupBy("host").agg(F.max("blame").alias("blame"))
+        return attach(most, scores, ["host"]).where("blame > coalesce(trust, 0)").select("host", "blame")
+
+    gains = [store(seeds.where("distrust > 0").selectExpr("host", "double(distrust) AS blame"), "host_blame")]
+    while True:
+        passed_on = gains[-1].withColumn("blame", F.col("blame") * damping).where(F.col("blame") >= least)
+        if passed_on.isEmpty():
+            return store(unexcused(stack(gains)), "host_blame")
+        inherited = unexcused(attach(links, passed_on, ["host"], "inner").selectExpr("heir AS host", "blame"))
+        known = stack(gains).groupBy("host").agg(F.max("blame").alias("known"))
+        gained = attach(inherited, known, ["host"]).where("blame > coalesce(known, 0)").drop("known")
+        gains.append(store(gained, "host_blame"))
