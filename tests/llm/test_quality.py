@@ -49,6 +49,18 @@ def test_a_document_is_judged_by_its_own_peers_however_many_copies_it_has(docume
     assert sorted((row["doc_id"], row["source"]) for row in kept) == [(row[0], row[3]) for row in clean]
 
 
+@pytest.mark.parametrize("refrains", [3, 60], ids=["few refrains", "measured spread"])
+def test_a_text_of_mostly_duplicate_short_lines_is_rejected(documents, refrains):
+    def with_duplicates(seed, lines, duplicates):
+        paragraphs = [prose(100 * seed + n, 40) for n in range(lines - duplicates - 1)]
+        return "\n".join(paragraphs + ["menu"] * (duplicates + 1))
+
+    clean = [(n, prose(n, 80 + n)) for n in range(400)]
+    clean += [(n, with_duplicates(n, 4 + n % 20, 1)) for n in range(400, 400 + refrains)]
+    rows = collected(judge_quality(documents([*clean, (500, with_duplicates(500, 20, 12))])))
+    assert [(row["doc_id"], row["base_failed"]) for row in rows if not row["kept"]] == [(500, False)]
+
+
 def test_the_fit_ignores_a_fifth_of_outliers_in_each_scope(frame):
     chance, shape = np.random.default_rng(0), np.array([[4.0, 1.5, 0], [1.5, 1, 0.2], [0, 0.2, 0.5]])
     rows = []

@@ -26,15 +26,18 @@ BASE_FAILED = "n_words < 10 OR 100 * n_repeat_words > 20 * n_words"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 # Each statistic, transformed to be about normal, and the least spread that its fit may assume. Without
-# that, one stray symbol or refrain would be infinitely far from a source that has none.
+# that, one stray symbol or refrain would be infinitely far from a source that has none. None leaves
+# it to the spread among the documents in which the statistic is not 0.
 STATISTICS = {
     "ln(word_chars / n_words)": 0.05,
     "sqrt(n_symbols / word_chars)": 0.05,
     "sqrt(n_capitals / word_chars)": 0.05,
     "sqrt(n_non_letters / word_chars)": 0.05,
-    "sqrt(n_dup_lines / n_lines)": 0.15,
-    "sqrt(n_repeat_words / n_words)": 0.15,
+    "sqrt(n_dup_lines / n_lines)": None,
+    "sqrt(n_repeat_words / n_words)": None,
 }
+# A spread taken from the corpus stays within these, so that neither equal values nor much junk can set it.
+SPREAD_LIMITS = (0.05, 0.15)
 # The peers of a document, from the closest to the widest.
 PEERS = (("lang", "source"), ("lang",), ())
 
@@ -62,14 +65,16 @@ def drop_low_quality(docs: DataFrame, *, false_alarms: float = 1e-6, min_peers:
 
 
 def _verdicts(docs: DataFrame, false_alarms: float, min_peers: int) -> DataFrame:
-    scopes = F.array(*(F.xxhash64(F.to_json(F.struct(F.lit(len(peers)), *peers))) for peers in PEERS))
-    counted = docs.select(*named(doc=document_key(*PEERS[0]), scopes=scopes, counts=_counts()))
+    scopes = [F.xxhash64(F.to_json(F.struct(F.lit(len(peers)), *peers))) for peers in PEERS]
+    counted = docs.select(*named(doc=document_key(*PEERS[0]), scopes=F.array(*scopes), counts=_counts()))
     described = store(counted, "text_statistics").select("doc", "scopes", "counts.*")
     described = described.withColumn("base_failed", F.expr(BASE_FAILED))
     described = described.withColumn("x", F.expr(f"if(base_failed, NULL, array({', '.join(STATISTICS)}))"))
 
     points = described.where("NOT base_failed").select(F.explode("scopes").alias("scope"), "x").distinct()
-    fits = fit_mcd(store(points, "statistic_vectors"), list(STATISTICS.values())).where(F.col("size") >= min_peers)
+    points = store(points, "statistic_vectors")
+    ridge = _least_spreads(points.where(F.col("scope") == scopes[-1]), min_peers)
+    fits = fit_mcd(points, ridge).where(F.col("size") >= min_peers)
     judged = described.distinct().withColumn("squared", F.lit(None).cast("double"))
     for level in range(len(PEERS)):
         fitted = attach(judged.withColumn("scope", F.col("scopes")[level]), fits, ["scope"])
@@ -80,6 +85,20 @@ def _verdicts(docs: DataFrame, false_alarms: float, min_peers: int) -> DataFrame
     return judged.select("doc", *COUNTS, "base_failed", *verdict)
 
 
+def _least_spreads(points: DataFrame, min_values: int) -> list[float]:
+    """Fill in the open spreads of `STATISTICS` from quartiles. Under `min_values` give the middle of the limits."""
+    low, high = SPREAD_LIMITS
+
+    def measured(i: int) -> str:
+        # Rounded, a statistic has few enough values for exact quartiles of a corpus of any size.
+        lower, upper = (f"percentile(round(nullif(x[{i}], 0), 3), {share})" for share in (0.25, 0.75))
+        spread = f"least(greatest(({upper} - {lower}) / 1.349, {low}D), {high}D)"
+        return f"if(count_if(x[{i}] > 0) >= {min_values}, {spread}, {(low + high) / 2}D)"
+
+    spreads = (measured(i) if given is None else f"{given}D" for i, given in enumerate(STATISTICS.values()))
+    return list(points.selectExpr(*spreads).first())
+
+
 def _counts() -> Column:
     text = whole_text()
 
