@@ -1,5 +1,7 @@
 """NumPy and Arrow steps that several operators apply to a batch inside a task."""
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -29,6 +31,12 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_first)
 
 
+def bounded_slices(sizes: np.ndarray, limit: int) -> list[slice]:
+    """Cut some items into runs whose sizes, but for that of their last item, add up to less than `limit`."""
+    starts = run_starts(offsets_of(sizes)[:-1] // limit)[1:]
+    return [slice(*ends) for ends in pairwise([0, *starts.tolist(), len(sizes)])]
+
+
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Split texts, none of them null, at ASCII white space.
 

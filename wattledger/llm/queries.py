@@ -12,9 +12,11 @@ from wattledger.llm.katz_scoring import score_documents
 from wattledger.llm.lines import delete_repeated_lines
 from wattledger.llm.pieces import encode_and_verify, load_piece_model
 from wattledger.llm.quality import COUNTS, judge_quality
+from wattledger.llm.sequences import pack_sequences, sequence_pieces
 from wattledger.llm.sharding import assign_shards, write_shards
 from wattledger.llm.simhash import near_duplicate_groups
 from wattledger.llm.substrings import remove_repeated_passages
+from wattledger.llm.tokenizing import tokenize_texts
 from wattledger.llm.urls import filter_urls
 from wattledger.llm.warc_reader import read_warc
 from wattledger.llm.warc_writer import payload_digest, write_warc
@@ -22,6 +24,8 @@ from wattledger.operators.joins import attach
 from wattledger.scratch import scratch_path
 
 SHARDS = 16
+SEQUENCE_TOKENS = 1024
+END_ID = 0
 # One document in five is kept out of training. One without an id is not.
 HELD_OUT = "crc32(string(doc_id)) % 5 <=> 1"
 URL_RULES = """VALUES
@@ -129,3 +133,11 @@ def shard_documents(spark: SparkSession, folder: str, *, output: str | None = No
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def pack_documents(spark: SparkSession, folder: str, *, tokenizer_path: str | None = None) -> DataFrame:
+    """Pack the ids of all documents into training sequences, and list the pieces that each sequence holds."""
+    docs = tokenize_texts(read_table(spark, folder, "documents"), end_id=END_ID, path=tokenizer_path)
+    return sequence_pieces(pack_sequences(docs, SEQUENCE_TOKENS)).selectExpr(
+        "doc_id", "start", "length", "crc32(token_bytes) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
