@@ -69,17 +69,16 @@ def true_matches(spark, dataset) -> dict[tuple, tuple]:
     return all_pair_matches(with_fuel_shares(spark, dataset))
 
 
-@pytest.fixture(params=["in_one_pass", "crowded"])
+@pytest.fixture(params=["wide_cells", "deep_trees"])
 def search_mode(request, monkeypatch) -> None:
-    if request.param == "crowded":
-        monkeypatch.setattr(similarity, "ROWS_PER_TILE", 3)
-        monkeypatch.setattr(similarity, "CROWDED_BUCKET", 0)
+    if request.param == "deep_trees":
+        monkeypatch.setattr(similarity, "PARTS_PER_CELL", 2)
 
 
 def test_similar_records_agree_with_comparing_all_pairs(spark, dataset, true_matches, search_mode):
     found = {row[:2]: row[2:] for row in similar_steam_records(spark, Source(dataset.folder)).collect()}
     right = [key for key, (match, _) in found.items() if true_matches.get(key, [None])[0] == match]
-    assert len(right) >= 0.99 * max(len(found), len(true_matches)) > 0
+    assert len(right) == len(found) == len(true_matches) > 0
     assert [found[key][1] for key in right] == pytest.approx([true_matches[key][1] for key in right], abs=1.1e-6)
 
 

@@ -1,341 +1,237 @@
-"""Finding each record's most similar record in every other period, without comparing all pairs.
+"""Finding each record's most similar record in every other period, exactly and without comparing all pairs.
 
-A record is a vector of blocks: TF-IDF weighted character n-grams of its name, one-hot categories,
-and some scaled amounts. Similarity is the cosine of two such vectors. Work is done once for each
-distinct name, then once for each distinct profile (name and categories), and only then for
-records. Profiles meet through locality-sensitive hashing; every reported similarity is exact.
+A record is a vector of blocks: TF-IDF weighted character n-grams of its name, one-hot categories, and
+some scaled amounts. Similarity is the cosine of two such vectors.
 
-Where many records look alike, hashing alone would still pair them all. The search then goes in
-passes, from the profiles that agree in most categories to those that agree in fewest, and each pass
-skips whatever provably cannot beat the matches already found. Records that differ only in their
-amounts are searched through ever finer cells, opening only those that can hold a better match.
+Records are filed in an inverted index, in one list for each term of their name, each set of their
+categories that could suffice for a match, and their period. Two records meet in the list of the rarest
+term and of all the categories that they share, where their similarity has a tight upper bound (as in
+Anastasiu and Karypis, 2014). Each search first scores one record of its most promising list, and
+then opens only what could beat its best match so far. A long list opens as a tree of cells of records
+with like amounts, each with a bound of its own. Nothing is capped or sampled.
 """
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import product
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions import named
-from wattledger.functions.aggregates import weighted_average
+from wattledger.functions.aggregates import only_value
 from wattledger.operators.dedupe import top_per_key
-from wattledger.operators.joins import attach, over_all_cores, stack, tiled_join, with_group_values
-from wattledger.scratch import materialize
+from wattledger.operators.joins import attach, over_all_cores, stack
+from wattledger.operators.name_vectors import name_cosine, name_vectors
+from wattledger.operators.ordered import number_rows
+from wattledger.scratch import materialize, materialize_with
 
-# The chance of finding a pair that only just reaches the threshold; closer pairs are all but certain.
-RECALL_AT_THRESHOLD = 0.9
-ROWS_PER_TILE = 1000
-ROUNDING = 1e-6
-# Once the average record shares some kind of bucket with this many, searching in passes repays its extra steps.
-CROWDED_BUCKET = 150
-# More variants of one profile and period than this are cut into cells, each amount into so many parts at a time.
-VARIANTS_PER_CELL = 16
-PARTS_PER_CUT = 4
+PARTS_PER_CELL = 16
+# Added to every bound, so that errors of arithmetic cannot rule a match out.
+LEEWAY = 1e-9
+
+_SEARCH = ["variant", "match_period"]
+_LIST = ["list", "match_period"]
+_CURVE_BITS = 56
 
 
 @dataclass(frozen=True)
 class RecordLayout:
     """The columns that make up a record's vector, and the length that each block is given.
 
-    The `amounts` are already scaled, and their squares add up to at most `amounts_limit`.
+    The `amounts` are already scaled to lie between 0 and 1.
     """
 
     name: str
     name_weight: float
     categories: Mapping[str, float]
     amounts: Sequence[str]
-    amounts_limit: float
     gram_sizes: tuple[int, int] = (2, 10)
 
-    @property
-    def profile_size(self) -> float:
-        """The squared length of the name and category blocks."""
-        return self.name_weight**2 + sum(weight**2 for weight in self.categories.values())
-
-    def best_cosine(self, shared: Column | float) -> Column | float:
-        """Bound the cosine of two named profiles with a given dot product, whatever their amounts."""
-        return (shared + self.amounts_limit) / (self.profile_size + self.amounts_limit) + ROUNDING
-
-    def own_size(self) -> Column:
-        """Like `profile_size`, for one row. A name too short for any gram adds nothing."""
-        lost = F.when(F.length(self.name) >= self.gram_sizes[0], 0.0).otherwise(self.name_weight**2)
-        return self.profile_size - lost
-
-
-def _name_vectors(records: DataFrame, layout: RecordLayout) -> DataFrame:
-    """Give each distinct name its sorted n-gram hashes, `grams`, and their `weights`."""
-    name, (shortest, longest) = layout.name, layout.gram_sizes
-    counts = (
-        over_all_cores(records.groupBy(name).agg(F.count("*").alias("records")), name, "records")
-        .selectExpr("*", f"explode(sequence({shortest}, {longest})) AS size")
-        .where(f"size <= length({name})")
-        .selectExpr("*", f"explode(sequence(1, length({name}) - size + 1)) AS start")
-        .groupBy(name, "records", F.expr(f"xxhash64(substring({name}, start, size)) AS gram"))
-        .count()
-    )
-    weight = F.expr(f"count * (ln({records.count() + 1}D / (holders + 1)) + 1) AS weight")
-    return (
-        with_group_values(counts, ["gram"], holders="sum(records)")
-        .groupBy(name, "records")
-        .agg(F.sort_array(F.collect_list(F.struct("gram", weight))).alias("terms"))
-        .selectExpr(name, "terms.gram AS grams", "terms.weight AS weights")
-    )
-
-
-def _name_cosines(grams: pa.Array, weights: pa.Array, other_grams: pa.Array, other_weights: pa.Array) -> pa.Array:
-    """Take the cosines of a whole batch of pairs of sparse vectors in one merge; 0 where either is absent."""
-    count = len(grams)
-
-    def flat(hashes: pa.Array, values: pa.Array) -> tuple[np.ndarray, ...]:
-        rows, hashes = pc.list_parent_indices(hashes).to_numpy(), hashes.flatten().to_numpy()
-        # The row above the leading bits of the hash gives one key that is sorted over the whole batch.
-        keys = (rows << (62 - count.bit_length())) + (hashes >> (2 + count.bit_length()))
-        return rows, keys, hashes, values.flatten().to_numpy()
 
-    (rows, keys, ours, our_weights), (other_rows, other_keys, theirs, their_weights) = (
-        flat(grams, weights),
-        flat(other_grams, other_weights),
-    )
-    places = other_keys.searchsorted(keys)
-    is_shared = (np.append(other_rows, -1)[places] == rows) & (np.append(theirs, 0)[places] == ours)
-    shared = np.bincount(rows[is_shared], our_weights[is_shared] * their_weights[places[is_shared]], count)
-    sizes = np.bincount(rows, our_weights**2, count) * np.bincount(other_rows, their_weights**2, count)
-    return pa.array(shared / np.sqrt(np.where(sizes > 0, sizes, 1)))
-
-
-def _min_hashes(count: int) -> Column:
-    """Draw `count` grams in proportion to squared weight, such that similar names draw alike.
+def most_similar_by_period(
+    records: DataFrame, record: str, period: str, layout: RecordLayout, threshold: float
+) -> DataFrame:
+    """For each record and other period, give the closest record if it reaches `threshold`.
 
-    This is the P-MinHash of Moulton and Jiang (2018), with SplitMix64 as its source of bits.
+    Gives `record`, `match_period`, `match` and `similarity`, to six decimals. Ties go to the
+    smallest id. Null is a category like any other, and a name too short for any gram adds nothing.
     """
-    seeds = np.arange(1, count + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-
-    def draw(grams: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        bits = grams.astype(np.uint64)[:, None] + seeds
-        bits = (bits ^ (bits >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-        bits = (bits ^ (bits >> 27)) * np.uint64(0x94D049BB133111EB)
-        waits = -np.log(((bits >> 12) + 0.5) / 2**52) / weights[:, None] ** 2
-        return grams[waits.argmin(axis=0)]
-
-    def draw_all(grams: pd.Series, weights: pd.Series) -> pd.Series:
-        return pd.Series(list(map(draw, grams, weights)), dtype=object)
-
-    return F.pandas_udf(draw_all, "array<bigint>")("grams", "weights")
+    search = SimilaritySearch(records, record, period, layout, threshold)
+    return search.matches().withColumnRenamed("record", record)
 
 
-@dataclass(frozen=True)
-class _Bands:
-    """`count` bands of `hashes` each, for profiles that share the `agreeing` categories and forgo `lost`."""
+def _rounded(similarity: str) -> str:
+    return f"(rint(({similarity}) * 1e6) / 1e6)"
 
-    agreeing: tuple[str, ...]
-    lost: float
-    hashes: int
-    count: int
 
-    def buckets(self) -> str:
-        key = ", ".join([f"'{' '.join(self.agreeing)}'", *self.agreeing, "band"])
-        bucket = f"xxhash64({key}, slice(hashes, band * {self.hashes} + 1, {self.hashes}))"
-        return f"transform(sequence(0, {self.count - 1}), band -> struct({self.lost}D AS lost, {bucket} AS bucket))"
+def _total(terms) -> str:
+    return f"({' + '.join(['0D', *terms])})"
 
 
-def _plan_bands(layout: RecordLayout, threshold: float) -> Iterator[_Bands]:
-    """Give bands to each set of categories that is enough to reach the threshold.
+class SimilaritySearch:
+    """One run of `most_similar_by_period`. Afterwards `comparisons` tells how many pairs it had to score.
 
-    The fewer categories agree, the closer the names must be. So coarse sets get long bands, which
-    few pairs share, and only the finest set gets bands of a single hash.
+    A variant stands for the records of one period with equal vectors. A lead is a list, or a cell of
+    one, in which a variant may find a match: it has a `bound`, and the smallest id in it is its `match`.
     """
-    slack = (1 - threshold) * (layout.profile_size + layout.amounts_limit)
-    for differing in range(len(layout.categories) + 1):
-        for agreeing in combinations(layout.categories, len(layout.categories) - differing):
-            lost = sum(weight**2 for category, weight in layout.categories.items() if category not in agreeing)
-            name_cosine = 1 - (slack - lost) / layout.name_weight**2
-            if name_cosine <= 0:
-                raise ValueError(f"At a threshold of {threshold} records could match without any likeness in name")
-            if name_cosine <= 1:
-                collision = min((name_cosine / (2 - name_cosine)) ** (differing + 1), RECALL_AT_THRESHOLD)
-                count = math.ceil(math.log(1 - RECALL_AT_THRESHOLD) / math.log(1 - collision))
-                yield _Bands(agreeing, float(lost), differing + 1, count)
-
-
-def _rounded(similarity: str) -> str:
-    return f"(rint(({similarity}) * 1e6) / 1e6)"
 
+    def __init__(self, records: DataFrame, record: str, period: str, layout: RecordLayout, threshold: float):
+        if not 0 < threshold <= 1:
+            raise ValueError(f"A threshold lies above 0 and is at most 1, unlike {threshold}")
+        self.layout, self.threshold, self.comparisons = layout, threshold, 0
+        self.traits = {f"trait_{place}": weight**2 for place, weight in enumerate(layout.categories.values())}
+        self.amounts = [f"amount_{place}" for place in range(len(layout.amounts))]
+        self.vector = ["period", "name", *self.traits, *self.amounts]
+        traits = (F.xxhash64(F.isnull(category), category) for category in layout.categories)
+        described = records.select(record, period, layout.name, *traits, *layout.amounts).toDF("record", *self.vector)
+        self.records = materialize(described, "records")
+        self.variants = materialize(self._variants(), "variants")
+
+    def matches(self) -> DataFrame:
+        postings = materialize(self._postings(), "postings")
+        filed = postings.withColumnRenamed("period", "match_period")
+        lists = self._cells(filed, _LIST).withColumn("cell", F.lit(0).cast("bigint"))
+        met = attach(over_all_cores(postings, "variant"), lists, ["list"], "inner").where("period != match_period")
+        leads = materialize(self._bounded(met), "leads")
+        best = self._improved(None, top_per_key(leads, _SEARCH, F.desc("bound"), "match"))
+
+        leads, (longest,) = materialize_with(self._able_to_beat(leads, best), "leads", "coalesce(max(members), 0)")
+        cells = self._trees(filed, leads, longest) if longest else None
+        while longest:
+            opened = leads.withColumnRenamed("cell", "parent").drop("members", "match", "bound")
+            parts = self._bounded(attach(opened, cells, [*_LIST, "parent"], "inner"))
+            largest = "coalesce(max(members) FILTER (WHERE members > 1), 0)"
+            parts, (longest,) = materialize_with(self._able_to_beat(parts, best), "leads", largest)
+            best = self._improved(best, parts)
+            leads = self._able_to_beat(parts.where("members > 1"), best)
+
+        represented = attach(self.records, self.variants.select("variant", *self.vector), self.vector)
+        found = attach(represented, best.where(F.col("similarity") >= self.threshold), ["variant"], "inner")
+        return found.select("record", "match_period", "match", "similarity")
+
+    def _variants(self) -> DataFrame:
+        """Give each variant its name's vector, its squared length `size`, and as `base` that without its amounts."""
+        distinct = self.records.groupBy(*self.vector).agg(F.min("record").alias("variant"))
+        variants = attach(distinct, name_vectors(self.records, "name", *self.layout.gram_sizes), ["name"])
+        base = f"IF(weights IS NULL, 0D, {self.layout.name_weight**2}D) + {sum(self.traits.values())}D"
+        size = f"{base} + {_total(f'{amount} * {amount}' for amount in self.amounts)}"
+        return over_all_cores(variants.select("*", *named(base=base, size=size)), "variant")
+
+    def _postings(self) -> DataFrame:
+        """File each variant in every `list` in which it could meet a match, with the weight `agreed` on there.
+
+        All variants have one last term without weight, for the pairs whose names share nothing.
+        """
 
-class _Search:
-    """The stored tables of one search. A variant stands for the records of one period with equal vectors."""
+        def filing(is_agreed: tuple[bool, ...]) -> str:
+            agreed = {trait: weight for (trait, weight), is_in in zip(self.traits.items(), is_agreed) if is_in}
+            key = ", ".join(["term", f"'{' '.join(agreed)}'", *agreed])
+            free = (f", IF({trait in agreed}, NULL, {trait}) AS free_{trait}" for trait in self.traits)
+            return f"struct(xxhash64({key}) AS list, {sum(agreed.values())}D AS agreed{''.join(free)})"
+
+        filings = ", ".join(map(filing, product((True, False), repeat=len(self.traits))))
+        own = ["variant", "period", "base", "size", *self.traits, *self.amounts]
+        tails = "array_append(coalesce(tails, array()), struct(0L AS term, 0D AS tail))"
+        terms = self.variants.selectExpr(*own, f"inline_outer({tails})")
+        least_base = f"(IF(tail > 0, {self.layout.name_weight**2}D, 0D) + {sum(self.traits.values())}D)"
+        most = self._ceiling(f"{self.layout.name_weight**2}D * tail + agreed", least_base)
+        filed = terms.selectExpr(*own, "tail", f"inline(array({filings}))")
+        return filed.where(f"{_rounded(f'{most} + {LEEWAY}')} >= {self.threshold}D")
 
-    def __init__(self, records: DataFrame, layout: RecordLayout, threshold: float):
-        self.layout, self.threshold = layout, threshold
-        bands = list(_plan_bands(layout, threshold))
-        size = sum((F.pow(amount, 2) for amount in layout.amounts), layout.own_size())
-        variants = records.groupBy("profile", "period", *layout.amounts).agg(
-            *named(variant="min(record)", size=F.max(size))
-        )
-        self.variants = materialize(with_group_values(variants, ["profile", "period"], peers="count(*)"), "variants")
-        self.levels = list(self._cut_into_cells(self.variants.where(F.col("peers") > VARIANTS_PER_CELL)))
-        profiles = records.groupBy("profile", layout.name, *layout.categories).agg(
-            *named(records="count(*)", has_one_period="min(period) = max(period)")
+    @staticmethod
+    def _ceiling(shared: str, other_base: str) -> str:
+        """Bound a cosine, whatever the other's amounts, by the dot product of the names and categories."""
+        return f"sqrt(try_divide(zeroifnull(try_divide(pow({shared}, 2), {other_base})) + size - base, size))"
+
+    def _cells(self, postings: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
+        """Describe groups of postings by a vector in their middle, and the sine of their `spread` around it."""
+        extents = {
+            **{f"middle_{amount}": f"(max({amount}) + min({amount})) / 2" for amount in self.amounts},
+            "reach": _total(f"pow((max({amount}) - min({amount})) / 2, 2)" for amount in self.amounts),
+            **{f"common_{trait}": only_value(f"free_{trait}") for trait in self.traits},
+        }
+        cells = postings.groupBy(*keys).agg(
+            *named(members="count(*)", match="min(variant)", top_tail="max(tail)", least_base="min(base)", **extents)
         )
-        hashes = _min_hashes(max(band.hashes * band.count for band in bands))
-        names = _name_vectors(records, layout).withColumn("hashes", hashes)
-        self.profiles = materialize(attach(profiles, names, [layout.name]), "profiles")
-        buckets = f"inline_outer(concat({', '.join(band.buckets() for band in bands)}))"
-        self.buckets = materialize(self.profiles.selectExpr("profile", "records", buckets), "buckets")
-        self.losses = sorted({band.lost for band in bands})
-
-    def best_matches(self) -> DataFrame:
-        """Give each `variant` its best `match` and `similarity` for each `match_period` within reach."""
-        sizes = self.buckets.groupBy("lost", "bucket").agg(F.sum("records").cast("double").alias("size"))
-        usual = sizes.groupBy("lost").agg(weighted_average("size", "size").alias("size"))
-        later_losses = [] if usual.where(F.col("size") > CROWDED_BUCKET).isEmpty() else self.losses[1:]
-
-        themselves = self.profiles.select("profile", *named(other="profile", shared=self.layout.own_size()))
-        candidates = stack([self._bucket_mates(self.buckets.where(~F.col("lost").isin(later_losses))), self._unnamed()])
-        best = self._best(self._score(stack([themselves, self._profile_pairs(candidates)])))
-        for lost in later_losses:
-            best = materialize(best, "best_matches")
-            floors = best.groupBy("profile", "match_period").agg(F.min("similarity").alias("floor"))
-            probes = self.buckets.where(F.col("lost") == lost).join(self._settled(floors, lost), "profile", "left_anti")
-            best = self._best(stack([best, self._score(self._profile_pairs(self._bucket_mates(probes)), floors)]))
-        return best
+        size = f"least_base + {_total(f'pow(middle_{amount}, 2)' for amount in self.amounts)}"
+        return cells.select("*", *named(middle_size=size, spread=f"least(sqrt(try_divide(reach, {size})), 1)"))
 
-    def _settled(self, floors: DataFrame, lost: float) -> DataFrame:
-        """Give the named profiles whose matches, in every period, are too good to be beaten at that loss."""
-        unbeatable = floors.where(F.col("floor") > self.layout.best_cosine(self.layout.profile_size - lost))
-        periods = self.variants.agg(F.count_distinct("period")).scalar()
-        counted = self.profiles.where("grams IS NOT NULL").join(unbeatable.groupBy("profile").count(), "profile")
-        return counted.where(F.expr("count + int(has_one_period)") == periods).select("profile")
-
-    def _bucket_mates(self, probes: DataFrame) -> DataFrame:
-        others = self.buckets.selectExpr("profile AS other", "bucket")
-        return tiled_join(probes.select("profile", "bucket"), others, ["bucket"], ROWS_PER_TILE)
-
-    def _unnamed(self) -> DataFrame:
-        """Pair the profiles without grams, which share buckets only with each other, with named ones like them."""
-        kind = F.struct(*self.layout.categories).alias("kind")
-        unnamed = self.profiles.where("grams IS NULL").select("profile", kind)
-        others = self.profiles.select(F.col("profile").alias("other"), kind)
-        return tiled_join(unnamed, others, ["kind"], ROWS_PER_TILE).drop("kind")
-
-    def _profile_pairs(self, candidates: DataFrame) -> DataFrame:
-        """Give the candidates that can reach the threshold, both ways, with their dot product and `bound`."""
-        layout = self.layout
-        name = F.col(layout.name).alias("name")
-        traits = F.struct(name, F.isnull("grams").alias("is_unnamed"), *layout.categories)
-        described = self.profiles.select("profile", traits.alias("a"))
-        pairs = (
-            candidates.where("profile != other")
-            .selectExpr("least(profile, other) AS profile", "greatest(profile, other) AS other")
-            .distinct()
-            .join(described, "profile")
-            .join(described.toDF("other", "b"), "other")
-            .selectExpr("*", "least(a.name, b.name) AS name", "greatest(a.name, b.name) AS other_name")
-        )
-        # Many pairs of profiles have the same two names, and only distinct ones need their long vectors.
-        vectors = top_per_key(self.profiles, [layout.name], "profile").select(name, "grams", "weights")
-        names = attach(pairs.select("name", "other_name").distinct(), vectors, ["name"])
-        names = attach(names, vectors.toDF("other_name", "other_grams", "other_weights"), ["other_name"])
-        cosine = F.arrow_udf(_name_cosines, "double")("grams", "weights", "other_grams", "other_weights")
-        pairs = attach(pairs, names.select("name", "other_name", cosine.alias("cosine")), ["name", "other_name"])
-        shared = F.col("cosine") * layout.name_weight**2
-        for category, weight in layout.categories.items():
-            shared += F.expr(f"IF(a.{category} <=> b.{category}, {weight**2}D, 0D)")
-        bound = F.when(F.expr("a.is_unnamed OR b.is_unnamed"), 1.0).otherwise(layout.best_cosine(shared))
-        scored = materialize(pairs.select("profile", "other", *named(shared=shared, bound=bound)), "profile_pairs")
-        both_ways = "stack(2, profile, other, other, profile) AS (profile, other)"
-        return scored.where(F.col("bound") >= self.threshold).selectExpr(both_ways, "shared", "bound")
-
-    def _cut_into_cells(self, variants: DataFrame) -> Iterator[DataFrame]:
-        """Yield, level by level, each `cell` with its `parent`, its first variant `b` and its angular `radius`.
-
-        The parts of a cell with few variants are those variants themselves.
+    def _bounded(self, met: DataFrame) -> DataFrame:
+        """Make leads of postings that are joined to cells, where the bound reaches the threshold.
+
+        A cell whose members all share a further category with the variant is left to that finer list.
         """
-        amounts, width = self.layout.amounts, math.sqrt(self.layout.amounts_limit)
-        members, cell = variants.withColumn("cell", F.lit(0).cast("bigint")), ["profile", "period", "parent", "cell"]
-        extremes = {f"{side}_{amount}": f"{side}({amount})" for amount in amounts for side in ("min", "max")}
-        reach = " + ".join(
-            f"pow(greatest(max_{amount} - b.{amount}, b.{amount} - min_{amount}), 2)" for amount in amounts
-        )
-        while not members.isEmpty():
-            width /= PARTS_PER_CUT
-            corner = ", ".join(f"floor({amount} / {width}D)" for amount in amounts)
-            part = f"IF(peers > {VARIANTS_PER_CELL} AND {width > 1e-12}, xxhash64(cell, {corner}), xxhash64(variant))"
-            members = members.withColumns({"parent": F.col("cell"), "cell": F.expr(part)})
-            first = f"min(struct(variant, size, {', '.join(amounts)}))"
-            cells = materialize(members.groupBy(*cell).agg(*named(b=first, members="count(*)", **extremes)), "cells")
-            radius = f"asin(least(sqrt(({reach}) / b.size), 1)) AS radius"
-            yield cells.selectExpr(
-                "profile AS other", "period AS match_period", "parent", "cell", "b", "members", radius
-            )
-            counted = attach(members.drop("peers"), cells.selectExpr(*cell, "members AS peers"), cell)
-            members = materialize(counted.where("peers > 1"), "cell_members")
-
-    def _cosine(self) -> str:
-        dot = " + ".join(["shared", *(f"{amount} * b.{amount}" for amount in self.layout.amounts)])
-        return f"({dot}) / sqrt(size * b.size)"
-
-    def _score(self, pairs: DataFrame, floors: DataFrame | None = None) -> DataFrame:
-        """Compare the variants of paired profiles, except in the periods where a floor rules a pair out."""
-        single = f"IF(peers <= {VARIANTS_PER_CELL}, struct(*), NULL) AS b"
-        others = self.variants.selectExpr("profile AS other", "period AS match_period", single).distinct()
-        partners = attach(pairs, others, ["other"], "inner")
-        if floors is not None:
-            partners = attach(partners, floors, ["profile", "match_period"]).where("floor IS NULL OR floor <= bound")
-        compared = tiled_join(self.variants, partners, ["profile"], ROWS_PER_TILE).where("period != match_period")
-        found = [compared.where("b IS NOT NULL"), *self._descend(compared.where("b IS NULL"))]
-        result = (
-            "profile", "variant", "match_period", "b.variant AS match", f"{_rounded(self._cosine())} AS similarity"
-        )
-        return stack(rows.selectExpr(*result) for rows in found)
-
-    def _descend(self, probes: DataFrame) -> Iterator[DataFrame]:
-        """Yield the best cell representative of each level, opening only cells that can beat it or win a tie."""
-        amounts = self.layout.amounts
-        probe = ["profile", "variant", "size", *amounts, "other", "match_period", "shared"]
-        # No amounts can bring the cosine above `most`, and within a cell they turn by at most its radius.
-        own, theirs = (" + ".join(["0", *(f"pow({side}{amount}, 2)" for amount in amounts)]) for side in ("", "b."))
-        most = f"sqrt((pow(shared, 2) / (b.size - ({theirs})) + {own}) / size)"
-        bound = _rounded(f"{most} * cos(greatest(acos(least(cosine / {most}, 1)) - radius, 0)) + 1e-9")
-        # A rank is the negated similarity and then the id, so the least is best. Anything within reach beats this one.
-        out_of_reach = f"struct({ROUNDING - self.threshold}D, IF(false, variant, NULL))"
-        probes = probes.selectExpr(*probe, "0L AS parent", f"{out_of_reach} AS best")
-        for cells in self.levels:
-            tried = attach(probes, cells, ["other", "match_period", "parent"], "inner")
-            tried = tried.selectExpr("*", f"{self._cosine()} AS cosine")
-            rank = F.expr(f"struct(-{_rounded('cosine')} AS col1, b.variant AS col2)")
-            best = F.least(F.min("rank").over(Window.partitionBy("variant", "match_period")), "best")
-            is_open = F.expr(f"members > 1 AND struct(-{bound} AS col1, b.variant AS col2) < best")
-            judged = tried.withColumn("rank", rank).withColumn("best", best).withColumn("is_open", is_open)
-            kept = materialize(judged.where("is_open OR rank = best"), "open_cells")
-            yield kept.where("rank = best")
-            probes = kept.where("is_open").selectExpr(*probe, "cell AS parent", "best")
+        elsewhere = " OR ".join(["false", *(f"{trait} <=> common_{trait}" for trait in self.traits)])
+        shared = f"({self.layout.name_weight**2}D * tail * top_tail + agreed)"
+        dot = _total([shared, *(f"{amount} * middle_{amount}" for amount in self.amounts)])
+        angles = named(most=self._ceiling(shared, "least_base"), cosine=f"try_divide({dot}, sqrt(size * middle_size))")
+        # Within the cell, a vector can turn from the middle towards the variant by no more than the spread.
+        turned = """IF(cosine >= most * sqrt(1 - spread * spread), most,
+            cosine * sqrt(1 - spread * spread) + sqrt(most * most - cosine * cosine) * spread)"""
+        bounded = met.where(f"NOT ({elsewhere})").select("*", *angles)
+        return bounded.selectExpr(
+            *("variant", "size", "base", *self.traits, *self.amounts, "tail", "agreed"),
+            *(*_LIST, "cell", "members", "match", f"{_rounded(f'{turned} + {LEEWAY}')} AS bound"),
+        ).where(F.col("bound") >= self.threshold)
 
     @staticmethod
-    def _best(scored: DataFrame) -> DataFrame:
-        return top_per_key(scored, ["profile", "variant", "match_period"], F.desc("similarity"), "match")
-
+    def _able_to_beat(leads: DataFrame, best: DataFrame) -> DataFrame:
+        held = best.selectExpr(*_SEARCH, "similarity AS held", "match AS holder")
+        beats = "bound > held OR bound = held AND match < holder"
+        return attach(leads, held, _SEARCH, "inner").where(beats).drop("held", "holder")
+
+    def _improved(self, best: DataFrame | None, leads: DataFrame) -> DataFrame:
+        """Score the `match` of each lead exactly, and keep the best one of each search."""
+        vectors = self.variants.select("variant", F.struct("weights", "size", *self.traits, *self.amounts).alias("a"))
+        pairs = over_all_cores(leads.select(*_SEARCH, "match"), *_SEARCH).distinct()
+        pairs = attach(attach(pairs, vectors, ["variant"]), vectors.toDF("match", "b"), ["match"])
+        dot = _total(
+            [
+                f"{self.layout.name_weight**2}D * names",
+                *(f"IF(a.{trait} = b.{trait}, {weight}D, 0D)" for trait, weight in self.traits.items()),
+                *(f"a.{amount} * b.{amount}" for amount in self.amounts),
+            ]
+        )
+        scored = pairs.withColumn("names", name_cosine(F.col("a.weights"), F.col("b.weights"))).selectExpr(
+            *_SEARCH, "match", f"{_rounded(f'{dot} / sqrt(a.size * b.size)')} AS similarity", "1L AS scored"
+        )
+        ranked = stack([scored] if best is None else [best, scored]).groupBy(*_SEARCH)
+        winner = "min_by(match, struct(-similarity, match))"
+        winners = ranked.agg(*named(match=winner, similarity="max(similarity)", scored="sum(scored)"))
+        best, (self.comparisons,) = materialize_with(winners, "best_matches", "coalesce(sum(scored), 0)")
+        return best
 
-def most_similar_by_period(
-    records: DataFrame, record: str, period: str, layout: RecordLayout, threshold: float
-) -> DataFrame:
-    """For each record and other period, give the closest record if it reaches `threshold`.
+    def _trees(self, postings: DataFrame, leads: DataFrame, longest: int) -> DataFrame:
+        """Cut the lists of some leads into cells, and those into parts, down to single variants.
 
-    Gives `record`, `match_period`, `match` and `similarity`, to six decimals. Ties go to the
-    smallest id.
-    """
-    described_by = [layout.name, *layout.categories]
-    profile = F.xxhash64(F.to_json(F.struct(*described_by)))
-    records = records.select(*described_by, *layout.amounts, *named(record=record, period=period, profile=profile))
-    records = materialize(records, "records")
-    search = _Search(records, layout, threshold)
-    best = search.best_matches().where(F.col("similarity") >= threshold).drop("profile")
-    represented = attach(records, search.variants, ["profile", "period", *layout.amounts])
-    matches = attach(represented, best, ["variant"], "inner")
-    return matches.select(F.col("record").alias(record), "match_period", "match", "similarity")
+        A long list is laid along a Z-order curve, so each run of it lies close together. The `cell` at
+        its root is 0.
+        """
+        lengths = leads.selectExpr(*_LIST, "members AS length").distinct()
+        listed = attach(postings, lengths, _LIST, "inner")
+        is_long = F.col("length") > PARTS_PER_CELL
+        placed = listed.where(~is_long).selectExpr("*", "0L AS parent", "xxhash64(variant) AS cell")
+        if longest > PARTS_PER_CELL:
+            on_curve = listed.where(is_long).withColumn("curve", _z_order(["tail", *self.amounts]))
+            numbered = number_rows(on_curve, _LIST, ["curve", "tail", *self.amounts, "variant"], "number")
+            spans = [span for power in range(longest.bit_length()) if (span := PARTS_PER_CELL**power) < longest]
+            levels = numbered.withColumn("span", F.explode(F.lit(spans).cast("array<bigint>"))).where("span < length")
+
+            def cell_of(span: str) -> str:
+                return f"IF({span} < length, xxhash64({span}, (number - 1) DIV ({span})), 0L)"
+
+            long = levels.select("*", *named(parent=cell_of(f"span * {PARTS_PER_CELL}"), cell=cell_of("span")))
+            placed = stack([placed, long])
+        return materialize(self._cells(placed, [*_LIST, "parent", "cell"]), "cells")
+
+
+def _z_order(coordinates: Sequence[str]) -> Column:
+    """Interleave the leading bits of some columns that lie between 0 and 1."""
+    bits = [(depth, axis) for depth in range(1, 17) for axis in coordinates][:_CURVE_BITS]
+    digits = (
+        f"shiftleft(least(floor({axis} * {2**depth}), {2**depth - 1}) & 1, {place})"
+        for place, (depth, axis) in enumerate(reversed(bits))
+    )
+    return F.expr(" | ".join(digits))

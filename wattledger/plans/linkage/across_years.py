@@ -18,7 +18,6 @@ STEAM_LAYOUT = RecordLayout(
     name_weight=2.0,
     categories={"plant_kind": 2.0, "construction_kind": 1.0, "year_built": 1.0, "filer_id": 1.0},
     amounts=["capacity_mw", *FUEL_SHARES],
-    amounts_limit=2.0,
 )
 
 

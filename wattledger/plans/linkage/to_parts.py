@@ -26,6 +26,7 @@ from wattledger.plans.parts.hierarchy import (
 )
 from wattledger.plans.parts.ownership import part_capacity_factor, part_totals
 from wattledger.plans.registry.entities import harvest_plants
+from wattledger.scratch import materialize
 from wattledger.sources.raw import columns_of
 
 MAIN_SCORES = ("name_score", "output_score", "capacity_score", "year_score", "heat_score", "cost_score", "fuel_score")
@@ -84,7 +85,7 @@ def candidate_scores(spark: SparkSession, source: Source) -> DataFrame:
         return f"filed.{field}", f"part.{field}"
 
     # The same two names meet year after year, so each pair of them is scored once.
-    pairs = pairs.withColumn("names", F.array(*sides("name")))
+    pairs = materialize(pairs.withColumn("names", F.array(*sides("name"))), "candidate_pairs")
     names = pairs.select("names").distinct().withColumn(
         "name_score", jaro_winkler(F.col("names")[0], F.col("names")[1])
     )

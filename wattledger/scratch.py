@@ -61,6 +61,12 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def materialize_with(df: DataFrame, label: str, *aggregates: str) -> tuple[DataFrame, tuple]:
+    """Like `materialize`, and also return some SQL aggregates of the written rows."""
+    stored = materialize(df, label)
+    return stored, tuple(stored.selectExpr(*aggregates).first())
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Delete the scratch tables of the enclosed jobs afterwards, rather than when the process ends.
