@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tests.comparing import rows_of, smallest_reachable
 from wattledger.operators import voting
 from wattledger.operators.graph import connected_components, number_linked_groups
+from wattledger.operators.harvesting import harvest_table
 
 
 def test_components_of_a_long_chain_a_hub_and_loops(frame):
@@ -67,7 +68,7 @@ def test_harvest_reports_conflicts_and_takes_custom_rules(frame):
         "keyless": frame("state string", [("XD",)]),
     }
     rules = {"state": voting.UNIQUE, "size": voting.FieldRule(F.max, "never")}
-    assert rows_of(voting.harvest_table(tables, ["id"], rules)) == [
+    assert rows_of(harvest_table(tables, ["id"], rules)) == [
         (1, "size", "5", 2, None, None),
         (1, "state", None, 2, "not_unique", "plants=XB|sales=XA"),
         (2, "state", "XA", 1, None, None),

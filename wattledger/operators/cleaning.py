@@ -17,6 +17,7 @@ from wattledger.functions.numbers import finite, json_number, null_out_of_range,
 from wattledger.functions.text import trimmed
 from wattledger.functions.units import Unit, convert
 from wattledger.operators.joins import attach
+from wattledger.operators.period_keys import match_key
 from wattledger.schema import TableSpec
 
 type Step = Callable[[DataFrame], DataFrame]
@@ -158,8 +159,14 @@ def null_missing(df: DataFrame) -> DataFrame:
     return df.select(*(known_value(column, data_type).alias(column) for column, data_type in df.dtypes))
 
 
-def conform_schema(df: DataFrame, table: TableSpec) -> DataFrame:
-    """Give a frame the declared columns. Absent, unreadable and disallowed values become null."""
+def conform_schema(df: DataFrame, table: TableSpec, *, also: Sequence[str] = ()) -> DataFrame:
+    """Give a frame the declared columns, and `also` some of its own as they are.
+
+    Absent, unreadable and disallowed values become null. A key that is named after a period is snapped to
+    that period's start, and is taken from a finer date if need be; see `period_keys`.
+    """
+    keys = {key: match_key(df, key, table.schema[key].dataType.simpleString()) for key in table.key}
+    df = df.withColumns({key: value for key, value in keys.items() if value is not None})
     found = dict(df.dtypes)
     allowed = {declared.name: declared.allowed for declared in table.fields if declared.allowed}
     readers = {"bigint": whole_number, "int": whole_number, "double": json_number}
@@ -175,7 +182,7 @@ def conform_schema(df: DataFrame, table: TableSpec) -> DataFrame:
         if column.name in allowed:
             value = F.when(value.isin(*allowed[column.name]), value)
         columns.append(value.try_cast(column.dataType).alias(column.name))
-    return df.select(*columns)
+    return df.select(*columns, *also)
 
 
 def spot_fix(df: DataFrame, patches: DataFrame, keys: Sequence[str], *, unique: bool = False) -> DataFrame:

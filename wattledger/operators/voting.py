@@ -4,16 +4,15 @@ Reports are first counted by value, so an entity mentioned a billion times costs
 distinct value. A rule is then an ordinary aggregate over those counts, built from a column name.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions import named
-from wattledger.functions.aggregates import only_value, sorted_distinct_text
-from wattledger.operators.joins import attach, stack, with_group_values
-from wattledger.scratch import materialize
+from wattledger.functions.aggregates import only_value
+from wattledger.operators.joins import with_group_values
 
 CLEAR_MAJORITY = 0.7
 
@@ -45,14 +44,23 @@ def majority(column: str, share: float = CLEAR_MAJORITY, *, inclusive: bool = Fa
     return F.when(leader_share >= share if inclusive else leader_share > share, most_frequent(column))
 
 
+def tally(
+    reports: DataFrame, keys: Sequence[str], ballots: Sequence[str], weight: Column | None = None, **also: Column | str
+) -> DataFrame:
+    """Count the `_votes` for each key and each value of each of the `ballots` columns; its others are null there.
+
+    Grouping sets count all the columns in one shuffle, and each keeps its own type.
+    """
+    alike = reports.groupingSets([[*keys, ballot] for ballot in ballots], *keys, *ballots)
+    return alike.agg(*named(_votes=F.count("*") if weight is None else F.sum(weight), **also))
+
+
 def vote(reports: DataFrame, keys: Sequence[str], ballots: Sequence[str], **results: Column | str) -> DataFrame:
     """Hold a separate vote on each of the `ballots` columns, and give one row of `results` per key.
 
-    Grouping sets count all the columns in one shuffle, and each keeps its own type. A key whose
-    reports are all null still gets its row.
+    A key whose reports are all null still gets its row.
     """
-    tallies = reports.groupingSets([[*keys, ballot] for ballot in ballots], *keys, *ballots)
-    return tallies.agg(F.count("*").alias("_votes")).groupBy(*keys).agg(*named(**results))
+    return tally(reports, keys, ballots).groupBy(*keys).agg(*named(**results))
 
 
 def value_consistency(
@@ -86,38 +94,3 @@ class FieldRule:
 UNIQUE = FieldRule(only_value, "not_unique")
 UNTIED_MODE = FieldRule(sole_most_frequent, "tied")
 BROAD_MAJORITY = FieldRule(lambda column: majority(column, inclusive=True), "no_majority")
-
-
-def harvest_table(tables: Mapping[str, DataFrame], keys: Sequence[str], rules: Mapping[str, FieldRule]) -> DataFrame:
-    """Resolve each field for each key, pooling all tables that hold the key and the field.
-
-    Gives the keys, `field_name`, `resolved_value` as text, `reports`, `error` and, after an error,
-    `conflict`, which lists what each table said. A failed group does not disturb the others.
-    """
-    cells = []
-    for name, table in tables.items():
-        fields = [field for field in rules if field in table.columns]
-        if fields and set(keys) <= set(table.columns):
-            values = ", ".join(f"'{field}', string(`{field}`)" for field in fields)
-            cells.append(
-                table.selectExpr(*keys, f"stack({len(fields)}, {values}) AS (field_name, value)", f"'{name}' AS _table")
-            )
-    group = [*keys, "field_name"]
-    counted = stack(cells).dropna().groupBy(*group, "value")
-    tallies = materialize(counted.agg(*named(_votes="count(*)", _tables="collect_set(_table)")), "field_tallies")
-
-    def by_field(value_of: Callable[[FieldRule], Column | str]) -> Column:
-        return F.coalesce(*(F.when(F.col("field_name") == field, value_of(rule)) for field, rule in rules.items()))
-
-    outcome = (
-        tallies.groupBy(*group)
-        .agg(*named(resolved_value=by_field(lambda rule: rule.choose("value")), reports=votes_cast("value")))
-        .withColumn("error", F.when(F.isnull("resolved_value"), by_field(lambda rule: rule.error)))
-    )
-    conflicts = (
-        attach(tallies, outcome.where("error IS NOT NULL"), group, "left_semi")
-        .withColumn("_table", F.explode("_tables"))
-        .groupBy(*group)
-        .agg(sorted_distinct_text(F.concat_ws("=", "_table", "value"), "|").alias("conflict"))
-    )
-    return outcome.join(conflicts, group, "left")

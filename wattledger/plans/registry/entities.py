@@ -12,14 +12,14 @@ from wattledger.functions.text import clean_id, code, trimmed
 from wattledger.jobs import Source, job, saved, step
 from wattledger.operators.cleaning import conform_schema
 from wattledger.operators.dedupe import union_distinct
+from wattledger.operators.harvesting import harvest_table
 from wattledger.operators.joins import stack, upsert
+from wattledger.operators.reducing import Rule
 from wattledger.operators.rules import decode
 from wattledger.operators.voting import (
     BROAD_MAJORITY,
     UNIQUE,
     UNTIED_MODE,
-    FieldRule,
-    harvest_table,
     majority,
     most_frequent,
     resolved_shares,
@@ -214,7 +214,7 @@ def _failure_shares(_spark: SparkSession, _source: Source, fields: DataFrame) ->
     also_stores=_failure_shares,
 )
 def harvest_with_conflicts(
-    spark: SparkSession, source: Source, *, rules: Mapping[str, FieldRule] | None = None, strict: bool = False
+    spark: SparkSession, source: Source, *, rules: Mapping[str, Rule] | None = None, strict: bool = False
 ) -> DataFrame:
     """Resolve each plant's operator, name and state year by year, showing who said what where that fails.
 
