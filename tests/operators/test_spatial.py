@@ -1,18 +1,21 @@
 import math
 import random
+from collections import Counter
+from itertools import product
 
 import pytest
 
 from tests.comparing import rows_of
-from tests.planar import clipped_area, shape, square
+from tests.planar import area, clipped_area, shape, square
 from wattledger.functions.geometry import shape_problem
 from wattledger.operators import spatial
+from wattledger.operators.overlay import OVERLAY_MODES, Layer, overlay_layers
 
 LAYER = "id int, geometry array<array<array<struct<x: double, y: double>>>>"
 
 
 def areas(pieces) -> dict:
-    return {tuple(members): area for members, area in pieces.collect()}
+    return {tuple(members): size for members, size in pieces.collect()}
 
 
 def test_unusable_shapes_are_named(frame):
@@ -81,11 +84,88 @@ def test_each_kind_of_overlay(frame, how, pairs):
     first = frame(LAYER, [(1, shape([square(0, 0, 2)]))])
     second = frame(LAYER, [(7, shape([square(1, 1, 4)]))]).withColumnRenamed("id", "zone")
     measures = {(1, 7): (1, 1 / 4, 1 / 16), (1, None): (3, 3 / 4, None), (None, 7): (15, None, 15 / 16)}
-    assert rows_of(spatial.overlay_layers(first, "id", second, "zone", how)) == [
+    layers = [Layer(first.selectExpr("*", "1D AS a"), ["a"]), Layer(second.selectExpr("*", "1D AS b"), ["b"])]
+    assert rows_of(overlay_layers(layers, how).select("id", "zone", "area", "a", "b")) == [
         (*pair, *measures[pair]) for pair in pairs
     ]
 
 
+@pytest.mark.parametrize("how", OVERLAY_MODES)
+def test_three_layers_overlay_as_they_would_one_after_another(frame, how):
+    squares = [{1: (0, 0, 4), 2: (4, 0, 3)}, {3: (2, 1, 4), 4: (0, 6, 1)}, {5: (3, 2, 5), 6: (0, 6, 1)}]
+    keeps = {
+        "intersection": lambda old, new: old and new,
+        "union": lambda old, new: old or new,
+        "identity": lambda old, new: old,
+        "difference": lambda old, new: old and not new,
+        "symmetric_difference": lambda old, new: old != new,
+    }[how]
+
+    def owners(x: int, y: int) -> tuple:
+        first, *later = (
+            next((key for key, (a, b, side) in layer.items() if a <= x < a + side and b <= y < b + side), None)
+            for layer in squares
+        )
+        held = (first,)
+        for owner in later:
+            held = (*held, owner) if keeps(any(held), bool(owner)) else (None,) * (len(held) + 1)
+        return held
+
+    layers = [
+        Layer(
+            frame(
+                LAYER.replace("id int", f"id_{place} int, people_{place} int"),
+                [(key, key * box[2] ** 2, shape([square(*box)])) for key, box in layer.items()] + [(9, 1, None)],
+            ),
+            [f"people_{place}"],
+        )
+        for place, layer in enumerate(squares)
+    ]
+    found = {row[0:6:2]: (*row[1:6:2], row.area) for row in overlay_layers(layers, how).collect()}
+    assert found == {
+        held: pytest.approx((*(key and key * cells for key in held), cells))
+        for held, cells in Counter(owners(*cell) for cell in product(range(8), repeat=2)).items()
+        if any(held)
+    }
+
+
+def test_layers_may_not_share_a_column_name(frame):
+    with pytest.raises(ValueError, match="repeat..'id'"):
+        overlay_layers([Layer(frame(LAYER)), Layer(frame(LAYER).withColumnRenamed("id", "ID"))])
+
+
+def ragged_rings(count: int) -> list[list]:
+    """Return made-up islands of 100 edges each, all within one degree."""
+    chance, across = random.Random(count), math.ceil(math.sqrt(count))
+
+    def corner(row: int, column: int, turn: float) -> tuple[float, float]:
+        far = chance.uniform(0.4, 0.45)
+        return (column + 0.5 + far * math.cos(turn)) / across, (row + 0.5 + far * math.sin(turn)) / across
+
+    return [[corner(*divmod(place, across), step * math.pi / 50) for step in range(100)] for place in range(count)]
+
+
+def test_a_hundred_thousand_edges_in_one_degree_meet_few_slabs_each_and_keep_their_areas(frame, monkeypatch):
+    joined, slab_edges = [], spatial.slab_edges
+    monkeypatch.setattr(spatial, "slab_edges", lambda *given: joined.append(slab_edges(*given)) or joined[-1])
+    rings = ragged_rings(1000)
+    layer = frame(LAYER, [(key, shape([ring])) for key, ring in enumerate(rings)])
+    expected = {(key,): area(ring) for key, ring in enumerate(rings)}
+    assert areas(spatial.split_overlaps(layer, "id")) == pytest.approx(expected)
+    assert joined[0].count() < 15 * 100_000
+
+
+def test_tiles_cut_again_and_again_give_the_areas_of_whole_ones(frame, monkeypatch):
+    comb = [(0.9 * (step % 4 in (1, 2)), step // 2 / 20) for step in range(40)] + [(-0.5, 0.95), (-0.5, 0.0)]
+    shapes = [*([ring] for ring in ragged_rings(4)), [square(-1, -1, 3), square(0.25, 0.25, 0.5)], [comb]]
+    layer = frame(LAYER, enumerate(map(shape, [*shapes, [[(-2.0, 0.1), (3.0, 0.4), (0.6, 2.0)]]])))
+    monkeypatch.setattr(spatial, "CORNERS_PER_TILE", 10**6)
+    whole = areas(spatial.split_overlaps(layer, "id"))
+    monkeypatch.setattr(spatial, "CORNERS_PER_TILE", 4)
+    assert areas(spatial.split_overlaps(layer, "id")) == pytest.approx(whole)
+    assert sum(size for members, size in whole.items() if 5 in members) == pytest.approx(area(comb))
+
+
 def test_points_in_holes_islands_and_overlaps(frame):
     lake = shape([square(-3, -3, 6), square(-2, -2, 4)], [square(-0.5, -0.5, 1)])
     layer = frame(LAYER, [(2, lake), (1, shape([square(2.2, 2.2, 5)])), (0, shape([square(-9, -9, 20), [(0, None)]]))])

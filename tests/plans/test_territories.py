@@ -1,12 +1,18 @@
 import math
+from collections import defaultdict
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.comparing import rows_of
 from tests.planar import area, clipped_area, square
-from wattledger.plans.territories.counties import compile_territories
-from wattledger.plans.territories.shapes import dissolve_territories, overlay_counties_on_grid
+from wattledger.plans.territories.counties import compile_territories, respondent_counties
+from wattledger.plans.territories.shapes import (
+    dissolve_territories,
+    overlay_counties_on_grid,
+    overlay_demand_layers,
+    split_territory_overlaps,
+)
 from wattledger.plans.utilities.authorities import repair_authority_links
 
 
@@ -25,7 +31,9 @@ def signed_rings(medium) -> dict[str, list]:
     return counties
 
 
-def test_grid_shares_agree_with_clipping_each_county(spark, medium, signed_rings):
+@pytest.fixture(scope="module")
+def clipped_shares(signed_rings) -> dict[tuple, float]:
+    """Give each county and grid cell that meet the share of the county's area in the cell."""
     expected = {}
     for county, rings in signed_rings.items():
         whole = sum(sign * area(ring) for sign, ring in rings)
@@ -37,8 +45,38 @@ def test_grid_shares_agree_with_clipping_each_county(spark, medium, signed_rings
                 inside = sum(sign * clipped_area(ring, square(x, y, 1)) for sign, ring in rings)
                 if inside > 1e-12:
                     expected[county, x, y] = inside / whole
+    return expected
+
+
+def test_grid_shares_agree_with_clipping_each_county(spark, medium, clipped_shares):
     found = {row[:3]: row.area_share for row in overlay_counties_on_grid(spark, medium).collect()}
-    assert found == pytest.approx(expected, abs=1e-9)
+    assert found == pytest.approx(clipped_shares, abs=1e-9)
+
+
+def test_population_and_demand_reach_every_fragment_by_area(spark, medium, signed_rings, clipped_shares):
+    sizes = {county: sum(sign * area(ring) for sign, ring in rings) for county, rings in signed_rings.items()}
+    people = dict(medium.read(spark, "county_shapes").select("county_fips", "population").collect())
+    serving, alike, demand = defaultdict(set), defaultdict(list), defaultdict(list)
+    for row in respondent_counties(spark, medium).collect():
+        serving[row.report_year, row.county_fips].add(row.respondent_id)
+    for (year, county), respondents in serving.items():
+        alike[year, frozenset(respondents)].append(county)
+    for row in split_territory_overlaps(spark, medium).collect():
+        demand[row.report_year, row.piece_id] += [] if row.demand_mwh is None else [row.demand_mwh]
+
+    def fragment(year: int, county: str, share: float) -> tuple:
+        piece = alike.get((year, frozenset(serving.get((year, county), ()))), [None])
+        size, amounts = share * sizes[county], demand.get((year, min(piece)))
+        mwh = sum(amounts) * size / sum(sizes.get(part, 0) for part in piece) if amounts else None
+        return min(piece), size, people[county] and people[county] * share, mwh
+
+    found = {row[:4]: row[4:] for row in overlay_demand_layers(spark, medium).collect()}
+    assert found == {
+        (year, *cell): pytest.approx(fragment(year, cell[0], share))
+        for year in {year for year, _ in demand}
+        for cell, share in clipped_shares.items()
+    }
+    assert any(mwh for *_, mwh in found.values()) and any(piece is None for piece, *_ in found.values())
 
 
 def test_dissolved_areas_agree_with_scanning_across_the_shapes(spark, medium, signed_rings):

@@ -1,4 +1,4 @@
-"""Point lookups, dissolves and overlays of polygon layers, as joins over a grid of square tiles.
+"""Point lookups, dissolves and overlaps of polygon layers, as joins over a grid of square tiles.
 
 A layer is a frame with an id column and a `geometry` (see `functions.geometry`). Rings are cut
 into the edges that matter to each tile, so no task needs a whole layer, and shapes are compared
@@ -21,19 +21,20 @@ from wattledger.functions.geometry import (
     ring_edges,
     shape_problem,
 )
-from wattledger.operators.joins import attach, over_all_cores, stack
+from wattledger.operators.joins import attach, over_all_cores, stack, with_group_values
 from wattledger.scratch import materialize
 
-OVERLAY_MODES = {
-    "intersection": "_first IS NOT NULL AND _second IS NOT NULL",
-    "union": "true",
-    "identity": "_first IS NOT NULL",
-    "difference": "_second IS NULL",
-    "symmetric_difference": "_first IS NULL OR _second IS NULL",
-}
+# A tile with more corners of shapes than this is cut into so many parts each way, up to so many times.
+CORNERS_PER_TILE = 256
+PARTS_PER_SIDE = 4
+MOST_CUTS = 16
 # Rounding leaves slivers of about this area along borders that two shapes share.
 SLIVER_AREA = 1e-12
 
+_TILE = ["side", "tile_x", "tile_y"]
+_LEFT, _RIGHT, _BOTTOM, _TOP = "(tile_x * side)", "((tile_x + 1) * side)", "(tile_y * side)", "((tile_y + 1) * side)"
+_IS_SHADOW = f"edge.x0 = {_LEFT} AND edge.x1 = {_LEFT}"
+
 # Between which heights of a slab do its edges keep their left-to-right order? Fractions of its height.
 _ORDER_CHANGES = """IF(edges.top = sort_array(edges.top), array(0D, 1D), sort_array(array_union(array(0D, 1D),
     flatten(transform(edges, a -> transform(
@@ -134,45 +135,97 @@ def locate_points(points: DataFrame, x: str, y: str, layer: DataFrame, feature:
     return attach(points, holders, [x, y])
 
 
-def split_overlaps(layer: DataFrame, feature: str, tile: float = 1.0) -> DataFrame:
-    """Cut a layer into pieces that the same features cover; gives their sorted ids, `members`, and `area`.
+def _clipped(edges: DataFrame) -> DataFrame:
+    """Keep the edges that pass through their tile, and boil those to the left of it down to their shadows.
 
-    Each tile is sliced into slabs at every height where an edge ends, leaves the tile or crosses
-    another. Between two neighbouring edges of a slab lies a trapezoid, so the areas are exact.
-    Choose `tile` so that a tile holds no more than some thousands of edges.
+    An edge to the left only tells that the tile's left side enters or leaves its ring at the heights
+    of its two ends. Along a chain of such edges these cancel in pairs. What remains is marked by an
+    upright edge on the left side, from that height to the top.
     """
-    edges = _ring_tiles(usable_shapes(layer), feature, tile).selectExpr(
-        "tile_x", "tile_y", "ring", "explode(edges) AS edge"
+    low, high = f"greatest(edge.y0, {_BOTTOM})", f"least(edge.y1, {_TOP})"
+    ends = f"{_x_at(low)}, {_x_at(high)}"
+    shadows = ", ".join(f"named_struct('x0', {_LEFT}, 'y0', {y}, 'x1', {_LEFT}, 'y1', {_TOP})" for y in (low, high))
+    reaching = edges.where(f"{low} < {high}").where(f"least({ends}) < {_RIGHT}")
+    cast = reaching.selectExpr(
+        *_TILE, "ring", f"explode(IF(greatest({ends}) <= {_LEFT}, array({shadows}), array(edge))) AS edge"
+    )
+    return cast.where("edge.y0 < edge.y1").groupBy(*_TILE, "ring", "edge").count().where("count % 2 = 1").drop("count")
+
+
+def _tile_edges(layer: DataFrame, feature: str, tile: float) -> DataFrame:
+    """Give each `ring` and `edge` for each tile that it bears on, with tiles the smaller the more corners lie close."""
+    edges = _ring_tiles(layer, feature, tile).selectExpr(f"{tile}D AS side", "*", "explode(edges) AS edge")
+    is_inside = f"x BETWEEN {_LEFT} AND {_RIGHT} AND y > {_BOTTOM} AND y < {_TOP} AND NOT ({_IS_SHADOW})"
+    settled = []
+    for cuts in range(MOST_CUTS + 1):
+        edges = materialize(_clipped(edges), "tile_edges")
+        corners = edges.selectExpr("*", "stack(2, edge.x0, edge.y0, edge.x1, edge.y1) AS (x, y)").where(is_inside)
+        counts = corners.groupBy(*_TILE).agg(F.count_distinct("x", "y").alias("corners"))
+        crowded = counts.where(F.col("corners") > CORNERS_PER_TILE)
+        if cuts == MOST_CUTS or crowded.isEmpty():
+            break
+        crowded = materialize(crowded, "crowded_tiles")
+        settled.append(attach(edges, crowded, _TILE, "left_anti"))
+        parts = over_all_cores(attach(edges, crowded, _TILE, "left_semi"), *_TILE, "edge")
+        edges = parts.selectExpr("*", f"explode(sequence(0, {PARTS_PER_SIDE**2 - 1})) AS part").selectExpr(
+            f"side / {PARTS_PER_SIDE} AS side",
+            f"tile_x * {PARTS_PER_SIDE} + part % {PARTS_PER_SIDE} AS tile_x",
+            f"tile_y * {PARTS_PER_SIDE} + part DIV {PARTS_PER_SIDE} AS tile_y",
+            *("ring", "edge"),
+        )
+    return stack([*settled, edges])
+
+
+def slab_edges(layer: DataFrame, feature: str, tile: float = 1.0) -> DataFrame:
+    """Slice each tile wherever an edge ends or leaves it, and give each slab, from `low` to `high`, its edges.
+
+    Slabs are numbered within their tile, so an edge is joined only to the range of them that it spans.
+    """
+    # Every second shadow of a ring ends the one before it.
+    shadows = Window.partitionBy(*_TILE, "ring", "is_shadow").orderBy("edge.y0")
+    ends = F.when(F.col("is_shadow"), F.lead("edge.y0").over(shadows))
+    edges = (
+        over_all_cores(_tile_edges(usable_shapes(layer), feature, tile), *_TILE)
+        .withColumn("is_shadow", F.expr(_IS_SHADOW))
+        .withColumns({"place": F.row_number().over(shadows), "end": ends})
+        .where("NOT is_shadow OR place % 2 = 1")
+        .select(*_TILE, "ring", F.col("edge").withField("y1", F.coalesce("end", "edge.y1")).alias("edge"))
     )
-    edges = materialize(edges, "tile_edges")
-    left, right = f"(tile_x * {tile}D)", f"((tile_x + 1) * {tile}D)"
     side_crossings = [
         f"""IF({side} > least(edge.x0, edge.x1) AND {side} < greatest(edge.x0, edge.x1),
             edge.y0 + (edge.y1 - edge.y0) * try_divide({side} - edge.x0, edge.x1 - edge.x0), edge.y0)"""
-        for side in (left, right)
+        for side in (_LEFT, _RIGHT)
     ]
-    heights = edges.selectExpr(
-        "tile_x", "tile_y", f"explode(array(edge.y0, edge.y1, {', '.join(side_crossings)})) AS y"
+    upward = Window.partitionBy(*_TILE).orderBy("low")
+    cuts = (
+        edges.selectExpr("*", f"explode(array_distinct(array(edge.y0, edge.y1, {', '.join(side_crossings)}))) AS y")
+        .withColumn("low", F.expr(f"least(greatest(y, {_BOTTOM}), edge.y1, {_TOP})"))
+        .withColumn("slab", F.dense_rank().over(upward))
     )
+    slabs = cuts.select(*_TILE, "slab", "low").distinct().withColumn("high", F.lead("low").over(upward))
+    ranges = cuts.groupBy(*_TILE, "ring", "edge").agg(*named(first="min(slab)", stop="max(slab)")).where("first < stop")
+    spanned = ranges.selectExpr(*_TILE, "ring", "edge", "explode(sequence(first, stop - 1)) AS slab")
+    return over_all_cores(spanned, *_TILE, "slab").join(slabs, [*_TILE, "slab"])
+
+
+def split_overlaps(layer: DataFrame, feature: str, tile: float = 1.0) -> DataFrame:
+    """Cut a layer into pieces that the same features cover; gives their sorted ids, `members`, and `area`.
+
+    The slabs of `slab_edges` are sliced further where their edges cross. Between two neighbouring edges
+    then lies a trapezoid, so the areas are exact. `tile` is the side of the largest tiles.
+    """
+    bottom, top = (f"least(greatest({_x_at(y)}, {_LEFT}), {_RIGHT})" for y in ("low", "high"))
     slabs = (
-        heights.selectExpr("tile_x", "tile_y", f"least(greatest(y, tile_y * {tile}D), (tile_y + 1) * {tile}D) AS low")
-        .distinct()
-        .withColumn("high", F.lead("low").over(Window.partitionBy("tile_x", "tile_y").orderBy("low")))
-    )
-    bottom, top = (f"least(greatest({_x_at(y)}, {left}), {right})" for y in ("low", "high"))
-    slab_edges = (
-        over_all_cores(slabs, "tile_x", "tile_y", "low")
-        .join(edges, ["tile_x", "tile_y"])
-        .where("edge.y0 <= low AND high <= edge.y1")
-        .groupBy("tile_x", "tile_y", "low", "high")
+        slab_edges(layer, feature, tile)
+        .groupBy(*_TILE, "slab", "low", "high")
         .agg(F.expr(f"sort_array(collect_list(struct({bottom} AS bottom, {top} AS top, ring))) AS edges"))
     )
     middle = "(changes[step] + changes[step + 1]) / 2"
     crossings = f"""array_append(
         sort_array(transform(edges, e -> struct(e.bottom + (e.top - e.bottom) * {middle} AS x, e.ring AS ring))),
-        struct({right} AS x, edges[0].ring AS ring))"""
+        struct({_RIGHT} AS x, edges[0].ring AS ring))"""
     trapezoids = (
-        slab_edges.selectExpr("*", f"{_ORDER_CHANGES} AS changes")
+        slabs.selectExpr("*", f"{_ORDER_CHANGES} AS changes")
         .selectExpr("*", "explode(sequence(0, size(changes) - 2)) AS step")
         .selectExpr("(high - low) * (changes[step + 1] - changes[step]) AS height", f"{crossings} AS crossings")
         .selectExpr("height", f"inline({_STRETCHES})")
@@ -216,39 +269,6 @@ def grid_over(layer: DataFrame, size: float = 1.0) -> DataFrame:
     return cells.select(F.struct("x", "y").alias("cell"), square.alias("geometry"))
 
 
-def overlay_layers(
-    first: DataFrame, first_id: str, second: DataFrame, second_id: str, how: str = "intersection", tile: float = 1.0
-) -> DataFrame:
-    """Give the `area` that each feature of one layer shares with each of another.
-
-    Except in an `intersection`, a null id stands for the ground outside that layer; see
-    `OVERLAY_MODES`. `first_share` and `second_share` are the row's part of either feature's area,
-    by which amounts can be carried over.
-    """
-    if how not in OVERLAY_MODES:
-        raise ValueError(f"An overlay is one of {list(OVERLAY_MODES)}, not {how!r}")
-    both = stack(
-        [
-            first.selectExpr(f"{first_id} AS _first", "geometry"),
-            second.selectExpr(f"{second_id} AS _second", "geometry"),
-        ]
-    )
-    both = materialize(both.selectExpr("struct(_first, _second) AS _id", "geometry"), "overlay_layers")
-    shared = (
-        split_overlaps(both, "_id", tile)
-        .selectExpr("*", "explode_outer(array_compact(members._first)) AS _first")
-        .selectExpr("*", "explode_outer(array_compact(members._second)) AS _second")
-        .groupBy("_first", "_second")
-        .agg(F.sum("area").alias("area"))
-    )
-    shared = materialize(shared, "overlay_areas")
-    result = shared.where(OVERLAY_MODES[how])
-    for side in ("first", "second"):
-        whole = shared.where(f"_{side} IS NOT NULL").groupBy(f"_{side}").agg(F.sum("area").alias("_whole"))
-        result = attach(result, whole, [f"_{side}"]).withColumn(f"{side}_share", F.expr("area / _whole")).drop("_whole")
-    return result.withColumnsRenamed({"_first": first_id, "_second": second_id})
-
-
 def split_shared_cells(cells: DataFrame, scope: Sequence[str], feature: str, cell: str, area: str) -> DataFrame:
     """Cut features that are sets of cells into pieces covered by the same features.
 
@@ -263,3 +283,9 @@ def split_shared_cells(cells: DataFrame, scope: Sequence[str], feature: str, cel
     )
     members = cells.select(*scope, cell, feature).join(pieces.drop("_signature"), [*scope, cell])
     return members.withColumnRenamed(cell, "piece_id")
+
+
+def cell_pieces(cells: DataFrame, scope: Sequence[str], feature: str, cell: str) -> DataFrame:
+    """Give each cell of each scope the `piece_id` that it has in `split_shared_cells`."""
+    coverage = cells.groupBy(*scope, cell).agg(set_signature(feature).alias("_signature"))
+    return with_group_values(coverage, [*scope, "_signature"], piece_id=F.min(cell)).drop("_signature")

@@ -4,16 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.functions import named
-from wattledger.functions.aggregates import sum_or_zero
+from wattledger.functions.aggregates import sum_or_zero, sums
 from wattledger.functions.geometry import shape_problem
 from wattledger.jobs import Source, job, saved, saved_together, step
-from wattledger.operators.joins import attach
+from wattledger.operators.joins import attach, for_every_period, with_group_values
+from wattledger.operators.overlay import Layer, overlay_layers
 from wattledger.operators.spatial import (
+    cell_pieces,
     dissolve_regions,
     explode_polygons,
     feature_pieces,
     grid_over,
-    overlay_layers,
     split_shared_cells,
 )
 from wattledger.plans.demand.hourly import RESPONDENT_YEAR
@@ -71,10 +72,9 @@ def split_territory_overlaps(spark: SparkSession, source: Source) -> DataFrame:
 
 def overlay_counties(counties: DataFrame, layer: DataFrame, feature: str, how: str = "intersection") -> DataFrame:
     """Overlay the counties on any other polygon layer, carrying their population over by area."""
-    pieces = overlay_layers(counties, "county_fips", layer, feature, how)
-    populated = attach(pieces, counties.select("county_fips", "population"), ["county_fips"])
-    shared = populated.withColumnRenamed("first_share", "area_share")
-    return shared.withColumn("population", F.expr("population * area_share"))
+    populated = counties.selectExpr("county_fips", "population", "1D AS area_share", "geometry")
+    layers = [Layer(populated, shared=["population", "area_share"]), Layer(layer.select(feature, "geometry"))]
+    return overlay_layers(layers, how)
 
 
 @job(
@@ -86,3 +86,39 @@ def overlay_counties_on_grid(spark: SparkSession, source: Source, *, cell_size:
     counties = source.read(spark, "county_shapes")
     pieces = overlay_counties(counties, grid_over(counties, cell_size), "cell")
     return pieces.selectExpr("*", "cell.x AS cell_x", "cell.y AS cell_y")
+
+
+def _planning_areas(spark: SparkSession, source: Source, counties: DataFrame) -> DataFrame:
+    """Give each year's pieces of planning areas as a layer, in one part for each county, with their demand by area.
+
+    A county that nobody serves is a part without a piece, so that every year covers all the ground.
+    """
+    piece = ["report_year", "piece_id"]
+    served = cell_pieces(saved(spark, source, respondent_counties), ["report_year"], "respondent_id", "county_fips")
+    demand = saved(spark, source, split_territory_overlaps).groupBy(*piece).agg(*sums("demand_mwh"))
+    sizes = explode_county_polygons(spark, source).groupBy("county_fips").agg(*sums("area"))
+    parts = attach(for_every_period(sizes, demand, "report_year"), served, ["report_year", "county_fips"])
+    shared = attach(with_group_values(parts, piece, piece_area="sum(area)"), demand, piece)
+    return shared.join(counties, "county_fips").selectExpr(
+        *piece, "county_fips AS part_of", "demand_mwh * area / piece_area AS demand_mwh", "geometry"
+    )
+
+
+@job(
+    """report_year int, county_fips string, cell_x int, cell_y int, piece_id string, area double, population double,
+    demand_mwh double""",
+    key=["report_year", "county_fips", "cell_x", "cell_y"],
+)
+def overlay_demand_layers(spark: SparkSession, source: Source, *, cell_size: float = 1.0) -> DataFrame:
+    """Overlay counties, each year's planning areas and a grid, carrying population and demand over by area.
+
+    Where county shapes overlap, each county still meets only the planning area that serves it.
+    """
+    counties = source.read(spark, "county_shapes").select("county_fips", "population", "geometry")
+    layers = [
+        Layer(counties, shared=["population"]),
+        Layer(_planning_areas(spark, source, counties), shared=["demand_mwh"]),
+        Layer(grid_over(counties, cell_size)),
+    ]
+    fragments = overlay_layers(layers).where("part_of = county_fips")
+    return fragments.selectExpr("*", "cell.x AS cell_x", "cell.y AS cell_y")
