@@ -2,11 +2,13 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import rows_of
 from tests.plain_screening import plain_flags
 from wattledger.operators.anomalies import Flag
-from wattledger.operators.imputation import LOW_RANK_METHODS, impute_low_rank
+from wattledger.operators.imputation import ImputerSetting, impute_low_rank
+from wattledger.operators.low_rank import LOW_RANK_METHODS, bridge_gaps
 from wattledger.operators.screening import screen_series
 
 
@@ -68,7 +70,7 @@ def gappy_hours(frame):
 @pytest.mark.parametrize("method", LOW_RANK_METHODS)
 def test_series_learn_their_gaps_from_each_other(gappy_hours, method):
     def error(iterations: int) -> float:
-        filled = impute_low_rank(gappy_hours, "k", "year", method, iterations)
+        filled = impute_low_rank(gappy_hours, "k", "year", ImputerSetting(method, max_iterations=iterations))
         assert filled.where("value != estimate").isEmpty()
         return filled.where("value IS NULL").selectExpr("avg(abs(estimate / truth - 1))").first()[0]
 
@@ -76,9 +78,12 @@ def test_series_learn_their_gaps_from_each_other(gappy_hours, method):
     assert error(10) < error(0) / 2
 
 
-def test_the_fit_runs_until_it_stops_changing_and_says_when_it_did_not(gappy_hours):
+@pytest.mark.parametrize("method", LOW_RANK_METHODS)
+def test_the_fit_runs_until_it_stops_changing_and_says_when_it_did_not(gappy_hours, method):
     def fitted(**options):
-        return impute_low_rank(gappy_hours, "k", "year", **options).orderBy("k", "hour").toPandas()
+        # Most series cover only part of the time.
+        hours = gappy_hours.where("k = 0 OR hour BETWEEN 60 * k AND 60 * k + 300")
+        return impute_low_rank(hours, "k", "year", ImputerSetting(method, **options)).orderBy("k", "hour").toPandas()
 
     settled, tighter, stopped = fitted(), fitted(max_iterations=1000, tolerance=1e-10), fitted(max_iterations=3)
     assert settled["converged"].all() and not stopped["converged"].any()
@@ -95,8 +100,9 @@ def test_estimates_depend_neither_on_row_order_nor_on_how_many_series_share_a_ta
         for hour, value in enumerate(wave(chance, 24 * 8))
     ]
     hours = frame("k int, year int, hour bigint, local_hour bigint, value double", rows)
+    setting = ImputerSetting(method, lags=(1, 24), blocks=2, max_iterations=7 if method == "tubal" else 3)
     together, apart = (
-        impute_low_rank(given, "k", "year", method, 3, series_per_task=series).orderBy("k", "hour").toPandas()
+        impute_low_rank(given, "k", "year", setting, series_per_task=series).orderBy("k", "hour").toPandas()
         for given, series in ((hours, 200), (hours.orderBy("value").repartition(5), 30))
     )
     assert len(apart) == len(rows) and (apart["estimate"] > 0).all()
@@ -107,3 +113,55 @@ def test_constant_series_and_blocks_without_values_are_filled(frame):
     rows = [(1, 1970, hour, hour, value) for hour, value in [(0, 50.0), (1, None), (2, 50.0), (24 * 900, None)]]
     filled = impute_low_rank(frame("k int, year int, hour bigint, local_hour bigint, value double", rows), "k", "year")
     assert [row.estimate for row in filled.collect()] == pytest.approx([50.0] * 4)
+
+
+def test_gaps_are_bridged_to_the_least_squared_innovations():
+    chance, lags, length = np.random.default_rng(3), (1, 5), 600
+    series = chance.normal(size=(1, length))
+    for hour in range(5, length):
+        series[0, hour] += 0.3 * series[0, hour - 1] + 0.6 * series[0, hour - 5]
+    is_gap = np.isin(np.arange(length), [0, *range(100, 112), 300, 305, length - 1])
+    known = np.where(is_gap, 0, series[0])
+    c0, c1, c4, c5 = (known[n:] @ known[: length - n] for n in (0, 1, 4, 5))
+    near, far = np.linalg.solve([[c0, c4], [c4, c0]], [c1, c5])
+    innovations = sum(weight * np.eye(length + 5, length, -lag) for weight, lag in ((1, 0), (-near, 1), (-far, 5)))
+
+    for _ in range(8):
+        series[0, is_gap] = bridge_gaps(series, is_gap[None], lags)
+    assert np.allclose(series[0, is_gap], np.linalg.lstsq(innovations[:, is_gap], -innovations @ known)[0])
+
+
+def test_a_lag_or_a_cycle_that_the_series_has_lowers_the_error(frame):
+    chance, hours = np.random.default_rng(4), np.arange(5, 24 * 7 * 12 + 9)
+    truth = 1000 * np.exp(0.1 * chance.normal(size=168)[hours % 168] + chance.normal(0, 0.002, len(hours)))
+    rows = [(1, 1970, n, n, None if chance.random() < 0.03 else mwh, mwh) for n, mwh in zip(hours.tolist(), truth)]
+    given = frame("k int, year int, hour bigint, local_hour bigint, value double, truth double", rows)
+
+    def error(**options) -> float:
+        filled = impute_low_rank(given, "k", "year", ImputerSetting(**options)).toPandas()
+        assert len(filled) == len(rows) and filled["converged"].all()
+        return (filled["estimate"] / filled["truth"] - 1)[filled["value"].isna()].abs().mean()
+
+    blind = error(cycle_hours=125)
+    assert error(cycle_hours=125, lags=(1, 168)) < blind / 2 and error(cycle_hours=168) < blind / 2
+
+
+def test_blocks_are_fitted_apart(gappy_hours):
+    changed = gappy_hours.withColumn("value", F.expr("IF(hour < 480, value, value * (1 + hour % 5))"))
+    first, second = (impute_low_rank(hours, "k", "year", ImputerSetting(blocks=2)) for hours in (gappy_hours, changed))
+    assert rows_of(first.where("hour < 480")) == rows_of(second.where("hour < 480"))
+
+
+def test_more_years_take_no_more_passes(spark, written_plans):
+    def passes(years: int) -> int:
+        hours = spark.range(years * 4 * 48).selectExpr("id DIV 48 % 4 AS k", "int(1970 + id DIV 192) AS year", "id")
+        hours = hours.selectExpr(
+            *("k", "year", "id % 48 + 8760 * (year - 1970) AS hour", "hour AS local_hour"),
+            "IF(id % 13 = 0, NULL, 100 + 10 * sin(id)) AS value",
+        )
+        written_plans.clear()
+        filled = impute_low_rank(hours, "k", "year", ImputerSetting(max_iterations=1), series_per_task=2)
+        assert filled.where("estimate > 0").count() == years * 4 * 48
+        return len(written_plans)
+
+    assert passes(1) == passes(4)

@@ -9,7 +9,12 @@ import pytest
 from tests.comparing import rows_of
 from tests.plain_screening import plain_flags
 from wattledger.plans.demand.hourly import DemandFix, load_hourly_demand
-from wattledger.plans.demand.imputation import backtest_imputation, impute_hourly_demand
+from wattledger.plans.demand.imputation import (
+    TRIED_SETTINGS,
+    backtest_imputation,
+    impute_hourly_demand,
+    tune_demand_imputation,
+)
 from wattledger.plans.demand.screening import (
     demand_coverage,
     demand_flag_summary,
@@ -166,3 +171,21 @@ def test_fixes_apply_to_their_own_respondent_and_years(spark, made_up, warehouse
         (3, "no_date"),
     ]
     assert rows_of(warehouse.read("demand_years_with_missing_days").select("days_missing")) == [(364,), (365,)]
+
+
+def test_every_setting_is_scored_on_the_same_hidden_values(spark, dataset, warehouse):
+    trials = tune_demand_imputation(spark, dataset, warehouse=warehouse)
+    hidden, errors = in_order(backtest_imputation(spark, dataset)), {}
+    for name in TRIED_SETTINGS:
+        own = in_order(trials.where(trials.setting == name))
+        errors[name] = (own["estimate_mwh"] / own["actual_mwh"] - 1).abs().mean()
+        assert own[[*HOUR, "actual_mwh"]].equals(hidden[[*HOUR, "actual_mwh"]])
+        assert np.allclose(own["setting_error"], errors[name]) and errors[name] < 0.05
+    assert len(set(errors.values())) == len(errors)
+    ((best,),) = trials.where("is_best").select("setting").distinct().collect()
+    assert best == min(errors, key=errors.get)
+    assert warehouse.read("imputation_errors_by_setting").groupBy().sum("row_count").first()[0] == trials.count()
+
+    usual = in_order(impute_hourly_demand(spark, dataset))
+    weekly = in_order(impute_hourly_demand(spark, dataset, setting=TRIED_SETTINGS["weekly"]))
+    assert (usual["demand_mwh"] != weekly["demand_mwh"]).equals(usual["is_imputed"])

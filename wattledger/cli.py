@@ -13,7 +13,8 @@ from pyspark.sql import SparkSession
 from wattledger.catalog import all_jobs
 from wattledger.errors import DataCheckError
 from wattledger.jobs import Job, Source
-from wattledger.operators.imputation import LOW_RANK_METHODS
+from wattledger.operators.imputation import ImputerSetting
+from wattledger.operators.low_rank import LOW_RANK_METHODS
 from wattledger.operators.periods import FREQUENCIES, Period
 from wattledger.plans.reporting.build import BuildSettings
 from wattledger.plans.reporting.views import ALL_VIEWS, Analysis
@@ -33,8 +34,13 @@ OPTIONS = {
     "year": {"type": int, "help": "the report year to read"},
     "fuel_type": {"help": "read the plants that run on this fuel"},
     "folder": {"help": "read loose files from this folder in place of source_files"},
+    "encodings": {
+        "type": lambda pair: pair.rsplit("=", 1),
+        "nargs": "+",
+        "metavar": "PATTERN=ENCODING",
+        "help": "the archive members that are not in Latin-1",
+    },
     "inbox": {"type": Inbox, "help": "the folder in which deliveries arrive"},
-    "method": {"choices": list(LOW_RANK_METHODS), "help": "the low-rank model"},
     "threshold": {"type": float, "help": "the least similarity of a match"},
     "floor": {"type": float, "help": "fail if a correlation is lower"},
     "margin": {"type": float, "help": "the share by which a row count may differ from the expected one"},
@@ -50,6 +56,12 @@ OPTIONS = {
     "limit_by_state": {**_SWITCH, "help": "limit an authority to the states of its links"},
     "divide_shared": {**_SWITCH, "help": "divide shared counties evenly among their respondents"},
 }
+IMPUTER_OPTIONS = {
+    "method": {"choices": list(LOW_RANK_METHODS), "help": "the low-rank model"},
+    "lags": {"type": int, "nargs": "+", "help": "the earlier hours to which each hour is tied"},
+    "cycle_hours": {"type": int, "help": "the length of the cycles that the series share"},
+    "blocks": {"type": int, "help": "the number of parts in which a year is fitted"},
+}
 # These commands exist to stop a pipeline, so they fail on findings unless told not to.
 STRICT_BY_DEFAULT = ("check_foreign_keys",)
 ROWS_SHOWN = 30
@@ -76,6 +88,8 @@ def _parser() -> argparse.ArgumentParser:
         command, parameters = add_command(name, inspect.getdoc(job)), inspect.signature(job).parameters
         for option in filter(OPTIONS.__contains__, parameters):
             command.add_argument(f"--{option.replace('_', '-')}", **OPTIONS[option])
+        for option, declaration in IMPUTER_OPTIONS.items() if "setting" in parameters else ():
+            command.add_argument(f"--{option.replace('_', '-')}", **declaration)
         if "period" in parameters:
             _add_period(command, parameters["period"].default)
         if name in STRICT_BY_DEFAULT:
@@ -105,6 +119,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         if "settings" in options:
             options["settings"] = BuildSettings.from_file(options["settings"])
+        if chosen := {name: options.pop(name) for name in IMPUTER_OPTIONS if name in options}:
+            options["setting"] = ImputerSetting(**chosen)
         if "frequency" in options:
             options["period"] = Period(options.pop("frequency"), options.pop("start"), options.pop("end"))
     except (OSError, ValueError) as error:

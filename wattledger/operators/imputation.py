@@ -1,273 +1,219 @@
-"""Filling gaps in hourly series with a low-rank, autoregressive model.
+"""Filling gaps in hourly series with the low-rank, autoregressive model of `low_rank`.
 
-Series are folded into a tensor of series, day and local hour. Because they share daily shapes and
-weather, it is close to one of low rank, and what that leaves unexplained carries over from hour to
-hour. The two ways of measuring rank are those of Chen et al., arXiv:2006.10436 and 2008.03194.
-
-Series learn from one another only through Gram matrices over days and hours, whose size is fixed and
-which add up over series. A year with few series is therefore completed within one task, and one with
-many by summing those matrices in Spark at each iteration. Both ways give the same estimates.
+Series learn from one another only through Gram matrices over cycles and hours, whose size is fixed and
+which add up over series. A block with few series is therefore completed within one task. All the others
+advance together, in one pass over their cohorts for each iteration. Both ways give the same estimates.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections import deque
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from itertools import batched
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from wattledger.functions import named
-from wattledger.operators.joins import attach, over_all_cores, stack
+from wattledger.operators.joins import attach, over_all_cores, stack, with_group_values
+from wattledger.operators.low_rank import HISTORY, LOW_RANK_METHODS, Cohort, Fit, Folding
 from wattledger.scratch import materialize, scratch_path
 from wattledger.sources.folders import Folder
 
 SERIES_PER_TASK = 64
-DAYS_PER_BLOCK = 400
-# Zone changes can push a few of a year's hours over its edges; the margin keeps them in its block.
-BLOCK_MARGIN_DAYS = 16
+DAYS_PER_STRETCH = 400
+# Zone changes can push a few of a year's hours over its edges; the margin keeps them in its stretch.
+STRETCH_MARGIN_DAYS = 16
 TOLERANCE = 1e-7
 MAX_ITERATIONS = 300
-# Singular values are lowered by this share of what noise of unit variance would give them.
-PENALTY = 0.5
-# Singular values that the truncated nuclear norm leaves as they are.
-UNPENALIZED_RANK = 2
-
-type _Change = Callable[[np.ndarray], np.ndarray]
-
-
-def _shrinker(grams: np.ndarray, columns: int, spared: int = 0) -> np.ndarray:
-    """Return the matrices that lower the singular values of those with these Gram matrices and so many columns."""
-    squares, directions = np.linalg.eigh(grams)
-    threshold = PENALTY * (math.sqrt(grams.shape[-1]) + math.sqrt(columns))
-    kept = 1 - threshold / np.sqrt(np.maximum(squares, threshold**2))
-    kept[..., kept.shape[-1] - spared :] = 1
-    return (directions * kept[..., None, :]) @ directions.mT
-
-
-def _day_gram(tensor: np.ndarray) -> np.ndarray:
-    return np.tensordot(tensor, tensor, ([0, 2], [0, 2]))
-
-
-class _TruncatedNuclear:
-    """Lower the rank of the tensor's unfoldings by day and by hour."""
-
-    def __init__(self, first_day_gram: np.ndarray, series: int):
-        self.days, self.series = len(first_day_gram), series
-
-    def grams(self, tensor: np.ndarray) -> np.ndarray:
-        return np.append(_day_gram(tensor), np.tensordot(tensor, tensor, ([0, 1], [0, 1])))
-
-    def approximation(self, grams: np.ndarray) -> _Change:
-        of_days, of_hours = np.split(grams, [self.days**2])
-        by_day = _shrinker(of_days.reshape(self.days, -1), 24 * self.series, min(UNPENALIZED_RANK, self.days // 4))
-        by_hour = _shrinker(of_hours.reshape(24, 24), self.days * self.series, UNPENALIZED_RANK)
-        return lambda tensor: by_day @ tensor @ by_hour
-
-
-class _Tubal:
-    """Rotate the days onto their principal axes, and make each series-by-hour slice of low rank."""
-
-    def __init__(self, first_day_gram: np.ndarray, series: int):
-        squares, directions = np.linalg.eigh(first_day_gram)
-        # Axes without any variance are arbitrary, so they are left out.
-        self.rotation, self.series = directions[:, squares > 1e-9 * squares.max()], series
-
-    def _slices(self, tensor: np.ndarray) -> np.ndarray:
-        return np.tensordot(self.rotation, tensor, (0, 1))
+# The most that the models of the blocks advancing together may take, which is enough for 48 years of days.
+BROADCAST_BYTES = 128 * 2**20
+NUMBERS_PER_SUM = 2**16
 
-    def grams(self, tensor: np.ndarray) -> np.ndarray:
-        slices = self._slices(tensor)
-        return (slices.mT @ slices).ravel()
+_COHORT = ["_fit", "_cohort"]
+_PASS_COLUMNS = "_fit bigint, _cohort bigint, piece bigint, numbers binary"
 
-    def approximation(self, grams: np.ndarray) -> _Change:
-        shrinkers = _shrinker(grams.reshape(-1, 24, 24), self.series)
-        return lambda tensor: np.tensordot(self.rotation, self._slices(tensor) @ shrinkers, 1).swapaxes(0, 1)
 
+@dataclass(frozen=True)
+class ImputerSetting:
+    """How to impute: the low-rank `method`, and the `lags` in hours to which each hour is tied.
 
-LOW_RANK_METHODS = {"tnn": _TruncatedNuclear, "tubal": _Tubal}
-
-
-def _bridge(residuals: np.ndarray) -> np.ndarray:
-    """Fill the NaN of each row with the expectation of an AR(1) process, given the ends of their gap."""
-    known = ~np.isnan(residuals)
-    filled = np.where(known, residuals, 0.0)
-    lagged, squared = (filled[:, 1:] * filled[:, :-1]).sum(axis=1), (filled**2).sum(axis=1)
-    row, hour = np.nonzero(~known)
-    persistence = np.clip(lagged / np.maximum(squared, 1e-12), 0.0, 0.999)[row]
-
-    length = residuals.shape[1]
-    places = np.arange(length)
-    before = np.maximum.accumulate(np.where(known, places, -1), axis=1)[row, hour]
-    after = np.minimum.accumulate(np.where(known, places, length)[:, ::-1], axis=1)[:, ::-1][row, hour]
-    back = np.where(before >= 0, persistence ** (hour - before), 0.0)
-    ahead = np.where(after < length, persistence ** (after - hour), 0.0)
-    pull = back * (1 - ahead**2) * filled[row, before] + ahead * (1 - back**2) * filled[row, after % length]
-    filled[row, hour] = pull / (1 - (back * ahead) ** 2)
-    return filled
-
-
-def _given(observed: np.ndarray, fit: np.ndarray) -> np.ndarray:
-    """Complete a tensor with its low-rank part and the bridged residuals."""
-    return fit + _bridge((observed - fit).reshape(len(observed), -1)).reshape(observed.shape)
-
-
-def _refitted(state: np.ndarray, approximate: _Change, momentum: float) -> tuple[np.ndarray, float]:
-    """Advance the observed, the completed and the next trial tensor, and tell how far the last trial was off.
-
-    Each trial runs ahead of the completed tensor by Nesterov's momentum, which saves most iterations.
+    Series are folded into cycles of `cycle_hours`, of which the first and last may be incomplete. The
+    cycles of a year are cut into so many consecutive `blocks`, which are fitted separately.
     """
-    observed, before, trial = state
-    completed = _given(observed, approximate(trial))
-    ahead = completed + momentum * (completed - before)
-    return np.stack([observed, completed, ahead]), ((completed - trial) ** 2).sum()
-
-
-class _Cohort:
-    """Some series of a block, folded within a task. Each is standardized by its own values alone."""
-
-    def __init__(self, rows: pd.DataFrame, key: str):
-        self.rows = rows = rows.sort_values([key, "hour"], ignore_index=True)
-        series, (day, hour) = pd.factorize(rows[key])[0], np.divmod(rows["local_hour"].to_numpy(), 24)
-        self.cell = series, day - rows["_first_day"].to_numpy(), hour
-
-        # On a log scale series differ by a constant, and every estimate comes out positive.
-        logs = np.log(rows["value"].astype(float))
-        level = logs.groupby(series).transform("mean").fillna(rows["_level"])
-        self.profile = logs.groupby([series, hour]).transform("mean").fillna(level)
-        self.scale = (logs - self.profile).groupby(series).transform("std").fillna(0.0).clip(lower=1e-9)
-        standardized, known = ((logs - self.profile) / self.scale).to_numpy(), logs.notna().to_numpy()
-
-        observed = np.full((series.max() + 1, rows["_days"][0], 24), np.nan)
-        observed[tuple(index[known] for index in self.cell)] = standardized[known]
-        completed = _given(observed, np.zeros_like(observed))
-        self.state = np.stack([observed, completed, completed])
-
-    def total(self, measure: _Change) -> np.ndarray:
-        return measure(self.state[-1])
 
-    def refit(self, approximate: _Change, momentum: float) -> float:
-        self.state, change = _refitted(self.state, approximate, momentum)
-        return change
+    method: str = "tubal"
+    lags: Sequence[int] = (1,)
+    cycle_hours: int = 24
+    blocks: int = 1
+    tolerance: float = TOLERANCE
+    max_iterations: int = MAX_ITERATIONS
 
-    def estimates(self, iterations: int, converged: bool) -> pd.DataFrame:
-        filled = self.rows["value"].fillna(np.exp(self.profile + self.scale * self.state[1][self.cell]))
-        return self.rows.assign(estimate=filled, iterations=iterations, converged=converged)
+    def __post_init__(self) -> None:
+        if self.method not in LOW_RANK_METHODS:
+            raise ValueError(f"The method is one of {list(LOW_RANK_METHODS)}, not {self.method!r}")
+        if not self.lags or min(*self.lags, self.cycle_hours, self.blocks) < 1:
+            raise ValueError("There is at least one lag, and lags, cycles and blocks count from 1")
+        object.__setattr__(self, "lags", tuple(sorted(set(self.lags))))
 
-
-class _StoredCohorts:
-    """All series of a large block, as a stored table with a cohort's tensors to a row. It acts like one `_Cohort`."""
-
-    COLUMNS = "_cohort bigint, state binary, change double"
-
-    def __init__(self, hours: DataFrame, key: str, days: int):
-        def fold(rows: pd.DataFrame) -> pd.DataFrame:
-            return pd.DataFrame([(rows["_cohort"].iloc[0], _Cohort(rows, key).state.tobytes(), 0.0)])
-
-        self.shape = (3, -1, days, 24)
-        self.tensors, self._folder = self._stored(hours.groupBy("_cohort").applyInPandas(fold, self.COLUMNS))
-
-    @staticmethod
-    def _stored(tensors: DataFrame) -> tuple[DataFrame, Folder]:
-        spark = tensors.sparkSession
-        folder = Folder(spark, scratch_path(spark, "cohort_tensors"))
-        tensors.write.parquet(folder.path)
-        return spark.read.schema(tensors.schema).parquet(folder.path), folder
-
-    def total(self, measure: _Change) -> np.ndarray:
-        shape = self.shape
-
-        def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            trials = (np.frombuffer(state).reshape(shape)[-1] for batch in batches for state in batch["state"])
-            if np.ndim(sums := sum(map(measure, trials))):
-                yield pd.DataFrame({"place": np.arange(sums.size), "part": sums.ravel()})
-
-        parts = self.tensors.select("state").mapInPandas(add, "place bigint, part double")
-        return parts.groupBy("place").sum("part").toArrow().sort_by("place").column(1).to_numpy()
-
-    def refit(self, approximate: _Change, momentum: float) -> float:
-        shape = self.shape
-
-        def advance(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for number, state, _ in (row for batch in batches for row in batch.itertuples(index=False)):
-                advanced, change = _refitted(np.frombuffer(state).reshape(shape), approximate, momentum)
-                yield pd.DataFrame([(number, advanced.tobytes(), change)])
-
-        outdated = self._folder
-        self.tensors, self._folder = self._stored(self.tensors.mapInPandas(advance, self.COLUMNS))
-        outdated.delete()
-        return self.tensors.agg(F.sum("change")).first()[0]
-
-
-@dataclass(frozen=True)
-class _Fitting:
-    method: str
-    tolerance: float
-    max_iterations: int
-
-    def run(self, tensors: "_Cohort | _StoredCohorts", series: int, days: int) -> tuple[int, bool]:
-        """Refit until the root mean square change is within the tolerance; tell how often, and whether it was."""
-        model = LOW_RANK_METHODS[self.method](tensors.total(_day_gram).reshape(days, days), series)
-        streak, change = 0, math.inf
-        for iteration in range(1, self.max_iterations + 1):
-            approximate = model.approximation(tensors.total(model.grams))
-            before, change = change, tensors.refit(approximate, streak / (streak + 3))
-            streak = streak + 1 if change < before else 0
-            if math.sqrt(change / (series * days * 24)) <= self.tolerance:
-                return iteration, True
-        return self.max_iterations, False
-
-
-def _unfolded(key: str, outcome: tuple[int, bool], rows: pd.DataFrame, tensors: pd.DataFrame) -> pd.DataFrame:
-    cohort = _Cohort(rows.drop(columns="_cohort"), key)
-    cohort.state = np.frombuffer(tensors["state"].iloc[0]).reshape(cohort.state.shape)
-    return cohort.estimates(*outcome)
+    def fit(self, block: Row | pd.Series) -> Fit:
+        shape = int(block["_series"]), int(block["_cycles"]), self.cycle_hours
+        return Fit(shape, self.method, self.tolerance, self.max_iterations)
 
 
 def impute_low_rank(
     hours: DataFrame,
     key: str,
     year: str,
-    method: str = "tubal",
-    max_iterations: int = MAX_ITERATIONS,
-    tolerance: float = TOLERANCE,
+    setting: ImputerSetting = ImputerSetting(),
     series_per_task: int = SERIES_PER_TASK,
 ) -> DataFrame:
     """Add `estimate`: the positive `value` where there is one, and the model's estimate elsewhere.
 
     `hours` has one row for each `key` and `hour`, and a `local_hour` that counts hours of local time.
     Each `year` learns from all of its own series and from no others. Its fit is iterated until it
-    changes by no more than `tolerance` standard deviations; `iterations` and `converged` report on
+    changes by no more than the tolerance, in standard deviations; `iterations` and `converged` report on
     that. Nothing is random, so repeated runs agree. `hours` is read more than once.
     """
-    if method not in LOW_RANK_METHODS:
-        raise ValueError(f"The method is one of {list(LOW_RANK_METHODS)}, not {method!r}")
-    fitting, block, day = _Fitting(method, tolerance, max_iterations), [year, "_block"], "floor(local_hour / 24)"
-    day_of_year = f"{day} - unix_date(make_date({year}, 1, 1))"
-    blocked = hours.withColumn("_block", F.expr(f"floor(({day_of_year} + {BLOCK_MARGIN_DAYS}) / {DAYS_PER_BLOCK})"))
-    extents = named(low="min(value)", high="max(value)", first=f"min({day})", last=f"max({day})")
-    series = materialize(blocked.groupBy(key, *block).agg(*extents), "imputed_series")
-    levels = series.groupBy(key, year).agg(*named(_level="(ln(min(low)) + ln(max(high))) / 2"))
-    sizes = named(_series="count(*)", _first_day="min(first)", _days="max(last) - min(first) + 1")
-    blocks = series.groupBy(*block).agg(*sizes)
-    placed = attach(attach(blocked, levels, [key, year]), blocks, block)
-    schema = f"{placed.schema.toNullable().toDDL()}, estimate double, iterations int, converged boolean"
+    placed, blocks = _placed_in_blocks(hours, key, year, setting)
+    schema = f"{hours.schema.toNullable().toDDL()}, estimate double, iterations int, converged boolean"
+    columns = [*hours.columns, "estimate", "iterations", "converged"]
 
     def within_task(rows: pd.DataFrame) -> pd.DataFrame:
-        cohort = _Cohort(rows, key)
-        return cohort.estimates(*fitting.run(cohort, *cohort.state.shape[1:3]))
+        folding, fit, steps = Folding(rows, key, setting.cycle_hours), setting.fit(rows.iloc[0]), []
+        cohort = Cohort(folding.observed, setting.lags)
+        while not fit.is_finished:
+            step, report = cohort.advance(fit.move, steps)
+            steps = [*steps, step][-HISTORY:]
+            fit.learn(report)
+        return folding.estimates(cohort.completed(steps[-1][0]), fit.iterations, fit.converged)[columns]
+
+    def unfolded(rows: pd.DataFrame, outcomes: pd.DataFrame) -> pd.DataFrame:
+        folding, outcome = Folding(rows, key, setting.cycle_hours), outcomes.iloc[0]
+        completed = Cohort(folding.observed, setting.lags).completed(_as_step(outcome["numbers"])[0])
+        return folding.estimates(completed, outcome["iterations"], outcome["converged"])[columns]
 
     is_large = F.col("_series") > series_per_task
-    results = [over_all_cores(placed.where(~is_large), *block).groupBy(*block).applyInPandas(within_task, schema)]
+    results = [over_all_cores(placed.where(~is_large), "_fit").groupBy("_fit").applyInPandas(within_task, schema)]
     # The calendar bounds the number of blocks.
-    for large in blocks.where(is_large).collect():
-        cohorts = math.ceil(large["_series"] / series_per_task)
-        rows = placed.where(F.col(year).eqNullSafe(large[year]) & F.col("_block").eqNullSafe(large["_block"]))
-        rows = rows.withColumn("_cohort", F.pmod(F.xxhash64(key), cohorts)).repartition(cohorts, "_cohort")
-        stored = _StoredCohorts(rows, key, large["_days"])
-        unfold = partial(_unfolded, key, fitting.run(stored, large["_series"], large["_days"]))
-        together = rows.groupBy("_cohort").cogroup(stored.tensors.groupBy("_cohort"))
-        results.append(together.applyInPandas(lambda rows, tensors: unfold(rows, tensors), schema))
-    return stack(results).select(*hours.columns, "estimate", "iterations", "converged")
+    large = blocks.where(is_large).collect()
+    model_bytes = max((8 * row["_cycles"] * (row["_cycles"] + setting.cycle_hours**2) for row in large), default=1)
+    for some in batched(large, max(BROADCAST_BYTES // model_bytes, 1)):
+        fits = {row["_fit"]: setting.fit(row) for row in some}
+        cohort = F.pmod(F.xxhash64(key), F.ceil(F.col("_series") / series_per_task))
+        rows = placed.where(F.col("_fit").isin(list(fits))).withColumn("_cohort", cohort)
+        outcomes = _fitted_together(_folded(rows, key, setting), fits, setting, series_per_task)
+        results.append(rows.groupBy(*_COHORT).cogroup(outcomes.groupBy(*_COHORT)).applyInPandas(unfolded, schema))
+    return stack(results)
+
+
+def _placed_in_blocks(hours: DataFrame, key: str, year: str, setting: ImputerSetting) -> tuple[DataFrame, DataFrame]:
+    """Give each hour its series' `_level` and the row of its block, and return the blocks too.
+
+    A block has an id, `_fit`, and its `_series`, `_first_cycle` and `_cycles`. An hour dated far outside
+    its year goes to a stretch of its own, so no tensor is much longer than a year.
+    """
+    stretch, cycle = [year, "_stretch"], f"floor(local_hour / {setting.cycle_hours})"
+    day_of_year = f"floor(local_hour / 24) - unix_date(make_date({year}, 1, 1))"
+    dated = hours.withColumn("_stretch", F.expr(f"floor(({day_of_year} + {STRETCH_MARGIN_DAYS}) / {DAYS_PER_STRETCH})"))
+    extents = named(low="min(value)", high="max(value)", first=f"min({cycle})", last=f"max({cycle})")
+    series = materialize(dated.groupBy(key, *stretch).agg(*extents), "imputed_series")
+    levels = series.groupBy(key, year).agg(*named(_level="(ln(min(low)) + ln(max(high))) / 2"))
+
+    def block_of(place: str) -> str:
+        return f"({place} - start) * {setting.blocks} DIV span"
+
+    def first_of(block: str) -> str:
+        return f"(start + ceil(({block}) * span / {setting.blocks}))"
+
+    spans = with_group_values(series, stretch, start="min(first)", span="max(last) - min(first) + 1")
+    parts = spans.selectExpr("*", f"explode(sequence({block_of('first')}, {block_of('last')})) AS block")
+    borders = named(_first_cycle=first_of("block"), _cycles=f"{first_of('block + 1')} - {first_of('block')}")
+    sized = parts.groupBy(*stretch, *borders).agg(F.count("*").alias("_series")).where("_cycles > 0")
+    blocks = materialize(sized.withColumn("_fit", F.xxhash64(*stretch, "_first_cycle")), "imputed_blocks")
+    placed = attach(attach(dated, levels, [key, year]), blocks, stretch, "inner")
+    return placed.where(f"{cycle} - _first_cycle BETWEEN 0 AND _cycles - 1"), blocks
+
+
+def _as_step(numbers: bytes) -> np.ndarray:
+    return np.array(np.split(np.frombuffer(numbers), 2))
+
+
+def _folded(rows: DataFrame, key: str, setting: ImputerSetting) -> DataFrame:
+    def fold(cohort: tuple, own: pd.DataFrame) -> pd.DataFrame:
+        observed = Folding(own, key, setting.cycle_hours).observed
+        return pd.DataFrame([(*cohort, observed.shape[1], observed.tobytes())])
+
+    columns = "_fit bigint, _cohort bigint, cycles bigint, observed binary"
+    return materialize(rows.groupBy(*_COHORT).applyInPandas(fold, columns), "cohort_tensors")
+
+
+def _fitted_together(
+    tensors: DataFrame, fits: Mapping[int, Fit], setting: ImputerSetting, series_per_task: int
+) -> DataFrame:
+    """Iterate all fits to their end, and give each cohort its last step as `numbers`, with its fit's outcome.
+
+    The tensors stay where they are, cached from storage. An iteration writes only its steps and reports.
+    """
+    spark, moving, outcomes = tensors.sparkSession, dict(fits), []
+    tasks = sum(math.ceil(fit.shape[0] / series_per_task) for fit in fits.values())
+    tensors = tensors.repartition(min(tasks, 4 * spark.sparkContext.defaultParallelism), *_COHORT)
+    tensors = tensors.sortWithinPartitions(*_COHORT).persist()
+    cohorts, recent = tensors.withColumn("steps", F.array().cast("array<binary>")), deque()
+    try:
+        while moving:
+            folder = Folder(spark, scratch_path(spark, "cohort_steps"))
+            moves = spark.sparkContext.broadcast(cloudpickle.dumps({key: fit.move for key, fit in moving.items()}))
+            _advanced(cohorts, moves, setting).write.parquet(folder.path)
+            moves.destroy()
+            written = spark.read.schema(_PASS_COLUMNS).parquet(folder.path)
+            for number, report in _summed_reports(written.where("piece IS NOT NULL")).items():
+                moving[number].learn(report)
+
+            steps = written.where("_cohort IS NOT NULL").drop("piece")
+            finished = [number for number, fit in moving.items() if fit.is_finished]
+            for number in finished:
+                outcome = {name: F.lit(getattr(fits[number], name)) for name in ("iterations", "converged")}
+                outcomes.append(steps.where(F.col("_fit") == number).withColumns(outcome))
+                del moving[number]
+            recent.append((steps, None if finished else folder))
+            if len(recent) > HISTORY and (outdated := recent.popleft()[1]):
+                outdated.delete()
+            history = stack(table.withColumn("age", F.lit(age)) for age, (table, _) in enumerate(recent))
+            gathered = history.where(F.col("_fit").isin(list(moving))).groupBy(*_COHORT)
+            in_order = F.expr("sort_array(collect_list(struct(age, numbers))).numbers AS steps")
+            cohorts = tensors.join(gathered.agg(in_order).hint("merge"), _COHORT)
+    finally:
+        tensors.unpersist()
+    return stack(outcomes)
+
+
+def _advanced(cohorts: DataFrame, moves: Broadcast, setting: ImputerSetting) -> DataFrame:
+    """Give each cohort its next step, and each fit a task's sum of reports, in numbered pieces."""
+
+    def advance(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        move_of, sums = cloudpickle.loads(moves.value), {}
+        for fit, number, cycles, observed, steps in (row for rows in batches for row in rows.itertuples(index=False)):
+            cohort = Cohort(np.frombuffer(observed).reshape(-1, cycles, setting.cycle_hours), setting.lags)
+            step, report = cohort.advance(move_of[fit], list(map(_as_step, steps)))
+            sums[fit] = sums.get(fit, 0) + report
+            yield pd.DataFrame([(fit, number, None, step.tobytes())])
+        for fit, report in sums.items():
+            starts = range(0, len(report), NUMBERS_PER_SUM)
+            yield pd.DataFrame((fit, None, at, report[at : at + NUMBERS_PER_SUM].tobytes()) for at in starts)
+
+    return cohorts.select(*_COHORT, "cycles", "observed", "steps").mapInPandas(advance, _PASS_COLUMNS)
+
+
+def _summed_reports(pieces: DataFrame) -> dict[int, np.ndarray]:
+    def add(piece: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(np.frombuffer(numbers) for batch in batches for numbers in batch["numbers"].to_pylist())
+        yield pa.record_batch({"_fit": [piece[0]], "piece": [piece[1]], "numbers": [total.tobytes()]})
+
+    sums = pieces.groupBy("_fit", "piece").applyInArrow(add, "_fit bigint, piece bigint, numbers binary")
+    in_order = sums.toArrow().sort_by("piece").to_pandas().groupby("_fit")["numbers"]
+    return {fit: np.frombuffer(b"".join(numbers)) for fit, numbers in in_order}

@@ -1,19 +1,30 @@
 """Filling the missing and flagged hours of demand, and testing how well that works."""
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.functions import named
 from wattledger.functions.dates import hour_time
 from wattledger.jobs import Source, job, saved, step
-from wattledger.operators.imputation import impute_low_rank
-from wattledger.operators.joins import attach
+from wattledger.operators.imputation import ImputerSetting, impute_low_rank
+from wattledger.operators.joins import attach, stack
 from wattledger.operators.validation import error_metrics
 from wattledger.plans.demand.hourly import RESPONDENT_HOUR, RESPONDENT_YEAR
 from wattledger.plans.demand.screening import coverage_of, flagged_hours
+from wattledger.scratch import materialize, side_by_side
 
 # A week and five hours, so that a hidden run falls on other days and hours than the gap it mirrors.
 BACKTEST_SHIFT_HOURS = 173
+DAILY = ImputerSetting()
+TRIED_SETTINGS = {
+    "daily": DAILY,
+    "lagged": ImputerSetting(lags=(1, 24)),
+    "weekly": ImputerSetting(cycle_hours=168),
+    "blocked": ImputerSetting(blocks=2),
+}
 
 
 @step
@@ -37,13 +48,13 @@ def _usable_hours(spark: SparkSession, source: Source) -> DataFrame:
 
 
 @step
-def filled_hours(spark: SparkSession, source: Source, *, method: str = "tubal") -> DataFrame:
+def filled_hours(spark: SparkSession, source: Source, *, setting: ImputerSetting = DAILY) -> DataFrame:
     """Give each usable hour its estimate, and say how the fit behind it went."""
-    return impute_low_rank(_usable_hours(spark, source), "respondent_id", "report_year", method)
+    return impute_low_rank(_usable_hours(spark, source), "respondent_id", "report_year", setting)
 
 
 def imputation_reports(
-    spark: SparkSession, source: Source, _: DataFrame, method: str = "tubal"
+    spark: SparkSession, source: Source, _: DataFrame, setting: ImputerSetting = DAILY
 ) -> dict[str, DataFrame]:
     """List the respondent-years that have too little good data to be imputed, and whether each year's fit converged."""
     outcome = named(
@@ -51,7 +62,7 @@ def imputation_reports(
     )
     return {
         "sparse_demand_years": year_spans(spark, source).where("NOT is_usable").drop("first_hour", "last_hour"),
-        "imputation_fits": filled_hours(spark, source, method=method).groupBy("report_year").agg(*outcome),
+        "imputation_fits": filled_hours(spark, source, setting=setting).groupBy("report_year").agg(*outcome),
     }
 
 
@@ -60,14 +71,27 @@ def imputation_reports(
     key=RESPONDENT_HOUR,
     also_stores=imputation_reports,
 )
-def impute_hourly_demand(spark: SparkSession, source: Source, *, method: str = "tubal") -> DataFrame:
+def impute_hourly_demand(spark: SparkSession, source: Source, *, setting: ImputerSetting = DAILY) -> DataFrame:
     """Fill missing and flagged hours from the daily patterns that the respondents of a year share."""
-    filled = saved(spark, source, filled_hours, method=method)
+    filled = saved(spark, source, filled_hours, setting=setting)
     return filled.withColumns(
         {"utc_time": hour_time("hour"), "demand_mwh": F.col("estimate"), "is_imputed": F.isnull("value")}
     )
 
 
+@step
+def masked_hours(spark: SparkSession, source: Source) -> DataFrame:
+    """Hide known values in runs that mirror the real gaps, keeping them aside as `actual_mwh`."""
+    hours = _usable_hours(spark, source)
+    echoes = hours.where("value IS NULL").selectExpr(
+        "respondent_id", f"hour + {BACKTEST_SHIFT_HOURS} AS hour", "true AS is_hidden"
+    )
+    masked = hours.join(echoes, ["respondent_id", "hour"], "left").withColumns(
+        {"value": F.expr("IF(is_hidden, NULL, value)"), "actual_mwh": F.expr("IF(is_hidden, value, NULL)")}
+    )
+    return masked.drop("is_hidden")
+
+
 def _backtest_errors(_spark: SparkSession, _source: Source, trials: DataFrame) -> dict[str, DataFrame]:
     return {"imputation_errors": error_metrics(trials, ["respondent_id"], "estimate_mwh", "actual_mwh")}
 
@@ -77,18 +101,40 @@ def _backtest_errors(_spark: SparkSession, _source: Source, trials: DataFrame) -
     key=RESPONDENT_HOUR,
     also_stores=_backtest_errors,
 )
-def backtest_imputation(spark: SparkSession, source: Source, *, method: str = "tubal") -> DataFrame:
+def backtest_imputation(spark: SparkSession, source: Source, *, setting: ImputerSetting = DAILY) -> DataFrame:
     """Hide known values in runs that mirror the real gaps, impute them, and compare with the truth."""
-    hours = _usable_hours(spark, source)
-    echoes = hours.where("value IS NULL").selectExpr(
-        "respondent_id", f"hour + {BACKTEST_SHIFT_HOURS} AS hour", "true AS is_hidden"
-    )
-    masked = hours.join(echoes, ["respondent_id", "hour"], "left").withColumns(
-        {"value": F.expr("IF(is_hidden, NULL, value)"), "actual_mwh": F.expr("IF(is_hidden, value, NULL)")}
-    )
-    filled = impute_low_rank(masked.drop("is_hidden"), "respondent_id", "report_year", method)
+    filled = impute_low_rank(saved(spark, source, masked_hours), "respondent_id", "report_year", setting)
     trials = filled.where("actual_mwh IS NOT NULL")
     error = F.expr("(estimate - actual_mwh) / actual_mwh")
     return trials.withColumns(
         {"utc_time": hour_time("hour"), "estimate_mwh": F.col("estimate"), "relative_error": error}
     )
+
+
+def _tuning_errors(_spark: SparkSession, _source: Source, trials: DataFrame) -> dict[str, DataFrame]:
+    errors = error_metrics(trials, ["setting", "respondent_id"], "estimate_mwh", "actual_mwh")
+    return {"imputation_errors_by_setting": errors}
+
+
+@job(
+    """setting string, respondent_id bigint, utc_time timestamp_ntz, actual_mwh double, estimate_mwh double,
+    setting_error double, is_best boolean""",
+    key=["setting", *RESPONDENT_HOUR],
+    also_stores=_tuning_errors,
+)
+def tune_demand_imputation(
+    spark: SparkSession, source: Source, *, candidates: Mapping[str, ImputerSetting] | None = None
+) -> DataFrame:
+    """Backtest several settings of the imputer on the same hidden values, and mark the one that errs least.
+
+    `candidates` names the settings, by default `TRIED_SETTINGS`. A setting's error is its mean absolute
+    relative error, and a tie goes to the smallest name. `impute_hourly_demand` takes the winner as `setting`.
+    """
+    candidates = candidates or TRIED_SETTINGS
+    runs = (partial(saved, spark, source, backtest_imputation, setting=setting) for setting in candidates.values())
+    trials = stack(run.withColumn("setting", F.lit(name)) for name, run in zip(candidates, side_by_side(spark, *runs)))
+    # Decimals add up to the same in any order, so equal settings tie.
+    error = "double(sum(cast(abs(relative_error) AS decimal(38, 18)))) / count(*)"
+    errors = materialize(trials.groupBy("setting").agg(*named(setting_error=error)), "setting_errors")
+    best = errors.agg(F.expr("min(struct(setting_error, setting)).setting")).scalar()
+    return attach(trials, errors.withColumn("is_best", F.col("setting") == best), ["setting"])
