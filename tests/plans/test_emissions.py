@@ -11,7 +11,8 @@ from wattledger.plans.emissions.analysis import (
     emissions_rollup,
     subplant_emission_rates,
 )
-from wattledger.plans.emissions.hourly import POLLUTANTS, load_hourly_emissions, scan_emission_partitions
+from wattledger.plans.emissions.hourly import load_hourly_emissions, scan_emission_partitions
+from wattledger.plans.emissions.partitions import POLLUTANTS
 
 
 def reading(state: str, date: str, load: float, **others) -> dict:

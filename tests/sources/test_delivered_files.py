@@ -13,12 +13,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.comparing import rows_of
+from tests.zipping import zipped
 from wattledger.plans.emissions.hourly import read_emission_archives
 from wattledger.plans.filings.accounts import flatten_taxonomy
 from wattledger.plans.filings.eras import extract_filing_facts
 from wattledger.plans.operations.prices import load_bulk_fuel_series
 from wattledger.plans.utilities.distributed import load_distributed_capacity
-from wattledger.sources.archives import archive_lines, unzip_archives
+from wattledger.sources.archives import archive_lines, archive_problems, unzip_archives
 from wattledger.sources.delimited import csv_fields
 
 
@@ -27,14 +28,6 @@ def files(kind: str, *rows: dict) -> list[dict]:
     return [{"file_id": place, **defaults, **row} for place, row in enumerate(rows, start=1)]
 
 
-def zipped(members: dict[str, bytes]) -> bytes:
-    buffer = io.BytesIO()
-    with zipfile.ZipFile(buffer, "w") as archive:
-        for name, content in members.items():
-            archive.writestr(name, content)
-    return buffer.getvalue()
-
-
 def filing(facts: str) -> str:
     return f"""<?xml version="1.0" encoding="UTF-8"?><xbrl xmlns="urn:made-up" xmlns:f="urn:facts">{facts}
         <context id='year'><period><startDate>2021-01-01</startDate><endDate>2021-12-31</endDate></period></context>
@@ -184,4 +177,26 @@ def test_archives_are_read_at_any_depth_and_twins_are_not_mistaken_for_ancestors
     for _ in range(1100):
         payload = zipped({"inner.zip": payload})
     chunks = unzip_archives(frame("file_id long, payload binary", [(1, zipped({"a.zip": payload, "b.zip": payload}))]))
-    assert rows_of(archive_lines(chunks)) == [(1, "deep.csv", "header", 1, "line")] * 2
+    assert rows_of(archive_lines(chunks)) == [(1, [place, 0], "deep.csv", "header", 1, "line") for place in (0, 1)]
+
+
+@pytest.mark.parametrize("method", [zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA])
+def test_the_members_of_one_archive_are_inflated_by_several_tasks(frame, method):
+    inner = zipped({f"{month}.csv": f"month\n{month}\n".encode() for month in range(24)}, method)
+    chunks = unzip_archives(frame("file_id long, payload binary", [(1, zipped({"year.zip": inner}, method))]))
+    read = rows_of(chunks.selectExpr("member_place", "lines", "spark_partition_id()"))
+    assert [lines for _, lines, _ in read] == [[str(month)] for month in range(24)]
+    assert len({task for *_, task in read}) >= 4
+
+
+def test_each_member_is_decoded_by_its_own_encoding(frame):
+    text = "name\nCañón\n"
+    mixed = {"old.csv": text.encode("latin-1"), "new.csv": text.encode("utf-8-sig"), "wide.csv": text.encode("utf-16")}
+    mislabelled = {**mixed, "newer.csv": text.encode("latin-1")}
+    archives = frame("file_id long, payload binary", [(1, zipped(mixed)), (2, zipped(mislabelled))])
+    chunks = unzip_archives(archives, {"new*": "utf-8", "wide.csv": "utf-16"})
+    assert rows_of(archive_lines(chunks).select("file_id", "header", "line")) == [(1, "name", "Cañón")] * 3
+    ((file_id, problem),) = archive_problems(chunks).collect()
+    assert file_id == 2 and problem.startswith("UnicodeDecodeError")
+    with pytest.raises(LookupError):
+        unzip_archives(archives, {"*": "no-such-encoding"})

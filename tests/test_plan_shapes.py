@@ -3,11 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from tests.comparing import rows_of
 from wattledger import Source, TableSpec
 from wattledger.catalog import all_jobs
 from wattledger.jobs import saved_together, step
+from wattledger.operators.bloom import probably_among
 from wattledger.operators.joins import with_group_values
 from wattledger.plans.emissions.hourly import hourly_emissions
 from wattledger.plans.reporting.build import BuildSettings
@@ -60,9 +63,36 @@ def test_the_build_does_not_shuffle_the_hourly_table_to_check_its_key(spark, sma
     assert checked == ["build_stack_crosswalk", "foreign_key_findings"]
 
 
-def test_no_filing_text_is_shuffled(spark, small, plan_of, written_plans):
-    plans = [plan_of(JOBS["extract_filing_facts"](spark, small.folder)), *written_plans]
-    assert "Window" not in plans[0] and re.search(r"WindowGroupLimit.*\n.*Sort.*\n.*Project (?!.*content)", plans[-1])
+@pytest.mark.parametrize("name", ["extract_filing_facts", "load_hydro_plants"])
+def test_no_filing_text_is_shuffled_even_without_broadcasts(spark, small, configure, plan_of, monkeypatch, name):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plans, write = [], DataFrameWriter.parquet
+
+    def explained(writer: DataFrameWriter, *arguments, **options) -> None:
+        plans.append(plan_of(writer._df, "formatted"))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained)
+    plans.append(plan_of(JOBS[name](spark, small.folder), "formatted"))
+    shuffled = re.findall(r"\) Exchange\nInput.*", "".join(plans))
+    assert any("concept#" in columns for columns in shuffled) and not any("content#" in columns for columns in shuffled)
+
+
+def test_a_bloom_filter_keeps_every_key_and_few_strangers(spark):
+    rows = spark.range(100_000)
+    kept = probably_among(rows, rows.where("id % 10 = 0"), "id")
+    assert kept.where("id % 10 = 0").count() == 10_000 and kept.count() < 10_000 + 0.005 * 90_000
+
+
+def test_filings_that_slip_through_the_bloom_filter_leave_no_facts(spark, rough, monkeypatch):
+    expected = rows_of(JOBS["extract_filing_facts"](spark, rough.folder))
+    monkeypatch.setattr("wattledger.sources.filings.probably_among", lambda filings, *_: filings)
+    assert rows_of(JOBS["extract_filing_facts"](spark, rough.folder)) == expected
+
+
+def test_a_load_writes_the_hourly_rows_once_besides_their_consolidated_copy(spark, small, written_plans):
+    JOBS["load_hourly_emissions"](spark, small, consolidate=False)
+    assert sum("so2_lbs" in plan for plan in written_plans) == 1
 
 
 def test_sheet_filters_and_column_choices_reach_the_scan(spark, small, plan_of):

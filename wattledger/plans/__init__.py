@@ -14,3 +14,5 @@ STATE_REMAINDER_PLANT = 99999
 PLACEHOLDER_UTILITIES = (88888, 99999)
 # The years for which monthly operating reports are collected.
 OPERATIONS_YEARS = range(2018, 2022)
+# The years for which hourly readings are collected, the archived ones included.
+EMISSION_YEARS = range(2019, 2022)

@@ -15,7 +15,8 @@ from wattledger.operators.joins import attach, stack, with_group_values
 from wattledger.operators.quantiles import approx_weighted_quantiles
 from wattledger.plans import GENERATOR, GENERATOR_YEAR, PLANT_YEAR, STACK
 from wattledger.plans.allocation.generators import allocate_to_generators, generator_owners
-from wattledger.plans.emissions.hourly import POLLUTANTS, chosen_readings
+from wattledger.plans.emissions.hourly import chosen_readings
+from wattledger.plans.emissions.partitions import POLLUTANTS
 from wattledger.plans.registry.generators import load_generators
 from wattledger.plans.registry.links import build_stack_crosswalk, subplant_ids
 from wattledger.plans.registry.timezones import assign_plant_timezones

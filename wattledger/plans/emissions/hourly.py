@@ -1,6 +1,6 @@
 """Loading hourly readings into a table partitioned by year and state, and reading parts of it back."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping, Sequence
 from functools import partial, reduce
 from operator import or_
 
@@ -14,30 +14,32 @@ from wattledger.jobs import Source, job, saved, step
 from wattledger.operators.dedupe import top_per_key
 from wattledger.operators.joins import attach, crosswalk_ids, keep_matching
 from wattledger.plans import STACK
+from wattledger.plans.emissions.partitions import (
+    HOURLY_EMISSIONS,
+    PLANT_PARTITIONS,
+    READING_MEASURES,
+    YEAR_AND_STATE,
+    current_catalog,
+    read_plants,
+    require_known,
+    update_catalog,
+)
 from wattledger.plans.registry.entities import harvest_plants
 from wattledger.plans.registry.generators import load_generators
 from wattledger.plans.registry.links import link_sheet
 from wattledger.plans.registry.timezones import assign_plant_timezones
 from wattledger.schema import TableSpec
-from wattledger.scratch import materialize, side_by_side
-from wattledger.sources.archives import archive_lines, unzip_archives
+from wattledger.scratch import materialize
+from wattledger.sources.archives import archive_lines, archive_problems, unzip_archives
 from wattledger.sources.delimited import parse_lines
-from wattledger.sources.raw import columns_of, read_file_folder
+from wattledger.sources.raw import read_file_folder
 from wattledger.sources.warehouse import Partitions, Warehouse, select_partitions
 
-POLLUTANTS = ("so2_lbs", "nox_lbs", "co2_tons")
-READING_MEASURES = ("op_time", "gross_load_mw", "steam_load_klbs", "heat_mmbtu", *POLLUTANTS)
-YEAR_AND_STATE = ("report_year", "state")
 # No stack serves more than this; larger loads were reported in kW.
 LARGEST_LOAD_MW = 2000
+KEY_PROBLEM = """CASE WHEN monitor_plant_id IS NULL THEN 'no_plant' WHEN stack_id IS NULL THEN 'no_stack'
+    WHEN day IS NULL THEN 'bad_date' WHEN NOT coalesce(op_hour BETWEEN 0 AND 23, false) THEN 'bad_hour' END"""
 
-HOURLY_EMISSIONS = TableSpec(
-    "load_hourly_emissions",
-    f"""monitor_plant_id bigint, stack_id string, utc_time timestamp_ntz, plant_id bigint, report_year int,
-    state string, {columns_of("double", READING_MEASURES)}, so2_flag string, nox_flag string, co2_flag string""",
-    key=(*STACK, "utc_time"),
-    partition_by=YEAR_AND_STATE,
-)
 CONSOLIDATED_EMISSIONS = TableSpec(
     "consolidated_hourly_emissions", HOURLY_EMISSIONS.columns, partition_by=["report_year"]
 )
@@ -52,19 +54,12 @@ def parse_readings(rows: DataFrame) -> DataFrame:
             **{measure: finite(measure) for measure in READING_MEASURES},
         }
     )
-    reason = """CASE WHEN monitor_plant_id IS NULL THEN 'no_plant' WHEN stack_id IS NULL THEN 'no_stack'
-        WHEN day IS NULL THEN 'bad_date' WHEN NOT coalesce(op_hour BETWEEN 0 AND 23, false) THEN 'bad_hour' END"""
-    return parsed.withColumn("reason", F.expr(reason))
+    return parsed.withColumn("reason", F.expr(KEY_PROBLEM))
 
 
-def _placed_readings(spark: SparkSession, source: Source, years: Collection[int] | None) -> DataFrame:
-    """Give each raw reading its registry plant and offset from UTC, or the `reason` why it is rejected."""
-    rows = source.read(spark, "stack_hours")
-    if years is not None:
-        # A test on the raw text reaches the scan, so that other years are neither read nor parsed.
-        rows = rows.where(reduce(or_, (F.col("op_date").endswith(f"-{year:04d}") for year in years), F.lit(False)))
-    readings = parse_readings(rows)
-    readings = readings.withColumns({"report_year": F.year("day"), "state": code_or_unknown("state")})
+def place_readings(spark: SparkSession, source: Source, parsed: DataFrame, years: Collection[int] | None) -> DataFrame:
+    """Give the parsed readings of some years their registry plant and offset from UTC, or a `reason` to reject them."""
+    readings = parsed.withColumns({"report_year": F.year("day"), "state": code_or_unknown("state")})
     readings = select_partitions(readings, {"report_year": years})
     mapped = crosswalk_ids(readings, link_sheet(spark, source, "crosswalk"), STACK, "plant_id", "monitor_plant_id")
     offsets = saved(spark, source, assign_plant_timezones).select("plant_id", "utc_offset")
@@ -73,52 +68,89 @@ def _placed_readings(spark: SparkSession, source: Source, years: Collection[int]
     return attach(mapped, offsets, ["plant_id"]).withColumn("reason", F.expr(reason))
 
 
-def _latest_revisions(placed: DataFrame) -> DataFrame:
-    readings = placed.where("reason IS NULL").withColumns(
-        {
-            "utc_time": add_hours(F.col("day").cast("timestamp_ntz"), F.expr("op_hour - utc_offset")),
-            "gross_load_mw": F.expr(f"IF(gross_load_mw > {LARGEST_LOAD_MW}, gross_load_mw / 1000, gross_load_mw)"),
-        }
-    )
+def in_utc(placed: DataFrame) -> DataFrame:
+    """Give each accepted reading its `utc_time` and its load in MW. Rejected ones stay as they are."""
+    utc_time = add_hours(F.col("day").cast("timestamp_ntz"), F.expr("op_hour - utc_offset"))
+    load = f"IF(reason IS NULL AND gross_load_mw > {LARGEST_LOAD_MW}, gross_load_mw / 1000, gross_load_mw)"
+    return placed.withColumns({"utc_time": F.when(F.isnull("reason"), utc_time), "gross_load_mw": F.expr(load)})
+
+
+def _raw_readings(spark: SparkSession, source: Source, years: Collection[int] | None) -> DataFrame:
+    rows = source.read(spark, "stack_hours")
+    if years is not None:
+        # A test on the raw text reaches the scan, so that other years are neither read nor parsed.
+        rows = rows.where(reduce(or_, (F.col("op_date").endswith(f"-{year:04d}") for year in years), F.lit(False)))
+    return in_utc(place_readings(spark, source, parse_readings(rows), years))
+
+
+def _latest_revisions(readings: DataFrame) -> DataFrame:
+    """Keep the last revision of each accepted reading, and one copy of each rejected row.
+
+    A revision can change a reading's state, so states are chosen only after this. It also makes the key
+    unique, which spares the table another shuffle to check it.
+    """
     # The hour leads the key because a sort compares its first column fastest, and few rows share an hour.
-    return top_per_key(readings, ["utc_time", *STACK], F.desc("row_id")).select(*HOURLY_EMISSIONS.schema.names)
+    return top_per_key(readings, ["utc_time", *STACK, F.expr("IF(reason IS NULL, NULL, row_id)")], F.desc("row_id"))
 
 
 @step
 def hourly_emissions(spark: SparkSession, source: Source, *, years: Collection[int] | None = None) -> DataFrame:
     """Give the latest revision of each accepted reading, without storing it."""
-    return _latest_revisions(_placed_readings(spark, source, years))
-
+    accepted = _raw_readings(spark, source, years).where("reason IS NULL")
+    return _latest_revisions(accepted).select(*HOURLY_EMISSIONS.schema.names)
 
-def _store_readings(warehouse: Warehouse, readings: DataFrame, chosen: Partitions) -> None:
-    """Replace the chosen partitions of the hourly table.
 
-    A revision can change a reading's state, so states are chosen only after revisions are settled.
-    Settling them also makes the key unique, which spares the table another shuffle to check it.
-    """
-    warehouse.replace(HOURLY_EMISSIONS, readings, partitions=chosen, check_key=False)
+def ensure_loaded(
+    spark: SparkSession,
+    source: Source,
+    warehouse: Warehouse,
+    years: Collection[int] | None = None,
+    states: Collection[str] | None = None,
+) -> Partitions:
+    """Load some years and states of the hourly table unless all of them have been, and return that choice."""
+    chosen = {"report_year": source.years_among(years), "state": states}
+    if not warehouse.covers(HOURLY_EMISSIONS.name, chosen):
+        readings = hourly_emissions(spark, source, years=years)
+        warehouse.replace(HOURLY_EMISSIONS, readings, partitions=chosen, check_key=False)
+        update_catalog(warehouse)
+    return chosen
 
 
 def chosen_readings(
     spark: SparkSession,
-    source: Source,
+    source: Source | str,
     warehouse: Warehouse | str | None,
     years: Collection[int] | None = None,
     states: Collection[str] | None = None,
     plants: Collection[int] | None = None,
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Return the hourly readings of some years, states and plants; `None` chooses all.
+    """Return some columns of the hourly readings of some years, states and plants; `None` chooses all.
 
-    Given a `warehouse`, only those partitions of its table are opened, and they are loaded first unless
-    all of them have been. Without one, the readings are cleaned from the raw table.
+    Given a `warehouse`, only the partitions that hold such readings are opened, and a list of plants
+    is enough to find them. They are loaded first if need be. Without one, the readings are cleaned from
+    the raw table. Unknown years, states and columns are refused.
     """
-    chosen = {"report_year": source.years_among(years), "state": states}
+    source, warehouse = Source.of(source), warehouse and Warehouse.of(spark, warehouse)
+    require_known(spark, source, warehouse, years, states, columns)
     if warehouse is None:
-        return select_partitions(hourly_emissions(spark, source, years=years), {"state": states, "plant_id": plants})
-    warehouse = Warehouse.of(spark, warehouse)
-    if not warehouse.covers(HOURLY_EMISSIONS.name, chosen):
-        _store_readings(warehouse, hourly_emissions(spark, source, years=years), chosen)
-    return select_partitions(warehouse.read(HOURLY_EMISSIONS.name, chosen), {"plant_id": plants})
+        rows = select_partitions(hourly_emissions(spark, source, years=years), {"state": states, "plant_id": plants})
+    else:
+        chosen = ensure_loaded(spark, source, warehouse, years, states)
+        by_plant = plants is not None
+        rows = read_plants(warehouse, plants, chosen) if by_plant else warehouse.read(HOURLY_EMISSIONS.name, chosen)
+    return rows.select(*(columns or HOURLY_EMISSIONS.schema.names))
+
+
+def _store_with_quarantine(spark: SparkSession, source: Source, warehouse: Warehouse, chosen: Partitions) -> None:
+    """Scan the raw readings once, and write the accepted and the rejected ones in a single pass."""
+    in_years, raw_columns = {"report_year": chosen["report_year"]}, source.read(spark, "stack_hours").columns
+    rows = _latest_revisions(_raw_readings(spark, source, chosen["report_year"]))
+    columns = rows.select(*raw_columns, "report_year", "reason").schema.toNullable()
+    quarantine = TableSpec("quarantined_readings", columns.toDDL(), partition_by=YEAR_AND_STATE)
+    is_rejected, own_columns = F.col("reason").isNotNull(), set(columns.names) - set(HOURLY_EMISSIONS.schema.names)
+    rows = rows.withColumns({name: F.when(is_rejected, F.col(name)) for name in own_columns})
+    warehouse.replace_split(rows, {HOURLY_EMISSIONS: (~is_rejected, chosen), quarantine: (is_rejected, in_years)})
 
 
 @job(HOURLY_EMISSIONS.columns, key=HOURLY_EMISSIONS.key)
@@ -139,15 +171,8 @@ def load_hourly_emissions(
     for tools that prefer a single dataset.
     """
     warehouse, in_years = Warehouse.of(spark, warehouse), {"report_year": source.years_among(years)}
-    placed = materialize(_placed_readings(spark, source, in_years["report_year"]), "placed_readings")
-    raw_columns = source.read(spark, "stack_hours").columns
-    rejected = placed.where("reason IS NOT NULL").select(*raw_columns, "report_year", "reason")
-    quarantine = TableSpec("quarantined_readings", rejected.schema.toNullable().toDDL(), partition_by=["report_year"])
-    side_by_side(
-        spark,
-        partial(_store_readings, warehouse, _latest_revisions(placed), {**in_years, "state": states}),
-        partial(warehouse.replace, quarantine, rejected, partitions=in_years),
-    )
+    _store_with_quarantine(spark, source, warehouse, {**in_years, "state": states})
+    update_catalog(warehouse)
     if consolidate:
         stale = in_years if warehouse.has(CONSOLIDATED_EMISSIONS.name) else {}
         order = [*YEAR_AND_STATE, *HOURLY_EMISSIONS.key]
@@ -156,6 +181,21 @@ def load_hourly_emissions(
     return warehouse.read(HOURLY_EMISSIONS.name)
 
 
+@job(PLANT_PARTITIONS.columns, key=PLANT_PARTITIONS.key)
+def catalog_emission_partitions(
+    spark: SparkSession, source: Source, *, warehouse: Warehouse | str | None = None
+) -> DataFrame:
+    """List the years and states in which each plant has stored hourly readings.
+
+    The list is stored beside the table, which is loaded first if need be, and follows every later load.
+    With it, `chosen_readings` and the analyses find their partitions from a list of plants alone.
+    """
+    warehouse = Warehouse.of(spark, warehouse)
+    if not warehouse.has(HOURLY_EMISSIONS.name):
+        ensure_loaded(spark, source, warehouse)
+    return current_catalog(warehouse)
+
+
 @job(
     """monitor_plant_id bigint, stack_id string, utc_time timestamp_ntz, plant_id bigint, state string,
     gross_load_mw double, heat_mmbtu double, co2_tons double""",
@@ -175,6 +215,8 @@ def scan_emission_partitions(
     Only that year's partitions for those plants' states are opened. If the `warehouse` does not
     hold all of them yet, they are loaded first.
     """
+    warehouse = Warehouse.of(spark, warehouse)
+    require_known(spark, source, warehouse, [year], None)
     chosen = select_partitions(harvest_plants(spark, source), {"plant_id": plants})
     if plants is None:
         burning = load_generators(spark, source).where(
@@ -183,28 +225,28 @@ def scan_emission_partitions(
         chosen = attach(burning.select("plant_id").distinct(), chosen, ["plant_id"])
     chosen = materialize(chosen.select("plant_id", "state"), "chosen_plants")
     states = chosen.agg(F.collect_set("state")).first()[0]
-    readings = chosen_readings(spark, source, Warehouse.of(spark, warehouse), [year], states)
+    readings = warehouse.read(HOURLY_EMISSIONS.name, ensure_loaded(spark, source, warehouse, [year], states))
     return keep_matching(readings, chosen, ["plant_id"])
 
 
-@step
-def archive_chunks(spark: SparkSession, source: Source, *, folder: str | None = None) -> DataFrame:
-    """Unzip the emission archives."""
+def archive_files(spark: SparkSession, source: Source, folder: str | None) -> DataFrame:
     files = read_file_folder(spark, folder, "archive") if folder else source.read(spark, "source_files")
-    return unzip_archives(files.where("kind = 'archive'"))
+    return files.where("kind = 'archive'")
 
 
-def _archive_quarantine(spark: SparkSession, source: Source, _: DataFrame, folder: str | None = None) -> dict:
-    return {"quarantined_archives": archive_chunks(spark, source, folder=folder).select("file_id", "problem").dropna()}
+@step
+def archive_chunks(
+    spark: SparkSession, source: Source, *, folder: str | None = None, encodings: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Unzip the emission archives."""
+    return unzip_archives(archive_files(spark, source, folder), encodings)
 
 
-@job(
-    """file_id bigint, member_name string, line_no bigint, state string, monitor_plant_id bigint, stack_id string,
-    op_date date, op_hour int, gross_load_mw double, heat_mmbtu double, co2_tons double""",
-    also_stores=_archive_quarantine,
-)
-def read_emission_archives(spark: SparkSession, source: Source, *, folder: str | None = None) -> DataFrame:
-    """Read hourly readings, unrepaired, out of zip archives in `source_files` or under a `folder`."""
+@step
+def archived_readings(
+    spark: SparkSession, source: Source, *, folder: str | None = None, encodings: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Read each line of the archives into typed columns, beside its place in them."""
     readers = {
         "state": code,
         "monitor_plant_id": whole_number,
@@ -215,6 +257,31 @@ def read_emission_archives(spark: SparkSession, source: Source, *, folder: str |
         "heat_mmbtu": number,
         "co2_tons": number,
     }
-    lines = archive_lines(saved(spark, source, archive_chunks, folder=folder))
+    lines = archive_lines(saved(spark, source, archive_chunks, folder=folder, encodings=encodings))
     texts = parse_lines(lines, source.rules(spark), "archive_column", list(readers))
     return texts.withColumns({column: read(column) for column, read in readers.items()})
+
+
+def _archive_quarantine(
+    spark: SparkSession,
+    source: Source,
+    _: DataFrame,
+    folder: str | None = None,
+    encodings: Mapping[str, str] | None = None,
+) -> dict[str, DataFrame]:
+    return {"quarantined_archives": archive_problems(archive_chunks(spark, source, folder=folder, encodings=encodings))}
+
+
+@job(
+    """file_id bigint, member_name string, line_no bigint, state string, monitor_plant_id bigint, stack_id string,
+    op_date date, op_hour int, gross_load_mw double, heat_mmbtu double, co2_tons double""",
+    also_stores=_archive_quarantine,
+)
+def read_emission_archives(
+    spark: SparkSession, source: Source, *, folder: str | None = None, encodings: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Read hourly readings, unrepaired, out of zip archives in `source_files` or under a `folder`.
+
+    Members are Latin-1 unless `encodings` maps a pattern of their names to another encoding.
+    """
+    return archived_readings(spark, source, folder=folder, encodings=encodings)

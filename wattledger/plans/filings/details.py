@@ -11,7 +11,7 @@ from wattledger.jobs import Source, step
 from wattledger.operators.cleaning import EachColumn
 from wattledger.operators.reshape import coalesce_axes, pivot_greatest
 from wattledger.plans.filings.eras import FULL_YEAR_PERIOD, closes_report_year, consolidate_rows, unify_eras
-from wattledger.sources.filings import ANY_OTHER_AXIS, FILING_KEY, latest_well_formed, read_filing_facts
+from wattledger.sources.filings import ANY_OTHER_AXIS, FILING_KEY, latest_filing_facts
 from wattledger.sources.raw import DETAIL_MEASURES, DETAIL_TEXTS
 
 # The schedules that list records. In XML, a member on the axis of that name tells one record from the next.
@@ -23,7 +23,7 @@ DETAIL_AXES = {**{name: f"{name}_axis" for name in (*LISTS, "plant_status")}, AN
 def detail_facts(spark: SparkSession, source: Source) -> DataFrame:
     """Read the latest well-formed detail filing of each filer and year. Repeated facts stay."""
     filings = source.read(spark, "detail_filings").dropna(subset=FILING_KEY)
-    return read_filing_facts(latest_well_formed(filings), DETAIL_AXES)
+    return latest_filing_facts(filings, DETAIL_AXES)
 
 
 def on_no_axis_but(*allowed: str) -> Column:

@@ -20,8 +20,7 @@ from wattledger.sources.filings import (
     AXIS_COLUMNS,
     FILING_KEY,
     attributable_filings,
-    latest_well_formed,
-    read_filing_facts,
+    latest_filing_facts,
     xml_problem,
 )
 from wattledger.sources.raw import SCHEDULE_MEASURES, columns_of, read_file_folder
@@ -103,7 +102,7 @@ def filing_facts(
     spark: SparkSession, source: Source, *, years: Collection[int] | None = None, folder: str | None = None
 ) -> DataFrame:
     """Read the latest well-formed filing of each filer and year. Repeated facts stay."""
-    return read_filing_facts(latest_well_formed(_filings(spark, source, years, folder)))
+    return latest_filing_facts(_filings(spark, source, years, folder))
 
 
 def _fact_tables(

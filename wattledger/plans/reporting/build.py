@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from wattledger.jobs import Job, Source, job, saved
 from wattledger.operators.joins import stack
 from wattledger.operators.validation import KeyRule, orphan_keys
-from wattledger.plans import GENERATOR, OPERATIONS_YEARS
+from wattledger.plans import EMISSION_YEARS, GENERATOR, OPERATIONS_YEARS
 from wattledger.plans.demand.hourly import load_hourly_demand
-from wattledger.plans.emissions.hourly import HOURLY_EMISSIONS, hourly_emissions
+from wattledger.plans.emissions.hourly import hourly_emissions
+from wattledger.plans.emissions.partitions import HOURLY_EMISSIONS, update_catalog
 from wattledger.plans.filings.accounts import load_financial_statements
 from wattledger.plans.filings.eras import filing_facts
 from wattledger.plans.filings.filers import build_filer_dimension
@@ -44,7 +45,7 @@ class Dataset:
 
 
 DATASETS = {
-    "emissions": Dataset(range(2019, 2022), (hourly_emissions, build_stack_crosswalk)),
+    "emissions": Dataset(EMISSION_YEARS, (hourly_emissions, build_stack_crosswalk)),
     "registry": Dataset(
         range(2010, 2023),
         (infer_units, load_generators, load_ownership, harvest_plants, harvest_utilities, harvest_generators),
@@ -133,7 +134,10 @@ class StoredSource(Source):
             return self._warehouse.read(table.name, partitions)
         # Settling revisions makes the hourly key unique, which spares the largest table a shuffle to check it.
         how = {"partitions": partitions, "scope": scope, "check_key": table is not HOURLY_EMISSIONS}
-        return self._warehouse.replace(table, step.compute(spark, self), label=self._label or "", **how)
+        stored = self._warehouse.replace(table, step.compute(spark, self), label=self._label or "", **how)
+        if table is HOURLY_EMISSIONS:
+            update_catalog(self._warehouse)
+        return stored
 
 
 @job("table_name string, row_count bigint", key=["table_name"])

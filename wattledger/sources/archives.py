@@ -1,94 +1,142 @@
-"""Lines of the CSV members of flat or nested zip archives."""
+"""Lines of the CSV members of flat or nested zip archives, with the members of one archive read by many tasks.
 
+The task that holds an archive only reads its central directory and cuts the members out, still
+compressed. Those are dealt over the cluster, where inner archives are cut up in turn, and only then is
+any CSV inflated and decoded, as a stream.
+"""
+
+import codecs
 import hashlib
 import io
+import struct
 import zipfile
-from collections.abc import Iterator
-from itertools import batched, chain
+from collections.abc import Callable, Iterator, Mapping
+from fnmatch import fnmatchcase
+from functools import partial
+from itertools import batched
 from typing import IO
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-LINES_PER_CHUNK = 5000
-CHUNKS_PER_BATCH = 20
+from wattledger.operators.joins import attach, over_all_cores
 
-_CHUNK_COLUMNS = {
-    "file_id": "bigint",
-    "member_name": "string",
-    "header": "string",
-    "first_line_no": "bigint",
-    "lines": "array<string>",
-    "problem": "string",
-}
+DEFAULT_ENCODING = "latin-1"
+LINES_PER_CHUNK = 5000
+ROWS_PER_BATCH = 20
 
+_IDENTITY = "file_id bigint, member_place array<int>, member_name string, problem string"
+_MEMBER_COLUMNS = f"{_IDENTITY}, method int, checksum bigint, size bigint, packed binary"
+_CHUNK_COLUMNS = f"{_IDENTITY}, header string, first_line_no bigint, lines array<string>"
+# A member's data follows a header that ends in the lengths of its name and of its extra fields.
+_LOCAL_HEADER = "<26xHH"
 
-def _csv_members(payload: bytes) -> Iterator[tuple[str, IO[bytes]]]:
-    """Walk an archive depth first, however deep, refusing only one that is among its own ancestors."""
-    ancestors: dict[bytes, tuple[zipfile.ZipFile, Iterator[zipfile.ZipInfo]]] = {}
 
-    def enter(content: bytes) -> None:
-        if (digest := hashlib.sha256(content).digest()) in ancestors:
-            raise zipfile.BadZipFile("The archive contains itself")
-        opened = zipfile.ZipFile(io.BytesIO(content))
-        ancestors[digest] = opened, iter(opened.infolist())
+def unzip_archives(files: DataFrame, encodings: Mapping[str, str] | None = None) -> DataFrame:
+    """Stream the members of each `payload` out in chunks of lines, so that none is held inflated.
 
-    enter(payload)
-    while ancestors:
-        archive, members = next(reversed(ancestors.values()))
-        if (member := next(members, None)) is None:
-            ancestors.popitem()
-        elif member.filename.endswith(".zip"):
-            enter(archive.read(member))
-        elif member.filename.endswith(".csv"):
-            with archive.open(member) as stream:
-                yield member.filename, stream
-
-
-def _problem(payload: bytes | None) -> str | None:
-    """Read an archive to its end, which verifies every checksum."""
-    if payload is None:
-        return "The archive has no content"
-    try:
-        for _, stream in _csv_members(payload):
-            while stream.read(1 << 20):
-                pass
-    except MemoryError:
-        raise
-    except Exception as error:
-        # Each compression method reports damage through exceptions of its own.
-        return f"{type(error).__name__}: {error}"
-    return None
-
-
-def _chunks(file_id: int, payload: bytes | None) -> Iterator[tuple]:
-    if problem := _problem(payload):
-        yield file_id, None, None, 0, [], problem
-        return
-    for name, stream in _csv_members(payload):
-        text = io.TextIOWrapper(stream, encoding="latin-1", newline="\n")
-        lines = filter(None, (line.removesuffix("\n").removesuffix("\r") for line in text))
-        header = next(lines, None)
-        for place, chunk in enumerate(batched(lines, LINES_PER_CHUNK)):
-            yield file_id, name, header, place * LINES_PER_CHUNK + 1, list(chunk), None
-
-
-def _unzip(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for files in batches:
-        for chunks in batched(chain.from_iterable(map(_chunks, files["file_id"], files["payload"])), CHUNKS_PER_BATCH):
-            yield pd.DataFrame(chunks, columns=list(_CHUNK_COLUMNS))
-
-
-def unzip_archives(files: DataFrame) -> DataFrame:
-    """Stream the members of each `payload` out in chunks of lines, so that none is held in full.
-
-    An archive that is damaged anywhere gives no lines, only one row that states its `problem`.
+    `encodings` maps patterns of member names, such as `*_utf8.csv`, to encodings. The first that fits
+    applies, and Latin-1 where none does. Whatever cannot be read or decoded gives a row with its `problem`.
     """
-    schema = ", ".join(f"{name} {data_type}" for name, data_type in _CHUNK_COLUMNS.items())
-    return files.select("file_id", "payload").mapInPandas(_unzip, schema)
+    encodings = {pattern: codecs.lookup(name).name for pattern, name in dict(encodings or {}).items()}
+    members = _for_each_row(files.select("file_id", "payload"), _outer_members, _MEMBER_COLUMNS)
+    sheets = _for_each_row(over_all_cores(members, "file_id", "member_place"), _csv_members, _MEMBER_COLUMNS)
+    return _for_each_row(over_all_cores(sheets, "file_id", "member_place"), partial(_chunks, encodings), _CHUNK_COLUMNS)
 
 
 def archive_lines(chunks: DataFrame) -> DataFrame:
-    """Give each data line with its `file_id`, `member_name`, `header` and `line_no`, counted from 1."""
-    lines = chunks.selectExpr("*", "posexplode(lines) AS (place, line)")
-    return lines.selectExpr("file_id", "member_name", "header", "first_line_no + place AS line_no", "line")
+    """Give each data line its `file_id`, `member_place`, `member_name`, `header` and `line_no`, counted from 1.
+
+    Places sort in the order in which the members lie in their archive. An archive with a problem
+    anywhere gives no lines.
+    """
+    sound = attach(chunks, archive_problems(chunks), ["file_id"], "left_anti")
+    return sound.selectExpr("*", "posexplode(lines) AS (place, line)").selectExpr(
+        "file_id", "member_place", "member_name", "header", "first_line_no + place AS line_no", "line"
+    )
+
+
+def archive_problems(chunks: DataFrame) -> DataFrame:
+    """Give each unreadable `file_id` one `problem`."""
+    return chunks.where("problem IS NOT NULL").groupBy("file_id").agg({"problem": "min"}).toDF("file_id", "problem")
+
+
+def _for_each_row(df: DataFrame, expand: Callable[[dict], Iterator[dict]], columns: str) -> DataFrame:
+    """Turn each row into any number. A failure becomes a row with its `problem`, and such rows pass through."""
+    schema = StructType.fromDDL(columns)
+    arrow_schema = to_arrow_schema(schema)
+
+    def guarded(row: dict) -> Iterator[dict]:
+        try:
+            yield from [row] if row.get("problem") else expand(row)
+        except MemoryError:
+            raise
+        except Exception as error:
+            # Each compression method reports damage through exceptions of its own.
+            yield {"file_id": row["file_id"], "problem": f"{type(error).__name__}: {error}"}
+
+    def expand_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (made for batch in batches for row in batch.to_pylist() for made in guarded(row))
+        return (pa.RecordBatch.from_pylist(list(some), arrow_schema) for some in batched(rows, ROWS_PER_BATCH))
+
+    return df.mapInArrow(expand_all, schema)
+
+
+def _directory(content: bytes) -> Iterator[dict]:
+    """Yield the CSV and zip members of an archive, without inflating any."""
+    archive = zipfile.ZipFile(io.BytesIO(content))
+    for member in archive.infolist():
+        if member.filename.endswith((".csv", ".zip")):
+            # Opening checks the member's own header against the directory.
+            archive.open(member).close()
+            lengths = struct.unpack_from(_LOCAL_HEADER, content, member.header_offset)
+            start = member.header_offset + struct.calcsize(_LOCAL_HEADER) + sum(lengths)
+            yield {
+                "member_name": member.filename,
+                "method": member.compress_type,
+                "checksum": member.CRC,
+                "size": member.file_size,
+                "packed": content[start : start + member.compress_size],
+            }
+
+
+def _inflating(member: dict) -> IO[bytes]:
+    """Open a member as a stream, which verifies its checksum at the end."""
+    entry = zipfile.ZipInfo(member["member_name"])
+    entry.compress_type, entry.compress_size = member["method"], len(member["packed"])
+    entry.CRC, entry.file_size = member["checksum"], member["size"]
+    return zipfile.ZipExtFile(io.BytesIO(member["packed"]), "r", entry)
+
+
+def _outer_members(file: dict) -> Iterator[dict]:
+    if file["payload"] is None:
+        raise zipfile.BadZipFile("The archive has no content")
+    for place, member in enumerate(_directory(file["payload"])):
+        yield {"file_id": file["file_id"], "member_place": [place], **member}
+
+
+def _csv_members(outer: dict) -> Iterator[dict]:
+    """Walk a member depth first, however deep, refusing only an archive that is among its own ancestors."""
+    ancestors, found = {b"": iter([outer])}, 0
+    while ancestors:
+        if (member := next(next(reversed(ancestors.values())), None)) is None:
+            ancestors.popitem()
+        elif member["member_name"].endswith(".csv"):
+            yield {**member, "file_id": outer["file_id"], "member_place": [*outer["member_place"], found]}
+            found += 1
+        else:
+            content = _inflating(member).read()
+            if (digest := hashlib.sha256(content).digest()) in ancestors:
+                raise zipfile.BadZipFile("The archive contains itself")
+            ancestors[digest] = _directory(content)
+
+
+def _chunks(encodings: Mapping[str, str], member: dict) -> Iterator[dict]:
+    fitting = (encoding for pattern, encoding in encodings.items() if fnmatchcase(member["member_name"], pattern))
+    text = io.TextIOWrapper(_inflating(member), encoding=next(fitting, DEFAULT_ENCODING), newline="\n")
+    lines = filter(None, (line.removesuffix("\n").removesuffix("\r") for line in text))
+    header = next(lines, "").removeprefix("\N{BYTE ORDER MARK}")
+    for place, chunk in enumerate(batched(lines, LINES_PER_CHUNK)):
+        yield {**member, "header": header, "first_line_no": place * LINES_PER_CHUNK + 1, "lines": chunk}

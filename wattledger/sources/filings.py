@@ -7,6 +7,7 @@ filings with the standard library; choosing, typing and deduplicating stay in Sp
 
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
+from contextlib import suppress
 from functools import partial
 from itertools import batched
 from xml.etree import ElementTree
@@ -18,7 +19,9 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.dates import iso_date
 from wattledger.functions.text import trimmed
+from wattledger.operators.bloom import probably_among
 from wattledger.operators.dedupe import top_per_key
+from wattledger.operators.joins import attach
 from wattledger.scratch import materialize
 
 FILING_KEY = ["filer_id", "report_year"]
@@ -78,13 +81,15 @@ def _top_elements(content: str) -> Iterator[ElementTree.Element]:
     builder = ElementTree.TreeBuilder()
     document = builder.start("document", {})
     parser = ElementTree.XMLParser(target=builder)
-    for start in range(0, len(content), CHARACTERS_PER_FEED):
-        parser.feed(content[start : start + CHARACTERS_PER_FEED])
-        for root in document:
-            yield from root[:-1]
-            del root[:-1]
-    parser.close()
-    yield from document[0]
+    # A broken document gets here only by slipping through the Bloom filter, and its facts are dropped later.
+    with suppress(ElementTree.ParseError):
+        for start in range(0, len(content), CHARACTERS_PER_FEED):
+            parser.feed(content[start : start + CHARACTERS_PER_FEED])
+            for root in document:
+                yield from root[:-1]
+                del root[:-1]
+        parser.close()
+        yield from document[0]
 
 
 def _facts(content: str, axes: Mapping[str, str]) -> Iterator[tuple]:
@@ -103,7 +108,7 @@ def _facts(content: str, axes: Mapping[str, str]) -> Iterator[tuple]:
 def _parse(axes: Mapping[str, str], columns: list[str], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         filings = batch.itertuples(index=False)
-        facts = ((*filing, *fact) for *filing, content in filings for fact in _facts(content, axes))
+        facts = ((*filing, *fact) for *filing, content in filings for fact in _facts(content or "", axes))
         for rows in batched(facts, FACTS_PER_BATCH):
             yield pd.DataFrame(rows, columns=columns)
 
@@ -118,22 +123,26 @@ def latest_filings(filings: DataFrame) -> DataFrame:
     return top_per_key(filings, FILING_KEY, F.desc("published_at"), F.desc("file_id"))
 
 
-def latest_well_formed(filings: DataFrame) -> DataFrame:
-    """Keep the latest filing of each filer and year that is well-formed XML.
+def latest_filing_facts(filings: DataFrame, axes: Mapping[str, str] = AXIS_COLUMNS) -> DataFrame:
+    """Give the facts of the latest filing of each filer and year that is well-formed XML.
 
     The choice is made on the filings' identities alone, so no document is shuffled to be ranked.
     """
     identities = filings.where(xml_problem("content").isNull()).select(*_FILING_COLUMNS, "published_at")
-    winners = materialize(latest_filings(identities).select("file_id"), "latest_filings")
-    return filings.join(winners, "file_id", "left_semi")
+    return read_filing_facts(filings, materialize(latest_filings(identities).select("file_id"), "latest_filings"), axes)
 
 
-def read_filing_facts(filings: DataFrame, axes: Mapping[str, str] = AXIS_COLUMNS) -> DataFrame:
-    """Give the facts of well-formed filings with the period and members of their contexts; repeats stay."""
-    texts = ["concept", "start_date", "end_date", *axes.values(), "value"]
-    facts = filings.select(*_FILING_COLUMNS, "content").mapInPandas(
+def read_filing_facts(filings: DataFrame, chosen: DataFrame, axes: Mapping[str, str] = AXIS_COLUMNS) -> DataFrame:
+    """Give the facts of some well-formed filings with the period and members of their contexts; repeats stay.
+
+    `chosen` is stored and has their `file_id`. A Bloom filter of those passes over nearly all other
+    documents where they are read. The exact join then moves only facts, however many files are chosen.
+    """
+    texts, chosen = ["concept", "start_date", "end_date", *axes.values(), "value"], chosen.select("file_id")
+    parsed = probably_among(filings.select(*_FILING_COLUMNS, "content"), chosen, "file_id").mapInPandas(
         partial(_parse, axes, _FILING_COLUMNS + texts),
         f"filer_id bigint, report_year int, file_id bigint, {', '.join(f'{column} string' for column in texts)}",
     )
+    facts = attach(parsed, chosen, ["file_id"], "left_semi")
     dates = {column: iso_date(trimmed(column)) for column in ("start_date", "end_date")}
     return facts.withColumns({**dates, "value": trimmed("value")})

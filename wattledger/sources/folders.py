@@ -52,6 +52,7 @@ class Folder:
     def rename(self, name: str, new_name: str) -> None:
         """Give a file or folder under this one another name there, or raise if that is taken."""
         target = self._path(f"{self.path}/{new_name}")
+        self._files.mkdirs(target.getParent())
         if self._files.exists(target) or not self._files.rename(self._path(f"{self.path}/{name}"), target):
             raise FileExistsError(f"Another writer has published {self.path}/{new_name}")
 

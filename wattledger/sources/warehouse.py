@@ -8,12 +8,13 @@ the previous contents in force, and a job can safely rewrite a table that it is
 
 import json
 import uuid
-from collections.abc import Collection, Mapping
-from functools import partial
+from collections.abc import Collection, Mapping, Sequence
+from functools import partial, reduce
 from itertools import product
+from operator import and_
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,12 +27,19 @@ type Partitions = Mapping[str, Collection | None]
 CSV_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true"}
 
 
+def _holds_chosen(partitions: Partitions) -> Column:
+    tests = (F.col(column).isin(list(values)) for column, values in partitions.items() if values is not None)
+    return reduce(and_, tests, F.lit(True))
+
+
 def select_partitions(df: DataFrame, partitions: Partitions) -> DataFrame:
     """Keep the rows that hold one of the chosen values in each column; `None` chooses all."""
-    for column, values in partitions.items():
-        if values is not None:
-            df = df.where(F.col(column).isin(list(values)))
-    return df
+    return df.where(_holds_chosen(partitions))
+
+
+def _balanced(df: DataFrame, folders: Sequence[str], key: Sequence[str]) -> DataFrame:
+    """Give small partitions few files and a large one many tasks. In key order, rows compress and skip better."""
+    return df.hint("rebalance", *folders).sortWithinPartitions(*folders, *key)
 
 
 def _is_chosen(path: str, partitions: Partitions) -> bool:
@@ -99,6 +107,9 @@ class Warehouse:
         commit = self._commit(name)
         return commit is not None and label in (None, commit["label"])
 
+    def label(self, name: str) -> str:
+        return self._current(name)["label"]
+
     def covers(self, name: str, wanted: Partitions) -> bool:
         """Tell whether a table was loaded for all the wanted values, even if some of them had no rows."""
         loaded = _loaded_cells(self._commit(name))
@@ -160,13 +171,42 @@ class Warehouse:
         previous = self._commit(table.name)
         df = select_partitions(df, partitions or {}).select(*table.schema.names)
         if table.partition_by and rebalance:
-            # Few files for small partitions, while a large partition is still spread over many tasks.
-            # In key order, rows compress better and readers can skip row groups.
-            df = df.hint("rebalance", *table.partition_by).sortWithinPartitions(*table.partition_by, *table.key)
-
+            df = _balanced(df, table.partition_by, table.key)
         version = f"version=v{uuid.uuid4().hex}"
+        df.write.partitionBy(*table.partition_by).parquet(f"{self.root}/{table.name}/data/{version}")
+        return self._put_in_force(table, previous, version, partitions, scope, label, check_key)
+
+    def replace_split(self, df: DataFrame, parts: Mapping[TableSpec, tuple[Column, Partitions]]) -> None:
+        """Replace partitions of several tables in one pass, each by the rows that meet its condition.
+
+        The tables are partitioned alike, and each reads only its own columns. Keys are not checked.
+        """
+        first, version = next(iter(parts)), f"version=v{uuid.uuid4().hex}"
+        previous = {table: self._commit(table.name) for table in parts}
+        for table in parts:
+            table.require_columns(df.select(*table.schema.names))
+        homes = (F.when(belongs & _holds_chosen(chosen), table.name) for table, (belongs, chosen) in parts.items())
+        columns = dict.fromkeys(name for table in parts for name in table.schema.names)
+        rows = df.select(*columns, F.coalesce(*homes).alias("home")).where("home IS NOT NULL")
+        folders, staging = ["home", *first.partition_by], f"{first.name}/staged-{uuid.uuid4().hex}"
+        _balanced(rows, folders, first.key).write.partitionBy(*folders).parquet(f"{self.root}/{staging}")
+        for table, (_, chosen) in parts.items():
+            for written in self._folder.find(f"{staging}/home={table.name}"):
+                self._folder.rename(written, f"{table.name}/data/{version}")
+            self._put_in_force(table, previous[table], version, chosen, None, "", check_key=False)
+        Folder(self.spark, f"{self.root}/{staging}").delete()
+
+    def _put_in_force(
+        self,
+        table: TableSpec,
+        previous: dict | None,
+        version: str,
+        partitions: Partitions | None,
+        scope: Partitions | None,
+        label: str,
+        check_key: bool,
+    ) -> DataFrame:
         data = f"{table.name}/data/"
-        df.write.partitionBy(*table.partition_by).parquet(f"{self.root}/{data}{version}")
         leaves = self._folder.find("/".join([data + version, *(f"{column}=*" for column in table.partition_by)]))
         paths = [leaf.removeprefix(data) for leaf in leaves]
         commit = {"format": "parquet", "schema": table.schema.jsonValue(), "paths": paths, "label": label}

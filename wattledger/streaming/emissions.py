@@ -12,7 +12,8 @@ from wattledger.functions.aggregates import sums
 from wattledger.jobs import Source, job
 from wattledger.operators.dedupe import top_per_key
 from wattledger.operators.joins import keep_matching, stack
-from wattledger.plans.emissions.hourly import POLLUTANTS, parse_readings
+from wattledger.plans.emissions.hourly import parse_readings
+from wattledger.plans.emissions.partitions import POLLUTANTS
 from wattledger.schema import TableSpec
 from wattledger.scratch import side_by_side
 from wattledger.sources.raw import RAW_SCHEMAS, columns_of

@@ -48,8 +48,8 @@ def apply_filings(warehouse: Warehouse, batch: DataFrame, batch_id: int, buckets
     touched = touched_partitions(FILINGS_IN_FORCE, arrivals)
     in_force = stored_or_empty(warehouse, FILINGS_IN_FORCE, touched)
     latest = latest_filings(stack([in_force, arrivals]))
-    winners = latest.join(in_force, "file_id", "left_anti")
-    facts = read_filing_facts(latest_filings(filings.join(winners, "file_id", "left_semi"))).distinct()
+    winners = materialize(latest.join(in_force, "file_id", "left_anti"), "new_filings")
+    facts = read_filing_facts(filings, winners).distinct()
 
     def with_new_facts(stored: DataFrame) -> DataFrame:
         return stack([attach(stored, winners, FILING_KEY, "left_anti"), facts.withColumn("bucket", bucket)])
