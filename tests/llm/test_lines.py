@@ -34,7 +34,7 @@ def test_no_repeated_run_escapes_winnowing(documents, min_lines, min_words):
     assert [(row["text"], row["n_removed_lines"]) for row in rows] == list(without_repeats(texts, min_lines, min_words))
 
 
-@pytest.mark.parametrize("options, last", [({}, "e"), ({"min_words": 4}, "e\nHome")])
+@pytest.mark.parametrize("options, last", [({"min_words": 1}, "e"), ({}, "e\nHome"), ({"min_words": 4}, "e\nHome")])
 def test_repeats_of_one_or_two_lines_go(documents, options, last):
     footer, paragraph = prose(1, 9), prose(2, 400)
     firsts = [f"Home\n{footer}\nsign in\nsign up", paragraph, "Hello"]
@@ -45,7 +45,13 @@ def test_repeats_of_one_or_two_lines_go(documents, options, last):
 
 def test_winnowing_keeps_about_two_lines_of_each_window_and_one(documents):
     long = documents([(1, "\n".join(map(str, range(20_000))))])
-    assert long.select(F.size(winnowed(4))).first()[0] == pytest.approx(20_000 * 2 / 5, rel=0.03)
+    assert long.select(F.size(winnowed(4, 4))).first()[0] == pytest.approx(20_000 * 2 / 5, rel=0.03)
+
+
+def test_nothing_is_deleted_but_through_a_winnowed_fingerprint(documents, monkeypatch):
+    monkeypatch.setattr("wattledger.llm.lines.winnowed", lambda *sizes: F.slice(winnowed(*sizes), 1, 0))
+    copies = documents([(n, text) for n in range(3) for text in ("Hello", prose(1, 50), "a\nb\nc\nd")])
+    assert not any(row["n_removed_lines"] for row in collected(delete_repeated_lines(copies)))
 
 
 def test_odd_rows_stay_and_emptied_copies_go(documents):

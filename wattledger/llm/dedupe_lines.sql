@@ -12,8 +12,11 @@ WITH numbered AS (
     SELECT doc_id, place AS first_place, lead(place, 2) OVER down AS last_place,
         content || chr(10) || lead(content) OVER down || chr(10) || lead(content, 2) OVER down AS run
     FROM worded WINDOW down AS (PARTITION BY doc_id ORDER BY place)
+), counting AS (
+    SELECT runs.* FROM runs JOIN (SELECT doc_id, count(*) AS all_lines FROM worded GROUP BY doc_id) USING (doc_id)
+    WHERE len(regexp_split_to_array(run, '[\s\v]+')) >= 3 OR len(string_split(run, chr(10))) = all_lines
 ), later AS (
-    SELECT * FROM runs WHERE run IS NOT NULL QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, first_place) > 1
+    SELECT * FROM counting QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, first_place) > 1
 ), deleted AS (
     SELECT DISTINCT doc_id, unnest(range(first_place, last_place + 1)) AS place, true AS gone FROM later
 )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.functions import computed_once
+from wattledger.functions import computed_once, named
 from wattledger.llm.documents import (
     WHITE_SPACE,
     WORD,
@@ -16,17 +16,19 @@ from wattledger.llm.documents import (
     window_starts,
     with_findings,
     without_spans,
-    words_of,
 )
 from wattledger.llm.execution import store
-from wattledger.operators.joins import attach, stack
+from wattledger.operators.joins import attach
 
+MIN_LINES = 3
+MIN_WORDS = 3
 
-def delete_repeated_lines(docs: DataFrame, *, min_lines: int = 3, min_words: int = 1) -> DataFrame:
+
+def delete_repeated_lines(docs: DataFrame, *, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS) -> DataFrame:
     """Delete from `text` each run of lines that has already occurred and has `min_lines` lines or `min_words` words.
 
-    By default that is every repeated line. A higher `min_words` spares short lines, such as a closing
-    brace, unless they repeat in a run or are a whole copy of an earlier text.
+    One paragraph is such a run. A shorter line, such as a closing brace or a heading, stays unless it
+    repeats as part of a run, or is the whole copy of an earlier text.
 
     The earlier run may start in an earlier document or further up in the same one, and runs are judged
     on the input. Lines end at line feeds and are compared without their outer white space. Blank lines
@@ -46,7 +48,7 @@ def delete_repeated_lines(docs: DataFrame, *, min_lines: int = 3, min_words: int
     return with_findings(docs, repeated_runs(docs, min_lines, min_words), results)
 
 
-def drop_repeated_lines(docs: DataFrame, *, min_lines: int = 3, min_words: int = 1) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, *, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS) -> DataFrame:
     """Like `delete_repeated_lines`, but add no columns, and drop the documents that lose their last word."""
     cut = unused_name(docs, "cut")
     runs = repeated_runs(docs, min_lines, min_words)
@@ -57,30 +59,31 @@ def drop_repeated_lines(docs: DataFrame, *, min_lines: int = 3, min_words: int =
 def repeated_runs(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
     """Give each `doc` that repeats earlier runs the merged `spans` of their lines.
 
-    Equal runs select the same fingerprint at the same place, so only fingerprints that occur twice
-    need to be followed up. Each is extended up and down in every way that makes `min_lines` lines, and
-    compared with the first position that extends alike. A run that a third of the corpus shares thus
-    costs one comparison for each copy, and longer repeats come about as overlapping matches merge.
-    Winnowing promises nothing for runs of fewer lines, so each of those that counts is fingerprinted.
+    Every run that counts holds a window, so equal runs have the same `winnowed` fingerprint at the same
+    place, and only fingerprints that occur twice need to be followed up. Each is extended up and down in
+    every way that makes a run of at most `min_lines` lines, and compared with the first position that
+    extends alike. A run that a third of the corpus shares thus costs one comparison for each copy, and
+    longer repeats come about as overlapping matches merge.
     """
     if min_lines < 1 or min_words < 1:
         raise ValueError("A run has at least one line and one word")
-    positions = store(docs.select(document_key().alias("doc"), F.inline(winnowed(min_lines))), "line_fingerprints")
+    selected = F.inline(winnowed(min_lines, min_words))
+    positions = store(docs.select(document_key().alias("doc"), selected), "line_fingerprints")
     repeated = positions.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
-    around = F.col("around")
-    runs = F.transform(window_starts(F.size(around), min_lines), lambda up: F.slice(around, up + 1, min_lines))
-    followed = attach(positions, repeated, ["fingerprint"], "left_semi")
-    candidates = followed.select("doc", "fingerprint", F.explode(runs).alias("run"))
-    run = F.col("run")
-    if min_lines > 1:
-        short = docs.select(document_key().alias("doc"), F.explode(_short_runs(min_lines, min_words)).alias("run"))
-        candidates = stack([candidates, short.select("doc", run[0]["hash"].alias("fingerprint"), "run")])
-    extended = candidates.select(
-        "fingerprint",
-        F.xxhash64(run["hash"]).alias("extension"),
-        F.struct("doc", span(run[0]["line"], F.array_max(run["line"]) + 1).alias("span")).alias("position"),
-    )
+
+    def extension(up: int, length: int) -> Column:
+        start, around = F.col("above") - up, F.col("around")
+        lines = [F.get(around, start + place) for place in range(length)]
+        counts = _is_enough(lines, F.col("lines_in_text"), min_lines, min_words)
+        run = named(
+            extension=F.xxhash64(*(line["hash"] for line in lines)), span=span(lines[0]["line"], lines[-1]["line"] + 1)
+        )
+        return F.when((start >= 0) & (start + length <= F.size(around)) & counts, F.struct(*run))
+
+    extensions = F.array(*(extension(up, length) for length in range(1, min_lines + 1) for up in range(length)))
+    followed = attach(positions, repeated, ["fingerprint"], "left_semi").select("*", F.inline(extensions))
     match = ["fingerprint", "extension"]
+    extended = followed.where("span IS NOT NULL").select(*match, F.struct("doc", "span").alias("position"))
     extended = store(extended, "extended_runs")
     firsts = extended.groupBy(*match).agg(F.min("position").alias("first"), F.count("*").alias("copies"))
     later = attach(extended, firsts.where("copies > 1"), match, "inner").where("position > first").select("position.*")
@@ -90,54 +93,52 @@ def repeated_runs(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
     return store(lines.groupBy("doc").agg(merged_spans(spans).alias("spans")), "repeated_runs")
 
 
-def winnowed(window: int) -> Column:
-    """Return the smallest line hash of every `window` lines of `text`, the last one on ties, each once.
+def winnowed(min_lines: int, min_words: int) -> Column:
+    """Return the smallest line hash of every window of `text`, the last one on ties, each once.
 
-    An item has the `fingerprint` and, `around` it, the numbers and hashes of the lines that share a
-    window with it.
+    Windows are sized by content: one starts at each line, and ends as soon as it makes a run that counts.
+    An item has the `fingerprint`, the lines `around` it that it can extend to, and how many are `above`.
     """
 
     def selected(lines: Column) -> Column:
         def smallest(start: Column) -> Column:
-            ranked = (F.struct(lines[start + i]["hash"].alias("hash"), (-start - i).alias("up")) for i in range(window))
-            return -F.array_min(F.array(*ranked))["up"]
+            ahead = [F.get(lines, start + place) for place in range(min_lines)]
+            ranked = [F.struct(*named(hash=line["hash"], up=-start - place)) for place, line in enumerate(ahead)]
+            windows = (
+                F.when(
+                    (start + length <= F.size(lines)) & _is_enough(ahead[:length], F.size(lines), min_lines, min_words),
+                    -F.array_min(F.array(*ranked[:length]))["up"],
+                )
+                for length in range(1, min_lines + 1)
+            )
+            return F.coalesce(*windows)
 
         def with_neighbours(place: Column) -> Column:
-            first = F.greatest(place - window + 1, F.lit(0))
-            around = F.slice(lines, first + 1, place + window - first)
-            return F.struct(lines[place]["hash"].alias("fingerprint"), around.alias("around"))
+            above = F.least(place, F.lit(min_lines - 1))
+            around = F.slice(lines, place - above + 1, above + min_lines)
+            parts = named(fingerprint=lines[place]["hash"], around=around, above=above, lines_in_text=F.size(lines))
+            return F.struct(*parts)
 
-        places = F.transform(window_starts(F.size(lines), window), smallest)
+        places = F.array_compact(F.transform(window_starts(F.size(lines), 1), smallest))
         return F.transform(F.array_distinct(places), with_neighbours)
 
-    return computed_once(_hashed_lines(), selected)
-
-
-def _short_runs(window: int, min_words: int) -> Column:
-    """Return the runs of under `window` lines that have `min_words` words or are the whole of `text`."""
-
-    def runs(parts: Column) -> Column:
-        lines, words = parts["lines"], parts["words"]
-
-        def of_width(width: int) -> Column:
-            return F.transform(window_starts(F.size(lines), width), lambda start: F.slice(lines, start + 1, width))
+    return computed_once(_hashed_lines(min_words), selected)
 
-        def is_enough(run: Column) -> Column:
-            total = F.aggregate(run, F.lit(0), lambda sum_, this: sum_ + words[this["line"]])
-            return (total >= min_words) | (F.size(run) == F.size(lines))
 
-        return F.filter(F.concat(*map(of_width, range(1, window))), is_enough)
+def _is_enough(run: list[Column], lines_in_text: Column, min_lines: int, min_words: int) -> Column:
+    words = sum(line["words"] for line in run)
+    return F.lit(len(run) == min_lines) | (words >= min_words) | (lines_in_text == len(run))
 
-    counts = F.transform(F.split(whole_text(), "\n"), lambda line: F.size(words_of(line)))
-    return computed_once(F.struct(_hashed_lines().alias("lines"), counts.alias("words")), runs)
 
+def _hashed_lines(min_words: int) -> Column:
+    """Give each line that is not blank its number, its hash, and its count of words up to `min_words`."""
 
-def _hashed_lines() -> Column:
-    def hashed(line: Column, number: Column) -> Column:
-        content = F.btrim(line, F.lit(WHITE_SPACE))
-        return F.when(line.rlike(WORD), F.struct(number.alias("line"), F.xxhash64(content).alias("hash")))
+    def hashed(content: Column, number: Column) -> Column:
+        words = F.size(F.split(content, f"[{WHITE_SPACE}]+", min_words))
+        return F.when(content != "", F.struct(*named(line=number, hash=F.xxhash64(content), words=words)))
 
-    return F.array_compact(F.transform(F.split(whole_text(), "\n"), hashed))
+    contents = F.transform(F.split(whole_text(), "\n"), lambda line: F.btrim(line, F.lit(WHITE_SPACE)))
+    return F.array_compact(F.transform(contents, hashed))
 
 
 def _without_lines(spans: Column) -> Column:
