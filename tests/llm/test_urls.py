@@ -64,6 +64,14 @@ def test_a_link_farm_is_blocked_however_many_hosts_share_the_distrust(frame, pag
     assert {row["host"] for row in rows if row["verdict"] == "block"} == set(farm)
 
 
+def solved_scores(links: list[tuple], trusted, blocked, damping: float = 0.5) -> tuple[np.ndarray, np.ndarray]:
+    """Take both scores from the matrix of how often the surfer from each host visits each other one."""
+    size = len(trusted)
+    linked = np.array([[a != b and (a, b) in links for b in range(size)] for a in range(size)], float)
+    visits = np.linalg.inv(np.eye(size) - damping * linked / np.maximum(linked.sum(axis=1, keepdims=True), 1))
+    return trusted @ visits, visits @ blocked
+
+
 def test_scores_solve_the_pagerank_equations_around_a_hub(frame):
     chance, size = random.Random(0), 40
     links = [(chance.randrange(size), chance.randrange(size)) for _ in range(80)] + [
@@ -73,12 +81,48 @@ def test_scores_solve_the_pagerank_equations_around_a_hub(frame):
     seeds = frame("host string, trust double, distrust double", [("1", 1.0, None), ("2", 0.5, 0.5), ("0", 0.0, 1.0)])
     found = {row.host: row for row in propagate_trust(edges, seeds, damping=0.6, tolerance=1e-3).collect()}
 
-    linked = np.array([[a != b and (a, b) in links for b in range(size)] for a in range(size)], float)
-    for name, matrix, own in (("trust", linked, [0, 1, 0.5]), ("distrust", linked.T, [1, 0, 0.5])):
-        shares = matrix / np.maximum(matrix.sum(axis=1, keepdims=True), 1)
-        exact = np.linalg.solve(np.eye(size) - 0.6 * shares.T, np.pad(own, (0, size - 3)))
-        scores = np.array([found[str(n)][name] if str(n) in found else 0 for n in range(size)])
-        assert np.abs(scores - exact).sum() <= 1e-3 * exact.sum()
+    trust, distrust = solved_scores(links, np.pad([0, 1, 0.5], (0, size - 3)), np.pad([1, 0, 0.5], (0, size - 3)), 0.6)
+    scores = np.array([found[str(n)][1:] if str(n) in found else (0, 0) for n in range(size)])
+    assert np.abs(scores[:, 0] - trust).sum() <= 1e-3 * trust.sum()
+    assert np.abs(scores[:, 1] - distrust).max() <= 1e-3
+
+
+def test_a_blocked_tenant_does_not_condemn_the_others_of_its_platform(frame, pages):
+    tenants = [(f"http://{name}.blogs.test/", "") for name in ("bad", *(f"good{n}" for n in range(50)))]
+    fans = [(f"http://fan{n}.test/", '<a href="http://bad.blogs.test/">') for n in range(60)]
+    rows = collected(filter_urls(pages(tenants + fans), frame(RULE_COLUMNS, [("block", "bad.blogs.test", "/")])))
+    assert {row["url"] for row in rows if row["verdict"] == "allow"} == {url for url, _ in tenants[1:]}
+
+
+def test_verdicts_on_random_pages_equal_those_of_a_dense_solve(frame, pages):
+    chance = random.Random(1)
+    hosts = [f"d{n}.test" for n in range(20)] + [f"s{n}.d{n % 5}.test" for n in range(15)]
+    rules = [("block", hosts[n], "/a") for n in (0, 7, 8, 9)] + [("allow", hosts[n], "/") for n in (1, 10)]
+
+    def ruling(number: int, path: str) -> str | None:
+        own = hosts[number % 5 if number >= 20 else number]
+        return next((verdict for verdict, domain, start in rules if domain == own and path.startswith(start)), None)
+
+    addresses = [(number, path) for number in range(len(hosts)) for path in ("/a", "/b")]
+    linking = {page: chance.sample(addresses, chance.randrange(3)) for page in chance.sample(addresses, 55)}
+    known = {*linking, *(target for targets in linking.values() for target in targets)}
+    links = [(page[0], target[0]) for page, targets in linking.items() for target in targets]
+    links += [tie for n, _ in known if n >= 20 for tie in ((n, n % 5), (n % 5, n))]
+    rulings = [[ruling(*address) for address in known if address[0] == n] or [None] for n in range(len(hosts))]
+    seeds = ([own.count(verdict) / len(own) for own in rulings] for verdict in ("allow", "block"))
+    trust, distrust = solved_scores(links, *seeds)
+
+    def url(number: int, path: str) -> str:
+        return f"http://{hosts[number]}{path}"
+
+    given = pages([(url(*page), "".join(f'<a href="{url(*to)}">' for to in linking[page])) for page in linking])
+    rows = collected(filter_urls(given, frame(RULE_COLUMNS, rules), tolerance=1e-5))
+    standing = np.where((distrust >= 0.25 - 1e-12) & (distrust > trust), "block", "allow")
+    assert {row["url"]: (row["verdict"], row["trust"], row["distrust"]) for row in rows} == {
+        url(n, path): pytest.approx((ruling(n, path) or standing[n], trust[n], distrust[n]), abs=1e-4)
+        for n, path in linking
+    }
+    assert {standing[n] for n, path in linking if not ruling(n, path)} == {"allow", "block"}
 
 
 def test_empty_tables_and_unknown_verdicts(frame, pages):

@@ -1,4 +1,4 @@
-"""Trust and distrust on a graph of hosts (Gyöngyi et al., 2004; Krishnan and Raj, 2006)."""
+"""Trust and distrust on a graph of hosts (Gyöngyi et al., 2004)."""
 
 import math
 
@@ -19,20 +19,22 @@ def propagate_trust(
     """Return the `trust` and `distrust` of each `host` that a seed reaches.
 
     `edges` go from `source` to `target`; repeats, loops and null ends are ignored. `seeds` gives hosts a
-    `trust` and a `distrust` of their own. Trust is the PageRank personalised to the trusted seeds: a
-    host shares `damping` of its score among those that it links to. Distrust is the same on reversed
-    edges, since a host answers for its own links and not for those that it receives.
+    `trust` and a `distrust` of their own. Both scores follow a surfer who takes one of a host's links
+    with probability `damping`. Trust is the PageRank personalised to the trusted seeds: how often the
+    surfers from there visit a host. Distrust flows back from the blocked seeds over the reversed edges,
+    and is how often the surfer from a host visits them (Andersen et al., 2007). So a host answers for
+    the share of its own links that lead there, whoever else links alike and whoever links to it.
 
     Scores are left in the units of the seeds instead of summing to 1, so a threshold means the same on
-    a graph of any size. After n hops at most `damping ** (n + 1)` of all score is still on its way,
+    a graph of any size. After n hops at most `damping ** (n + 1)` of the surfers are still on their way,
     and hops go on until that is within `tolerance`. Each is one join and one sum.
     """
     if not (0 < damping < 1 and 0 < tolerance < 1):
         raise ValueError("damping and tolerance lie between 0 and 1")
-    links = edges.where("source != target").select("source", "target").distinct()
-    flows = links.selectExpr("stack(2, true, source, target, false, target, source) AS (is_trust, host, heir)")
-    node = ["is_trust", "host"]
-    flows = store(with_group_values(flows, node, share=f"{damping}D / count(*)"), "host_flows")
+    links = store(edges.where("source != target").select("source", "target").distinct(), "host_edges")
+    both_ways = "stack(2, true, source, target, false, target, source) AS (is_trust, host, heir)"
+    shared = with_group_values(links, ["source"], share=f"{damping}D / count(*)")
+    node, flows = ["is_trust", "host"], store(shared.selectExpr(both_ways, "share"), "host_flows")
     own = seeds.selectExpr("host", "stack(2, true, double(trust), false, double(distrust)) AS (is_trust, score)")
     scores = own = store(own.where("score > 0 AND host IS NOT NULL"), "host_seeds")
 
@@ -45,27 +47,3 @@ def propagate_trust(
             scores = store(scores, "host_scores")
     totals = named(trust="sum(if(is_trust, score, 0))", distrust="sum(if(is_trust, 0, score))")
     return store(scores.groupBy("host").agg(*totals), "host_scores")
-
-
-def blamed_hosts(edges: DataFrame, seeds: DataFrame, scores: DataFrame, least: float, damping: float) -> DataFrame:
-    """Return the `blame` of each `host` whose blame reaches `least` and exceeds its trust in `scores`.
-
-    Blame is the distrust of a seed, damped at each hop but not divided among the hosts that link to it,
-    so no host can hide in a crowd. A host takes the most that any of its links brings, and passes it on
-    only if its trust does not outweigh it. Hops go on for as long as any host gains enough.
-    """
-    links = edges.where("source != target").selectExpr("target AS host", "source AS heir")
-
-    def unexcused(blames: DataFrame) -> DataFrame:
-        most = blames.where(F.col("blame") >= least).groupBy("host").agg(F.max("blame").alias("blame"))
-        return attach(most, scores, ["host"]).where("blame > coalesce(trust, 0)").select("host", "blame")
-
-    gains = [store(seeds.where("distrust > 0").selectExpr("host", "double(distrust) AS blame"), "host_blame")]
-    while True:
-        passed_on = gains[-1].withColumn("blame", F.col("blame") * damping).where(F.col("blame") >= least)
-        if passed_on.isEmpty():
-            return store(unexcused(stack(gains)), "host_blame")
-        inherited = unexcused(attach(links, passed_on, ["host"], "inner").selectExpr("heir AS host", "blame"))
-        known = stack(gains).groupBy("host").agg(F.max("blame").alias("known"))
-        gained = attach(inherited, known, ["host"]).where("blame > coalesce(known, 0)").drop("known")
-        gains.append(store(gained, "host_blame"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wattledger.functions import named
 from wattledger.llm.documents import whole_text, with_findings
 from wattledger.llm.execution import store
-from wattledger.llm.link_graph import DAMPING, blamed_hosts, propagate_trust
+from wattledger.llm.link_graph import propagate_trust
 from wattledger.operators.joins import attach, stack
 
 LONGEST_DOMAIN_NAME = 253
@@ -36,8 +36,7 @@ def filter_urls(pages: DataFrame, rules: DataFrame, *, min_distrust: float = 0.2
 
     The rules also seed `propagate_trust`, which takes the remaining options: a host is trusted and
     distrusted by the shares of its known addresses that they allow and block. A page that no rule fits
-    is blocked if its host's distrust reaches `min_distrust` and exceeds its trust, or would if it were
-    not divided with other hosts that link alike: see `blamed_hosts`.
+    is blocked if its host's distrust reaches `min_distrust` and exceeds its trust.
 
     A null url, or one without `://`, has an empty host and path, no place in the graph, and is allowed.
     Null html has no links. Repeated rows all get the verdict of their url, and other columns pass through.
@@ -48,15 +47,13 @@ def filter_urls(pages: DataFrame, rules: DataFrame, *, min_distrust: float = 0.2
     ruled = store(_with_longest_rule(mentions.select("host", "path").distinct(), rules), "ruled_addresses")
 
     shares = named(trust="avg(int(verdict <=> 'allow'))", distrust="avg(int(verdict <=> 'block'))")
-    edges, seeds = store(host_edges(mentions).distinct(), "host_edges"), ruled.groupBy("host").agg(*shares)
-    scores = propagate_trust(edges, seeds, **propagation)
-    blamed = blamed_hosts(edges, seeds, scores, min_distrust, propagation.get("damping", DAMPING))
-    findings = attach(ruled, attach(scores, blamed, ["host"]), ["host"]).withColumn("doc", F.struct("host", "path"))
+    scores = propagate_trust(host_edges(mentions), ruled.groupBy("host").agg(*shares), **propagation)
+    findings = attach(ruled, scores, ["host"]).withColumn("doc", F.struct("host", "path"))
 
     def results(found: Column) -> dict[str, Column]:
         trust, distrust = (F.coalesce(found[name], F.lit(0.0)) for name in ("trust", "distrust"))
         is_distrusted = (distrust >= min_distrust) & (distrust > trust)
-        by_standing = F.when(is_distrusted | found["blame"].isNotNull(), "block").otherwise("allow")
+        by_standing = F.when(is_distrusted, "block").otherwise("allow")
         return {
             "host": whole_text(found["host"]),
             "path": path_of(F.col("url")),
@@ -72,7 +69,8 @@ def filter_urls(pages: DataFrame, rules: DataFrame, *, min_distrust: float = 0.2
 def host_edges(mentions: DataFrame) -> DataFrame:
     """Link each `source` to every `host` that it mentions, and each host both ways with the domain above it.
 
-    Whoever runs a domain answers for its subdomains. Top-level domains and IP addresses tie nothing together.
+    Whoever runs a domain answers for its subdomains. Top-level domains, IP addresses and hosts too
+    long to be domain names tie nothing together.
     """
     domains = mentions.select("host").distinct().where(f"length(host) <= {LONGEST_DOMAIN_NAME} AND host RLIKE '[a-z]$'")
     chain = domains.select(F.explode(_suffixes(F.col("host"), LONGEST_DOMAIN_NAME)).alias("child"))
