@@ -1,8 +1,12 @@
+import random
+import re
+
 import pytest
 
 from tests.llm.corpora import collected, odd_rows, prose, with_clashing_columns
 from wattledger.llm import execution
-from wattledger.llm.decontamination import drop_contaminated, flag_contaminated
+from wattledger.llm.decontamination import benchmark_matches, drop_contaminated, flag_contaminated
+from wattledger.llm.queries import read_table
 
 # Made-up benchmark questions.
 APPLES = "{0} has {2} {4} of apples and gives {3} {4} to {1}. How much more than {1} does {0} have left at the end?"
@@ -14,7 +18,10 @@ ITEMS = [
     (4, "Add 1 2 3 4 5 6 7 8 9 10 11 12 13"),
     (None, prose(77, 20)),
     (5, None),
-    (6, "the end"),
+    (6, "Define photosynthesis briefly."),
+    (7, "小明有5个苹果，他给了小红2个。小明还剩几个苹果？"),
+    (8, "Factor 91"),
+    (9, "?!"),
 ]
 LEAKS = {
     10: (APPLES.format("Maria", "Tom", 12, 5, "kg"), 1, False),
@@ -25,6 +32,12 @@ LEAKS = {
     15: ("Add 1 2 3 4 5 6 7 8 9 10 11 12 13", 4, False),
     16: (" ".join(prose(77, 20).split()[4:17]), None, False),
     17: (" ".join([*prose(77, 20).split()[:9], "inserted", *prose(77, 20).split()[9:]]), None, False),
+    40: ("define photosynthesis, briefly", 6, False),
+    41: ("题目：小明有5个苹果，他给了小红2个。小明还剩几个苹果？答案", 7, False),
+    42: ("小明有70个苹果，他给了小红8个。小明还剩几个苹果", 7, True),
+    43: (APPLES.format("Maria", "Tom", 12, 5, "kg").title(), 1, False),
+    44: (APPLES.format("Jean", "Olga", 3, 1, "tons").lower(), 1, True),
+    45: ("FACTOR 91", 8, False),
 }
 CLEAN = {
     20: "Eve met Dan and Sue told Joe that Kim saw Lee at noon",
@@ -32,6 +45,7 @@ CLEAN = {
     22: "Row 9 8 7 6 5 4 3 2 1 20 30 40 50",
     23: " ".join(prose(77, 20).split()[4:16]),
     24: "Why is the night sky blue? the end",
+    25: "Define photosynthesis at length. Factor 92",
 }
 
 
@@ -85,3 +99,63 @@ def test_dropping_leaves_every_clean_row(corpus, benchmark):
 def test_empty_tables(documents, corpus, benchmark):
     assert collected(flag_contaminated(documents([]), benchmark)) == []
     assert drop_contaminated(corpus, benchmark.limit(0)).count() == corpus.count()
+
+
+def test_of_items_that_match_equally_the_greatest_id_is_named(documents, frame):
+    items = frame("item_id long, text string", [(3, prose(1, 15)), (8, prose(2, 15)), (None, prose(3, 15))])
+    (row,) = collected(flag_contaminated(documents([(1, " ".join(prose(n, 15) for n in (1, 2, 3)))]), items))
+    assert (row["n_items"], row["item_id"], row["matched_tokens"]) == (3, 8, 15)
+
+
+def test_every_sample_item_is_caught_in_any_case(spark, samples):
+    items = read_table(spark, samples / "sf0.001", "benchmark")
+    copies = items.selectExpr("item_id AS doc_id", "explode(array(initcap(text), upper(text), lower(text))) AS text")
+    assert flag_contaminated(copies, items).where("contaminated AND item_id = doc_id").count() == 3 * items.count()
+
+
+def plainly_matched(item: str, text: str, window: int, min_words: int) -> int:
+    """Count the tokens of an item that a text holds, by laying the item over it at every offset."""
+
+    def kind(token: str) -> str:
+        return "number" if token.isdigit() else "unit" if token.lower() in ("kg", "miles") else "word"
+
+    given, seen = re.findall(r"\w+", item), re.findall(r"\w+", text.lower())
+    kinds = ["name" if token.istitle() and any(map(str.islower, given)) else kind(token) for token in given]
+    wanted, width, matched = [token.lower() for token in given], min(window, len(given)), set()
+    for offset in range(-len(given), len(seen)):
+        under = {place: seen[place + offset] for place in range(len(given)) if 0 <= place + offset < len(seen)}
+        equal = {place for place, token in under.items() if token == wanted[place]}
+        fitting = equal | {
+            place
+            for place, token in under.items()
+            if (kind(token) != "number" if kinds[place] == "name" else kinds[place] == kind(token) != "word")
+        }
+        words, names = ({place for place in under if kinds[place] == sort} for sort in ("word", "name"))
+        windows = [set(range(start, start + width)) for start in range(len(given) - width + 1)]
+        hits = [places for places in windows if places <= (equal if places <= names else fitting)]
+        firm = set().union(*(places for places in hits if places <= equal or len(places & words) >= min_words))
+        for places in (firm, *[set().union(*hits)] * (len(set().union(*hits) & words) >= min_words)):
+            fills, renames = ({(wanted[at], under[at]) for at in some} for some in (places - words, places & names))
+            if len(dict(fills)) == len(fills) and len({new for _, new in renames}) == len(renames):
+                matched |= places
+    return len(matched)
+
+
+def test_matches_equal_those_of_laying_every_item_over_every_text(documents, frame):
+    chance, vocabulary = random.Random(0), "ba ke di lo ba ke di lo Ann Bob Cy 1 2 3 kg miles".split()
+    items = [" ".join(chance.choices(vocabulary, k=length)) for length in (1, 2, 3, 5, *range(6, 20))]
+    items += ["Ann Bob Cy Ann Bob ba ke di", "Ba Ke Di Lo 1 2"]
+
+    def changed(item: str) -> str:
+        return " ".join(chance.choice(vocabulary) if chance.random() < 0.15 else token for token in item.split())
+
+    texts = [chance.choice([str, str.title, str.lower])(changed(", ".join(chance.sample(items, 3)))) for _ in range(80)]
+    benchmark = frame("item_id long, text string", enumerate(items))
+    found = benchmark_matches(documents(list(enumerate(texts))), benchmark, window=5, min_tokens=7, min_words=3)
+    assert {(row.doc.rank, row.item_id): row.matched_tokens for row in found.collect()} == {
+        (number, key): count
+        for number, text in enumerate(texts)
+        for key, item in enumerate(items)
+        if (count := plainly_matched(item, text, 5, 3)) >= min(len(item.split()), 7)
+    }
+    assert found.where("reparameterised").count() > 5

@@ -7,9 +7,18 @@ from pyspark.sql import functions as F
 from wattledger.functions import named
 from wattledger.llm.documents import document_key, whole_text, window_starts, with_findings, without_documents
 from wattledger.llm.execution import broadcast_if_small, store
+from wattledger.operators.bloom import probably_among
+from wattledger.operators.joins import attach
 
 SPARK_HASH_SEED = 42
-TOKEN = r"[\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++)*+|[$€£¥%°]"
+# Thai and Lao, Burmese, Khmer, kana and Han are written without spaces, so each of their letters is a token.
+UNSPACED = r"\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}\x{20000}-\x{3FFFF}"
+TOKEN = rf"[\p{{L}}\p{{M}}&&[^{UNSPACED}]]++|\p{{L}}\p{{M}}*+|[0-9]++(?:[.,][0-9]++)*+|[$€£¥%°]"
+# English words that are capitalised because they open a sentence or a question, and are no names.
+OPENERS = """a an the this that these those each every all some there it he she they we you his her their
+    and but or if then so as after before at by for from in of on to with
+    how what when where which who whom whose why is are was were do does did can could would should
+    add calculate choose compute define describe explain find give list name show solve suppose write""".split()
 # English words for numbers.
 NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen
     sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand
@@ -23,13 +32,16 @@ UNITS = """$ € £ ¥ dollar dollars cent cents euro euros yen % percent ° deg
     second seconds minute minutes hour hours day days week weeks month months year years mph kph""".split()
 # A template holds these for its slots, and a 64-bit hash for each ordinary word.
 SLOTS = NUMBER, UNIT, NAME = 1, 2, 3
+# A window is first looked up by the widest of these stretches that it has without a name.
+ANCHOR_WIDTHS = (1, 2, 4)
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
     """Tell whether each document is `contaminated` by the `benchmark_matches`, which take the options.
 
     Also adds `n_items`, and of the item with the most matched tokens its `item_id`, `matched_tokens`
-    and whether it was `reparameterised`. A clean document has 0, null, 0 and false there.
+    and whether it was `reparameterised`. Of items that tie, the one with the greatest id is named. A
+    clean document has 0, null, 0 and false there.
     """
     matches = benchmark_matches(docs, benchmark, **options).groupBy("doc")
     summary = matches.agg(*named(n_items="count(*)", best="max(struct(matched_tokens, item_id, reparameterised))"))
@@ -56,36 +68,31 @@ def benchmark_matches(
 ) -> DataFrame:
     """List each `doc` and `item_id` where the document holds `min_tokens` tokens of the item, or all of it.
 
-    Both texts become templates: case and punctuation go, and numbers, units and capitalised words turn
-    into typed slots. Windows of the templates are joined by hash. Those that match at one offset are an
-    alignment, which counts only if its slots are filled consistently: where the item repeats a value
-    the document must too, and two names may not become one.
-
-    An item shorter than `window` is matched whole. An alignment with under `min_words` ordinary words
-    could fit any table or list of names, so its windows must match in their values too. Windows that do,
-    or that have `min_words` ordinary words of their own, are also judged apart from the rest, so that a
-    chance fit beside them cannot make them inconsistent. An item with under `min_words` tokens, a null
-    or empty one included, matches nothing. Repeated items count once, and a null `item_id` is reported
-    as null.
+    Both texts become templates: case and punctuation go, and numbers and units turn into typed slots.
+    An item's capitalised words are slots for names, which any word of a document can fill, in any case.
+    Windows of the templates are joined by hash. Those that match at one offset are an alignment, which
+    counts only if its slots are filled consistently: where the item repeats a value the document must
+    too, and two names may not become one.
+
+    An item shorter than `window` is matched whole, even one of a single token. An alignment with under
+    `min_words` ordinary words could fit any table or list of names, so its windows must match in their
+    values too. Windows that do, or that have `min_words` ordinary words of their own, are also judged
+    apart from the rest, so that a chance fit beside them cannot make them inconsistent. An item without
+    any token matches nothing. Repeated items count once, and a null `item_id` is reported as null.
     """
-    items = _templates(benchmark.select("item_id", "text", F.xxhash64("item_id", "text").alias("item")).distinct())
-    # A copy in one case shows no names, so each item is also indexed with its names as ordinary words.
-    unnamed = F.zip_with("template", "hashes", lambda kind, word: F.when(kind == NAME, word).otherwise(kind))
-    variants = items.withColumn("template", F.explode(F.array("template", unnamed)))
-    variants = variants.withColumn("length", F.size("tokens"))
-    variants = variants.where(F.col("length") >= min_words).withColumn("width", F.least("length", F.lit(window)))
-    placed = variants.withColumn("place", F.expr("explode(sequence(0, length - width))"))
-    index = placed.select(
-        *("item", "item_id", "length", "width", "place"),
-        F.expr("slice(template, place + 1, width) AS kinds"),
-        F.transform(F.expr("slice(tokens, place + 1, width)"), _folded).alias("wanted"),
-    )
-    index = store(index.distinct().withColumn("hash", F.xxhash64("kinds")), "benchmark_windows")
+    if not 1 <= window <= 62:
+        raise ValueError("A window has from 1 to 62 tokens")
+    index = store(_item_windows(benchmark, window), "benchmark_windows")
     row_bytes = "100 + 32 * width + 2 * octet_length(concat_ws('', wanted, item_id))"
-    widths, size = index.selectExpr("collect_set(width)", f"coalesce(sum({row_bytes}), 0)").first()
+    spans, size = index.selectExpr("collect_set(span)", f"coalesce(sum({row_bytes}), 0)").first()
 
     corpus = _templates(docs.select(document_key().alias("doc"), "text"))
-    hits = _windows(corpus, widths or [window]).join(broadcast_if_small(index, size), "hash")
+    shapes = index.select("anchor", "lead", "width", "names").distinct()
+    marked = broadcast_if_small(shapes, size)
+    places = _anchors(corpus, spans or [1])
+    # Without a broadcast, only the few places that may be anchors are worth shuffling.
+    windows = _windows(probably_among(places, index, "anchor") if marked is shapes else places, marked, window)
+    hits = attach(windows, broadcast_if_small(index, size), ["hash"], "inner")
     return store(_consistent_matches(hits, min_tokens, min_words), "benchmark_matches")
 
 
@@ -93,34 +100,74 @@ def _folded(token: Column) -> Column:
     return F.replace(F.lower(token), F.lit("ß"), F.lit("ss"))
 
 
-def _templates(texts: DataFrame) -> DataFrame:
-    """Replace `text` by its `tokens`, their `hashes` without case, and its `template` of those and slots."""
+def _hashes_of(words: list[str]) -> list[int]:
+    return [int.from_bytes(xxhash.xxh64_digest(word.encode(), SPARK_HASH_SEED), signed=True) for word in words]
+
 
-    def hashes_of(words: list[str]) -> list[int]:
-        return [int.from_bytes(xxhash.xxh64_digest(word.encode(), SPARK_HASH_SEED), signed=True) for word in words]
+def _templates(texts: DataFrame) -> DataFrame:
+    """Replace `text` by its `tokens`, and by its `template` of slots and of words hashed without case."""
 
     def kind(token: Column, word: Column) -> Column:
-        starts_upper = F.left(token, F.lit(1)) != F.left(F.lower(token), F.lit(1))
-        return (
-            F.when((token < ":") & (token >= "0"), NUMBER)
-            .when(
-                word.isin(hashes_of(NUMBER_WORDS + UNITS)), F.when(word.isin(hashes_of(UNITS)), UNIT).otherwise(NUMBER)
-            )
-            .when((F.xxhash64(token) != word) & starts_upper & (token != F.upper(token)), NAME)
-            .otherwise(word)
-        )
+        listed = F.when(word.isin(_hashes_of(UNITS)), UNIT).otherwise(NUMBER)
+        is_listed = word.isin(_hashes_of(NUMBER_WORDS + UNITS))
+        return F.when((token < ":") & (token >= "0"), NUMBER).when(is_listed, listed).otherwise(word)
 
     tokens = texts.withColumn("tokens", F.regexp_extract_all(whole_text(), F.lit(TOKEN), 0)).drop("text")
-    hashed = tokens.withColumn("hashes", F.transform("tokens", lambda token: F.xxhash64(_folded(token))))
-    return hashed.withColumn("template", F.zip_with("tokens", "hashes", kind))
+    hashes = F.transform("tokens", lambda token: F.xxhash64(_folded(token)))
+    return tokens.withColumn("template", F.zip_with("tokens", hashes, kind))
+
 
+def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
+    """Give each window of each item its `hash`, the bits of its `names`, and the `anchor` by which it is found.
 
-def _windows(corpus: DataFrame, widths: list[int]) -> DataFrame:
-    """Give the `hash` of each window of each width, with the tokens `seen` from its `start` on."""
-    starts = corpus.withColumn("start", F.explode(window_starts(F.size("template"), min(widths))))
-    hashes = [F.xxhash64(F.slice("template", F.col("start") + 1, width)) for width in widths]
-    each = hashes[0] if len(widths) == 1 else F.explode(F.array(*hashes))
-    return starts.select("doc", "start", each.alias("hash"), F.expr(f"slice(tokens, start + 1, {max(widths)}) AS seen"))
+    The anchor is the hash of `span` tokens, `lead` places into the window. The longest words are taken,
+    as they are the rarest. An item without a lower-case word shows no names, and a window of nothing but
+    names is matched by value.
+    """
+    items = _templates(benchmark.select("item_id", "text", F.xxhash64("item_id", "text").alias("item")).distinct())
+    is_name = f"""shows_names AND kind NOT IN ({NUMBER}, {UNIT}, {", ".join(map(str, _hashes_of(OPENERS)))})
+        AND left(token, 1) != left(lower(token), 1) AND token != upper(token)"""
+    items = items.withColumn("shows_names", F.expr("exists(tokens, word -> word = lower(word) AND word != upper(word))"))
+    placed = items.selectExpr("*", "size(tokens) AS length", f"least(size(tokens), {window}) AS width").selectExpr(
+        "*", "explode(if(length > 0, sequence(0, length - width), NULL)) AS place"
+    )
+    cut = placed.withColumns({name: F.expr(f"slice({name}, place + 1, width)") for name in ("tokens", "template")})
+    kinds = cut.withColumn("kinds", F.expr(f"zip_with(tokens, template, (token, kind) -> if({is_name}, {NAME}, kind))"))
+    sought = kinds.withColumn("sought", F.expr(f"if(forall(kinds, kind -> kind = {NAME}), template, kinds)"))
+    stretches = f"""flatten(transform(array{ANCHOR_WIDTHS}, span -> transform(sought, (kind, lead) -> if(
+        lead + span <= width AND NOT array_contains(slice(sought, lead + 1, span), {NAME}),
+        struct(span, length(concat_ws('', slice(tokens, lead + 1, span))) AS letters, lead), NULL))))"""
+    return sought.selectExpr("*", f"inline(array(array_max({stretches})))").select(
+        *("item", "item_id", "length", "width", "place", "kinds", "span", "lead"),
+        F.transform("tokens", _folded).alias("wanted"),
+        *named(
+            anchor="xxhash64(slice(sought, lead + 1, span))",
+            names=f"aggregate(reverse(sought), 0L, (bits, kind) -> 2 * bits + int(kind = {NAME}))",
+            hash="xxhash64(sought)",
+        ),
+    )
+
+
+def _anchors(corpus: DataFrame, spans: list[int]) -> DataFrame:
+    """Give the hash of each stretch of some `spans` of tokens as `anchor`, with the place `at` which it starts."""
+    hashes = (F.xxhash64(*(F.get("template", F.col("at") + ahead) for ahead in range(span))) for span in spans)
+    starts = corpus.withColumn("at", F.explode(window_starts(F.size("template"), 1)))
+    return starts.withColumn("anchor", F.explode(F.array(*hashes)))
+
+
+def _windows(places: DataFrame, shapes: DataFrame, window: int) -> DataFrame:
+    """Hash the window around each anchor with name slots where an item has them, and give the tokens `seen`."""
+    near = [f"slice({name}, greatest(at - {window}, 0) + 1, {2 * window}) AS {name}" for name in ("template", "tokens")]
+    shaped = attach(places.selectExpr("doc", "at", "anchor", *near), shapes, ["anchor"], "inner").where("at >= lead")
+    first = f"least(at, {window}) - lead"
+    kinds = (
+        f"""CASE WHEN {place} >= width THEN NULL
+            WHEN getbit(names, {place}) = 1 AND get(template, {first} + {place}) != {NUMBER} THEN {NAME}L
+            ELSE get(template, {first} + {place}) END"""
+        for place in range(window)
+    )
+    hashed = named(start="at - lead", hash=f"xxhash64({', '.join(kinds)})", seen=f"slice(tokens, {first} + 1, width)")
+    return shaped.select("doc", *hashed)
 
 
 def _consistent_matches(hits: DataFrame, min_tokens: int, min_words: int) -> DataFrame:
