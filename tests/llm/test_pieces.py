@@ -39,6 +39,20 @@ def test_pieces_that_meet_at_random_and_runs_of_tied_scores(model, library):
     assert model.encode(pa.array(texts)).to_pylist() == library.encode(texts)
 
 
+def test_unbroken_stretches_of_a_megabyte_take_few_passes_and_give_the_ids_of_the_library(model, library, monkeypatch):
+    chance, steps, forward = random.Random(0), [], type(model.lattice)._forward
+
+    def counted(lattice, letters, *state):
+        steps.append(len(letters))
+        return forward(lattice, letters, *state)
+
+    monkeypatch.setattr(type(model.lattice), "_forward", counted)
+    texts = ["=" * 10**6, "".join(chance.choices("ACGT", k=10**6)), "abc" * 30_000, " " * 5001 + "x"]
+    texts += ["".join(mark * chance.randrange(2000) for mark in "=-*/_a=-"), *("e" * n for n in range(90, 400))]
+    assert model.encode(pa.array(texts)).to_pylist() == library.encode(texts)
+    assert sum(steps) < 20_000
+
+
 def test_a_unigram_model_takes_the_path_of_the_highest_score(tmp_path):
     # A made-up vocabulary with arbitrary scores.
     chance, proto = random.Random(0), ModelProto()
@@ -49,7 +63,7 @@ def test_a_unigram_model_takes_the_path_of_the_highest_score(tmp_path):
             if length == 1 or chance.random() < 0.5:
                 proto.pieces.add(piece="".join(letters), score=-chance.uniform(1, 9))
     (tmp_path / "unigram.model").write_bytes(proto.SerializeToString())
-    texts = ["".join(chance.choices("aabb ", k=chance.randrange(25))) for _ in range(300)]
+    texts = ["".join(chance.choices("aabb ", k=chance.randrange(most))) for most in [25] * 300 + [900] * 20]
 
     found = load_piece_model(tmp_path / "unigram.model").encode(pa.array(texts)).to_pylist()
     best = SentencePieceProcessor(model_proto=proto.SerializeToString())

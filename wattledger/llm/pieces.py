@@ -26,6 +26,8 @@ _UNKNOWN_PENALTY = 10
 _PAIR_BITS = 20
 # Words of one length advance together in groups of about this many characters, which fit the processor's cache.
 _LETTERS_AT_ONCE = 2**17
+# A longer word is cut into chunks of this length, which advance together too.
+_LETTERS_PER_CHUNK = 96
 
 
 @dataclass(frozen=True)
@@ -70,7 +72,11 @@ class PieceModel:
 
     def _encode_words(self, letters: np.ndarray, starts: np.ndarray) -> pa.Array:
         ending_here, lengths = np.empty(len(letters), np.int32), np.diff(starts)
-        for length in np.unique(lengths):
+        long = [slice(starts[word], starts[word + 1]) for word in np.flatnonzero(lengths > _LETTERS_PER_CHUNK)]
+        sizes = _LETTERS_PER_CHUNK, _LETTERS_AT_ONCE // _LETTERS_PER_CHUNK
+        for word, path in zip(long, self.lattice.segment_long([letters[word] for word in long], *sizes)):
+            ending_here[word] = path
+        for length in np.unique(lengths[lengths <= _LETTERS_PER_CHUNK]):
             alike, step = starts[:-1][lengths == length], 1 + _LETTERS_AT_ONCE // length
             for first in range(0, len(alike), step):
                 places = np.arange(length)[:, None] + alike[first : first + step]
@@ -129,7 +135,8 @@ def load_piece_model(path: str | Path | None = None) -> PieceModel:
 def encode_texts(docs: DataFrame, model: PieceModel) -> DataFrame:
     """Add the `token_ids` of each `text`, the same that the SentencePiece library gives, without start or end marks.
 
-    A null or empty text has no ids, and the spelling of a control piece is ordinary text.
+    A null or empty text has no ids, and the spelling of a control piece is ordinary text. An unbroken
+    stretch of any length is encoded whole.
     """
     bound_arrow_batches(docs.sparkSession)
 

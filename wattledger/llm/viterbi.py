@@ -6,10 +6,12 @@ one path then remains, the one that merging gives (Berglund and van der Merwe, 2
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import batched
 
 import numpy as np
 import pandas as pd
+from numpy.lib.stride_tricks import sliding_window_view
 
 from wattledger.llm.arrays import mixed
 
@@ -66,13 +68,70 @@ class PieceLattice:
         The result has the same shape, with each piece's id at its last character and `NONE` elsewhere.
         """
         length, count = letters.shape
-        words = np.arange(count)
-        best, last_piece = np.zeros((length + 1, count)), np.full((length + 1, count), NONE)
+        _, last_piece = self._forward(letters, np.zeros((1, count)), np.full((1, count), NONE))
+        on_path, words, ends = np.zeros_like(last_piece, bool), np.arange(count), np.full(count, length)
+        while words.size:
+            on_path[ends, words] = True
+            ends = ends - self.lengths[last_piece[ends, words]]
+            ends, words = ends[ends > 0], words[ends > 0]
+        return np.where(on_path, last_piece, NONE)[1:]
+
+    def segment_long(self, words: Sequence[np.ndarray], size: int, at_once: int) -> list[np.ndarray]:
+        """Segment words of any length, by advancing their chunks of `size` letters together.
+
+        All that a chunk needs of its past is the state of the last few places. Each chunk is first run
+        as if it began a word, and then again from the state in which the one before it ended. When every
+        chunk has been run from just that state, the result is that of one pass over the word. Paths
+        forget their start so soon that two runs usually suffice. Where they do not, as in a run of one
+        character, the chunks repeat, and equal chunks in equal states are run only once.
+        """
+        past = self.longest
+        opening = np.array([[-np.inf] * past + [0], [NONE] * (past + 1)]).tobytes()
+        padded = (np.pad(word, (past, -len(word) % size)) for word in words)
+        chunks = [[chunk.tobytes() for chunk in sliding_window_view(word, past + size)[::size]] for word in padded]
+        states, runs = [[opening] * (len(own) + 1) for own in chunks], {}
+        while True:
+            wanted = set()
+            for own, state in zip(chunks, states):
+                for place, chunk in enumerate(own):
+                    if run := runs.get((chunk, state[place])):
+                        state[place + 1] = run[0]
+                    else:
+                        wanted.add((chunk, state[place]))
+            if not wanted:
+                break
+            for some in batched(wanted, at_once):
+                runs.update(zip(some, self._run_chunks(some)))
+        pointers = (np.concatenate([runs[key][1] for key in zip(own, state)]) for own, state in zip(chunks, states))
+        return [self._traced_back(last_piece[: len(word)]) for word, last_piece in zip(words, pointers)]
+
+    def _run_chunks(self, starts: Sequence[tuple[bytes, bytes]]) -> Iterator[tuple[bytes, np.ndarray]]:
+        """Turn the letters and the state before each chunk into the state after it and its backpointers."""
+        letters, states = (b"".join(column) for column in zip(*starts))
+        best, last_piece = np.frombuffer(states).reshape(len(starts), 2, -1).transpose(1, 2, 0)
+        best, last_piece = self._forward(np.frombuffer(letters, np.uint32).reshape(len(starts), -1).T, best, last_piece)
+        ends = np.stack([best - best[-1], last_piece])[:, -self.longest - 1 :].transpose(2, 0, 1)
+        return zip((state.tobytes() for state in ends), last_piece[self.longest + 1 :].T.astype(np.int32))
+
+    def _traced_back(self, last_piece: np.ndarray) -> np.ndarray:
+        lengths, path, end = self.lengths[last_piece].tolist(), np.full_like(last_piece, NONE), len(last_piece) - 1
+        while end >= 0:
+            path[end] = last_piece[end]
+            end -= lengths[end]
+        return path
+
+    def _forward(self, letters: np.ndarray, best: np.ndarray, last_piece: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Extend the best score and last piece of each word's first few prefixes to all of its prefixes."""
+        (length, count), known = letters.shape, len(best)
+        words, room = np.arange(count), ((0, length + 1 - known), (0, 0))
+        best, last_piece = np.pad(best, room).copy("C"), np.pad(last_piece, room).astype(np.int64, "C")
         # Row n holds the hash of the n characters before the current end.
         hashes = np.zeros((min(length, self.longest) + 1, count), np.uint64)
         for end in range(1, length + 1):
             reach = min(end, self.longest)
             hashes[1 : reach + 1] = _extended(hashes[:reach], letters[end - 1])
+            if end < known:
+                continue
             pieces, starts = self.probe(hashes[reach:0:-1]), slice(end - reach, end)
             pieces[-1, pieces[-1] == NONE] = self.unknown
             if self.by_merging:
@@ -82,13 +141,7 @@ class PieceLattice:
             totals = best[starts] + self.scores[pieces]
             choice = totals.argmax(axis=0)
             best[end], last_piece[end] = totals[choice, words], pieces[choice, words]
-
-        on_path, ends = np.zeros_like(last_piece, bool), np.full(count, length)
-        while words.size:
-            on_path[ends, words] = True
-            ends = ends - self.lengths[last_piece[ends, words]]
-            ends, words = ends[ends > 0], words[ends > 0]
-        return np.where(on_path, last_piece, NONE)[1:]
+        return best, last_piece
 
     def _would_merge(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Undo the merges of each pair's two pieces, latest first, looking for a better one across the border."""
