@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpora import collected, odd_rows, prose, split_words
-from wattledger.llm.mcd import chi_square_quantile, fit_mcd
+from wattledger.llm.mcd import chi_square_quantile, chi_square_share, fit_mcd
 from wattledger.llm.quality import COUNTS, drop_low_quality, judge_quality
 
 
@@ -19,7 +19,7 @@ def plain_counts(text):
     return [len(words), sum(map(len, words)), len(symbols), len(lines) - len(set(lines)), len(repeated)]
 
 
-def test_counts_follow_their_definition_and_a_tiny_corpus_has_no_outliers(documents):
+def test_counts_follow_their_definition_and_even_a_tiny_corpus_is_fitted(documents):
     chance = random.Random(0)
     pieces = ["a ", "a ", "a ", "b\n", "b\r\n", "\n", " \n", "<é|😀> "]
     scraps = [(n, "".join(chance.choices(pieces, k=chance.randrange(60)))) for n in range(25)]
@@ -29,7 +29,8 @@ def test_counts_follow_their_definition_and_a_tiny_corpus_has_no_outliers(docume
     assert len(rows) == len(given)
     for row in rows:
         assert [row[name] for name in COUNTS] == plain_counts(row["text"])
-        assert (row["kept"], row["distance"]) == (not row["base_failed"], None)
+        assert (row["distance"] is None) == row["base_failed"]
+        assert row["kept"] == (not row["base_failed"] and row["distance"] ** 2 <= chi_square_quantile(1 - 1e-6, 6))
     assert [row["kept"] for n in range(100, 104) for row in rows if row["doc_id"] == n] == [False, True, True, False]
 
 
@@ -61,6 +62,59 @@ def test_a_text_of_mostly_duplicate_short_lines_is_rejected(documents, refrains)
     assert [(row["doc_id"], row["base_failed"]) for row in rows if not row["kept"]] == [(500, False)]
 
 
+def plain_vector(text: str) -> tuple:
+    words, letters, symbols, duplicates, repeats = plain_counts(text)
+    capitals, others = sum(map(str.isupper, text)), sum(not (char.isalpha() or char.isspace()) for char in text)
+    shares = np.divide([symbols, capitals, others, duplicates, repeats], [*[letters] * 3, text.count("\n") + 1, words])
+    return np.log(letters / words), *np.sqrt(shares)
+
+
+def plain_fit(points: np.ndarray, ridge: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Concentrate on the nearest three quarters of the points, exactly ranked, and then refit on all inliers."""
+
+    def moments(subset: np.ndarray, share: float) -> tuple:
+        factor = share / chi_square_share(chi_square_quantile(share, 6), 8) if share < 1 else 1
+        return subset.mean(axis=0), factor * np.cov(subset.T, bias=True) + np.diag(ridge**2)
+
+    def concentrated(fit: tuple) -> tuple:
+        for _ in range(30):
+            fit = moments(points[np.argsort(plain_squares(points, *fit))[: -(-3 * len(points) // 4)]], 0.75)
+        return fit
+
+    lower, middle, upper = np.quantile(points, [0.25, 0.5, 0.75], axis=0)
+    starts = [(middle, np.diag(((upper - lower) / 1.349) ** 2 + ridge**2)), moments(points, 1)]
+    best = min(map(concentrated, starts), key=lambda fit: np.linalg.det(fit[1]))
+    return moments(points[plain_squares(points, *best) <= chi_square_quantile(0.975, 6)], 0.975)
+
+
+def plain_squares(points: np.ndarray, centre: np.ndarray, covariance: np.ndarray) -> np.ndarray:
+    return ((points - centre) @ np.linalg.inv(covariance) * (points - centre)).sum(axis=-1)
+
+
+def test_groups_of_every_size_are_judged_by_their_own_shrunk_fit(documents):
+    chance = random.Random(1)
+    groups = {("en", "a"): 49, ("en", "b"): 50, ("en", "c"): 1, ("en", None): 7, ("de", "a"): 2, ("de", "d"): 30}
+
+    def text(marks: float) -> str:
+        words = prose(chance.random(), chance.randrange(40, 200)).split()
+        plain = " ".join(word + chance.choices(["", "#", ","], [1, marks, 0.2])[0] for word in words)
+        return plain.upper() if chance.random() < 0.1 else plain
+
+    texts = {group: [text(0.05 + place / 30) for _ in range(groups[group])] for place, group in enumerate(groups)}
+
+    def shrunk(peers: tuple) -> list[np.ndarray]:
+        points = np.array([plain_vector(own) for key in groups if key[: len(peers)] == peers for own in texts[key]])
+        fit, say = plain_fit(points, np.array([0.05] * 4 + [0.1] * 2)), 1 / (1 + (20 / len(points)) ** 2)
+        return [say * own + (1 - say) * wider for own, wider in zip(fit, shrunk(peers[:-1]) if peers else fit)]
+
+    fits = {group: shrunk(group) for group in groups}
+    rows = collected(judge_quality(documents([(1, own, *group) for group in groups for own in texts[group]])))
+    squares = np.array([plain_squares(plain_vector(row["text"]), *fits[row["lang"], row["source"]]) for row in rows])
+    assert [row["distance"] for row in rows] == pytest.approx(np.sqrt(squares), rel=1e-3)
+    assert [row["kept"] for row in rows] == list(squares <= chi_square_quantile(1 - 1e-6, 6))
+    assert {row["kept"] for row in rows} == {True, False}
+
+
 def test_the_fit_ignores_a_fifth_of_outliers_in_each_scope(frame):
     chance, shape = np.random.default_rng(0), np.array([[4.0, 1.5, 0], [1.5, 1, 0.2], [0, 0.2, 0.5]])
     rows = []

@@ -22,7 +22,7 @@ _BINS_PER_LOG = 100
 
 
 def fit_mcd(points: DataFrame, ridge: Sequence[float], *, support: float = 0.75, tolerance: float = 1e-3) -> DataFrame:
-    """Estimate the `centre` and the row-major inverse covariance `precision` of each `scope` of `points`.
+    """Estimate the `centre`, the row-major `covariance` and its inverse, `precision`, of each `scope` of `points`.
 
     `points` has a long `scope` and a vector `x`, and should be stored. A fit is concentrated on the
     `support` share of its points that lie nearest, until the logarithm of its determinant falls by
@@ -34,7 +34,8 @@ def fit_mcd(points: DataFrame, ridge: Sequence[float], *, support: float = 0.75,
 
     def stored(fits: DataFrame) -> tuple[DataFrame, int]:
         seen = Observation()
-        return store(fits.observe(seen, F.expr("count_if(NOT settled) AS moving")), "mcd_fits"), seen.get["moving"]
+        observed = fits.drop("covariance").observe(seen, F.expr("count_if(NOT settled) AS moving"))
+        return store(observed, "mcd_fits"), seen.get["moving"]
 
     def measured(fits: DataFrame, count: int) -> DataFrame:
         fits = broadcast_if_small(fits, count * 8 * (width + 2) ** 2)
@@ -63,7 +64,23 @@ def fit_mcd(points: DataFrame, ridge: Sequence[float], *, support: float = 0.75,
     )
     refitted = inliers.groupBy("scope", "size").agg(*named(**_sums(width))).select("scope", "size", *_moments(width))
     final = _inverted(refitted, ridge, _consistency(REWEIGHTING_SHARE, width)).drop("log_determinant")
-    return broadcast_if_small(store(final, "mcd_estimates"), started * 4 * (width + 2) ** 2)
+    return broadcast_if_small(store(final, "mcd_estimates"), started * 8 * (width + 2) ** 2)
+
+
+def shrink_fits(fits: DataFrame, lineages: DataFrame, levels: int, width: int, prior_size: float) -> DataFrame:
+    """Give each array of `scopes`, from a narrow one to the widest, a `centre` and `precision` drawn from all.
+
+    A fit is averaged with the shrunk fit of the next wider scope, weighted as the squares of its size and
+    of `prior_size`. So one point says little about its scope, many say all, and nothing jumps between.
+    """
+    say = f"1 / (1 + pow({prior_size}D / size, 2))"
+    for level in reversed(range(levels)):
+        own = fits.selectExpr("scope", f"{say} AS say", "struct(centre, covariance) AS own")
+        joined = attach(lineages.withColumn("scope", F.col("scopes")[level]), own, ["scope"], "inner")
+        blend = "own.{0}" if level == levels - 1 else "zip_with(own.{0}, {0}, (its, wide) -> wide + say * (its - wide))"
+        lineages = joined.select("scopes", *named(**{name: blend.format(name) for name in ("centre", "covariance")}))
+    shrunk = store(_inverted(lineages, [0.0] * width, 1.0).select("scopes", "centre", "precision"), "shrunk_fits")
+    return broadcast_if_small(shrunk, shrunk.count() * 8 * (width + 2) ** 2)
 
 
 def squared_distance(width: int) -> Column:
@@ -128,7 +145,7 @@ def _starts(points: DataFrame, ridge: Sequence[float]) -> DataFrame:
 
 
 def _inverted(fits: DataFrame, ridge: Sequence[float], factor: float) -> DataFrame:
-    """Replace `covariance`, scaled and with its ridge, by its `precision` and `log_determinant`.
+    """Scale `covariance`, give it its ridge, and add its `precision` and `log_determinant`.
 
     Gauss-Jordan elimination in place needs no search for pivots, as the matrix is positive definite.
     """
@@ -137,7 +154,7 @@ def _inverted(fits: DataFrame, ridge: Sequence[float], factor: float) -> DataFra
     row, column, pivot = f"cell div {width}", f"cell % {width}", f"state.matrix[k * {width + 1}]"
     eliminated = f"""aggregate(
         sequence(0, {width - 1}),
-        struct(zip_with(covariance, array({diagonal}), (own, least) -> own * {factor}D + least) AS matrix, 0D AS logs),
+        struct(covariance AS matrix, 0D AS logs),
         (state, k) -> struct(
             transform(state.matrix, (value, cell) -> CASE
                 WHEN {row} = k THEN if({column} = k, 1, value) / {pivot}
@@ -145,7 +162,6 @@ def _inverted(fits: DataFrame, ridge: Sequence[float], factor: float) -> DataFra
                     * if({column} = k, 1, state.matrix[k * {width} + {column}]) / {pivot}
             END) AS matrix,
             state.logs + ln({pivot}) AS logs))"""
-    done = fits.withColumn("eliminated", F.expr(eliminated))
-    return done.select("*", *named(precision="eliminated.matrix", log_determinant="eliminated.logs")).drop(
-        "eliminated", "covariance"
-    )
+    ridged = F.expr(f"zip_with(covariance, array({diagonal}), (own, least) -> own * {factor}D + least)")
+    done = fits.withColumn("covariance", ridged).withColumn("eliminated", F.expr(eliminated))
+    return done.select("*", *named(precision="eliminated.matrix", log_determinant="eliminated.logs")).drop("eliminated")

@@ -17,7 +17,7 @@ from wattledger.llm.documents import (
     words_of,
 )
 from wattledger.llm.execution import store
-from wattledger.llm.mcd import chi_square_quantile, fit_mcd, squared_distance
+from wattledger.llm.mcd import chi_square_quantile, fit_mcd, shrink_fits, squared_distance
 from wattledger.operators.joins import attach
 
 SYMBOL = r"[#*$%&|<>]"
@@ -40,9 +40,10 @@ STATISTICS = {
 SPREAD_LIMITS = (0.05, 0.15)
 # The peers of a document, from the closest to the widest.
 PEERS = (("lang", "source"), ("lang",), ())
+PRIOR_PEERS = 20
 
 
-def judge_quality(docs: DataFrame, *, false_alarms: float = 1e-6, min_peers: int = 50) -> DataFrame:
+def judge_quality(docs: DataFrame, *, false_alarms: float = 1e-6, prior_peers: float = PRIOR_PEERS) -> DataFrame:
     """Give each document its `COUNTS`, `base_failed`, its Mahalanobis `distance` and whether it is `kept`.
 
     A document of under ten words, a null or empty one included, or with over a fifth of its words in
@@ -50,21 +51,22 @@ def judge_quality(docs: DataFrame, *, false_alarms: float = 1e-6, min_peers: int
     minimum-covariance-determinant fit of their `lang` and `source`, where null is a value like any
     other, and are rejected beyond the distance that `false_alarms` of a normal population exceed.
 
-    Equal vectors count once in a fit, so no number of copies can make itself the norm. A group with
-    under `min_peers` distinct vectors is judged by its whole language, and failing that by the whole
-    corpus. If even that is too small, the distance is null and the document is kept.
+    Equal vectors count once in a fit, so no number of copies can make itself the norm. Every group has
+    its own fit, however small it is. That is shrunk towards the fit of its language, and that towards
+    the fit of the corpus: halfway at `prior_peers` vectors, and the less the more it has.
     """
     results = (*COUNTS, "base_failed", "distance", "kept")
-    verdicts = _verdicts(docs, false_alarms, min_peers)
+    verdicts = _verdicts(docs, false_alarms, prior_peers)
     return with_findings(docs, verdicts, lambda found: {name: found[name] for name in results}, document_key(*PEERS[0]))
 
 
-def drop_low_quality(docs: DataFrame, *, false_alarms: float = 1e-6, min_peers: int = 50) -> DataFrame:
+def drop_low_quality(docs: DataFrame, *, false_alarms: float = 1e-6, prior_peers: float = PRIOR_PEERS) -> DataFrame:
     """Return, unchanged, the rows that `judge_quality` keeps."""
-    return without_documents(docs, _verdicts(docs, false_alarms, min_peers).where("NOT kept"), document_key(*PEERS[0]))
+    rejected = _verdicts(docs, false_alarms, prior_peers).where("NOT kept")
+    return without_documents(docs, rejected, document_key(*PEERS[0]))
 
 
-def _verdicts(docs: DataFrame, false_alarms: float, min_peers: int) -> DataFrame:
+def _verdicts(docs: DataFrame, false_alarms: float, prior_peers: float) -> DataFrame:
     scopes = [F.xxhash64(F.to_json(F.struct(F.lit(len(peers)), *peers))) for peers in PEERS]
     counted = docs.select(*named(doc=document_key(*PEERS[0]), scopes=F.array(*scopes), counts=_counts()))
     described = store(counted, "text_statistics").select("doc", "scopes", "counts.*")
@@ -73,27 +75,24 @@ def _verdicts(docs: DataFrame, false_alarms: float, min_peers: int) -> DataFrame
 
     points = described.where("NOT base_failed").select(F.explode("scopes").alias("scope"), "x").distinct()
     points = store(points, "statistic_vectors")
-    ridge = _least_spreads(points.where(F.col("scope") == scopes[-1]), min_peers)
-    fits = fit_mcd(points, ridge).where(F.col("size") >= min_peers)
-    judged = described.distinct().withColumn("squared", F.lit(None).cast("double"))
-    for level in range(len(PEERS)):
-        fitted = attach(judged.withColumn("scope", F.col("scopes")[level]), fits, ["scope"])
-        closest = F.coalesce("squared", squared_distance(len(STATISTICS)))
-        judged = fitted.withColumn("squared", closest).drop(*fits.columns)
-    is_outlier = F.coalesce(F.col("squared") > chi_square_quantile(1 - false_alarms, len(STATISTICS)), F.lit(False))
+    fits = fit_mcd(points, _least_spreads(points.where(F.col("scope") == scopes[-1]), prior_peers))
+    shrunk = shrink_fits(fits, described.select("scopes").distinct(), len(PEERS), len(STATISTICS), prior_peers)
+    judged = attach(described.distinct(), shrunk, ["scopes"]).withColumn("squared", squared_distance(len(STATISTICS)))
+    is_outlier = F.col("squared") > chi_square_quantile(1 - false_alarms, len(STATISTICS))
     verdict = named(distance=F.sqrt(F.abs("squared")), kept=~F.col("base_failed") & ~is_outlier)
     return judged.select("doc", *COUNTS, "base_failed", *verdict)
 
 
-def _least_spreads(points: DataFrame, min_values: int) -> list[float]:
-    """Fill in the open spreads of `STATISTICS` from quartiles. Under `min_values` give the middle of the limits."""
+def _least_spreads(points: DataFrame, prior_values: float) -> list[float]:
+    """Fill in the open spreads of `STATISTICS` from quartiles, shrunk towards the middle of their limits."""
     low, high = SPREAD_LIMITS
+    middle = (low + high) / 2
 
     def measured(i: int) -> str:
         # Rounded, a statistic has few enough values for exact quartiles of a corpus of any size.
         lower, upper = (f"percentile(round(nullif(x[{i}], 0), 3), {share})" for share in (0.25, 0.75))
-        spread = f"least(greatest(({upper} - {lower}) / 1.349, {low}D), {high}D)"
-        return f"if(count_if(x[{i}] > 0) >= {min_values}, {spread}, {(low + high) / 2}D)"
+        spread, values = f"least(greatest(({upper} - {lower}) / 1.349, {low}D), {high}D)", f"count_if(x[{i}] > 0)"
+        return f"{middle}D + ({spread} - {middle}D) * zeroifnull(try_divide({values}, {values} + {prior_values}D))"
 
     spreads = (measured(i) if given is None else f"{given}D" for i, given in enumerate(STATISTICS.values()))
     return list(points.selectExpr(*spreads).first())
