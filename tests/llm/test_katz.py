@@ -11,7 +11,8 @@ from hypothesis import given, strategies
 from tests.llm.corpora import collected, odd_rows, split_words
 from wattledger.llm.katz import KatzModel, good_turing, train_katz
 from wattledger.llm.katz_scoring import score_documents
-from wattledger.llm.ngrams import find, ngrams_of, summed, token_ids
+from wattledger.llm.katz_tables import write_katz_tables
+from wattledger.llm.ngrams import find, ngrams_of, plan_layout, summed, token_ids
 from wattledger.llm.packing import dealing_order, packed, unpacked
 
 BEGIN, FINISH = object(), object()
@@ -86,6 +87,7 @@ def assert_scores(rows, plain):
         assert (row["n_tokens"], row["n_known"]) == (len(counts), sum(count > 0 for count in counts))
         assert row["base_score"] == pytest.approx(sum(math.log10((n + 0.5) / all_counts) for n in counts), abs=1e-6)
         assert row["score"] == pytest.approx(plain.score(row["text"]), abs=1e-6)
+        assert row["score_per_token"] == pytest.approx(row["score"] / len(counts))
 
 
 def test_the_definition_sums_to_one_in_every_kind_of_context():
@@ -103,6 +105,42 @@ def test_a_reloaded_model_scores_as_the_definition_does_in_sweeps_and_tiles(spar
     assert_scores(rows, PlainKatz([text for _, text in TRAINING], 3))
 
 
+def test_plain_joins_on_the_written_tables_give_the_scores(spark, documents, frame, model):
+    plain, tables = PlainKatz([text for _, text in TRAINING], 3), write_katz_tables(documents(TRAINING), model)
+    ids = {word.encode(): token for word, token in tables.words.collect()} | {BEGIN: 0, FINISH: 1}
+    texts = [text for _, text in TRAINING[:5] + UNSEEN[:20]]
+    events = [
+        (key, *(ids.get(word, -1) for word in (*context, token)))
+        for key, text in enumerate(texts)
+        for context, token in plain.events(text)
+    ]
+    scores = spark.sql(
+        """SELECT sum(coalesce(n3.log_probability, zeroifnull(c3.log_backoff) + coalesce(n2.log_probability,
+            zeroifnull(c2.log_backoff) + coalesce(n1.log_probability, c1.log_backoff))))
+        FROM {events}
+        LEFT JOIN {ngrams} n3 ON n3.context = array(a, b) AND n3.token = c
+        LEFT JOIN {ngrams} n2 ON n2.context = array(b) AND n2.token = c
+        LEFT JOIN {ngrams} n1 ON n1.order = 1 AND n1.token = c
+        LEFT JOIN {contexts} c3 ON c3.context = array(a, b)
+        LEFT JOIN {contexts} c2 ON c2.context = array(b)
+        LEFT JOIN {contexts} c1 ON c1.order = 1
+        GROUP BY key ORDER BY key""",
+        events=frame("key int, a long, b long, c long", events),
+        ngrams=tables.ngrams,
+        contexts=tables.contexts,
+    )
+    assert [score for (score,) in scores.collect()] == pytest.approx(list(map(plain.score, texts)), abs=1e-6)
+    assert tables.ngrams.count() == sum(map(len, plain.followers.values()))
+
+
+def test_the_lexicon_keeps_to_its_bytes_and_to_the_most_frequent_words(frame, monkeypatch):
+    texts = frame("text string", [(text or "",) for _, text in TRAINING])
+    whole, _ = plan_layout(texts, 3, 1500)
+    monkeypatch.setattr("wattledger.llm.ngrams.LIST_BYTES", 80)
+    bounded, _ = plan_layout(texts, 3, 1500)
+    assert 2 <= len(bounded) <= 10 < len(whole) and bounded.equals(whole[: len(bounded)])
+
+
 def test_the_followers_of_a_very_frequent_pair_are_spread_over_the_shards(model):
     grams = ngrams_of(*token_ids(pa.array([f"of the w{n}" for n in range(500)]), model.lexicon), 3)[:, 2::4]
     layout = model.estimates.layout

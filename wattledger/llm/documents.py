@@ -1,5 +1,6 @@
 """Words, spans and the identity of documents, as column expressions."""
 
+import string
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,10 @@ def whole_text(text: ColumnOrName = "text") -> Column:
     return F.coalesce(as_column(text), F.lit(""))
 
 
+def lower_ascii(text: Column) -> Column:
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def words_of(text: ColumnOrName = "text") -> Column:
     """Return the runs of characters between ASCII white space."""
     return F.regexp_extract_all(whole_text(text), F.lit(WORD), 0)

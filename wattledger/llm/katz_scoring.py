@@ -43,8 +43,8 @@ def score_documents(docs: DataFrame, model: KatzModel, *, tokens_per_shard: int
     """Give each document its `score`, the base-10 logarithm of its probability under the model.
 
     Also adds `n_tokens`, `n_known` of them that training saw, and as a yardstick `base_score`, the score
-    under unigram counts plus one half. A null or empty text is the single token that ends every text.
-    Every score is finite, and equal texts get equal ones.
+    under unigram counts plus one half. Texts of unlike length compare by `score_per_token`. A null or
+    empty text is the single token that ends every text. Every score is finite, and equal texts get equal ones.
     """
     spark = docs.sparkSession
     bound_arrow_batches(spark)
@@ -85,6 +85,7 @@ def score_documents(docs: DataFrame, model: KatzModel, *, tokens_per_shard: int
             "n_known": found["listed_known"] + found["known"].cast("long"),
             "base_score": log_counts - found["length"] * float(all_counts),
             "score": found["log_probability"] * LOG_UNIT,
+            "score_per_token": found["log_probability"] * LOG_UNIT / found["length"],
         }
 
     totals = _totals(stack(visits).where(F.col("part") == _SUMS))

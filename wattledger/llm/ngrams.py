@@ -22,8 +22,8 @@ from wattledger.llm.execution import store
 START, END, FIRST_LISTED, FIRST_UNLISTED = 0, 1, 2, 2**62
 SHARDS_PER_TASK = 6
 SAMPLED_SHARE = 1 / 16
-# A listed word or context makes up more than this share of the sample, which bounds both lists at 2**23.
-LEAST_SHARE = 2**-23
+# The lists of frequent words and of crowded contexts travel with every task, so each has at most this size.
+LIST_BYTES = 8 * 2**20
 
 _CONTEXT_STRIDE = 13
 _MULTIPLIER = np.int64(0x5851F42D4C957F2D)
@@ -117,7 +117,7 @@ class Layout:
 def plan_layout(texts: DataFrame, order: int, tokens_per_shard: int) -> tuple[pd.Index, Layout]:
     """Return a lexicon of the frequent words of a column `text`, most frequent first, and a layout for its n-grams."""
     sample = store(texts.sample(SAMPLED_SHARE, seed=0), "sampled_texts")
-    words, tokens = _frequent(sample, lambda batch: token_ids(batch, pd.Index([], np.int64))[0], LEAST_SHARE)
+    words, tokens = _frequent(sample, lambda batch: token_ids(batch, pd.Index([], np.int64))[0], 0.0)
     lexicon = pd.Index(words)
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shards = max(partitions, math.ceil(tokens / SAMPLED_SHARE / tokens_per_shard))
@@ -126,12 +126,12 @@ def plan_layout(texts: DataFrame, order: int, tokens_per_shard: int) -> tuple[pd
         grams = ngrams_of(*token_ids(batch, lexicon), order)[:, ::_CONTEXT_STRIDE]
         return np.concatenate([_hashed(grams[first:-1]) for first in range(order)])
 
-    crowded, _ = _frequent(sample, contexts, max(LEAST_SHARE, 1 / (8 * shards * order)))
+    crowded, _ = _frequent(sample, contexts, 1 / (8 * shards * order))
     return lexicon, Layout(shards, np.union1d(crowded, [0]))
 
 
 def _frequent(texts: DataFrame, keys_of: Callable[[pa.Array], np.ndarray], share: float) -> tuple[np.ndarray, int]:
-    """Return the keys that make up more than `share` of all, most frequent first, and the number of all."""
+    """Return the most frequent keys that make up over `share` of all and fit `LIST_BYTES`, and the number of all."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -140,7 +140,10 @@ def _frequent(texts: DataFrame, keys_of: Callable[[pa.Array], np.ndarray], share
     counts, seen = texts.mapInArrow(count, "key long, count long"), Observation()
     counts = counts.groupBy("key").agg(F.sum("count").alias("count"))
     counts = store(counts.observe(seen, F.expr("coalesce(sum(count), 0) AS total")), "sampled_counts")
-    frequent = counts.where(F.col("count") > share * seen.get["total"]).toArrow()
+    # Few counts are distinct, so these tell cheaply how frequent a key must be for the list to fit.
+    fitting = counts.groupBy("count").agg(F.count("*").alias("keys")).toArrow().sort_by([("count", "descending")])
+    too_rare = fitting["count"].to_numpy()[np.cumsum(fitting["keys"].to_numpy()) * 8 > LIST_BYTES].max(initial=0)
+    frequent = counts.where(F.col("count") > max(share * seen.get["total"], int(too_rare))).toArrow()
     return frequent.sort_by([("count", "descending"), ("key", "ascending")])["key"].to_numpy(), seen.get["total"]
 
 

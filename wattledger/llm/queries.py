@@ -53,6 +53,7 @@ def score_language_model(spark: SparkSession, folder: str) -> DataFrame:
         f"{model.tokens}L AS train_tokens",
         "base_score",
         "score",
+        "score_per_token",
     )
 
 

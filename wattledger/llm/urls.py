@@ -1,12 +1,10 @@
 """URL filtering: explicit rules first, and the standing of the host in the link graph for the rest."""
 
-import string
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions import named
-from wattledger.llm.documents import whole_text, with_findings
+from wattledger.llm.documents import lower_ascii, whole_text, with_findings
 from wattledger.llm.execution import store
 from wattledger.llm.link_graph import propagate_trust
 from wattledger.operators.joins import attach, stack
@@ -19,7 +17,7 @@ _MAIL_DOMAIN = r"@([A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++)"
 
 def host_of(url: Column) -> Column:
     """Return what follows the first `://` up to `/`, `?` or `#`, with A to Z lower-cased, or else empty text."""
-    return _lower_ascii(F.regexp_extract(whole_text(url), _ADDRESS, 1))
+    return lower_ascii(F.regexp_extract(whole_text(url), _ADDRESS, 1))
 
 
 def path_of(url: Column) -> Column:
@@ -90,7 +88,7 @@ def _mentioned_urls() -> Column:
 
 def _with_longest_rule(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     """Join by host suffix, so a block list of any length costs a few lookups for each address."""
-    rules = rules.select(*named(domain=_lower_ascii(F.col("host")), prefix=whole_text("path")), "verdict").dropna()
+    rules = rules.select(*named(domain=lower_ascii(F.col("host")), prefix=whole_text("path")), "verdict").dropna()
     rules = store(rules, "url_rules")
     deepest, unknown = rules.selectExpr(
         "max(size(split(domain, '[.]')))", "max(verdict) FILTER (WHERE verdict NOT IN ('allow', 'block'))"
@@ -111,7 +109,3 @@ def _suffixes(host: Column, deepest: int) -> Column:
     return F.transform(
         F.sequence(F.lit(1), depth), lambda labels: F.call_function("substring_index", host, F.lit("."), -labels)
     )
-
-
-def _lower_ascii(text: Column) -> Column:
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
