@@ -1,18 +1,21 @@
 """The queries and the pipeline on the sample tables, and on a small corpus with known faults."""
 
+import os
 import re
 import zlib
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
-from tests.comparing import assert_same_rows, expected_rows
+from tests.comparing import assert_same_rows, expected_rows, smallest_reachable
 from tests.llm.corpora import odd_rows, prose
 from wattledger.llm import execution, queries
-from wattledger.llm.pieces import decode_tokens, load_piece_model
+from wattledger.llm.pieces import DEFAULT_MODEL, decode_tokens, load_piece_model
 
 
 @pytest.fixture(scope="module")
@@ -64,6 +67,23 @@ def test_written_shards_hold_every_text_in_equal_numbers(spark, folder):
     assert sorted(row.slot * 16 + row.shard for row in rows) == list(range(len(texts)))
 
 
+def test_every_document_is_encoded_to_the_ids_of_the_library(spark, folder):
+    library = SentencePieceProcessor(model_file=str(Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)))
+    docs = pq.read_table(f"{folder}/documents.parquet").to_pylist()
+    ids = {row["doc_id"]: library.encode(row["text"] or "") for row in docs}
+    assert {row[0]: row[1:] for row in queries.encode_documents(spark, folder).collect()} == {
+        key: (own, len(own), True) for key, own in ids.items()
+    }
+
+
+def test_near_duplicate_groups_are_the_components_of_close_fingerprints(spark, folder):
+    rows = queries.group_near_duplicates(spark, folder).collect()
+    assert all(re.fullmatch("[0-9a-f]{16}", row.fingerprint) for row in rows)
+    bits = {row.doc_id: int(row.fingerprint, 16) for row in rows}
+    links = [(one, other) for one in bits for other in bits if (bits[one] ^ bits[other]).bit_count() <= 3]
+    assert {row.doc_id: row.component_id for row in rows} == smallest_reachable(links) != {key: key for key in bits}
+
+
 @pytest.mark.parametrize(
     "query", [
         queries.filter_page_urls, queries.dedupe_lines, queries.find_benchmark_leaks, queries.judge_document_quality

@@ -18,6 +18,24 @@ def test_any_size_is_permuted_and_can_be_undone(size, seed):
     assert sorted(positions) == list(permutation.numbers(positions)) == list(range(size))
 
 
+def plain_position(number: int, size: int, seed: int) -> int:
+    """Walk one number through six Feistel steps keyed by SplitMix64, in Python's own integers."""
+
+    def split_mix(state: int) -> int:
+        state = (state + 0x9E3779B97F4A7C15) % 2**64
+        state = (state ^ state >> 30) * 0xBF58476D1CE4E5B9 % 2**64
+        state = (state ^ state >> 27) * 0x94D049BB133111EB % 2**64
+        return state ^ state >> 31
+
+    side = next(2**bits for bits in range(1, 33) if 4**bits >= size)
+    while True:
+        left, right = divmod(number, side)
+        for step in range(6):
+            left, right = right, left ^ split_mix(right ^ split_mix(split_mix(seed) + step)) % side
+        if (number := right * side + left) < size:
+            return number
+
+
 def test_the_order_looks_random_and_depends_on_the_seed():
     numbers = np.arange(20_000)
     first, second = (FeistelPermutation(10**12, seed).positions(numbers) for seed in (1, 2))
@@ -34,13 +52,15 @@ def test_places_follow_from_row_numbers_however_the_input_is_split(documents, ma
     numbers, positions, ids, texts = zip(*(placed := places(7)))
     assert placed == places(1)
     assert numbers == tuple(range(len(ROWS)))
-    assert list(positions) == list(FeistelPermutation(len(ROWS), 3).positions(numbers))
+    assert list(positions) == [plain_position(number, len(ROWS), 3) for number in numbers]
     assert list(ids) == [*sorted(ids[:-1]), None]
     assert Counter(zip(ids, texts)) == Counter(ROWS)
 
 
 def test_files_hold_consecutive_slots(documents, tmp_path):
-    written = write_shards(assign_shards(documents(ROWS), 3), str(tmp_path / "out"), rows_per_file=50)
+    assigned = assign_shards(documents(ROWS).selectExpr("*", "'mine' AS shard_file"), 3)
+    written = write_shards(assigned, str(tmp_path / "out"), rows_per_file=50)
+    assert written.where("shard_file != slot div 50").isEmpty()
     assert Counter((row["doc_id"], row["text"]) for row in collected(written)) == Counter(ROWS)
     (file,) = (tmp_path / "out/shard=2/shard_file=1").glob("*.parquet")
     assert pq.ParquetFile(file).read()["slot"].to_pylist() == list(range(50, 100))

@@ -85,3 +85,20 @@ def test_an_archive_inside_a_payload_is_not_mistaken_for_records():
 def test_no_pages(spark, frame, tmp_path):
     write_warc(frame(PAGE_COLUMNS), str(tmp_path / "out"))
     assert read_warc(spark, str(tmp_path / "out")).collect() == []
+
+
+def test_split_reading_gives_the_records_of_one_pass_from_the_start(spark, frame, tmp_path):
+    def in_sequence(stream):
+        while stream.readline().startswith(b"WARC/"):
+            fields = dict(line.decode().rstrip("\r\n").split(": ", 1) for line in iter(stream.readline, b"\r\n"))
+            block = stream.read(int(fields["Content-Length"]))
+            assert stream.read(4) == b"\r\n\r\n"
+            yield fields["WARC-Record-ID"], fields["WARC-Type"], block.partition(b"\r\n\r\n")[2]
+
+    chance = random.Random(0)
+    pages = [(n, f"http://a.test/{n}", chance.randbytes(chance.choice([0, 1, 40, 3000])).hex()) for n in range(200)]
+    write_warc(frame(PAGE_COLUMNS, pages), str(tmp_path / "out"))
+    expected = [record for file in (tmp_path / "out").rglob("*.gz") for record in in_sequence(gzip.open(file))]
+    found = read_warc(spark, str(tmp_path / "out"), range_bytes=1000).collect()
+    assert sorted((row.record_id, row.record_type, row.payload or b"") for row in found) == sorted(expected)
+    assert len(expected) == len(pages)

@@ -102,6 +102,7 @@ def write_shards(assigned: DataFrame, path: str, *, rows_per_file: int = 20_000)
 
     The file under `shard=S/shard_file=K` holds slots `K * rows_per_file` onwards of shard S, in order,
     so a training run can resume at any slot. No task holds more than one file's rows of a shard at once.
+    `shard_file` is a result like `shard` and `slot`, so it replaces a column of that name.
     """
     filed = assigned.withColumn("shard_file", F.expr(f"slot div {rows_per_file}"))
     in_order = filed.repartition("shard", "shard_file").sortWithinPartitions("shard", "shard_file", "slot")
