@@ -6,14 +6,15 @@ from pyspark.sql import functions as F
 
 from wattledger.functions import named
 from wattledger.llm.documents import document_key, whole_text, window_starts, with_findings, without_documents
-from wattledger.llm.execution import broadcast_if_small, store
+from wattledger.llm.execution import fits_broadcast, store
 from wattledger.operators.bloom import probably_among
 from wattledger.operators.joins import attach
 
 SPARK_HASH_SEED = 42
 # Thai and Lao, Burmese, Khmer, kana and Han are written without spaces, so each of their letters is a token.
 UNSPACED = r"\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}\x{20000}-\x{3FFFF}"
-TOKEN = rf"[\p{{L}}\p{{M}}&&[^{UNSPACED}]]++|\p{{L}}\p{{M}}*+|[0-9]++(?:[.,][0-9]++)*+|[$€£¥%°]"
+# The commonest letters are listed first only because that is faster.
+TOKEN = rf"[a-zA-Zà-ö[\p{{L}}\p{{M}}&&[^{UNSPACED}]]]++|\p{{L}}\p{{M}}*+|[0-9]++(?:[.,][0-9]++)*+|[$€£¥%°]"
 # English words that are capitalised because they open a sentence or a question, and are no names.
 OPENERS = """a an the this that these those each every all some there it he she they we you his her their
     and but or if then so as after before at by for from in of on to with
@@ -86,13 +87,14 @@ def benchmark_matches(
     row_bytes = "100 + 32 * width + 2 * octet_length(concat_ws('', wanted, item_id))"
     spans, size = index.selectExpr("collect_set(span)", f"coalesce(sum({row_bytes}), 0)").first()
 
-    corpus = _templates(docs.select(document_key().alias("doc"), "text"))
+    places = _anchors(_templates(docs.select(document_key().alias("doc"), "text")), spans or [1])
     shapes = index.select("anchor", "lead", "width", "names").distinct()
-    marked = broadcast_if_small(shapes, size)
-    places = _anchors(corpus, spans or [1])
-    # Without a broadcast, only the few places that may be anchors are worth shuffling.
-    windows = _windows(probably_among(places, index, "anchor") if marked is shapes else places, marked, window)
-    hits = attach(windows, broadcast_if_small(index, size), ["hash"], "inner")
+    if fits_broadcast(size):
+        hits = _windows(places.join(F.broadcast(shapes), "anchor"), window).join(F.broadcast(index), "hash")
+    else:
+        # Only the places that may be anchors are shuffled, each with just the tokens around it.
+        likely = _cut_out(probably_among(places, index, "anchor"), window)
+        hits = attach(_windows(attach(likely, shapes, ["anchor"], "inner"), window), index, ["hash"], "inner")
     return store(_consistent_matches(hits, min_tokens, min_words), "benchmark_matches")
 
 
@@ -151,23 +153,26 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
 def _anchors(corpus: DataFrame, spans: list[int]) -> DataFrame:
     """Give the hash of each stretch of some `spans` of tokens as `anchor`, with the place `at` which it starts."""
     hashes = (F.xxhash64(*(F.get("template", F.col("at") + ahead) for ahead in range(span))) for span in spans)
-    starts = corpus.withColumn("at", F.explode(window_starts(F.size("template"), 1)))
+    starts = corpus.select("*", *named(at=F.explode(window_starts(F.size("template"), 1)), skipped=F.lit(0)))
     return starts.withColumn("anchor", F.explode(F.array(*hashes)))
 
 
-def _windows(places: DataFrame, shapes: DataFrame, window: int) -> DataFrame:
+def _cut_out(places: DataFrame, reach: int) -> DataFrame:
+    """Keep only the tokens within `reach` of each place, and note how many before them are `skipped`."""
+    near = {name: F.slice(name, F.col("skipped") + 1, 2 * reach) for name in ("template", "tokens")}
+    return places.withColumn("skipped", F.expr(f"greatest(at - {reach}, 0)")).withColumns(near)
+
+
+def _windows(shaped: DataFrame, window: int) -> DataFrame:
     """Hash the window around each anchor with name slots where an item has them, and give the tokens `seen`."""
-    near = [f"slice({name}, greatest(at - {window}, 0) + 1, {2 * window}) AS {name}" for name in ("template", "tokens")]
-    shaped = attach(places.selectExpr("doc", "at", "anchor", *near), shapes, ["anchor"], "inner").where("at >= lead")
-    first = f"least(at, {window}) - lead"
     kinds = (
         f"""CASE WHEN {place} >= width THEN NULL
-            WHEN getbit(names, {place}) = 1 AND get(template, {first} + {place}) != {NUMBER} THEN {NAME}L
-            ELSE get(template, {first} + {place}) END"""
+            WHEN getbit(names, {place}) = 1 AND get(template, start - skipped + {place}) != {NUMBER} THEN {NAME}L
+            ELSE get(template, start - skipped + {place}) END"""
         for place in range(window)
     )
-    hashed = named(start="at - lead", hash=f"xxhash64({', '.join(kinds)})", seen=f"slice(tokens, {first} + 1, width)")
-    return shaped.select("doc", *hashed)
+    hashed = named(hash=f"xxhash64({', '.join(kinds)})", seen="slice(tokens, start - skipped + 1, width)")
+    return shaped.withColumn("start", F.expr("at - lead")).where("start >= 0").select("doc", "start", *hashed)
 
 
 def _consistent_matches(hits: DataFrame, min_tokens: int, min_words: int) -> DataFrame:

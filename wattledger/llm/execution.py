@@ -39,6 +39,10 @@ def bound_arrow_batches(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
+def fits_broadcast(size: int) -> bool:
+    return size <= BROADCAST_BYTES
+
+
 def broadcast_if_small(df: DataFrame, size: int) -> DataFrame:
     """Mark a frame of a known `size` in bytes for broadcast if that is small. Otherwise its joins shuffle."""
-    return F.broadcast(df) if size <= BROADCAST_BYTES else df
+    return F.broadcast(df) if fits_broadcast(size) else df
