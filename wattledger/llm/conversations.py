@@ -84,7 +84,7 @@ def summarise_repairs(edits: DataFrame, expected: DataFrame | None = None) -> Da
     """
     line = "if(edit = 'delete', NULL, role || ':' || text)"
     in_order = f"sort_array(collect_list(struct(position, place, upper(left(edit, 1)) AS letter, {line} AS line)))"
-    parts = edits.groupBy("conv_id", F.expr(f"position div {BLOCK_TURNS} AS part"))
+    parts = edits.repartition("conv_id").groupBy("conv_id", F.expr(f"position div {BLOCK_TURNS} AS part"))
     parts = parts.agg(*named(**TOTALS, steps=in_order)).selectExpr(
         *("conv_id", "part", *TOTALS),
         "concat_ws('', steps.letter) AS audit",
