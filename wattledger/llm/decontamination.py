@@ -129,7 +129,7 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     items = _templates(benchmark.select("item_id", "text", F.xxhash64("item_id", "text").alias("item")).distinct())
     is_name = f"""shows_names AND kind NOT IN ({NUMBER}, {UNIT}, {", ".join(map(str, _hashes_of(OPENERS)))})
         AND left(token, 1) != left(lower(token), 1) AND token != upper(token)"""
-    items = items.withColumn("shows_names", F.expr("exists(tokens, word -> word = lower(word) AND word != upper(word))"))
+    items = items.selectExpr("*", "exists(tokens, word -> word = lower(word) AND word != upper(word)) AS shows_names")
     placed = items.selectExpr("*", "size(tokens) AS length", f"least(size(tokens), {window}) AS width").selectExpr(
         "*", "explode(if(length > 0, sequence(0, length - width), NULL)) AS place"
     )
