@@ -71,7 +71,8 @@ def test_a_crowded_group_reaches_python_only_as_the_values_that_are_looked_at(fr
     monkeypatch.setattr(reducing, "VALUES_PER_TASK", 50)
     for row in reduce_groups(df, ["k"], rules).collect():
         own = [value for key, value, *_ in rows if key == row.k]
-        assert (row.row_count, row.top, row.middle, row.total) == (len(own), max(own), 2 * statistics.median(own), sum(own))
+        assert (row.row_count, row.top, row.total) == (len(own), max(own), sum(own))
+        assert row.middle == 2 * statistics.median(own)
         assert (row.mode, row.errors.get("mode")) == (whole[row.k].mode, whole[row.k].errors.get("mode"))
         assert row.held <= 4 and row.errors.get("greedy") == (None if row.k == 3 else "undeclared_value")
 
@@ -123,5 +124,6 @@ def test_ambiguous_dates_missing_keys_and_unknown_fields_are_refused(frame):
 
 def test_conforming_snaps_period_keys_to_their_start(frame):
     given = frame("paid_quarter string, seen_date date", [("2021-08-17", date(2020, 2, 29)), ("soon", None)])
-    table = TableSpec("t", "paid_quarter date, seen_month date, seen_year int", ["paid_quarter", "seen_month", "seen_year"])
+    key = ["paid_quarter", "seen_month", "seen_year"]
+    table = TableSpec("payments", "paid_quarter date, seen_month date, seen_year int", key)
     assert rows_of(conform_schema(given, table)) == [(None, None, None), (date(2021, 7, 1), date(2020, 2, 1), 2020)]

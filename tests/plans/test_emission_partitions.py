@@ -104,7 +104,7 @@ def archived(made_up):
 
 
 def test_a_backfill_adds_the_last_delivery_and_changes_no_stored_reading(spark, archived, warehouse):
-    before = rows_of(load_hourly_emissions(spark, archived, warehouse=warehouse, consolidate=False))
+    before = rows_of(load_hourly_emissions(spark, archived, warehouse=warehouse))
     folders = set(warehouse.locations(HOURLY))
     table = backfill_hourly_emissions(spark, archived, warehouse=warehouse)
     assert rows_of(table.where("gross_load_mw > 5").select("gross_load_mw", "plant_id", "state", "utc_time")) == [
@@ -117,6 +117,7 @@ def test_a_backfill_adds_the_last_delivery_and_changes_no_stored_reading(spark,
     assert [folder[-13:] for folder in folders - set(warehouse.locations(HOURLY))] == ["2020/state=XA"]
     assert rows_of(warehouse.read("quarantined_archive_readings").select("reason")) == [("bad_hour",), ("no_offset",)]
     assert rows_of(warehouse.read("quarantined_archives").select("file_id")) == [(3,)]
+    assert rows_of(warehouse.read("consolidated_hourly_emissions")) == rows_of(warehouse.read(HOURLY))
 
     folders = warehouse.locations(HOURLY)
     assert rows_of(backfill_hourly_emissions(spark, archived, warehouse=warehouse)) == rows_of(table)

@@ -78,7 +78,8 @@ def test_mines_keep_their_row_whether_or_not_they_are_placed(spark, frame, made_
 
 
 def test_plants_are_voted_on_in_every_period_that_their_reports_reach(spark, made_up, warehouse):
-    reading = {"monitor_plant_id": 8, "stack_id": "01", "op_date": "05-31-2020", "facility_name": " Mill", "state": "xa"}
+    stack = {"monitor_plant_id": 8, "stack_id": "01"}
+    reading = {**stack, "op_date": "05-31-2020", "facility_name": " Mill", "state": "xa"}
     skipped = [{**reading, **fault} for fault in ({"stack_id": "2"}, {"stack_id": "."}, {"op_date": "02-30-2020"})]
     receipt = {"plant_id": 1, "report_year": 2020, "report_month": 4, "plant_name": "MILL"}
     source = made_up(

@@ -4,5 +4,6 @@ Any single plant, utility, filer, state or fuel may hold a large part of a table
 partitioned only by keys whose rows the calendar, a rule set or one piece of equipment bounds.
 Larger groups are aggregated and joined back (`joins.with_group_values`), or are cut into ordered
 blocks (`ordered.scan_in_order`). No operator forces a broadcast: Spark broadcasts a side whose
-size it has checked, and otherwise shuffles and splits hot keys.
+size it has checked, and otherwise shuffles and splits hot keys. Only a Bloom filter and the
+imputer's models go to every executor, and each has a fixed limit in bytes.
 """

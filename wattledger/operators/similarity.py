@@ -11,7 +11,6 @@ then opens only what could beat its best match so far. A long list opens as a tr
 with like amounts, each with a bound of its own. Nothing is capped or sampled.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import product

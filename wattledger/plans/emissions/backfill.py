@@ -10,10 +10,12 @@ from wattledger.operators.dedupe import top_per_key
 from wattledger.operators.joins import stack
 from wattledger.plans import EMISSION_YEARS
 from wattledger.plans.emissions.hourly import (
+    CONSOLIDATED_EMISSIONS,
     KEY_PROBLEM,
     archive_chunks,
     archive_files,
     archived_readings,
+    consolidate_years,
     ensure_loaded,
     in_utc,
     place_readings,
@@ -63,6 +65,7 @@ def backfill_hourly_emissions(
     changed. Only the partitions that gain rows are replaced, a year at a time, so a rerun finds nothing
     to do and a restart goes on where it stopped. Unreadable archives and rejected readings go to
     quarantines with their reason. A warehouse without the table is first loaded from the raw readings.
+    Its catalog and its consolidated copy, where it has them, are brought up to date.
     """
     warehouse, reading = Warehouse.of(spark, warehouse), {"folder": folder, "encodings": encodings}
     doubtful = set(years or ()) - set(EMISSION_YEARS)
@@ -93,6 +96,8 @@ def backfill_hourly_emissions(
         rows = grown.select(*HOURLY_EMISSIONS.schema.names)
         warehouse.replace(HOURLY_EMISSIONS, rows, partitions=_of(year, own), check_key=False)
     update_catalog(warehouse)
+    if touched and warehouse.has(CONSOLIDATED_EMISSIONS.name):
+        consolidate_years(warehouse, list(touched))
     return warehouse.read(HOURLY_EMISSIONS.name)
 
 

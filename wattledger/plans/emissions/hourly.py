@@ -153,6 +153,14 @@ def _store_with_quarantine(spark: SparkSession, source: Source, warehouse: Wareh
     warehouse.replace_split(rows, {HOURLY_EMISSIONS: (~is_rejected, chosen), quarantine: (is_rejected, in_years)})
 
 
+def consolidate_years(warehouse: Warehouse, years: Collection[int] | None) -> None:
+    """Refresh some years of the copy that is ordered by year and state, or write all of it if there is none."""
+    stale = {"report_year": years} if warehouse.has(CONSOLIDATED_EMISSIONS.name) else {}
+    order = [*YEAR_AND_STATE, *HOURLY_EMISSIONS.key]
+    in_order = warehouse.read(HOURLY_EMISSIONS.name, stale).repartitionByRange(*order).sortWithinPartitions(*order)
+    warehouse.replace(CONSOLIDATED_EMISSIONS, in_order, partitions=stale, rebalance=False)
+
+
 @job(HOURLY_EMISSIONS.columns, key=HOURLY_EMISSIONS.key)
 def load_hourly_emissions(
     spark: SparkSession,
@@ -174,10 +182,7 @@ def load_hourly_emissions(
     _store_with_quarantine(spark, source, warehouse, {**in_years, "state": states})
     update_catalog(warehouse)
     if consolidate:
-        stale = in_years if warehouse.has(CONSOLIDATED_EMISSIONS.name) else {}
-        order = [*YEAR_AND_STATE, *HOURLY_EMISSIONS.key]
-        in_order = warehouse.read(HOURLY_EMISSIONS.name, stale).repartitionByRange(*order).sortWithinPartitions(*order)
-        warehouse.replace(CONSOLIDATED_EMISSIONS, in_order, partitions=stale, rebalance=False)
+        consolidate_years(warehouse, in_years["report_year"])
     return warehouse.read(HOURLY_EMISSIONS.name)
 
 
