@@ -104,7 +104,7 @@ def test_groups_of_every_size_are_judged_by_their_own_shrunk_fit(documents):
 
     def shrunk(peers: tuple) -> list[np.ndarray]:
         points = np.array([plain_vector(own) for key in groups if key[: len(peers)] == peers for own in texts[key]])
-        fit, say = plain_fit(points, np.array([0.05] * 4 + [0.1] * 2)), 1 / (1 + (20 / len(points)) ** 2)
+        fit, say = plain_fit(points, np.array([0.05] * 4 + [0.1] * 2)), 1 / (1 + (40 / len(points)) ** 4)
         return [say * own + (1 - say) * wider for own, wider in zip(fit, shrunk(peers[:-1]) if peers else fit)]
 
     fits = {group: shrunk(group) for group in groups}

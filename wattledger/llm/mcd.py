@@ -70,10 +70,11 @@ def fit_mcd(points: DataFrame, ridge: Sequence[float], *, support: float = 0.75,
 def shrink_fits(fits: DataFrame, lineages: DataFrame, levels: int, width: int, prior_size: float) -> DataFrame:
     """Give each array of `scopes`, from a narrow one to the widest, a `centre` and `precision` drawn from all.
 
-    A fit is averaged with the shrunk fit of the next wider scope, weighted as the squares of its size and
-    of `prior_size`. So one point says little about its scope, many say all, and nothing jumps between.
+    A fit is averaged with the shrunk fit of the next wider scope, weighted as the fourth powers of its size
+    and of `prior_size`. So a few points, which a few outliers could sway, say little about their scope,
+    many say all, and nothing jumps between.
     """
-    say = f"1 / (1 + pow({prior_size}D / size, 2))"
+    say = f"1 / (1 + pow({prior_size}D / size, 4))"
     for level in reversed(range(levels)):
         own = fits.selectExpr("scope", f"{say} AS say", "struct(centre, covariance) AS own")
         joined = attach(lineages.withColumn("scope", F.col("scopes")[level]), own, ["scope"], "inner")

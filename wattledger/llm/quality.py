@@ -40,7 +40,7 @@ STATISTICS = {
 SPREAD_LIMITS = (0.05, 0.15)
 # The peers of a document, from the closest to the widest.
 PEERS = (("lang", "source"), ("lang",), ())
-PRIOR_PEERS = 20
+PRIOR_PEERS = 40
 
 
 def judge_quality(docs: DataFrame, *, false_alarms: float = 1e-6, prior_peers: float = PRIOR_PEERS) -> DataFrame:
