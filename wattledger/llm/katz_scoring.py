@@ -50,7 +50,7 @@ def score_documents(docs: DataFrame, model: KatzModel, *, tokens_per_shard: int
     bound_arrow_batches(spark)
     estimates, layout = model.estimates, model.estimates.layout
     encoded = store(_encoded(docs, model.lexicon, model.listed_counts), "token_ids")
-    sample = encoded.sample(SAMPLED_SHARE, seed=0)
+    sample = encoded.sample(fraction=SAMPLED_SHARE, seed=0)
 
     def visit(tokens: DataFrame, loads: DataFrame, level: int, evaluate: _Evaluation, part: str = "true") -> DataFrame:
         backoffs = model.table(spark, "backoffs", level).withColumn("part", F.lit(_BACKOFFS))

@@ -116,7 +116,7 @@ class Layout:
 
 def plan_layout(texts: DataFrame, order: int, tokens_per_shard: int) -> tuple[pd.Index, Layout]:
     """Return a lexicon of the frequent words of a column `text`, most frequent first, and a layout for its n-grams."""
-    sample = store(texts.sample(SAMPLED_SHARE, seed=0), "sampled_texts")
+    sample = store(texts.sample(fraction=SAMPLED_SHARE, seed=0), "sampled_texts")
     words, tokens = _frequent(sample, lambda batch: token_ids(batch, pd.Index([], np.int64))[0], 0.0)
     lexicon = pd.Index(words)
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
