@@ -127,7 +127,7 @@ def test_gaps_are_bridged_to_the_least_squared_innovations():
     innovations = sum(weight * np.eye(length + 5, length, -lag) for weight, lag in ((1, 0), (-near, 1), (-far, 5)))
 
     for _ in range(8):
-        series[0, is_gap] = bridge_gaps(series, is_gap[None], lags)
+        series[0, is_gap] = bridge_gaps(series, is_gap[None], lags, gain=30)
     assert np.allclose(series[0, is_gap], np.linalg.lstsq(innovations[:, is_gap], -innovations @ known)[0])
 
 

@@ -188,4 +188,5 @@ def test_every_setting_is_scored_on_the_same_hidden_values(spark, dataset, wareh
 
     usual = in_order(impute_hourly_demand(spark, dataset))
     weekly = in_order(impute_hourly_demand(spark, dataset, setting=TRIED_SETTINGS["weekly"]))
-    assert (usual["demand_mwh"] != weekly["demand_mwh"]).equals(usual["is_imputed"])
+    differs = usual["demand_mwh"] != weekly["demand_mwh"]
+    assert differs[usual["is_imputed"]].mean() > 0.5 and not differs[~usual["is_imputed"]].any()

@@ -8,6 +8,7 @@ import zipfile
 from datetime import date, datetime
 
 import pyarrow.parquet as pq
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F

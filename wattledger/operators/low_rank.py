@@ -22,9 +22,10 @@ UNPENALIZED_RANK = 2
 OUTSIDE_WEIGHT = 0.9
 # So many of the latest iterations are blended into the next trial.
 HISTORY = 6
-# Each bridging of the gaps cuts their error by this factor, in at most so many steps. The next one goes on from there.
-BRIDGE_GAIN = 30
-BRIDGE_STEPS = 100
+# Each bridging of the gaps cuts their error by some factor, in at most so many steps, and the next goes on
+# from there. The first must be nearly exact, because the axes of the model are taken from it.
+FIRST_BRIDGE_GAIN, BRIDGE_GAIN = 1e5, 30
+BRIDGE_STEPS = 500
 
 type _Change = Callable[[np.ndarray], np.ndarray]
 
@@ -83,7 +84,7 @@ class _Tubal:
 LOW_RANK_METHODS = {"tnn": _TruncatedNuclear, "tubal": _Tubal}
 
 
-def bridge_gaps(residuals: np.ndarray, is_gap: np.ndarray, lags: Sequence[int]) -> np.ndarray:
+def bridge_gaps(residuals: np.ndarray, is_gap: np.ndarray, lags: Sequence[int], gain: float) -> np.ndarray:
     """Move the gaps of each row towards their expectation under an autoregression on `lags`, and return them.
 
     A row's coefficients solve the Yule-Walker equations of its known values. The expectation makes the
@@ -103,7 +104,7 @@ def bridge_gaps(residuals: np.ndarray, is_gap: np.ndarray, lags: Sequence[int])
     neighbours, values = gaps + shifts[:, None], cells[gaps]
     slope = direction = -(ties * cells[neighbours]).sum(axis=0)
     steepness = np.bincount(row, slope**2, rows)
-    flat_enough, cells = np.maximum(steepness / BRIDGE_GAIN**2, 1e-30), np.zeros_like(cells)
+    flat_enough, cells = np.maximum(steepness / gain**2, 1e-30), np.zeros_like(cells)
     for _ in range(BRIDGE_STEPS):
         if not (is_moving := steepness > flat_enough).any():
             break
@@ -145,9 +146,10 @@ class Cohort:
         latest = np.array(steps[-len(move.weights) :]) if steps else np.zeros((1, 2, self.is_unknown.sum()))
         trial = move.weights @ latest[:, 0]
         tensor = self.completed(trial)
-        fit = move.approximate(tensor) if move.approximate else np.zeros_like(tensor)
+        fit, gain = (move.approximate(tensor), BRIDGE_GAIN) if move.approximate else (0 * tensor, FIRST_BRIDGE_GAIN)
         residuals = np.where(self.is_outside, 0.0, tensor - fit).reshape(len(tensor), -1)
-        tensor[self.is_gap] = fit[self.is_gap] + bridge_gaps(residuals, self.is_gap.reshape(len(tensor), -1), self.lags)
+        bridged = bridge_gaps(residuals, self.is_gap.reshape(len(tensor), -1), self.lags, gain)
+        tensor[self.is_gap] = fit[self.is_gap] + bridged
         tensor[self.is_outside] = OUTSIDE_WEIGHT * fit[self.is_outside]
         moved = tensor[self.is_unknown] - trial
         report = np.concatenate([latest[:, 1] @ moved, [moved @ moved], move.measure(tensor)])
