@@ -41,7 +41,7 @@ def encoder() -> BatchEncoder:
     return BatchEncoder(Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER).read_text())
 
 
-FRAGMENTS = [*"  \n\n\t\r\x1c\x85\xa0 　aé1.'’字😀́", "'s", "'ll", "the", "<|endoftext|>"]
+FRAGMENTS = [*"  \n\n\t\r\x1c\x85\xa0\u2003\u3000aé1.'’字😀\u0301", "'s", "'ll", "the", "<|endoftext|>"]
 
 
 @settings(max_examples=400, deadline=None)
