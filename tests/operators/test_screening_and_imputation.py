@@ -1,14 +1,18 @@
 """All series here are made up for the tests: daily waves with planted faults."""
 
+import subprocess
+import sys
+
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from tests.comparing import rows_of
 from tests.plain_screening import plain_flags
 from wattledger.operators.anomalies import Flag
 from wattledger.operators.imputation import ImputerSetting, impute_low_rank
-from wattledger.operators.low_rank import LOW_RANK_METHODS, bridge_gaps
+from wattledger.operators.low_rank import LOW_RANK_METHODS, Cohort, Fit, Folding, bridge_gaps
 from wattledger.operators.screening import screen_series
 
 
@@ -165,3 +169,9 @@ def test_more_years_take_no_more_passes(spark, written_plans):
         return len(written_plans)
 
     assert passes(1) == passes(4)
+
+
+def test_the_model_travels_to_executors_that_lack_the_package(tmp_path):
+    shipped = cloudpickle.dumps((ImputerSetting(), Cohort, Fit, Folding))
+    load = "import pickle, sys; sys.modules['wattledger'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=shipped, cwd=tmp_path, check=True)

@@ -27,7 +27,8 @@ HISTORY = 6
 FIRST_BRIDGE_GAIN, BRIDGE_GAIN = 1e5, 30
 BRIDGE_STEPS = 500
 
-type _Change = Callable[[np.ndarray], np.ndarray]
+# A `type` statement would be pickled by its name, which executors without this package cannot resolve.
+_Change = Callable[[np.ndarray], np.ndarray]
 
 
 def _shrinker(grams: np.ndarray, columns: int, spared: int = 0) -> np.ndarray:
