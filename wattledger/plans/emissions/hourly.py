@@ -12,7 +12,7 @@ from wattledger.functions.numbers import finite, number, whole_number
 from wattledger.functions.text import clean_id, code, code_or_unknown
 from wattledger.jobs import Source, job, saved, step
 from wattledger.operators.dedupe import top_per_key
-from wattledger.operators.joins import attach, crosswalk_ids, keep_matching
+from wattledger.operators.joins import attach, crosswalk_ids, keep_matching, with_group_values
 from wattledger.plans import STACK
 from wattledger.plans.emissions.partitions import (
     HOURLY_EMISSIONS,
@@ -30,9 +30,9 @@ from wattledger.plans.registry.links import link_sheet
 from wattledger.plans.registry.timezones import assign_plant_timezones
 from wattledger.schema import TableSpec
 from wattledger.scratch import materialize
-from wattledger.sources.archives import archive_lines, archive_problems, unzip_archives
+from wattledger.sources.archives import archive_lines, archive_members, archive_problems, unzip_archives
 from wattledger.sources.delimited import parse_lines
-from wattledger.sources.raw import read_file_folder
+from wattledger.sources.loose_files import list_files
 from wattledger.sources.warehouse import Partitions, Warehouse, select_partitions
 
 # No stack serves more than this; larger loads were reported in kW.
@@ -235,10 +235,29 @@ def scan_emission_partitions(
 
 
 def archive_files(spark: SparkSession, source: Source, folder: str | None) -> DataFrame:
-    files = read_file_folder(spark, folder, "archive") if folder else source.read(spark, "source_files")
+    files = list_files(spark, folder, "archive") if folder else source.read(spark, "source_files")
     return files.where("kind = 'archive'")
 
 
+@job(
+    """file_id bigint, member_place string, member_name string, packed_bytes bigint, inflated_bytes bigint,
+    checksum bigint, copies bigint, problem string"""
+)
+def inventory_emission_archives(spark: SparkSession, source: Source, *, folder: str | None = None) -> DataFrame:
+    """List the CSV members of the emission archives from their directories, to size and vet a backfill before it runs.
+
+    No CSV is inflated. `copies` counts the members of all archives with the same size and checksum, which
+    shows up repeated deliveries. An archive whose directory cannot be read, at any depth, gives a row
+    with its `problem`.
+    """
+    members = archive_members(archive_files(spark, source, folder)).selectExpr(
+        *("file_id", "member_name", "checksum", "problem", "array_join(member_place, '.') AS member_place"),
+        *("packed_size AS packed_bytes", "size AS inflated_bytes"),
+    )
+    listed = materialize(members, "archive_members")
+    return with_group_values(listed, ["checksum", "inflated_bytes"], copies="nullif(count(member_name), 0)")
+
+
 @step
 def archive_chunks(
     spark: SparkSession, source: Source, *, folder: str | None = None, encodings: Mapping[str, str] | None = None

@@ -20,10 +20,11 @@ from wattledger.sources.filings import (
     AXIS_COLUMNS,
     FILING_KEY,
     attributable_filings,
+    checked_filings,
     latest_filing_facts,
-    xml_problem,
 )
-from wattledger.sources.raw import SCHEDULE_MEASURES, columns_of, read_file_folder
+from wattledger.sources.loose_files import list_files
+from wattledger.sources.raw import SCHEDULE_MEASURES, columns_of
 from wattledger.sources.warehouse import Warehouse, select_partitions
 
 ROW_KEY = ["report_year", "report_period", "filer_id", "supplement", "row_no"]
@@ -93,7 +94,7 @@ def annual_legacy_rows(spark: SparkSession, source: Source, schedule: str | None
 
 
 def _filings(spark: SparkSession, source: Source, years: Collection[int] | None, folder: str | None) -> DataFrame:
-    files = read_file_folder(spark, folder, "filing") if folder else source.read(spark, "source_files")
+    files = list_files(spark, folder, "filing") if folder else source.read(spark, "source_files")
     return select_partitions(attributable_filings(files), {"report_year": years})
 
 
@@ -112,8 +113,7 @@ def _fact_tables(
     years: Collection[int] | None = None,
     folder: str | None = None,
 ) -> dict:
-    filings = _filings(spark, source, years, folder)
-    problems = filings.select("file_id", "path", *FILING_KEY, xml_problem("content").alias("problem"))
+    problems = checked_filings(_filings(spark, source, years, folder), "file_id", "path", *FILING_KEY)
     return {
         "instant_facts": facts.where("start_date IS NULL").drop("start_date"),
         "duration_facts": facts.where("start_date IS NOT NULL"),

@@ -10,7 +10,7 @@ from wattledger.operators.dedupe import top_per_key
 from wattledger.operators.reshape import unpivot_classes
 from wattledger.plans.utilities.sales import UTILITY_STATE_YEAR
 from wattledger.sources.delimited import column_drift, parse_lines, sheet_lines
-from wattledger.sources.raw import read_file_folder
+from wattledger.sources.loose_files import list_files, with_content
 
 SITE_CLASSES = ("residential", "commercial")
 TECHNOLOGIES = ("pv", "wind", "storage")
@@ -29,8 +29,8 @@ SHEET_COLUMNS = [
 
 
 def _lines(spark: SparkSession, source: Source, folder: str | None) -> DataFrame:
-    files = read_file_folder(spark, folder, "sheet") if folder else source.read(spark, "source_files")
-    return sheet_lines(files, source.rules(spark))
+    files = list_files(spark, folder, "sheet") if folder else source.read(spark, "source_files")
+    return sheet_lines(with_content(files, "file_id", "kind", "report_year"), source.rules(spark))
 
 
 @job("report_year int, column_name string, problem string", key=["report_year", "column_name", "problem"])

@@ -1,11 +1,14 @@
 """Lines of the CSV members of flat or nested zip archives, with the members of one archive read by many tasks.
 
-The task that holds an archive only reads its central directory and cuts the members out, still
-compressed. Those are dealt over the cluster, where inner archives are cut up in turn, and only then is
-any CSV inflated and decoded, as a stream.
+One task reads an archive's central directory, and its members are dealt over the cluster. Inner archives
+are taken apart there in turn, and only then is any CSV inflated and decoded, as a stream.
+
+A member of an archive in a file travels as a range of that file's bytes, so such an archive may have any
+size. A member of one that is held in a table, or compressed inside another, travels as its compressed bytes.
 """
 
 import codecs
+import copy
 import hashlib
 import io
 import struct
@@ -22,28 +25,42 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wattledger.operators.joins import attach, over_all_cores
+from wattledger.sources.loose_files import batched_by_size
+from wattledger.sources.task_files import StorageError, open_range
 
 DEFAULT_ENCODING = "latin-1"
 LINES_PER_CHUNK = 5000
-ROWS_PER_BATCH = 20
+# A larger inner archive is inflated again for each step back in it, rather than held.
+INFLATED_AT_ONCE = 64 * 2**20
 
 _IDENTITY = "file_id bigint, member_place array<int>, member_name string, problem string"
-_MEMBER_COLUMNS = f"{_IDENTITY}, method int, checksum bigint, size bigint, packed binary"
+_MEMBER_COLUMNS = f"""{_IDENTITY}, method int, checksum bigint, size bigint, packed_size bigint, packed binary,
+    path string, start bigint"""
 _CHUNK_COLUMNS = f"{_IDENTITY}, header string, first_line_no bigint, lines array<string>"
 # A member's data follows a header that ends in the lengths of its name and of its extra fields.
 _LOCAL_HEADER = "<26xHH"
+_DIRECTORY_READ_BYTES = 4096
+_BYTES_PER_ROW = 1000
+
+
+def archive_members(files: DataFrame) -> DataFrame:
+    """Find the CSV members of archives that are held as a `payload`, or listed by `path` and `file_bytes`."""
+    archives = files.select("file_id", *(["payload"] if "payload" in files.columns else ["path", "file_bytes"]))
+    if "payload" not in files.columns:
+        archives = over_all_cores(archives, "file_id")
+    members = _for_each_row(archives, _outer_members, _MEMBER_COLUMNS)
+    return _for_each_row(over_all_cores(members, "file_id", "member_place"), _csv_members, _MEMBER_COLUMNS)
 
 
 def unzip_archives(files: DataFrame, encodings: Mapping[str, str] | None = None) -> DataFrame:
-    """Stream the members of each `payload` out in chunks of lines, so that none is held inflated.
+    """Stream the `archive_members` out in chunks of lines, so that none is held inflated.
 
     `encodings` maps patterns of member names, such as `*_utf8.csv`, to encodings. The first that fits
     applies, and Latin-1 where none does. Whatever cannot be read or decoded gives a row with its `problem`.
     """
     encodings = {pattern: codecs.lookup(name).name for pattern, name in dict(encodings or {}).items()}
-    members = _for_each_row(files.select("file_id", "payload"), _outer_members, _MEMBER_COLUMNS)
-    sheets = _for_each_row(over_all_cores(members, "file_id", "member_place"), _csv_members, _MEMBER_COLUMNS)
-    return _for_each_row(over_all_cores(sheets, "file_id", "member_place"), partial(_chunks, encodings), _CHUNK_COLUMNS)
+    members = over_all_cores(archive_members(files), "file_id", "member_place")
+    return _for_each_row(members, partial(_chunks, encodings), _CHUNK_COLUMNS)
 
 
 def archive_lines(chunks: DataFrame) -> DataFrame:
@@ -71,7 +88,7 @@ def _for_each_row(df: DataFrame, expand: Callable[[dict], Iterator[dict]], colum
     def guarded(row: dict) -> Iterator[dict]:
         try:
             yield from [row] if row.get("problem") else expand(row)
-        except MemoryError:
+        except (MemoryError, StorageError):
             raise
         except Exception as error:
             # Each compression method reports damage through exceptions of its own.
@@ -79,47 +96,76 @@ def _for_each_row(df: DataFrame, expand: Callable[[dict], Iterator[dict]], colum
 
     def expand_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (made for batch in batches for row in batch.to_pylist() for made in guarded(row))
-        return (pa.RecordBatch.from_pylist(list(some), arrow_schema) for some in batched(rows, ROWS_PER_BATCH))
+        return (pa.RecordBatch.from_pylist(some, arrow_schema) for some in batched_by_size(rows, _row_bytes))
 
     return df.mapInArrow(expand_all, schema)
 
 
-def _directory(content: bytes) -> Iterator[dict]:
-    """Yield the CSV and zip members of an archive, without inflating any."""
-    archive = zipfile.ZipFile(io.BytesIO(content))
-    for member in archive.infolist():
-        if member.filename.endswith((".csv", ".zip")):
-            # Opening checks the member's own header against the directory.
-            archive.open(member).close()
-            lengths = struct.unpack_from(_LOCAL_HEADER, content, member.header_offset)
-            start = member.header_offset + struct.calcsize(_LOCAL_HEADER) + sum(lengths)
-            yield {
-                "member_name": member.filename,
-                "method": member.compress_type,
-                "checksum": member.CRC,
-                "size": member.file_size,
-                "packed": content[start : start + member.compress_size],
-            }
+def _row_bytes(row: dict) -> int:
+    return _BYTES_PER_ROW + sum(map(len, row.get("lines") or [row.get("packed") or b""]))
+
+
+def _entries(archive: zipfile.ZipFile) -> Iterator[tuple[zipfile.ZipInfo, dict]]:
+    """Describe the CSV and zip members that a central directory lists."""
+    for entry in archive.infolist():
+        if entry.filename.endswith((".csv", ".zip")):
+            sizes = {"size": entry.file_size, "packed_size": entry.compress_size}
+            yield entry, {"member_name": entry.filename, "method": entry.compress_type, "checksum": entry.CRC, **sizes}
+
+
+def _cut_out(content: IO[bytes]) -> Iterator[dict]:
+    """Yield the members of an archive with their `packed` bytes, by reading each as if it were not compressed."""
+    archive = zipfile.ZipFile(content)
+    for entry, member in _entries(archive):
+        raw = copy.copy(entry)
+        raw.compress_type, raw.file_size, raw.CRC = zipfile.ZIP_STORED, entry.compress_size, None
+        yield {**member, "packed": archive.read(raw)}
+
+
+def _located(path: str, start: int, size: int) -> Iterator[dict]:
+    """Yield the members of an archive that is a range of a file, each with the `start` of its own range."""
+    content = open_range(path, start, size, _DIRECTORY_READ_BYTES)
+    archive = zipfile.ZipFile(content)
+    for entry, member in _entries(archive):
+        # Opening checks the member's own header against the directory.
+        archive.open(entry).close()
+        content.seek(entry.header_offset)
+        lengths = struct.unpack(_LOCAL_HEADER, content.read(struct.calcsize(_LOCAL_HEADER)))
+        offset = content.tell() + sum(lengths)
+        if offset + entry.compress_size > size:
+            raise zipfile.BadZipFile(f"{entry.filename} reaches beyond the end of its archive")
+        yield {**member, "path": path, "start": start + offset}
 
 
 def _inflating(member: dict) -> IO[bytes]:
     """Open a member as a stream, which verifies its checksum at the end."""
-    entry = zipfile.ZipInfo(member["member_name"])
-    entry.compress_type, entry.compress_size = member["method"], len(member["packed"])
+    entry, path = zipfile.ZipInfo(member["member_name"]), member.get("path")
+    entry.compress_type, entry.compress_size = member["method"], member["packed_size"]
     entry.CRC, entry.file_size = member["checksum"], member["size"]
-    return zipfile.ZipExtFile(io.BytesIO(member["packed"]), "r", entry)
+    packed = open_range(path, member["start"], member["packed_size"]) if path else io.BytesIO(member["packed"])
+    return zipfile.ZipExtFile(packed, "r", entry)
 
 
 def _outer_members(file: dict) -> Iterator[dict]:
-    if file["payload"] is None:
+    if not file.get("path") and file["payload"] is None:
         raise zipfile.BadZipFile("The archive has no content")
-    for place, member in enumerate(_directory(file["payload"])):
+    members = _located(file["path"], 0, file["file_bytes"]) if "path" in file else _cut_out(io.BytesIO(file["payload"]))
+    for place, member in enumerate(members):
         yield {"file_id": file["file_id"], "member_place": [place], **member}
 
 
+def _inner_members(inner: dict) -> Iterator[dict]:
+    """An archive that lies uncompressed in a file is never read whole, so only its members' checksums are verified."""
+    if inner.get("path") and inner["method"] == zipfile.ZIP_STORED:
+        return _located(inner["path"], inner["start"], inner["packed_size"])
+    content = _inflating(inner)
+    fits = inner["size"] <= max(INFLATED_AT_ONCE, len(inner.get("packed") or b""))
+    return _cut_out(io.BytesIO(content.read()) if fits else content)
+
+
 def _csv_members(outer: dict) -> Iterator[dict]:
     """Walk a member depth first, however deep, refusing only an archive that is among its own ancestors."""
-    ancestors, found = {b"": iter([outer])}, 0
+    ancestors, found = {None: iter([outer])}, 0
     while ancestors:
         if (member := next(next(reversed(ancestors.values())), None)) is None:
             ancestors.popitem()
@@ -127,10 +173,10 @@ def _csv_members(outer: dict) -> Iterator[dict]:
             yield {**member, "file_id": outer["file_id"], "member_place": [*outer["member_place"], found]}
             found += 1
         else:
-            content = _inflating(member).read()
-            if (digest := hashlib.sha256(content).digest()) in ancestors:
+            identity = member["start"] if member.get("path") else hashlib.sha256(member["packed"]).digest()
+            if identity in ancestors:
                 raise zipfile.BadZipFile("The archive contains itself")
-            ancestors[digest] = _directory(content)
+            ancestors[identity] = _inner_members(member)
 
 
 def _chunks(encodings: Mapping[str, str], member: dict) -> Iterator[dict]:

@@ -23,6 +23,7 @@ from wattledger.operators.bloom import probably_among
 from wattledger.operators.dedupe import top_per_key
 from wattledger.operators.joins import attach
 from wattledger.scratch import materialize
+from wattledger.sources.loose_files import with_content
 
 FILING_KEY = ["filer_id", "report_year"]
 # The axes that a context's members can lie on, and the column that each one fills.
@@ -58,7 +59,8 @@ def _xml_problems(contents: pd.Series) -> pd.Series:
 
 def xml_problem(content: str) -> Column:
     """Say why a text is not well-formed XML; null if it is."""
-    return F.pandas_udf(_xml_problems, "string")(content)
+    # The mark keeps the optimizer from parsing once for a filter on the problem and again to show it.
+    return F.pandas_udf(_xml_problems, "string").asNondeterministic()(content)
 
 
 def _local_name(element: ElementTree.Element) -> str:
@@ -118,6 +120,11 @@ def attributable_filings(files: DataFrame) -> DataFrame:
     return files.where("kind = 'filing' AND filer_id IS NOT NULL AND report_year IS NOT NULL")
 
 
+def checked_filings(filings: DataFrame, *columns: str) -> DataFrame:
+    """Give some columns of filings, held or only listed, and the `problem` of those that are not well-formed."""
+    return with_content(filings, *columns).select(*columns, xml_problem("content").alias("problem"))
+
+
 def latest_filings(filings: DataFrame) -> DataFrame:
     """Keep the last published filing of each filer and year, and of those the last delivered."""
     return top_per_key(filings, FILING_KEY, F.desc("published_at"), F.desc("file_id"))
@@ -128,7 +135,7 @@ def latest_filing_facts(filings: DataFrame, axes: Mapping[str, str] = AXIS_COLUM
 
     The choice is made on the filings' identities alone, so no document is shuffled to be ranked.
     """
-    identities = filings.where(xml_problem("content").isNull()).select(*_FILING_COLUMNS, "published_at")
+    identities = checked_filings(filings, *_FILING_COLUMNS, "published_at").where("problem IS NULL")
     return read_filing_facts(filings, materialize(latest_filings(identities).select("file_id"), "latest_filings"), axes)
 
 
@@ -139,7 +146,7 @@ def read_filing_facts(filings: DataFrame, chosen: DataFrame, axes: Mapping[str,
     documents where they are read. The exact join then moves only facts, however many files are chosen.
     """
     texts, chosen = ["concept", "start_date", "end_date", *axes.values(), "value"], chosen.select("file_id")
-    parsed = probably_among(filings.select(*_FILING_COLUMNS, "content"), chosen, "file_id").mapInPandas(
+    parsed = with_content(probably_among(filings, chosen, "file_id"), *_FILING_COLUMNS).mapInPandas(
         partial(_parse, axes, _FILING_COLUMNS + texts),
         f"filer_id bigint, report_year int, file_id bigint, {', '.join(f'{column} string' for column in texts)}",
     )

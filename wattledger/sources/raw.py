@@ -1,4 +1,4 @@
-"""The raw tables as they are delivered, and folders of loose files in the shape of `source_files`."""
+"""The raw tables as they are delivered."""
 
 from collections.abc import Collection
 
@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.functions.dates import MONTH_NAMES, dashed_date
-from wattledger.operators.ordered import number_rows
 
 MONTHLY_MEASURES = ("fuel_units", "mmbtu_per_unit", "fuel_mmbtu", "elec_mmbtu", "net_mwh")
 CUSTOMER_CLASSES = ("residential", "commercial", "industrial")
@@ -126,26 +125,3 @@ def select_years(table: DataFrame, years: Collection[int]) -> DataFrame:
     else:
         return table
     return table.where(year.isNull() | year.isin(list(years)))
-
-
-def read_file_folder(spark: SparkSession, folder: str, kind: str) -> DataFrame:
-    """Present the files under a folder as `source_files` rows of one kind.
-
-    The innermost folder named like a year gives `report_year`, and the digits that start a file's
-    name give `filer_id`: `2021/517_refiled.xbrl`. Files count as published, and are numbered, in
-    the order in which they were last changed.
-    """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(str(folder))
-    numbers = number_rows(files.select("path", "modificationTime"), [], ["modificationTime", "path"], "file_id")
-    is_binary = F.lit(kind == "archive")
-    without_byte_order_mark = F.regexp_replace(F.make_valid_utf8(F.col("content").cast("string")), r"^\ufeff", "")
-    return files.join(numbers.drop("modificationTime"), "path").select(
-        "file_id",
-        F.lit(kind).alias("kind"),
-        "path",
-        F.regexp_extract("path", r"/(\d+)[^/]*\z", 1).try_cast("bigint").alias("filer_id"),
-        F.regexp_extract("path", r".*/(\d{4})/", 1).try_cast("int").alias("report_year"),
-        F.expr("timestampadd(SECOND, unix_seconds(modificationTime), TIMESTAMP_NTZ '1970-01-01') AS published_at"),
-        F.when(~is_binary, without_byte_order_mark).alias("content"),
-        F.when(is_binary, F.col("content")).alias("payload"),
-    )
