@@ -2,8 +2,10 @@ import random
 import statistics
 from datetime import date, datetime
 from decimal import Decimal
+from operator import add
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.comparing import rows_of
@@ -11,7 +13,8 @@ from wattledger import DataCheckError, TableSpec
 from wattledger.operators import reducing
 from wattledger.operators.cleaning import conform_schema
 from wattledger.operators.harvesting import Harvest, conflict_shares, harvest_declared, harvest_table
-from wattledger.operators.reducing import GREATEST, ONLY_VALUE, SOLE_MODE, Reducer, Values, error_rows, reduce_groups
+from wattledger.operators.reducers import GREATEST, ONLY_VALUE, SOLE_MODE, Fold, PagedValues, Reducer, Values
+from wattledger.operators.reducing import error_rows, reduce_groups
 from wattledger.operators.voting import UNIQUE, FieldRule
 
 
@@ -77,6 +80,46 @@ def test_a_crowded_group_reaches_python_only_as_the_values_that_are_looked_at(fr
         assert row.held <= 4 and row.errors.get("greedy") == (None if row.k == 3 else "undeclared_value")
 
 
+def test_paged_values_act_as_one_list_and_read_only_the_pages_that_are_touched():
+    pages, read = {"a": Values([1, 2], [1, 2]), "b": Values([5], [1]), "c": Values([7, 9], [2, 1])}, []
+    values = PagedValues("abc", [3, 1, 3], lambda page: read.append(page) or pages[page])
+    assert (len(values), values[-1], values[4], values[0], read) == (7, 9, 7, 1, ["c", "a"])
+    assert list(values) == values[:] == [1, 2, 2, 5, 7, 7, 9] and values.most_common(2) == [(2, 2), (7, 2)]
+
+
+def test_folds_and_undeclared_functions_give_a_crowded_group_the_results_of_a_whole_one(frame, monkeypatch):
+    def short_of_150(values: Values) -> int:
+        if high := [value for value in values if value >= 150]:
+            raise ValueError(f"met {high[0]}")
+        return len(values)
+
+    chance = random.Random(1)
+    rows = [(key, chance.randrange(top)) for key, top in {1: 400, 2: 120, 3: 4, None: 90}.items() for _ in range(500)]
+    df = frame("k int, n int", rows).selectExpr(
+        "k", "n AS listed", "n AS failing", "n / 4 AS spread", "timestamp_seconds(n) AS time", "string(n) AS text"
+    )
+    rules = {
+        "listed": Fold(list, add, returns="array<int>"),
+        "failing": Fold(short_of_150, add),
+        "spread": statistics.pstdev,
+        "time": lambda values: values[len(values) // 3],
+        "text": "".join,
+    }
+    whole = {row.k: row for row in reduce_groups(df, ["k"], rules).collect()}
+    monkeypatch.setattr(reducing, "VALUES_PER_TASK", 25)
+    assert {row.k: row for row in reduce_groups(df, ["k"], rules).collect()} == whole
+    assert whole[1].listed == sorted(n for key, n in rows if key == 1)
+    assert (list(whole[1].errors), whole[2].errors, whole[2].failing) == (["failing"], {}, 500)
+
+    observers = {
+        "listed": Fold(lambda _: {TaskContext.get().partitionId()}, set.union, len),
+        "failing": Fold(lambda values: len(set(values)), max),
+        "text": lambda values: type(values).__name__,
+    }
+    (seen,) = reduce_groups(df, [], observers).collect()
+    assert seen.listed >= 4 and (seen.failing, seen.text, seen.row_count) == (25, "PagedValues", len(rows))
+
+
 def test_harvested_numbers_are_compared_as_numbers_and_finer_dates_feed_a_yearly_key(frame):
     tables = {
         "yearly": frame("id int, report_year int, size int, staff int", [(1, 2020, 9, 9)]),

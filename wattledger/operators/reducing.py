@@ -1,18 +1,19 @@
 """Reducing each column of grouped rows by a caller's own rule, where one group's failure harms no other.
 
 Rows are first counted by value, each column in its own type, so a rule sees every value once however
-often it was reported. A rule is either a `FieldRule`, which Spark evaluates, or a Python function.
+often it was reported. A rule is either a `FieldRule`, which Spark evaluates, or one of the `reducers`.
+No task holds more than `VALUES_PER_TASK` distinct values of a group at once. The one exception is a
+function that declares nothing, if the shared folder lies on a file system that only Hadoop reaches.
 """
 
-from bisect import bisect_right
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
-from functools import reduce
-from itertools import accumulate, chain, pairwise, repeat
+from functools import partial, reduce
+from itertools import pairwise
 from operator import and_
 from typing import Any
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -20,79 +21,18 @@ from pyspark.sql.types import DataType, StructType
 
 from wattledger.errors import require_empty
 from wattledger.functions import named
-from wattledger.operators.joins import attach, stack
-from wattledger.operators.ordered import scan_in_order
+from wattledger.operators.joins import attach, over_all_cores, stack
+from wattledger.operators.ordered import number_rows, scan_in_order
+from wattledger.operators.reducers import Fold, PagedValues, Reducer, Values, as_reducer
 from wattledger.operators.voting import FieldRule, tally, votes_cast
-from wattledger.scratch import materialize
+from wattledger.scratch import materialize, scratch_path, side_by_side
+from wattledger.sources.task_files import StorageError, read_parquet, tasks_can_open
 
 VALUES_PER_TASK = 100_000
 
+type Rule = FieldRule | Reducer | Fold | Callable[[Values], Any]
 
-class Values(Sequence):
-    """The non-null values of one group in ascending order. Each distinct value is held once, with its count.
-
-    `ends` gives the number of values up to and including each distinct one, where some are left out.
-    """
-
-    def __init__(self, distinct: Sequence, counts: Sequence[int], ends: Sequence[int] | None = None):
-        self._distinct, self._counts, self._ends = distinct, counts, ends or list(accumulate(counts))
-
-    def __len__(self) -> int:
-        return self._ends[-1]
-
-    def __getitem__(self, index: int | slice):
-        place = range(len(self))[index]
-        if isinstance(place, range):
-            return [self[each] for each in place]
-        held = bisect_right(self._ends, place)
-        if place < self._ends[held] - self._counts[held]:
-            raise LookupError("undeclared_value")
-        return self._distinct[held]
-
-    def __iter__(self) -> Iterator:
-        if sum(self._counts) < len(self):
-            raise LookupError("undeclared_value")
-        return chain.from_iterable(map(repeat, self._distinct, self._counts))
-
-    def most_common(self, count: int) -> list[tuple[Any, int]]:
-        """Return the most frequent values with their counts, the smaller value first on ties."""
-        return sorted(zip(self._distinct, self._counts), key=lambda counted: -counted[1])[:count]
-
-
-@dataclass(frozen=True)
-class Reducer:
-    """A Python function of a group's `Values`. It `returns` the column's own type unless another is given.
-
-    A function may declare that it looks only at the least and the greatest value, at the values on both
-    sides of some `quantiles`, and at the `commonest` so many. Spark then picks those out of a large
-    group, so that no task needs it whole. With neither, it gets all of a group's distinct values.
-    """
-
-    function: Callable[[Values], Any]
-    returns: str | None = None
-    quantiles: Sequence[float] = ()
-    commonest: int = 0
-
-
-type Rule = FieldRule | Reducer | Callable[[Values], Any]
-
-
-def _only(values: Values) -> Any:
-    if values[0] != values[-1]:
-        raise ValueError("not_unique")
-    return values[0]
-
-
-def _sole_mode(values: Values) -> Any:
-    (leader, count), *others = values.most_common(2)
-    if others and others[0][1] == count:
-        raise ValueError("tied")
-    return leader
-
-
-GREATEST = Reducer(lambda values: values[-1], quantiles=[1])
-ONLY_VALUE = Reducer(_only, quantiles=[0, 1])
-SOLE_MODE = Reducer(_sole_mode, commonest=2)
+_PAGE = ["_group", "_page_no"]
 
 
 def reduce_groups(df: DataFrame, keys: Sequence[str], rules: Mapping[str, Rule], *, strict: bool = False) -> DataFrame:
@@ -115,18 +55,20 @@ def error_rows(reduced: DataFrame, keys: Sequence[str]) -> DataFrame:
     return reduced.select(*keys, F.explode("errors").alias("column_name", "message"))
 
 
+def error_text() -> Column:
+    """Spell a row's `errors` as sorted `column=message` texts joined by `|`; null if it has none."""
+    texts = "sort_array(transform(map_entries(errors), error -> error.key || '=' || error.value))"
+    return F.expr(f"nullif(array_join({texts}, '|'), '')")
+
+
 def resolve(tallies: DataFrame, keys: Sequence[str], rules: Mapping[str, Rule], **totals: Column | str) -> DataFrame:
     """Turn a stored `tally` into a `struct(value, error, votes)` for each group and column, and some `totals`."""
-    reducers = {
-        column: rule if isinstance(rule, Reducer) else Reducer(rule)
-        for column, rule in rules.items()
-        if not isinstance(rule, FieldRule)
-    }
+    reducers = {column: as_reducer(rule) for column, rule in rules.items() if not isinstance(rule, FieldRule)}
 
     def chosen_or_gathered(column: str) -> Column:
         if column not in reducers:
             return rules[column].choose(column)
-        counted = F.struct(F.col(column).alias("value"), "_votes", "_end")
+        counted = F.struct(F.col(column).alias("value"), "_votes", "_end", "_page")
         return F.sort_array(F.collect_list(F.when(F.col(column).isNotNull(), counted)))
 
     def outcome(column: str) -> Column:
@@ -148,59 +90,129 @@ def values_and_errors(outcomes: DataFrame, columns: Sequence[str]) -> DataFrame:
     return outcomes.withColumns({"errors": errors, **{column: F.col(column)["value"] for column in columns}})
 
 
-def _thinned(tallies: DataFrame, keys: Sequence[str], reducers: Mapping[str, Reducer]) -> DataFrame:
-    """Leave a crowded group only the tallies that its reducers look at, each with the `_end` of its run."""
-    whole = tallies.withColumn("_end", F.lit(None).cast("bigint"))
-    selective = [column for column, reducer in reducers.items() if reducer.quantiles or reducer.commonest]
-    if not selective:
+def _thinned(tallies: DataFrame, keys: Sequence[str], reducers: Mapping[str, Reducer | Fold]) -> DataFrame:
+    """Replace the tallies of a crowded group by the few that a reducer looks at, or by one for each `_page`."""
+    spark, whole = tallies.sparkSession, tallies.selectExpr("*", "bigint(NULL) AS _end", "binary(NULL) AS _page")
+    thinners = {}
+    for column, reducer in reducers.items():
+        if isinstance(reducer, Fold):
+            thinners[column] = partial(_summarised_pages, fold=reducer)
+        elif reducer.quantiles or reducer.commonest:
+            thinners[column] = partial(_looked_at, reducer=reducer)
+        elif tasks_can_open(folder := scratch_path(spark, "value_pages")):
+            thinners[column] = partial(_stored_pages, folder=folder)
+    if not thinners:
         return whole
     # The constant lets a table without keys be joined as one group.
     whole, group = whole.withColumn("_all", F.lit(0)), [*keys, "_all"]
-    sizes = whole.groupBy(*group).agg(sum(map(F.count, selective)).alias("_values"))
-    crowded = materialize(sizes.where(F.col("_values") > VALUES_PER_TASK), "crowded_groups")
+    sizes = whole.groupBy(*group).agg(sum(map(F.count, thinners)).alias("_values"))
+    crowded = sizes.where(F.col("_values") > VALUES_PER_TASK).withColumn("_group", F.monotonically_increasing_id())
+    crowded = materialize(crowded.drop("_values"), "crowded_groups")
     if crowded.isEmpty():
         return whole
     rows = attach(whole, crowded, group)
-    untouched = rows.where(F.isnull("_values") | reduce(and_, map(F.isnull, selective)))
-    large = rows.where("_values IS NOT NULL").drop("_end")
-    return stack([untouched, *(_looked_at(large, group, column, reducers[column]) for column in selective)])
+    untouched = rows.where(F.isnull("_group") | reduce(and_, map(F.isnull, thinners)))
+
+    def thin(column: str) -> DataFrame:
+        own = rows.where(F.isnotnull("_group") & F.isnotnull(column))
+        return thinners[column](own.select("_group", column, "_votes"), column)
+
+    few = stack(side_by_side(spark, *(partial(thin, column) for column in thinners)))
+    return stack([untouched, few.join(crowded, "_group")])
 
 
-def _looked_at(tallies: DataFrame, group: Sequence[str], column: str, reducer: Reducer) -> DataFrame:
-    own = tallies.where(F.col(column).isNotNull())
-    ranked = scan_in_order(own, group, [column], running={"_end": "_votes"}, total={"_total": "_votes"})
+def _looked_at(tallies: DataFrame, column: str, reducer: Reducer) -> DataFrame:
+    """Keep the tallies that a reducer has declared, each with the `_end` of its run among the group's values."""
+    ranked = scan_in_order(tallies, ["_group"], [column], running={"_end": "_votes"}, total={"_total": "_votes"})
     places = (f"{float(quantile)}D * (_total - 1)" for quantile in (0, 1, *reducer.quantiles))
     picked = ranked.where(" OR ".join(f"_end - _votes <= ceil({place}) AND floor({place}) < _end" for place in places))
     if reducer.commonest:
-        by_votes = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("_votes"), column))
+        by_votes = F.row_number().over(Window.partitionBy("_group").orderBy(F.desc("_votes"), column))
         leaders = ranked.withColumn("_place", by_votes).where(F.col("_place") <= reducer.commonest)
         picked = picked.unionByName(leaders.drop("_place")).distinct()
     return picked.drop("_total")
 
 
-def _applied(reducer: Reducer, tallies: Column, own_type: DataType) -> Column:
+def _paged(tallies: DataFrame, column: str) -> DataFrame:
+    """Rank each group's distinct values, and deal them over the cluster in pages of consecutive ones."""
+    ranked = number_rows(tallies, ["_group"], [column], "_rank")
+    return over_all_cores(ranked.withColumn("_page_no", F.expr(f"(_rank - 1) DIV {VALUES_PER_TASK}")), *_PAGE)
+
+
+def _page_tallies(paged: DataFrame, column: str, page: Column) -> DataFrame:
+    """Give each page as one tally, of its greatest value and all its votes."""
+    return paged.groupBy(*_PAGE).agg(*named(**{column: F.max(column)}, _votes="sum(_votes)", _page=page))
+
+
+def _summarised_pages(tallies: DataFrame, column: str, fold: Fold) -> DataFrame:
+    """Let each page be represented by the pickled outcome of summarising it."""
+
+    def summarise(pages: pa.Array) -> pa.Array:
+        outcomes = (_attempt(fold.summarise, Values(*page)) for page in _fields_by_row(pages))
+        return pa.array(map(cloudpickle.dumps, outcomes), pa.binary())
+
+    gathered = _page_tallies(_paged(tallies, column), column, F.sort_array(F.collect_list(F.struct(column, "_votes"))))
+    return gathered.withColumn("_page", F.arrow_udf(summarise, "binary")("_page"))
+
+
+def _stored_pages(tallies: DataFrame, column: str, folder: str) -> DataFrame:
+    """Write each page to a folder of its own, and let it be represented by the path of that."""
+    paged = _paged(tallies, column)
+    paged.write.partitionBy(*_PAGE).parquet(folder)
+    path = F.format_string("%s/_group=%s/_page_no=%s", F.lit(folder), *_PAGE)
+    return _page_tallies(tallies.sparkSession.read.schema(paged.schema).parquet(folder), column, path.cast("binary"))
+
+
+def _read_page(value_type: pa.DataType, path: bytes) -> Values:
+    page = read_parquet(path.decode()).sort_by("_rank")
+    (values,) = page.drop_columns(["_votes", "_rank"]).columns
+    return Values(values.cast(value_type).to_pylist(), page["_votes"].to_pylist())
+
+
+def _fields_by_row(arrays: pa.Array) -> Iterator[list[list]]:
+    """Turn each array of structs into a list for each field."""
+    fields = [field.to_pylist() for field in arrays.values.flatten()]
+    return ([field[a:b] for field in fields] for a, b in pairwise(arrays.offsets.to_pylist()))
+
+
+def _attempt(function: Callable, *arguments) -> tuple[Any, str | None]:
+    """Return a result or an error message. Failures that are not the data's fault end the task, to be tried again."""
+    try:
+        return function(*arguments), None
+    except (MemoryError, StorageError):
+        raise
+    except Exception as error:
+        return None, str(error) or type(error).__name__
+
+
+def _summary(page: bytes) -> Any:
+    summary, error = cloudpickle.loads(page)
+    if error:
+        raise ValueError(error)
+    return summary
+
+
+def _applied(reducer: Reducer | Fold, tallies: Column, own_type: DataType) -> Column:
     """Call a reducer on each array of sorted tallies, giving `struct(value, error)`."""
     value_type = DataType.fromDDL(reducer.returns) if reducer.returns else own_type
-    arrow_type = to_arrow_type(value_type)
-
-    def attempt(values: Values) -> tuple[Any, str | None]:
-        try:
-            result = reducer.function(values)
-            fitted = pa.scalar(result, arrow_type).as_py()
-            if pa.types.is_integer(arrow_type) and fitted != result:
-                raise TypeError(f"{result!r} is no whole number")
-            return fitted, None
-        except MemoryError:
-            raise
-        except Exception as error:
-            return None, str(error) or type(error).__name__
+    arrow_type, read_page = to_arrow_type(value_type), partial(_read_page, to_arrow_type(own_type))
+
+    def reduced(distinct: list, counts: list[int], ends: list[int | None], pages: list[bytes | None]) -> Any:
+        if not distinct:
+            return None
+        if pages[0] is None:
+            result = reducer.function(Values(distinct, counts, ends[0] and ends))
+        elif isinstance(reducer, Fold):
+            result = reducer.finish(reduce(reducer.merge, map(_summary, pages)))
+        else:
+            result = reducer.function(PagedValues(pages, counts, read_page))
+        fitted = pa.scalar(result, arrow_type).as_py()
+        if pa.types.is_integer(arrow_type) and fitted != result:
+            raise TypeError(f"{result!r} is no whole number")
+        return fitted
 
     def reduce_batch(groups: pa.Array) -> pa.Array:
-        distinct, counts, ends = (field.to_pylist() for field in groups.values.flatten())
-        outcomes = [
-            attempt(Values(distinct[a:b], counts[a:b], ends[a] and ends[a:b])) if a < b else (None, None)
-            for a, b in pairwise(groups.offsets.to_pylist())
-        ]
+        outcomes = [_attempt(reduced, *group) for group in _fields_by_row(groups)]
         return pa.array(outcomes, pa.struct({"value": arrow_type, "error": pa.string()}))
 
     # The mark keeps the optimizer from calling the function once for the value and again for the error.

@@ -10,16 +10,8 @@ from wattledger.functions import named
 from wattledger.jobs import Source, job, step
 from wattledger.operators.geocoding import known_states, resolve_states
 from wattledger.operators.joins import attach
-from wattledger.operators.reducing import (
-    GREATEST,
-    ONLY_VALUE,
-    SOLE_MODE,
-    Reducer,
-    Rule,
-    Values,
-    error_rows,
-    reduce_groups,
-)
+from wattledger.operators.reducers import GREATEST, ONLY_VALUE, SOLE_MODE, Reducer, Values
+from wattledger.operators.reducing import Rule, error_rows, error_text, reduce_groups
 from wattledger.plans.operations.receipts import load_fuel_receipts
 
 SUPPLY_KEY = ["plant_id", "supplier_name", "energy_source", "report_year"]
@@ -74,8 +66,7 @@ def aggregate_with_errors(
     is null and `errors` says why. With `strict`, the first failure ends the job.
     """
     terms = supply_terms(spark, source, rules=rules, strict=strict).withColumnRenamed("row_count", "deliveries")
-    texts = "sort_array(transform(map_entries(errors), error -> error.key || '=' || error.value))"
-    return terms.withColumn("errors", F.expr(f"nullif(array_join({texts}, '|'), '')"))
+    return terms.withColumn("errors", error_text())
 
 
 def _unresolved_states(mines: DataFrame) -> DataFrame:
