@@ -1,4 +1,5 @@
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -46,6 +47,23 @@ def test_a_stored_manifest_tells_changed_unknown_and_missing_rows(spark, documen
     assert rows_of(manifest.missing(presented).select("key")) == [(rows[3]["doc_id"],)]
 
 
+def test_two_manifests_tell_their_changes_and_a_rebuilt_one_fails_the_published_root(documents, rows):
+    edited = [{**rows[0], "text": None}, {**rows[75], "lang": "fr"}, rows[80], {"doc_id": 5000, "lang": "en"}]
+    later = [*edited, *(row for place, row in enumerate(rows) if place not in (0, 75, 103)), {"text": "No id."}]
+    old, new = (build_manifest(documents(own), ManifestLayout(block_height=4)) for own in (rows, later))
+    before, after = (Counter((row.get("doc_id"), leaf_of(row)) for row in own) for own in (rows, later))
+    added, removed = (Counter(key for key, _ in surplus.elements()) for surplus in (after - before, before - after))
+
+    changes = new.changes_since(old).collect()
+    assert {row.key: row[1:3] for row in changes} == {key: (added[key], removed[key]) for key in added | removed}
+    assert Counter(row.change for row in changes) == {"added": 3, "changed": 2, "removed": 1}
+    assert old.changes_since(old).isEmpty()
+    assert new.verify(documents(later), new.root()).where("verified").count() == len(later)
+    assert new.verify(documents(later), old.root()).where("verified").isEmpty()
+    with pytest.raises(ValueError, match="one layout"):
+        new.changes_since(Manifest(ManifestLayout(), old.entries, old.blocks))
+
+
 def test_a_lone_leaf_is_the_root_and_no_rows_have_none(documents):
     (only,) = build_manifest(documents([(1, None)])).verify(documents([(1, None)])).collect()
     assert (only.leaf, only.subroot, only.root, only.proof, only.verified) == (*[digest("1:1----")] * 3, [], True)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wattledger.functions import named
 from wattledger.llm.execution import store
-from wattledger.operators.joins import attach
+from wattledger.operators.joins import attach, stack
 from wattledger.operators.ordered import scan_in_order
 
 DIGEST_WIDTH = 64
@@ -35,6 +35,7 @@ class ManifestLayout:
     def __post_init__(self) -> None:
         if self.arity < 2 or self.block_height < 1 or self.block_size > 2**16:
             raise ValueError("A parent has two children or more, and a block from one level to 65,536 nodes")
+        object.__setattr__(self, "fields", tuple(self.fields))
 
     @property
     def block_size(self) -> int:
@@ -73,12 +74,15 @@ class Manifest:
         """Give each entry its `subroot`, `root` and `proof`: the siblings `before` and `after` it on each level."""
         return _with_proofs(self.entries, self.blocks, self.layout)
 
-    def verify(self, rows: DataFrame) -> DataFrame:
+    def verify(self, rows: DataFrame, published_root: str | None = None) -> DataFrame:
         """Tell for each row whether it is `verified`: whether its leaf and its entry's proof fold to the root.
 
         Gives the columns of `proofs`, the `presented_leaf` and the `folded_root`. A row's entry is the first
         with its key and leaf, or else the first with its key. A row whose key has no entry is null in
         the entry's columns and is not verified. Null keys match, and other columns are ignored.
+
+        Whoever can change the rows may also rebuild their manifest. Given the `published_root`, a row is
+        verified only if it folds to that, so the stored tables need not be trusted.
         """
         presented = rows.select(*named(key=F.col(self.layout.key), leaf=self.layout.leaf()))
         place = "min(struct(tree, position, leaf))"
@@ -90,12 +94,35 @@ class Manifest:
         placed = found.selectExpr("key", "leaf AS presented_leaf", "coalesce(exact, by_key) AS entry")
         proven = _with_proofs(placed.select("key", "entry.*", "presented_leaf"), self.blocks, self.layout)
         folded = proven.withColumn("folded_root", fold_proof(F.col("presented_leaf"), F.col("proof")))
-        return folded.withColumn("verified", F.expr("coalesce(folded_root = root, false)"))
+        trusted = F.col("root") if published_root is None else F.lit(published_root)
+        return folded.withColumn("verified", F.coalesce(F.col("folded_root") == trusted, F.lit(False)))
 
     def missing(self, rows: DataFrame) -> DataFrame:
         """Return the entries whose key no row has."""
         return attach(self.entries, rows.select(F.col(self.layout.key).alias("key")).distinct(), ["key"], "left_anti")
 
+    def changes_since(self, older: "Manifest") -> DataFrame:
+        """List each `key` whose rows differ from those of an older manifest, without reading either dataset.
+
+        Gives the numbers of its rows `added` and `removed`, and the `change`: one of those two words, or
+        `changed` for both. Every copy of a repeated row counts, and null is a key like any other. Blocks
+        that hold the same leaves in both manifests are set aside, so only the entries of the others are
+        compared. An insertion shifts the later blocks of its tree, which costs work and changes no result.
+        """
+        if older.layout != self.layout or self.layout.key not in self.layout.fields:
+            raise ValueError("Manifests are compared under one layout, whose leaves cover the key")
+        sides = ((self, 1), (older, -1))
+        # The block of a lone leaf has no levels.
+        content = "coalesce(sha2(get(levels, 0), 256), subroot) AS content"
+        versions = stack(side.blocks.selectExpr(*_BLOCK, content) for side, _ in sides).groupBy(*_BLOCK, "content")
+        differing = store(versions.count().where("count = 1").select(*_BLOCK).distinct(), "differing_blocks")
+        block = f"position div {self.layout.block_size} AS block"
+        entries = stack(side.entries.selectExpr("*", block, f"{sign} AS sign") for side, sign in sides)
+        gains = attach(entries, differing, _BLOCK, "left_semi").groupBy("key", "leaf").agg(*named(gain="sum(sign)"))
+        counts = named(added="sum(greatest(gain, 0))", removed="sum(greatest(-gain, 0))")
+        change = "CASE WHEN removed = 0 THEN 'added' WHEN added = 0 THEN 'removed' ELSE 'changed' END AS change"
+        return gains.where("gain != 0").groupBy("key").agg(*counts).selectExpr("*", change)
+
 
 def build_manifest(
     rows: DataFrame, layout: ManifestLayout = ManifestLayout(), *, folder: str | None = None
