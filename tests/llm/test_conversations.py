@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 from itertools import product
 
 import numpy as np
@@ -10,7 +11,7 @@ import pytest
 from tests.comparing import rows_of
 from tests.llm.corpora import CLASHING, prose, with_clashing_columns
 from tests.llm.plain_repair import by_trying_everything, plain_summary
-from wattledger.llm.conversations import repair_conversations, summarise_repairs
+from wattledger.llm.conversations import BLOCK_TURNS, repair_conversations, repaired_turns, summarise_repairs
 from wattledger.llm.least_paths import NO_ARC, LayeredGraphs, solve
 from wattledger.llm.turn_edits import END, EditCosts, Grammar
 
@@ -64,6 +65,30 @@ def test_blocks_of_any_size_give_the_plain_result(summaries, many_blocks, turns_
     assert expected[1000][-2] == "D" * 40 + "KIK"
 
 
+def test_conversations_that_end_at_the_border_of_a_part_are_summed_up_by_part(summaries, written_plans):
+    chance = random.Random(2)
+    conversations = {size: random_turns(chance, size) for size in (BLOCK_TURNS - 1, BLOCK_TURNS, BLOCK_TURNS + 1)}
+    conversations[None] = [*((place, "user", "") for place in range(BLOCK_TURNS)), (BLOCK_TURNS, "user", "Hello?")]
+    assert summaries(conversations) == {key: plain_summary(turns) for key, turns in conversations.items()}
+    assert re.search(r"Exchange hashpartitioning\((.*)", written_plans[-1])[1].count("part#") == 1
+
+
+def test_repaired_turns_are_gapless_in_order_and_hash_to_the_summary(frame, many_blocks):
+    chance = random.Random(3)
+    conversations = {key: random_turns(chance, chance.randint(1, 40)) for key in [None, *range(40)]}
+    conversations[99] = [(0, "user", None)]
+    turns = frame(TURNS, [(key, *row) for key, own in conversations.items() for row in own])
+    edits = repair_conversations(turns.selectExpr("*", "text AS number", "1 AS `_block`", "2 AS `a.b`"))
+    rows = repaired_turns(edits).orderBy("turn").collect()
+    for key, given in conversations.items():
+        own = [row for row in rows if row.conv_id == key]
+        assert [row.turn for row in own] == list(range(len(own)))
+        assert re.fullmatch("(s?(ua)+)?", "".join(row.role[0] for row in own))
+        spelt = "\n".join(f"{row.role}:{row.text}" for row in own)
+        assert hashlib.sha256(spelt.encode()).hexdigest() == plain_summary(given)[-1]
+    assert all(row[-3:] == ((None,) * 3 if row.edit == "insert" else (row.text, 1, 2)) for row in rows)
+
+
 def test_edits_show_the_repaired_turns_and_carry_other_columns(frame):
     long = prose(1, 50_000)
     given = [
@@ -101,7 +126,7 @@ def test_another_grammar_and_other_costs_are_followed(frame):
 
 def test_no_turns_give_no_edits_and_an_expected_conversation_is_still_listed(frame):
     edits = repair_conversations(frame(TURNS))
-    assert edits.isEmpty() and summarise_repairs(edits).isEmpty()
+    assert edits.isEmpty() and summarise_repairs(edits).isEmpty() and repaired_turns(edits).isEmpty()
     listed = summarise_repairs(edits, frame("conv_id long", [(7,), (7,)]))
     assert rows_of(listed) == [(7, 0, 0, 0, 0, 0, 0, "", hashlib.sha256().hexdigest())]
 

@@ -14,8 +14,8 @@ from wattledger.llm.documents import WHITE_SPACE, whole_text
 from wattledger.llm.execution import store
 from wattledger.llm.least_paths import solve, solve_in_blocks
 from wattledger.llm.turn_edits import CHAT, END, EditCosts, Grammar, TurnEdits
-from wattledger.operators.joins import attach, with_group_values
-from wattledger.operators.ordered import scan_in_order
+from wattledger.operators.joins import attach, stack, with_group_values
+from wattledger.operators.ordered import number_rows, scan_in_order
 
 BLOCK_TURNS = 1024
 TURN_ORDER = ("turn", "role", "text")
@@ -39,7 +39,7 @@ def repair_conversations(
     Of equally cheap ways, that whose edits' initials come first in the alphabet is taken. There is one
     row for each given turn and one for each inserted turn, in the order of `position` and `place`. It
     has its `edit` (`keep`, `rerole`, `delete` or `insert`), its `cost`, and its `role` and `text` after
-    the edit. The repaired conversation is the rows that are not deleted.
+    the edit. `repaired_turns` makes a table of conversations out of these rows.
 
     A given turn also keeps its other columns, whatever their names, and tells its `given_role`, the
     `missing_turns` before it, whether it `is_illegal` after the turn before it, and its first `fault`:
@@ -56,7 +56,7 @@ def repair_conversations(
     given = turns.select(
         "conv_id",
         *named(turn="bigint(turn)", role=whole_text("role"), text=whole_text("text")),
-        *(turns[f"`{name.replace('`', '``')}`"].alias(f"other_{place}") for place, name in enumerate(others)),
+        *_set_aside(turns, others),
     )
 
     def if_given(column: str) -> Column:
@@ -74,31 +74,64 @@ def repair_conversations(
     )
 
 
+def repaired_turns(edits: DataFrame) -> DataFrame:
+    """Carry out the edits of `repair_conversations`, and number each conversation's `turn` from 0 without gaps.
+
+    A turn keeps its `edit`, so that training can mask the inserted ones, and its other columns. A
+    conversation that lost all its turns has no rows. No task needs a whole conversation.
+    """
+    others = [name for name in edits.columns if name not in EDIT_COLUMNS]
+    kept = edits.where("edit != 'delete'").select(
+        "conv_id", "position", "place", "role", "text", "edit", *_set_aside(edits, others)
+    )
+    numbered = number_rows(store(kept, "kept_turns"), ["conv_id"], ["position", "place"], "number")
+    turns = numbered.select("conv_id", F.col("number") - 1, *kept.drop("conv_id", "position", "place").columns)
+    return turns.toDF("conv_id", "turn", "role", "text", "edit", *others)
+
+
 def summarise_repairs(edits: DataFrame, expected: DataFrame | None = None) -> DataFrame:
     """Give each conversation of `repair_conversations` its `TOTALS`, its `audit` and its `repaired_sha256`.
 
     The audit spells the edits by their capital initials. The digest is that of the repaired turns as
     `role:text`, joined by line feeds. A `conv_id` of `expected` that has no turns is listed too, with
-    zeros, an empty audit and the digest of no text. SHA-256 cannot be split, so the blocks of a
-    conversation stream through one task, which holds a batch of them at a time.
+    zeros, an empty audit and the digest of no text.
+
+    Edits are summed up in parts of `BLOCK_TURNS` turns, wherever those fall, which settles a conversation
+    of one part. SHA-256 cannot be split, so the parts of a longer one then stream through one task, a
+    batch at a time.
     """
     line = "if(edit = 'delete', NULL, role || ':' || text)"
     in_order = f"sort_array(collect_list(struct(position, place, upper(left(edit, 1)) AS letter, {line} AS line)))"
-    parts = edits.repartition("conv_id").groupBy("conv_id", F.expr(f"position div {BLOCK_TURNS} AS part"))
-    parts = parts.agg(*named(**TOTALS, steps=in_order)).selectExpr(
-        *("conv_id", "part", *TOTALS),
-        "concat_ws('', steps.letter) AS audit",
-        r"binary(concat_ws('\n', steps.line)) AS lines",
+    by_part = edits.withColumn("part", F.expr(f"position div {BLOCK_TURNS}")).repartition("conv_id", "part")
+    gathered = by_part.groupBy("conv_id", "part").agg(
+        *named(**TOTALS, steps=in_order, is_whole=f"max(position) < {BLOCK_TURNS - 1}")
+    )
+    lines = r"binary(concat_ws('\n', steps.line))"
+    spelt = named(
+        audit="concat_ws('', steps.letter)",
+        repaired_sha256=f"if(is_whole, sha2({lines}, 256), NULL)",
+        lines=f"if(is_whole, NULL, {lines})",
     )
+    parts = store(gathered.select("conv_id", "part", *TOTALS, *spelt), "conversation_parts")
+    unfinished = parts.where("repaired_sha256 IS NULL").drop("repaired_sha256")
+    summaries = [parts.where("repaired_sha256 IS NOT NULL").drop("part", "lines"), _joined_parts(unfinished)]
+    if expected is not None:
+        absent = expected.select("conv_id").distinct().subtract(parts.where("part = 0").select("conv_id"))
+        nothing = named(**dict.fromkeys(TOTALS, "0L"), audit="''", repaired_sha256="sha2('', 256)")
+        summaries.append(absent.select("conv_id", *nothing))
+    return stack(summaries)
+
+
+def _set_aside(df: DataFrame, names: list[str]) -> list[Column]:
+    """Name a caller's columns by their places, so that none clashes with a working column."""
+    return [df[f"`{name.replace('`', '``')}`"].alias(f"other_{place}") for place, name in enumerate(names)]
+
+
+def _joined_parts(parts: DataFrame) -> DataFrame:
     schema = f"{parts.drop('lines').schema.toNullable().toDDL()}, digest string"
     digested = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part").mapInArrow(_running_digests, schema)
-    if expected is not None:
-        nothing = named(part="-1L", **dict.fromkeys(TOTALS, "0L"), audit="''", digest="sha2('', 256)")
-        digested = digested.unionByName(expected.select("conv_id").distinct().select("*", *nothing))
-    gathered = F.expr("sort_array(collect_list(struct(part, audit, digest))) AS parts")
-    return digested.groupBy("conv_id").agg(*sums(*TOTALS), gathered).selectExpr(
-        "conv_id", *TOTALS, "concat_ws('', parts.audit) AS audit", "element_at(parts, -1).digest AS repaired_sha256"
-    )
+    audit = "concat_ws('', sort_array(collect_list(struct(part, audit))).audit)"
+    return digested.groupBy("conv_id").agg(*sums(*TOTALS), *named(audit=audit, repaired_sha256="max_by(digest, part)"))
 
 
 def _solved_blocks(turns: DataFrame, edits: TurnEdits, turns_per_block: int) -> DataFrame:
