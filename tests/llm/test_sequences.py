@@ -13,7 +13,8 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.comparing import rows_of
-from tests.llm.corpora import collected, odd_rows, with_clashing_columns
+from tests.llm.corpora import collected, odd_rows, prose, with_clashing_columns
+from wattledger.llm import tokenizing
 from wattledger.llm.queries import pack_documents
 from wattledger.llm.sequences import Piece, pack_sequences, pack_stream, sequence_pieces
 from wattledger.llm.tokenizing import DEFAULT_TOKENIZER, BatchEncoder, tokenize_texts
@@ -56,6 +57,17 @@ def test_every_letter_is_a_letter_to_the_library_too(encoder, library_ids):
     assert encoder.encode(pa.array([text]))[0].as_py() == as_bytes(library_ids(text))
 
 
+def test_remembered_words_keep_their_ids_and_stop_growing_at_the_bound(library_ids, monkeypatch):
+    monkeypatch.setattr(tokenizing, "REMEMBERED_BYTES", 1000)
+    encoder, sizes = BatchEncoder(Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER).read_text()), []
+    for seed in (0, 1, 0, 2):
+        letters = "".join(random.Random(seed).choices("abcé  ", k=3000))
+        texts = [letters, "", f"{prose(seed, 300)} ", " "]
+        assert encoder.encode(pa.array(texts)).to_pylist() == [as_bytes(library_ids(text)) for text in texts]
+        sizes.append(len(encoder.openings.texts))
+    assert min(sizes) == max(sizes) > 100
+
+
 @pytest.mark.parametrize("name", [DEFAULT_TOKENIZER, "word_bpe_49k.json"])
 def test_odd_texts_are_tokenized_whole_and_ended(documents, name):
     rows = collected(tokenize_texts(documents(odd_rows()), end_id=7, path=Path(os.environ["TOKENIZER_DIR"], name)))

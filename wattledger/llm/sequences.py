@@ -18,14 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from wattledger.llm.execution import store
+from wattledger.llm.execution import BATCH_BYTES, bound_arrow_batches, store
 from wattledger.llm.tokenizing import ID_TYPE
 from wattledger.operators.joins import attach
 
 SEQUENCE_COLUMNS = """sequence_id long, n_tokens long, token_bytes binary,
     pieces array<struct<doc_id: long, start: long, length: long, doc_tokens: long, offset: long>>"""
 ID_BYTES = ID_TYPE.itemsize
-_BYTES_PER_BATCH = 4 * 2**20
 
 
 class Piece(NamedTuple):
@@ -129,6 +128,7 @@ def pack_sequences(
     """
     if capacity < 1 or pieces_per_stream < 1:
         raise ValueError("A sequence holds at least one id, and a stream at least one piece")
+    bound_arrow_batches(docs.sparkSession)
     schema, padding = StructType.fromDDL(SEQUENCE_COLUMNS), np.array([pad_id], ID_TYPE).tobytes()
     row_type = to_arrow_type(schema)
     pieces, streams = _dealt_pieces(docs, capacity, pieces_per_stream, seed)
@@ -144,7 +144,7 @@ def pack_sequences(
         for stream, members in groupby(rows, itemgetter(0)):
             windows = pack_stream((Piece(*row[1:]) for row in members), capacity, top_up)
             sequences = (described(place * streams + stream, window) for place, window in enumerate(windows))
-            for some in batched(sequences, 1 + _BYTES_PER_BATCH // (capacity * ID_BYTES)):
+            for some in batched(sequences, 1 + BATCH_BYTES // (capacity * ID_BYTES)):
                 yield pa.RecordBatch.from_struct_array(pa.array(some, row_type))
 
     in_order = pieces.repartitionById(streams, "stream").sortWithinPartitions("stream", "lot", "doc_id", "start")

@@ -1,7 +1,7 @@
 """Encoding texts with a `tokenizers` file, to ids in the layout that training loaders map into memory."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain, pairwise
 from pathlib import Path
 
@@ -15,10 +15,12 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from wattledger.llm.arrays import binary_array, binary_content, bounded_slices, offsets_of
 from wattledger.llm.documents import whole_text
+from wattledger.llm.execution import bound_arrow_batches
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
 TEXT_BYTES_AT_ONCE = 16 * 2**20
+REMEMBERED_BYTES = 16 * 2**20
 
 # Byte-level vocabularies spell a printable byte as itself, and the others as the code points from 256 on.
 _IS_PRINTABLE = np.array([chr(byte).isprintable() and byte != ord(" ") for byte in range(256)])
@@ -36,10 +38,14 @@ def tokenize_texts(docs: DataFrame, *, end_id: int, path: str | Path | None = No
     """
     definition = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text("utf-8")
     end = np.array([end_id], ID_TYPE).tobytes()
+    bound_arrow_batches(docs.sparkSession)
+    # A Python worker keeps a broadcast from task to task, and with it the encoder and the words that it knows.
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     @F.arrow_udf("binary")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = BatchEncoder(definition)
+        kept = shared.value
+        encoder = kept.get("encoder") or kept.setdefault("encoder", BatchEncoder(kept["definition"]))
         for texts in batches:
             parts = bounded_slices(pc.binary_length(texts).to_numpy(), TEXT_BYTES_AT_ONCE)
             yield pc.binary_join_element_wise(pa.concat_arrays(encoder.encode(texts[part]) for part in parts), end, b"")
@@ -48,6 +54,25 @@ def tokenize_texts(docs: DataFrame, *, end_id: int, path: str | Path | None = No
     return docs.withColumn("token_bytes", encoded.asNondeterministic()(F.make_valid_utf8(whole_text())))
 
 
+class KnownIds:
+    """Encodes distinct texts, and remembers their ids until it holds `REMEMBERED_BYTES`. Common words come early."""
+
+    def __init__(self, encode: Callable[[pa.Array], pa.Array]):
+        self._encode, self.texts, self._ids = encode, pa.array([], pa.string()), pa.array([], pa.binary())
+
+    def ids_of(self, distinct: pa.Array) -> pa.Array:
+        places = pc.index_in(self.texts, distinct)
+        is_known = places.is_valid()
+        known = places.filter(is_known).to_numpy()
+        new = np.delete(np.arange(len(distinct)), known)
+        new_ids = self._encode(distinct.take(new))
+        ids = pa.concat_arrays([self._ids.filter(is_known), new_ids]).take(np.concatenate([known, new]).argsort())
+        if self.texts.nbytes + self._ids.nbytes < REMEMBERED_BYTES:
+            self.texts = pa.concat_arrays([self.texts, distinct.take(new)])
+            self._ids = pa.concat_arrays([self._ids, new_ids])
+        return ids
+
+
 class BatchEncoder:
     """Gives the ids that a tokenizer would. A plain byte-level one is asked only once for each distinct word."""
 
@@ -57,6 +82,7 @@ class BatchEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.goes_by_word = _is_plain_byte_level(self.tokenizer)
+        self.openings, self.rests = KnownIds(self._encode_letters), KnownIds(self._encode_whole)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Return the bytes of the ids of each text, none of which is null."""
@@ -66,8 +92,9 @@ class BatchEncoder:
         is_cut = np.ones(len(content) + 1, bool)
         is_cut[:-1] = content == ord(" ")
         spaces = np.flatnonzero(is_cut[:-1])
-        is_last = np.isin(spaces + 1, text_starts)
-        is_cut[spaces] = ~is_last & ~_MAY_BEGIN_SPACE[content.take(spaces + 1, mode="clip")]
+        is_cut[spaces] = ~_MAY_BEGIN_SPACE[content.take(spaces + 1, mode="clip")]
+        # The space that ends a text opens no word.
+        is_cut[text_starts - 1] = False
         is_cut[text_starts] = True
         word_starts = np.flatnonzero(is_cut)
         words = binary_array(content, word_starts).dictionary_encode()
@@ -81,12 +108,14 @@ class BatchEncoder:
         borders = np.repeat(starts, 2)[1:]
         borders[1::2] -= pc.binary_length(rests.dictionary).take(rests.indices).to_numpy()
         openings = binary_array(content, borders)[::2].dictionary_encode()
+        opening_ids = self.openings.ids_of(openings.dictionary.cast(pa.string()))
+        rest_ids = self.rests.ids_of(rests.dictionary)
+        return pc.binary_join_element_wise(opening_ids.take(openings.indices), rest_ids.take(rests.indices), b"")
 
-        letters, starts = binary_content(openings.dictionary)
+    def _encode_letters(self, openings: pa.Array) -> pa.Array:
+        letters, starts = binary_content(openings)
         spelt, split = _BYTE_SPELLINGS[letters].tobytes().decode("utf-16-le"), self.tokenizer.model.tokenize
-        opening_ids = _as_bytes([[token.id for token in split(spelt[a:b])] for a, b in pairwise(starts.tolist())])
-        rest_ids = self._encode_whole(rests.dictionary)
-        return pc.binary_join_element_wise(opening_ids.take(openings.indices), rest_ids.take(rests.indices), b"")
+        return _as_bytes([[token.id for token in split(spelt[a:b])] for a, b in pairwise(starts.tolist())])
 
     def _encode_whole(self, texts: pa.Array) -> pa.Array:
         return _as_bytes([self.tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()])
