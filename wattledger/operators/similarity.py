@@ -79,7 +79,7 @@ class SimilaritySearch:
     def __init__(self, records: DataFrame, record: str, period: str, layout: RecordLayout, threshold: float):
         if not 0 < threshold <= 1:
             raise ValueError(f"A threshold lies above 0 and is at most 1, unlike {threshold}")
-        self.layout, self.threshold, self.comparisons = layout, threshold, 0
+        self.layout, self.threshold, self._best = layout, threshold, None
         self.traits = {f"trait_{place}": weight**2 for place, weight in enumerate(layout.categories.values())}
         self.amounts = [f"amount_{place}" for place in range(len(layout.amounts))]
         self.vector = ["period", "name", *self.traits, *self.amounts]
@@ -88,6 +88,10 @@ class SimilaritySearch:
         self.records = materialize(described, "records")
         self.variants = materialize(self._variants(), "variants")
 
+    @property
+    def comparisons(self) -> int:
+        return 0 if self._best is None else self._best.selectExpr("coalesce(sum(scored), 0)").first()[0]
+
     def matches(self) -> DataFrame:
         postings = materialize(self._postings(), "postings")
         filed = postings.withColumnRenamed("period", "match_period")
@@ -100,9 +104,13 @@ class SimilaritySearch:
         cells = self._trees(filed, leads, longest) if longest else None
         while longest:
             opened = leads.withColumnRenamed("cell", "parent").drop("members", "match", "bound")
-            parts = self._bounded(attach(opened, cells, [*_LIST, "parent"], "inner"))
+            parts = self._able_to_beat(self._bounded(attach(opened, cells, [*_LIST, "parent"], "inner")), best)
+            if longest <= PARTS_PER_CELL:
+                # These parts are single variants, which leave nothing to open and so need not be stored.
+                best = self._improved(best, parts)
+                break
             largest = "coalesce(max(members) FILTER (WHERE members > 1), 0)"
-            parts, (longest,) = materialize_with(self._able_to_beat(parts, best), "leads", largest)
+            parts, (longest,) = materialize_with(parts, "leads", largest)
             best = self._improved(best, parts)
             leads = self._able_to_beat(parts.where("members > 1"), best)
 
@@ -183,7 +191,8 @@ class SimilaritySearch:
 
     def _improved(self, best: DataFrame | None, leads: DataFrame) -> DataFrame:
         """Score the `match` of each lead exactly, and keep the best one of each search."""
-        vectors = self.variants.select("variant", F.struct("weights", "size", *self.traits, *self.amounts).alias("a"))
+        vector = F.struct("name", "weights", "size", *self.traits, *self.amounts)
+        vectors = self.variants.select("variant", vector.alias("a"))
         pairs = over_all_cores(leads.select(*_SEARCH, "match"), *_SEARCH).distinct()
         pairs = attach(attach(pairs, vectors, ["variant"]), vectors.toDF("match", "b"), ["match"])
         dot = _total(
@@ -193,14 +202,17 @@ class SimilaritySearch:
                 *(f"a.{amount} * b.{amount}" for amount in self.amounts),
             ]
         )
-        scored = pairs.withColumn("names", name_cosine(F.col("a.weights"), F.col("b.weights"))).selectExpr(
+        # Most records keep their name from one period to the next, and then no terms need matching up.
+        is_namesake = F.expr("a.name = b.name AND a.weights IS NOT NULL")
+        names = F.when(is_namesake, 1.0).otherwise(name_cosine(F.col("a.weights"), F.col("b.weights")))
+        scored = pairs.withColumn("names", names).selectExpr(
             *_SEARCH, "match", f"{_rounded(f'{dot} / sqrt(a.size * b.size)')} AS similarity", "1L AS scored"
         )
         ranked = stack([scored] if best is None else [best, scored]).groupBy(*_SEARCH)
         winner = "min_by(match, struct(-similarity, match))"
         winners = ranked.agg(*named(match=winner, similarity="max(similarity)", scored="sum(scored)"))
-        best, (self.comparisons,) = materialize_with(winners, "best_matches", "coalesce(sum(scored), 0)")
-        return best
+        self._best = materialize(winners, "best_matches")
+        return self._best
 
     def _trees(self, postings: DataFrame, leads: DataFrame, longest: int) -> DataFrame:
         """Cut the lists of some leads into cells, and those into parts, down to single variants.
