@@ -12,7 +12,7 @@ def test_even_lopsided_negative_idle_and_unreported_pollutants(spark, frame):
         "XA": [(3.0, 0.0, 1.0), (3.0, 0.0, 2.0), (3.0, 0.0, 3.0), (3.0, 8.0, None)],
         "XB": [(-1.0, 0.0, None), (5.0, 0.0, None)],
     }
-    rows = [{"report_year": 2021, "state": key, **dict(zip(POLLUTANTS, hour))} for key in masses for hour in masses[key]]
+    rows = [{"report_year": 2021, "state": key, **dict(zip(POLLUTANTS, row))} for key in masses for row in masses[key]]
     source = Source(tables={"hourly_emissions": frame(HOURLY_EMISSIONS.columns, rows)})
     assert rows_of(emission_concentration(spark, source)) == [
         (2021, "XA", 4, 0, 0.75, pytest.approx(2 / 9), None),
