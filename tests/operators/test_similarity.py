@@ -85,3 +85,25 @@ def test_copies_of_one_record_are_searched_once(searched):
 def test_a_threshold_that_everything_reaches_is_refused(frame):
     with pytest.raises(ValueError, match="threshold"):
         SimilaritySearch(frame(RECORDS), "id", "year", LAYOUT, 0)
+
+
+def yearly_records(plants: int) -> list[tuple]:
+    chance, words, rows = random.Random(1), "alder birch cedar elm fir hazel mill falls creek point".split(), []
+    for _ in range(plants):
+        plant = " ".join(chance.sample(words, 3)), chance.choice(["steam", "gas"]), chance.randrange(3)
+        years = [year for year in range(12) if chance.random() < 0.8]
+        rows += [(year, *plant, chance.random(), chance.choice([0.0, 1.0])) for year in [*years, years[0]]]
+    return [(number, *row) for number, row in enumerate(rows)]
+
+
+def test_a_plant_that_repeats_every_year_is_not_filed_again_for_each(searched, monkeypatch):
+    stored, materialize = [], similarity.materialize
+    monkeypatch.setattr(similarity, "materialize", lambda *given: stored.append(materialize(*given)) or stored[-1])
+    records = yearly_records(40)
+    searched(records)
+    assert max(table.count() for table in stored) < 12 * len(records)
+
+
+def test_short_and_crowded_lists_together_lose_no_match(searched, monkeypatch):
+    monkeypatch.setattr(similarity, "SHORT_LIST_LIMITS", (4, 6))
+    searched(yearly_records(40), 0.6)

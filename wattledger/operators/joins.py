@@ -10,6 +10,9 @@ from wattledger.errors import require_empty
 from wattledger.functions import named
 from wattledger.functions.aggregates import only_value, varies
 
+# About 100 MB as a hash table of a few short columns.
+BROADCAST_ROWS = 1_000_000
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """Append frames by column name; a column that a frame lacks is null on its rows."""
@@ -27,6 +30,11 @@ def attach(df: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "lef
     return df.join(other.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Count a narrow table and mark it for broadcast if it is small, so that a far larger one is joined in place."""
+    return F.broadcast(lookup) if lookup.count() <= BROADCAST_ROWS else lookup
+
+
 def with_group_values(df: DataFrame, keys: Sequence[str], **aggregates: Column | str) -> DataFrame:
     """Put aggregates of each group on its rows. Unlike a window, no task needs a whole group."""
     return attach(df, df.groupBy(*keys).agg(*named(**aggregates)), keys)

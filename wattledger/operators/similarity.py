@@ -3,12 +3,15 @@
 A record is a vector of blocks: TF-IDF weighted character n-grams of its name, one-hot categories, and
 some scaled amounts. Similarity is the cosine of two such vectors.
 
-Records are filed in an inverted index, in one list for each term of their name, each set of their
-categories that could suffice for a match, and their period. Two records meet in the list of the rarest
-term and of all the categories that they share, where their similarity has a tight upper bound (as in
-Anastasiu and Karypis, 2014). Each search first scores one record of its most promising list, and
-then opens only what could beat its best match so far. A long list opens as a tree of cells of records
-with like amounts, each with a bound of its own. Nothing is capped or sampled.
+Records are filed in an inverted index, in one list for each term of their name and each set of their
+categories that could suffice for a match. Two records meet in the list of the rarest term and of all the
+categories that they share, where their similarity has a tight upper bound (as in Anastasiu and Karypis,
+2014). Most records keep name and categories from period to period, so such a history is filed only once.
+In a short list, the pairs of histories whose bound reaches the threshold are scored.
+
+A crowded list is searched by period instead. Each search first scores one record of its most promising
+list, and then opens only what could beat its best match so far. A long list opens as a tree of cells of
+records with like amounts, each with a bound of its own. Nothing is capped or sampled.
 """
 
 from collections.abc import Mapping, Sequence
@@ -21,18 +24,24 @@ from pyspark.sql import functions as F
 from wattledger.functions import named
 from wattledger.functions.aggregates import only_value
 from wattledger.operators.dedupe import top_per_key
-from wattledger.operators.joins import attach, over_all_cores, stack
+from wattledger.operators.joins import attach, broadcast_if_small, over_all_cores, stack, with_group_values
 from wattledger.operators.name_vectors import name_cosine, name_vectors
 from wattledger.operators.ordered import number_rows
 from wattledger.scratch import materialize, materialize_with
 
 PARTS_PER_CELL = 16
+# One pair of histories stands for all pairs of their periods. So the histories that a short list may hold
+# grow, between these limits, with the square of the number of times that each repeats.
+SHORT_LIST_LIMITS = (4, 2048)
+HISTORIES_PER_SQUARED_REPEAT = 64
 # Added to every bound, so that errors of arithmetic cannot rule a match out.
 LEEWAY = 1e-9
 
 _SEARCH = ["variant", "match_period"]
 _LIST = ["list", "match_period"]
 _CURVE_BITS = 56
+_NEEDED = "greatest(a.need * b.base, b.need * a.base)"
+_WINNER = {"match": "min_by(match, struct(-similarity, match))", "similarity": "max(similarity)"}
 
 
 @dataclass(frozen=True)
@@ -72,14 +81,15 @@ def _total(terms) -> str:
 class SimilaritySearch:
     """One run of `most_similar_by_period`. Afterwards `comparisons` tells how many pairs it had to score.
 
-    A variant stands for the records of one period with equal vectors. A lead is a list, or a cell of
-    one, in which a variant may find a match: it has a `bound`, and the smallest id in it is its `match`.
+    A variant stands for the records of one period with equal vectors. A history holds variants with the
+    same name and categories, at most one of each period. A lead is a list, or a cell of one, in which a
+    variant may find a match: it has a `bound`, and the smallest id in it is its `match`.
     """
 
     def __init__(self, records: DataFrame, record: str, period: str, layout: RecordLayout, threshold: float):
         if not 0 < threshold <= 1:
             raise ValueError(f"A threshold lies above 0 and is at most 1, unlike {threshold}")
-        self.layout, self.threshold, self._best = layout, threshold, None
+        self.layout, self.threshold, self._best, self._scored = layout, threshold, None, []
         self.traits = {f"trait_{place}": weight**2 for place, weight in enumerate(layout.categories.values())}
         self.amounts = [f"amount_{place}" for place in range(len(layout.amounts))]
         self.vector = ["period", "name", *self.traits, *self.amounts]
@@ -90,15 +100,116 @@ class SimilaritySearch:
 
     @property
     def comparisons(self) -> int:
-        return 0 if self._best is None else self._best.selectExpr("coalesce(sum(scored), 0)").first()[0]
+        searched = 0 if self._best is None else self._best.selectExpr("coalesce(sum(scored), 0)").first()[0]
+        return searched + sum(pairs.count() for pairs in self._scored)
 
     def matches(self) -> DataFrame:
-        postings = materialize(self._postings(), "postings")
+        histories = materialize(self._histories(), "histories")
+        postings = self._postings(over_all_cores(histories, "history"), "history", "periods", "need")
+        crowded = broadcast_if_small(materialize(self._crowded_lists(postings), "crowded_lists"))
+        best = self._best_of_pairs(histories, self._paired(postings, crowded))
+        if not crowded.isEmpty():
+            ids = attach(postings, crowded, ["list"], "left_semi").select("history").distinct()
+            own = ["name", "weights", "tails", "base", *self.traits, "inline(variants)"]
+            seekers = materialize(histories.join(ids, "history").selectExpr(*own), "crowded_variants")
+            settled, found = (attach(best, seekers, ["variant"], how) for how in ("left_anti", "left_semi"))
+            best = stack([settled, self._searched(seekers, crowded, found)])
+
+        represented = attach(self.records, self.variants.select("variant", *self.vector), self.vector)
+        found = attach(represented, best.where(F.col("similarity") >= self.threshold), ["variant"], "inner")
+        return found.select("record", "match_period", "match", "similarity")
+
+    def _variants(self) -> DataFrame:
+        """Give each variant its `history`, its squared length `size`, and as `base` that without its amounts."""
+        distinct = self.records.groupBy(*self.vector).agg(F.min("record").alias("variant"))
+        variants = with_group_values(distinct, ["period", "name", *self.traits], foremost="min(variant)")
+        history = F.xxhash64(F.isnull("name"), "name", *self.traits, F.nullif("variant", "foremost"))
+        has_grams = f"length(name) >= {min(self.layout.gram_sizes)}"
+        base = f"IF({has_grams}, {self.layout.name_weight**2}D, 0D) + {sum(self.traits.values())}D"
+        size = f"{base} + {_total(f'{amount} * {amount}' for amount in self.amounts)}"
+        return variants.select("variant", *self.vector, *named(history=history, base=base, size=size))
+
+    def _histories(self) -> DataFrame:
+        """Give each history its `variants`, their greatest `size`, its name's vector and its `need`.
+
+        Solving `_ceiling` for the threshold shows that no variant has a match unless the dot product of
+        names and categories, squared, is at least this `need` times the other's `base`.
+        """
+        variants = F.collect_list(F.struct("variant", "period", "size", *self.amounts))
+        histories = self.variants.groupBy("history", "name", "base", *self.traits).agg(
+            *named(variants=variants, periods="count(*)", size="max(size)")
+        )
+        unrounded = max(self.threshold - 1e-6, 0)
+        needy = histories.withColumn("need", F.col("base") - F.col("size") * (1 - unrounded**2))
+        return attach(needy, name_vectors(self.records, "name", *self.layout.gram_sizes), ["name"])
+
+    @staticmethod
+    def _crowded_lists(postings: DataFrame) -> DataFrame:
+        fewest, most = SHORT_LIST_LIMITS
+        lists = postings.groupBy("list").agg(*named(histories="count(*)", repeats="avg(periods) - 1"))
+        allowed = f"least({fewest} + {HISTORIES_PER_SQUARED_REPEAT} * repeats * repeats, {most})"
+        return lists.where(f"histories > {allowed}").select("list")
+
+    def _paired(self, postings: DataFrame, crowded: DataFrame) -> DataFrame:
+        """Give each `history` and `other` that could match, from the short lists of all categories that they share."""
+        short = over_all_cores(postings, "list").join(crowded, "list", "left_anti")
+        members = F.collect_list(F.struct("history", "tail", "base", "need", *self.traits))
+        lists = short.groupBy("list", "agreed").agg(members.alias("members")).where("size(members) > 1")
+        met = lists.withColumn("a", F.explode("members")).withColumn("b", F.explode("members"))
+        most = f"({self.layout.name_weight**2}D * a.tail * b.tail + agreed)"
+        meets_here = f"a.history < b.history AND {_total(self._agreements())} <= agreed + {LEEWAY}"
+        able = met.where(f"{meets_here} AND {most} * {most} >= {_NEEDED}")
+        return able.selectExpr("a.history AS history", "b.history AS other").distinct()
+
+    def _best_of_pairs(self, histories: DataFrame, pairs: DataFrame) -> DataFrame:
+        """Give each variant its best matches within its own history and those paired with it."""
+
+        def with_both(ends: DataFrame, description: Column) -> DataFrame:
+            described = histories.select("history", description.alias("a"))
+            halves = attach(ends, described.toDF("other", "b"), ["other"], "inner")
+            return over_all_cores(halves, "history").join(described, "history")
+
+        pairs = with_both(pairs, F.struct("name", "weights", "base", "need", *self.traits))
+        pairs = self._with_shared(pairs).selectExpr("history", "other", "shared", f"{_NEEDED} AS needed")
+        pairs = materialize(pairs, "history_pairs")
+        both_ways = "stack(2, history, other, other, history) AS (history, other)"
+        alike = pairs.where("shared * shared >= needed").selectExpr(both_ways, "shared")
+        own = histories.selectExpr("history", "history AS other", "base AS shared")
+        scored = (
+            with_both(stack([alike, own]), F.col("variants"))
+            .withColumn("a", F.explode("a"))
+            .withColumn("b", F.explode("b"))
+            .where("a.period != b.period")
+            .selectExpr("history", "a.variant", "b.period AS match_period", "b.variant AS match", self._similarity())
+        )
+        self._scored = [pairs, scored]
+        ranked = scored.where(F.col("similarity") >= self.threshold).groupBy("history", *_SEARCH)
+        return materialize(ranked.agg(*named(**_WINNER)).drop("history"), "paired_matches")
+
+    def _agreements(self) -> list[str]:
+        return [f"IF(a.{trait} = b.{trait}, {weight}D, 0D)" for trait, weight in self.traits.items()]
+
+    def _with_shared(self, pairs: DataFrame) -> DataFrame:
+        """Add `shared`, the dot product of the names and categories of `a` and `b`."""
+        # Equal names need no terms matched up.
+        is_namesake = F.expr("a.name = b.name AND a.weights IS NOT NULL")
+        names = F.when(is_namesake, 1.0).otherwise(name_cosine(F.col("a.weights"), F.col("b.weights")))
+        shared = _total([f"{self.layout.name_weight**2}D * names", *self._agreements()])
+        return pairs.withColumn("names", names).withColumn("shared", F.expr(shared))
+
+    def _similarity(self) -> str:
+        dot = _total(["shared", *(f"a.{amount} * b.{amount}" for amount in self.amounts)])
+        return f"{_rounded(f'try_divide({dot}, sqrt(a.size * b.size))')} AS similarity"
+
+    def _searched(self, seekers: DataFrame, crowded: DataFrame, best: DataFrame) -> DataFrame:
+        """Improve on the `best` matches of some variants from the crowded lists that they are in."""
+        postings = self._postings(over_all_cores(seekers, "variant"), "variant", "period", *self.amounts)
+        postings = materialize(attach(postings, crowded, ["list"], "left_semi"), "postings")
         filed = postings.withColumnRenamed("period", "match_period")
         lists = self._cells(filed, _LIST).withColumn("cell", F.lit(0).cast("bigint"))
         met = attach(over_all_cores(postings, "variant"), lists, ["list"], "inner").where("period != match_period")
         leads = materialize(self._bounded(met), "leads")
-        best = self._improved(None, top_per_key(leads, _SEARCH, F.desc("bound"), "match"))
+        best = self._improved(seekers, best, top_per_key(leads, _SEARCH, F.desc("bound"), "match"))
 
         leads, (longest,) = materialize_with(self._able_to_beat(leads, best), "leads", "coalesce(max(members), 0)")
         cells = self._trees(filed, leads, longest) if longest else None
@@ -107,29 +218,18 @@ class SimilaritySearch:
             parts = self._able_to_beat(self._bounded(attach(opened, cells, [*_LIST, "parent"], "inner")), best)
             if longest <= PARTS_PER_CELL:
                 # These parts are single variants, which leave nothing to open and so need not be stored.
-                best = self._improved(best, parts)
+                best = self._improved(seekers, best, parts)
                 break
             largest = "coalesce(max(members) FILTER (WHERE members > 1), 0)"
             parts, (longest,) = materialize_with(parts, "leads", largest)
-            best = self._improved(best, parts)
+            best = self._improved(seekers, best, parts)
             leads = self._able_to_beat(parts.where("members > 1"), best)
+        return best
 
-        represented = attach(self.records, self.variants.select("variant", *self.vector), self.vector)
-        found = attach(represented, best.where(F.col("similarity") >= self.threshold), ["variant"], "inner")
-        return found.select("record", "match_period", "match", "similarity")
-
-    def _variants(self) -> DataFrame:
-        """Give each variant its name's vector, its squared length `size`, and as `base` that without its amounts."""
-        distinct = self.records.groupBy(*self.vector).agg(F.min("record").alias("variant"))
-        variants = attach(distinct, name_vectors(self.records, "name", *self.layout.gram_sizes), ["name"])
-        base = f"IF(weights IS NULL, 0D, {self.layout.name_weight**2}D) + {sum(self.traits.values())}D"
-        size = f"{base} + {_total(f'{amount} * {amount}' for amount in self.amounts)}"
-        return over_all_cores(variants.select("*", *named(base=base, size=size)), "variant")
-
-    def _postings(self) -> DataFrame:
-        """File each variant in every `list` in which it could meet a match, with the weight `agreed` on there.
+    def _postings(self, vectors: DataFrame, *columns: str) -> DataFrame:
+        """File variants or histories in every `list` in which they could meet a match, with the weight `agreed` there.
 
-        All variants have one last term without weight, for the pairs whose names share nothing.
+        All have one last term without weight, for the pairs whose names share nothing.
         """
 
         def filing(is_agreed: tuple[bool, ...]) -> str:
@@ -139,9 +239,9 @@ class SimilaritySearch:
             return f"struct(xxhash64({key}) AS list, {sum(agreed.values())}D AS agreed{''.join(free)})"
 
         filings = ", ".join(map(filing, product((True, False), repeat=len(self.traits))))
-        own = ["variant", "period", "base", "size", *self.traits, *self.amounts]
+        own = [*columns, "base", "size", *self.traits]
         tails = "array_append(coalesce(tails, array()), struct(0L AS term, 0D AS tail))"
-        terms = self.variants.selectExpr(*own, f"inline_outer({tails})")
+        terms = vectors.selectExpr(*own, f"inline_outer({tails})")
         least_base = f"(IF(tail > 0, {self.layout.name_weight**2}D, 0D) + {sum(self.traits.values())}D)"
         most = self._ceiling(f"{self.layout.name_weight**2}D * tail + agreed", least_base)
         filed = terms.selectExpr(*own, "tail", f"inline(array({filings}))")
@@ -189,28 +289,14 @@ class SimilaritySearch:
         beats = "bound > held OR bound = held AND match < holder"
         return attach(leads, held, _SEARCH, "inner").where(beats).drop("held", "holder")
 
-    def _improved(self, best: DataFrame | None, leads: DataFrame) -> DataFrame:
+    def _improved(self, seekers: DataFrame, best: DataFrame, leads: DataFrame) -> DataFrame:
         """Score the `match` of each lead exactly, and keep the best one of each search."""
         vector = F.struct("name", "weights", "size", *self.traits, *self.amounts)
-        vectors = self.variants.select("variant", vector.alias("a"))
+        vectors = seekers.select("variant", vector.alias("a"))
         pairs = over_all_cores(leads.select(*_SEARCH, "match"), *_SEARCH).distinct()
         pairs = attach(attach(pairs, vectors, ["variant"]), vectors.toDF("match", "b"), ["match"])
-        dot = _total(
-            [
-                f"{self.layout.name_weight**2}D * names",
-                *(f"IF(a.{trait} = b.{trait}, {weight}D, 0D)" for trait, weight in self.traits.items()),
-                *(f"a.{amount} * b.{amount}" for amount in self.amounts),
-            ]
-        )
-        # Most records keep their name from one period to the next, and then no terms need matching up.
-        is_namesake = F.expr("a.name = b.name AND a.weights IS NOT NULL")
-        names = F.when(is_namesake, 1.0).otherwise(name_cosine(F.col("a.weights"), F.col("b.weights")))
-        scored = pairs.withColumn("names", names).selectExpr(
-            *_SEARCH, "match", f"{_rounded(f'{dot} / sqrt(a.size * b.size)')} AS similarity", "1L AS scored"
-        )
-        ranked = stack([scored] if best is None else [best, scored]).groupBy(*_SEARCH)
-        winner = "min_by(match, struct(-similarity, match))"
-        winners = ranked.agg(*named(match=winner, similarity="max(similarity)", scored="sum(scored)"))
+        scored = self._with_shared(pairs).selectExpr(*_SEARCH, "match", self._similarity(), "1L AS scored")
+        winners = stack([best, scored]).groupBy(*_SEARCH).agg(*named(**_WINNER, scored="sum(scored)"))
         self._best = materialize(winners, "best_matches")
         return self._best
 
