@@ -46,7 +46,7 @@ class ReportedShares:
             "sum": f"sum({self._report})",
             "max": f"max({self._report})",
             "members_weight": f"sum({self._weight})",
-            "silent_weight": f"sum({self._weight}) FILTER (WHERE {self._report} IS NULL)",
+            "silent_weight": f"sum(IF({self._report} IS NULL, {self._weight}, NULL))",
         }
         return {f"_{self._report}_{name}": value for name, value in values.items()}
 

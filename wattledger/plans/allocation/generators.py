@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.errors import require_empty, require_share
-from wattledger.functions import named
 from wattledger.functions.aggregates import sums
 from wattledger.jobs import Source, job, saved, saved_together, step
 from wattledger.operators.allocation import ReportedShares, scale_to_owners
-from wattledger.operators.joins import attach, attach_annual
+from wattledger.operators.gathering import Gathering
+from wattledger.operators.joins import attach_annual
 from wattledger.operators.periods import Period
 from wattledger.operators.validation import compare_totals
 from wattledger.plans import GENERATOR, GENERATOR_MONTH, GENERATOR_YEAR, PLANT_YEAR
@@ -38,11 +38,13 @@ POSSIBLE_RATIOS = (-5, 10)
 MOST_PLANT_YEARS_OFF = 0.07
 
 
-def _with_group_totals(members: DataFrame, totals: DataFrame, *splits: ReportedShares) -> DataFrame:
-    """Put on each member the totals of its group, and what the splits need to know about that group."""
+def _with_group_totals(
+    members: DataFrame, totals: DataFrame, *splits: ReportedShares, reports: DataFrame | None = None
+) -> DataFrame:
+    """Put on each member any further `reports`, its group's totals, and what the splits need to know of that group."""
     values = {name: value for split in splits for name, value in split.group_values().items()}
-    groups = members.groupBy(*FUEL_GROUP).agg(*named(**values)).join(totals, FUEL_GROUP, "left")
-    return attach(members, groups, FUEL_GROUP)
+    plants, own = Gathering(members, "plant_id"), [] if reports is None else [(reports, GENERATOR_FUEL)]
+    return plants.with_group_values(plants.gather_with(members, *own, (totals, FUEL_GROUP)), FUEL_GROUP, **values)
 
 
 @job(
@@ -64,9 +66,9 @@ def allocate_generation(spark: SparkSession, source: Source, *, period: Period =
 def allocate_by_generator_fuel(spark: SparkSession, source: Source, *, period: Period = Period()) -> DataFrame:
     """Share generation and fuel among generators in one pass, by energy source."""
     members, boiler_fuel = saved_together(spark, source, active_generator_fuels, allocate_boiler_fuel, period=period)
-    members = members.join(boiler_fuel.withColumnRenamed("fuel_mmbtu", "boiler_mmbtu"), GENERATOR_FUEL, "left")
+    burned = boiler_fuel.withColumnRenamed("fuel_mmbtu", "boiler_mmbtu")
     totals = reallocate_orphan_totals(spark, source, period=period)
-    rows = _with_group_totals(members, totals, BY_REPORTED_OUTPUT, BY_BOILER_FUEL)
+    rows = _with_group_totals(members, totals, BY_REPORTED_OUTPUT, BY_BOILER_FUEL, reports=burned)
     return rows.withColumn("fuel_share", BY_BOILER_FUEL.floored_share("fuel_mmbtu")).withColumns(
         {
             "net_mwh": BY_REPORTED_OUTPUT.exact_part("net_mwh"),

@@ -8,7 +8,8 @@ from wattledger.functions.aggregates import sums
 from wattledger.functions.numbers import add_known
 from wattledger.jobs import Source, job, saved, saved_together, step
 from wattledger.operators.allocation import share_by_weight, spread_annual
-from wattledger.operators.joins import attach, attach_annual, keep_matching, stack
+from wattledger.operators.gathering import Gathering
+from wattledger.operators.joins import attach_annual, keep_matching, stack
 from wattledger.operators.periods import Period
 from wattledger.operators.reshape import slot_list
 from wattledger.plans import BOILER, GENERATOR, GENERATOR_MONTH, GENERATOR_YEAR, PLANT_MONTH
@@ -45,16 +46,12 @@ def active_generator_fuels(spark: SparkSession, source: Source, *, period: Perio
     reported = period.totals(output, GENERATOR, "net_mwh").withColumnRenamed("net_mwh", "reported_mwh")
     is_active = """status = 'existing' OR (status = 'retired' AND report_date <= retirement_date)
         OR reported_mwh IS NOT NULL"""
-    months = months.join(reported, GENERATOR_MONTH, "left").withColumn("is_active", F.expr(is_active))
-
-    signs_of_life = stack(
-        [
-            months.select(*PLANT_MONTH, "is_active"),
-            period.resample(totals, ["plant_id"], generates="bool_or(net_mwh != 0)"),
-        ]
-    )
-    stale = signs_of_life.groupBy(*PLANT_MONTH).agg(*named(is_stale="bool_or(generates) AND count_if(is_active) = 0"))
-    active = attach(months, stale.where("is_stale"), PLANT_MONTH).where("is_active OR is_stale")
+    signs_of_life = period.resample(totals, ["plant_id"], generates="bool_or(net_mwh != 0)")
+    plants = Gathering(months, "plant_id")
+    months = plants.gather_with(months, (reported, GENERATOR_MONTH), (signs_of_life, PLANT_MONTH))
+    months = months.withColumn("is_active", F.expr(is_active))
+    counted = plants.with_group_values(months, PLANT_MONTH, active_generators="count_if(is_active)")
+    active = counted.where("is_active OR (generates AND active_generators = 0)")
     fuels = F.posexplode(slot_list(ENERGY_SOURCE_SLOTS, UMBRELLA_FUELS)).alias("place", "energy_source")
     return active.select("*", fuels).withColumn("slot", F.col("place") + 1)
 
