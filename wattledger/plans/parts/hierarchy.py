@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from wattledger.functions import named
 from wattledger.functions.aggregates import set_signature, unanimous_value
-from wattledger.jobs import Source, job, step
+from wattledger.jobs import Source, job, saved, step
 from wattledger.operators.dedupe import by_priority
+from wattledger.operators.gathering import Gathering
 from wattledger.plans import GENERATOR_YEAR, PLANT_YEAR
 from wattledger.plans.registry.generators import load_generators
 from wattledger.plans.registry.units import assign_unit_ids
@@ -54,7 +55,9 @@ def plant_part_members(spark: SparkSession, source: Source) -> DataFrame:
 @step
 def described_parts(spark: SparkSession, source: Source) -> DataFrame:
     """Give each part its key columns, the attributes of its members, and its canonical twin."""
-    parts = in_each_part(classified_generators(spark, source)).groupBy(*PART, "part_id").agg(
+    generators = saved(spark, source, classified_generators)
+    plants = Gathering(generators, "plant_id", growth=len(PART_LEVELS))
+    parts = in_each_part(plants.gather(generators)).groupBy(*PART, "part_id").agg(
         *named(
             generators="count(*)",
             members=set_signature("generator_id"),

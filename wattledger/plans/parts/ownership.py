@@ -11,11 +11,12 @@ from wattledger.functions.dates import calendar_hours, year_start
 from wattledger.functions.numbers import is_close, null_out_of_range
 from wattledger.jobs import Source, job, saved_together, step
 from wattledger.operators.allocation import scale_to_owners
+from wattledger.operators.gathering import Gathering
 from wattledger.operators.joins import attach
 from wattledger.plans import GENERATOR, GENERATOR_YEAR, PLANT_YEAR
 from wattledger.plans.allocation.generators import allocate_by_generator_fuel, generator_owners
 from wattledger.plans.economics.costs import generator_marginal_cost
-from wattledger.plans.parts.hierarchy import classified_generators, described_parts, in_each_part
+from wattledger.plans.parts.hierarchy import PART_LEVELS, classified_generators, described_parts, in_each_part
 from wattledger.plans.registry.generators import load_generators
 from wattledger.scratch import side_by_side
 
@@ -75,14 +76,15 @@ def _part_aggregates() -> list[Column]:
 
 
 def _in_parts(measures: DataFrame, generators: DataFrame) -> DataFrame:
-    return in_each_part(measures.join(generators.drop("capacity_mw"), GENERATOR_YEAR))
+    plants = Gathering(generators, "plant_id", growth=len(PART_LEVELS))
+    return in_each_part(plants.gather(measures.join(generators.drop("capacity_mw"), GENERATOR_YEAR)))
 
 
 @step
 def part_totals(spark: SparkSession, source: Source) -> DataFrame:
     """Give each `part_id` the measures of all its generators, each counted once."""
     measures, generators = saved_together(spark, source, generator_measures, classified_generators)
-    return _in_parts(measures, generators).groupBy("part_id").agg(*_part_aggregates())
+    return _in_parts(measures, generators).groupBy("plant_id", "part_id").agg(*_part_aggregates()).drop("plant_id")
 
 
 def part_capacity_factor() -> Column:
