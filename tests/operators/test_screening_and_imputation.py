@@ -175,3 +175,22 @@ def test_the_model_travels_to_executors_that_lack_the_package(tmp_path):
     shipped = cloudpickle.dumps((ImputerSetting(), Cohort, Fit, Folding))
     load = "import pickle, sys; sys.modules['wattledger'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", load], input=shipped, cwd=tmp_path, check=True)
+
+
+def test_more_iterations_write_no_more_tables(gappy_hours, written_plans):
+    def tables(iterations: int) -> int:
+        written_plans.clear()
+        filled = impute_low_rank(gappy_hours, "k", "year", ImputerSetting(max_iterations=iterations), series_per_task=2)
+        assert rows_of(filled.select("iterations", "converged").distinct()) == [(iterations, False)]
+        return len(written_plans)
+
+    assert tables(1) == tables(4)
+
+
+def test_cohorts_go_on_from_a_checkpoint_to_the_same_estimates(gappy_hours, monkeypatch):
+    monkeypatch.setattr("wattledger.operators.imputation.PASSES_PER_CHECKPOINT", 3)
+    together, apart = (
+        impute_low_rank(gappy_hours, "k", "year", ImputerSetting(max_iterations=6), series).orderBy("k", "hour")
+        for series in (64, 2)
+    )
+    assert np.allclose(together.toPandas()["estimate"], apart.toPandas()["estimate"], rtol=1e-9)

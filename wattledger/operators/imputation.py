@@ -6,23 +6,22 @@ advance together, in one pass over their cohorts for each iteration. Both ways g
 """
 
 import math
-from collections import deque
-from collections.abc import Iterator, Mapping, Sequence
+import threading
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import batched
+from functools import partial
+from itertools import accumulate, batched, chain, groupby
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
-from pyspark import Broadcast, cloudpickle
-from pyspark.sql import DataFrame, Row
+from pyspark import RDD, Broadcast, StorageLevel, cloudpickle
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from wattledger.functions import named
-from wattledger.operators.joins import attach, over_all_cores, stack, with_group_values
-from wattledger.operators.low_rank import HISTORY, LOW_RANK_METHODS, Cohort, Fit, Folding
-from wattledger.scratch import materialize, scratch_path
-from wattledger.sources.folders import Folder
+from wattledger.operators.joins import attach, broadcast_if_small, over_all_cores, stack, with_group_values
+from wattledger.operators.low_rank import HISTORY, LOW_RANK_METHODS, Cohort, Fit, Folding, gap_estimates
+from wattledger.scratch import materialize
 
 SERIES_PER_TASK = 64
 DAYS_PER_STRETCH = 400
@@ -33,9 +32,15 @@ MAX_ITERATIONS = 300
 # The most that the models of the blocks advancing together may take, which is enough for 48 years of days.
 BROADCAST_BYTES = 128 * 2**20
 NUMBERS_PER_SUM = 2**16
+# A task takes its cohorts one at a time and sends one report for all, so few long tasks send the least.
+COHORTS_PER_TASK = 64
+PASSES_PER_CHECKPOINT = 40
 
 _COHORT = ["_fit", "_cohort"]
-_PASS_COLUMNS = "_fit bigint, _cohort bigint, piece bigint, numbers binary"
+_COHORT_COLUMNS = "_fit bigint, _cohort bigint, cycles bigint, observed binary, gaps binary, steps array<binary>"
+_OUTCOME_COLUMNS = "_fit bigint, _cohort bigint, estimates binary"
+# One iteration uses all cores, and several at once would only push each other's cohorts out of memory.
+_ITERATING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -92,10 +97,8 @@ def impute_low_rank(
             fit.learn(report)
         return folding.estimates(cohort.completed(steps[-1][0]), fit.iterations, fit.converged)[columns]
 
-    def unfolded(rows: pd.DataFrame, outcomes: pd.DataFrame) -> pd.DataFrame:
-        folding, outcome = Folding(rows, key, setting.cycle_hours), outcomes.iloc[0]
-        completed = Cohort(folding.observed, setting.lags).completed(_as_step(outcome["numbers"])[0])
-        return folding.estimates(completed, outcome["iterations"], outcome["converged"])[columns]
+    def filled(gaps: pd.DataFrame, outcomes: pd.DataFrame) -> pd.DataFrame:
+        return gaps.sort_values([key, "hour"]).assign(estimate=np.frombuffer(outcomes["estimates"].iloc[0]))[columns]
 
     is_large = F.col("_series") > series_per_task
     results = [over_all_cores(placed.where(~is_large), "_fit").groupBy("_fit").applyInPandas(within_task, schema)]
@@ -107,7 +110,13 @@ def impute_low_rank(
         cohort = F.pmod(F.xxhash64(key), F.ceil(F.col("_series") / series_per_task))
         rows = placed.where(F.col("_fit").isin(list(fits))).withColumn("_cohort", cohort)
         outcomes = _fitted_together(_folded(rows, key, setting), fits, setting, series_per_task)
-        results.append(rows.groupBy(*_COHORT).cogroup(outcomes.groupBy(*_COHORT)).applyInPandas(unfolded, schema))
+        for name in ("iterations", "converged"):
+            rows = rows.withColumn(name, _by_fit({number: getattr(fit, name) for number, fit in fits.items()}))
+        # Known hours are their own estimates, so only the gaps have to meet their cohort again.
+        is_gap = F.isnull("value") | F.isnan("value")
+        gaps = rows.where(is_gap).groupBy(*_COHORT)
+        results.append(gaps.cogroup(outcomes.groupBy(*_COHORT)).applyInPandas(filled, schema))
+        results.append(rows.where(~is_gap).withColumn("estimate", F.col("value").cast("double")).select(*columns))
     return stack(results)
 
 
@@ -135,7 +144,7 @@ def _placed_in_blocks(hours: DataFrame, key: str, year: str, setting: ImputerSet
     borders = named(_first_cycle=first_of("block"), _cycles=f"{first_of('block + 1')} - {first_of('block')}")
     sized = parts.groupBy(*stretch, *borders).agg(F.count("*").alias("_series")).where("_cycles > 0")
     blocks = materialize(sized.withColumn("_fit", F.xxhash64(*stretch, "_first_cycle")), "imputed_blocks")
-    placed = attach(attach(dated, levels, [key, year]), blocks, stretch, "inner")
+    placed = attach(attach(dated, broadcast_if_small(levels), [key, year]), blocks, stretch, "inner")
     return placed.where(f"{cycle} - _first_cycle BETWEEN 0 AND _cycles - 1"), blocks
 
 
@@ -143,77 +152,94 @@ def _as_step(numbers: bytes) -> np.ndarray:
     return np.array(np.split(np.frombuffer(numbers), 2))
 
 
+def _as_cohort(cycles: int, observed: bytes, setting: ImputerSetting) -> Cohort:
+    return Cohort(np.frombuffer(observed).reshape(-1, cycles, setting.cycle_hours), setting.lags)
+
+
+def _by_fit(values: Mapping[int, int | bool]) -> Column:
+    return F.create_map(*map(F.lit, chain.from_iterable(values.items())))[F.col("_fit")]
+
+
 def _folded(rows: DataFrame, key: str, setting: ImputerSetting) -> DataFrame:
     def fold(cohort: tuple, own: pd.DataFrame) -> pd.DataFrame:
-        observed = Folding(own, key, setting.cycle_hours).observed
-        return pd.DataFrame([(*cohort, observed.shape[1], observed.tobytes())])
+        folding = Folding(own, key, setting.cycle_hours)
+        observed = folding.observed
+        return pd.DataFrame([(*cohort, observed.shape[1], observed.tobytes(), folding.gaps().tobytes(), [])])
 
-    columns = "_fit bigint, _cohort bigint, cycles bigint, observed binary"
-    return materialize(rows.groupBy(*_COHORT).applyInPandas(fold, columns), "cohort_tensors")
+    needed = rows.select(*_COHORT, key, "hour", "local_hour", "value", "_level", "_first_cycle", "_cycles")
+    return needed.groupBy(*_COHORT).applyInPandas(fold, _COHORT_COLUMNS)
 
 
 def _fitted_together(
     tensors: DataFrame, fits: Mapping[int, Fit], setting: ImputerSetting, series_per_task: int
 ) -> DataFrame:
-    """Iterate all fits to their end, and give each cohort its last step as `numbers`, with its fit's outcome.
+    """Iterate all fits to their end, and give each cohort the `estimates` for its gaps.
 
-    The tensors stay where they are, cached from storage. An iteration writes only its steps and reports.
+    Cohorts stay where they are, cached with their latest steps, so an iteration shuffles only its reports.
+    Those of a lost executor are computed again from the last checkpoint, for which the moves are kept.
     """
     spark, moving, outcomes = tensors.sparkSession, dict(fits), []
-    tasks = sum(math.ceil(fit.shape[0] / series_per_task) for fit in fits.values())
-    tensors = tensors.repartition(min(tasks, 4 * spark.sparkContext.defaultParallelism), *_COHORT)
-    tensors = tensors.sortWithinPartitions(*_COHORT).persist()
-    cohorts, recent = tensors.withColumn("steps", F.array().cast("array<binary>")), deque()
-    try:
-        while moving:
-            folder = Folder(spark, scratch_path(spark, "cohort_steps"))
-            moves = spark.sparkContext.broadcast(cloudpickle.dumps({key: fit.move for key, fit in moving.items()}))
-            _advanced(cohorts, moves, setting).write.parquet(folder.path)
-            moves.destroy()
-            written = spark.read.schema(_PASS_COLUMNS).parquet(folder.path)
-            for number, report in _summed_reports(written.where("piece IS NOT NULL")).items():
-                moving[number].learn(report)
-
-            steps = written.where("_cohort IS NOT NULL").drop("piece")
-            finished = [number for number, fit in moving.items() if fit.is_finished]
-            for number in finished:
-                outcome = {name: F.lit(getattr(fits[number], name)) for name in ("iterations", "converged")}
-                outcomes.append(steps.where(F.col("_fit") == number).withColumns(outcome))
-                del moving[number]
-            recent.append((steps, None if finished else folder))
-            if len(recent) > HISTORY and (outdated := recent.popleft()[1]):
-                outdated.delete()
-            history = stack(table.withColumn("age", F.lit(age)) for age, (table, _) in enumerate(recent))
-            gathered = history.where(F.col("_fit").isin(list(moving))).groupBy(*_COHORT)
-            in_order = F.expr("sort_array(collect_list(struct(age, numbers))).numbers AS steps")
-            cohorts = tensors.join(gathered.agg(in_order).hint("merge"), _COHORT)
-    finally:
-        tensors.unpersist()
+    *firsts, total = accumulate((math.ceil(fit.shape[0] / series_per_task) for fit in fits.values()), initial=0)
+    cores = spark.sparkContext.defaultParallelism
+    tasks = min(total, cores * math.ceil(total / (cores * COHORTS_PER_TASK)))
+    home = F.floor((_by_fit(dict(zip(fits, firsts))) + F.col("_cohort")) * tasks / total).cast("int")
+    cohorts, cached, moves = tensors.repartitionById(tasks, home).rdd, [], []
+    with _ITERATING:
+        try:
+            while moving:
+                move_of = {number: fit.move for number, fit in moving.items()}
+                moves.append(spark.sparkContext.broadcast(cloudpickle.dumps(move_of)))
+                passed = cohorts.mapPartitions(partial(_advanced, moves[-1], setting))
+                cached.append(passed.persist(StorageLevel.MEMORY_AND_DISK))
+                for number, report in _summed_reports(_of_kind(passed, "report")).items():
+                    moving[number].learn(report)
+                moves[-1].unpersist()
+                if len(cached) > 1:
+                    cached.pop(0).unpersist()
+
+                cohorts = _of_kind(passed, "cohort")
+                if finished := {number for number, fit in moving.items() if fit.is_finished}:
+                    estimates = cohorts.mapPartitions(partial(_estimated, finished, setting))
+                    outcomes.append(materialize(spark.createDataFrame(estimates, _OUTCOME_COLUMNS), "gap_estimates"))
+                    moving = {number: fit for number, fit in moving.items() if number not in finished}
+                if moving and len(moves) == PASSES_PER_CHECKPOINT:
+                    unfinished = spark.createDataFrame(cohorts, _COHORT_COLUMNS).where(F.col("_fit").isin(list(moving)))
+                    cohorts = materialize(unfinished, "cohorts").repartitionById(tasks, home).rdd
+                    while moves:
+                        moves.pop().destroy()
+        finally:
+            for passed in cached:
+                passed.unpersist()
+            for move in moves:
+                move.destroy()
     return stack(outcomes)
 
 
-def _advanced(cohorts: DataFrame, moves: Broadcast, setting: ImputerSetting) -> DataFrame:
-    """Give each cohort its next step, and each fit a task's sum of reports, in numbered pieces."""
-
-    def advance(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        move_of, sums = cloudpickle.loads(moves.value), {}
-        for fit, number, cycles, observed, steps in (row for rows in batches for row in rows.itertuples(index=False)):
-            cohort = Cohort(np.frombuffer(observed).reshape(-1, cycles, setting.cycle_hours), setting.lags)
-            step, report = cohort.advance(move_of[fit], list(map(_as_step, steps)))
+def _advanced(moves: Broadcast, setting: ImputerSetting, cohorts: Iterator[tuple]) -> Iterator[tuple[str, tuple]]:
+    """Give each moving `cohort` its next step, and each fit this task's `report`, in numbered pieces."""
+    move_of, sums = cloudpickle.loads(moves.value), {}
+    for fit, number, cycles, observed, gaps, steps in cohorts:
+        if fit in move_of:
+            step, report = _as_cohort(cycles, observed, setting).advance(move_of[fit], list(map(_as_step, steps)))
             sums[fit] = sums.get(fit, 0) + report
-            yield pd.DataFrame([(fit, number, None, step.tobytes())])
-        for fit, report in sums.items():
-            starts = range(0, len(report), NUMBERS_PER_SUM)
-            yield pd.DataFrame((fit, None, at, report[at : at + NUMBERS_PER_SUM].tobytes()) for at in starts)
+            yield "cohort", (fit, number, cycles, observed, gaps, [*steps, step.tobytes()][-HISTORY:])
+    for fit, report in sums.items():
+        for at in range(0, len(report), NUMBERS_PER_SUM):
+            yield "report", ((fit, at), report[at : at + NUMBERS_PER_SUM])
+
+
+def _estimated(fits: Collection[int], setting: ImputerSetting, cohorts: Iterator[tuple]) -> Iterator[tuple]:
+    for fit, number, cycles, observed, gaps, steps in cohorts:
+        if fit in fits:
+            completed = _as_cohort(cycles, observed, setting).completed(_as_step(steps[-1])[0])
+            yield fit, number, gap_estimates(np.frombuffer(gaps).reshape(3, -1), completed).tobytes()
 
-    return cohorts.select(*_COHORT, "cycles", "observed", "steps").mapInPandas(advance, _PASS_COLUMNS)
 
+def _of_kind(passed: RDD, kind: str) -> RDD:
+    return passed.filter(lambda item: item[0] == kind).values()
 
-def _summed_reports(pieces: DataFrame) -> dict[int, np.ndarray]:
-    def add(piece: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(np.frombuffer(numbers) for batch in batches for numbers in batch["numbers"].to_pylist())
-        yield pa.record_batch({"_fit": [piece[0]], "piece": [piece[1]], "numbers": [total.tobytes()]})
 
-    sums = pieces.groupBy("_fit", "piece").applyInArrow(add, "_fit bigint, piece bigint, numbers binary")
-    in_order = sums.toArrow().sort_by("piece").to_pandas().groupby("_fit")["numbers"]
-    return {fit: np.frombuffer(b"".join(numbers)) for fit, numbers in in_order}
+def _summed_reports(pieces: RDD) -> dict[int, np.ndarray]:
+    sums = pieces.reduceByKey(np.add).collectAsMap()
+    by_fit = groupby(sorted(sums), key=lambda piece: piece[0])
+    return {fit: np.concatenate([sums[piece] for piece in own]) for fit, own in by_fit}

@@ -75,10 +75,14 @@ class _Tubal:
 
     def grams(self, tensor: np.ndarray) -> np.ndarray:
         slices = self._slices(tensor)
-        return (slices.mT @ slices).ravel()
+        # The matrices are symmetric, so only their lower halves travel.
+        return (slices.mT @ slices)[:, *np.tril_indices(self.hours)].ravel()
 
     def approximation(self, grams: np.ndarray) -> _Change:
-        shrinkers = _shrinker(grams.reshape(-1, self.hours, self.hours), self.series)
+        rows, columns = np.tril_indices(self.hours)
+        whole = np.empty((self.rotation.shape[1], self.hours, self.hours))
+        whole[:, rows, columns] = whole[:, columns, rows] = grams.reshape(-1, len(rows))
+        shrinkers = _shrinker(whole, self.series)
         return lambda tensor: np.tensordot(self.rotation, self._slices(tensor) @ shrinkers, 1).swapaxes(0, 1)
 
 
@@ -211,6 +215,17 @@ class Folding:
         self.observed[self.cell] = np.nan
         self.observed[tuple(index[known] for index in self.cell)] = standardized[known]
 
+    def gaps(self) -> np.ndarray:
+        """Return the cell, profile and scale of each row without a value, for `gap_estimates`."""
+        cells = np.ravel_multi_index(self.cell, self.observed.shape)
+        return np.stack([cells, self.profile, self.scale]).astype(float)[:, self.rows["value"].isna()]
+
     def estimates(self, completed: np.ndarray, iterations: int, converged: bool) -> pd.DataFrame:
         filled = self.rows["value"].fillna(np.exp(self.profile + self.scale * completed[self.cell]))
         return self.rows.assign(estimate=filled, iterations=iterations, converged=converged)
+
+
+def gap_estimates(gaps: np.ndarray, completed: np.ndarray) -> np.ndarray:
+    """Return the estimates for the `gaps` of a `Folding`, in order of series and hour."""
+    cells, profile, scale = gaps
+    return np.exp(profile + scale * completed.ravel()[cells.astype(int)])

@@ -10,7 +10,7 @@ from wattledger.functions import named
 from wattledger.functions.dates import hour_time
 from wattledger.jobs import Source, job, saved, step
 from wattledger.operators.imputation import ImputerSetting, impute_low_rank
-from wattledger.operators.joins import attach, stack
+from wattledger.operators.joins import attach, broadcast_if_small, stack
 from wattledger.operators.validation import error_metrics
 from wattledger.plans.demand.hourly import RESPONDENT_HOUR, RESPONDENT_YEAR
 from wattledger.plans.demand.screening import coverage_of, flagged_hours
@@ -41,7 +41,7 @@ def year_spans(spark: SparkSession, source: Source) -> DataFrame:
 
 def _usable_hours(spark: SparkSession, source: Source) -> DataFrame:
     spans = saved(spark, source, year_spans).where("is_usable").select(*RESPONDENT_YEAR, "first_hour", "last_hour")
-    hours = attach(clean_hours(spark, source), spans, RESPONDENT_YEAR, "inner")
+    hours = attach(clean_hours(spark, source), broadcast_if_small(spans), RESPONDENT_YEAR, "inner")
     return hours.where("hour BETWEEN first_hour AND last_hour").selectExpr(
         *RESPONDENT_YEAR, "hour", "hour + utc_offset AS local_hour", "clean_mwh AS value"
     )
