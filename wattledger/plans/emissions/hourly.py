@@ -12,7 +12,7 @@ from wattledger.functions.numbers import finite, number, whole_number
 from wattledger.functions.text import clean_id, code, code_or_unknown
 from wattledger.jobs import Source, job, saved, step
 from wattledger.operators.dedupe import top_per_key
-from wattledger.operators.joins import attach, crosswalk_ids, keep_matching, with_group_values
+from wattledger.operators.joins import attach, broadcast_if_small, crosswalk_ids, keep_matching, with_group_values
 from wattledger.plans import STACK
 from wattledger.plans.emissions.partitions import (
     HOURLY_EMISSIONS,
@@ -37,6 +37,9 @@ from wattledger.sources.warehouse import Partitions, Warehouse, select_partition
 
 # No stack serves more than this; larger loads were reported in kW.
 LARGEST_LOAD_MW = 2000
+# Each state's plants are dealt into one more lot for every so many plants in the registry.
+PLANTS_PER_SPLIT = 100_000
+ROW_IDS_PER_REJECTED_LOT = 2**22
 KEY_PROBLEM = """CASE WHEN monitor_plant_id IS NULL THEN 'no_plant' WHEN stack_id IS NULL THEN 'no_stack'
     WHEN day IS NULL THEN 'bad_date' WHEN NOT coalesce(op_hour BETWEEN 0 AND 23, false) THEN 'bad_hour' END"""
 
@@ -58,11 +61,18 @@ def parse_readings(rows: DataFrame) -> DataFrame:
 
 
 def place_readings(spark: SparkSession, source: Source, parsed: DataFrame, years: Collection[int] | None) -> DataFrame:
-    """Give the parsed readings of some years their registry plant and offset from UTC, or a `reason` to reject them."""
+    """Give the parsed readings of some years their registry plant and offset from UTC, or a `reason` to reject them.
+
+    Plants with the same `plant_lot` stand in one state or, where their county is unknown, in one time zone.
+    """
     readings = parsed.withColumns({"report_year": F.year("day"), "state": code_or_unknown("state")})
     readings = select_partitions(readings, {"report_year": years})
-    mapped = crosswalk_ids(readings, link_sheet(spark, source, "crosswalk"), STACK, "plant_id", "monitor_plant_id")
-    offsets = saved(spark, source, assign_plant_timezones).select("plant_id", "utc_offset")
+    crosswalk = broadcast_if_small(link_sheet(spark, source, "crosswalk").select(*STACK, "plant_id").distinct())
+    mapped = crosswalk_ids(readings, crosswalk, STACK, "plant_id", "monitor_plant_id")
+    zones = saved(spark, source, assign_plant_timezones)
+    split = f"pmod(xxhash64(plant_id), {zones.count() // PLANTS_PER_SPLIT + 1})"
+    lot = f"xxhash64(coalesce(left(county_fips, 2), timezone), {split}) AS plant_lot"
+    offsets = broadcast_if_small(zones.selectExpr("plant_id", "utc_offset", lot))
     reason = """CASE WHEN reason IS NOT NULL THEN reason
         WHEN is_ambiguous THEN 'ambiguous_plant' WHEN utc_offset IS NULL THEN 'no_offset' END"""
     return attach(mapped, offsets, ["plant_id"]).withColumn("reason", F.expr(reason))
@@ -83,21 +93,30 @@ def _raw_readings(spark: SparkSession, source: Source, years: Collection[int] |
     return in_utc(place_readings(spark, source, parse_readings(rows), years))
 
 
-def _latest_revisions(readings: DataFrame) -> DataFrame:
+def _latest_revisions(readings: DataFrame, in_lots: bool) -> DataFrame:
     """Keep the last revision of each accepted reading, and one copy of each rejected row.
 
     A revision can change a reading's state, so states are chosen only after this. It also makes the key
-    unique, which spares the table another shuffle to check it.
+    unique, which spares the table another shuffle to check it. With `in_lots`, the same shuffle brings
+    together a month of neighbouring plants, so each task can write its rows to a few years and states.
     """
     # The hour leads the key because a sort compares its first column fastest, and few rows share an hour.
-    return top_per_key(readings, ["utc_time", *STACK, F.expr("IF(reason IS NULL, NULL, row_id)")], F.desc("row_id"))
+    key = ["utc_time", *STACK, F.expr("IF(reason IS NULL, NULL, row_id)")]
+    if not in_lots:
+        return top_per_key(readings, key, F.desc("row_id"))
+    stretch = F.expr(f"IF(reason IS NULL, unix_date(trunc(day, 'month')), row_id DIV {ROW_IDS_PER_REJECTED_LOT})")
+    lots = readings.withColumn("lot", F.xxhash64("plant_lot", stretch)).repartition("lot")
+    return top_per_key(lots, [*key, "lot"], F.desc("row_id"))
 
 
 @step
-def hourly_emissions(spark: SparkSession, source: Source, *, years: Collection[int] | None = None) -> DataFrame:
-    """Give the latest revision of each accepted reading, without storing it."""
+def hourly_emissions(
+    spark: SparkSession, source: Source, *, years: Collection[int] | None = None, in_lots: bool = False
+) -> DataFrame:
+    """Give the latest revision of each accepted reading, unstored but, `in_lots`, laid out for storing."""
     accepted = _raw_readings(spark, source, years).where("reason IS NULL")
-    return _latest_revisions(accepted).select(*HOURLY_EMISSIONS.schema.names)
+    latest = _latest_revisions(accepted, in_lots).select(*HOURLY_EMISSIONS.schema.names)
+    return latest.sortWithinPartitions(*YEAR_AND_STATE, *HOURLY_EMISSIONS.key) if in_lots else latest
 
 
 def ensure_loaded(
@@ -110,8 +129,9 @@ def ensure_loaded(
     """Load some years and states of the hourly table unless all of them have been, and return that choice."""
     chosen = {"report_year": source.years_among(years), "state": states}
     if not warehouse.covers(HOURLY_EMISSIONS.name, chosen):
-        readings = hourly_emissions(spark, source, years=years)
-        warehouse.replace(HOURLY_EMISSIONS, readings, partitions=chosen, check_key=False)
+        is_held = source.holds(hourly_emissions, {} if years is None else {"years": years})
+        readings = hourly_emissions(spark, source, years=years, in_lots=not is_held)
+        warehouse.replace(HOURLY_EMISSIONS, readings, partitions=chosen, rebalance=is_held, check_key=False)
         update_catalog(warehouse)
     return chosen
 
@@ -145,11 +165,12 @@ def chosen_readings(
 def _store_with_quarantine(spark: SparkSession, source: Source, warehouse: Warehouse, chosen: Partitions) -> None:
     """Scan the raw readings once, and write the accepted and the rejected ones in a single pass."""
     in_years, raw_columns = {"report_year": chosen["report_year"]}, source.read(spark, "stack_hours").columns
-    rows = _latest_revisions(_raw_readings(spark, source, chosen["report_year"]))
+    rows = _raw_readings(spark, source, chosen["report_year"])
     columns = rows.select(*raw_columns, "report_year", "reason").schema.toNullable()
     quarantine = TableSpec("quarantined_readings", columns.toDDL(), partition_by=YEAR_AND_STATE)
     is_rejected, own_columns = F.col("reason").isNotNull(), set(columns.names) - set(HOURLY_EMISSIONS.schema.names)
-    rows = rows.withColumns({name: F.when(is_rejected, F.col(name)) for name in own_columns})
+    slimmed = rows.withColumns({name: F.when(is_rejected, F.col(name)) for name in own_columns - {"row_id"}})
+    rows = _latest_revisions(slimmed, in_lots=True).withColumn("row_id", F.when(is_rejected, F.col("row_id")))
     warehouse.replace_split(rows, {HOURLY_EMISSIONS: (~is_rejected, chosen), quarantine: (is_rejected, in_years)})
 
 
