@@ -11,7 +11,7 @@ from wattledger.functions.aggregates import sum_or_zero, sums
 from wattledger.functions.dates import add_hours, calendar_hours, hour_number
 from wattledger.functions.text import code_or_unknown
 from wattledger.jobs import Source, job, saved, saved_together, step
-from wattledger.operators.joins import attach, stack, with_group_values
+from wattledger.operators.joins import attach, broadcast_if_small, stack, with_group_values
 from wattledger.operators.quantiles import approx_weighted_quantiles
 from wattledger.plans import GENERATOR, GENERATOR_YEAR, PLANT_YEAR, STACK
 from wattledger.plans.allocation.generators import allocate_to_generators, generator_owners
@@ -142,8 +142,10 @@ def subplant_emission_rates(
         partial(saved_together, spark, source, subplant_ids, allocate_to_generators, assign_plant_timezones),
     )
     stack_of_plant, measures = ["plant_id", "stack_id"], ("heat_mmbtu", *POLLUTANTS)
-    placed = attach(readings, members.select(*stack_of_plant, "subplant_id").distinct(), stack_of_plant)
-    placed = attach(placed.fillna({"subplant_id": NO_SUBPLANT}), zones.select("plant_id", "utc_offset"), ["plant_id"])
+    subplants = broadcast_if_small(members.select(*stack_of_plant, "subplant_id").distinct())
+    offsets = broadcast_if_small(zones.select("plant_id", "utc_offset"))
+    placed = attach(readings, subplants, stack_of_plant)
+    placed = attach(placed.fillna({"subplant_id": NO_SUBPLANT}), offsets, ["plant_id"])
     placed = placed.withColumn("report_date", F.trunc(add_hours("utc_time", F.col("utc_offset")).cast("date"), "month"))
     # A month's hours fit in one bitmap, so they are told apart without shuffling a row for each.
     hour_of_month = hour_number("utc_time") + F.col("utc_offset") - F.unix_date("report_date") * 24
