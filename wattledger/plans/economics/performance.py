@@ -7,6 +7,7 @@ from wattledger.functions.aggregates import sums
 from wattledger.functions.dates import year_start
 from wattledger.functions.numbers import null_out_of_range
 from wattledger.jobs import Source, job, saved, saved_together, step
+from wattledger.operators.gathering import Gathering
 from wattledger.operators.joins import attach_annual, checked_join
 from wattledger.operators.periods import Period, expand_timeseries
 from wattledger.plans import BOILER, GENERATOR, GENERATOR_MONTH, GENERATOR_YEAR
@@ -37,6 +38,7 @@ def generator_calendar(spark: SparkSession, source: Source) -> DataFrame:
     """Lay each generator's annual attributes over a gapless monthly calendar, next to its reported output."""
     generators, output = saved_together(spark, source, load_generators, load_generator_output)
     years = generators.selectExpr(*GENERATOR, "report_year AS attribute_year", "status", "prime_mover", "capacity_mw")
+    years = Gathering(generators, "plant_id", growth=12).gather(years)
     calendar = expand_timeseries(years.withColumn("report_date", year_start("attribute_year")), GENERATOR)
     return checked_join(calendar, output, GENERATOR_MONTH, "full", relation="1:1", sides=("calendar", "output"))
 
