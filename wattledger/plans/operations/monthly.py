@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from wattledger.errors import require_empty
 from wattledger.functions import named
-from wattledger.functions.aggregates import correlation, only_value, sums
+from wattledger.functions.aggregates import correlation, sums
 from wattledger.functions.numbers import number
 from wattledger.functions.text import UNKNOWN, clean_id, code
 from wattledger.jobs import Source, job, step
 from wattledger.operators.allocation import spread_annual
 from wattledger.operators.dedupe import conflicting_repeats, top_per_key
-from wattledger.operators.joins import attach, stack
+from wattledger.operators.gathering import Gathering
+from wattledger.operators.joins import stack
 from wattledger.operators.reshape import unpivot_months
 from wattledger.operators.rules import decode
 from wattledger.plans import BOILER, GENERATOR, GENERATOR_MONTH, PLANT_MONTH, STATE_REMAINDER_PLANT
@@ -27,6 +28,11 @@ def _sheet(spark: SparkSession, source: Source, sheet: str) -> DataFrame:
     return source.read(spark, "monthly_sheets").where(f"sheet = '{sheet}' AND plant_id IS NOT NULL")
 
 
+def _by_plant(sheet: DataFrame) -> Gathering:
+    """Yearly rows are shuffled before they become twelve monthly ones."""
+    return Gathering(sheet, "plant_id", growth=12)
+
+
 def _with_decoded_fuel(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Keep the rows whose energy source is known, and decode their prime mover."""
     rows = decode(rows, rules, "energy_source", code("energy_source"), energy_source="clean_value", fuel_type="label")
@@ -73,12 +79,12 @@ def load_fuel_totals(spark: SparkSession, source: Source) -> DataFrame:
         return rows.withColumn("nuclear_unit_id", F.when(is_nuclear, clean_id("nuclear_unit_id")))
 
     sheet = _plant_totals(spark, source).drop("plant_name", "state", "generator_id", "boiler_id")
-    usual = decoded(sheet).groupBy("plant_id").agg(
-        only_value("prime_mover").alias("only_prime_mover"), only_value("nuclear_unit_id").alias("only_unit")
-    )
-    prime_mover = F.coalesce("prime_mover", F.when(is_nuclear, STEAM_TURBINE), "only_prime_mover", F.lit(UNKNOWN))
-    reactor = F.when(is_nuclear, F.coalesce("nuclear_unit_id", "only_unit", F.lit(UNKNOWN))).otherwise("none")
-    rows = attach(decoded(sheet.distinct()), usual, ["plant_id"])
+    plants, fillable = _by_plant(sheet), ("prime_mover", "nuclear_unit_id")
+    extremes = {f"{end}_{name}": f"{end}({name})" for name in fillable for end in ("min", "max")}
+    rows = plants.with_group_values(decoded(plants.gather(sheet).distinct()), ["plant_id"], **extremes)
+    only_prime_mover, only_unit = (F.expr(f"IF(min_{name} = max_{name}, min_{name}, NULL)") for name in fillable)
+    prime_mover = F.coalesce("prime_mover", F.when(is_nuclear, STEAM_TURBINE), only_prime_mover, F.lit(UNKNOWN))
+    reactor = F.when(is_nuclear, F.coalesce("nuclear_unit_id", only_unit, F.lit(UNKNOWN))).otherwise("none")
     filled = rows.withColumns({"prime_mover": prime_mover, "nuclear_unit_id": reactor})
     months = _monthly_numbers(filled, *MONTHLY_MEASURES).dropna(how="all", subset=list(MONTHLY_MEASURES))
     heat_content = "IF(count(*) = 1, max(mmbtu_per_unit), try_divide(sum(fuel_mmbtu), sum(fuel_units)))"
@@ -90,7 +96,7 @@ def load_fuel_totals(spark: SparkSession, source: Source) -> DataFrame:
 
 def _generator_months(spark: SparkSession, source: Source) -> DataFrame:
     rows = _sheet(spark, source, "generator").withColumn("generator_id", clean_id("generator_id"))
-    return _monthly_numbers(rows.where("generator_id IS NOT NULL"), "net_mwh")
+    return _monthly_numbers(_by_plant(rows).gather(rows.where("generator_id IS NOT NULL")), "net_mwh")
 
 
 def _output_conflicts(spark: SparkSession, source: Source, _: DataFrame) -> dict[str, DataFrame]:
@@ -130,7 +136,8 @@ def boiler_sheet(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _boiler_months(spark: SparkSession, source: Source) -> DataFrame:
-    months = _monthly_numbers(boiler_sheet(spark, source), "fuel_units", "mmbtu_per_unit")
+    rows = _by_plant(_sheet(spark, source, "boiler")).gather(boiler_sheet(spark, source))
+    months = _monthly_numbers(rows, "fuel_units", "mmbtu_per_unit")
     return months.withColumn("has_data", F.expr("coalesce(fuel_units != 0 OR mmbtu_per_unit != 0, false)"))
 
 
