@@ -132,10 +132,12 @@ class StoredSource(Source):
         partitions = scope if table.partition_by else None
         if self._warehouse.has(table.name, self._label) and self._warehouse.covers(table.name, scope):
             return self._warehouse.read(table.name, partitions)
-        # Settling revisions makes the hourly key unique, which spares the largest table a shuffle to check it.
-        how = {"partitions": partitions, "scope": scope, "check_key": table is not HOURLY_EMISSIONS}
-        stored = self._warehouse.replace(table, step.compute(spark, self), label=self._label or "", **how)
-        if table is HOURLY_EMISSIONS:
+        # Settling revisions makes the hourly key unique and lays out the rows, so the largest table is shuffled once.
+        is_hourly = table is HOURLY_EMISSIONS
+        rows = step.compute(spark, self, in_lots=True) if is_hourly else step.compute(spark, self)
+        how = {"partitions": partitions, "scope": scope, "check_key": not is_hourly, "rebalance": not is_hourly}
+        stored = self._warehouse.replace(table, rows, label=self._label or "", **how)
+        if is_hourly:
             update_catalog(self._warehouse)
         return stored
 
