@@ -60,10 +60,15 @@ def drain(warehouse: Warehouse, stream: str, inbox: Inbox, table: str, apply: Ca
         query.stop()
 
 
-def log_batch(warehouse: Warehouse, table: TableSpec, rows: DataFrame, batch_id: int) -> DataFrame:
-    """Add rows to a table partitioned by `batch_id`. A repeated batch takes the place of its first try."""
+def log_batch(
+    warehouse: Warehouse, table: TableSpec, rows: DataFrame, batch_id: int, rebalance: bool = False
+) -> DataFrame:
+    """Add rows to a table partitioned by `batch_id`. A repeated batch takes the place of its first try.
+
+    Rows are sorted to be written to finer partitions. `rebalance` bounds how many one task has to sort.
+    """
     rows = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")).select(*table.schema.names)
-    return warehouse.replace(table, rows, partitions={"batch_id": [batch_id]}, rebalance=False)
+    return warehouse.replace(table, rows, partitions={"batch_id": [batch_id]}, rebalance=rebalance)
 
 
 def stored_or_empty(warehouse: Warehouse, table: TableSpec, partitions: Partitions | None = None) -> DataFrame:

@@ -59,7 +59,8 @@ def compact_log(warehouse: Warehouse) -> None:
 
 def daily_totals(readings: DataFrame) -> DataFrame:
     """Total the latest revision of each hour by plant and day."""
-    by_stack = _latest_revisions(readings).groupBy(*PLANT_DAY, "month", "stack_id").agg(
+    # One shuffle serves all three steps, and no task has to sort a whole file of the log.
+    by_stack = _latest_revisions(readings.repartition(*PLANT_DAY)).groupBy(*PLANT_DAY, "month", "stack_id").agg(
         *named(readings="count(*)", operating_hours="sum(op_time)", last_received="max(received_at)"),
         *sums("heat_mmbtu", *POLLUTANTS),
     )
@@ -78,7 +79,7 @@ def apply_readings(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> Non
     dated = parsed.withColumns({"op_date": F.col("day"), "month": F.trunc("day", "month")})
     logged, _ = side_by_side(
         warehouse.spark,
-        partial(log_batch, warehouse, READING_LOG, dated.where("reason IS NULL"), batch_id),
+        partial(log_batch, warehouse, READING_LOG, dated.where("reason IS NULL"), batch_id, rebalance=True),
         partial(log_batch, warehouse, INVALID_READINGS, parsed.where("reason IS NOT NULL"), batch_id),
     )
     first_day, last_day, months = logged.agg(F.min("op_date"), F.max("op_date"), F.collect_set("month")).first()
