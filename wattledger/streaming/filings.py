@@ -10,7 +10,13 @@ from wattledger.operators.joins import attach, stack
 from wattledger.plans.filings.eras import extract_filing_facts
 from wattledger.schema import TableSpec
 from wattledger.scratch import materialize
-from wattledger.sources.filings import FILING_KEY, attributable_filings, latest_filings, read_filing_facts, xml_problem
+from wattledger.sources.filings import (
+    FILING_KEY,
+    attributable_filings,
+    checked_filings,
+    latest_filings,
+    read_filing_facts,
+)
 from wattledger.sources.warehouse import Warehouse
 from wattledger.streaming.batches import (
     Inbox,
@@ -41,7 +47,7 @@ def apply_filings(warehouse: Warehouse, batch: DataFrame, batch_id: int, buckets
     """Replace all facts of each filer and year for which the batch has a later well-formed filing."""
     identity, bucket = FILINGS_IN_FORCE.schema.names[:-1], bucket_of(warehouse, CURRENT_FACTS, buckets, "filer_id")
     filings = attributable_filings(batch)
-    checked = materialize(filings.select(*identity, xml_problem("content").alias("problem")), "checked_filings")
+    checked = materialize(checked_filings(filings, *identity), "checked_filings")
     log_batch(warehouse, MALFORMED_FILINGS, checked.where("problem IS NOT NULL"), batch_id)
 
     arrivals = checked.where("problem IS NULL").select(*identity).withColumn("bucket", bucket)
