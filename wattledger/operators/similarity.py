@@ -7,17 +7,19 @@ Records are filed in an inverted index, in one list for each term of their name
 categories that could suffice for a match. Two records meet in the list of the rarest term and of all the
 categories that they share, where their similarity has a tight upper bound (as in Anastasiu and Karypis,
 2014). Most records keep name and categories from period to period, so such a history is filed only once.
-In a short list, the pairs of histories whose bound reaches the threshold are scored.
+Short lists are dealt into lots, along with their members' vectors. The pairs of histories whose bound
+reaches the threshold are scored within the lot's task, and only those that are alike leave it.
 
 A crowded list is searched by period instead. Each search first scores one record of its most promising
 list, and then opens only what could beat its best match so far. A long list opens as a tree of cells of
 records with like amounts, each with a bound of its own. Nothing is capped or sampled.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import product
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +29,7 @@ from wattledger.operators.dedupe import top_per_key
 from wattledger.operators.joins import attach, broadcast_if_small, over_all_cores, stack, with_group_values
 from wattledger.operators.name_vectors import name_cosine, name_vectors
 from wattledger.operators.ordered import number_rows
+from wattledger.operators.pair_scoring import LEEWAY, PAIR_COLUMNS, alike_pairs
 from wattledger.scratch import materialize, materialize_with
 
 PARTS_PER_CELL = 16
@@ -34,13 +37,11 @@ PARTS_PER_CELL = 16
 # grow, between these limits, with the square of the number of times that each repeats.
 SHORT_LIST_LIMITS = (4, 2048)
 HISTORIES_PER_SQUARED_REPEAT = 64
-# Added to every bound, so that errors of arithmetic cannot rule a match out.
-LEEWAY = 1e-9
+POSTINGS_PER_LOT = 100_000
 
 _SEARCH = ["variant", "match_period"]
 _LIST = ["list", "match_period"]
 _CURVE_BITS = 56
-_NEEDED = "greatest(a.need * b.base, b.need * a.base)"
 _WINNER = {"match": "min_by(match, struct(-similarity, match))", "similarity": "max(similarity)"}
 
 
@@ -100,14 +101,14 @@ class SimilaritySearch:
 
     @property
     def comparisons(self) -> int:
-        searched = 0 if self._best is None else self._best.selectExpr("coalesce(sum(scored), 0)").first()[0]
-        return searched + sum(pairs.count() for pairs in self._scored)
+        counted = self._scored if self._best is None else [*self._scored, self._best]
+        return sum(pairs.selectExpr("coalesce(sum(scored), 0)").first()[0] for pairs in counted)
 
     def matches(self) -> DataFrame:
         histories = materialize(self._histories(), "histories")
-        postings = self._postings(over_all_cores(histories, "history"), "history", "periods", "need")
+        postings = self._history_postings(histories)
         crowded = broadcast_if_small(materialize(self._crowded_lists(postings), "crowded_lists"))
-        best = self._best_of_pairs(histories, self._paired(postings, crowded))
+        best = self._best_of_pairs(histories, self._paired(histories, crowded))
         if not crowded.isEmpty():
             ids = attach(postings, crowded, ["list"], "left_semi").select("history").distinct()
             own = ["name", "weights", "tails", "base", *self.traits, "inline(variants)"]
@@ -143,6 +144,12 @@ class SimilaritySearch:
         needy = histories.withColumn("need", F.col("base") - F.col("size") * (1 - unrounded**2))
         return attach(needy, name_vectors(self.records, "name", *self.layout.gram_sizes), ["name"])
 
+    def _history_postings(self, histories: DataFrame) -> DataFrame:
+        """File histories. One `leads` in a list if it could match its own like there, as one of every pair must."""
+        postings = self._postings(histories, "history", "periods", "need")
+        most = f"{self.layout.name_weight**2}D * tail * tail + agreed + {LEEWAY}"
+        return postings.withColumn("leads", F.expr(f"pow({most}, 2) >= need * base"))
+
     @staticmethod
     def _crowded_lists(postings: DataFrame) -> DataFrame:
         fewest, most = SHORT_LIST_LIMITS
@@ -150,39 +157,60 @@ class SimilaritySearch:
         allowed = f"least({fewest} + {HISTORIES_PER_SQUARED_REPEAT} * repeats * repeats, {most})"
         return lists.where(f"histories > {allowed}").select("list")
 
-    def _paired(self, postings: DataFrame, crowded: DataFrame) -> DataFrame:
-        """Give each `history` and `other` that could match, from the short lists of all categories that they share."""
-        short = over_all_cores(postings, "list").join(crowded, "list", "left_anti")
-        members = F.collect_list(F.struct("history", "tail", "base", "need", *self.traits))
-        lists = short.groupBy("list", "agreed").agg(members.alias("members")).where("size(members) > 1")
-        met = lists.withColumn("a", F.explode("members")).withColumn("b", F.explode("members"))
-        most = f"({self.layout.name_weight**2}D * a.tail * b.tail + agreed)"
-        meets_here = f"a.history < b.history AND {_total(self._agreements())} <= agreed + {LEEWAY}"
-        able = met.where(f"{meets_here} AND {most} * {most} >= {_NEEDED}")
-        return able.selectExpr("a.history AS history", "b.history AS other").distinct()
+    def _entries(self, histories: DataFrame, crowded: DataFrame) -> DataFrame:
+        """Deal the short lists into lots of bounded size, and give each history its `entries` in each `lot`.
+
+        Lists that agree on their most varied category stay together, as a family, unless they are too many.
+        So a history has few lots to go to.
+        """
+        variety = histories.agg(F.count("*"), *(F.approx_count_distinct(name).alias(name) for name in self.traits))
+        most_varied_first = sorted(self.traits, key=variety.first().asDict().get, reverse=True)
+        family = F.coalesce(*(F.expr(f"IF(free_{name} IS NULL, {name}, NULL)") for name in most_varied_first), F.lit(0))
+
+        def short(filed: DataFrame) -> DataFrame:
+            return self._history_postings(filed).join(crowded, "list", "left_anti").withColumn("family", family)
+
+        families = short(histories).groupBy("family").count()
+        families, (total,) = materialize_with(families, "list_families", "coalesce(sum(count), 0)")
+        lots = max(total // POSTINGS_PER_LOT + 1, histories.sparkSession.sparkContext.defaultParallelism)
+        large = families.selectExpr("family", f"ceil(2 * count / {POSTINGS_PER_LOT}) AS slices").where("slices > 1")
+        sliced = short(over_all_cores(histories, "history")).join(broadcast_if_small(large), "family", "left")
+        lot = F.expr(f"pmod(xxhash64(family, pmod(list, coalesce(slices, 1))), {lots}) AS lot")
+        return sliced.groupBy("history", lot).agg(*named(entries="collect_list(struct(list, tail, agreed, leads))"))
+
+    def _paired(self, histories: DataFrame, crowded: DataFrame) -> DataFrame:
+        """Give each `history` and `other` of a short list that could match, with the dot product that they share."""
+        name_mass, trait_masses = self.layout.name_weight**2, self.traits
+
+        def score(lot: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield from alike_pairs(pa.Table.from_batches(lot), name_mass, trait_masses)
+
+        name = named(
+            spelling="xxhash64(name)",
+            terms="coalesce(map_keys(weights), array())",
+            weights="coalesce(map_values(weights), array())",
+        )
+        vectors = histories.select("history", "base", "need", *self.traits, *name)
+        lots = over_all_cores(self._entries(histories, crowded).join(vectors, "history"), "lot").groupBy("lot")
+        pairs = materialize(lots.applyInArrow(score, PAIR_COLUMNS), "history_pairs")
+        self._scored = [pairs]
+        return pairs.where("scored IS NULL").groupBy("history", "other").agg(*named(shared="max(shared)"))
 
     def _best_of_pairs(self, histories: DataFrame, pairs: DataFrame) -> DataFrame:
         """Give each variant its best matches within its own history and those paired with it."""
-
-        def with_both(ends: DataFrame, description: Column) -> DataFrame:
-            described = histories.select("history", description.alias("a"))
-            halves = attach(ends, described.toDF("other", "b"), ["other"], "inner")
-            return over_all_cores(halves, "history").join(described, "history")
-
-        pairs = with_both(pairs, F.struct("name", "weights", "base", "need", *self.traits))
-        pairs = self._with_shared(pairs).selectExpr("history", "other", "shared", f"{_NEEDED} AS needed")
-        pairs = materialize(pairs, "history_pairs")
-        both_ways = "stack(2, history, other, other, history) AS (history, other)"
-        alike = pairs.where("shared * shared >= needed").selectExpr(both_ways, "shared")
+        alike = pairs.selectExpr("stack(2, history, other, other, history) AS (history, other)", "shared")
         own = histories.selectExpr("history", "history AS other", "base AS shared")
+        variants = histories.selectExpr("history", "variants AS a")
+        halves = attach(stack([alike, own]), variants.toDF("other", "b"), ["other"], "inner")
         scored = (
-            with_both(stack([alike, own]), F.col("variants"))
+            over_all_cores(halves, "history")
+            .join(variants, "history")
             .withColumn("a", F.explode("a"))
             .withColumn("b", F.explode("b"))
             .where("a.period != b.period")
             .selectExpr("history", "a.variant", "b.period AS match_period", "b.variant AS match", self._similarity())
         )
-        self._scored = [pairs, scored]
+        self._scored.append(scored.selectExpr("1L AS scored"))
         ranked = scored.where(F.col("similarity") >= self.threshold).groupBy("history", *_SEARCH)
         return materialize(ranked.agg(*named(**_WINNER)).drop("history"), "paired_matches")
 
