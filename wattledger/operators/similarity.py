@@ -33,10 +33,12 @@ from wattledger.operators.pair_scoring import LEEWAY, PAIR_COLUMNS, alike_pairs
 from wattledger.scratch import materialize, materialize_with
 
 PARTS_PER_CELL = 16
-# One pair of histories stands for all pairs of their periods. So the histories that a short list may hold
+# One pair of histories stands for all pairs of their periods. So the leaders that a short list may hold
 # grow, between these limits, with the square of the number of times that each repeats.
 SHORT_LIST_LIMITS = (4, 2048)
 HISTORIES_PER_SQUARED_REPEAT = 64
+# Longer lists count as short too, while they hold at most so many times the pairs of the short ones.
+LONGER_LIST_ALLOWANCE = 8
 POSTINGS_PER_LOT = 100_000
 
 _SEARCH = ["variant", "match_period"]
@@ -152,10 +154,19 @@ class SimilaritySearch:
 
     @staticmethod
     def _crowded_lists(postings: DataFrame) -> DataFrame:
+        """Choose the lists with too many pairs. Searching a variant by period costs as much as thousands of pairs."""
         fewest, most = SHORT_LIST_LIMITS
-        lists = postings.groupBy("list").agg(*named(histories="count(*)", repeats="avg(periods) - 1"))
-        allowed = f"least({fewest} + {HISTORIES_PER_SQUARED_REPEAT} * repeats * repeats, {most})"
-        return lists.where(f"histories > {allowed}").select("list")
+        sizes = named(histories="count(*)", leaders="count_if(leads)", repeats="avg(periods) - 1")
+        verdicts = named(
+            pairs="leaders * histories",
+            is_long=f"histories > {fewest} AND leaders > {HISTORIES_PER_SQUARED_REPEAT} * repeats * repeats",
+            is_huge=f"leaders * histories > {most**2} OR histories > {POSTINGS_PER_LOT}",
+        )
+        lists = postings.groupBy("list").agg(*sizes).where("histories > 1").select("list", *verdicts)
+        totals = (f"coalesce(sum(pairs) FILTER (WHERE {kind} AND NOT is_huge), 0)" for kind in ("is_long", "!is_long"))
+        lists, (in_long, in_short) = materialize_with(lists, "lists", *totals)
+        is_crowded = "is_huge" if in_long <= LONGER_LIST_ALLOWANCE * in_short else "is_huge OR is_long"
+        return lists.where(is_crowded).select("list")
 
     def _entries(self, histories: DataFrame, crowded: DataFrame) -> DataFrame:
         """Deal the short lists into lots of bounded size, and give each history its `entries` in each `lot`.

@@ -51,6 +51,16 @@ def _accepted_picks(picks: DataFrame) -> DataFrame:
     return picks.join(doubted, "record_id", "left_anti")
 
 
+def _spanning_links(picks: DataFrame) -> DataFrame:
+    """Connect the same records as `picks` do, by linking each record and its picks to the smallest among them.
+
+    The records of a plant mostly pick one another, so this leaves one link a record and not one a pair.
+    """
+    members = F.expr("sort_array(array_append(collect_list(match_record_id), record_id)) AS members")
+    circles = picks.dropna(subset=["record_id"]).groupBy("record_id").agg(members).select("members").distinct()
+    return circles.selectExpr("members[0] AS smallest", "explode(members) AS member")
+
+
 def _grouping_reports(_spark: SparkSession, _source: Source, records: DataFrame) -> dict[str, DataFrame]:
     sizes = records.groupBy("plant_key").count()
     alone = named(records="sum(count)", plants="count(*)", alone_share="try_divide(count_if(count = 1), sum(count))")
@@ -68,7 +78,7 @@ def _grouping_reports(_spark: SparkSession, _source: Source, records: DataFrame)
 def link_plants_across_years(spark: SparkSession, source: Source, *, threshold: float = LEAST_SIMILARITY) -> DataFrame:
     """Give the records of one filed plant a common `plant_key`, trusting only matches that are mutual."""
     picks = saved(spark, source, similar_steam_records, threshold=threshold)
-    groups = connected_components(_accepted_picks(picks), "record_id", "match_record_id")
+    groups = connected_components(_spanning_links(_accepted_picks(picks)), "member", "smallest")
     records = load_steam_plants(spark, source).join(groups.withColumnRenamed("node", "record_id"), "record_id", "left")
     keyed = records.withColumn("plant_key", F.coalesce("component", "record_id"))
     return with_group_values(keyed, ["plant_key", "report_year"], repeated_year="count(*) > 1")
