@@ -109,7 +109,7 @@ def impute_low_rank(
         fits = {row["_fit"]: setting.fit(row) for row in some}
         cohort = F.pmod(F.xxhash64(key), F.ceil(F.col("_series") / series_per_task))
         rows = placed.where(F.col("_fit").isin(list(fits))).withColumn("_cohort", cohort)
-        outcomes = _fitted_together(_folded(rows, key, setting), fits, setting, series_per_task)
+        outcomes = _fitted_together(_in_runs(rows, key), key, fits, setting, series_per_task)
         for name in ("iterations", "converged"):
             rows = rows.withColumn(name, _by_fit({number: getattr(fit, name) for number, fit in fits.items()}))
         # Known hours are their own estimates, so only the gaps have to meet their cohort again.
@@ -160,30 +160,55 @@ def _by_fit(values: Mapping[int, int | bool]) -> Column:
     return F.create_map(*map(F.lit, chain.from_iterable(values.items())))[F.col("_fit")]
 
 
-def _folded(rows: DataFrame, key: str, setting: ImputerSetting) -> DataFrame:
-    def fold(cohort: tuple, own: pd.DataFrame) -> pd.DataFrame:
-        folding = Folding(own, key, setting.cycle_hours)
-        observed = folding.observed
-        return pd.DataFrame([(*cohort, observed.shape[1], observed.tobytes(), folding.gaps().tobytes(), [])])
+def _in_runs(rows: DataFrame, key: str) -> DataFrame:
+    """Pack what each batch holds of a series into one row, so that no single hours have to be shuffled and sorted.
 
-    needed = rows.select(*_COHORT, key, "hour", "local_hour", "value", "_level", "_first_cycle", "_cycles")
-    return needed.groupBy(*_COHORT).applyInPandas(fold, _COHORT_COLUMNS)
+    Times are kept as differences, which compress to almost nothing.
+    """
+    series = [*_COHORT, key, "_level", "_first_cycle", "_cycles"]
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for hours in filter(len, batches):
+            numbers = hours.groupby(["_fit", key], dropna=False).ngroup().to_numpy()
+            runs = np.split(np.argsort(numbers, stable=True), np.bincount(numbers).cumsum()[:-1])
+            times, values = hours[["hour", "local_hour"]].to_numpy(np.int64), hours["value"].astype(float).to_numpy()
+            yield hours.iloc[[run[0] for run in runs]][series].assign(
+                _times=[np.diff(times[run], axis=0, prepend=0).tobytes() for run in runs],
+                _values=[values[run].tobytes() for run in runs],
+            )
+
+    schema = f"{rows.select(*series).schema.toNullable().toDDL()}, _times binary, _values binary"
+    return rows.select(*series, "hour", "local_hour", "value").mapInPandas(pack, schema)
+
+
+def _folded(key: str, setting: ImputerSetting, runs: Iterator[Row]) -> Iterator[tuple]:
+    """Fold runs that come in order of cohort into rows of the `_COHORT_COLUMNS`."""
+    for cohort, own in groupby(runs, key=lambda run: (run["_fit"], run["_cohort"])):
+        series = pd.DataFrame([run.asDict() for run in own]).astype({"_level": float})
+        steps = (np.frombuffer(times, np.int64).reshape(-1, 2) for times in series.pop("_times"))
+        hour, local_hour = np.concatenate([step.cumsum(axis=0) for step in steps]).T
+        values = list(map(np.frombuffer, series.pop("_values")))
+        hours = series.take(series.index.repeat(list(map(len, values))))
+        hours = hours.assign(hour=hour, local_hour=local_hour, value=np.concatenate(values))
+        folding = Folding(hours, key, setting.cycle_hours)
+        yield *cohort, folding.observed.shape[1], folding.observed.tobytes(), folding.gaps().tobytes(), []
 
 
 def _fitted_together(
-    tensors: DataFrame, fits: Mapping[int, Fit], setting: ImputerSetting, series_per_task: int
+    runs: DataFrame, key: str, fits: Mapping[int, Fit], setting: ImputerSetting, series_per_task: int
 ) -> DataFrame:
     """Iterate all fits to their end, and give each cohort the `estimates` for its gaps.
 
     Cohorts stay where they are, cached with their latest steps, so an iteration shuffles only its reports.
     Those of a lost executor are computed again from the last checkpoint, for which the moves are kept.
     """
-    spark, moving, outcomes = tensors.sparkSession, dict(fits), []
+    spark, moving, outcomes = runs.sparkSession, dict(fits), []
     *firsts, total = accumulate((math.ceil(fit.shape[0] / series_per_task) for fit in fits.values()), initial=0)
     cores = spark.sparkContext.defaultParallelism
     tasks = min(total, cores * math.ceil(total / (cores * COHORTS_PER_TASK)))
     home = F.floor((_by_fit(dict(zip(fits, firsts))) + F.col("_cohort")) * tasks / total).cast("int")
-    cohorts, cached, moves = tensors.repartitionById(tasks, home).rdd, [], []
+    at_home = runs.repartitionById(tasks, home).sortWithinPartitions(*_COHORT)
+    cohorts, cached, moves = at_home.rdd.mapPartitions(partial(_folded, key, setting)), [], []
     with _ITERATING:
         try:
             while moving:
