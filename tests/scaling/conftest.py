@@ -27,3 +27,28 @@ def shuffles(spark, configure, monkeypatch) -> Callable[..., int]:
 
     monkeypatch.setattr(DataFrameWriter, "parquet", recording)
     return count
+
+
+@pytest.fixture
+def shuffled_rows(configure, monkeypatch) -> Callable[[DataFrame], int]:
+    """Count the rows that are shuffled for a result and for what the test has written so far."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    written, write = [], DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, *arguments, **options) -> None:
+        written.append(writer._df)
+        write(writer, *arguments, **options)
+
+    def below(plan) -> int:
+        own, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+        return (own.get().value() if own.isDefined() else 0) + sum(
+            below(children.apply(place)) for place in range(children.size())
+        )
+
+    def count(result: DataFrame) -> int:
+        for df in (*written, result):
+            df.collect()
+        return sum(below(df._jdf.queryExecution().executedPlan()) for df in (*written, result))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return count

@@ -9,7 +9,7 @@ from wattledger.functions.numbers import add_known
 from wattledger.jobs import Source, job, saved, saved_together, step
 from wattledger.operators.allocation import share_by_weight, spread_annual
 from wattledger.operators.gathering import Gathering
-from wattledger.operators.joins import attach_annual, keep_matching, stack
+from wattledger.operators.joins import keep_matching, stack
 from wattledger.operators.periods import Period
 from wattledger.operators.reshape import slot_list
 from wattledger.plans import BOILER, GENERATOR, GENERATOR_MONTH, GENERATOR_YEAR, PLANT_MONTH
@@ -69,7 +69,8 @@ def reallocate_orphan_totals(spark: SparkSession, source: Source, *, period: Per
     members = saved(spark, source, active_generator_fuels, period=period)
     reactor_group = ["plant_id", "prime_mover", "energy_source", "nuclear_unit_id"]
     totals = period.totals(load_fuel_totals(spark, source), reactor_group, *ALLOCATED_MEASURES)
-    groups = stack([totals, members.select(*FUEL_GROUP, "slot", "capacity_mw")]).groupBy(*FUEL_GROUP).agg(
+    mentions = stack([totals, members.select(*FUEL_GROUP, "slot", "capacity_mw")])
+    groups = Gathering(mentions, "plant_id").gather(mentions).groupBy(*FUEL_GROUP).agg(
         *sums(*ALLOCATED_MEASURES),
         *named(
             has_total="count_if(slot IS NULL) > 0",
@@ -107,8 +108,13 @@ def boiler_fuel_shares(spark: SparkSession, source: Source, *, period: Period =
     same_boiler = Window.partitionBy(*fed, "report_year")
     share = share_by_weight("capacity_mw", F.sum("capacity_mw").over(same_boiler), 1 / F.count("*").over(same_boiler))
     shares = units.join(generators, GENERATOR_YEAR).select(*fed, "report_year", "generator_id", share.alias("share"))
-    burned = period.totals(spread_annual(fuel, BOILER_FUEL, "fuel_mmbtu"), BOILER_FUEL, "fuel_mmbtu")
-    return attach_annual(burned.where("fuel_mmbtu IS NOT NULL"), shares, fed)
+    # With one row for each boiler and year, the months need a single shuffle for all that follows.
+    boilers = shares.groupBy(*fed, "report_year").agg(*named(takers="collect_list(struct(generator_id, share))"))
+    months = fuel.select(*BOILER_FUEL, "report_date", "fuel_mmbtu", F.year("report_date").alias("report_year"))
+    months = Gathering(fuel, "plant_id").gather_with(months, (boilers, [*fed, "report_year"]))
+    spread = spread_annual(months, BOILER_FUEL, "fuel_mmbtu")
+    burned = period.totals(spread, [*BOILER_FUEL, "report_year", "takers"], "fuel_mmbtu")
+    return burned.where("fuel_mmbtu IS NOT NULL").select("*", F.inline_outer("takers")).drop("takers")
 
 
 @job(

@@ -8,7 +8,7 @@ from wattledger.functions.aggregates import strict_sum, weighted_average
 from wattledger.jobs import Source, job, step
 from wattledger.operators.dedupe import top_per_key
 from wattledger.operators.filling import first_known, rolling_average, triangular_weights
-from wattledger.operators.joins import attach, period_join, stack
+from wattledger.operators.joins import attach, broadcast_if_small, period_join, stack
 from wattledger.operators.periods import Period
 from wattledger.operators.rules import decode
 from wattledger.plans.operations.receipts import load_fuel_receipts
@@ -91,7 +91,7 @@ def _with_state(spark: SparkSession, source: Source, rows: DataFrame) -> DataFra
 
 def with_state_prices(spark: SparkSession, source: Source, receipts: DataFrame) -> DataFrame:
     """Add to each delivery the published `state_price` of its fuel type, state and month."""
-    published = _state_prices(spark, source, "monthly")
+    published = broadcast_if_small(materialize(_state_prices(spark, source, "monthly"), "state_prices"))
     return attach(_with_state(spark, source, receipts), published, ["state", "fuel_type", "report_date"]).drop("state")
 
 

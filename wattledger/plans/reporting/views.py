@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from wattledger.functions import named
 from wattledger.functions.aggregates import strict_sum
-from wattledger.jobs import Job, Source, job, saved_together, step
+from wattledger.jobs import Job, Source, job, saved, saved_together, step
+from wattledger.operators.bloom import probably_among
 from wattledger.operators.joins import attach, attach_annual, stack, with_group_values
 from wattledger.operators.periods import Period
 from wattledger.operators.voting import majority, vote
@@ -199,10 +200,11 @@ class Analysis:
 
     def linked_filings(self) -> DataFrame:
         """Put each large filed plant's reported figures beside those of the registry part that it is linked to."""
-        links = self._run(link_filings_to_plant_parts).select("record_id", "part_id", "match_type")
-        measures = (f"{measure} AS part_{measure}" for measure in LINKED_PART_MEASURES)
-        parts = self._run(part_totals).selectExpr("part_id", *measures)
-        parts = parts.join(self._run(part_catalogue).select("part_id", "plant_id", "part_level"), "part_id")
+        links = saved(self.spark, self.source, link_filings_to_plant_parts).select("record_id", "part_id", "match_type")
+        # Few parts are linked to a record, so the others are dropped before any shuffle.
+        totals, parts = (probably_among(self._run(table), links, "part_id") for table in (part_totals, part_catalogue))
+        totals = totals.selectExpr("part_id", *(f"{measure} AS part_{measure}" for measure in LINKED_PART_MEASURES))
+        parts = totals.join(parts.select("part_id", "plant_id", "part_level"), "part_id")
         fuel = self._run(steam_fuel_shares).select(*FILED_PLANT_YEAR, "fuel_mmbtu", "fuel_cost", "primary_by_heat")
         spending = self._run(capital_additions).select(*FILED_PLANT_YEAR, "addition_rolling")
         ratios = named(heat_rate="try_divide(fuel_mmbtu, net_mwh)", cost_per_mmbtu="try_divide(fuel_cost, fuel_mmbtu)")
