@@ -12,6 +12,7 @@ from wattledger.functions.text import code
 from wattledger.jobs import Source, job, step
 from wattledger.operators.cleaning import conditional_fix
 from wattledger.operators.dedupe import top_per_key
+from wattledger.operators.gathering import Gathering
 from wattledger.operators.joins import attach
 from wattledger.operators.reshape import unpivot_hours
 from wattledger.operators.rules import decode, rule_set
@@ -103,7 +104,8 @@ def load_hourly_demand(spark: SparkSession, source: Source, *, fixes: Sequence[D
     Respondents report in local standard time all year, even under a daylight-saving zone code.
     """
     days = _dated_days(spark, source, fixes).withColumn("midnight", F.expr("unix_date(day) * 24L - utc_offset"))
-    cells = unpivot_hours(_claim_hours(days.where("midnight IS NOT NULL")), "demand_mwh")
+    respondents = Gathering(respondent_days(spark, source), "respondent_id", growth=2)
+    cells = unpivot_hours(_claim_hours(respondents.gather(days.where("midnight IS NOT NULL"))), "demand_mwh")
     return cells.where("getbit(claimed, hour) = 1").withColumns(
         {"utc_time": hour_time(F.expr("midnight + hour")), "demand_mwh": finite("demand_mwh") * F.col("sign")}
     )

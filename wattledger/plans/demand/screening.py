@@ -1,6 +1,6 @@
 """Screening hourly demand for values that cannot be real. Each job runs the tests up to its own."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ HOUR_COLUMNS = "respondent_id bigint, utc_time timestamp_ntz, report_year int, d
 LEAST_SPAN_HOURS = 100
 LEAST_GOOD_SHARE = 0.9
 HOURS_PER_BLOCK = 16_384
+WORD_OF_HOUR = "shiftright(hour, 6)"
 
 
 @step
@@ -102,11 +103,17 @@ def demand_outages(spark: SparkSession, source: Source) -> DataFrame:
     return runs.withColumnsRenamed({"run_start": "start_time", "run_length": "hours"})
 
 
+def hour_bits(hours: DataFrame, keys: Sequence[str], condition: str) -> DataFrame:
+    """Give a row for each `word` of 64 hours, in whose `bits` those that meet a condition are set."""
+    bits = F.expr(f"bit_or(IF({condition}, shiftleft(1L, int(hour & 63)), 0L)) AS bits")
+    return hours.groupBy(*keys, F.expr(f"{WORD_OF_HOUR} AS word")).agg(bits)
+
+
 def coverage_of(hours: DataFrame) -> DataFrame:
     """Measure, for each respondent-year of screened hours, the span of its good hours and the gaps in it.
 
-    One mistyped date can stretch a year over centuries, so gaps are found within blocks of bounded
-    length, and then between the blocks' one-row summaries.
+    One mistyped date can stretch a year over centuries, so gaps are found within words of 64 hours, then
+    within blocks of bounded length, and then between the blocks' one-row summaries.
     """
 
     def joined(stretches: DataFrame, *within: str) -> DataFrame:
@@ -122,11 +129,17 @@ def coverage_of(hours: DataFrame) -> DataFrame:
             )
         )
 
-    good_hour = "IF(clean_mwh IS NULL, NULL, hour)"
-    single = named(first_hour=good_hour, last_hour=good_hour, good_hours="int(clean_mwh IS NOT NULL)")
-    stretches = hours.select(
-        *RESPONDENT_YEAR, *single, *named(gaps="0", longest_gap="0", block=f"hour DIV {HOURS_PER_BLOCK}")
+    words = hour_bits(hours, RESPONDENT_YEAR, "clean_mwh IS NOT NULL").withColumn("marks", F.reverse(F.bin("bits")))
+    within_word = named(
+        first_hour="IF(bits = 0, NULL, word * 64 + instr(marks, '1') - 1)",
+        last_hour="IF(bits = 0, NULL, word * 64 + length(marks) - 1)",
+        good_hours="bit_count(bits)",
+        gaps="size(holes)",
+        longest_gap="coalesce(length(array_max(holes)), 0)",
+        block=f"word * 64 DIV {HOURS_PER_BLOCK}",
     )
+    holes = F.regexp_extract_all("marks", F.lit("1(0+)"))
+    stretches = words.withColumn("holes", holes).select(*RESPONDENT_YEAR, *within_word)
     years = joined(joined(stretches, "block"))
     years = years.withColumn("span_hours", F.expr("coalesce(last_hour - first_hour + 1, 0)"))
     is_usable = f"span_hours >= {LEAST_SPAN_HOURS} AND good_hours >= {LEAST_GOOD_SHARE}BD * span_hours"
