@@ -12,10 +12,12 @@ PROBES = 4
 MOST_WORDS = 2**21
 
 
-def probably_among(df: DataFrame, keys: DataFrame, column: str) -> DataFrame:
-    """Keep every row whose `column` is among the stored `keys`, and few others, without moving any row."""
+def probably_among(df: DataFrame, keys: DataFrame, *columns: str) -> DataFrame:
+    """Keep every row whose `columns` are among the stored `keys`, and few others, without moving any row."""
+    # Equal values only hash alike if their types are equal too.
+    keys = keys.select(*(F.col(name).try_cast(df.schema[name].dataType).alias(name) for name in columns))
     words = min(keys.count() * BITS_PER_KEY // 64 + 1, MOST_WORDS)
-    bits = [F.pmod(F.xxhash64(F.lit(probe), column), 64 * words) for probe in range(PROBES)]
+    bits = [F.pmod(F.xxhash64(F.lit(probe), *columns), 64 * words) for probe in range(PROBES)]
 
     def mask(bit: Column) -> Column:
         return F.call_function("shiftleft", F.lit(1).cast("bigint"), (bit % 64).cast("int"))

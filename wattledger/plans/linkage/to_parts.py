@@ -11,6 +11,7 @@ from wattledger.functions import named
 from wattledger.functions.likeness import closeness, jaro_winkler, proportion
 from wattledger.functions.text import clean_id, folded
 from wattledger.jobs import Source, job, saved, saved_together, step
+from wattledger.operators.bloom import probably_among
 from wattledger.operators.dedupe import top_per_key
 from wattledger.operators.joins import attach, tiled_join, with_group_values
 from wattledger.operators.matching import MATCH_THRESHOLD, SETTINGS_GRID, ModelSettings, match_quality, train_matcher
@@ -24,7 +25,7 @@ from wattledger.plans.parts.hierarchy import (
     match_granularity,
     plant_part_members,
 )
-from wattledger.plans.parts.ownership import part_capacity_factor, part_totals
+from wattledger.plans.parts.ownership import PART_MEASURES, part_capacity_factor, part_totals
 from wattledger.plans.registry.entities import harvest_plants
 from wattledger.scratch import materialize
 from wattledger.sources.raw import columns_of
@@ -71,7 +72,10 @@ def candidate_scores(spark: SparkSession, source: Source) -> DataFrame:
     records, parts, totals, plants = saved_together(
         spark, source, linkable_records, part_catalogue, part_totals, harvest_plants
     )
-    parts = parts.where("is_canonical AND operating_status = 'operating'").join(totals, "part_id")
+    # Most parts are nobody's candidate, and are dropped before any shuffle.
+    parts = probably_among(parts.where("is_canonical AND operating_status = 'operating'"), records, *PLANT_YEAR)
+    parts = materialize(parts, "candidate_parts")
+    parts = parts.join(probably_among(totals.select("part_id", *PART_MEASURES), parts, "part_id"), "part_id")
     parts = attach(parts, plants.select("plant_id", "plant_name"), ["plant_id"])
     description = named(
         name=folded(F.expr("concat_ws(' ', plant_name, IF(part_level = 'plant', NULL, part_key))")),
@@ -79,7 +83,8 @@ def candidate_scores(spark: SparkSession, source: Source) -> DataFrame:
         capacity_factor=part_capacity_factor(),
     )
     part = F.struct(*description, "fuel_type", "heat_rate", "net_mwh", "capacity_mw", "fuel_mmbtu", "fuel_cost")
-    pairs = tiled_join(records, parts.select("part_id", *PLANT_YEAR, part.alias("part")), PLANT_YEAR, RECORDS_PER_TILE)
+    parts = materialize(parts.select("part_id", *PLANT_YEAR, part.alias("part")), "described_candidates")
+    pairs = tiled_join(records, parts, PLANT_YEAR, RECORDS_PER_TILE)
 
     def sides(field: str) -> tuple[str, str]:
         return f"filed.{field}", f"part.{field}"
@@ -132,12 +137,14 @@ def hand_labels(spark: SparkSession, source: Source) -> DataFrame:
     plants, parts = saved_together(spark, source, load_steam_plants, part_catalogue)
     labels = annual_legacy_rows(spark, source, "steam").where("label_level IS NOT NULL")
     labels = labels.select("record_id", *named(part_level="label_level", generator_id=clean_id("label_generator")))
-    return (
-        plants.selectExpr("record_id", "report_year", "mapped_plant_id AS plant_id")
-        .join(labels, "record_id")
-        .join(plant_part_members(spark, source), [*GENERATOR_YEAR, "part_level"], "left")
-        .join(parts.select("part_id", "canonical_part_id"), "part_id", "left")
-        .selectExpr("record_id", "canonical_part_id AS label_part_id", "part_level = 'none' AS is_non_match")
+    labels = plants.selectExpr("record_id", "report_year", "mapped_plant_id AS plant_id").join(labels, "record_id")
+    labels, membership = materialize(labels, "labels"), [*GENERATOR_YEAR, "part_level"]
+    members = probably_among(plant_part_members(spark, source), labels, *membership)
+    labels = labels.join(members, membership, "left").select("record_id", "part_level", "part_id")
+    labels = materialize(labels, "labelled_parts")
+    twins = probably_among(parts.select("part_id", "canonical_part_id"), labels, "part_id")
+    return labels.join(twins, "part_id", "left").selectExpr(
+        "record_id", "canonical_part_id AS label_part_id", "part_level = 'none' AS is_non_match"
     )
 
 
