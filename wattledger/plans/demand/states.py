@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wattledger.functions import named
 from wattledger.functions.aggregates import sum_or_zero, sums
 from wattledger.jobs import Source, job, saved, saved_together
-from wattledger.operators.joins import attach, with_group_values
+from wattledger.operators.joins import attach, broadcast_if_small, over_all_cores, with_group_values
 from wattledger.plans.demand.hourly import RESPONDENT_YEAR, load_hourly_demand
 from wattledger.plans.demand.imputation import filled_hours, imputation_reports, impute_hourly_demand
 from wattledger.plans.territories.counties import respondent_counties
@@ -65,9 +65,10 @@ def apportion_demand(
     demand: DataFrame, counties: DataFrame, sales: DataFrame, divide_shared: bool = False, **aggregates: str
 ) -> DataFrame:
     """Split respondents' hourly demand over states by the population that they serve in each."""
-    weights = _state_weights(demand, counties, sales, divide_shared)
-    weighted = demand.where("demand_mwh IS NOT NULL").join(weights, RESPONDENT_YEAR)
-    return weighted.groupBy("state", "utc_time").agg(
+    weights = materialize(_state_weights(demand, counties, sales, divide_shared), "scaled_state_weights")
+    # Hours are dealt out by day before they are repeated for their states, so each sum is finished in one task.
+    hours = over_all_cores(demand.where("demand_mwh IS NOT NULL").withColumn("_day", F.to_date("utc_time")), "_day")
+    states = hours.join(broadcast_if_small(weights), RESPONDENT_YEAR).groupBy("_day", "state", "utc_time").agg(
         *named(
             respondents="count(*)",
             demand_mwh="sum(demand_mwh * weight)",
@@ -75,6 +76,7 @@ def apportion_demand(
             **aggregates,
         )
     )
+    return states.drop("_day")
 
 
 @job(
