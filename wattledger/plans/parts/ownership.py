@@ -12,7 +12,7 @@ from wattledger.functions.numbers import is_close, null_out_of_range
 from wattledger.jobs import Source, job, saved_together, step
 from wattledger.operators.allocation import scale_to_owners
 from wattledger.operators.gathering import Gathering
-from wattledger.operators.joins import attach
+from wattledger.operators.joins import stack
 from wattledger.plans import GENERATOR, GENERATOR_YEAR, PLANT_YEAR
 from wattledger.plans.allocation.generators import allocate_by_generator_fuel, generator_owners
 from wattledger.plans.economics.costs import generator_marginal_cost
@@ -75,16 +75,20 @@ def _part_aggregates() -> list[Column]:
     return [*sums(*ADDITIVE_MEASURES), weighted_average("heat_rate", "capacity_mw").alias("heat_rate")]
 
 
-def _in_parts(measures: DataFrame, generators: DataFrame) -> DataFrame:
-    plants = Gathering(generators, "plant_id", growth=len(PART_LEVELS))
+def _by_plant(generators: DataFrame) -> Gathering:
+    return Gathering(generators, "plant_id", growth=len(PART_LEVELS))
+
+
+def _in_parts(measures: DataFrame, generators: DataFrame, plants: Gathering) -> DataFrame:
     return in_each_part(plants.gather(measures.join(generators.drop("capacity_mw"), GENERATOR_YEAR)))
 
 
 @step
 def part_totals(spark: SparkSession, source: Source) -> DataFrame:
-    """Give each `part_id` the measures of all its generators, each counted once."""
+    """Give each `part_id` its `plant_id` and the measures of all its generators, each counted once."""
     measures, generators = saved_together(spark, source, generator_measures, classified_generators)
-    return _in_parts(measures, generators).groupBy("plant_id", "part_id").agg(*_part_aggregates()).drop("plant_id")
+    members = _in_parts(measures, generators, _by_plant(generators))
+    return members.groupBy("plant_id", "part_id").agg(*_part_aggregates())
 
 
 def part_capacity_factor() -> Column:
@@ -109,13 +113,16 @@ def plant_parts_list(spark: SparkSession, source: Source, *, distinct: bool = Fa
 
     With `distinct`, leave out the parts that repeat a canonical part and the slices that are the whole.
     """
-    totals = part_totals(spark, source).select("part_id", F.struct(*PART_MEASURES).alias("total"))
+    totals = part_totals(spark, source).select("plant_id", "part_id", F.struct(*PART_MEASURES).alias("whole"))
     shares = scale_by_ownership(spark, source).where("ownership_type = 'owned'")
-    part = ["part_id", *PLANT_YEAR, "part_level", "owner_id"]
-    slices = _in_parts(shares, classified_generators(spark, source)).groupBy(*part).agg(*_part_aggregates())
+    generators = classified_generators(spark, source)
+    plants, part = _by_plant(generators), ["part_id", *PLANT_YEAR, "part_level", "owner_id"]
+    slices = _in_parts(shares, generators, plants).groupBy(*part).agg(F.struct(*_part_aggregates()).alias("owned"))
+    # Both are summed where their plant was gathered, so slices meet their totals without another shuffle.
+    met = plants.with_group_values(stack([slices, totals]), ["plant_id", "part_id"], total="first(whole, true)")
     variants = "stack(2, 'owned', owned, 'total', total) AS (ownership_type, measures)"
     parts = (
-        attach(slices.select(*part, F.struct(*PART_MEASURES).alias("owned")), totals, ["part_id"])
+        met.where("owned IS NOT NULL")
         .selectExpr(*part, "total.capacity_mw AS whole_mw", variants)
         .selectExpr(
             *part, "ownership_type", "measures.*", "try_divide(measures.capacity_mw, whole_mw) AS fraction_owned"
