@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wattledger.functions import named
 from wattledger.functions.aggregates import only_value, sums, varies
 from wattledger.functions.text import trimmed
-from wattledger.jobs import Source, job, saved_together, step
+from wattledger.jobs import Source, job, saved, saved_together, step
 from wattledger.operators.dedupe import top_per_key, union_distinct
 from wattledger.operators.filling import first_known
 from wattledger.operators.joins import attach, find_unmapped, stack, upsert
@@ -112,6 +112,8 @@ def unmapped_registry_plants(spark: SparkSession, source: Source) -> DataFrame:
 )
 def filing_plant_view(spark: SparkSession, source: Source) -> DataFrame:
     """Stack large and small filed plants with their filer, capacity factor and costs per MWh."""
+    # Plants and filers both read the XML facts; saving them first has the filings parsed once.
+    saved(spark, source, filing_facts)
     steam, small, filers = saved_together(spark, source, load_steam_plants, load_small_plants, build_filer_dimension)
     plants = stack([steam.selectExpr("*", "'steam' AS plant_class"), small.selectExpr("*", "'small' AS plant_class")])
     return with_plant_ratios(attach(plants, filers, ["filer_id"]))
