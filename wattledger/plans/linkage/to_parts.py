@@ -25,7 +25,7 @@ from wattledger.plans.parts.hierarchy import (
     match_granularity,
     plant_part_members,
 )
-from wattledger.plans.parts.ownership import PART_MEASURES, part_capacity_factor, part_totals
+from wattledger.plans.parts.ownership import part_capacity_factor, part_totals
 from wattledger.plans.registry.entities import harvest_plants
 from wattledger.scratch import materialize
 from wattledger.sources.raw import columns_of
@@ -75,7 +75,7 @@ def candidate_scores(spark: SparkSession, source: Source) -> DataFrame:
     # Most parts are nobody's candidate, and are dropped before any shuffle.
     parts = probably_among(parts.where("is_canonical AND operating_status = 'operating'"), records, *PLANT_YEAR)
     parts = materialize(parts, "candidate_parts")
-    parts = parts.join(probably_among(totals.select("part_id", *PART_MEASURES), parts, "part_id"), "part_id")
+    parts = parts.join(probably_among(totals.drop("plant_id"), parts, "part_id"), "part_id")
     parts = attach(parts, plants.select("plant_id", "plant_name"), ["plant_id"])
     description = named(
         name=folded(F.expr("concat_ws(' ', plant_name, IF(part_level = 'plant', NULL, part_key))")),
