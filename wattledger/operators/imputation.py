@@ -144,7 +144,8 @@ def _placed_in_blocks(hours: DataFrame, key: str, year: str, setting: ImputerSet
     borders = named(_first_cycle=first_of("block"), _cycles=f"{first_of('block + 1')} - {first_of('block')}")
     sized = parts.groupBy(*stretch, *borders).agg(F.count("*").alias("_series")).where("_cycles > 0")
     blocks = materialize(sized.withColumn("_fit", F.xxhash64(*stretch, "_first_cycle")), "imputed_blocks")
-    placed = attach(attach(dated, broadcast_if_small(levels), [key, year]), blocks, stretch, "inner")
+    levelled = attach(dated, broadcast_if_small(levels), [key, year])
+    placed = attach(levelled, broadcast_if_small(blocks), stretch, "inner")
     return placed.where(f"{cycle} - _first_cycle BETWEEN 0 AND _cycles - 1"), blocks
 
 
