@@ -23,7 +23,8 @@ def connected_components(edges: DataFrame, first: str, second: str, scope: Seque
 
     Alternates the large-star and small-star steps of Kiveris et al. (2014), which need a number of
     passes logarithmic in the longest chain. Each step is an aggregate and a join, so a node with
-    very many neighbours is no bottleneck, and each pass ends in shared storage.
+    very many neighbours is no bottleneck, and each pass ends in shared storage. A component that has
+    become a star is set aside, so a few long chains do not take all the other links through their passes.
     """
     node = [*scope, "node"]
 
@@ -34,17 +35,22 @@ def connected_components(edges: DataFrame, first: str, second: str, scope: Seque
     def both_ways(links: DataFrame) -> DataFrame:
         return links.selectExpr(*scope, "stack(2, node, target, target, node) AS (node, target)")
 
-    def are_stars(links: DataFrame) -> bool:
+    def unsettled_targets(links: DataFrame) -> DataFrame:
+        """Give every `target` that is not the centre of a finished star."""
         degrees = both_ways(links).groupBy(*node).agg(*named(down="count_if(target < node)", links="count(*)"))
-        return degrees.where("down > 0 AND links > 1").isEmpty()
+        inner = attach(links, degrees.where("down > 0 AND links > 1").select(*node), node, "left_semi")
+        return materialize(inner.selectExpr(*scope, "explode(array(node, target)) AS target").distinct(), "unsettled")
 
-    links = materialize(pointing_down(edges, first, second), "links")
-    while not are_stars(links):
+    links, stars = materialize(pointing_down(edges, first, second), "links"), []
+    while not (unsettled := unsettled_targets(links)).isEmpty():
+        stars.append(attach(links, unsettled, [*scope, "target"], "left_anti"))
+        links = materialize(attach(links, unsettled, [*scope, "target"], "left_semi"), "links")
         neighbours = with_group_values(both_ways(links), node, smallest="least(min(target), min(node))")
         larger = pointing_down(neighbours.where("target > node"), "target", "smallest")
         smaller = with_group_values(larger, node, smallest="min(target)")
         moved = smaller.selectExpr(*scope, "smallest", "explode(array(node, target)) AS member")
         links = materialize(pointing_down(moved, "member", "smallest"), "links")
+    links = stack([*stars, links])
     return links.selectExpr(*scope, "explode(array(node, target)) AS node", "target AS component").distinct()
 
 

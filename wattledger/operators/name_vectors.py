@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.functions import named
-from wattledger.operators.joins import over_all_cores, with_group_values
+from wattledger.operators.joins import over_all_cores
 
 
 def name_vectors(records: DataFrame, name: str, shortest: int, longest: int) -> DataFrame:
@@ -13,7 +13,8 @@ def name_vectors(records: DataFrame, name: str, shortest: int, longest: int) ->
     Grams that occur in the same names, equally often in each, always count together, so they are merged
     into one term. That makes most vectors ten times shorter. Terms are ordered from the rarest to the
     commonest, and a term's tail is the length of the vector from that term on. If the rarest term that
-    two names share is known, their cosine is at most the product of its two tails.
+    two names share is known, their cosine is at most the product of its two tails. Weights and tails
+    are both stored by ascending term.
     """
     counts = (
         over_all_cores(records.groupBy(F.col(name).alias("name")).agg(F.count("*").alias("records")), "name", "records")
@@ -23,7 +24,8 @@ def name_vectors(records: DataFrame, name: str, shortest: int, longest: int) ->
         .groupBy("name", "records", F.expr("xxhash64(substring(name, start, size)) AS gram"))
         .count()
     )
-    grams = with_group_values(counts, ["gram"], holders="sum(records)", term="bit_xor(xxhash64(name, count))")
+    holdings = counts.groupBy("gram").agg(*named(holders="sum(records)", term="bit_xor(xxhash64(name, count))"))
+    grams = over_all_cores(counts.join(holdings, "gram"), "name")
     mass = f"count(*) * pow(count * (ln({records.count() + 1}D / (holders + 1)) + 1), 2)"
     terms = grams.groupBy("name", "term", "holders", "count").agg(F.expr(mass).alias("mass"))
 
@@ -33,7 +35,7 @@ def name_vectors(records: DataFrame, name: str, shortest: int, longest: int) ->
     return scaled.groupBy("name").agg(
         *named(
             weights="map_from_entries(sort_array(collect_list(struct(term, sqrt(mass / whole)))))",
-            tails="collect_list(struct(term, sqrt(rest / whole) AS tail))",
+            tails="sort_array(collect_list(struct(term, sqrt(rest / whole) AS tail)))",
         )
     )
 

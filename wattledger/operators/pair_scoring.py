@@ -4,8 +4,12 @@ from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 NUMBERS_AT_ONCE = 2**17
+PAIRS_AT_ONCE = 2**20
+# Up to so many partners of a history are passed on without asking which of them hold its best matches.
+FEW_PARTNERS = 4
 # Added to every bound, so that errors of arithmetic cannot rule a match out.
 LEEWAY = 1e-9
 PAIR_COLUMNS = "history bigint, other bigint, shared double, scored bigint"
@@ -43,17 +47,80 @@ class _Names:
         return cosines
 
 
+class _Variants:
+    """The variants of some histories. Their `ranks` ascend as their ids do."""
+
+    def __init__(self, variants: pa.ListArray, bases: np.ndarray):
+        self.lengths, self.bases = variants.value_lengths().to_numpy().astype(np.int64), bases
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        ids, periods, *numbers = variants.flatten().flatten()
+        self.ranks, self.periods = (
+            pc.rank(values, tiebreaker="dense").to_numpy().astype(np.int64) * np.asarray(values.is_valid())
+            for values in (ids, periods)
+        )
+        self.sizes, *self.amounts = (values.to_numpy(zero_copy_only=False) for values in numbers)
+
+    def hold_best_matches(self, first: np.ndarray, second: np.ndarray, shared: np.ndarray) -> np.ndarray:
+        """Tell which pairs to keep, so that no variant loses its best match of any period."""
+        seekers, others = np.append(first, second), np.append(second, first)
+        kept = np.bincount(seekers)[seekers] <= FEW_PARTNERS
+        # A history's own variants compete as well.
+        own = np.unique(seekers[~kept])
+        seekers, others, kept = np.append(seekers, own), np.append(others, own), np.pad(kept, (0, len(own)))
+        shared, contested = np.concatenate([shared, shared, self.bases[own]]), np.flatnonzero(~kept)
+        contested = contested[np.argsort(seekers[contested], kind="stable")]
+        for pair, one in _ranges(self.starts[seekers[contested]], self.lengths[seekers[contested]]):
+            by_variant = np.argsort(one, kind="stable")
+            pair, one = contested[pair[by_variant]], one[by_variant]
+            for place, other in _ranges(self.starts[others[pair]], self.lengths[others[pair]]):
+                kept[pair[place[self._wins(one[place], other, shared[pair[place]])]]] = True
+        return kept[: 2 * len(first)].reshape(2, len(first)).any(axis=0)
+
+    def _wins(self, one: np.ndarray, other: np.ndarray, shared: np.ndarray) -> np.ndarray:
+        """Tell where `other` is the closest to `one` in its period: to six decimals, and then by the smallest id."""
+        dots = sum((amount[one] * amount[other] for amount in self.amounts), shared)
+        with np.errstate(invalid="ignore"):
+            millionths = np.nan_to_num(np.rint(dots / np.sqrt(self.sizes[one] * self.sizes[other]) * 1e6))
+        span = len(self.ranks) + 1
+        merits = millionths.astype(np.int64) * span - self.ranks[other]
+        searches = pa.array(one * span + self.periods[other]).dictionary_encode().indices.to_numpy()
+        best = np.zeros(searches.max() + 1, np.int64)
+        np.maximum.at(best, searches, merits)
+        return (merits == best[searches]) & (self.periods[one] != self.periods[other])
+
+
+def _postings(lot: pa.Table, name_mass: float, trait_mass: float) -> Iterator[tuple[np.ndarray, ...]]:
+    """Spell a lot's entries out into their short lists, some at a time: the rows, lists, tails and agreed weights."""
+    terms, tails, entries, crowded = (lot[name].combine_chunks() for name in ("terms", "tails", "entries", "crowded"))
+    rows, needs = entries.value_parent_indices().to_numpy(), lot["need"].to_numpy()
+    shelves, agreed, slices, own_slice = (field.to_numpy() for field in entries.flatten().flatten())
+    crowded, lengths = np.unique(crowded.flatten().to_numpy()), terms.value_lengths().to_numpy().astype(np.int64)
+    # All names get one last term without weight, for the pairs that share no other.
+    terms, tails = (np.insert(values.flatten().to_numpy(), np.cumsum(lengths), 0) for values in (terms, tails))
+    lengths += 1
+    for entry, place in _ranges((np.cumsum(lengths) - lengths)[rows], lengths[rows]):
+        most = name_mass * tails[place] + agreed[entry] + LEEWAY
+        able = np.flatnonzero(most * most >= needs[rows[entry]] * (name_mass * (tails[place] > 0) + trait_mass))
+        entry, place = entry[able], place[able]
+        lists = shelves[entry] ^ terms[place]
+        here = (terms[place] % slices[entry] == own_slice[entry]) & ~np.isin(lists, crowded)
+        yield rows[entry[here]], lists[here], tails[place[here]], agreed[entry[here]]
+
+
 def alike_pairs(lot: pa.Table, name_mass: float, trait_masses: Mapping[str, float]) -> Iterator[pa.RecordBatch]:
     """Give the pairs whose dot product of names and categories, `shared`, meets the `need` of both; some repeatedly.
 
-    `lot` has a row for each history, with its `entries` in the lot's lists. A pair is only scored in
-    lists of all the categories that it shares. One last row tells how many were `scored`.
+    `lot` has a row for each history, with its `entries` on the lot's shelves and the `crowded` lists to
+    leave out. A pair is only scored in lists of all the categories that it shares. Among many namesakes,
+    only the pairs that hold a best match are given. One last row tells how many were `scored`.
     """
     ids, spellings, bases, needs = (lot[name].to_numpy() for name in ("history", "spelling", "base", "need"))
     traits = [(lot[trait].to_numpy(), mass) for trait, mass in trait_masses.items()]
-    terms, weights, entries = (lot[name].combine_chunks() for name in ("terms", "weights", "entries"))
-    names, rows = _Names(terms, weights), entries.value_parent_indices().to_numpy()
-    lists, tails, agreed, leads = (field.to_numpy(zero_copy_only=False) for field in entries.flatten().flatten())
+    names = _Names(lot["terms"].combine_chunks(), lot["weights"].combine_chunks())
+    variants = _Variants(lot["variants"].combine_chunks(), bases)
+    rows, lists, tails, agreed = map(np.concatenate, zip(*_postings(lot, name_mass, sum(trait_masses.values()))))
+    # One of every pair could match its own like in the list where they meet.
+    leads = (name_mass * tails * tails + agreed + LEEWAY) ** 2 >= (needs * bases)[rows]
 
     def suffices(shared: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         return shared * shared >= np.maximum(needs[first] * bases[second], needs[second] * bases[first])
@@ -61,20 +128,37 @@ def alike_pairs(lot: pa.Table, name_mass: float, trait_masses: Mapping[str, floa
     def with_agreements(start: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         return sum((mass * (values[first] == values[second]) for values, mass in traits), start)
 
+    def contenders(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        pairs, shared = map(np.concatenate, zip(*found))
+        pairs, once = np.unique(pairs, return_index=True)
+        first, second = np.divmod(pairs, len(ids))
+        kept = variants.hold_best_matches(first, second, shared[once])
+        ends = np.sort([ids[first[kept]], ids[second[kept]]], axis=0)
+        return pa.record_batch([*ends, shared[once[kept]], pa.nulls(kept.sum(), pa.int64())], schema=_PAIRS)
+
     by_list = np.argsort(lists)
-    starts, ends = (np.searchsorted(lists[by_list], lists, side) for side in ("left", "right"))
-    scored = 0
-    for leader, place in _ranges(starts, (ends - starts) * leads):
+    _, firsts, counts = np.unique(lists[by_list], return_index=True, return_counts=True)
+    starts, lengths = np.empty_like(by_list), np.empty_like(by_list)
+    starts[by_list], lengths[by_list] = np.repeat(firsts, counts), np.repeat(counts, counts)
+    found, held, scored = [], 0, 0
+    for leader, place in _ranges(starts, lengths * (leads & (lengths > 1))):
         member = by_list[place]
         first, second = rows[leader], rows[member]
         most = name_mass * tails[leader] * tails[member] + agreed[leader]
         able = np.flatnonzero((~leads[member] | (first < second)) & suffices(most, first, second))
         able = able[with_agreements(-agreed[leader[able]], first[able], second[able]) <= LEEWAY]
-        first, second = np.divmod(np.unique(first[able] * len(ids) + second[able]), len(ids))
-
-        is_namesake = (spellings[first] == spellings[second]) & (names.lengths[first] > 0)
-        shared = with_agreements(name_mass * np.where(is_namesake, 1.0, names.cosines(first, second)), first, second)
-        alike, scored = suffices(shared, first, second), scored + len(shared)
-        ends_of_pairs = np.sort([ids[first[alike]], ids[second[alike]]], axis=0)
-        yield pa.record_batch([*ends_of_pairs, shared[alike], pa.nulls(alike.sum(), pa.int64())], schema=_PAIRS)
+        pairs = np.unique(first[able] * len(ids) + second[able])
+        first, second = np.divmod(pairs, len(ids))
+
+        cosines, differ = np.ones(len(pairs)), (spellings[first] != spellings[second]) | (names.lengths[first] == 0)
+        cosines[differ] = names.cosines(first[differ], second[differ])
+        shared = with_agreements(name_mass * cosines, first, second)
+        alike = suffices(shared, first, second)
+        found.append((pairs[alike], shared[alike]))
+        held, scored = held + alike.sum(), scored + len(pairs)
+        if held >= PAIRS_AT_ONCE:
+            yield contenders(found)
+            found, held = [], 0
+    if held:
+        yield contenders(found)
     yield pa.RecordBatch.from_pylist([{"scored": scored}], _PAIRS)

@@ -7,8 +7,9 @@ Records are filed in an inverted index, in one list for each term of their name
 categories that could suffice for a match. Two records meet in the list of the rarest term and of all the
 categories that they share, where their similarity has a tight upper bound (as in Anastasiu and Karypis,
 2014). Most records keep name and categories from period to period, so such a history is filed only once.
-Short lists are dealt into lots, along with their members' vectors. The pairs of histories whose bound
-reaches the threshold are scored within the lot's task, and only those that are alike leave it.
+The lists of one set of categories form a shelf. Shelves are dealt into lots, along with their members'
+vectors, and are cut up by term only if they are too large for one. The pairs of histories whose bound
+reaches the threshold are scored within the lot's task, and only those that may hold a best match leave it.
 
 A crowded list is searched by period instead. Each search first scores one record of its most promising
 list, and then opens only what could beat its best match so far. A long list opens as a tree of cells of
@@ -40,6 +41,8 @@ HISTORIES_PER_SQUARED_REPEAT = 64
 # Longer lists count as short too, while they hold at most so many times the pairs of the short ones.
 LONGER_LIST_ALLOWANCE = 8
 POSTINGS_PER_LOT = 100_000
+# A history is in about so many lists of a shelf. This only serves to size the lots.
+LISTS_PER_FILING = 16
 
 _SEARCH = ["variant", "match_period"]
 _LIST = ["list", "match_period"]
@@ -85,8 +88,9 @@ class SimilaritySearch:
     """One run of `most_similar_by_period`. Afterwards `comparisons` tells how many pairs it had to score.
 
     A variant stands for the records of one period with equal vectors. A history holds variants with the
-    same name and categories, at most one of each period. A lead is a list, or a cell of one, in which a
-    variant may find a match: it has a `bound`, and the smallest id in it is its `match`.
+    same name and categories, at most one of each period. A filing puts either on a shelf, and a posting
+    in a list. A lead is a list, or a cell of one, in which a variant may find a match: it has a `bound`,
+    and the smallest id in it is its `match`.
     """
 
     def __init__(self, records: DataFrame, record: str, period: str, layout: RecordLayout, threshold: float):
@@ -108,11 +112,15 @@ class SimilaritySearch:
 
     def matches(self) -> DataFrame:
         histories = materialize(self._histories(), "histories")
-        postings = self._history_postings(histories)
+        filings = self._filings(histories, "history", "periods", "need")
+        postings = self._wide_shelf_postings(filings)
         crowded = broadcast_if_small(materialize(self._crowded_lists(postings), "crowded_lists"))
-        best = self._best_of_pairs(histories, self._paired(histories, crowded))
-        if not crowded.isEmpty():
-            ids = attach(postings, crowded, ["list"], "left_semi").select("history").distinct()
+        has_crowds = not crowded.isEmpty()
+        in_crowds = attach(postings, crowded, ["list"], "left_semi") if has_crowds else postings.limit(0)
+        ids = in_crowds.groupBy("history").agg(*named(crowded="collect_list(list)"))
+        pairs = self._paired(histories.join(ids, "history", "left"), self._entries(histories, filings, crowded))
+        best = self._best_of_pairs(histories, pairs)
+        if has_crowds:
             own = ["name", "weights", "tails", "base", *self.traits, "inline(variants)"]
             seekers = materialize(histories.join(ids, "history").selectExpr(*own), "crowded_variants")
             settled, found = (attach(best, seekers, ["variant"], how) for how in ("left_anti", "left_semi"))
@@ -146,9 +154,14 @@ class SimilaritySearch:
         needy = histories.withColumn("need", F.col("base") - F.col("size") * (1 - unrounded**2))
         return attach(needy, name_vectors(self.records, "name", *self.layout.gram_sizes), ["name"])
 
-    def _history_postings(self, histories: DataFrame) -> DataFrame:
-        """File histories. One `leads` in a list if it could match its own like there, as one of every pair must."""
-        postings = self._postings(histories, "history", "periods", "need")
+    def _wide_shelf_postings(self, filings: DataFrame) -> DataFrame:
+        """List the histories of the shelves that have enough of them for a list to be crowded.
+
+        One `leads` in a list if it could match its own like there, as one of every pair must.
+        """
+        narrow = SHORT_LIST_LIMITS[1] // LONGER_LIST_ALLOWANCE
+        wide = materialize(filings.groupBy("shelf").count().where(F.col("count") > narrow), "wide_shelves")
+        postings = self._postings(filings.join(broadcast_if_small(wide), "shelf", "left_semi"))
         most = f"{self.layout.name_weight**2}D * tail * tail + agreed + {LEEWAY}"
         return postings.withColumn("leads", F.expr(f"pow({most}, 2) >= need * base"))
 
@@ -168,28 +181,45 @@ class SimilaritySearch:
         is_crowded = "is_huge" if in_long <= LONGER_LIST_ALLOWANCE * in_short else "is_huge OR is_long"
         return lists.where(is_crowded).select("list")
 
-    def _entries(self, histories: DataFrame, crowded: DataFrame) -> DataFrame:
-        """Deal the short lists into lots of bounded size, and give each history its `entries` in each `lot`.
-
-        Lists that agree on their most varied category stay together, as a family, unless they are too many.
-        So a history has few lots to go to.
-        """
+    def _family(self, histories: DataFrame) -> Column:
+        """Name a shelf's family by the heaviest of its categories and the most varied of its others."""
         variety = histories.agg(F.count("*"), *(F.approx_count_distinct(name).alias(name) for name in self.traits))
-        most_varied_first = sorted(self.traits, key=variety.first().asDict().get, reverse=True)
-        family = F.coalesce(*(F.expr(f"IF(free_{name} IS NULL, {name}, NULL)") for name in most_varied_first), F.lit(0))
+        by_weight = sorted(self.traits, key=self.traits.get, reverse=True)
+        others = sorted(by_weight[1:], key=variety.first().asDict().get, reverse=True)
 
-        def short(filed: DataFrame) -> DataFrame:
-            return self._history_postings(filed).join(crowded, "list", "left_anti").withColumn("family", family)
+        def first_agreed(traits: Sequence[str]) -> Column:
+            agreed = (F.expr(f"IF(free_{name} IS NULL, xxhash64('{name}', {name}), NULL)") for name in traits)
+            return F.coalesce(*agreed, F.lit(0))
 
-        families = short(histories).groupBy("family").count()
-        families, (total,) = materialize_with(families, "list_families", "coalesce(sum(count), 0)")
-        lots = max(total // POSTINGS_PER_LOT + 1, histories.sparkSession.sparkContext.defaultParallelism)
-        large = families.selectExpr("family", f"ceil(2 * count / {POSTINGS_PER_LOT}) AS slices").where("slices > 1")
-        sliced = short(over_all_cores(histories, "history")).join(broadcast_if_small(large), "family", "left")
-        lot = F.expr(f"pmod(xxhash64(family, pmod(list, coalesce(slices, 1))), {lots}) AS lot")
-        return sliced.groupBy("history", lot).agg(*named(entries="collect_list(struct(list, tail, agreed, leads))"))
+        return F.xxhash64(first_agreed(by_weight[:1]), first_agreed(others))
 
-    def _paired(self, histories: DataFrame, crowded: DataFrame) -> DataFrame:
+    def _entries(self, histories: DataFrame, filings: DataFrame, crowded: DataFrame) -> DataFrame:
+        """Deal the shelves into lots of bounded size, and give each history its `entries` in each `lot`.
+
+        The shelves of a family stay together, so a history has few lots to go to. Small families share a
+        lot. One that is too large even for its own is cut by term into `slices`, without its crowded lists.
+        """
+        filings = filings.withColumn("family", self._family(histories))
+        shared_lot, own_lot = POSTINGS_PER_LOT / LISTS_PER_FILING, POSTINGS_PER_LOT / 2
+        sizes = (f"coalesce({size}(count), 0)" for size in ("sum", "max"))
+        families, (total, largest) = materialize_with(filings.groupBy("family").count(), "list_families", *sizes)
+        lots = max(int(total / shared_lot) + 1, histories.sparkSession.sparkContext.defaultParallelism)
+        large = broadcast_if_small(families.where(F.col("count") > shared_lot))
+        filings = filings.join(large, "family", "left").fillna(0, "count")
+
+        entry = ["history", "shelf", "agreed"]
+        lot = f"IF(count > 0, family, pmod(family, {lots})) AS lot"
+        dealt = filings.where(F.col("count") <= own_lot).selectExpr(*entry, "1L AS slices", "0L AS slice", lot)
+        if largest > own_lot:
+            short = self._postings(filings.where(F.col("count") > own_lot)).join(crowded, "list", "left_anti")
+            cuts = materialize(short.groupBy("family").agg(*named(slices=f"ceil(count(*) / {own_lot}D)")), "slices")
+            sliced = short.join(broadcast_if_small(cuts), "family").withColumn("slice", F.pmod("term", "slices"))
+            sliced = sliced.selectExpr(*entry, "slices", "slice", "xxhash64(family, slice) AS lot")
+            dealt = stack([dealt, sliced.distinct()])
+        entries = named(entries="collect_list(struct(shelf, agreed, slices, slice))")
+        return over_all_cores(dealt, "history").groupBy("history", "lot").agg(*entries)
+
+    def _paired(self, histories: DataFrame, entries: DataFrame) -> DataFrame:
         """Give each `history` and `other` of a short list that could match, with the dot product that they share."""
         name_mass, trait_masses = self.layout.name_weight**2, self.traits
 
@@ -200,9 +230,10 @@ class SimilaritySearch:
             spelling="xxhash64(name)",
             terms="coalesce(map_keys(weights), array())",
             weights="coalesce(map_values(weights), array())",
+            tails="coalesce(tails.tail, array())",
         )
-        vectors = histories.select("history", "base", "need", *self.traits, *name)
-        lots = over_all_cores(self._entries(histories, crowded).join(vectors, "history"), "lot").groupBy("lot")
+        vectors = histories.select("history", "base", "need", "crowded", "variants", *self.traits, *name)
+        lots = over_all_cores(entries.join(vectors, "history"), "lot").groupBy("lot")
         pairs = materialize(lots.applyInArrow(score, PAIR_COLUMNS), "history_pairs")
         self._scored = [pairs]
         return pairs.where("scored IS NULL").groupBy("history", "other").agg(*named(shared="max(shared)"))
@@ -242,7 +273,7 @@ class SimilaritySearch:
 
     def _searched(self, seekers: DataFrame, crowded: DataFrame, best: DataFrame) -> DataFrame:
         """Improve on the `best` matches of some variants from the crowded lists that they are in."""
-        postings = self._postings(over_all_cores(seekers, "variant"), "variant", "period", *self.amounts)
+        postings = self._postings(self._filings(over_all_cores(seekers, "variant"), "variant", "period", *self.amounts))
         postings = materialize(attach(postings, crowded, ["list"], "left_semi"), "postings")
         filed = postings.withColumnRenamed("period", "match_period")
         lists = self._cells(filed, _LIST).withColumn("cell", F.lit(0).cast("bigint"))
@@ -265,26 +296,32 @@ class SimilaritySearch:
             leads = self._able_to_beat(parts.where("members > 1"), best)
         return best
 
-    def _postings(self, vectors: DataFrame, *columns: str) -> DataFrame:
-        """File variants or histories in every `list` in which they could meet a match, with the weight `agreed` there.
-
-        All have one last term without weight, for the pairs whose names share nothing.
-        """
+    def _filings(self, vectors: DataFrame, *columns: str) -> DataFrame:
+        """Put variants or histories on every `shelf` where they could meet a match, with the weight `agreed` there."""
 
         def filing(is_agreed: tuple[bool, ...]) -> str:
             agreed = {trait: weight for (trait, weight), is_in in zip(self.traits.items(), is_agreed) if is_in}
-            key = ", ".join(["term", f"'{' '.join(agreed)}'", *agreed])
+            key = ", ".join([f"'{' '.join(agreed)}'", *agreed])
             free = (f", IF({trait in agreed}, NULL, {trait}) AS free_{trait}" for trait in self.traits)
-            return f"struct(xxhash64({key}) AS list, {sum(agreed.values())}D AS agreed{''.join(free)})"
+            return f"struct(xxhash64({key}) AS shelf, {sum(agreed.values())}D AS agreed{''.join(free)})"
 
         filings = ", ".join(map(filing, product((True, False), repeat=len(self.traits))))
-        own = [*columns, "base", "size", *self.traits]
+        filed = vectors.selectExpr(*columns, "base", "size", *self.traits, "tails", f"inline(array({filings}))")
+        return filed.where(f"{self._can_match('1D')} OR {self._can_match('0D')}")
+
+    def _postings(self, filings: DataFrame) -> DataFrame:
+        """Spell filings out into every `list` of their shelf in which they could meet a match.
+
+        All have one last term without weight, for the pairs whose names share nothing.
+        """
         tails = "array_append(coalesce(tails, array()), struct(0L AS term, 0D AS tail))"
-        terms = vectors.selectExpr(*own, f"inline_outer({tails})")
-        least_base = f"(IF(tail > 0, {self.layout.name_weight**2}D, 0D) + {sum(self.traits.values())}D)"
-        most = self._ceiling(f"{self.layout.name_weight**2}D * tail + agreed", least_base)
-        filed = terms.selectExpr(*own, "tail", f"inline(array({filings}))")
-        return filed.where(f"{_rounded(f'{most} + {LEEWAY}')} >= {self.threshold}D")
+        terms = filings.selectExpr(*filings.drop("tails").columns, f"inline_outer({tails})")
+        return terms.where(self._can_match("tail")).withColumn("list", F.expr("shelf ^ term"))
+
+    def _can_match(self, tail: str) -> str:
+        least_base = f"(IF({tail} > 0, {self.layout.name_weight**2}D, 0D) + {sum(self.traits.values())}D)"
+        most = self._ceiling(f"{self.layout.name_weight**2}D * {tail} + agreed", least_base)
+        return f"{_rounded(f'{most} + {LEEWAY}')} >= {self.threshold}D"
 
     @staticmethod
     def _ceiling(shared: str, other_base: str) -> str:
